@@ -1,0 +1,174 @@
+"""Files delivered to many sites, as a table with a row per file: which file holds a key, and what it says."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from keyloom.functions.keys import KEY, is_under, key_of_path
+from keyloom.operators.versions import keep_latest
+from keyloom.plans.declarations import Declarations
+from keyloom.sources.lookups import collect_declared, lookup_table
+
+SITE_PARTITION = ["site_id", "dataset_name", KEY]
+
+
+def with_keys(files: DataFrame, declarations: Declarations) -> DataFrame:
+    """Add the ``partition_key`` that each path spells, whether it is ``under_base``, and whether it ``is_declared``."""
+    spark = files.sparkSession
+    folders = lookup_table(
+        spark,
+        ((name, entry.base_path, entry.filename_suffix) for name, entry in declarations.entries.items()),
+        "dataset_name string, base_path string, suffix string",
+    )
+    declared = lookup_table(
+        spark,
+        ((name, key, True) for name, keys in declarations.keys_by_dataset.items() for key in keys),
+        f"dataset_name string, {KEY} string, is_declared boolean",
+    )
+    path, folder = F.col("file_path"), F.col("base_path")
+    return (
+        files.join(folders, "dataset_name", "left")
+        .withColumns({KEY: key_of_path(path, folder, F.col("suffix")), "under_base": is_under(path, folder)})
+        .join(declared, ["dataset_name", KEY], "left")
+        .fillna({"is_declared": False})
+        .drop("base_path", "suffix")
+    )
+
+
+def precedence() -> Column:
+    """Orders the files of one key: any suffixed file beats any bare one, and then the newer wins."""
+    return F.struct((~F.col("used_fallback")).alias("suffixed"), "file_id")
+
+
+def resolve_files(files: DataFrame, declarations: Declarations) -> DataFrame:
+    """The one file that holds each declared key at each site, with ``key_position`` and ``used_fallback``.
+
+    Stray files drop out before the shuffle, and bodies only enter it if the caller goes on to use them.
+    """
+    paths = []
+    for name, entry in declarations.entries.items():
+        if entry.base_path is None:
+            continue
+        endings = {entry.filename_suffix: False, "": True} if entry.filename_suffix else {"": False}
+        for position, key in enumerate(declarations.keys(name), 1):
+            paths += [(name, f"{entry.base_path}/{key}{end}", key, position, bare) for end, bare in endings.items()]
+    columns = f"dataset_name string, file_path string, {KEY} string, key_position int, used_fallback boolean"
+    candidates = files.join(lookup_table(files.sparkSession, paths, columns), ["dataset_name", "file_path"])
+    return keep_latest(candidates, SITE_PARTITION, precedence())
+
+
+def _positions_present(files: DataFrame, declarations: Declarations) -> DataFrame:
+    """For every site and every dataset delivered anywhere: its ``keys``, and the sorted ``positions`` with a file."""
+    names = [row.dataset_name for row in collect_declared(files.select("dataset_name").distinct())]
+    keys = ((name, declarations.keys(name)) for name in names)
+    present = (
+        resolve_files(files, declarations)
+        .groupBy("site_id", "dataset_name")
+        .agg(F.sort_array(F.collect_list("key_position")).alias("positions"))
+    )
+    return (
+        files.select("site_id")
+        .distinct()
+        .withColumn("dataset_name", F.explode(F.lit(names).cast("array<string>")))
+        .join(present, ["site_id", "dataset_name"], "left")
+        .withColumn("positions", F.coalesce("positions", F.array()))
+        .join(lookup_table(files.sparkSession, keys, "dataset_name string, keys array<string>"), "dataset_name")
+    )
+
+
+def availability(files: DataFrame, declarations: Declarations) -> DataFrame:
+    """For every site and delivered dataset: the declared keys that have a file there, and whether there is any."""
+    return _positions_present(files, declarations).select(
+        "site_id",
+        "dataset_name",
+        F.size("keys").cast("bigint").alias("declared_count"),
+        F.transform("positions", lambda position: F.element_at("keys", position)).alias("available_keys"),
+        (F.size("positions") > 0).alias("is_present"),
+    )
+
+
+def missing_ranges(files: DataFrame, declarations: Declarations) -> DataFrame:
+    """Every unbroken run of declared keys without a file at a site; each is the gap between two keys that have one."""
+    fences = F.arrays_zip(
+        F.array_prepend("positions", 0).alias("after"), F.array_append("positions", F.size("keys") + 1).alias("before")
+    )
+    return (
+        _positions_present(files, declarations)
+        .select("site_id", "dataset_name", "keys", F.inline(fences))
+        .where(F.col("before") - F.col("after") > 1)
+        .select(
+            "site_id",
+            "dataset_name",
+            F.element_at("keys", F.col("after") + 1).alias("first_key"),
+            F.element_at("keys", F.col("before") - 1).alias("last_key"),
+            (F.col("before") - F.col("after") - 1).cast("bigint").alias("key_count"),
+        )
+    )
+
+
+def _text() -> Column:
+    body = F.col("body")
+    return F.when(body.startswith("\N{BYTE ORDER MARK}"), F.substr(body, F.lit(2))).otherwise(body)
+
+
+def _with_lines(files: DataFrame) -> DataFrame:
+    lines = F.split(F.replace(_text(), F.lit("\r\n"), F.lit("\n")), "\n")
+    return files.withColumn("lines", lines).drop("body").withColumn("header", F.split(F.col("lines")[0], ","))
+
+
+def read_lines(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Split each ``body`` of unquoted CSV into rows with ``line_no``, ``line``, ``line_kind`` and ``columns``.
+
+    Each file is read by its own header, so columns may come in any order; an absent column or empty cell is null.
+    ``line_kind`` is ``header`` for line 1, which even an empty file has, ``record`` for a line as wide as the
+    header, and ``malformed`` for any other. Blank lines are skipped, and only records have values.
+    """
+    kept = [name for name in files.columns if name != "body"]
+    described = _with_lines(files).select(
+        *kept,
+        "lines",
+        F.size("header").alias("width"),
+        F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns)).alias("places"),
+    )
+    kind = F.when(F.col("index") == 0, "header").when(F.size("fields") == F.col("width"), "record")
+    lines = (
+        described.select(*kept, "width", "places", F.posexplode("lines").alias("index", "line"))
+        .where((F.col("index") == 0) | (F.col("line") != ""))
+        .withColumn("fields", F.split("line", ","))
+        .withColumn("line_kind", kind.otherwise("malformed"))
+    )
+    cells = (F.get("fields", F.col("places")[place]) for place in range(len(columns)))
+    values = (F.when(is_record() & (cell != ""), cell).alias(name) for name, cell in zip(columns, cells, strict=True))
+    return lines.select(*kept, (F.col("index") + 1).alias("line_no"), "line", "line_kind", *values)
+
+
+def is_record() -> Column:
+    """Whether a row of ``read_lines`` is a record."""
+    return F.col("line_kind") == "record"
+
+
+def check_headers(files: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """Compare each file's header with the ``expected`` columns, and count the lines that are as wide as it or not."""
+    names = F.lit(list(expected))
+    filled = F.filter("lines", lambda line, index: (index == 0) | (line != ""))
+    bad_lines = F.size(F.array_remove("widths", F.col("widths")[0]))
+    status = (
+        F.when(F.col("lines") == F.array(F.lit("")), "empty")
+        .when(F.size("missing_columns") > 0, "missing_columns")
+        .when(F.size("header") > len(expected), "extra_columns")
+        .when(F.col("header") != names, "reordered")
+        .otherwise("ok")
+    )
+    return (
+        _with_lines(files)
+        .withColumn("widths", F.transform(filled, lambda line: F.size(F.split(line, ","))))
+        .withColumn("missing_columns", F.array_except(names, "header"))
+        .select(
+            "file_id",
+            status.alias("status"),
+            "missing_columns",
+            (F.size("widths") - 1 - bad_lines).cast("bigint").alias("good_lines"),
+            bad_lines.cast("bigint").alias("bad_lines"),
+        )
+    )

@@ -15,7 +15,7 @@ from keyloom.sources.datasets import Signal
 from keyloom.sources.formats import CSV
 from keyloom.sources.partitioned import PartitionedDataset
 from keyloom.sources.tables import SCHEMAS
-from keyloom.workspace import Workspace
+from keyloom.workspace import Workspace, entry_point
 
 LOGGER = logging.getLogger(__name__)
 
@@ -37,16 +37,19 @@ def region_key() -> Column:
     return F.concat(F.lit("region_"), "region_code", F.lit(".csv"))
 
 
+@entry_point
 def lay_out_company_files(workspace: Workspace) -> None:
     """Store the company exports as one CSV partition per declared source file."""
     _lay_out(workspace, "companies", "source_file")
 
 
+@entry_point
 def lay_out_regional_files(workspace: Workspace) -> None:
     """Store the company exports as one CSV partition per declared region."""
     _lay_out(workspace, "companies_by_region", region_key())
 
 
+@entry_point
 def preprocess_company_files(workspace: Workspace, namespace: str = "price_predictor") -> DataFrame:
     """Clean each company file into its renamed partition and, once every key has signalled, collect them all."""
     mapping = workspace.declarations.mapping("companies", "preprocessed_companies").first_only()
@@ -70,6 +73,7 @@ def preprocess_company_files(workspace: Workspace, namespace: str = "price_predi
     return workspace.launch("partitioned_companies", flow, catalog).load(collected)
 
 
+@entry_point
 def process_regions(workspace: Workspace, keys: Sequence[str] | None = None) -> DataFrame:
     """Clean the given regional files, or all of them, each into the output file of the same name."""
     flow = Flow([Step("process_region", _clean_each_partition, ["companies_by_region"], ["processed_companies"])])

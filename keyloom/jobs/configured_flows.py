@@ -23,7 +23,7 @@ from keyloom.plans.parameters import resolve
 from keyloom.plans.runner import run_flow
 from keyloom.sources.datasets import Dataset
 from keyloom.sources.partitioned import KeyedView
-from keyloom.workspace import Workspace
+from keyloom.workspace import Workspace, entry_point
 
 LOGGER = logging.getLogger(__name__)
 
@@ -140,12 +140,14 @@ def _own_datasets(workspace: Workspace) -> dict[str, Dataset]:
     }
 
 
+@entry_point
 def run_configured(
     workspace: Workspace,
     overrides: Mapping[str, Any] | None = None,
     keys: Mapping[str, Sequence[str]] | None = None,
     retries: int = 1,
     run_id: int | None = None,
+    all_targets: bool = True,
     **selection: Sequence[str],
 ) -> DataFrame:
     """Run configured steps, chosen by ``flows``, ``tags``, ``names``, ``namespaces`` or their start and end points.
@@ -153,7 +155,9 @@ def run_configured(
     Returns what the run has materialized, with a row for each step, dataset and key.
     """
     flow = configured_flow(workspace.declarations, step_functions(workspace), **selection)
-    catalog = configured_catalog(workspace.spark, workspace.declarations, workspace.root, _own_datasets(workspace))
+    catalog = configured_catalog(
+        workspace.spark, workspace.declarations, workspace.root, _own_datasets(workspace), all_targets=all_targets
+    )
     run = workspace.log.open("configured", resolve(PARAMETERS, overrides), run_id)
     run_flow(flow, catalog, run, keys=keys, retries=retries)
     written = workspace.log.materializations().where(F.col("run_id") == run.run_id)

@@ -10,11 +10,9 @@ from keyloom.operators import deliveries
 from keyloom.operators.deliveries import SITE_PARTITION, is_record
 from keyloom.operators.routing import KeyMapping, route
 from keyloom.operators.upsert import upsert
-from keyloom.plans.threads import side_by_side
 from keyloom.sources.keyed_table import KeyedTable
 from keyloom.sources.lookups import lookup_table
-from keyloom.sources.scratch import materialize
-from keyloom.workspace import Inputs, Workspace
+from keyloom.workspace import Inputs, Workspace, entry_point
 
 FLIGHT_COLUMNS = ["flight_code", "flown_on", "passengers", "minutes"]
 
@@ -56,31 +54,26 @@ def file_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.check_headers(Inputs(spark, data_dir).table("landed_files"), FLIGHT_COLUMNS)
 
 
-def _chosen_lines(workspace: Workspace, files: DataFrame) -> DataFrame:
-    # Records and malformed lines go different ways, and the bodies should be shuffled only once for both.
+def _records_or_set_aside(workspace: Workspace, files: DataFrame) -> DataFrame:
+    """The lines of each key's file. A malformed one keeps its text and loses its key, so that it is set aside."""
     chosen = deliveries.resolve_files(files, workspace.declarations).select(*SITE_PARTITION, "file_id", "body")
-    return flight_lines(materialize(chosen))
+    lines = flight_lines(chosen).where(F.col("line_kind") != "header")
+    sorted_out = {KEY: F.when(is_record(), F.col(KEY)), "line": F.when(~is_record(), F.col("line"))}
+    return lines.withColumns(sorted_out).drop("line_kind")
 
 
-def _quarantine(workspace: Workspace, name: str, lines: DataFrame) -> None:
-    malformed = lines.where(F.col("line_kind") == "malformed")
-    workspace.file(name).save(malformed.select(*SITE_PARTITION, "file_id", "line_no", "line"))
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    return lines.where(is_record()).select(*SITE_PARTITION, "line_no", *FLIGHT_COLUMNS)
-
-
-def load_flights(workspace: Workspace) -> DataFrame:
-    """The typed records of every available key's file. Lines of the wrong width go to ``malformed_lines``."""
-    lines = _chosen_lines(workspace, workspace.table("landed_files"))
-    _quarantine(workspace, "malformed_lines", lines)
-    return _records(lines)
+@entry_point
+def load_flights(workspace: Workspace) -> KeyedTable:
+    """Store the typed records of every available key's file, and set the lines of the wrong width aside."""
+    flights = workspace.open_keyed("flight_records")
+    flights.overwrite(_records_or_set_aside(workspace, workspace.table("landed_files")))
+    return flights
 
 
 def flat_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight record, labelled with its site, dataset, key and line."""
-    return load_flights(Workspace.scratch(spark, data_dir))
+    stored = load_flights(Workspace.scratch(spark, data_dir)).read()
+    return stored.where(F.col(KEY).isNotNull()).select(*SITE_PARTITION, "line_no", *FLIGHT_COLUMNS)
 
 
 def _daily_files(workspace: Workspace) -> DataFrame:
@@ -102,6 +95,7 @@ def judge_writes(files: DataFrame) -> DataFrame:
     return counts.select("site_id", KEY, "file_id", refusal.alias("refusal"))
 
 
+@entry_point
 def write_daily_flights(workspace: Workspace) -> KeyedTable:
     """Apply each daily file as a write to its site and day, refusing any that holds other days.
 
@@ -162,14 +156,11 @@ def weekly_totals(flights: DataFrame, to_weeks: KeyMapping) -> DataFrame:
     )
 
 
+@entry_point
 def roll_up_flights(workspace: Workspace) -> DataFrame:
-    """Store the daily files' records by day and their totals by week, and return the totals."""
-    lines = _chosen_lines(workspace, _daily_files(workspace))
+    """Store the daily files' records by day, with malformed lines set aside, and their totals by week."""
     days = workspace.partitioned("clean_flights", keys_of="daily_flights")
-    side_by_side(
-        workspace.spark,
-        [lambda: days.rebuild(_records(lines)), lambda: _quarantine(workspace, "malformed_daily_lines", lines)],
-    )
+    days.replace(_records_or_set_aside(workspace, _daily_files(workspace)), [*days.keys, None])
     weeks = workspace.partitioned("weekly_flights")
     entries = workspace.declarations.mapping_entries.get(("clean_flights", "weekly_flights"))
     weeks.rebuild(weekly_totals(days.load(), KeyMapping.between(days.keys, weeks.keys, entries).first_only()))

@@ -20,7 +20,8 @@ WITH named AS (
            if(under_base, file_path[length(base_path) + 2:], string_split(file_path, '/')[-1]) AS name
     FROM landed_files LEFT JOIN catalog_entries USING (dataset_name))
 SELECT file_id, partition_key, under_base, key_no IS NOT NULL AS is_declared
-FROM (SELECT *, if(ends_with(name, suffix), left(name, length(name) - length(suffix)), name) AS partition_key FROM named)
+FROM (
+    SELECT *, if(ends_with(name, suffix), left(name, length(name) - length(suffix)), name) AS partition_key FROM named)
 LEFT JOIN declared_keys USING (dataset_name, partition_key)
 """
 

@@ -22,13 +22,14 @@ from keyloom.plans.flow import Flow, Step
 from keyloom.sources.lookups import snapshot
 from keyloom.sources.partitioned import KeyedView, PartitionedDataset
 from keyloom.sources.tables import SCHEMAS
-from keyloom.workspace import Workspace
+from keyloom.workspace import Workspace, entry_point
 
 LOGGER = logging.getLogger(__name__)
 
 ROUTED_REVIEWS = f"{SCHEMAS['reviews']}, {KEY} string, {UPSTREAM_KEY} string"
 
 
+@entry_point
 def store_markets(workspace: Workspace) -> PartitionedDataset:
     """Store all reviews by declared market."""
     markets = workspace.partitioned("reviews_by_market")
@@ -36,6 +37,7 @@ def store_markets(workspace: Workspace) -> PartitionedDataset:
     return markets
 
 
+@entry_point
 def store_days(workspace: Workspace, until: str | None = None) -> PartitionedDataset:
     """Store the reviews by declared day: all of them, or those that landed before ``until``."""
     days, rows = workspace.partitioned("reviews_by_day"), reviews.by_day(workspace)
@@ -47,6 +49,7 @@ def _drop_bad_ratings(rows: DataFrame) -> DataFrame:
     return rows.where(reviews.RATING_IN_RANGE.holds())
 
 
+@entry_point
 def check_market(workspace: Workspace, key: str) -> None:
     """Replace one market's checked reviews by those of its stored reviews that have a valid rating."""
     source, checked = "reviews_by_market", "checked_reviews"
@@ -74,6 +77,7 @@ def single_partition_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(KEY, status.alias("status"), "rows_loaded", "rows_written")
 
 
+@entry_point
 def backfill_days(workspace: Workspace, first: str, last: str) -> tuple[str, ...]:
     """Rebuild the stored days from ``first`` to ``last`` from the source, and return their keys."""
     days = workspace.partitioned("reviews_by_day")
@@ -102,6 +106,7 @@ def _market_copies(workspace: Workspace) -> PartitionedDataset:
     return workspace.partitioned("copied_reviews", keys_of="reviews_by_market", schema=ROUTED_REVIEWS)
 
 
+@entry_point
 def copy_markets(workspace: Workspace, run_id: int, drop_bad_rows: bool = False) -> None:
     """Copy each market's reviews; a market fails if over a tenth are badly rated, unless those are to be dropped.
 
@@ -137,6 +142,7 @@ def _summarise_days(rows: DataFrame) -> DataFrame:
     )
 
 
+@entry_point
 def refresh_day_summaries(workspace: Workspace, tick: str) -> DataFrame:
     """Summarise again the days that gained rows between the last tick and this one, and return all summaries."""
     summaries = RefreshedSummaries(workspace.spark, workspace.path("day_summaries"))
@@ -158,6 +164,7 @@ def scheduled_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_day_summaries(workspace, str(datetime.max))
 
 
+@entry_point
 def merge_reviews(workspace: Workspace, since: str | None = None, until: str | None = None) -> PartitionedDataset:
     """Merge the reviews that landed in a period into the table of current reviews by month."""
     batch = workspace.table("reviews")
@@ -178,6 +185,7 @@ def partition_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.load().select("review_id", KEY, "revision", "rating", "fare_cents")
 
 
+@entry_point
 def rebuild_month(workspace: Workspace, key: str) -> DataFrame:
     """Rebuild one month's totals per shuttle from only the stored days that map to it, and return them."""
     mapping = workspace.declarations.mapping("reviews_by_day", "reviews_by_month").into([key])

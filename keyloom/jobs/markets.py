@@ -14,7 +14,7 @@ from keyloom.operators.medians import with_median_and_spread
 from keyloom.operators.per_key import top_per_key
 from keyloom.operators.versions import keep_latest
 from keyloom.sources.lookups import lookup_table
-from keyloom.workspace import Inputs, Workspace
+from keyloom.workspace import Inputs, Workspace, entry_point
 
 
 def per_partition_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +52,7 @@ def per_partition_function(
     return function(reviews.by_market(Inputs(spark, data_dir)))
 
 
+@entry_point
 def total_shuttles(workspace: Workspace) -> DataFrame:
     """Gather all markets into one stored table with a row per shuttle."""
     places = enumerate(workspace.declarations.keys("reviews_by_market"))

@@ -12,7 +12,7 @@ from keyloom.operators.versions import keep_latest
 from keyloom.plans.catalog import Catalog
 from keyloom.plans.flow import Flow, Step
 from keyloom.sources.datasets import Dataset
-from keyloom.workspace import Workspace
+from keyloom.workspace import Workspace, entry_point
 
 COMPANY_COLUMNS = ["company_id", "company_name", "region_code", "company_rating", "fleet_size", "approved"]
 COMPANY_CELLS = {"company_rating": parse_percentage, "approved": parse_flag}
@@ -76,6 +76,7 @@ def datasets(workspace: Workspace, prefix: str = "") -> dict[str, Dataset]:
     return inputs | {prefix + name: workspace.file(prefix + name) for name in DATA_PROCESSING.producers}
 
 
+@entry_point
 def prepare(workspace: Workspace, steps: Sequence[str] | None = None) -> Catalog:
     """Clean companies and shuttles and store the model input table, or run only the named steps of that."""
     return workspace.launch("data_processing", DATA_PROCESSING.select(names=steps), Catalog(datasets(workspace)))

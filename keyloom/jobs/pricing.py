@@ -14,7 +14,7 @@ from keyloom.models.tuning import PenaltySampler, Study, Trial
 from keyloom.operators.per_key import for_every_key, keyed
 from keyloom.plans.threads import side_by_side
 from keyloom.sources.lookups import small_table
-from keyloom.workspace import Workspace
+from keyloom.workspace import Workspace, entry_point
 
 VALIDATION_SIZE = 0.2
 
@@ -35,12 +35,14 @@ def split_model_input(workspace: Workspace, test_size: float = 0.2, random_state
     return split.features_and_targets(_model_input(workspace), FEATURES, "price")
 
 
+@entry_point
 def fit_price_model(workspace: Workspace) -> None:
     """Fit and store the price regressor from the stored model input table, without evaluating it."""
     train_rows, _ = review_split().sides(_model_input(workspace))
     PRICE_MODEL.regressor(workspace).save(PRICE_MODEL.fit(Moments.of(train_rows, PRICE_MODEL.columns)))
 
 
+@entry_point
 def score_fleet(workspace: Workspace) -> DataFrame:
     """Price every cleaned shuttle with the stored regressor, and store the predictions."""
     companies = workspace.file("preprocessed_companies").load()
@@ -51,6 +53,7 @@ def score_fleet(workspace: Workspace) -> DataFrame:
     return predictions.load()
 
 
+@entry_point
 def fit_market_lines(workspace: Workspace) -> DataFrame:
     """Store a line of price on capacity for every declared market, and score each on its own market's test rows."""
     markets = workspace.declarations.keys("shuttles_by_market")
@@ -91,6 +94,7 @@ def search_penalty(
     return study
 
 
+@entry_point
 def tune(
     workspace: Workspace, namespace: str = "price_predictor", variant: str = "base", trials: int = 12
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from keyloom.sources.formats import CSV
 from keyloom.sources.lookups import lookup_table
 from keyloom.sources.partitioned import KeyedView, OnUndeclared, PartitionedDataset
 from keyloom.sources.tables import SCHEMAS
-from keyloom.workspace import Workspace
+from keyloom.workspace import Workspace, entry_point
 
 LOGGER = logging.getLogger(__name__)
 
@@ -35,6 +35,7 @@ def _scatter_by_market(workspace: Workspace, table: str, unmapped: list[str]) ->
     return dataset
 
 
+@entry_point
 def publish_fleet(workspace: Workspace) -> DataFrame:
     """Scatter the shuttle exports by market, copy each partition to the same key, and gather all into one table."""
     source, copy, gathered = "shuttles_by_market", "market_fleet", "whole_fleet"
@@ -55,6 +56,7 @@ def identity_partitioned_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_fleet(Workspace.scratch(spark, data_dir)).select(KEY, "export_seq", "shuttle_id", "price")
 
 
+@entry_point
 def recode_markets(workspace: Workspace) -> DataFrame:
     """Scatter reviews by market, and publish each partition again under its market's code."""
     source, coded = "reviews_by_market", "reviews_by_code"
@@ -69,6 +71,7 @@ def static_mapped_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return recode_markets(Workspace.scratch(spark, data_dir)).select(KEY, "market", "review_id", "revision", "rating")
 
 
+@entry_point
 def scatter_months(workspace: Workspace, on_undeclared: OnUndeclared = "set_aside") -> PartitionedDataset:
     """Store reviews by declared month. Others are set aside, or with ``error`` fail the job, or can be ``drop``ped."""
     months = workspace.partitioned("reviews_by_month", on_undeclared=on_undeclared)
@@ -111,6 +114,7 @@ def overwrite_control(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(copies).groupBy("overwrite_all", KEY, "from_save").agg(*reviews.count_and_fares())
 
 
+@entry_point
 def export_reviews(workspace: Workspace) -> DataFrame:
     """Store all reviews as CSV, and return them as they are read back."""
     exported = workspace.file("reviews_csv", file_format=CSV)
@@ -134,6 +138,7 @@ def declared_key_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.load().join(positions, KEY).select(KEY, "key_position", "review_id", "revision", "fare_cents")
 
 
+@entry_point
 def publish_guest_reviews(workspace: Workspace, run_id: int | None = None, until: str | None = None) -> None:
     """Copy each market's reviews that landed before ``until`` to two outputs, logging every partition written.
 

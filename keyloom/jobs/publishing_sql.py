@@ -42,6 +42,7 @@ FROM reviews JOIN (
     SELECT partition_key, row_number() OVER (ORDER BY key_no)::INTEGER AS key_position
     FROM declared_keys WHERE dataset_name = 'reviews_by_market'
 ) ON partition_key = market
+WHERE market <> ''
 """
 
 # The log's records without their times, which no statement can know.

@@ -14,7 +14,7 @@ from keyloom.operators.per_key import count_per_key, for_every_key, keyed
 from keyloom.operators.profiles import profile
 from keyloom.sources.lookups import collect_declared
 from keyloom.sources.partitioned import PartitionedDataset
-from keyloom.workspace import Inputs, Workspace
+from keyloom.workspace import Inputs, Workspace, entry_point
 
 LOAD_RULES = (
     Rule("shuttle_present", "shuttle_id IS NOT NULL"),
@@ -37,6 +37,7 @@ def load_checks(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = LOAD
     return count_violations(reviews.by_market(inputs), inputs.declarations.keys("reviews_by_market"), rules)
 
 
+@entry_point
 def screen_reviews(workspace: Workspace) -> PartitionedDataset:
     """Store the faultless reviews by market, and set all others aside with their ``reasons``.
 
@@ -60,6 +61,7 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.groupBy("review_id", "revision", "market", "reasons").agg(F.count("*").alias("copies"))
 
 
+@entry_point
 def publish_checked(workspace: Workspace) -> DataFrame:
     """Replace each market's published reviews by its new version, unless that is empty or too badly rated.
 

@@ -12,7 +12,7 @@ from keyloom.plans.catalog import Catalog
 from keyloom.plans.flow import Flow, Step
 from keyloom.sources.lookups import lookup_table
 from keyloom.sources.partitioned import KeyedView
-from keyloom.workspace import Inputs, Workspace
+from keyloom.workspace import Inputs, Workspace, entry_point
 
 PERIODS = ["reviews_by_week", "reviews_by_month"]
 LEVELS = ["reviews_by_day", "reviews_by_month", "reviews_by_quarter"]
@@ -22,6 +22,7 @@ def _named(tables: dict[str, DataFrame]) -> DataFrame:
     return stack(rows.withColumn("dataset_name", F.lit(name)) for name, rows in tables.items())
 
 
+@entry_point
 def route_markets(
     workspace: Workspace, downstream: str, all_targets: bool = False, on_unmapped: OnUnmapped = "drop"
 ) -> DataFrame:
@@ -79,6 +80,7 @@ def route_many_to_one_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@entry_point
 def summarise_levels(workspace: Workspace) -> dict[str, DataFrame]:
     """Store summaries by day, month and quarter, each level made from the stored one below it.
 
@@ -109,6 +111,7 @@ def route_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.select("dataset_name", KEY, "row_count", "fare_total", mean_rating)
 
 
+@entry_point
 def roll_days(workspace: Workspace) -> dict[str, DataFrame]:
     """Store the reviews by week and by month in one step, each output under its own mapping from the days."""
     source, declarations = "reviews_by_day", workspace.declarations
@@ -129,6 +132,7 @@ def route_per_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.join(rows.agg(F.count_distinct("review_id").alias("review_count")), ["dataset_name", KEY])
 
 
+@entry_point
 def sketch_days(workspace: Workspace) -> None:
     """Store each day's row count and a sketch of its distinct passengers, 16 KiB at most."""
     sketches = (
@@ -139,6 +143,7 @@ def sketch_days(workspace: Workspace) -> None:
     workspace.file("day_sketches").save(sketches)
 
 
+@entry_point
 def estimate_from_sketches(workspace: Workspace, downstream: str) -> DataFrame:
     """Rows and estimated distinct passengers for each key of ``downstream``, from the stored sketches alone."""
     mapping = workspace.declarations.mapping("reviews_by_day", downstream)

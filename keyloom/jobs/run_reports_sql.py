@@ -163,7 +163,8 @@ DATASET_LINEAGE = f"""
 WITH RECURSIVE links AS (
     SELECT DISTINCT site_id, source, target FROM run_events JOIN {_LINKS} USING (step_name)
     WHERE event_type = 'step_success' AND target IS NOT NULL),
-chains(site_id, upstream_dataset, downstream_dataset, hops) USING KEY (site_id, upstream_dataset, downstream_dataset) AS (
+chains(site_id, upstream_dataset, downstream_dataset, hops)
+USING KEY (site_id, upstream_dataset, downstream_dataset) AS (
     SELECT site_id, source, target, 1 FROM links
     UNION ALL
     SELECT DISTINCT c.site_id, c.upstream_dataset, l.target, c.hops + 1
@@ -178,8 +179,8 @@ def _key_links(keys: str) -> str:
     return f"""(
         SELECT DISTINCT source, source_key, target, unnest(if(is_static, downstream_keys, [source_key])) AS target_key
         FROM (
-            SELECT source, target, partition_key AS source_key,
-                   EXISTS (FROM key_mappings WHERE upstream_dataset = source AND downstream_dataset = target) AS is_static
+            SELECT source, target, partition_key AS source_key, EXISTS (
+                FROM key_mappings WHERE upstream_dataset = source AND downstream_dataset = target) AS is_static
             FROM {_LINKS} JOIN (SELECT DISTINCT dataset_name, partition_key FROM {keys}) ON dataset_name = source)
         LEFT JOIN key_mappings
           ON upstream_dataset = source AND downstream_dataset = target AND upstream_key = source_key)"""
@@ -189,13 +190,16 @@ LATE_DATA_IMPACT = f"""
 WITH RECURSIVE origins AS (
     SELECT partition_key AS origin, count(*) AS late FROM {REVIEWS_BY_DAY}
     WHERE landed_at > reviewed_at + INTERVAL 168 HOURS GROUP BY 1),
-links AS (FROM {_key_links("declared_keys")} SEMI JOIN declared_keys ON dataset_name = target AND partition_key = target_key),
+links AS (
+    FROM {_key_links("declared_keys")}
+    SEMI JOIN declared_keys ON dataset_name = target AND partition_key = target_key),
 chains(origin, dataset_name, partition_key, hops) USING KEY (origin, dataset_name, partition_key) AS (
     SELECT origin, 'reviews_by_day', origin, 0 FROM origins
     UNION ALL
     SELECT DISTINCT c.origin, target, target_key, c.hops + 1
     FROM chains c JOIN links ON source = c.dataset_name AND source_key = c.partition_key
-    ANTI JOIN recurring.chains met ON (met.origin, met.dataset_name, met.partition_key) = (c.origin, target, target_key))
+    ANTI JOIN recurring.chains met
+      ON (met.origin, met.dataset_name, met.partition_key) = (c.origin, target, target_key))
 SELECT dataset_name, partition_key, min(hops) AS hops, count(*) AS origin_count, sum(late)::BIGINT AS late_rows
 FROM chains JOIN origins USING (origin) GROUP BY 1, 2
 """

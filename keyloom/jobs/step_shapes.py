@@ -24,7 +24,7 @@ from keyloom.sources.datasets import Signal
 from keyloom.sources.formats import CSV, PARQUET
 from keyloom.sources.partitioned import KeyedView
 from keyloom.sources.tables import SCHEMAS
-from keyloom.workspace import Workspace
+from keyloom.workspace import Workspace, entry_point
 
 BRANCH_TAGS = {"output1": [], "output2": ["tag0"], "output3": ["tag1", "tag2"], "output4": ["tag2"]}
 GOOD_REVIEW_PARAMETERS = {"min_rating": 60, "period": {"first_day": date(2024, 1, 1), "days": 31}}
@@ -53,6 +53,7 @@ class SameColumns(Hooks):
     before_save = after_load
 
 
+@entry_point
 def copy_shuttles(workspace: Workspace, checks: Sequence[Hooks] = ()) -> Catalog:
     """Copy the shuttle exports to four CSV tables by way of a stored one, calling ``checks`` at each load and save."""
     flow = _branching("shuttles", pass_on)
@@ -78,6 +79,7 @@ def file_backed_branch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(_labelled(catalog.load(name).agg(*measures), dataset_name=name) for name in names)
 
 
+@entry_point
 def publish_current_reviews(workspace: Workspace, tags: Sequence[str] | None = None) -> dict[str, DataFrame]:
     """Work out the current reviews once, without storing them, and write the outputs whose steps have the tags."""
     flow = _branching("reviews", lambda rows: reviews.current(reviews.flattened(rows))).select(tags=tags)
@@ -113,6 +115,7 @@ def _add_up(crews: DataFrame, passengers: DataFrame) -> DataFrame:
     return crews.join(passengers, "shuttle_id", "full").withColumn("people", people)
 
 
+@entry_point
 def count_people(workspace: Workspace) -> DataFrame:
     """Store each shuttle's crew plus the passengers who reviewed it."""
     flow = Flow(
@@ -160,6 +163,7 @@ def _add_one(rows: DataFrame) -> DataFrame:
     return rows.withColumn("amount", F.col("amount") + 1)
 
 
+@entry_point
 def derive_amounts(workspace: Workspace) -> dict[str, DataFrame]:
     """Store every fare as it is, doubled, and doubled plus one, as three datasets."""
     flow = Flow(
@@ -184,6 +188,7 @@ def _messages(rows: DataFrame) -> DataFrame:
     return rows.select(F.concat(F.lit("value="), rating).alias("message"))
 
 
+@entry_point
 def announce_ratings(workspace: Workspace, send: Callable[[pa.RecordBatch], None] | None = None) -> DataFrame:
     """Hand a message for every review to a sink, in a step without outputs, and return the sink's receipts."""
     receipts = workspace.file("message_receipts")
@@ -203,6 +208,7 @@ def message_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipts.groupBy("message").agg(F.count("*").alias("deliveries"))
 
 
+@entry_point
 def publish_companies(workspace: Workspace) -> DataFrame:
     """Publish the company exports unchanged, but only after their backup has signalled that it is complete."""
     flow = Flow(
@@ -232,6 +238,7 @@ def _good_reviews(rows: DataFrame, min_rating: int, period: Mapping[str, Any]) -
     return kept.groupBy(KEY).agg(F.count("*").alias("row_count"), F.avg("rating").alias("mean_rating"))
 
 
+@entry_point
 def count_good_reviews(workspace: Workspace, overrides: Mapping[str, Any] | None = None) -> DataFrame:
     """Count each market's reviews from ``min_rating`` up, in a ``period`` given by ``first_day`` and ``days``."""
     parameters = resolve(GOOD_REVIEW_PARAMETERS, overrides)

@@ -20,7 +20,7 @@ from keyloom.sources.partitioned import PartitionedDataset
 from keyloom.sources.tables import SCHEMAS
 from keyloom.streaming import sensors, tables
 from keyloom.streaming.landing import Landing, replay
-from keyloom.workspace import Workspace
+from keyloom.workspace import Workspace, entry_point
 
 
 def _landing(workspace: Workspace, landing_dir: str, table: str, output: KeyedTable) -> Landing:
@@ -33,6 +33,7 @@ def _replayed(spark: SparkSession, data_dir: str, table: str, job: Callable[[Wor
     return replay(workspace.table(table), landing_dir, lambda: job(workspace, landing_dir))
 
 
+@entry_point
 def ingest_reviews(workspace: Workspace, landing_dir: str) -> PartitionedDataset:
     """Append newly landed reviews to their declared markets, setting the others aside."""
     markets = workspace.partitioned("ingested_reviews", keys_of="reviews_by_market")
@@ -49,6 +50,7 @@ def incremental_partitioned_ingest(spark: SparkSession, data_dir: str) -> DataFr
     return places.agg(row_count, F.count_distinct("review_id").alias("review_count"), fare_total)
 
 
+@entry_point
 def update_fleet(workspace: Workspace, landing_dir: str) -> PartitionedDataset:
     """Merge newly landed shuttle exports into the fleet table by market."""
     fleet = workspace.partitioned("current_fleet", keys_of="shuttles_by_market")
@@ -64,6 +66,7 @@ def stream_shuttle_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.load().select("shuttle_id", KEY, "export_seq", "company_id", "price")
 
 
+@entry_point
 def load_arrivals(workspace: Workspace, landing_dir: str) -> KeyedTable:
     """Load newly delivered flight files, each in place of the file that it displaces."""
 
@@ -84,6 +87,7 @@ def stream_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.agg(F.count_if(is_record()).alias("row_count"), total("passengers").alias("passenger_total"))
 
 
+@entry_point
 def update_zone_totals(workspace: Workspace, landing_dir: str) -> PartitionedDataset:
     """Route newly landed reviews to their zones and update the daily totals, counting each revision once."""
     totals = workspace.partitioned("zone_totals", keys_of="reviews_by_zone")
@@ -104,6 +108,7 @@ def stream_routed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumnsRenamed({KEY: "downstream_key", "row_count": "revisions"})
 
 
+@entry_point
 def watch_failures(workspace: Workspace, landing_dir: str) -> KeyedTable:
     """Raise an alert for each run that the newly landed part of the log shows to have failed."""
     alerts = workspace.open_keyed("failure_alerts")
@@ -118,6 +123,7 @@ def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.select("run_id", "site_id", "env", "job_name", "failed_at", "alert_text")
 
 
+@entry_point
 def watch_gates(workspace: Workspace, landing_dir: str) -> KeyedTable:
     """Release each gate that the newly landed part of the log brings its last signal."""
     releases = workspace.open_keyed("gate_releases")

@@ -20,7 +20,7 @@ from keyloom.plans.flow import Flow, Step
 from keyloom.plans.parameters import resolve
 from keyloom.sources.datasets import Dataset
 from keyloom.sources.lookups import small_table
-from keyloom.workspace import Workspace
+from keyloom.workspace import Workspace, entry_point
 
 LOGGER = logging.getLogger(__name__)
 
@@ -115,12 +115,14 @@ def _datasets(workspace: Workspace, variants: Sequence[Variant], prefix: str = "
     return preparation.datasets(workspace, prefix) | regressors
 
 
+@entry_point
 def run_project(workspace: Workspace, overrides: Mapping[str, Any] | None = None, run_id: int | None = None) -> Catalog:
     """Go from the raw tables to a stored and evaluated price regressor. Give a stopped run's id to finish it."""
     flow, catalog = DATA_PROCESSING + science_flow([PRICE_MODEL]), Catalog(_datasets(workspace, [PRICE_MODEL]))
     return workspace.launch("default", flow, catalog, resolve(PARAMETERS, overrides), run_id)
 
 
+@entry_point
 def train_price_model(workspace: Workspace, test_size: float = 0.2, random_state: int = 42) -> Catalog:
     """Fit, store and evaluate the price regressor from the model input table, which must be stored already."""
     parameters = resolve(PARAMETERS, {"model_options": {"test_size": test_size, "random_state": random_state}})
@@ -128,6 +130,7 @@ def train_price_model(workspace: Workspace, test_size: float = 0.2, random_state
     return workspace.launch("data_science", science_flow([PRICE_MODEL]), catalog, parameters)
 
 
+@entry_point
 def run_predictors(
     workspace: Workspace,
     namespaces: Sequence[str] | None = None,
@@ -154,6 +157,7 @@ def tracker(workspace: Workspace) -> Tracker:
     return Tracker(workspace.spark, f"{workspace.output_dir}/experiments", workspace.env)
 
 
+@entry_point
 def train_variants(workspace: Workspace, overrides: Mapping[str, Any] | None = None, track: bool = False) -> Catalog:
     """Prepare the data once, then train and compare every variant that the environment enables."""
     variants, parameters = enabled_variants(workspace.env), resolve(PARAMETERS, overrides)

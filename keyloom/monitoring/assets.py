@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.measures import total
 from keyloom.monitoring.events import materializations
-from keyloom.operators.joins import attach
 from keyloom.plans.declarations import Declarations
 from keyloom.sources.lookups import lookup_table
 
@@ -21,17 +20,17 @@ def latest_versions(events: DataFrame) -> DataFrame:
 
     # Each task passes on only its two newest rows of a partition, and a count of all of them.
     newest_first = Window.partitionBy(partition).orderBy(F.desc("event_at"), F.desc("run_id"), F.desc("event_id"))
-    latest = (
-        history.withColumn("place", F.row_number().over(newest_first))
-        .where("place <= 2")
+    newest = history.withColumn("place", F.row_number().over(newest_first)).where("place <= 2")
+    counts = history.groupBy(partition).agg(F.count("*").alias("versions"))
+    return (
+        newest.unionByName(counts, allowMissingColumns=True)
         .groupBy(partition)
         .agg(
             *(F.min_by(name, "place").alias(name) for name in facts),
             F.max(F.when(F.col("place") == 2, F.col("row_count"))).alias("previous_row_count"),
+            F.max("versions").alias("versions"),
         )
     )
-    versions = history.groupBy(partition).agg(F.count("*").alias("versions"))
-    return attach(latest, versions, partition)
 
 
 def group_activity(runs: DataFrame, events: DataFrame, declarations: Declarations) -> DataFrame:

@@ -40,8 +40,9 @@ def effective_parameters(runs: DataFrame, section: str, defaults: Mapping[str, f
         given = config[section][name]
         is_valid &= given.isNull() | F.schema_of_variant(given).rlike(f"^(?:{accepted})")
         values[name] = F.when(F.col("is_valid"), F.coalesce(given.try_cast(spark_type), F.lit(default)))
+    # Spark would push a filter on the results below the parser, and so parse again for each use. It stops at explode.
     return (
-        runs.withColumn("_parsed", parsed)
+        runs.withColumn("_parsed", F.explode(F.array(parsed)))
         .withColumn("is_valid", F.coalesce(is_valid, F.lit(False)))
         .withColumns(values)
         .drop("_parsed")
@@ -55,7 +56,7 @@ def changes(runs: DataFrame, section: str, defaults: Mapping[str, float | int |
         valid.select("site_id", "env", "job_name", "created_at", "run_id", F.struct(*defaults).alias("values")),
         group=["site_id", "env", "job_name"],
         order=["created_at", "run_id"],
-        band=F.to_date("created_at"),
+        band=F.struct(F.to_date("created_at"), F.hour("created_at"), F.minute("created_at")),
         carried=["run_id", "values"],
     )
     sides = {"old": "previous.values", "new": "values"}

@@ -38,10 +38,9 @@ def with_median_and_spread(rows: DataFrame, column: str) -> DataFrame:
     values, and both come from one table of value counts, so the rows themselves are never sorted.
     """
     values = rows.where(F.col(column).isNotNull()).select(KEY, F.col(column).cast("double").alias("value"))
-    scratch = ScratchFolder(rows.sparkSession, "medians")
-    histogram, _ = scratch.keep(values.groupBy(KEY, "value").agg(F.count("*").alias("weight")))
-    medians = _medians(histogram, "median")
-    distances = histogram.join(medians, KEY).withColumn("value", F.abs(F.col("value") - F.col("median")))
-    spreads = _medians(distances, "spread")
-    scratch.discard()
+    with ScratchFolder(rows.sparkSession, "medians") as scratch:
+        histogram, _ = scratch.keep(values.groupBy(KEY, "value").agg(F.count("*").alias("weight")))
+        medians = _medians(histogram, "median")
+        distances = histogram.join(medians, KEY).withColumn("value", F.abs(F.col("value") - F.col("median")))
+        spreads = _medians(distances, "spread")
     return rows.join(medians, KEY, "left").join(spreads, KEY, "left")

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Literal, Self
+from typing import Literal, Self, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from keyloom.errors import DeclarationError, UnmappedKeyError
 from keyloom.functions.keys import KEY, UPSTREAM_KEY, has_key, lacks_key
 from keyloom.sources.lookups import lookup_table
 
-OnUnmapped = Literal["error", "drop"]
+OnUnmapped = Literal["error", "drop", "keep"]
 
 
 @dataclass(frozen=True)
@@ -72,15 +72,17 @@ class KeyMapping:
 def route(rows: DataFrame, mapping: KeyMapping, *, on_unmapped: OnUnmapped = "error") -> DataFrame:
     """Copy each row to every target of its key; the key it had moves to ``upstream_key``.
 
-    Keys that share a target are merged, and none overwrites another. The rows are not shuffled.
+    Keys that share a target are merged, and none overwrites another. A row without a target is an ``error``, or you
+    can ``drop`` it, or ``keep`` it with a null key. The rows are not shuffled.
     """
-    if on_unmapped not in ("error", "drop"):
-        raise DeclarationError(f"on_unmapped must be 'error' or 'drop', not {on_unmapped!r}")
+    if on_unmapped not in get_args(OnUnmapped):
+        raise DeclarationError(f"on_unmapped must be one of {get_args(OnUnmapped)}, not {on_unmapped!r}")
     if on_unmapped == "error" and (stray := rows.where(lacks_key(mapping.mapped)).select(KEY).first()):
         raise UnmappedKeyError(f"the key {stray[KEY]!r} has rows but no downstream key")
 
-    leaving = rows.where(has_key(mapping.mapped)).withColumn(UPSTREAM_KEY, F.col(KEY))
+    is_mapped, keeps = has_key(mapping.mapped), on_unmapped == "keep"
+    leaving = (rows if keeps else rows.where(is_mapped)).withColumn(UPSTREAM_KEY, F.col(KEY))
     if all(key == target for key, target in mapping.pairs):
-        return leaving
+        return leaving.withColumn(KEY, F.when(is_mapped, F.col(KEY))) if keeps else leaving
     pairs = lookup_table(rows.sparkSession, mapping.pairs, f"{UPSTREAM_KEY} string, {KEY} string")
-    return leaving.drop(KEY).join(pairs, UPSTREAM_KEY).select(leaving.columns)
+    return leaving.drop(KEY).join(pairs, UPSTREAM_KEY, "left" if keeps else "inner").select(leaving.columns)

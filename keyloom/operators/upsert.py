@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.keys import KEY
-from keyloom.operators.joins import attach
 from keyloom.sources import storage
 from keyloom.sources.keyed_table import KeyedTable
 from keyloom.sources.scratch import ScratchFolder
@@ -16,8 +15,8 @@ from keyloom.sources.scratch import ScratchFolder
 def upsert(table: KeyedTable, batch: DataFrame, ids: Sequence[str], version: Column | str) -> set[str | None]:
     """Replace the stored rows of each id by its rows in ``batch``, if those have a greater ``version``.
 
-    ``batch`` must hold one version per id, and ids must not be null. An id whose key changes leaves its old
-    partition. One that is set aside still keeps older versions out, whenever they arrive. Only partitions that
+    ``batch`` is computed once; it must hold one version per id, and no null ids. An id whose key changes leaves its
+    old partition. One that is set aside still keeps older versions out, whenever they arrive. Only partitions that
     change are rewritten, and their keys are returned, so merging a batch again writes nothing.
 
     Spark replaces partitions one after another, and a stop in between would lose rows that are stored nowhere
@@ -28,26 +27,38 @@ def upsert(table: KeyedTable, batch: DataFrame, ids: Sequence[str], version: Col
     if not table.stored_folders():
         return table.replace(batch)
 
-    version = F.col(version) if isinstance(version, str) else version
-    stored = table.read().select(*ids, version.alias("_version"), table.home().alias("_home")).distinct()
-    newer = attach(batch, stored, ids, "left").where(F.col("_version").isNull() | (version > F.col("_version")))
+    with ScratchFolder(table.spark, "upsert", durable=True) as scratch:
+        winners, keys = _winners(table, batch, ids, F.col(version) if isinstance(version, str) else version, scratch)
+        if keys:
+            survivors = table.read(keys).join(winners.select(*ids).distinct(), list(ids), "left_anti")
+            merged, staged = winners.unionByName(survivors), f"{scratch.path}/merged"
+            merged.hint("rebalance", KEY).write.parquet(staged)
+            storage.write_text(table.spark, _note_path(table), json.dumps({"staged": staged, "keys": list(keys)}))
+            _publish(table, table.spark.read.schema(merged.schema).parquet(staged), keys)
+    return keys
+
+
+def _winners(
+    table: KeyedTable, batch: DataFrame, ids: Sequence[str], version: Column, scratch: ScratchFolder
+) -> tuple[DataFrame, set[str | None]]:
+    """The rows of the batch that beat the stored ones, and the keys that they enter or leave."""
     # Keys are wrapped in arrays because ``collect_set`` would drop the null key of the set-aside rows.
-    scratch = ScratchFolder(table.spark, "upsert", durable=True)
-    winners, touched = scratch.keep(
-        newer,
-        entered=F.collect_set(F.array(table.home())),
-        left=F.collect_set(F.when(F.col("_version").isNotNull(), F.array("_home"))),
+    homes = F.collect_set(F.array(table.home()))
+    rival_keys = None
+    if KEY in ids:
+        # No id can change its key, so only the batch's own partitions have to be searched.
+        batch, seen = scratch.keep(batch, homes=homes)
+        rival_keys = [key for (key,) in seen["homes"]]
+
+    stored = (F.max(version).alias("_version"), F.max(table.home()).alias("_home"))
+    matched = batch.join(table.read(rival_keys).groupBy(*ids).agg(*stored), list(ids), "left")
+    is_new = F.col("_version").isNull()
+    winners, seen = scratch.keep(
+        matched.where(is_new | (version > F.col("_version"))),
+        entered=homes,
+        left=F.collect_set(F.when(~is_new, F.array("_home"))),
     )
-    keys = {key for (key,) in touched["entered"] + touched["left"]}
-    if keys:
-        survivors = table.read(keys).join(winners.select(*ids), list(ids), "left_anti")
-        merged = winners.select(batch.columns).unionByName(survivors)
-        staged = f"{scratch.path}/merged"
-        merged.hint("rebalance", KEY).write.parquet(staged)
-        storage.write_text(table.spark, _note_path(table), json.dumps({"staged": staged, "keys": list(keys)}))
-        _publish(table, table.spark.read.schema(merged.schema).parquet(staged), keys)
-    scratch.discard()
-    return keys
+    return winners.select(batch.columns), {key for (key,) in seen["entered"] + seen["left"]}
 
 
 def _note_path(table: KeyedTable) -> str:

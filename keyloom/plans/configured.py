@@ -37,11 +37,17 @@ def configured_flow(
 
 
 def configured_catalog(
-    spark: SparkSession, declarations: Declarations, root: str, given: Mapping[str, Dataset] | None = None
+    spark: SparkSession,
+    declarations: Declarations,
+    root: str,
+    given: Mapping[str, Dataset] | None = None,
+    *,
+    all_targets: bool = True,
 ) -> Catalog:
     """A dataset for each catalog entry, stored below ``root``; those ``given`` take the place of their entries.
 
-    Partitioned datasets set rows with undeclared keys aside, and a key that is mapped to several reaches them all.
+    Partitioned datasets set rows with undeclared keys aside. A key that is mapped to several reaches them all, or
+    without ``all_targets`` only the first.
     """
 
     def dataset(name: str, kind: str, base_path: str | None) -> Dataset:
@@ -59,4 +65,6 @@ def configured_catalog(
 
     datasets = {name: dataset(name, row.dataset_kind, row.base_path) for name, row in declarations.entries.items()}
     mappings = {pair: declarations.mapping(*pair) for pair in declarations.mapping_entries}
+    if not all_targets:
+        mappings = {pair: mapping.first_only() for pair, mapping in mappings.items()}
     return Catalog({**datasets, **(given or {})}, mappings)

@@ -1,15 +1,18 @@
 """The configuration that all sites share: datasets, their keys, the mappings between them, and steps."""
 
 from collections import defaultdict
-from collections.abc import Callable
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Row, SparkSession
 
+from keyloom.errors import DeclarationError
 from keyloom.operators.routing import KeyMapping
 from keyloom.plans.parameters import is_parameter
 from keyloom.sources.lookups import collect_declared
+from keyloom.sources.tables import CONFIGURATION_TABLES
+
+OPTIONAL_COLUMNS = {"base_path", "filename_suffix", "group_name"}
 
 
 class Gate(NamedTuple):
@@ -21,29 +24,38 @@ class Gate(NamedTuple):
 
 
 class Declarations:
-    """The configuration tables, each fetched once when it is first needed.
+    """The configuration tables in a folder, each fetched once when it is first needed.
 
     Holding them as plain values lets jobs choose folders and build filters before any data is read.
     """
 
-    def __init__(self, table: Callable[[str], DataFrame]):
-        self._table = table
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    def _fetch(self, table: str) -> list[Row]:
+        reader = self._spark.read.schema(CONFIGURATION_TABLES[table])
+        rows = collect_declared(reader.parquet(f"{self._folder}/{table}.parquet"))
+        unset = {name for row in rows for name, value in row.asDict().items() if value is None}
+        if lacking := sorted(unset - OPTIONAL_COLUMNS):
+            raise DeclarationError(f"every row of {table} needs a value for {lacking}")
+        return rows
 
     @cached_property
     def entries(self) -> dict[str, Row]:
         """The catalog entry of each dataset."""
-        return {row.dataset_name: row for row in collect_declared(self._table("catalog_entries"))}
+        return {row.dataset_name: row for row in self._fetch("catalog_entries")}
 
     @cached_property
     def steps(self) -> list[Row]:
         """The configured steps, sorted by name."""
-        return sorted(collect_declared(self._table("flow_steps")), key=lambda row: row.step_name)
+        return sorted(self._fetch("flow_steps"), key=lambda row: row.step_name)
 
     @cached_property
     def keys_by_dataset(self) -> dict[str, list[str]]:
         """The keys of each dataset that has any, in declared order."""
         keys = defaultdict(list)
-        for row in sorted(collect_declared(self._table("declared_keys")), key=lambda row: row.key_no):
+        for row in sorted(self._fetch("declared_keys"), key=lambda row: row.key_no):
             keys[row.dataset_name].append(row.partition_key)
         return dict(keys)
 
@@ -51,7 +63,7 @@ class Declarations:
     def mapping_entries(self) -> dict[tuple[str, str], dict[str, list[str | None]]]:
         """For each pair of datasets with a mapping: the list of each upstream key, as it was written."""
         entries = defaultdict(dict)
-        for row in collect_declared(self._table("key_mappings")):
+        for row in self._fetch("key_mappings"):
             entries[row.upstream_dataset, row.downstream_dataset][row.upstream_key] = row.downstream_keys
         return dict(entries)
 

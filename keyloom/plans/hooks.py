@@ -48,6 +48,12 @@ class Hooks:
         return {}
 
 
+def notify(hooks: Sequence[Hooks], moment: str, *details: Any) -> None:
+    """Call the method named ``moment`` of each of ``hooks``, in order."""
+    for hook in hooks:
+        getattr(hook, moment)(*details)
+
+
 class DataChecks(Hooks):
     """Fail a step whose data breaks the rules given for that dataset, before it is used or stored."""
 

@@ -1,34 +1,23 @@
-"""Run a flow: load each step's inputs, call it, save its outputs and log what happened.
-
-A step between partitioned datasets is called once for all its keys, with a ``partition_key`` column that it must
-keep. Spark does the fanning out, and each output is then routed by its own mapping. Outcomes are still kept per key.
-"""
+"""Run the steps of a flow in order, and keep the outcome of each step and key in the run log."""
 
 import logging
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame
 
 from keyloom.errors import FlowError, GateClosedError, KeysFailedError
-from keyloom.functions.keys import KEY, UPSTREAM_KEY
-from keyloom.operators.routing import route
 from keyloom.plans.catalog import Catalog
-from keyloom.plans.fanout import Fanout
 from keyloom.plans.flow import Flow, Step
-from keyloom.plans.hooks import Hooks
-from keyloom.plans.parameters import is_parameter, look_up
+from keyloom.plans.hooks import Hooks, notify
 from keyloom.plans.run_log import Run, failure_of
+from keyloom.plans.step_io import BoundStep, Keys
 from keyloom.plans.threads import MAX_CONCURRENT, side_by_side
-from keyloom.sources.lookups import collect_declared
 
 LOGGER = logging.getLogger(__name__)
 
-# The keys that a step runs for. A step that runs once for all has the single key ``None``.
-Keys = Sequence[str | None]
-
 
 def run_flow(
     flow: Flow,
@@ -38,6 +27,7 @@ def run_flow(
     keys: Mapping[str, Iterable[str]] | None = None,
     hooks: Sequence[Hooks] = (),
     retries: int = 0,
+    isolate_keys: bool = False,
     max_concurrent: int = MAX_CONCURRENT,
 ) -> Catalog:
     """Launch ``flow`` and return the catalog, extended by the in-memory datasets that the launch made.
@@ -45,47 +35,32 @@ def run_flow(
     ``keys`` binds partitioned inputs, by name, to some of their keys; later steps follow those keys through the
     mappings. Whatever earlier launches of ``run`` finished is skipped. A failed step is tried ``retries`` more
     times; then its error is logged and raised, once the steps that run beside it have ended.
+
+    A step or hook that raises ``KeysFailedError`` fails those keys only. Any other error fails all the step's keys,
+    unless ``isolate_keys`` is set: then they are halved until the culprits are found, and the others finish.
     """
     catalog = catalog.covering([*flow.free_inputs, *flow.producers])
-    _Launch(flow, catalog, run, keys or {}, hooks, retries, max_concurrent).execute()
+    if unmade := sorted(name for name in flow.free_inputs if catalog.is_in_memory(name) and not catalog[name].exists()):
+        raise FlowError(f"{unmade} are not stored, and no selected step makes them")
+    steps = {step.name: BoundStep(run.log.spark, step, catalog, run.parameters, hooks) for step in flow}
+    launch = _Launch(flow, catalog, run, steps, hooks, retries, isolate_keys)
+    launch.execute(launch.work_left(keys or {}), max_concurrent)
     return catalog
 
 
+@dataclass(frozen=True)
 class _Launch:
-    def __init__(
-        self,
-        flow: Flow,
-        catalog: Catalog,
-        run: Run,
-        keys: Mapping[str, Iterable[str]],
-        hooks: Sequence[Hooks],
-        retries: int,
-        max_concurrent: int,
-    ):
-        self.flow, self.catalog, self.run, self.hooks, self.retries = flow, catalog, run, hooks, retries
-        self.together = partial(side_by_side, run.log.spark, max_concurrent=max_concurrent)
-        self.fanouts = {step.name: Fanout.of(step, catalog) for step in flow}
-        self.parameters = {n: look_up(run.parameters, n) for step in flow for n in step.inputs if is_parameter(n)}
-        if unmade := sorted(n for n in flow.free_inputs if catalog.is_in_memory(n) and not catalog[n].exists()):
-            raise FlowError(f"{unmade} are not stored, and no selected step makes them")
-        self.work = self._work_left(self._chosen_keys(keys))
-        self.readers = Counter(name for step in flow if step.name in self.work for name in step.dataset_inputs)
-        self.cached: list[DataFrame] = []
-
-    def _chosen_keys(self, keys: Mapping[str, Iterable[str]]) -> dict[str, Keys]:
-        if unused := keys.keys() - {fanout.lead for fanout in self.fanouts.values() if fanout}:
-            raise FlowError(f"no selected step runs per key of {sorted(unused)}")
-        bound, chosen = dict(keys), {}
-        for step in self.flow:
-            fanout = self.fanouts[step.name]
-            chosen[step.name] = self.catalog[fanout.lead].choose(bound.get(fanout.lead)) if fanout else [None]
-            if fanout and fanout.lead in bound:
-                bound = fanout.targets(chosen[step.name]) | bound
-        return chosen
-
-    def _work_left(self, chosen: Mapping[str, Keys]) -> dict[str, Keys]:
+    flow: Flow
+    catalog: Catalog
+    run: Run
+    steps: Mapping[str, BoundStep]
+    hooks: Sequence[Hooks]
+    retries: int
+    isolate_keys: bool
+
+    def work_left(self, bound_keys: Mapping[str, Iterable[str]]) -> dict[str, Keys]:
         """The unfinished keys of each step. A finished step runs again if a later one needs what it left in memory."""
-        work, needed = {}, set()
+        chosen, work, needed = self._chosen_keys(dict(bound_keys)), {}, set()
         for step in reversed(list(self.flow)):
             again = not needed.isdisjoint(step.outputs)
             if keys := [key for key in chosen[step.name] if again or not self.run.has_finished(step.name, key)]:
@@ -93,30 +68,53 @@ class _Launch:
                 needed.update(filter(self.catalog.is_in_memory, step.dataset_inputs))
         return work
 
-    def execute(self) -> None:
+    def _chosen_keys(self, bound_keys: dict[str, Iterable[str]]) -> dict[str, Keys]:
+        fanouts = {name: step.fanout for name, step in self.steps.items() if step.fanout}
+        if unused := bound_keys.keys() - {fanout.lead for fanout in fanouts.values()}:
+            raise FlowError(f"no selected step runs per key of {sorted(unused)}")
+        chosen = {name: [None] for name in self.steps}
+        for name, fanout in fanouts.items():
+            chosen[name] = self.catalog[fanout.lead].choose(bound_keys.get(fanout.lead))
+            if fanout.lead in bound_keys:
+                bound_keys = fanout.targets(chosen[name]) | bound_keys
+        return chosen
+
+    def execute(self, work: Mapping[str, Keys], max_concurrent: int) -> None:
+        """Do ``work`` between the events that begin and end a launch."""
         self.run.record([{"event_type": "run_start"}])
         try:
-            self._notify("before_run", self.run.run_id)
-            for layer in self.flow.layers:
-                self.together(partial(self._run_step, step) for step in layer if step.name in self.work)
-            self._notify("after_run", self.run.run_id)
+            notify(self.hooks, "before_run", self.run.run_id)
+            self._run_layers(work, max_concurrent)
+            notify(self.hooks, "after_run", self.run.run_id)
         except Exception as error:
             self.run.record([{"event_type": "run_failure", "failure": failure_of(error)}])
-            self._notify("on_run_error", self.run.run_id, error)
+            notify(self.hooks, "on_run_error", self.run.run_id, error)
             raise
+        self.run.record([{"event_type": "run_success"}])
+
+    def _run_layers(self, work: Mapping[str, Keys], max_concurrent: int) -> None:
+        """An unstored table that several steps read is cached for as long as the launch lasts."""
+        readers = Counter(name for step in self.flow if step.name in work for name in step.dataset_inputs)
+        shared = {name for name, count in readers.items() if count > 1 and self.catalog.is_in_memory(name)}
+        cached = []
+        try:
+            for layer in self.flow.layers:
+                due = [step for step in layer if step.name in work]
+                actions = (partial(self._run_step, step, work[step.name]) for step in due)
+                side_by_side(self.run.log.spark, actions, max_concurrent)
+                made = (self.catalog.load(name) for step in due for name in shared.intersection(step.outputs))
+                cached += [value.persist() for value in made if isinstance(value, DataFrame)]
         finally:
-            for rows in self.cached:
+            for rows in cached:
                 rows.unpersist()
-        self.run.record([{"event_type": "run_success"}])
 
-    def _run_step(self, step: Step) -> None:
+    def _run_step(self, step: Step, keys: Keys) -> None:
         self._pass_gates(step)
-        keys = self.work[step.name]
         for retries_left in range(self.retries, -1, -1):
             try:
                 return self._attempt(step, keys)
             except Exception as error:
-                self._notify("on_step_error", step, error)
+                notify(self.hooks, "on_step_error", step, error)
                 if not retries_left:
                     raise
                 LOGGER.warning("%s failed and is tried again: %s", step.name, error)
@@ -125,105 +123,43 @@ class _Launch:
     def _pass_gates(self, step: Step) -> None:
         for name in filter(self.catalog.is_signal, step.inputs):
             producer = self.flow.producers.get(name)
-            if producer and (fanout := self.fanouts[producer.name]):
+            if producer and (fanout := self.steps[producer.name].fanout):
                 expected = self.catalog[fanout.lead].keys
                 if silent := [key for key in expected if not self.run.has_finished(producer.name, key)]:
                     raise GateClosedError(f"{step.name} waits for {name}, which {silent} have not given in this run")
 
     def _attempt(self, step: Step, keys: Keys) -> None:
-        """Run a step for ``keys``. If it refuses some of them, the others still finish before that is raised."""
-
-        def events(event_type: str, of: Iterable[str | None], **columns: Any) -> list[dict]:
-            return [{"event_type": event_type, "step_name": step.name, "upstream_key": key, **columns} for key in of]
+        self.run.record(_event("step_start", step, key) for key in keys)
+        if failures := self._finish_what_can_be(step, keys):
+            raise KeysFailedError(failures)
 
-        fanout, refused = self.fanouts[step.name], {}
-        self.run.record(events("step_start", keys))
-        while keys:
-            try:
-                materialized = self._call(step, keys)
-            except Exception as error:
-                reasons = error.failures if fanout and isinstance(error, KeysFailedError) else {}
-                lost = fanout.with_siblings(reasons).intersection(keys) if reasons else set()
-                failures = {key: failure_of(error, reasons.get(key)) for key in lost or keys}
-                self.run.record(e for key in failures for e in events("step_failure", [key], failure=failures[key]))
-                if not lost:
-                    raise
-                refused |= reasons
-                keys = [key for key in keys if key not in lost]
-            else:
-                is_repeat = self.run.has_finished(step.name)
-                self.run.record(([] if is_repeat else materialized) + events("step_success", keys))
-                break
-        if refused:
-            raise KeysFailedError(refused)
-
-    def _call(self, step: Step, keys: Keys) -> list[dict]:
-        """Load, call and save; return a ``materialized`` event for each output and key."""
-        names = [name for name in step.inputs if not self.catalog.is_signal(name)]
-        inputs = {name: self._load(step, name, keys) for name in names}
-        self._notify("before_step", step, inputs)
-        result = step.function(*(inputs[name] for name in names))
-        outputs = _by_name(step, [name for name in step.outputs if not self.catalog.is_signal(name)], result)
-        self._notify("after_step", step, outputs)
-
-        saves = self.together(partial(self._save, step, name, value, keys) for name, value in outputs.items())
-        signals = [self._signal(step, name, keys) for name in step.outputs if name not in outputs]
-        metadata = {name: text for hook in self.hooks for name, text in hook.annotate(step).items()}
-        common = {"event_type": "materialized", "step_name": step.name, "metadata": metadata}
-        return [common | event for events in saves + signals for event in events]
-
-    def _load(self, step: Step, name: str, keys: Keys) -> Any:
-        if is_parameter(name):
-            return self.parameters[name]
-        fanout, dataset = self.fanouts[step.name], self.catalog[name]
-        self._notify("before_load", step, name)
-        value = dataset.load(fanout.with_siblings(keys)) if fanout and name == fanout.lead else dataset.load()
-        self._notify("after_load", step, name, value)
-        return value
-
-    def _save(self, step: Step, name: str, value: Any, keys: Keys) -> list[dict]:
-        fanout, dataset = self.fanouts[step.name], self.catalog[name]
-        if self.catalog.is_in_memory(name) and self.readers[name] > 1 and isinstance(value, DataFrame):
-            self.cached.append(value.persist())
-        self._notify("before_save", step, name, value)
-        if fanout:
-            targets = fanout.targets(keys)[name]
-            routed = route(value, fanout.mappings[name].into(targets), on_unmapped="drop")
-            sizes = self._sizes(name, dataset.rebuild(routed, targets, rebalance=not step.row_by_row), UPSTREAM_KEY)
-        elif self.catalog.is_partitioned(name):
-            sizes = self._sizes(name, dataset.save(value))
-        else:
-            saved = dataset.save(value)
-            sizes = [{"row_count": saved if isinstance(saved, int) else None}]
-        self._notify("after_save", step, name, value)
-        return [{"dataset_name": name, **size} for size in sizes]
-
-    def _sizes(self, name: str, written: Sequence[str], *also_by: str) -> list[dict]:
-        counts = self.catalog[name].load(written).groupBy(KEY, *also_by).count()
-        return [row.asDict() for row in collect_declared(counts.toDF("downstream_key", *also_by, "row_count"))]
-
-    def _signal(self, step: Step, name: str, keys: Keys) -> list[dict]:
-        fanout = self.fanouts[step.name]
-        mappings = fanout.mappings.values() if fanout else ()
-        return [
-            {"dataset_name": name, "upstream_key": key, "downstream_key": target}
-            for key in keys
-            for target in {target for mapping in mappings for target in mapping.reached_from([key])} or [None]
-        ]
-
-    def _notify(self, moment: str, *details: Any) -> None:
-        for hook in self.hooks:
-            getattr(hook, moment)(*details)
-
-
-def _by_name(step: Step, names: Sequence[str], result: Any) -> dict[str, Any]:
-    """Match what a step returned with its outputs. A dict may leave out the namespaces of their names."""
-    if len(names) <= 1:
-        values = [result] * len(names)
-    elif isinstance(result, Mapping) and len(result) == len(names):
-        values = [result.get(name, result.get(name.rpartition(".")[2])) for name in names]
-    else:
-        values = result if isinstance(result, tuple | list) else []
-    if len(values) != len(names) or any(value is None for value in values):
-        raise FlowError(f"{step.name} must return a value for each of {list(names)}")
-    return dict(zip(names, values, strict=True))
+    def _finish_what_can_be(self, step: Step, keys: Keys) -> dict[str, str]:
+        """Run a step for as many of ``keys`` as will succeed, and return why each of the others did not."""
+        bound = self.steps[step.name]
+        try:
+            materialized = bound.call(keys)
+        except Exception as error:
+            named = error.failures if bound.fanout and isinstance(error, KeysFailedError) else {}
+            blamed = bound.fanout.with_siblings(named).intersection(keys) if named else set()
+            isolating = bound.fanout and self.isolate_keys
+            if isolating and not blamed and len(keys) > 1:
+                half = len(keys) // 2
+                return self._finish_what_can_be(step, keys[:half]) | self._finish_what_can_be(step, keys[half:])
+
+            reasons = {key: named.get(key, str(error)) for key in keys if key in blamed or not blamed}
+            self.run.record(
+                _event("step_failure", step, key, failure=failure_of(error, reason)) for key, reason in reasons.items()
+            )
+            if not blamed and not isolating:
+                raise
+            rest = [key for key in keys if key not in reasons]
+            return reasons | (self._finish_what_can_be(step, rest) if rest else {})
+
+        # Both kinds of event go in one file, so a partition that is logged is never written and logged again.
+        successes = [_event("step_success", step, key) for key in keys]
+        self.run.record(successes if self.run.has_finished(step.name) else materialized + successes)
+        return {}
+
+
+def _event(event_type: str, step: Step, key: str | None, **columns: object) -> dict:
+    return {"event_type": event_type, "step_name": step.name, "upstream_key": key, **columns}

@@ -1,6 +1,7 @@
 """Datasets that are not partitioned: tables, documents, values kept in memory, and signals."""
 
 import json
+from functools import cached_property
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,6 +26,11 @@ class Dataset(Protocol):
         """Whether there is a value to load."""
 
 
+def column_types(schema: StructType) -> dict[str, str]:
+    """The type of each column, whatever their order and whether or not they may be null."""
+    return {column.name: column.dataType.simpleString() for column in schema}
+
+
 class StoredTable:
     """A folder of files with a schema, which is either declared or recorded by the last save."""
 
@@ -44,12 +50,12 @@ class StoredTable:
         storage.write_text(self.spark, f"{self.path}/_schema.json", schema.json())
 
     def _conform(self, rows: DataFrame) -> DataFrame:
+        if not isinstance(rows, DataFrame):
+            raise TypeError(f"{self.path} takes a DataFrame, not {type(rows).__name__}")
         if self._declared_schema is None:
             return rows
-        types = dict(rows.dtypes)
-        wrong = [f.simpleString() for f in self._declared_schema if types.get(f.name) != f.dataType.simpleString()]
-        if wrong:
-            raise SchemaError(f"rows for {self.path} lack the declared columns {wrong}")
+        if lacking := column_types(self._declared_schema).items() - set(rows.dtypes):
+            raise SchemaError(f"rows for {self.path} lack the declared columns {sorted(map(':'.join, lacking))}")
         return rows.select(self._declared_schema.names)
 
 
@@ -64,13 +70,16 @@ class FileDataset(StoredTable):
         """The table. A declared column that the files lack is an error, where Spark would fill it with nulls."""
         if not storage.exists(self.spark, self.path):
             raise MissingDatasetError(f"no table is stored at {self.path}")
-        found = self._recorded_schema() or self.file_format.reader(self.spark, None).load(self.path).schema
+        found = self._recorded_schema() or self._schema_of_files
         schema = self._declared_schema or found
-        missing = [name for name in schema.names if name not in found.names]
-        if missing:
+        if missing := [name for name in schema.names if name not in found.names]:
             raise SchemaError(f"{self.path} lacks the declared columns {missing}")
         return self.file_format.reader(self.spark, schema).load(self.path)
 
+    @cached_property
+    def _schema_of_files(self) -> StructType:
+        return self.file_format.reader(self.spark, None).load(self.path).schema
+
     def save(self, rows: DataFrame) -> int:
         """Replace the table, and return the number of rows written."""
         rows = self._conform(rows)

@@ -30,7 +30,6 @@ _CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -44,6 +43,7 @@ CSV = FileFormat(
     read_options={**_CSV_DIALECT, "multiLine": True, "enforceSchema": False, "nullValue": uuid.uuid4().hex},
     write_options={
         **_CSV_DIALECT,
+        "lineSep": "\n",
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         "maxRecordsPerFile": 1_000_000,

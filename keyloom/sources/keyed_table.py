@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keyloom.errors import MissingDatasetError, SchemaError
 from keyloom.functions.keys import KEY, UNSAFE_CHARACTERS
 from keyloom.sources import storage
-from keyloom.sources.datasets import StoredTable
+from keyloom.sources.datasets import StoredTable, column_types
 
 FOLDER = "key_folder"
 BATCH = "batch_folder"
@@ -79,31 +79,40 @@ class KeyedTable(StoredTable):
         Nothing is published until every task has succeeded. Pass ``rebalance=False`` to save the shuffle if the
         rows still lie together by key, as they do after a row-by-row step over another partitioned table.
         """
-        written = self._write(rows, rebalance=rebalance)
-        emptied = {self.folder(key) for key in keys if key not in written}
-        for folder in emptied and emptied & self.stored_folders():
+        keys = list(keys)
+        written = self._write(self._fitting(rows, replacing=keys), rebalance=rebalance)
+        if unwritten := {self.folder(key) for key in keys if key not in written}:
             no_rows = rows.limit(0).withColumn(FOLDER, F.lit(""))
-            self.file_format.writer(no_rows).partitionBy(FOLDER).mode("overwrite").save(folder)
+            for folder in unwritten & self.stored_folders():
+                self.file_format.writer(no_rows).partitionBy(FOLDER).mode("overwrite").save(folder)
         return written
 
+    def overwrite(self, rows: DataFrame) -> set[str | None]:
+        """Make ``rows`` the whole table. Spark clears it first, so they must not be read from it."""
+        return self._write(self._conform(rows), whole=True)
+
     def append(self, rows: DataFrame, batch_id: int | str) -> set[str | None]:
         """Add a batch of rows to their partitions. Adding the same batch again replaces its first copy."""
-        return self._write(rows, batch_id=batch_id)
+        return self._write(self._fitting(rows), batch_id=batch_id)
 
-    def _require_key(self, rows: DataFrame) -> None:
-        if not isinstance(rows, DataFrame):
-            raise TypeError(f"{self.path} takes a DataFrame, not {type(rows).__name__}")
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        rows = super()._conform(rows)
         if dict(rows.dtypes).get(KEY) != "string":
             raise SchemaError(f"rows for {self.path} need a text column {KEY}")
+        return rows
+
+    def _fitting(self, rows: DataFrame, replacing: Iterable[str | None] = ()) -> DataFrame:
+        """The rows, provided that they have the same columns as the partitions which stay."""
+        rows, recorded = self._conform(rows), self._recorded_schema()
+        if recorded is None:
+            self._record_schema(rows.schema)
+        elif column_types(recorded) != dict(rows.dtypes) and self.stored_folders() - set(map(self.folder, replacing)):
+            raise SchemaError(f"the other partitions of {self.path} have the columns {column_types(recorded)}")
+        return rows
 
     def _write(
         self, rows: DataFrame, *, rebalance: bool = True, whole: bool = False, batch_id: int | str | None = None
     ) -> set[str | None]:
-        rows = self._conform(rows)
-        self._require_key(rows)
-        if self._recorded_schema() is None:
-            self._record_schema(rows.schema)
-
         placed = rows.withColumn(FOLDER, self.home())
         if rebalance:
             # Small keys share a task and a hot key is spread over many, so files are neither tiny nor huge.
@@ -117,4 +126,5 @@ class KeyedTable(StoredTable):
         writer.option("partitionOverwriteMode", "static" if whole else "dynamic").save(self.path)
 
         self._record_schema(rows.schema)
-        return set(seen.get["keys"]) | ({None} if seen.get["set_aside"] else set())
+        observed = seen.get
+        return set(observed["keys"]) | ({None} if observed["set_aside"] else set())

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
-from typing import Literal
+from typing import Literal, get_args
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyloom.errors import DeclarationError, EmptySaveError, ForeignKeyError, UndeclaredKeyError
-from keyloom.functions.keys import KEY, has_key, lacks_key
+from keyloom.functions.keys import KEY, UPSTREAM_KEY, has_key, lacks_key
 from keyloom.sources import storage
 from keyloom.sources.formats import PARQUET, FileFormat
 from keyloom.sources.keyed_table import KeyedTable
@@ -19,7 +19,7 @@ from keyloom.sources.lookups import collect_declared
 
 OnUndeclared = Literal["error", "drop", "set_aside"]
 
-_REFUSAL = "keyloom refuses the key "
+_REFUSAL = "keyloom refuses a row with "
 
 
 class DeclaredKeys(ABC):
@@ -104,8 +104,8 @@ class PartitionedDataset(KeyedTable, DeclaredKeys):
     ):
         KeyedTable.__init__(self, spark, path, schema, file_format)
         DeclaredKeys.__init__(self, keys)
-        if on_undeclared not in ("error", "drop", "set_aside"):
-            raise DeclarationError(f"on_undeclared must be 'error', 'drop' or 'set_aside', not {on_undeclared!r}")
+        if on_undeclared not in get_args(OnUndeclared):
+            raise DeclarationError(f"on_undeclared must be one of {get_args(OnUndeclared)}, not {on_undeclared!r}")
         self.on_undeclared = on_undeclared
         self.overwrite_all = overwrite_all
 
@@ -134,13 +134,13 @@ class PartitionedDataset(KeyedTable, DeclaredKeys):
 
         A save without a single row under a declared key is refused and changes nothing.
         """
-        self._require_key(rows)
+        rows = self._conform(rows)
         if self.on_undeclared == "drop":
             rows = rows.where(has_key(self.keys))
 
         if self.overwrite_all or self.on_undeclared == "set_aside":
             self._check_before_writing(rows)
-            written = self._write(rows, whole=True) if self.overwrite_all else self.replace(rows, [None])
+            written = self.overwrite(rows) if self.overwrite_all else self.replace(rows, [None])
         else:
             written = self._replace_guarded(rows, self.keys, UndeclaredKeyError)
         if not written:
@@ -152,7 +152,7 @@ class PartitionedDataset(KeyedTable, DeclaredKeys):
 
         A row under any other key refuses the write. The files of other keys are never touched.
         """
-        self._require_key(rows)
+        rows = self._conform(rows)
         bound = self.choose(keys)
         written = self._replace_guarded(rows, bound, ForeignKeyError, emptying=bound, rebalance=rebalance)
         return [key for key in bound if key in written]
@@ -175,7 +175,8 @@ class PartitionedDataset(KeyedTable, DeclaredKeys):
     ) -> set[str | None]:
         # The check rides on the write itself, so it costs no pass over the data: a stray row fails the Spark job
         # before anything is committed.
-        message = F.concat(F.lit(_REFUSAL), F.coalesce(F.quote(KEY), F.lit("null")))
+        labels = F.struct(*(name for name in (KEY, UPSTREAM_KEY) if name in rows.columns))
+        message = F.concat(F.lit(_REFUSAL), F.to_json(labels, {"ignoreNullFields": "false"}))
         guarded = rows.withColumn(KEY, F.when(has_key(allowed), F.col(KEY)).otherwise(F.raise_error(message)))
         try:
             return self.replace(guarded, emptying, rebalance=rebalance)
@@ -183,4 +184,4 @@ class PartitionedDataset(KeyedTable, DeclaredKeys):
             _, found, rest = str(error).partition(f"[USER_RAISED_EXCEPTION] {_REFUSAL}")
             if not found:
                 raise
-            raise refusal(f"{self!r} may not be given the key {rest.partition(' SQLSTATE')[0]}") from None
+            raise refusal(f"{self!r} may not be given a row with {rest.partition(' SQLSTATE')[0]}") from None

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -22,7 +22,11 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 class ScratchFolder:
-    """A new folder that every executor can reach. It goes when the application ends, unless it is ``durable``."""
+    """A new folder that every executor can reach.
+
+    It goes at the end of a ``with`` block that raised nothing, or else when the application ends. A ``durable`` one
+    outlasts the application, for the next launch to recover from.
+    """
 
     def __init__(self, spark: SparkSession, label: str, *, durable: bool = False):
         self.path = f"{_shared_root(spark)}/keyloom-{label}-{uuid.uuid4().hex}"
@@ -31,9 +35,12 @@ class ScratchFolder:
         if not durable:
             self._file_system.deleteOnExit(self._location)
 
-    def discard(self) -> None:
-        """Remove the folder, which this object made, once nothing reads from it any more."""
-        self._file_system.delete(self._location, True)
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, error_type: type | None, *_: object) -> None:
+        if error_type is None:
+            self._file_system.delete(self._location, True)
 
     def keep(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Write ``rows`` here; return them as read back, and the ``measures`` taken while writing.

@@ -14,6 +14,7 @@ from keyloom.operators.upsert import upsert
 from keyloom.operators.versions import keep_latest
 from keyloom.plans.declarations import Gate
 from keyloom.sources.keyed_table import KeyedTable
+from keyloom.sources.scratch import ScratchFolder
 from keyloom.streaming.landing import Landing
 
 
@@ -38,15 +39,19 @@ def release_gates(log: Landing, gates: Sequence[Gate], received: KeyedTable, rel
     """Keep one release for each run and gate that all keys have signalled, partitioned by the month it opened.
 
     Signals are kept in ``received``, so a gate that is partly signalled outlasts any restart. Each batch counts
-    again for the runs and gates that it mentions; a late signal can only move a release's times forward.
+    again for the runs and gates that it mentions; a late signal can only make a release's times earlier.
     """
     earlier = F.struct(earliness("opened_at").alias("opened"), earliness("first_signal_at").alias("first"))
 
     def merge(signals: DataFrame, batch_id: int) -> None:
-        signalled = received.append(keyed(gating.earliest(signals), "gate_name"), batch_id)
-        known = received.read(signalled).join(signals.select(gating.RUN_GATE).distinct(), gating.RUN_GATE)
-        opened = gating.tally(gating.earliest(known), gates).where("is_open")
-        columns = [*gating.RUN_GATE, F.col("received").alias("key_count"), "first_signal_at", "opened_at"]
-        upsert(releases, keyed(opened.select(columns), month_key("opened_at")), gating.RUN_GATE, earlier)
+        with ScratchFolder(log.spark, "signals") as scratch:
+            new, seen = scratch.keep(gating.earliest(signals), oldest_run=F.min("run_id"))
+            signalled = received.append(keyed(new, "gate_name"), batch_id)
+            # Where run ids grow with time, this lets Parquet skip all but the recent signals.
+            recent = received.read(signalled).where(F.col("run_id") >= seen["oldest_run"])
+            known = recent.join(new, gating.RUN_GATE, "left_semi")
+            opened = gating.tally(gating.earliest(known), gates).where("is_open")
+            columns = [*gating.RUN_GATE, F.col("received").alias("key_count"), "first_signal_at", "opened_at"]
+            upsert(releases, keyed(opened.select(columns), month_key("opened_at")), gating.RUN_GATE, earlier)
 
     log.catch_up(gating.signals(log.stream(), gates), merge)

@@ -14,7 +14,6 @@ from keyloom.operators.upsert import upsert
 from keyloom.operators.versions import keep_latest
 from keyloom.plans.declarations import Declarations
 from keyloom.sources.keyed_table import KeyedTable
-from keyloom.sources.scratch import ScratchFolder
 from keyloom.streaming.landing import Landing
 
 
@@ -43,15 +42,8 @@ def keep_totals(
     Repeats may come any time apart, so Spark's state holds every id ever seen. A batch costs only lookups of its own
     ids, and only the totals that it changes are merged.
     """
-
-    def merge(changed: DataFrame, _: int) -> None:
-        # Computing the batch is what advances the state, so it is done exactly once.
-        scratch = ScratchFolder(landing.spark, "totals")
-        upsert(table, scratch.keep(changed)[0], [KEY, *by], "row_count")
-        scratch.discard()
-
     totals = rows.dropDuplicates(list(ids)).groupBy(KEY, *by).agg(F.count("*").alias("row_count"), *measures)
-    landing.catch_up(totals, merge, mode="update")
+    landing.catch_up(totals, lambda changed, _: upsert(table, changed, [KEY, *by], "row_count"), mode="update")
 
 
 def keep_delivered_files(

@@ -1,7 +1,7 @@
 """Where a job finds its input tables and puts its outputs."""
 
-from collections.abc import Mapping
-from typing import Any, Self
+from collections.abc import Callable, Mapping
+from typing import Any, Self, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -17,6 +17,14 @@ from keyloom.sources.partitioned import PartitionedDataset
 from keyloom.sources.scratch import ScratchFolder
 from keyloom.sources.tables import SCHEMAS
 
+Job = TypeVar("Job", bound=Callable)
+
+
+def entry_point(job: Job) -> Job:
+    """Mark a function of a workspace and further options as one that the command line can launch."""
+    job.is_entry_point = True
+    return job
+
 
 class Inputs:
     """The input tables, each at ``<data_dir>/<name>.parquet``."""
@@ -24,11 +32,14 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self.declarations = Declarations(self.table)
+        self.declarations = Declarations(spark, data_dir)
+        self._sources: dict[str, FileDataset] = {}
 
     def source(self, name: str) -> FileDataset:
         """An input table as a dataset, with its declared schema."""
-        return FileDataset(self.spark, f"{self.data_dir}/{name}.parquet", SCHEMAS[name])
+        if name not in self._sources:
+            self._sources[name] = FileDataset(self.spark, f"{self.data_dir}/{name}.parquet", SCHEMAS[name])
+        return self._sources[name]
 
     def table(self, name: str) -> DataFrame:
         """The rows of an input table."""

@@ -5,8 +5,10 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from keyloom import KEY
+from keyloom.sources.lookups import small_table
 from keyloom.sources.tables import SCHEMAS
 
 
@@ -52,3 +54,8 @@ def final_plan(table: DataFrame) -> str:
     """The physical plan that Spark ends up with when it runs the table."""
     table.collect()
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def keyed_rows(spark: SparkSession, *rows: tuple[str | None, int | None]) -> DataFrame:
+    """A table of keys and values."""
+    return small_table(spark, rows, f"{KEY} string, value int")

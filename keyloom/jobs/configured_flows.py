@@ -156,7 +156,7 @@ def run_configured(
     """
     flow = configured_flow(workspace.declarations, step_functions(workspace), **selection)
     catalog = configured_catalog(
-        workspace.spark, workspace.declarations, workspace.root, _own_datasets(workspace), all_targets=all_targets
+        workspace.spark, workspace.declarations, flow, workspace.root, _own_datasets(workspace), all_targets=all_targets
     )
     run = workspace.log.open("configured", resolve(PARAMETERS, overrides), run_id)
     run_flow(flow, catalog, run, keys=keys, retries=retries)

@@ -26,7 +26,7 @@ def flight_lines(files: DataFrame) -> DataFrame:
 def partition_file_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file that holds each declared key at each site, and whether it had to do without its suffix."""
     inputs = Inputs(spark, data_dir)
-    chosen = deliveries.resolve_files(inputs.table("landed_files"), inputs.declarations)
+    chosen = deliveries.resolve_files(inputs.table("landed_files").drop("landed_at", "body"), inputs.declarations)
     return chosen.select(*SITE_PARTITION, "file_id", "file_path", "used_fallback")
 
 

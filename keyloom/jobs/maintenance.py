@@ -21,12 +21,11 @@ from keyloom.plans.catalog import Catalog
 from keyloom.plans.flow import Flow, Step
 from keyloom.sources.lookups import snapshot
 from keyloom.sources.partitioned import KeyedView, PartitionedDataset
-from keyloom.sources.tables import SCHEMAS
 from keyloom.workspace import Workspace, entry_point
 
 LOGGER = logging.getLogger(__name__)
 
-ROUTED_REVIEWS = f"{SCHEMAS['reviews']}, {KEY} string, {UPSTREAM_KEY} string"
+ROUTED_REVIEWS = f"{reviews.KEYED_SCHEMA}, {UPSTREAM_KEY} string"
 
 
 @entry_point

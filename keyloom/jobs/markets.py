@@ -14,12 +14,17 @@ from keyloom.operators.medians import with_median_and_spread
 from keyloom.operators.per_key import top_per_key
 from keyloom.operators.versions import keep_latest
 from keyloom.sources.lookups import lookup_table
+from keyloom.sources.scratch import materialize
 from keyloom.workspace import Inputs, Workspace, entry_point
 
 
+def _fares(inputs: Inputs) -> DataFrame:
+    return reviews.by_market(inputs).select(KEY, "review_id", "revision", "shuttle_id", "fare_cents")
+
+
 def per_partition_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's ten best-earning shuttles, by the newest revisions that the market itself holds."""
-    rows = keep_latest(reviews.by_market(Inputs(spark, data_dir)), [KEY, "review_id"], "revision")
+    rows = keep_latest(_fares(Inputs(spark, data_dir)), [KEY, "review_id"], "revision")
     earnings = (
         rows.dropna(subset=["shuttle_id", "fare_cents"])
         .groupBy(KEY, "shuttle_id")
@@ -31,7 +36,7 @@ def per_partition_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_fares(partitions: DataFrame) -> DataFrame:
     """Fill each missing fare with its partition's median, and say how many spreads each known one lies from it."""
-    fares = partitions.select("review_id", "revision", KEY, "fare_cents").distinct()
+    fares = materialize(partitions.select("review_id", "revision", KEY, "fare_cents").distinct())
     return with_median_and_spread(fares, "fare_cents").select(
         "review_id",
         "revision",
@@ -57,7 +62,7 @@ def total_shuttles(workspace: Workspace) -> DataFrame:
     """Gather all markets into one stored table with a row per shuttle."""
     places = enumerate(workspace.declarations.keys("reviews_by_market"))
     totals = (
-        reviews.current(reviews.by_market(workspace))
+        reviews.current(_fares(workspace))
         .where(F.col("shuttle_id").isNotNull())
         .groupBy("shuttle_id", KEY)
         .agg(*reviews.count_and_fares())
@@ -87,9 +92,11 @@ def whole_side_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     trips = reviews.by_market(inputs).groupBy(KEY, "shuttle_id").agg(F.count("*").alias("trips"))
+    columns = ["shuttle_id", "export_seq", "market", "shuttle_type", "passenger_capacity"]
+    fleet = newest_exports(inputs.table("shuttles").select(columns), "shuttle_id")
     is_visiting = ~F.col("market").eqNullSafe(F.col(KEY))
     return (
-        trips.join(newest_exports(inputs.table("shuttles"), "shuttle_id"), "shuttle_id")
+        trips.join(fleet, "shuttle_id")
         .groupBy(KEY, "shuttle_type")
         .agg(
             F.sum("trips").alias("row_count"),
@@ -102,7 +109,8 @@ def whole_side_input(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_aligned_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's fleet matched with that market's reviews only, keeping the shuttles that either lacks."""
     inputs = Inputs(spark, data_dir)
-    fleet = newest_exports(inputs.keyed_table("shuttles", "market", "shuttles_by_market"), "shuttle_id", within=[KEY])
+    exports = inputs.keyed_table("shuttles", "market", "shuttles_by_market")
+    fleet = newest_exports(exports.select(KEY, "shuttle_id", "export_seq", "passenger_capacity"), "shuttle_id", [KEY])
     return match_fleet(fleet, reviews.by_market(inputs))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.cells import parse_flag, parse_money, parse_percentage
 from keyloom.jobs import reviews
+from keyloom.operators.joins import hot_values, salted_join
 from keyloom.operators.per_key import stack
 from keyloom.operators.versions import keep_latest
 from keyloom.plans.catalog import Catalog
@@ -45,14 +46,14 @@ def clean_shuttles(raw: DataFrame) -> DataFrame:
 def model_input(companies: DataFrame, shuttles: DataFrame, raw_reviews: DataFrame) -> DataFrame:
     """One row per current, properly rated review whose shuttle has a price and all features.
 
-    The fleet is completed first, so that the far larger reviews take part in one join only. Both joins read stored
-    tables, whose size Spark knows: it broadcasts them while they are small, and splits hot ids once they are not.
+    The fleet is completed first, so that the far larger reviews take part in one join only. Companies and shuttles
+    should be stored tables, whose size Spark knows: it broadcasts them only while they are small.
     """
     fleet = shuttles.join(companies, "company_id").dropna(subset=[*FEATURES, "price"])
-    rated = reviews.current(raw_reviews).where(reviews.RATING_IN_RANGE.holds()).drop("market")
-    return rated.join(fleet, "shuttle_id").select(
-        "review_id", "shuttle_id", "company_id", "market", *FEATURES, "rating", "price"
-    )
+    revisions = raw_reviews.select("review_id", "revision", "shuttle_id", "rating")
+    rated = reviews.current(revisions).where(reviews.RATING_IN_RANGE.holds())
+    joined = salted_join(rated, fleet, "shuttle_id", hot=hot_values(raw_reviews, "shuttle_id"))
+    return joined.select("review_id", "shuttle_id", "company_id", "market", *FEATURES, "rating", "price")
 
 
 DATA_PROCESSING = Flow(
@@ -101,7 +102,8 @@ def _account(name: str, raw: DataFrame, written: DataFrame, id_column: str, cell
     filled_cells = sum(F.count(cell) for cell in cells).alias("cells")
     read = raw.agg(F.count("*").alias("rows_read"), F.count_if(F.col(id_column).isNull()).alias("rows_without_id"))
     rows_written = written.agg(F.count("*")).scalar()
-    values_lost = newest_exports(raw, id_column).agg(filled_cells).scalar() - written.agg(filled_cells).scalar()
+    newest = newest_exports(raw.select(id_column, "export_seq", *cells), id_column)
+    values_lost = newest.agg(filled_cells).scalar() - written.agg(filled_cells).scalar()
     return read.select(
         F.lit(name).alias("dataset_name"),
         "rows_read",

@@ -15,7 +15,6 @@ from keyloom.plans.threads import side_by_side
 from keyloom.sources.formats import CSV
 from keyloom.sources.lookups import lookup_table
 from keyloom.sources.partitioned import KeyedView, OnUndeclared, PartitionedDataset
-from keyloom.sources.tables import SCHEMAS
 from keyloom.workspace import Workspace, entry_point
 
 LOGGER = logging.getLogger(__name__)
@@ -100,7 +99,7 @@ def overwrite_control(spark: SparkSession, data_dir: str) -> DataFrame:
         dataset = workspace.partitioned(
             "cleared_months" if overwrite_all else "kept_months",
             keys_of="reviews_by_month",
-            schema=f"{SCHEMAS['reviews']}, {KEY} string, from_save int",
+            schema=f"{reviews.KEYED_SCHEMA}, from_save int",
             overwrite_all=overwrite_all,
         )
         for number, held in enumerate(saves, 1):
@@ -133,7 +132,7 @@ def declared_key_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     with_market = workspace.table("reviews").where(F.col("market") != "")
     workspace.open_keyed("reviews_by_market").replace(keyed(with_market, "market"))
 
-    markets = workspace.partitioned("reviews_by_market")
+    markets = workspace.partitioned("reviews_by_market", schema=reviews.KEYED_SCHEMA)
     positions = lookup_table(spark, enumerate(markets.keys, 1), f"key_position int, {KEY} string")
     return markets.load().join(positions, KEY).select(KEY, "key_position", "review_id", "revision", "fare_cents")
 

@@ -9,7 +9,7 @@ from keyloom.functions.keys import KEY, has_key
 from keyloom.functions.measures import approx_quantiles, distinct_sketch
 from keyloom.jobs import reviews
 from keyloom.operators.checks import Rule, count_violations, judge_partitions, reasons
-from keyloom.operators.joins import attach
+from keyloom.operators.joins import hot_values, salted_join
 from keyloom.operators.per_key import count_per_key, for_every_key, keyed
 from keyloom.operators.profiles import profile
 from keyloom.sources.lookups import collect_declared
@@ -45,8 +45,9 @@ def screen_reviews(workspace: Workspace) -> PartitionedDataset:
     """
     screened = workspace.partitioned("screened_reviews", keys_of="reviews_by_market")
     fleet = workspace.table("shuttles").select("shuttle_id").dropna().distinct().withColumn("is_known", F.lit(True))
+    rows = keyed(workspace.table("reviews"), "market")
     judged = (
-        attach(keyed(workspace.table("reviews"), "market"), fleet, ["shuttle_id"], "left")
+        salted_join(rows, fleet, "shuttle_id", hot_values(rows, "shuttle_id"), "left")
         .withColumn("is_declared", has_key(screened.keys))
         .withColumn("reasons", reasons(SAVE_RULES))
         .drop("is_declared", "is_known")

@@ -5,12 +5,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.keys import day_key, month_key
+from keyloom.functions.keys import KEY
 from keyloom.functions.measures import total
 from keyloom.operators.checks import Rule
+from keyloom.operators.per_key import keyed_by_period
 from keyloom.operators.versions import keep_latest
+from keyloom.sources.tables import SCHEMAS
 from keyloom.workspace import Inputs
 
+KEYED_SCHEMA = f"{SCHEMAS['reviews']}, {KEY} string"
 RATING_IN_RANGE = Rule("rating_in_range", "rating BETWEEN 0 AND 100")
 TOLERATED_BAD_SHARE = Fraction(1, 10)
 
@@ -32,12 +35,13 @@ def by_market(inputs: Inputs) -> DataFrame:
 
 def by_day(inputs: Inputs) -> DataFrame:
     """The reviews written on declared days, keyed by day."""
-    return inputs.keyed_table("reviews", day_key("reviewed_at"), "reviews_by_day")
+    return keyed_by_period(inputs.table("reviews"), "reviewed_at", "day", inputs.declarations.keys("reviews_by_day"))
 
 
 def by_month(inputs: Inputs) -> DataFrame:
     """The reviews written in declared months, keyed by month."""
-    return inputs.keyed_table("reviews", month_key("reviewed_at"), "reviews_by_month")
+    months = inputs.declarations.keys("reviews_by_month")
+    return keyed_by_period(inputs.table("reviews"), "reviewed_at", "month", months)
 
 
 def moment(text: str) -> Column:

@@ -102,7 +102,7 @@ def transient_branch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _crews(shuttles: DataFrame) -> DataFrame:
-    return newest_exports(shuttles, "shuttle_id").select("shuttle_id", "crew")
+    return newest_exports(shuttles.select("shuttle_id", "export_seq", "crew"), "shuttle_id").drop("export_seq")
 
 
 def _passengers(rows: DataFrame) -> DataFrame:

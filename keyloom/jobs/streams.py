@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.functions.keys import KEY
+from keyloom.functions.keys import KEY, month_key
 from keyloom.functions.measures import total
 from keyloom.jobs import reviews
 from keyloom.jobs.flight_files import FLIGHT_COLUMNS, flight_lines
@@ -19,15 +19,17 @@ from keyloom.sources.keyed_table import KeyedTable
 from keyloom.sources.partitioned import PartitionedDataset
 from keyloom.sources.tables import SCHEMAS
 from keyloom.streaming import sensors, tables
-from keyloom.streaming.landing import Landing, replay
+from keyloom.streaming.landing import Landing, Result, replay
+from keyloom.streaming.totals import RunningTotals
 from keyloom.workspace import Workspace, entry_point
 
 
-def _landing(workspace: Workspace, landing_dir: str, table: str, output: KeyedTable) -> Landing:
-    return Landing(workspace.spark, landing_dir, SCHEMAS[table], progress_dir=f"{output.path}/_progress")
+def _landing(workspace: Workspace, landing_dir: str, table: str, output_path: str) -> Landing:
+    # The progress lies with the output, so that neither can be lost or restored without the other.
+    return Landing(workspace.spark, landing_dir, SCHEMAS[table], progress_dir=f"{output_path}/_progress")
 
 
-def _replayed(spark: SparkSession, data_dir: str, table: str, job: Callable[[Workspace, str], KeyedTable]):
+def _replayed(spark: SparkSession, data_dir: str, table: str, job: Callable[[Workspace, str], Result]) -> Result:
     workspace = Workspace.scratch(spark, data_dir)
     landing_dir = workspace.path(f"landing.{table}")
     return replay(workspace.table(table), landing_dir, lambda: job(workspace, landing_dir))
@@ -37,7 +39,7 @@ def _replayed(spark: SparkSession, data_dir: str, table: str, job: Callable[[Wor
 def ingest_reviews(workspace: Workspace, landing_dir: str) -> PartitionedDataset:
     """Append newly landed reviews to their declared markets, setting the others aside."""
     markets = workspace.partitioned("ingested_reviews", keys_of="reviews_by_market")
-    landing = _landing(workspace, landing_dir, "reviews", markets)
+    landing = _landing(workspace, landing_dir, "reviews", markets.path)
     tables.ingest(landing, keyed(landing.stream(), "market"), markets)
     return markets
 
@@ -54,7 +56,7 @@ def incremental_partitioned_ingest(spark: SparkSession, data_dir: str) -> DataFr
 def update_fleet(workspace: Workspace, landing_dir: str) -> PartitionedDataset:
     """Merge newly landed shuttle exports into the fleet table by market."""
     fleet = workspace.partitioned("current_fleet", keys_of="shuttles_by_market")
-    landing = _landing(workspace, landing_dir, "shuttles", fleet)
+    landing = _landing(workspace, landing_dir, "shuttles", fleet.path)
     exports = keyed(landing.stream().where(F.col("shuttle_id").isNotNull()), "market")
     tables.keep_current(landing, exports, fleet, ["shuttle_id"], "export_seq")
     return fleet
@@ -75,7 +77,7 @@ def load_arrivals(workspace: Workspace, landing_dir: str) -> KeyedTable:
         return flight_lines(files).select(columns)
 
     lines = workspace.open_keyed("delivered_flights")
-    landing = _landing(workspace, landing_dir, "landed_files", lines)
+    landing = _landing(workspace, landing_dir, "landed_files", lines.path)
     tables.keep_delivered_files(landing, lines, workspace.declarations, read)
     return lines
 
@@ -88,31 +90,35 @@ def stream_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @entry_point
-def update_zone_totals(workspace: Workspace, landing_dir: str) -> PartitionedDataset:
+def update_zone_totals(workspace: Workspace, landing_dir: str) -> RunningTotals:
     """Route newly landed reviews to their zones and update the daily totals, counting each revision once."""
-    totals = workspace.partitioned("zone_totals", keys_of="reviews_by_zone")
-    landing = _landing(workspace, landing_dir, "reviews", totals)
+    measures = {
+        "revisions": F.count("*"),
+        "edits": F.count_if(F.col("revision") > 1),
+        "fare_total": total("fare_cents"),
+    }
+    ids, by = ["review_id", "revision"], ["downstream_key", "review_day"]
+    totals = RunningTotals(workspace.spark, workspace.path("zone_totals"), ids, by, measures)
+    landing = _landing(workspace, landing_dir, "reviews", totals.path)
     to_zones = workspace.declarations.mapping("reviews_by_market", "reviews_by_zone").first_only()
     dated = keyed(landing.stream(), "market").where(F.col("reviewed_at").isNotNull())
     revisions = route(dated, to_zones, on_unmapped="drop").select(
-        KEY, "review_id", "revision", F.to_date("reviewed_at").alias("review_day"), "fare_cents"
+        *ids, F.col(KEY).alias("downstream_key"), F.to_date("reviewed_at").alias("review_day"), "fare_cents"
     )
-    measures = [F.count_if(F.col("revision") > 1).alias("edits"), total("fare_cents").alias("fare_total")]
-    tables.keep_totals(landing, revisions, totals, ["review_id", "revision"], ["review_day"], measures)
+    landing.catch_up(keyed(revisions, month_key("review_day")), totals.add)
     return totals
 
 
 def stream_routed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisions, edits and fares per zone and day, once all reviews have streamed in."""
-    totals = _replayed(spark, data_dir, "reviews", update_zone_totals).load()
-    return totals.withColumnsRenamed({KEY: "downstream_key", "row_count": "revisions"})
+    return _replayed(spark, data_dir, "reviews", update_zone_totals).load()
 
 
 @entry_point
 def watch_failures(workspace: Workspace, landing_dir: str) -> KeyedTable:
     """Raise an alert for each run that the newly landed part of the log shows to have failed."""
     alerts = workspace.open_keyed("failure_alerts")
-    log = _landing(workspace, landing_dir, "run_events", alerts)
+    log = _landing(workspace, landing_dir, "run_events", alerts.path)
     sensors.raise_failure_alerts(log, workspace.table("job_runs"), alerts)
     return alerts
 
@@ -127,7 +133,7 @@ def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def watch_gates(workspace: Workspace, landing_dir: str) -> KeyedTable:
     """Release each gate that the newly landed part of the log brings its last signal."""
     releases = workspace.open_keyed("gate_releases")
-    log = _landing(workspace, landing_dir, "run_events", releases)
+    log = _landing(workspace, landing_dir, "run_events", releases.path)
     sensors.release_gates(log, workspace.declarations.gates(), workspace.open_keyed("gate_signals"), releases)
     return releases
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.sequences import with_previous
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+Defaults = Mapping[str, float | int | bool | str]
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 # For each type of default: its Spark type, and a pattern for the types of the JSON values that may override it.
 _TYPES = {
@@ -18,38 +20,42 @@ _TYPES = {
 }
 
 
-def effective_parameters(runs: DataFrame, section: str, defaults: Mapping[str, float | int | bool | str]) -> DataFrame:
+def _strict_object(text: Column, members: str) -> Column:
+    """A list of one struct with the DDL ``members``, or of one null if ``text`` is not exactly such a JSON object."""
+    # Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first entry of
+    # a list whose second entry, which the text cannot hold, is only reached if the first was one whole value.
+    sealed = F.concat(F.lit('{"entries": ['), text, F.lit(', {"_seal": "'), F.md5(text), F.lit('"}]}'))
+    parsed = F.from_json(sealed, f"entries array<struct<{members}, _seal: string>>, fault string", _STRICT_JSON)
+
+    def unsealed(whole: Column) -> Column:
+        is_sound = whole["fault"].isNull() & (F.get(whole["entries"], 1)["_seal"] == F.md5(text))
+        return F.when(is_sound, F.get(whole["entries"], 0))
+
+    return F.transform(F.array(parsed), unsealed)
+
+
+def effective_parameters(runs: DataFrame, section: str, defaults: Defaults) -> DataFrame:
     """Add ``is_valid`` and a column per default, overridden by the member ``section`` of each ``run_config``.
 
     A config is not valid if it is not a single JSON object, or gives the section or a parameter the wrong type. Its
     parameters are then null. Unknown members are ignored.
     """
-    # Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first entry of
-    # a list whose second entry, which the text cannot hold, is only reached if the first was one whole value.
-    text = F.coalesce("run_config", F.lit("{}"))
-    listed = F.concat(F.lit("["), text, F.lit(', {"_seal": "'), F.md5(text), F.lit('"}]'))
-    members = ", ".join(f"`{name}`: variant" for name in defaults)
-    parsed = F.from_json(listed, f"array<struct<`{section}`: struct<{members}>, _seal: string>>", _STRICT_JSON)
-
-    config, seal = F.get("_parsed", 0), F.get("_parsed", 1)["_seal"]
-    is_valid = config.isNotNull() & (seal == F.md5(text))
-    is_valid &= config[section].isNotNull() | ~F.array_contains(F.json_object_keys(text), section)
-    values: dict[str, Column] = {}
+    text, overrides = F.coalesce("run_config", F.lit("{}")), F.col("_config")[section]
+    lacks_section = ~F.array_contains(F.json_object_keys(text), section)
+    is_valid = F.col("_config").isNotNull() & (overrides.isNotNull() | lacks_section)
+    values = {}
     for name, default in defaults.items():
         spark_type, accepted = _TYPES[type(default)]
-        given = config[section][name]
-        is_valid &= given.isNull() | F.schema_of_variant(given).rlike(f"^(?:{accepted})")
-        values[name] = F.when(F.col("is_valid"), F.coalesce(given.try_cast(spark_type), F.lit(default)))
+        is_valid &= overrides[name].isNull() | F.schema_of_variant(overrides[name]).rlike(f"^(?:{accepted})")
+        values[name] = F.when(F.col("is_valid"), F.coalesce(overrides[name].try_cast(spark_type), F.lit(default)))
+
     # Spark would push a filter on the results below the parser, and so parse again for each use. It stops at explode.
-    return (
-        runs.withColumn("_parsed", F.explode(F.array(parsed)))
-        .withColumn("is_valid", F.coalesce(is_valid, F.lit(False)))
-        .withColumns(values)
-        .drop("_parsed")
-    )
+    members = ", ".join(f"`{name}`: variant" for name in defaults)
+    parsed = runs.withColumn("_config", F.explode(_strict_object(text, f"`{section}`: struct<{members}>")))
+    return parsed.withColumn("is_valid", is_valid).withColumns(values).drop("_config")
 
 
-def changes(runs: DataFrame, section: str, defaults: Mapping[str, float | int | bool | str]) -> DataFrame:
+def changes(runs: DataFrame, section: str, defaults: Defaults) -> DataFrame:
     """The valid runs whose parameters differ from those of the job's valid run before, at that site and environment."""
     valid = effective_parameters(runs, section, defaults).where("is_valid")
     ordered = with_previous(

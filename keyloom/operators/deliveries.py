@@ -44,7 +44,7 @@ def precedence() -> Column:
 def resolve_files(files: DataFrame, declarations: Declarations) -> DataFrame:
     """The one file that holds each declared key at each site, with ``key_position`` and ``used_fallback``.
 
-    Stray files drop out before the shuffle, and bodies only enter it if the caller goes on to use them.
+    Stray files drop out before the shuffle. Drop ``body`` first unless you need it, as all other columns are kept.
     """
     paths = []
     for name, entry in declarations.entries.items():
@@ -63,7 +63,7 @@ def _positions_present(files: DataFrame, declarations: Declarations) -> DataFram
     names = [row.dataset_name for row in collect_declared(files.select("dataset_name").distinct())]
     keys = ((name, declarations.keys(name)) for name in names)
     present = (
-        resolve_files(files, declarations)
+        resolve_files(files.select("site_id", "dataset_name", "file_path", "file_id"), declarations)
         .groupBy("site_id", "dataset_name")
         .agg(F.sort_array(F.collect_list("key_position")).alias("positions"))
     )

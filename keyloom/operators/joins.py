@@ -1,13 +1,49 @@
 """Joins between the inputs of a step."""
 
-from collections.abc import Sequence
-from typing import Literal
+from collections.abc import Mapping, Sequence
+from math import ceil
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.keys import KEY
 
+# Tracking this many values finds every one that holds a thousandth of the rows or more.
+_TRACKED_VALUES = 4096
+# A value is hot if it holds more than this share of the rows, and more rows than are worth spreading.
+_HOT_SHARE = 0.002
+_HOT_ROWS = 10_000
+_SALTS_PER_TASK = 4
+
+
+def hot_values(rows: DataFrame, column: str) -> dict[Any, float]:
+    """The values that hold a large share of a column, with their shares; by its nature there are 500 at most.
+
+    This reads the one column and shuffles nothing but a sketch from each task.
+    """
+    most_frequent = F.expr(f"approx_top_k(`{column}`, {ceil(1 / _HOT_SHARE)}, {_TRACKED_VALUES})")
+    size, counts = rows.agg(F.count("*"), most_frequent).first()
+    return {value: count / size for value, count in counts if count > max(size * _HOT_SHARE, _HOT_ROWS)}
+
+
+def salted_join(
+    rows: DataFrame, side: DataFrame, on: str, hot: Mapping[Any, float], how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """Join with a ``side`` that has one row per value, spreading each ``hot`` value over its share of the tasks.
+
+    Only the side's rows for hot values are repeated. The result is that of a plain join, whatever ``hot`` says.
+    """
+    if not hot:
+        return rows.join(side, on, how)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.coalesce(F.col(on).isin([value for value in hot if value is not None]), F.lit(None in hot))
+    salts = F.when(is_hot, ceil(max(hot.values()) * tasks * _SALTS_PER_TASK)).otherwise(1)
+    # Salting by the task that holds a row also spreads rows that are all equal, and a retried task salts them alike.
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    repeated = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [on, "_salt"], how).drop("_salt")
+
 
 def attach(rows: DataFrame, side: DataFrame, on: Sequence[str], how: Literal["inner", "left"] = "inner") -> DataFrame:
     """Give each row the columns of its one match in ``side``, however many rows share that match.

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from typing import Literal
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyloom.errors import PartitionTooLargeError
-from keyloom.functions.keys import KEY, has_key
-from keyloom.sources.lookups import key_table
+from keyloom.functions.keys import KEY, day_key, has_key, month_key
+from keyloom.sources.lookups import key_table, lookup_table
 
 
 def keyed(rows: DataFrame, key: Column | str, keys: Iterable[str] | None = None) -> DataFrame:
@@ -19,6 +20,18 @@ def keyed(rows: DataFrame, key: Column | str, keys: Iterable[str] | None = None)
     return labelled if keys is None else labelled.where(has_key(keys))
 
 
+def keyed_by_period(rows: DataFrame, time: str, period: Literal["day", "month"], keys: Iterable[str]) -> DataFrame:
+    """The rows whose day or month is among ``keys``, labelled with it.
+
+    Looking a date up among the keys costs a fraction of spelling it out for every row, and for every filter after.
+    """
+    spelling, ending = (day_key, "") if period == "day" else (month_key, "-01")
+    starts = lookup_table(rows.sparkSession, ((key, key + ending) for key in keys), f"{KEY} string, _start string")
+    labels = starts.withColumn("_start", F.col("_start").try_cast("date")).where(spelling("_start") == F.col(KEY))
+    start = F.to_date(time) if period == "day" else F.trunc(F.to_date(time), "month")
+    return rows.withColumn("_start", start).join(labels, "_start").drop("_start")
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables that have the same columns."""
     return reduce(DataFrame.unionByName, tables)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.keys import KEY
 from keyloom.sources import storage
-from keyloom.sources.keyed_table import KeyedTable
+from keyloom.sources.keyed_table import KeyedTable, gathered
 from keyloom.sources.scratch import ScratchFolder
 
 
@@ -32,7 +32,7 @@ def upsert(table: KeyedTable, batch: DataFrame, ids: Sequence[str], version: Col
         if keys:
             survivors = table.read(keys).join(winners.select(*ids).distinct(), list(ids), "left_anti")
             merged, staged = winners.unionByName(survivors), f"{scratch.path}/merged"
-            merged.hint("rebalance", KEY).write.parquet(staged)
+            gathered(merged, KEY, len(keys)).write.parquet(staged)
             storage.write_text(table.spark, _note_path(table), json.dumps({"staged": staged, "keys": list(keys)}))
             _publish(table, table.spark.read.schema(merged.schema).parquet(staged), keys)
     return keys

@@ -10,7 +10,8 @@ def keep_latest(rows: DataFrame, ids: Sequence[str], version: Column | str) -> D
     """One row per id: the one with the greatest ``version``, nulls included.
 
     Every task reduces its own rows before the shuffle, so an id with any number of copies costs one row per task.
-    Columns are aggregated one by one, which lets Spark drop the unused ones from the scan.
+    All columns of ``rows`` are shuffled, so select the ones you need first.
     """
-    others = [name for name in rows.columns if name not in ids]
-    return rows.groupBy(*ids).agg(*(F.max_by(name, version).alias(name) for name in others)).select(rows.columns)
+    whole_row = F.struct(*(name for name in rows.columns if name not in ids))
+    latest = rows.groupBy(*ids).agg(F.max_by(whole_row, version).alias("_latest"))
+    return latest.select(*(name if name in ids else F.col("_latest")[name].alias(name) for name in rows.columns))

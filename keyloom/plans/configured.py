@@ -39,19 +39,23 @@ def configured_flow(
 def configured_catalog(
     spark: SparkSession,
     declarations: Declarations,
+    flow: Flow,
     root: str,
     given: Mapping[str, Dataset] | None = None,
     *,
     all_targets: bool = True,
 ) -> Catalog:
-    """A dataset for each catalog entry, stored below ``root``; those ``given`` take the place of their entries.
+    """The datasets of a flow, stored below ``root``; those ``given`` take the place of their catalog entries.
 
     Partitioned datasets set rows with undeclared keys aside. A key that is mapped to several reaches them all, or
     without ``all_targets`` only the first.
     """
 
     def dataset(name: str, kind: str, base_path: str | None) -> Dataset:
-        path = f"{root}/{base_path or name}"
+        folders = (base_path or name).strip("/").split("/")
+        if {"", ".", ".."}.intersection(folders):
+            raise DeclarationError(f"{name} needs a folder of its own below the root, not {base_path!r}")
+        path = "/".join([root, *folders])
         match kind:
             case "file":
                 return FileDataset(spark, path)
@@ -63,7 +67,8 @@ def configured_catalog(
                 return Signal()
         raise DeclarationError(f"{name} is of the unknown kind {kind!r}")
 
-    datasets = {name: dataset(name, row.dataset_kind, row.base_path) for name, row in declarations.entries.items()}
+    entries = (declarations.entries[name] for name in flow.datasets if name in declarations.entries)
+    datasets = {row.dataset_name: dataset(row.dataset_name, row.dataset_kind, row.base_path) for row in entries}
     mappings = {pair: declarations.mapping(*pair) for pair in declarations.mapping_entries}
     if not all_targets:
         mappings = {pair: mapping.first_only() for pair, mapping in mappings.items()}

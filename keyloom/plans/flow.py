@@ -76,6 +76,11 @@ class Flow:
         """The datasets that the flow reads and does not write."""
         return {name for step in self for name in step.dataset_inputs if name not in self.producers}
 
+    @property
+    def datasets(self) -> set[str]:
+        """The datasets that the flow reads or writes."""
+        return self.free_inputs | self.producers.keys()
+
     def namespaced(self, namespace: str, tags: Sequence[str] = ()) -> Self:
         """A copy whose steps and outputs lie in ``namespace`` and carry further ``tags``. Free inputs are shared."""
 

@@ -39,7 +39,7 @@ def run_flow(
     A step or hook that raises ``KeysFailedError`` fails those keys only. Any other error fails all the step's keys,
     unless ``isolate_keys`` is set: then they are halved until the culprits are found, and the others finish.
     """
-    catalog = catalog.covering([*flow.free_inputs, *flow.producers])
+    catalog = catalog.covering(flow.datasets)
     if unmade := sorted(name for name in flow.free_inputs if catalog.is_in_memory(name) and not catalog[name].exists()):
         raise FlowError(f"{unmade} are not stored, and no selected step makes them")
     steps = {step.name: BoundStep(run.log.spark, step, catalog, run.parameters, hooks) for step in flow}

@@ -68,9 +68,10 @@ class FileDataset(StoredTable):
 
     def load(self) -> DataFrame:
         """The table. A declared column that the files lack is an error, where Spark would fill it with nulls."""
-        if not storage.exists(self.spark, self.path):
+        if not self.exists():
             raise MissingDatasetError(f"no table is stored at {self.path}")
-        found = self._recorded_schema() or self._schema_of_files
+        recorded = None if storage.is_file(self.spark, self.path) else self._recorded_schema()
+        found = recorded or self._schema_of_files
         schema = self._declared_schema or found
         if missing := [name for name in schema.names if name not in found.names]:
             raise SchemaError(f"{self.path} lacks the declared columns {missing}")

@@ -6,6 +6,7 @@ would make an awkward folder name gets a readable stem and a digest instead.
 """
 
 import hashlib
+import math
 import re
 from collections.abc import Iterable
 
@@ -20,6 +21,7 @@ from keyloom.sources.datasets import StoredTable, column_types
 FOLDER = "key_folder"
 BATCH = "batch_folder"
 SET_ASIDE = "~set_aside"
+FEW_KEYS = 8
 
 _PLAIN_KEY = "[a-z0-9][a-z0-9._-]{0,63}"
 _STEM_LENGTH = 32
@@ -47,9 +49,20 @@ def folder_column(key: Column) -> Column:
     )
 
 
+def gathered(rows: DataFrame, key: str, key_count: float) -> DataFrame:
+    """Arrange rows for a write that has a folder for each of ``key_count`` keys.
+
+    Each task writes a file for every key it meets. With few keys those are large enough, and nothing is shuffled.
+    With more, small keys are made to share a task and a hot key is spread over many.
+    """
+    return rows if key_count <= FEW_KEYS else rows.hint("rebalance", key)
+
+
 class KeyedTable(StoredTable):
     """Partitions under any keys, which are read and replaced one by one. Rows without a key are set aside."""
 
+    key_count: float = math.inf
+
     def home(self) -> Column:
         """The key of the partition that a row belongs in; null for a row that is set aside."""
         return F.col(KEY)
@@ -91,9 +104,12 @@ class KeyedTable(StoredTable):
         """Make ``rows`` the whole table. Spark clears it first, so they must not be read from it."""
         return self._write(self._conform(rows), whole=True)
 
-    def append(self, rows: DataFrame, batch_id: int | str) -> set[str | None]:
+    def append(self, rows: DataFrame, batch_id: int | str, *, rebalance: bool = True) -> set[str | None]:
         """Add a batch of rows to their partitions. Adding the same batch again replaces its first copy."""
-        return self._write(self._fitting(rows), batch_id=batch_id)
+        return self._write(self._fitting(rows), rebalance=rebalance, batch_id=batch_id)
+
+    def _folder_of(self, home: Column) -> Column:
+        return folder_column(home)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         rows = super()._conform(rows)
@@ -115,13 +131,12 @@ class KeyedTable(StoredTable):
     ) -> set[str | None]:
         placed = rows.withColumn(FOLDER, self.home())
         if rebalance:
-            # Small keys share a task and a hot key is spread over many, so files are neither tiny nor huge.
-            placed = placed.hint("rebalance", FOLDER)
+            placed = gathered(placed, FOLDER, self.key_count)
         seen = Observation()
         placed = placed.observe(
             seen, F.collect_set(FOLDER).alias("keys"), F.count_if(F.col(FOLDER).isNull()).alias("set_aside")
         )
-        levels = {FOLDER: folder_column(F.col(FOLDER))} | ({} if batch_id is None else {BATCH: F.lit(batch_id)})
+        levels = {FOLDER: self._folder_of(F.col(FOLDER))} | ({} if batch_id is None else {BATCH: F.lit(batch_id)})
         writer = self.file_format.writer(placed.withColumns(levels)).partitionBy(*levels).mode("overwrite")
         writer.option("partitionOverwriteMode", "static" if whole else "dynamic").save(self.path)
 

@@ -14,12 +14,13 @@ from keyloom.errors import DeclarationError, EmptySaveError, ForeignKeyError, Un
 from keyloom.functions.keys import KEY, UPSTREAM_KEY, has_key, lacks_key
 from keyloom.sources import storage
 from keyloom.sources.formats import PARQUET, FileFormat
-from keyloom.sources.keyed_table import KeyedTable
+from keyloom.sources.keyed_table import KeyedTable, folder_name
 from keyloom.sources.lookups import collect_declared
 
 OnUndeclared = Literal["error", "drop", "set_aside"]
 
 _REFUSAL = "keyloom refuses a row with "
+_SHORT_MAP = 200
 
 
 class DeclaredKeys(ABC):
@@ -106,6 +107,7 @@ class PartitionedDataset(KeyedTable, DeclaredKeys):
         DeclaredKeys.__init__(self, keys)
         if on_undeclared not in get_args(OnUndeclared):
             raise DeclarationError(f"on_undeclared must be one of {get_args(OnUndeclared)}, not {on_undeclared!r}")
+        self.key_count = len(self.keys)
         self.on_undeclared = on_undeclared
         self.overwrite_all = overwrite_all
 
@@ -125,6 +127,10 @@ class PartitionedDataset(KeyedTable, DeclaredKeys):
         """The rows of the given declared keys, or of all of them. No other key's folder is touched."""
         return self.read(self.choose(keys))
 
+    def path_of(self, key: str) -> str:
+        """The folder of a declared key, for handing one partition to another tool."""
+        return self.folder(*self.choose([key]))
+
     def load_set_aside(self) -> DataFrame:
         """The rows that were set aside for want of a declared key."""
         return self.read([None])
@@ -157,6 +163,14 @@ class PartitionedDataset(KeyedTable, DeclaredKeys):
         written = self._replace_guarded(rows, bound, ForeignKeyError, emptying=bound, rebalance=rebalance)
         return [key for key in bound if key in written]
 
+    def _folder_of(self, home: Column) -> Column:
+        # Spark searches a map entry by entry, which beats hashing each row's key only while the map is short.
+        renamed = {key: name for key in self.keys if (name := folder_name(key)) != key}
+        if len(renamed) > _SHORT_MAP:
+            return super()._folder_of(home)
+        names = F.create_map(*(F.lit(text) for entry in renamed.items() for text in entry)).cast("map<string,string>")
+        return F.coalesce(names[home], home, F.lit(folder_name(None)))
+
     def _check_before_writing(self, rows: DataFrame) -> None:
         keys = rows.select(KEY)
         if self.on_undeclared == "error" and (stray := keys.where(lacks_key(self.keys)).first()):

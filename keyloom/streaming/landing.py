@@ -1,8 +1,7 @@
 """A folder in which files land, read as a stream by launches that end once they have caught up."""
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -15,14 +14,6 @@ from keyloom.sources.formats import PARQUET, FileFormat
 
 Result = TypeVar("Result")
 
-# State is kept on the executors' disks and not on their heaps, unless the session has made a choice of its own.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Landing:
@@ -44,14 +35,13 @@ class Landing:
         reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=self.batch_size)
         return reader.schema(self.schema).load(self.folder)
 
-    def catch_up(self, rows: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append") -> None:
+    def catch_up(self, rows: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
         """Pass ``rows``, which derive from ``stream``, to ``handle`` batch by batch until no new file is left.
 
         After a stop, the last batch may come again under the same number; ``handle`` must make that harmless.
         """
-        writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
-        with _defaults(self.spark, _STATE_SETTINGS):
-            query = writer.option("checkpointLocation", self.progress_dir).start()
+        writer = rows.writeStream.foreachBatch(handle).trigger(availableNow=True)
+        query = writer.option("checkpointLocation", self.progress_dir).start()
         try:
             query.awaitTermination()
         finally:
@@ -75,15 +65,3 @@ def replay(rows: DataFrame, folder: str, launch: Callable[[], Result], deliverie
         storage.move(spark, delivery, f"{folder}/{name}-{number}")
         result = launch()
     return result
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -29,23 +29,6 @@ def keep_current(
     landing.catch_up(rows, lambda batch, _: upsert(table, keep_latest(batch, ids, version), ids, version))
 
 
-def keep_totals(
-    landing: Landing,
-    rows: DataFrame,
-    table: KeyedTable,
-    ids: Sequence[str],
-    by: Sequence[str],
-    measures: Sequence[Column],
-) -> None:
-    """Keep a ``row_count`` and further ``measures`` for each key and ``by``, counting rows with equal ``ids`` once.
-
-    Repeats may come any time apart, so Spark's state holds every id ever seen. A batch costs only lookups of its own
-    ids, and only the totals that it changes are merged.
-    """
-    totals = rows.dropDuplicates(list(ids)).groupBy(KEY, *by).agg(F.count("*").alias("row_count"), *measures)
-    landing.catch_up(totals, lambda changed, _: upsert(table, changed, [KEY, *by], "row_count"), mode="update")
-
-
 def keep_delivered_files(
     landing: Landing, table: KeyedTable, declarations: Declarations, read: Callable[[DataFrame], DataFrame]
 ) -> None:

@@ -2,14 +2,16 @@
 
 import pytest
 
-from keyloom import Workspace
+from keyloom import Flow, Step, Workspace
 from keyloom.errors import DeclarationError, FlowError
 from keyloom.jobs import preparation_sql, routing_sql
 from keyloom.jobs.configured_flows import configured_flow_job, run_configured
 from keyloom.jobs.configured_flows_sql import ZONE_REPORT_LOG
 from keyloom.monitoring import gates, lineage
 from keyloom.plans.configured import configured_catalog, configured_flow
+from keyloom.plans.declarations import Declarations
 from keyloom.plans.flow import pass_on
+from tests.awkward_tables import write_table
 from tests.helpers import assert_same_rows, connect, rows_of
 
 
@@ -48,4 +50,12 @@ def test_a_step_needs_a_function_and_must_not_mix_its_outputs(spark, folders, tm
         run_configured(workspace, tags=["draft"])
     flow = configured_flow(workspace.declarations, {"draft.digest_desks": pass_on}, names=["draft.digest_desks"])
     with pytest.raises(FlowError, match="mixes"):
-        workspace.launch("draft", flow, configured_catalog(spark, workspace.declarations, workspace.root))
+        workspace.launch("draft", flow, configured_catalog(spark, workspace.declarations, flow, workspace.root))
+
+
+@pytest.mark.parametrize(("kind", "base_path"), [("file", "a/../../b"), ("file", "/"), ("pickle", "a")])
+def test_an_entry_needs_a_known_kind_and_a_folder_below_the_root(spark, tmp_path, kind, base_path):
+    write_table(tmp_path, "catalog_entries", [("out", kind, base_path, None, None)])
+    flow = Flow([Step("step", pass_on, ["in"], ["out"])])
+    with pytest.raises(DeclarationError):
+        configured_catalog(spark, Declarations(spark, str(tmp_path)), flow, str(tmp_path))

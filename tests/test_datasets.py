@@ -20,8 +20,10 @@ from tests.helpers import final_plan, rows_of
 # Made-up text from the characters that CSV writers and readers tend to trip over.
 AWKWARD_TEXT = st.none() | st.text("a ,\"'\\\r\n\t#\x00\x1a\x85\u2028\ufeffé😀", max_size=5)
 
+each_format = pytest.mark.parametrize("file_format", [PARQUET, CSV, FileFormat("orc")], ids=lambda found: found.name)
 
-@pytest.mark.parametrize("file_format", [PARQUET, CSV, FileFormat("orc")], ids=lambda file_format: file_format.name)
+
+@each_format
 def test_a_table_comes_back_as_it_was_saved(spark, tmp_path, file_format):
     rows = [(1, "NA", 0.1, True, Decimal("1.50"), datetime(2024, 3, 10, 2, 30, 0, 1)), (2, "", *[None] * 4)]
     columns = "id bigint, text string, share double, flag boolean, price decimal(11,2), at timestamp_ntz"
@@ -54,8 +56,9 @@ def test_a_single_csv_file_from_elsewhere_is_a_dataset(spark, tmp_path):
     ]
 
 
-def test_a_save_replaces_the_table_even_by_an_empty_one(spark, tmp_path):
-    dataset = FileDataset(spark, str(tmp_path / "t"))
+@each_format
+def test_a_save_replaces_the_table_even_by_an_empty_one(spark, tmp_path, file_format):
+    dataset = FileDataset(spark, str(tmp_path / "t"), file_format=file_format)
     assert not dataset.exists()
     dataset.save(spark.range(3))
     assert dataset.save(spark.range(0)) == 0

@@ -64,11 +64,13 @@ def test_a_dataset_that_was_never_saved(spark, tmp_path):
 
 
 def test_loading_one_key_opens_only_its_files(dataset):
-    assert all(dataset.folder("p1") in path for path in dataset.load(["p1"]).inputFiles())
+    assert all(dataset.path_of("p1") in path for path in dataset.load(["p1"]).inputFiles())
     assert rows_of(dataset.load(["p1"])) == [("p1", 1)]
     assert rows_of(dataset.load(["p3"])) == []
     with pytest.raises(UndeclaredKeyError):
         dataset.load(["P1"])
+    with pytest.raises(UndeclaredKeyError):
+        dataset.path_of("P1")
 
 
 def test_undeclared_partitions_are_never_opened(spark, dataset):

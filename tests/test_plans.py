@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from keyloom import KEY, KeyMapping, PartitionedDataset, route
 from keyloom.functions.keys import within_days
 from keyloom.jobs import flight_files, markets, preparation, quality, routing, run_reports
-from keyloom.operators.joins import attach
+from keyloom.operators.joins import attach, hot_values, salted_join
 from keyloom.operators.versions import keep_latest
-from keyloom.sources.scratch import materialize
-from tests.helpers import data_files, final_plan
+from tests.helpers import data_files, final_plan, rows_of
 
 # Scales the thresholds down, so that a few thousand rows are planned the way terabytes would be.
 AS_IF_LARGE = {
@@ -36,20 +35,41 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(skewed):
     assert "skew=true" in final_plan(attach(skewed, counts, [KEY], "left"))
 
 
-def test_a_hot_shuttle_is_split_in_the_model_input(skewed, workspace):
-    companies = materialize(preparation.clean_companies(workspace.table("companies")))
-    shuttles = materialize(preparation.clean_shuttles(workspace.table("shuttles")))
+def largest_task_share(rows):
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_a_hot_shuttle_is_spread_even_without_adaptive_execution(skewed, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    features = [f"1 AS {name}" for name in (*preparation.FEATURES, "market", "price", "company_id")]
+    shuttles = skewed.sparkSession.range(997).selectExpr("id AS shuttle_id", *features)
     reviews = skewed.selectExpr("id AS review_id", "1 AS revision", f"bigint({KEY}) AS shuttle_id", "50 AS rating")
-    assert "skew=true" in final_plan(preparation.model_input(companies, shuttles, reviews))
+    rows = preparation.model_input(shuttles.select("company_id").distinct(), shuttles, reviews)
+    assert rows.count() == 60_000 and largest_task_share(rows) < 0.08
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_changes_no_result(skewed, how):
+    rows = skewed.withColumn(KEY, F.when(F.col("id") % 5 > 0, F.col(KEY)))
+    side, hot = rows.where(f"{KEY} <> '7' OR {KEY} IS NULL").groupBy(KEY).count(), hot_values(rows, KEY)
+    assert hot == pytest.approx({"0": 4 / 15, None: 1 / 5}, abs=0.01)
+    assert rows_of(salted_join(rows, side, KEY, hot, how)) == rows_of(rows.join(side, KEY, how))
 
 
 def test_a_hot_key_is_written_by_several_tasks_and_a_small_one_by_one(spark, skewed, tmp_path):
-    dataset = PartitionedDataset(spark, str(tmp_path), ["0", "1"], on_undeclared="drop")
+    dataset = PartitionedDataset(spark, str(tmp_path), [str(key) for key in range(20)], on_undeclared="drop")
     dataset.save(skewed)
     assert len(data_files(dataset.folder("0"))) > 2
     assert len(data_files(dataset.folder("1"))) == 1
 
 
+def test_few_keys_are_written_by_the_tasks_that_hold_them(spark, skewed, tmp_path):
+    dataset = PartitionedDataset(spark, str(tmp_path), ["0", "1"], on_undeclared="drop")
+    dataset.save(skewed)
+    assert len(data_files(dataset.folder("1"))) == skewed.rdd.getNumPartitions()
+
+
 def test_routing_never_shuffles(skewed):
     mapping = KeyMapping.between(["0", "1"], ["a", "b"], {"0": ["a", "b"], "1": "a"})
     assert "ShuffleQueryStage" not in final_plan(route(skewed, mapping, on_unmapped="drop"))

@@ -22,16 +22,16 @@ def stop_after_every_batch():
     """Make every launch stop after it has written a batch and before Spark has noted that, and launch it again."""
     catch_up = Landing.catch_up
 
-    def stopping_once(landing, rows, handle, mode="append"):
+    def stopping_once(landing, rows, handle):
         def handle_and_stop(batch, batch_id):
             handle(batch, batch_id)
             raise OSError("a stop that is made up for the test")
 
         try:
-            catch_up(landing, rows, handle_and_stop, mode)
+            catch_up(landing, rows, handle_and_stop)
         except StreamingQueryException as error:
             assert "made up for the test" in str(error)
-            catch_up(landing, rows, handle, mode)
+            catch_up(landing, rows, handle)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Landing, "catch_up", stopping_once)

@@ -23,7 +23,7 @@ class UndeclaredKeyError(KeyloomError, ValueError):
     """A key is used that the dataset does not declare."""
 
 
-class ForeignKeyError(KeyloomError, ValueError):
+class WrongKeyError(KeyloomError, ValueError):
     """A write that is bound to some keys holds a row of another key."""
 
 

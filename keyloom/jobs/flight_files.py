@@ -49,6 +49,12 @@ def missing_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.missing_ranges(inputs.table("landed_files"), inputs.declarations)
 
 
+def unread_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that no job will read, and why: to be put right by their sender, or cleared away."""
+    inputs = Inputs(spark, data_dir)
+    return deliveries.unread_files(inputs.table("landed_files"), inputs.declarations)
+
+
 def file_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered file has the header of a flight file, and how many of its lines fit that header."""
     return deliveries.check_headers(Inputs(spark, data_dir).table("landed_files"), FLIGHT_COLUMNS)

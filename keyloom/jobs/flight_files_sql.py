@@ -25,6 +25,15 @@ FROM (
 LEFT JOIN declared_keys USING (dataset_name, partition_key)
 """
 
+UNREAD_FILES = f"""
+SELECT file_id, site_id, dataset_name, file_path,
+       CASE WHEN dataset_kind IS NULL THEN 'unknown_dataset' WHEN NOT under_base THEN 'outside_folder'
+            WHEN NOT is_declared THEN 'undeclared_key' ELSE 'superseded' END AS reason,
+       strlen(body) AS size
+FROM landed_files JOIN ({KEYS_OF_PATHS}) USING (file_id) LEFT JOIN catalog_entries USING (dataset_name)
+WHERE file_id NOT IN (SELECT file_id FROM ({RESOLVED_FILES}))
+"""
+
 _KEYS_AT_SITES = f"""(
     SELECT site_id, dataset_name, partition_key, key_no, file_id IS NOT NULL AS available
     FROM (

@@ -47,7 +47,8 @@ def model_input(companies: DataFrame, shuttles: DataFrame, raw_reviews: DataFram
     """One row per current, properly rated review whose shuttle has a price and all features.
 
     The fleet is completed first, so that the far larger reviews take part in one join only. Companies and shuttles
-    should be stored tables, whose size Spark knows: it broadcasts them only while they are small.
+    should be stored tables, whose size Spark knows: it broadcasts them while they are small, and after that splits a
+    company that owns much of the fleet by adaptive execution.
     """
     fleet = shuttles.join(companies, "company_id").dropna(subset=[*FEATURES, "price"])
     revisions = raw_reviews.select("review_id", "revision", "shuttle_id", "rating")

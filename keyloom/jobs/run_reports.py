@@ -17,6 +17,17 @@ def latest_materialization(spark: SparkSession, data_dir: str) -> DataFrame:
     return assets.latest_versions(Inputs(spark, data_dir).table("run_events"))
 
 
+def unbuilt_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of declared keys that a site has never built, of the datasets that it builds at all."""
+    inputs = Inputs(spark, data_dir)
+    return assets.unbuilt_ranges(inputs.table("run_events"), inputs.declarations)
+
+
+def shared_partition_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partitions that several upstream keys wrote in one run, and the rows lost if each replaced the last."""
+    return assets.shared_writes(Inputs(spark, data_dir).table("run_events"))
+
+
 def asset_group_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily materializations by environment and asset group."""
     inputs = Inputs(spark, data_dir)

@@ -14,6 +14,30 @@ WINDOW history AS (PARTITION BY site_id, dataset_name, downstream_key ORDER BY e
 QUALIFY lead(event_id) OVER history IS NULL
 """
 
+UNBUILT_RANGES = f"""
+WITH built AS (
+    SELECT DISTINCT site_id, dataset_name, key_no, true AS present
+    FROM {_MATERIALIZED} JOIN declared_keys USING (dataset_name) WHERE downstream_key = partition_key)
+SELECT site_id, dataset_name, arg_min(partition_key, key_no) AS first_key, arg_max(partition_key, key_no) AS last_key,
+       count(*) AS key_count
+FROM (
+    SELECT *, count(present) OVER (PARTITION BY site_id, dataset_name ORDER BY key_no) AS stretch
+    FROM (SELECT DISTINCT site_id, dataset_name FROM built) JOIN declared_keys USING (dataset_name)
+    LEFT JOIN built USING (site_id, dataset_name, key_no))
+WHERE present IS NULL GROUP BY site_id, dataset_name, stretch
+"""
+
+SHARED_WRITES = f"""
+SELECT run_id, dataset_name, downstream_key, count(*) AS writers,
+       last(upstream_key ORDER BY event_at, event_id) AS last_writer,
+       coalesce(list_sum(list(row_count ORDER BY event_at DESC, event_id DESC)[2:]), 0)::BIGINT AS rows_at_risk
+FROM (
+    SELECT * FROM {_MATERIALIZED} WHERE upstream_key IS NOT NULL AND downstream_key IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY run_id, dataset_name, downstream_key, upstream_key ORDER BY event_at DESC, event_id DESC) = 1)
+GROUP BY 1, 2, 3 HAVING writers > 1
+"""
+
 GROUP_ACTIVITY = rf"""
 WITH inferred AS (
     SELECT dataset_name,

@@ -1,10 +1,11 @@
-"""What has been materialized: the current version of each partition, and daily activity."""
+"""What has been materialized: current versions, partitions never built or written over, and daily activity."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.measures import total
 from keyloom.monitoring.events import materializations
+from keyloom.operators.key_ranges import gaps
 from keyloom.plans.declarations import Declarations
 from keyloom.sources.lookups import lookup_table
 
@@ -33,6 +34,45 @@ def latest_versions(events: DataFrame) -> DataFrame:
     )
 
 
+def unbuilt_ranges(events: DataFrame, declarations: Declarations) -> DataFrame:
+    """For every dataset of which a site has built some declared key: each unbroken run of those it never has."""
+    spark, declared = events.sparkSession, declarations.keys_by_dataset
+    places = ((name, key, place) for name, keys in declared.items() for place, key in enumerate(keys, 1))
+    positions = lookup_table(spark, places, "dataset_name string, downstream_key string, position int")
+    built = (
+        materializations(events)
+        .join(positions, ["dataset_name", "downstream_key"])
+        .groupBy("site_id", "dataset_name")
+        .agg(F.sort_array(F.collect_set("position")).alias("positions"))
+        .join(lookup_table(spark, declared.items(), "dataset_name string, keys array<string>"), "dataset_name")
+    )
+    return gaps(built.select("site_id", "dataset_name", "keys", "positions"))
+
+
+def shared_writes(events: DataFrame) -> DataFrame:
+    """The partitions that one run wrote for several upstream keys, the key that wrote last, and the others' rows.
+
+    This library merges such keys in a single write. At a site whose steps write once per key, each write replaces the
+    one before, and ``rows_at_risk`` are the rows that are then gone.
+    """
+    partition, moment = ["run_id", "dataset_name", "downstream_key"], F.struct("event_at", "event_id")
+    writes = (
+        materializations(events)
+        .dropna(subset=["upstream_key", "downstream_key"])
+        .groupBy(*partition, "upstream_key")
+        .agg(F.max(moment).alias("moment"), F.zeroifnull(F.max_by("row_count", moment)).alias("rows"))
+    )
+    return (
+        writes.groupBy(partition)
+        .agg(
+            F.count("*").alias("writers"),
+            F.max_by("upstream_key", "moment").alias("last_writer"),
+            (F.sum("rows") - F.max_by("rows", "moment")).alias("rows_at_risk"),
+        )
+        .where("writers > 1")
+    )
+
+
 def group_activity(runs: DataFrame, events: DataFrame, declarations: Declarations) -> DataFrame:
     """Materializations, datasets, sites and rows written, by environment, asset group and day."""
     per_run = (

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.keys import KEY, is_under, key_of_path
+from keyloom.operators.key_ranges import gaps
 from keyloom.operators.versions import keep_latest
 from keyloom.plans.declarations import Declarations
 from keyloom.sources.lookups import collect_declared, lookup_table
@@ -89,22 +90,25 @@ def availability(files: DataFrame, declarations: Declarations) -> DataFrame:
 
 
 def missing_ranges(files: DataFrame, declarations: Declarations) -> DataFrame:
-    """Every unbroken run of declared keys without a file at a site; each is the gap between two keys that have one."""
-    fences = F.arrays_zip(
-        F.array_prepend("positions", 0).alias("after"), F.array_append("positions", F.size("keys") + 1).alias("before")
+    """For every site and delivered dataset: each unbroken run of declared keys without a file there."""
+    return gaps(_positions_present(files, declarations)).select(
+        "site_id", "dataset_name", "first_key", "last_key", "key_count"
     )
-    return (
-        _positions_present(files, declarations)
-        .select("site_id", "dataset_name", "keys", F.inline(fences))
-        .where(F.col("before") - F.col("after") > 1)
-        .select(
-            "site_id",
-            "dataset_name",
-            F.element_at("keys", F.col("after") + 1).alias("first_key"),
-            F.element_at("keys", F.col("before") - 1).alias("last_key"),
-            (F.col("before") - F.col("after") - 1).cast("bigint").alias("key_count"),
-        )
+
+
+def unread_files(files: DataFrame, declarations: Declarations) -> DataFrame:
+    """The files that no scan will open, each with the ``reason`` and its ``size`` in bytes."""
+    listed = files.select("site_id", "dataset_name", "file_path", "file_id")
+    read = resolve_files(listed, declarations).select("file_id")
+    reason = (
+        F.when(~F.col("dataset_name").isin(list(declarations.entries)), "unknown_dataset")
+        .when(~F.col("under_base"), "outside_folder")
+        .when(~F.col("is_declared"), "undeclared_key")
+        .otherwise("superseded")
     )
+    sized = files.select(*listed.columns, F.octet_length("body").cast("bigint").alias("size"))
+    unread = with_keys(sized.join(read, "file_id", "left_anti"), declarations)
+    return unread.select("file_id", "site_id", "dataset_name", "file_path", reason.alias("reason"), "size")
 
 
 def _text() -> Column:

@@ -36,9 +36,10 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     doubles the distance that the open nodes have climbed, so a chain of a million links takes twenty passes.
     """
     scratch = ScratchFolder(nodes.sparkSession, "roots")
-    known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("known"))
-    is_root = F.col("known").isNull()
-    climbing = nodes.join(known, "parent", "left").select(
+    known = nodes.select(F.col("node").alias("known"))
+    is_root = F.col("parent").isNull() | F.col("known").isNull()
+    # Most nodes have no parent. They look themselves up, or all their nulls would meet in one task.
+    climbing = nodes.join(known, F.coalesce("parent", "node") == F.col("known"), "left").select(
         "node",
         F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("ancestor"),
         F.when(is_root, 0).otherwise(1).cast("bigint").alias("depth"),

@@ -1,5 +1,6 @@
 """Joins between the inputs of a step."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from math import ceil
 from typing import Any, Literal
@@ -9,22 +10,29 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.keys import KEY
 
-# Tracking this many values finds every one that holds a thousandth of the rows or more.
+# A value is hot if it holds over a five-hundredth of the rows, and enough of them to be worth spreading.
+_MOST_HOT = 500
+_FEWEST_HOT_ROWS = 10_000
 _TRACKED_VALUES = 4096
-# A value is hot if it holds more than this share of the rows, and more rows than are worth spreading.
-_HOT_SHARE = 0.002
-_HOT_ROWS = 10_000
+_SKETCH_GROUPS = 256
 _SALTS_PER_TASK = 4
 
 
 def hot_values(rows: DataFrame, column: str) -> dict[Any, float]:
     """The values that hold a large share of a column, with their shares; by its nature there are 500 at most.
 
-    This reads the one column and shuffles nothing but a sketch from each task.
+    This reads the one column and shuffles nothing but a sketch from each task. The sketches are merged in a fixed
+    number of groups, as those of a million tasks would be too much for one, and each group names its own leaders.
     """
-    most_frequent = F.expr(f"approx_top_k(`{column}`, {ceil(1 / _HOT_SHARE)}, {_TRACKED_VALUES})")
-    size, counts = rows.agg(F.count("*"), most_frequent).first()
-    return {value: count / size for value, count in counts if count > max(size * _HOT_SHARE, _HOT_ROWS)}
+    groups = rows.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(
+        F.count("*").alias("size"), F.expr(f"approx_top_k(`{column}`, {_MOST_HOT}, {_TRACKED_VALUES})").alias("counts")
+    )
+    leaders = F.filter("counts", lambda entry: entry["count"] * _MOST_HOT > F.col("size"))
+    size, counts = 0, Counter()
+    for group_size, group_counts in groups.select("size", leaders).collect():
+        size += group_size
+        counts.update(dict(group_counts))
+    return {value: count / size for value, count in counts.items() if count > max(size / _MOST_HOT, _FEWEST_HOT_ROWS)}
 
 
 def salted_join(

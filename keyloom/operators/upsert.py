@@ -27,12 +27,13 @@ def upsert(table: KeyedTable, batch: DataFrame, ids: Sequence[str], version: Col
     if not table.stored_folders():
         return table.replace(batch)
 
-    with ScratchFolder(table.spark, "upsert", durable=True) as scratch:
+    with ScratchFolder(table.spark, "upsert") as scratch:
         winners, keys = _winners(table, batch, ids, F.col(version) if isinstance(version, str) else version, scratch)
         if keys:
             survivors = table.read(keys).join(winners.select(*ids).distinct(), list(ids), "left_anti")
             merged, staged = winners.unionByName(survivors), f"{scratch.path}/merged"
             gathered(merged, KEY, len(keys)).write.parquet(staged)
+            scratch.outlast_a_failure()
             storage.write_text(table.spark, _note_path(table), json.dumps({"staged": staged, "keys": list(keys)}))
             _publish(table, table.spark.read.schema(merged.schema).parquet(staged), keys)
     return keys

@@ -63,7 +63,9 @@ class _Launch:
         chosen, work, needed = self._chosen_keys(dict(bound_keys)), {}, set()
         for step in reversed(list(self.flow)):
             again = not needed.isdisjoint(step.outputs)
-            if keys := [key for key in chosen[step.name] if again or not self.run.has_finished(step.name, key)]:
+            keys = [key for key in chosen[step.name] if again or not self.run.has_finished(step.name, key)]
+            # A step without any key is called all the same, so that its outputs have a schema and can be loaded.
+            if keys or not chosen[step.name]:
                 work[step.name] = keys
                 needed.update(filter(self.catalog.is_in_memory, step.dataset_inputs))
         return work
@@ -141,7 +143,7 @@ class _Launch:
         except Exception as error:
             named = error.failures if bound.fanout and isinstance(error, KeysFailedError) else {}
             blamed = bound.fanout.with_siblings(named).intersection(keys) if named else set()
-            isolating = bound.fanout and self.isolate_keys
+            isolating = self.isolate_keys and bound.fanout and keys
             if isolating and not blamed and len(keys) > 1:
                 half = len(keys) // 2
                 return self._finish_what_can_be(step, keys[:half]) | self._finish_what_can_be(step, keys[half:])

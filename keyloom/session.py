@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A cached intermediate gets as many partitions as its size calls for, and so do the files written from it.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Sketches per day key stay in a hash table; Spark's default of 128 groups would sort the input instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.ui.enabled": "false",

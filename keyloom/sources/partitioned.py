@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keyloom.errors import DeclarationError, EmptySaveError, ForeignKeyError, UndeclaredKeyError
+from keyloom.errors import DeclarationError, EmptySaveError, UndeclaredKeyError, WrongKeyError
 from keyloom.functions.keys import KEY, UPSTREAM_KEY, has_key, lacks_key
 from keyloom.sources import storage
 from keyloom.sources.formats import PARQUET, FileFormat
@@ -138,7 +138,8 @@ class PartitionedDataset(KeyedTable, DeclaredKeys):
     def save(self, rows: DataFrame) -> list[str]:
         """Scatter rows to the partitions of their keys, and return the declared keys written.
 
-        A save without a single row under a declared key is refused and changes nothing.
+        A save without a single row under a declared key is refused and changes nothing. Rows that are set aside take
+        the place of those that the last save set aside.
         """
         rows = self._conform(rows)
         if self.on_undeclared == "drop":
@@ -160,7 +161,7 @@ class PartitionedDataset(KeyedTable, DeclaredKeys):
         """
         rows = self._conform(rows)
         bound = self.choose(keys)
-        written = self._replace_guarded(rows, bound, ForeignKeyError, emptying=bound, rebalance=rebalance)
+        written = self._replace_guarded(rows, bound, WrongKeyError, emptying=bound, rebalance=rebalance)
         return [key for key in bound if key in written]
 
     def _folder_of(self, home: Column) -> Column:

@@ -24,16 +24,14 @@ def _shared_root(spark: SparkSession) -> str:
 class ScratchFolder:
     """A new folder that every executor can reach.
 
-    It goes at the end of a ``with`` block that raised nothing, or else when the application ends. A ``durable`` one
-    outlasts the application, for the next launch to recover from.
+    It goes at the end of a ``with`` block that raised nothing, or else when the application ends.
     """
 
-    def __init__(self, spark: SparkSession, label: str, *, durable: bool = False):
+    def __init__(self, spark: SparkSession, label: str):
         self.path = f"{_shared_root(spark)}/keyloom-{label}-{uuid.uuid4().hex}"
         self._file_system, self._location = storage.locate(spark, self.path)
         self._file_system.mkdirs(self._location)
-        if not durable:
-            self._file_system.deleteOnExit(self._location)
+        self._file_system.deleteOnExit(self._location)
 
     def __enter__(self) -> Self:
         return self
@@ -42,6 +40,10 @@ class ScratchFolder:
         if error_type is None:
             self._file_system.delete(self._location, True)
 
+    def outlast_a_failure(self) -> None:
+        """Leave the folder for the next launch to recover from, should the ``with`` block not reach its end."""
+        self._file_system.cancelDeleteOnExit(self._location)
+
     def keep(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Write ``rows`` here; return them as read back, and the ``measures`` taken while writing.
 

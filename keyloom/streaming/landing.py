@@ -32,7 +32,8 @@ class Landing:
     def stream(self) -> DataFrame:
         """The rows of the files, as a stream."""
         reader = self.spark.readStream.format(self.file_format.name).options(**self.file_format.read_options)
-        reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=self.batch_size)
+        # By default Spark passes over a file that was written more than a week before the newest that it has seen.
+        reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=self.batch_size, maxFileAge="36500d")
         return reader.schema(self.schema).load(self.folder)
 
     def catch_up(self, rows: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:

@@ -66,6 +66,7 @@ STATEMENTS = {
     flight_files.path_to_key: flight_files_sql.KEYS_OF_PATHS,
     flight_files.dataset_exists: flight_files_sql.AVAILABLE_KEYS,
     flight_files.missing_key_ranges: flight_files_sql.MISSING_RANGES,
+    flight_files.unread_files: flight_files_sql.UNREAD_FILES,
     flight_files.file_schema_check: flight_files_sql.HEADER_CHECKS,
     flight_files.guarded_partition_write: flight_files_sql.GUARDED_WRITES,
     flight_files.landed_files_rollup: flight_files_sql.WEEKLY_FLIGHTS,
@@ -89,6 +90,8 @@ STATEMENTS = {
     quality.checked_publish: quality_sql.PUBLISH_VERDICTS,
     quality.partition_profile: quality_sql.COLUMN_PROFILES,
     run_reports.latest_materialization: run_reports_sql.LATEST_VERSIONS,
+    run_reports.unbuilt_key_ranges: run_reports_sql.UNBUILT_RANGES,
+    run_reports.shared_partition_writes: run_reports_sql.SHARED_WRITES,
     run_reports.asset_group_activity: run_reports_sql.GROUP_ACTIVITY,
     run_reports.failing_partitions: run_reports_sql.FAILING_TASKS,
     run_reports.step_failure_report: run_reports_sql.STEP_FAILURES,

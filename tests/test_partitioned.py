@@ -12,10 +12,10 @@ from keyloom import CSV, KEY, FlatFileDataset, KeyedView, PartitionedDataset
 from keyloom.errors import (
     DeclarationError,
     EmptySaveError,
-    ForeignKeyError,
     MissingDatasetError,
     SchemaError,
     UndeclaredKeyError,
+    WrongKeyError,
 )
 from keyloom.sources import storage
 from keyloom.sources.keyed_table import KeyedTable
@@ -137,7 +137,7 @@ def test_some_keys_cannot_get_other_columns_than_the_rest(spark, dataset):
 
 def test_a_bound_write_refuses_any_other_key(spark, dataset):
     before = data_files(dataset.path)
-    with pytest.raises(ForeignKeyError, match="p2"):
+    with pytest.raises(WrongKeyError, match="p2"):
         dataset.rebuild(keyed_rows(spark, ("p1", 7), ("p2", 8)).repartition(2), ["p1"])
     with pytest.raises(UndeclaredKeyError):
         dataset.rebuild(keyed_rows(spark, ("p9", 7)), ["p9"])

@@ -26,10 +26,10 @@ from keyloom.errors import (
     CheckFailedError,
     DeclarationError,
     FlowError,
-    ForeignKeyError,
     GateClosedError,
     KeysFailedError,
     UndeclaredKeyError,
+    WrongKeyError,
 )
 from keyloom.monitoring import assets, gates, runs, steps
 from keyloom.plans.declarations import Gate
@@ -220,6 +220,11 @@ def test_a_bound_key_is_followed_and_a_merged_partition_stays_whole(catalog, log
     assert data_files(catalog["ns.merged"].folder("b")) | data_files(catalog["same"].folder("p2")) == untouched
 
 
+def test_a_step_without_keys_leaves_an_empty_output(catalog, log):
+    flow = Flow([Step("copy", pass_on, ["source"], ["same"]), Step("gather", pass_on, ["same"], ["table"])])
+    assert run_flow(flow, catalog, log.open("job"), keys={"source": []}).load("table").count() == 0
+
+
 def test_other_inputs_of_a_bound_step_are_whole(catalog, log):
     catalog["same"].save(catalog.load("rows"))
     inputs = ["source", "same"]
@@ -231,7 +236,7 @@ def test_other_inputs_of_a_bound_step_are_whole(catalog, log):
 @pytest.mark.parametrize("output", ["same", "ns.merged"])
 def test_a_bound_step_may_not_write_another_key(catalog, log, output):
     step = Step("step", lambda rows: rows.withColumn(KEY, F.lit("p1")), ["source"], [output])
-    with pytest.raises(ForeignKeyError, match="p1"):
+    with pytest.raises(WrongKeyError, match="p1"):
         run_flow(Flow([step]), catalog, log.open("job"), keys={"source": ["p3"]})
     assert not catalog[output].exists()
 

@@ -1,5 +1,7 @@
 """Streaming jobs across stops, replays and launches that find nothing new."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -44,7 +46,7 @@ def test_replayed_batches_change_nothing(result_of, folders, report, tables):
     assert_same_rows(result_of(report, tables), connect(folders[tables]).sql(STATEMENTS[report]).to_arrow_table())
 
 
-def test_a_launch_takes_only_new_files(workspace, tmp_path):
+def test_a_launch_takes_only_new_files_however_long_ago_they_were_written(workspace, tmp_path):
     landing, reviews = str(tmp_path / "landing"), workspace.table("reviews")
     reviews.where("revision > 0").write.parquet(f"{landing}/first")
     markets = streams.ingest_reviews(workspace, landing)
@@ -53,6 +55,8 @@ def test_a_launch_takes_only_new_files(workspace, tmp_path):
     assert data_files(markets.path) == first_files
 
     reviews.where("revision <= 0").write.parquet(f"{landing}/second")
+    for path in data_files(f"{landing}/second"):
+        os.utime(path, (0, 0))
     streams.ingest_reviews(workspace, landing)
     assert first_files.items() < data_files(markets.path).items()
     assert markets.read().count() == reviews.count()

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.sequences import with_previous
+from keyloom.operators.sequences import Succession
 
 Defaults = Mapping[str, float | int | bool | str]
 
@@ -57,14 +57,9 @@ def effective_parameters(runs: DataFrame, section: str, defaults: Defaults) -> D
 
 def changes(runs: DataFrame, section: str, defaults: Defaults) -> DataFrame:
     """The valid runs whose parameters differ from those of the job's valid run before, at that site and environment."""
-    valid = effective_parameters(runs, section, defaults).where("is_valid")
-    ordered = with_previous(
-        valid.select("site_id", "env", "job_name", "created_at", "run_id", F.struct(*defaults).alias("values")),
-        group=["site_id", "env", "job_name"],
-        order=["created_at", "run_id"],
-        band=F.struct(F.to_date("created_at"), F.hour("created_at"), F.minute("created_at")),
-        carried=["run_id", "values"],
-    )
+    history = Succession(group=["site_id", "env", "job_name"], order=["created_at", "run_id"])
+    valid = effective_parameters(history.banded(runs), section, defaults).where("is_valid")
+    ordered = history.with_previous(valid.withColumn("values", F.struct(*defaults)), ["run_id", "values"])
     sides = {"old": "previous.values", "new": "values"}
     return ordered.where(F.col("values") != F.col("previous.values")).select(
         "run_id",

@@ -1,28 +1,34 @@
 """Look at the row before, in groups too large for one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_previous(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], band: Column, carried: Sequence[str]
-) -> DataFrame:
-    """Add the ``carried`` columns of the row before, within ``group``, as ``previous``; null for the first row.
+@dataclass(frozen=True)
+class Succession:
+    """Rows that follow each other within a ``group``, in an ``order`` without ties.
 
-    ``order`` must be unique within a group, and ``band`` must never fall as it rises; the day of a timestamp does.
-    A plain ``lag`` would send a whole group to one task. Here each band is ordered on its own, and only the first
-    row of each band goes on to meet the others, bringing along its band's last row.
+    A plain ``lag`` would send a whole group to one task. Here groups are cut into bands, each band is ordered on its
+    own, and only the first row of each band goes on to meet the others, bringing along its band's last row.
     """
-    this = F.struct(*carried)
-    in_band = Window.partitionBy(*group, "_band").orderBy(*order)
-    whole_band = in_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    banded = rows.withColumn("_band", band).withColumns(
-        {"previous": F.lag(this).over(in_band), "_last": F.last(this).over(whole_band)}
-    )
-    apart_unless_first = F.when(F.col("previous").isNotNull(), F.struct(*order))
-    across_bands = Window.partitionBy(*group, apart_unless_first).orderBy("_band")
-    return banded.withColumn("previous", F.coalesce("previous", F.lag("_last").over(across_bands))).drop(
-        "_band", "_last"
-    )
+
+    group: Sequence[str]
+    order: Sequence[str]
+
+    def banded(self, rows: DataFrame) -> DataFrame:
+        """Cut the rows into stretches of about equal size, numbered as ``band``. Rows may be dropped afterwards."""
+        return rows.repartitionByRange(*self.group, *self.order).withColumn("band", F.spark_partition_id())
+
+    def with_previous(self, banded: DataFrame, carried: Sequence[str]) -> DataFrame:
+        """Add the ``carried`` columns of the row before as ``previous``, which is null for a group's first row."""
+        this = F.struct(*carried)
+        in_band = Window.partitionBy(*self.group, "band").orderBy(*self.order)
+        whole_band = in_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        within = banded.withColumns({"previous": F.lag(this).over(in_band), "_last": F.last(this).over(whole_band)})
+
+        apart_unless_first = F.when(F.col("previous").isNotNull(), F.struct(*self.order))
+        band_before = F.lag("_last").over(Window.partitionBy(*self.group, apart_unless_first).orderBy("band"))
+        return within.withColumn("previous", F.coalesce("previous", band_before)).drop("band", "_last")

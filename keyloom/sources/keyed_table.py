@@ -10,7 +10,7 @@ import math
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from keyloom.errors import MissingDatasetError, SchemaError
@@ -97,7 +97,7 @@ class KeyedTable(StoredTable):
         if unwritten := {self.folder(key) for key in keys if key not in written}:
             no_rows = rows.limit(0).withColumn(FOLDER, F.lit(""))
             for folder in unwritten & self.stored_folders():
-                self.file_format.writer(no_rows).partitionBy(FOLDER).mode("overwrite").save(folder)
+                self._writer(no_rows, [FOLDER], whole=True).save(folder)
         return written
 
     def overwrite(self, rows: DataFrame) -> set[str | None]:
@@ -137,9 +137,12 @@ class KeyedTable(StoredTable):
             seen, F.collect_set(FOLDER).alias("keys"), F.count_if(F.col(FOLDER).isNull()).alias("set_aside")
         )
         levels = {FOLDER: self._folder_of(F.col(FOLDER))} | ({} if batch_id is None else {BATCH: F.lit(batch_id)})
-        writer = self.file_format.writer(placed.withColumns(levels)).partitionBy(*levels).mode("overwrite")
-        writer.option("partitionOverwriteMode", "static" if whole else "dynamic").save(self.path)
+        self._writer(placed.withColumns(levels), list(levels), whole=whole).save(self.path)
 
         self._record_schema(rows.schema)
         observed = seen.get
         return set(observed["keys"]) | ({None} if observed["set_aside"] else set())
+
+    def _writer(self, rows: DataFrame, levels: list[str], *, whole: bool) -> DataFrameWriter:
+        writer = self.file_format.writer(rows).partitionBy(levels).mode("overwrite")
+        return writer.option("partitionOverwriteMode", "static" if whole else "dynamic")

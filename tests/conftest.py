@@ -21,8 +21,9 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    # A zone with summer time shows up any result that depends on the session's clock.
-    session = build_session("local[*]", {"spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "6g"})
+    # A zone with summer time shows up any result that depends on the session's clock. Tasks get a second attempt.
+    options = {"spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "6g"}
+    session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -22,7 +22,7 @@ from keyloom.operators import checks, per_key
 from keyloom.operators.graphs import find_roots, shortest_hops
 from keyloom.operators.joins import attach
 from keyloom.operators.medians import with_median_and_spread
-from keyloom.operators.sequences import with_previous
+from keyloom.operators.sequences import Succession
 from keyloom.operators.sinks import deliver
 from keyloom.operators.versions import keep_latest
 from keyloom.sources.lookups import small_table
@@ -102,8 +102,12 @@ def test_medians_and_spreads_are_exact(spark, partitions):
 
 
 @given(st.sets(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 60)), min_size=20))
-def test_the_previous_row_is_found_across_bands(spark, rows):
-    ordered = with_previous(keyed_rows(spark, *rows), [KEY], ["value"], F.floor(F.col("value") / 7), ["value"])
+def test_the_previous_row_is_found_across_bands(spark, configure, rows):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    succession = Succession([KEY], ["value"])
+    banded = succession.banded(keyed_rows(spark, *rows))
+    assert banded.select(KEY, "band").distinct().count() > 3
+    ordered = succession.with_previous(banded, ["value"])
     expected = {(key, value, max((v for k, v in rows if k == key and v < value), default=None)) for key, value in rows}
     assert set(rows_of(ordered, KEY, "value", "previous.value")) == expected
 

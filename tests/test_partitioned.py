@@ -6,9 +6,10 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from keyloom import CSV, KEY, FlatFileDataset, KeyedView, PartitionedDataset
+from keyloom import CSV, KEY, FileDataset, FlatFileDataset, KeyedView, PartitionedDataset
 from keyloom.errors import (
     DeclarationError,
     EmptySaveError,
@@ -144,7 +145,9 @@ def test_a_bound_write_refuses_any_other_key(spark, dataset):
     assert data_files(dataset.path) == before
 
 
-def test_rebuilding_a_key_from_no_rows_empties_it(spark, dataset):
+@pytest.mark.parametrize("session_mode", ["static", "dynamic"])
+def test_rebuilding_a_key_from_no_rows_empties_it(spark, dataset, configure, session_mode):
+    configure({"spark.sql.sources.partitionOverwriteMode": session_mode})
     assert dataset.rebuild(keyed_rows(spark, ("p3", 3)), ["p2", "p3"]) == ["p3"]
     assert rows_of(dataset.load()) == [("p1", 1), ("p3", 3)]
     assert dataset.missing_keys() == ["p2"]
@@ -158,6 +161,20 @@ def test_appending_a_batch_twice_adds_it_once(spark, tmp_path):
     assert rows_of(dataset.load_set_aside()) == [("stray", 1), ("stray", 2)]
 
 
+def test_tasks_that_are_lost_halfway_neither_lose_nor_double_rows(spark, tmp_path):
+    def lost_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a loss that is made up for the test")
+
+    rows = keyed_rows(spark, *((key, value) for key in KEYS for value in range(20))).repartition(3)
+    shaky = rows.mapInArrow(lost_at_first, rows.schema)
+    dataset = PartitionedDataset(spark, str(tmp_path / "keyed"), KEYS)
+    table = FileDataset(spark, str(tmp_path / "plain"))
+    assert (dataset.save(shaky), table.save(shaky)) == (KEYS, 60)
+    assert rows_of(dataset.load()) == rows_of(table.load()) == rows_of(rows)
+
+
 def test_plain_spark_reads_the_stored_table(spark, dataset):
     assert rows_of(spark.read.parquet(dataset.path), KEY, "value") == rows_of(dataset.load())
 

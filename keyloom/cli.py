@@ -40,12 +40,19 @@ def reports() -> dict[str, Callable]:
     return {name: report for name, report in found if list(inspect.signature(report).parameters)[:1] == ["spark"]}
 
 
+def _job(name: str) -> Callable:
+    try:
+        return pkgutil.resolve_name(name) if ":" in name else entry_points()[name]
+    except (ImportError, AttributeError, KeyError) as error:
+        raise argparse.ArgumentTypeError(f"no such job: {error}") from None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="keyloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe all jobs and reports")
     run = commands.add_parser("run", help="launch a job and keep its outputs")
-    run.add_argument("name", choices=entry_points(), metavar="JOB")
+    run.add_argument("job", type=_job, help="a listed job, or module:function for one of your own")
     run.add_argument("--output", required=True, help="folder for the outputs of all environments")
     run.add_argument("--env", default="local", help="environment (default: local)")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option, as text or JSON")
@@ -60,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _options(job: Callable, settings: Sequence[str]) -> dict[str, Any]:
     """Read ``NAME=VALUE`` settings. An option declared as text stays text, so that the key ``1`` is no number."""
-    signature, options = inspect.signature(job), {}
+    signature, options = inspect.signature(job, eval_str=True), {}
     for name, _, value in (setting.partition("=") for setting in settings):
         declared = signature.parameters[name].annotation if name in signature.parameters else None
         is_text = declared in (str, str | None) or value in get_args(declared)
@@ -78,32 +85,39 @@ def _describe() -> None:
             print("     ", inspect.getdoc(function).splitlines()[0].replace("``", ""))
 
 
+def _launch(parser: argparse.ArgumentParser, given: argparse.Namespace) -> None:
+    try:
+        options = _options(given.job, given.set)
+    except (TypeError, json.JSONDecodeError) as error:
+        parser.error(f"options of {given.job.__name__}: {error}")
+    result = given.job(Workspace(build_session(given.master), given.data, given.output, given.env), **options)
+    if isinstance(result, DataFrame):
+        result.show()
+
+
+def _report(given: argparse.Namespace) -> None:
+    result = reports()[given.name](build_session(given.master), given.data)
+    if given.to:
+        result.write.parquet(given.to)
+    else:
+        result.show()
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
     parser = _parser()
     given = parser.parse_args(arguments)
-    if given.command == "list":
-        _describe()
-        return 0
-
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("keyloom").setLevel(logging.INFO)
     try:
-        if given.command == "run":
-            job = entry_points()[given.name]
-            try:
-                options = _options(job, given.set)
-            except (TypeError, json.JSONDecodeError) as error:
-                parser.error(f"options of {given.name}: {error}")
-            result = job(Workspace(build_session(given.master), given.data, given.output, given.env), **options)
-        else:
-            result = reports()[given.name](build_session(given.master), given.data)
+        match given.command:
+            case "list":
+                _describe()
+            case "run":
+                _launch(parser, given)
+            case "report":
+                _report(given)
     except KeyloomError as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
-
-    if given.command == "report" and given.to:
-        result.write.parquet(given.to)
-    elif isinstance(result, DataFrame):
-        result.show()
     return 0

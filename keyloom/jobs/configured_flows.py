@@ -8,12 +8,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.deliveries import bodies, paths
 from keyloom.functions.keys import KEY, UPSTREAM_KEY, day_key, month_key
 from keyloom.functions.measures import total
 from keyloom.jobs import company_files, markets, preparation, pricing, reviews, training
 from keyloom.jobs.flight_files import FLIGHT_COLUMNS, flight_lines
 from keyloom.models.regression import Moments, Regressor, evaluate
-from keyloom.operators import deliveries
 from keyloom.operators.per_key import keyed, stack
 from keyloom.operators.routing import KeyMapping, route
 from keyloom.operators.sinks import deliver
@@ -128,8 +128,8 @@ def _own_datasets(workspace: Workspace) -> dict[str, Dataset]:
 
     def flights(name: str) -> DataFrame:
         files = workspace.table("landed_files").where(F.col("dataset_name") == name)
-        lines = flight_lines(deliveries.resolve_files(files, workspace.declarations))
-        return lines.where(deliveries.is_record()).select("site_id", KEY, *FLIGHT_COLUMNS)
+        lines = flight_lines(paths.resolve_files(files, workspace.declarations))
+        return lines.where(bodies.is_record()).select("site_id", KEY, *FLIGHT_COLUMNS)
 
     return {
         "companies": KeyedView(lambda: keyed(workspace.table("companies"), "source_file"), keys("companies")),

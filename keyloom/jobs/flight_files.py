@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.deliveries import bodies, paths
+from keyloom.deliveries.bodies import is_record
+from keyloom.deliveries.paths import SITE_PARTITION
 from keyloom.functions.cells import parse_count
 from keyloom.functions.keys import KEY, UPSTREAM_KEY
 from keyloom.functions.measures import total
-from keyloom.operators import deliveries
-from keyloom.operators.deliveries import SITE_PARTITION, is_record
 from keyloom.operators.routing import KeyMapping, route
 from keyloom.operators.upsert import upsert
 from keyloom.sources.keyed_table import KeyedTable
@@ -19,51 +20,51 @@ FLIGHT_COLUMNS = ["flight_code", "flown_on", "passengers", "minutes"]
 
 def flight_lines(files: DataFrame) -> DataFrame:
     """The lines of flight files, with the numbers of each record read as integers."""
-    lines = deliveries.read_lines(files, FLIGHT_COLUMNS)
+    lines = bodies.read_lines(files, FLIGHT_COLUMNS)
     return lines.withColumns({name: parse_count(F.col(name)) for name in ("passengers", "minutes")})
 
 
 def partition_file_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file that holds each declared key at each site, and whether it had to do without its suffix."""
     inputs = Inputs(spark, data_dir)
-    chosen = deliveries.resolve_files(inputs.table("landed_files").drop("landed_at", "body"), inputs.declarations)
+    chosen = paths.resolve_files(inputs.table("landed_files").drop("landed_at", "body"), inputs.declarations)
     return chosen.select(*SITE_PARTITION, "file_id", "file_path", "used_fallback")
 
 
 def path_to_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key that every delivered file's path spells, and whether it is declared."""
     inputs = Inputs(spark, data_dir)
-    files = deliveries.with_keys(inputs.table("landed_files"), inputs.declarations)
+    files = paths.with_keys(inputs.table("landed_files"), inputs.declarations)
     return files.select("file_id", KEY, "under_base", "is_declared")
 
 
 def dataset_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered dataset exists at each site, and which of its keys are available there."""
     inputs = Inputs(spark, data_dir)
-    return deliveries.availability(inputs.table("landed_files"), inputs.declarations)
+    return paths.availability(inputs.table("landed_files"), inputs.declarations)
 
 
 def missing_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of declared keys that each site lacks, to be requested as backfills."""
     inputs = Inputs(spark, data_dir)
-    return deliveries.missing_ranges(inputs.table("landed_files"), inputs.declarations)
+    return paths.missing_ranges(inputs.table("landed_files"), inputs.declarations)
 
 
 def unread_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files that no job will read, and why: to be put right by their sender, or cleared away."""
     inputs = Inputs(spark, data_dir)
-    return deliveries.unread_files(inputs.table("landed_files"), inputs.declarations)
+    return paths.unread_files(inputs.table("landed_files"), inputs.declarations)
 
 
 def file_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered file has the header of a flight file, and how many of its lines fit that header."""
-    return deliveries.check_headers(Inputs(spark, data_dir).table("landed_files"), FLIGHT_COLUMNS)
+    return bodies.check_headers(Inputs(spark, data_dir).table("landed_files"), FLIGHT_COLUMNS)
 
 
 def _records_or_set_aside(workspace: Workspace, files: DataFrame) -> DataFrame:
     """The lines of each key's file. A malformed one keeps its text and loses its key, so that it is set aside."""
-    chosen = deliveries.resolve_files(files, workspace.declarations).select(*SITE_PARTITION, "file_id", "body")
-    lines = flight_lines(chosen).where(F.col("line_kind") != "header")
+    chosen = paths.resolve_files(files, workspace.declarations).select(*SITE_PARTITION, "file_id", "body")
+    lines = flight_lines(chosen).where(F.col("line_no") > 1)
     sorted_out = {KEY: F.when(is_record(), F.col(KEY)), "line": F.when(~is_record(), F.col("line"))}
     return lines.withColumns(sorted_out).drop("line_kind")
 
@@ -109,7 +110,7 @@ def write_daily_flights(workspace: Workspace) -> KeyedTable:
     write replaces the one before, so only the last for each site and day is carried out. Days are folders and
     sites a column, since a folder for each of a growing number of sites would make the files tiny.
     """
-    files = deliveries.with_keys(_daily_files(workspace), workspace.declarations)
+    files = paths.with_keys(_daily_files(workspace), workspace.declarations)
     writes = files.where("under_base AND is_declared").select("site_id", KEY, "file_id", "body")
     verdicts = workspace.file("daily_flight_writes")
     verdicts.save(judge_writes(writes))

@@ -8,11 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.deliveries.bodies import is_record
+from keyloom.deliveries.paths import SITE_PARTITION
 from keyloom.functions.keys import KEY, month_key
 from keyloom.functions.measures import total
 from keyloom.jobs import reviews
 from keyloom.jobs.flight_files import FLIGHT_COLUMNS, flight_lines
-from keyloom.operators.deliveries import SITE_PARTITION, is_record
 from keyloom.operators.per_key import keyed
 from keyloom.operators.routing import route
 from keyloom.sources.keyed_table import KeyedTable

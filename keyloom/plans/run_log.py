@@ -44,10 +44,19 @@ class RunLog:
         self.env = env
         self.site_id = site_id
 
-    def open(self, job_name: str, parameters: Mapping[str, Any] | None = None, run_id: int | None = None) -> "Run":
+    def open(
+        self,
+        job_name: str,
+        parameters: Mapping[str, Any] | None = None,
+        run_id: int | None = None,
+        *,
+        scheduled_for: datetime | None = None,
+        parent_run_id: int | None = None,
+    ) -> "Run":
         """Begin a run, or take up the one with ``run_id`` where it stopped.
 
-        A run can only be taken up with the job and parameters that it began with, as its outputs depend on them.
+        A run can only be taken up with the job and parameters that it began with, as its outputs depend on them. Name
+        the tick that it serves, or the run that it repeats, for the reports on missed days and reruns.
         """
         run_id = secrets.randbits(63) if run_id is None else run_id
         launch = {"job_name": job_name, "run_config": json.dumps(parameters or {}, sort_keys=True, default=str)}
@@ -57,8 +66,13 @@ class RunLog:
                 raise FlowError(f"run {run_id} began as {begun} and cannot go on as {launch}")
         else:
             place = {"run_id": run_id, "site_id": self.site_id, "env": self.env}
-            record = place | launch | {"launched_by": "manual", "created_at": _now().isoformat()}
-            storage.add_records(self.spark, f"{self.folder}/runs", str(run_id), [record])
+            origin = {
+                "launched_by": "rerun" if parent_run_id is not None else "schedule" if scheduled_for else "manual",
+                "parent_run_id": parent_run_id,
+                "scheduled_for": scheduled_for and scheduled_for.isoformat(),
+                "created_at": _now().isoformat(),
+            }
+            storage.add_records(self.spark, f"{self.folder}/runs", str(run_id), [place | launch | origin])
         return Run(self, run_id, parameters or {})
 
     def runs(self) -> DataFrame:
@@ -113,6 +127,8 @@ class Run:
             self._attempts[task] += 1
         elif event["event_type"] == "step_success":
             self._finished.add(task)
+        elif event["event_type"] == "step_reset":
+            self._finished.discard(task)
 
     def _completed(self, event: Mapping[str, Any]) -> dict[str, Any]:
         # Times rise strictly within a run, so that they alone give the order of its events.

@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -44,7 +44,7 @@ def run_flow(
         raise FlowError(f"{unmade} are not stored, and no selected step makes them")
     steps = {step.name: BoundStep(run.log.spark, step, catalog, run.parameters, hooks) for step in flow}
     launch = _Launch(flow, catalog, run, steps, hooks, retries, isolate_keys)
-    launch.execute(launch.work_left(keys or {}), max_concurrent)
+    launch.execute(launch.chosen_keys(dict(keys or {})), max_concurrent)
     return catalog
 
 
@@ -58,19 +58,8 @@ class _Launch:
     retries: int
     isolate_keys: bool
 
-    def work_left(self, bound_keys: Mapping[str, Iterable[str]]) -> dict[str, Keys]:
-        """The unfinished keys of each step. A finished step runs again if a later one needs what it left in memory."""
-        chosen, work, needed = self._chosen_keys(dict(bound_keys)), {}, set()
-        for step in reversed(list(self.flow)):
-            again = not needed.isdisjoint(step.outputs)
-            keys = [key for key in chosen[step.name] if again or not self.run.has_finished(step.name, key)]
-            # A step without any key is called all the same, so that its outputs have a schema and can be loaded.
-            if keys or not chosen[step.name]:
-                work[step.name] = keys
-                needed.update(filter(self.catalog.is_in_memory, step.dataset_inputs))
-        return work
-
-    def _chosen_keys(self, bound_keys: dict[str, Iterable[str]]) -> dict[str, Keys]:
+    def chosen_keys(self, bound_keys: dict[str, Iterable[str]]) -> dict[str, Keys]:
+        """The keys that the launch covers in each step, finished or not."""
         fanouts = {name: step.fanout for name, step in self.steps.items() if step.fanout}
         if unused := bound_keys.keys() - {fanout.lead for fanout in fanouts.values()}:
             raise FlowError(f"no selected step runs per key of {sorted(unused)}")
@@ -81,12 +70,12 @@ class _Launch:
                 bound_keys = fanout.targets(chosen[name]) | bound_keys
         return chosen
 
-    def execute(self, work: Mapping[str, Keys], max_concurrent: int) -> None:
-        """Do ``work`` between the events that begin and end a launch."""
-        self.run.record([{"event_type": "run_start"}])
+    def execute(self, chosen: Mapping[str, Keys], max_concurrent: int) -> None:
+        """Do what is left of the ``chosen`` work, between the events that begin and end a launch."""
+        self.run.record([{"event_type": "run_start"}, *self._resets(chosen)])
         try:
             notify(self.hooks, "before_run", self.run.run_id)
-            self._run_layers(work, max_concurrent)
+            self._run_layers(self._work_left(chosen), max_concurrent)
             notify(self.hooks, "after_run", self.run.run_id)
         except Exception as error:
             self.run.record([{"event_type": "run_failure", "failure": failure_of(error)}])
@@ -94,6 +83,28 @@ class _Launch:
             raise
         self.run.record([{"event_type": "run_success"}])
 
+    def _resets(self, chosen: Mapping[str, Keys]) -> Iterator[dict]:
+        """Reopen finished work whose inputs are about to change, as when an earlier launch covered other keys."""
+        changing = set()
+        for step in self.flow:
+            finished = [key for key in chosen[step.name] if self.run.has_finished(step.name, key)]
+            if is_outdated := not changing.isdisjoint(step.inputs):
+                yield from (_event("step_reset", step, key) for key in finished)
+            if is_outdated or len(finished) < len(chosen[step.name]):
+                changing.update(step.outputs)
+
+    def _work_left(self, chosen: Mapping[str, Keys]) -> dict[str, Keys]:
+        """The unfinished keys of each step. A finished step runs again if a later one needs what it left in memory."""
+        work, needed = {}, set()
+        for step in reversed(list(self.flow)):
+            again = not needed.isdisjoint(step.outputs)
+            keys = [key for key in chosen[step.name] if again or not self.run.has_finished(step.name, key)]
+            # A step without any key is called all the same, so that its outputs have a schema and can be loaded.
+            if keys or not chosen[step.name]:
+                work[step.name] = keys
+                needed.update(filter(self.catalog.is_in_memory, step.dataset_inputs))
+        return work
+
     def _run_layers(self, work: Mapping[str, Keys], max_concurrent: int) -> None:
         """An unstored table that several steps read is cached for as long as the launch lasts."""
         readers = Counter(name for step in self.flow if step.name in work for name in step.dataset_inputs)
@@ -137,31 +148,36 @@ class _Launch:
 
     def _finish_what_can_be(self, step: Step, keys: Keys) -> dict[str, str]:
         """Run a step for as many of ``keys`` as will succeed, and return why each of the others did not."""
-        bound = self.steps[step.name]
         try:
-            materialized = bound.call(keys)
+            materialized = self.steps[step.name].call(keys)
         except Exception as error:
-            named = error.failures if bound.fanout and isinstance(error, KeysFailedError) else {}
-            blamed = bound.fanout.with_siblings(named).intersection(keys) if named else set()
-            isolating = self.isolate_keys and bound.fanout and keys
-            if isolating and not blamed and len(keys) > 1:
-                half = len(keys) // 2
-                return self._finish_what_can_be(step, keys[:half]) | self._finish_what_can_be(step, keys[half:])
-
-            reasons = {key: named.get(key, str(error)) for key in keys if key in blamed or not blamed}
-            self.run.record(
-                _event("step_failure", step, key, failure=failure_of(error, reason)) for key, reason in reasons.items()
-            )
-            if not blamed and not isolating:
-                raise
-            rest = [key for key in keys if key not in reasons]
-            return reasons | (self._finish_what_can_be(step, rest) if rest else {})
-
+            return self._go_on_after(error, step, keys)
         # Both kinds of event go in one file, so a partition that is logged is never written and logged again.
         successes = [_event("step_success", step, key) for key in keys]
         self.run.record(successes if self.run.has_finished(step.name) else materialized + successes)
         return {}
 
+    def _go_on_after(self, error: Exception, step: Step, keys: Keys) -> dict[str, str]:
+        """Pin ``error`` on some of the keys and run the rest, or raise it if it cannot be pinned."""
+        fanout = self.steps[step.name].fanout
+        named = error.failures if fanout and isinstance(error, KeysFailedError) else {}
+        if named and (blamed := fanout.with_siblings(named).intersection(keys)):
+            reasons = self._fail(step, error, {key: named.get(key, str(error)) for key in keys if key in blamed})
+            rest = [key for key in keys if key not in blamed]
+            return reasons | (self._finish_what_can_be(step, rest) if rest else {})
+
+        if not (self.isolate_keys and fanout and keys):
+            self._fail(step, error, dict.fromkeys(keys, str(error)))
+            raise error
+        if len(keys) == 1:
+            return self._fail(step, error, {keys[0]: str(error)})
+        half = len(keys) // 2
+        return self._finish_what_can_be(step, keys[:half]) | self._finish_what_can_be(step, keys[half:])
+
+    def _fail(self, step: Step, error: Exception, reasons: dict[str, str]) -> dict[str, str]:
+        self.run.record(_event("step_failure", step, key, failure=failure_of(error, reasons[key])) for key in reasons)
+        return reasons
+
 
 def _event(event_type: str, step: Step, key: str | None, **columns: object) -> dict:
     return {"event_type": event_type, "step_name": step.name, "upstream_key": key, **columns}

@@ -8,8 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.deliveries import paths
 from keyloom.functions.keys import KEY
-from keyloom.operators import deliveries
 from keyloom.operators.upsert import upsert
 from keyloom.operators.versions import keep_latest
 from keyloom.plans.declarations import Declarations
@@ -39,8 +39,8 @@ def keep_delivered_files(
     """
 
     def merge(files: DataFrame, _: int) -> None:
-        lines = read(deliveries.resolve_files(files, declarations)).withColumnRenamed(KEY, "file_key")
+        lines = read(paths.resolve_files(files, declarations)).withColumnRenamed(KEY, "file_key")
         keyed = lines.withColumn(KEY, F.concat_ws(".", "dataset_name", "file_key"))
-        upsert(table, keyed, ["site_id", "dataset_name", KEY], deliveries.precedence())
+        upsert(table, keyed, ["site_id", "dataset_name", KEY], paths.precedence())
 
     landing.catch_up(landing.stream(), merge)

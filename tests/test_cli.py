@@ -30,6 +30,15 @@ def test_options_can_be_json(run, capsys):
     assert "low_orbit" in capsys.readouterr().out
 
 
+def count_rows(workspace, table: str):
+    print(workspace.env, workspace.table(table).count())
+
+
+def test_a_job_of_your_own_is_named_by_its_module(run, capsys):
+    assert run("tests.test_cli:count_rows", "--set", "table=job_runs", "--env", "dev") == 0
+    assert capsys.readouterr().out == "dev 124\n"
+
+
 @pytest.mark.parametrize("arguments", [["check_market"], ["prepare", "--set", "typo=1"], ["no_such_job"]])
 def test_wrong_arguments_are_refused(run, arguments):
     with pytest.raises(SystemExit):

@@ -1,6 +1,7 @@
 """Running flows: outputs, hooks, fan-out by key, gates, failures and restarts."""
 
 import threading
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -189,6 +190,17 @@ def test_a_run_cannot_go_on_with_other_parameters(log):
         log.open("job", {"size": 2}, run_id=7)
 
 
+def test_missed_ticks_and_reruns_show_in_the_log(catalog, log):
+    flow = Flow([Step("sink", Flaky(1), ["number"])])
+    with pytest.raises(OSError):
+        run_flow(flow, catalog, log.open("job", run_id=1, scheduled_for=datetime(2024, 3, 1, 2, 30)))
+    run_flow(flow, catalog, log.open("job", run_id=2, parent_run_id=1))
+    run_flow(flow, catalog, log.open("job", run_id=3, scheduled_for=datetime(2024, 3, 3, 2, 30)))
+    assert rows_of(runs.missed_days(log.runs(), log.events()), "day_count", "runs_launched") == [(2, 1)]
+    families = runs.rerun_families(log.runs(), log.events())
+    assert rows_of(families, "run_id", "root_run_id", "family_succeeded") == [(1, 1, True), (2, 1, True), (3, 3, True)]
+
+
 def test_scatter_map_and_gather_keep_every_row(catalog, log):
     flow = Flow(
         [
@@ -220,6 +232,14 @@ def test_a_bound_key_is_followed_and_a_merged_partition_stays_whole(catalog, log
     assert data_files(catalog["ns.merged"].folder("b")) | data_files(catalog["same"].folder("p2")) == untouched
 
 
+def test_work_that_was_finished_from_some_keys_is_done_again_when_more_arrive(catalog, log):
+    flow = Flow([Step("copy", pass_on, ["source"], ["same"]), Step("gather", pass_on, ["same"], ["table"])])
+    assert run_flow(flow, catalog, log.open("job", run_id=1), keys={"source": ["p1"]}).load("table").count() == 1
+    finished = data_files(catalog["same"].folder("p1"))
+    assert run_flow(flow, catalog, log.open("job", run_id=1)).load("table").count() == 4
+    assert data_files(catalog["same"].folder("p1")) == finished
+
+
 def test_a_step_without_keys_leaves_an_empty_output(catalog, log):
     flow = Flow([Step("copy", pass_on, ["source"], ["same"]), Step("gather", pass_on, ["same"], ["table"])])
     assert run_flow(flow, catalog, log.open("job"), keys={"source": []}).load("table").count() == 0

@@ -12,7 +12,7 @@ from keyloom.plans.runner import run_flow
 from keyloom.session import build_session
 from keyloom.sources.datasets import DocumentDataset, FileDataset, MemoryDataset, Signal
 from keyloom.sources.flat_files import FlatFileDataset
-from keyloom.sources.formats import CSV, PARQUET, FileFormat
+from keyloom.sources.formats import CSV, PARQUET, SPLITTABLE_CSV, FileFormat
 from keyloom.sources.partitioned import KeyedView, PartitionedDataset
 from keyloom.workspace import Workspace
 
@@ -20,6 +20,7 @@ __all__ = [
     "CSV",
     "KEY",
     "PARQUET",
+    "SPLITTABLE_CSV",
     "UPSTREAM_KEY",
     "Catalog",
     "DataChecks",

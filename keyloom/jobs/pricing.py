@@ -44,7 +44,10 @@ def fit_price_model(workspace: Workspace) -> None:
 
 @entry_point
 def score_fleet(workspace: Workspace) -> DataFrame:
-    """Price every cleaned shuttle with the stored regressor, and store the predictions."""
+    """Price every cleaned shuttle with the stored regressor, and store the predictions.
+
+    Both sides of the join are stored tables, so adaptive execution splits a company that owns much of the fleet.
+    """
     companies = workspace.file("preprocessed_companies").load()
     fleet = workspace.file("preprocessed_shuttles").load().join(companies, "company_id", "left")
     prediction = PRICE_MODEL.regressor(workspace).load().prediction()

@@ -146,10 +146,14 @@ def publish_guest_reviews(workspace: Workspace, run_id: int | None = None, until
     source, declarations = "reviews_by_market", workspace.declarations
     rows = reviews.by_market(workspace)
     seen = rows if until is None else rows.where(reviews.landed_before(until))
-    outputs = {f"guest.{name}": name for name in ("checked_reviews", "reviews_by_code")}
-    datasets = {output: workspace.partitioned(output, keys_of=name) for output, name in outputs.items()}
-    mappings = {(source, output): declarations.mapping(source, name).first_only() for output, name in outputs.items()}
-    catalog = Catalog({source: KeyedView(lambda: seen, declarations.keys(source)), **datasets}, mappings)
+    outputs = {
+        f"guest.{name}": workspace.partitioned(f"guest.{name}", keys_of=name)
+        for name in ("checked_reviews", "reviews_by_code")
+    }
+    catalog = Catalog(
+        {source: KeyedView(lambda: seen, declarations.keys(source)), **outputs},
+        {(source, "guest.reviews_by_code"): declarations.mapping(source, "reviews_by_code").first_only()},
+    )
     flow = Flow([Step("guest.publish_market", lambda rows: (rows, rows), [source], list(outputs))])
     workspace.launch("guest_reviews", flow, catalog, {"until": until}, run_id)
 

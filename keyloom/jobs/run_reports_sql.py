@@ -178,15 +178,16 @@ FROM begun JOIN {GATE_KEYS} USING (gate_name) LEFT JOIN {FIRST_SIGNALS} USING (r
 GROUP BY 1, 2
 """
 
-_LINKS = """(
-    SELECT step_name, source, unnest(outputs) AS target FROM (SELECT *, unnest(inputs) AS source FROM flow_steps)
-    WHERE source <> 'parameters' AND NOT starts_with(source, 'params:'))"""
+_DATASETS = "[n FOR n IN {} IF n <> 'parameters' AND NOT starts_with(n, 'params:')]"
+_LINKS = f"""(
+    SELECT step_name, source, unnest({_DATASETS.format("outputs")}) AS target
+    FROM (SELECT *, unnest({_DATASETS.format("inputs")}) AS source FROM flow_steps))"""
 
 # Each search below keeps one row per node, adds only nodes that it has not met, and so ends on cycles too.
 DATASET_LINEAGE = f"""
 WITH RECURSIVE links AS (
     SELECT DISTINCT site_id, source, target FROM run_events JOIN {_LINKS} USING (step_name)
-    WHERE event_type = 'step_success' AND target IS NOT NULL),
+    WHERE event_type = 'step_success'),
 chains(site_id, upstream_dataset, downstream_dataset, hops)
 USING KEY (site_id, upstream_dataset, downstream_dataset) AS (
     SELECT site_id, source, target, 1 FROM links

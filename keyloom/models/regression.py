@@ -8,15 +8,18 @@ solved from it without reading the data again.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
-from math import sqrt
+from math import hypot, sqrt
+from operator import mul
 from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Directions in which the standardised features vary less than this are taken to be collinear.
-_COLLINEAR = 1e-12
+# Sums of products lose half their digits where the standardised columns have less variance than this in some direction.
+_FAINT_VARIANCE = 1e-7
+# A direction in which they spread less than this is no more than noise, and they are taken to be collinear.
+_COLLINEAR_SPREAD = 1e-12
 
 SCORE_COLUMNS = "train_rows bigint, test_rows bigint, rmse double, r2 double"
 
@@ -45,35 +48,69 @@ class Score(NamedTuple):
     r2: float | None
 
 
+def _covariance(rows: DataFrame, values: Sequence[Column]) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of rows, and the means and covariance matrix of ``values``."""
+    size = len(values)
+    pairs = list(combinations_with_replacement(range(size), 2))
+    named = rows.select(*(value.alias(f"x{i}") for i, value in enumerate(values)))
+    count, *sums = named.selectExpr(
+        "count(*)", *(f"sum(x{i})" for i in range(size)), *(f"sum(x{i} * x{j})" for i, j in pairs)
+    ).first()
+    means, products = np.array(sums[:size]) / count, np.zeros((size, size))
+    for (i, j), total in zip(pairs, sums[size:], strict=True):
+        products[i, j] = products[j, i] = total / count
+    return count, means, products - np.outer(means, means)
+
+
+def _principal_axes(covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each column's spread, and the variances along the axes of the standardised columns, one axis to a row."""
+    spread = np.sqrt(covariance.diagonal().clip(0))
+    scale = np.where(spread > 0, spread, 1)
+    correlation = covariance / np.outer(scale, scale)
+    np.fill_diagonal(correlation, 1)
+    variances, axes = np.linalg.eigh(correlation)
+    return spread, variances.clip(0), axes.T
+
+
+def _root(covariance: np.ndarray) -> np.ndarray:
+    spread, variances, axes = _principal_axes(covariance)
+    return np.sqrt(variances)[:, None] * axes * spread
+
+
 @dataclass(frozen=True)
 class Moments:
-    """The number of rows, and the means and covariances of some of their columns."""
+    """The number of rows, the means of some columns, and a square ``root`` of their covariance matrix.
+
+    ``root.T @ root`` is that matrix, so the few rows of ``root`` stand in for all the centred rows in a linear fit.
+    """
 
     columns: Sequence[str]
     count: int
     means: np.ndarray
-    covariance: np.ndarray
+    root: np.ndarray
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
-        """Measure numeric or boolean ``columns`` over the rows in which none is null."""
-        size = len(columns)
+        """Measure numeric or boolean ``columns`` over the rows in which none is null.
+
+        Columns that nearly repeat each other, as two do that share a huge placeholder value, take a second pass. It
+        measures along the axes found by the first, where their small differences are not drowned out.
+        """
         values = rows.select(*(F.col(name).cast("double") for name in columns)).dropna()
         origin = values.first()
         if origin is None:
-            return cls(columns, 0, np.zeros(size), np.zeros((size, size)))
+            return cls(columns, 0, np.zeros(len(columns)), np.zeros((0, len(columns))))
 
         # Measuring from one of the rows keeps the sums small, and makes them exactly 0 for a constant column.
-        offsets = values.select(*((F.col(name) - origin[name]).alias(f"x{i}") for i, name in enumerate(columns)))
-        pairs = list(combinations_with_replacement(range(size), 2))
-        count, *sums = offsets.selectExpr(
-            "count(*)", *(f"sum(x{i})" for i in range(size)), *(f"sum(x{i} * x{j})" for i, j in pairs)
-        ).first()
-        drift = np.array(sums[:size]) / count
-        products = np.zeros((size, size))
-        for (i, j), value in zip(pairs, sums[size:], strict=True):
-            products[i, j] = products[j, i] = value / count
-        return cls(columns, count, np.array(origin) + drift, products - np.outer(drift, drift))
+        offsets = [F.col(name) - origin[name] for name in columns]
+        count, drift, covariance = _covariance(values, offsets)
+        spread, variances, axes = _principal_axes(covariance)
+        if variances.min() >= _FAINT_VARIANCE:
+            return cls(columns, count, np.array(origin) + drift, _root(covariance))
+
+        weights = (axes / np.where(spread > 0, spread, 1)).tolist()
+        _, _, along_axes = _covariance(values, [sum(map(mul, offsets, axis)) for axis in weights])
+        return cls(columns, count, np.array(origin) + drift, _root(along_axes) @ axes * spread)
 
     def fit(self, target: str, features: Sequence[str], penalty: float = 0.0) -> Regressor:
         """The model with the least mean squared error plus ``penalty`` times its squared weights.
@@ -83,10 +120,11 @@ class Moments:
         if not self.count:
             return Regressor(target, None, dict.fromkeys(features), 0)
         xs, y = self._places(features), self.columns.index(target)
-        system = self.covariance[np.ix_(xs, xs)] + penalty * np.eye(len(xs))
-        scale = np.sqrt(np.where(system.diagonal() > 0, system.diagonal(), 1))
-        scaled = np.linalg.lstsq(system / np.outer(scale, scale), self.covariance[xs, y] / scale, rcond=_COLLINEAR)[0]
-        weights = scaled / scale
+        design = np.vstack([self.root[:, xs], sqrt(penalty) * np.eye(len(xs))])
+        wanted = np.concatenate([self.root[:, y], np.zeros(len(xs))])
+        lengths = np.linalg.norm(design, axis=0)
+        scale = np.where(lengths > 0, lengths, np.inf)
+        weights = np.linalg.lstsq(design / scale, wanted, rcond=_COLLINEAR_SPREAD)[0] / scale
         intercept = float(self.means[y] - weights @ self.means[xs])
         return Regressor(target, intercept, dict(zip(features, weights.tolist(), strict=True)), self.count)
 
@@ -96,8 +134,7 @@ class Moments:
             return None
         places = self._places([*regressor.weights, regressor.target])
         error = np.array([*regressor.weights.values(), -1.0])
-        bias = regressor.intercept + error @ self.means[places]
-        return sqrt(max(error @ self.covariance[np.ix_(places, places)] @ error, 0.0) + bias**2)
+        return hypot(regressor.intercept + error @ self.means[places], *(self.root[:, places] @ error))
 
     def _places(self, names: Sequence[str]) -> list[int]:
         return [self.columns.index(name) for name in names]

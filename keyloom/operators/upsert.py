@@ -51,7 +51,7 @@ def _winners(
         batch, seen = scratch.keep(batch, homes=homes)
         rival_keys = [key for (key,) in seen["homes"]]
 
-    stored = (F.max(version).alias("_version"), F.max(table.home()).alias("_home"))
+    stored = (F.max(version).alias("_version"), F.max_by(table.home(), version).alias("_home"))
     matched = batch.join(table.read(rival_keys).groupBy(*ids).agg(*stored), list(ids), "left")
     is_new = F.col("_version").isNull()
     winners, seen = scratch.keep(

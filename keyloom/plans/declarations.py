@@ -78,12 +78,15 @@ class Declarations:
 
     def links(self) -> list[tuple[str, str, str]]:
         """Each step's name with every dataset that it reads and every dataset that it writes."""
+
+        def datasets(names: list[str | None]) -> list[str]:
+            return [name for name in dict.fromkeys(names) if name is not None and not is_parameter(name)]
+
         return [
             (step.step_name, source, target)
             for step in self.steps
-            for source in dict.fromkeys(step.inputs)
-            for target in dict.fromkeys(step.outputs)
-            if source is not None and target is not None and not is_parameter(source)
+            for source in datasets(step.inputs)
+            for target in datasets(step.outputs)
         ]
 
     def gates(self) -> list[Gate]:

@@ -2,9 +2,10 @@
 
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -26,6 +27,15 @@ class FileFormat:
         return rows.write.format(self.name).options(**self.write_options)
 
 
+class _Csv(FileFormat):
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        if len(rows.columns) == 1:
+            # Such a row would be a blank line, which Spark drops without a word.
+            refusal = F.raise_error("a CSV table with a single column cannot hold a null")
+            rows = rows.select(F.coalesce(rows[0], refusal).alias(rows.columns[0]))
+        return super().writer(rows)
+
+
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -38,9 +48,15 @@ PARQUET = FileFormat("parquet")
 
 # Standard CSV with doubled quotes. Null is an empty cell, and empty text is "". The reader can only tell the two
 # apart if its own word for null is text that no cell holds. Cells may span lines, so a file is read by one task.
-CSV = FileFormat(
+CSV = _Csv(
     "csv",
-    read_options={**_CSV_DIALECT, "multiLine": True, "enforceSchema": False, "nullValue": uuid.uuid4().hex},
+    read_options={
+        **_CSV_DIALECT,
+        "nullValue": uuid.uuid4().hex,
+        "multiLine": True,
+        "enforceSchema": False,
+        "mode": "FAILFAST",
+    },
     write_options={
         **_CSV_DIALECT,
         "lineSep": "\n",
@@ -49,3 +65,6 @@ CSV = FileFormat(
         "maxRecordsPerFile": 1_000_000,
     },
 )
+
+# For files whose cells hold no line breaks. Many tasks can then share one large file.
+SPLITTABLE_CSV = replace(CSV, read_options={**CSV.read_options, "multiLine": False})

@@ -12,7 +12,7 @@ from keyloom.sources.scratch import ScratchFolder
 
 
 class RunningTotals:
-    """Additive ``measures`` grouped ``by`` some columns, in which rows with equal ``ids`` count once.
+    """Additive ``measures`` grouped ``by`` some columns, over rows that may have copies with the same ``ids``.
 
     No watermark can bound how long an id has to be remembered, so the ids are not kept as streaming state on the
     executors but in a stored ledger. It is partitioned by the rows' ``partition_key``, such as their month, and a

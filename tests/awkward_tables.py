@@ -79,7 +79,7 @@ STEPS = [
     ("send_report", "zone_reporting", [], ["zone_report", "parameters"], ["report_sent"]),
     ("a.b.roll", "rollup", [], ["reviews_by_day"] * 2, ["reviews_by_week", "reviews_by_month", None, "weeks_ready"]),
     ("Z..weeks", "rollup", [], ["reviews_by_week", "params:x"], ["week_summary", "week_summary", "weeks_ready"]),
-    ("quarters", "rollup", [], ["reviews_by_month"], ["reviews_by_quarter", "notes"]),
+    ("quarters", "rollup", [], ["reviews_by_month"], ["reviews_by_quarter", "notes", "params:y"]),
     ("loop_back", "rollup", [], ["reviews_by_quarter"], ["reviews_by_day"]),
     ("mirror", "rollup", [], ["week_summary"], ["week_summary", "reviews_by_week"]),
     ("idle", "rollup", [], [], []),

@@ -8,6 +8,8 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from keyloom import CSV, PARQUET, DocumentDataset, FileDataset, FileFormat, MemoryDataset, Signal
@@ -48,6 +50,15 @@ def test_csv_has_a_header_and_no_index(spark, tmp_path):
     assert next(tmp_path.glob("part-*")).read_text() == 'id,text\n1,"say ""a,b"""\n2,""\n3,\n'
 
 
+def test_csv_fails_rather_than_lose_a_value(spark, tmp_path):
+    lonely_null = small_table(spark, [("a",), (None,)], "text string").repartition(2)
+    with pytest.raises(PySparkException, match="single column"):
+        FileDataset(spark, str(tmp_path / "t"), file_format=CSV).save(lonely_null)
+    (tmp_path / "unreadable.csv").write_text("id\n1\nmany\n")
+    with pytest.raises(Py4JJavaError, match="MALFORMED"):
+        FileDataset(spark, str(tmp_path / "unreadable.csv"), "id int", CSV).load().collect()
+
+
 def test_a_single_csv_file_from_elsewhere_is_a_dataset(spark, tmp_path):
     (tmp_path / "one.csv").write_bytes(b"id,text\r\n1,a\r\n2,\r\n")
     assert rows_of(FileDataset(spark, str(tmp_path / "one.csv"), "id int, text string", CSV).load()) == [

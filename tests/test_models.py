@@ -147,6 +147,24 @@ def test_collinear_constant_and_distant_features_still_fit(spark):
     assert evaluate(table.dropna(), {"model": model})["model"] == pytest.approx((9, 9, 0, 1), abs=1e-5)
 
 
+@pytest.mark.parametrize("placeholder_at", [0, 7])
+def test_features_that_share_a_huge_placeholder_are_still_told_apart(spark, placeholder_at):
+    points = [(a, a * a % 7) for a in range(40)]
+    points[placeholder_at] = (2**31 - 1, 2**31 - 1)
+    table = small_table(spark, [(a, b, 10.0 + 3 * a - 3 * b) for a, b in points], "a int, b int, y double")
+    model = Moments.of(table, table.columns).fit("y", ["a", "b"])
+    assert [model.intercept, *model.weights.values()] == pytest.approx([10, 3, -3])
+
+
+def test_fewer_rows_than_features_are_fitted_exactly(spark):
+    points = [(1, 5, True, 0.3, 9.0), (2, 3, False, 0.7, 4.0)]
+    table = small_table(spark, points, "a int, b int, c boolean, d double, y double")
+    for rows in (table, table.limit(1)):
+        moments = Moments.of(rows, table.columns)
+        model = moments.fit("y", ["a", "b", "c", "d"])
+        assert moments.rmse(model) == pytest.approx(0, abs=1e-9) and max(map(abs, model.weights.values())) < 10
+
+
 def test_a_constant_target_has_an_error_but_no_r2(spark):
     table = small_table(spark, [(1, 0.1), (2, 0.1), (3, 0.1)], "x int, y double")
     score = evaluate(table, {"model": Moments.of(table, table.columns).fit("y", ["x"])})["model"]

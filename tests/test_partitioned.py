@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from keyloom import CSV, KEY, FileDataset, FlatFileDataset, KeyedView, PartitionedDataset
+from keyloom import CSV, KEY, SPLITTABLE_CSV, FileDataset, FlatFileDataset, KeyedView, PartitionedDataset
 from keyloom.errors import (
     DeclarationError,
     EmptySaveError,
@@ -202,6 +202,14 @@ def test_flat_files_prefer_the_suffixed_name(flat):
     assert flat.load(["absent"]).count() == 0
 
 
+def test_a_large_flat_file_can_be_read_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    (tmp_path / "p1").write_text("\n".join(["value", *map(str, range(1000))]))
+    rows = FlatFileDataset(spark, str(tmp_path), KEYS, "value int", SPLITTABLE_CSV).load()
+    assert rows_of(rows, KEY, "value") == [("p1", value) for value in range(1000)]
+    assert rows.select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_a_flat_file_that_cannot_be_looked_up_is_skipped(spark, flat, monkeypatch):
     is_file = storage.is_file
 

@@ -41,6 +41,14 @@ def test_a_version_that_is_set_aside_still_keeps_older_ones_out(table):
     assert rows_of(table.load_set_aside()) == [(1, 9, None)]
 
 
+def test_a_key_that_is_declared_later_causes_no_doubles(table):
+    merge(table, (1, 6, "z"))
+    widened = PartitionedDataset(table.spark, table.path, [*table.keys, "z"])
+    merge(widened, (1, 7, "a"))
+    merge(widened, (1, 8, "b"))
+    assert rows_of(widened.load().where("id = 1")) == [(1, 8, "b")]
+
+
 def test_a_merge_that_stops_while_publishing_loses_nothing(table, monkeypatch):
     replace = table.replace
 

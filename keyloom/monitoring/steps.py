@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.measures import approx_quantiles, micros_between
+from keyloom.functions.measures import approx_quantiles, micros_between, total
 from keyloom.monitoring.events import first_time, step_events
 from keyloom.operators.joins import attach
 
@@ -40,14 +40,16 @@ def failure_report(runs: DataFrame, events: DataFrame) -> DataFrame:
         step_events(events, "step_failure")
         .select(*task, "attempt", "event_at", "event_id", "failure.error_class", "failure.message")
         .distinct()
+        .groupBy(*task, "attempt", "error_class")
+        .agg(F.count("*").alias("failures"), F.max(F.struct("event_at", "event_id", "message")).alias("last"))
     )
     per_run = (
         attach(failures, successes, task, "left")
         .groupBy("run_id", "step_name", "error_class")
         .agg(
-            F.count("*").alias("failures"),
-            F.count_if(F.col("good_attempt") > F.col("attempt")).alias("recovered"),
-            F.max(F.struct("event_at", "event_id", "message")).alias("last"),
+            F.sum("failures").alias("failures"),
+            total(F.when(F.col("good_attempt") > F.col("attempt"), F.col("failures"))).alias("recovered"),
+            F.max("last").alias("last"),
         )
     )
     return (

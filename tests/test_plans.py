@@ -10,12 +10,15 @@ from keyloom.functions.keys import within_days
 from keyloom.jobs import flight_files, markets, preparation, quality, routing, run_reports
 from keyloom.operators.joins import attach, hot_values, salted_join
 from keyloom.operators.versions import keep_latest
+from keyloom.streaming.landing import Landing
+from keyloom.streaming.tables import ingest
 from tests.helpers import data_files, final_plan, rows_of
 
 # Scales the thresholds down, so that a few thousand rows are planned the way terabytes would be.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
+    "spark.sql.files.minPartitionNum": "12",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -64,6 +67,15 @@ def test_a_hot_key_is_written_by_several_tasks_and_a_small_one_by_one(spark, ske
     assert len(data_files(dataset.folder("1"))) == 1
 
 
+def test_a_hot_key_is_split_in_the_batches_of_a_stream_too(spark, skewed, tmp_path):
+    skewed.write.parquet(str(tmp_path / "landing"))
+    landing = Landing(spark, str(tmp_path / "landing"), skewed.schema, str(tmp_path / "progress"))
+    dataset = PartitionedDataset(spark, str(tmp_path / "dataset"), [str(key) for key in range(20)])
+    ingest(landing, landing.stream(), dataset)
+    assert len(data_files(dataset.folder("0"))) > 1
+    assert len(data_files(dataset.folder("1"))) == 1
+
+
 def test_few_keys_are_written_by_the_tasks_that_hold_them(spark, skewed, tmp_path):
     dataset = PartitionedDataset(spark, str(tmp_path), ["0", "1"], on_undeclared="drop")
     dataset.save(skewed)

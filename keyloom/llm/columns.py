@@ -28,9 +28,9 @@ def unused_name(purpose: str) -> str:
     return f"{purpose}_{uuid.uuid4().hex[:12]}"
 
 
-def constant_array(numbers: Iterable[float], element_type: str) -> Column:
-    """One or more numbers as a constant array, at the cost of one literal however many they are."""
-    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{element_type}>")
+def constant_array(numbers: Iterable[int] | Iterable[float]) -> Column:
+    """Numbers as a constant array, made by one call into the JVM where ``lit`` would take several for each."""
+    return F.expr(f"array({', '.join(str(number) + ('L' if isinstance(number, int) else 'D') for number in numbers)})")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -54,7 +54,7 @@ class SecretModel:
 
     def bits(self, token: Column) -> Column:
         """The log-likelihood ratio of a token."""
-        table = constant_array(self.log_ratios, "double")
+        table = constant_array(self.log_ratios)
         return F.aggregate(_transitions(token), F.lit(0.0), lambda total, step: total + F.get(table, step))
 
 

@@ -65,8 +65,8 @@ class DiskQueue:
     """A priority queue of non-negative 64-bit values, in which each priority below ``size`` is used exactly once.
 
     Priorities are cut into pages of ``page_size``. Only the lowest page is in memory. Values for later pages wait in a
-    buffer of the same size, which is written out as one run per page when it is full. So every value is written and
-    read once at most, in sequence.
+    buffer of the same size, which is written out as one run per page when it is full or a page ends. So every value
+    is written and read once at most, in sequence.
     """
 
     def __init__(self, size: int, page_size: int):
@@ -74,20 +74,17 @@ class DiskQueue:
         self._size, self._page_size = size, page_size
         self._file = _spill_file()
         self._runs: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        self._waiting: dict[int, list[np.ndarray]] = defaultdict(list)
+        self._waiting: list[np.ndarray] = []
         self._waiting_values = 0
         self._open_page(0)
 
     def push(self, priorities: np.ndarray, values: np.ndarray) -> None:
         """Add values under ascending ``priorities``, none of which has had its turn yet."""
-        near = np.searchsorted(priorities, self._page_start + self._page_size)
+        near = priorities.searchsorted(self._page_start + self._page_size)
         self._page[priorities[:near] - self._page_start] = values[:near]
-        while near < len(priorities):
-            page = int(priorities[near]) // self._page_size
-            far = np.searchsorted(priorities, (page + 1) * self._page_size)
-            self._waiting[page].append(np.array([priorities[near:far], values[near:far]], np.int64))
-            self._waiting_values += far - near
-            near = far
+        if near < len(priorities):
+            self._waiting.append(np.array([priorities[near:], values[near:]], np.int64))
+            self._waiting_values += len(priorities) - near
         if self._waiting_values > self._page_size:
             self._write_runs()
 
@@ -114,22 +111,23 @@ class DiskQueue:
         return len(self._page)
 
     def _write_runs(self) -> None:
+        waiting = np.concatenate(self._waiting, axis=1)
+        self.spilled_values += self._waiting_values
+        self._waiting, self._waiting_values = [], 0
+        pages = (waiting[0] // self._page_size).astype(np.min_scalar_type(self._size // self._page_size))
+        order = pages.argsort(kind="stable")
         self._file.seek(0, os.SEEK_END)
-        for page, parts in self._waiting.items():
-            run = np.concatenate(parts, axis=1)
-            self._runs[page].append((self._file.tell(), run.nbytes))
+        for members in np.split(order, np.flatnonzero(np.diff(pages.take(order))) + 1):
+            run = waiting.take(members, axis=1)
+            self._runs[int(pages[members[0]])].append((self._file.tell(), run.nbytes))
             self._file.write(run)
-        self.spilled_values += self._waiting_values
-        self._waiting.clear()
-        self._waiting_values = 0
 
     def _open_page(self, page: int) -> None:
+        if self._waiting:
+            self._write_runs()
         self._page_start = page * self._page_size
         self._page = np.full(np.clip(self._size - self._page_start, 0, self._page_size), _EMPTY, np.int64)
         for offset, length in self._runs.pop(page, ()):
             self._file.seek(offset)
             priorities, values = np.frombuffer(self._file.read(length), np.int64).reshape(2, -1)
             self._page[priorities - self._page_start] = values
-        for priorities, values in self._waiting.pop(page, ()):
-            self._page[priorities - self._page_start] = values
-            self._waiting_values -= len(values)

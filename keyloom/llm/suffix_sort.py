@@ -10,6 +10,7 @@ The queues and every array that grows with the text are on disk, and at most a f
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -54,40 +55,91 @@ def _after(first: int, values: np.ndarray) -> np.ndarray:
     return shifted
 
 
-class _PrefixMinima:
-    """The least common prefix over ranges of popped suffixes that end in the latest batch.
+class _Entrants:
+    """Suffixes on their way into a queue, in the stable ``order`` in which a sweep comes to their ``buckets``.
 
-    Of earlier batches it needs only the values that are lower than all later ones: one per length at most.
+    In that order, each of the ``distinct`` buckets goes from its entry of ``heads`` to its entry of ``tails``.
     """
 
-    def __init__(self) -> None:
-        self.popped = 0
-        self._ranks = np.empty(0, np.int64)
-        self._values = np.empty(0, np.uint16)
-
-    def advance(self, prefixes: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-        """Take in a batch, and return the minimum from each rank in ``firsts`` to that in ``lasts``, inclusive."""
-        kept = len(self._values)
-        values = np.concatenate([self._values, prefixes])
-        lows, highs = firsts + (kept - self.popped), lasts + (kept - self.popped + 1)
-        earlier = np.flatnonzero(lows < kept)
-        lows[earlier] = np.searchsorted(self._ranks, firsts[earlier])
-
-        table = np.empty((len(values).bit_length(), len(values)), np.uint16)
-        table[0] = values
-        for level in range(1, len(table)):
-            half = 1 << (level - 1)
-            np.minimum(table[level - 1, :-half], table[level - 1, half:], out=table[level, :-half])
-        levels = np.frexp(highs - lows)[1].astype(np.int64) - 1
-        rows = levels * len(values)
-        minima = np.minimum(table.take(rows + lows), table.take(rows + highs - (1 << levels)))
-
-        lowest_later = np.minimum.accumulate(values[::-1])[::-1]
-        stay = np.append(np.flatnonzero(values[:-1] < lowest_later[1:]), len(values) - 1)
-        self._ranks = np.concatenate([self._ranks[stay[stay < kept]], stay[stay >= kept] + (self.popped - kept)])
-        self._values = values[stay]
-        self.popped += len(prefixes)
-        return minima
+    def __init__(self, buckets: np.ndarray, falling: bool):
+        turns, count = ~buckets if falling else buckets, len(buckets)
+        if turns.itemsize <= 2:
+            self.order = turns.argsort(kind="stable")
+        else:
+            # Only short numbers have a fast stable sort. Wider ones are sorted with their place as further digits.
+            bits = count.bit_length()
+            self.order = np.sort(turns.astype(np.int64) << bits | np.arange(count)) & ((1 << bits) - 1)
+        buckets, edges = buckets.take(self.order), np.ones(count + 1, bool)
+        np.not_equal(buckets[1:], buckets[:-1], out=edges[1:-1])
+        (edges,) = edges.nonzero()
+        self.heads, self.tails = edges[:-1], edges[1:] - 1
+        self.distinct = buckets.take(self.heads).astype(np.int64)
+
+    def claim(self, next_priorities: np.ndarray) -> np.ndarray:
+        """Take the next free priorities of their buckets."""
+        firsts, counts = next_priorities.take(self.distinct), self.tails - self.heads + 1
+        next_priorities[self.distinct] = firsts + counts
+        return (firsts - self.heads).repeat(counts) + np.arange(len(self.order))
+
+    def follow(self, marks: np.ndarray, last_marks: np.ndarray) -> np.ndarray:
+        """For each one's mark, that of the suffix before it in its bucket, which ``last_marks`` keeps between calls."""
+        earlier = _after(0, marks)
+        earlier[self.heads] = last_marks.take(self.distinct)
+        last_marks[self.distinct] = marks.take(self.tails)
+        return earlier
+
+
+class _Ties:
+    """Tells only whether neighbours in a bucket are equal, which they are if their parents were."""
+
+    def __init__(self, bucket_count: int, depth: int):
+        self._depth, self._runs, self._last_runs = depth, 0, spilled_zeros(bucket_count, np.int64)
+
+    def induce(self, prefixes: np.ndarray, parents: np.ndarray, entrants: _Entrants) -> np.ndarray:
+        """Take in a popped batch's ``prefixes``, and return those of the entrants that its ``parents`` push."""
+        runs = (prefixes < self._depth).cumsum()
+        own = runs.take(parents) + self._runs
+        self._runs += int(runs[-1])
+        return (own == entrants.follow(own, self._last_runs)) * np.uint16(self._depth)
+
+
+class _CommonPrefixes:
+    """Neighbours in a bucket share one symbol, and then the least that any suffixes between their parents share.
+
+    Of earlier batches this needs only the values that are lower than all later ones: one per length at most.
+    """
+
+    def __init__(self, bucket_count: int, depth: int):
+        self._depth, self._popped, self._last_ranks = depth, 1, spilled_zeros(bucket_count, np.int64)
+        self._low_ranks, self._low_values = np.empty(0, np.int64), np.empty(0, np.uint16)
+
+    def induce(self, prefixes: np.ndarray, parents: np.ndarray, entrants: _Entrants) -> np.ndarray:
+        """Take in a popped batch's ``prefixes``, and return those of the entrants that its ``parents`` push."""
+        kept, values = len(self._low_values), np.concatenate([self._low_values, prefixes])
+        since = entrants.follow(parents + self._popped, self._last_ranks)
+        starts = since + (kept - self._popped + 1)
+        starts[entrants.heads] = self._low_ranks.searchsorted(since.take(entrants.heads), "right")
+        shared = np.minimum(_range_minima(values, starts, parents + (kept + 1)) + 1, self._depth)
+
+        stay = np.ones(len(values), bool)
+        np.less(values[:-1], np.minimum.accumulate(values[:0:-1])[::-1], out=stay[:-1])
+        self._low_ranks = np.concatenate([self._low_ranks[stay[:kept]], stay[kept:].nonzero()[0] + self._popped])
+        self._low_values = values[stay]
+        self._popped += len(prefixes)
+        return shared
+
+
+def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The least of each ``values[start:end]``, from two overlapping ranges whose length is a power of two."""
+    table = np.empty((len(values).bit_length(), len(values)), values.dtype)
+    table[0] = values
+    for level in range(1, len(table)):
+        half = 1 << (level - 1)
+        np.minimum(table[level - 1, :-half], table[level - 1, half:], out=table[level, :-half])
+    # The exponent of a floating-point number is its whole logarithm.
+    levels = ((ends - starts).astype(np.float64).view(np.int64) >> 52) - 1023
+    rows = levels * len(values)
+    return np.minimum(table.take(rows + starts), table.take(rows + ends - (1 << levels)))
 
 
 class _Level:
@@ -139,10 +191,10 @@ class _Level:
         count = last_run = 0
         ordered = map(_unpack, blocks_of(self._induce(tied, exact=False), self.block))
         for positions, runs in number_ties(ordered, self.depth):
-            is_valley = (self.buckets[positions] & 1 > self.buckets[positions - 1] & 1) & (positions > 0)
-            if len(runs := runs[is_valley]):
+            is_valley = (self.buckets.take(positions) & 1 > self.buckets.take(positions - 1) & 1) & (positions > 0)
+            if len(runs := runs.compress(is_valley)):
                 ranks = count + np.cumsum(runs != _after(last_run, runs))
-                names[positions[is_valley] >> 1] = ranks - 1
+                names[positions.compress(is_valley) >> 1] = ranks - 1
                 count, last_run = int(ranks[-1]), runs[-1]
         return spilled((names[valleys >> 1] for valleys in blocks_of(self.valleys, self.block)), names.dtype), count
 
@@ -181,7 +233,7 @@ class _Level:
 
     def _induce(self, valleys: Iterable[np.ndarray], exact: bool) -> np.ndarray:
         rising = self._sweep(valleys, falling=False, exact=exact)
-        large = spilled((tuples[buckets & 1 == 0] for tuples, buckets in rising), np.int64)
+        large = spilled((tuples.compress(buckets & 1 == 0) for tuples, buckets in rising), np.int64)
         falling = self._sweep(self._turn(large), falling=True, exact=exact)
         return spilled(self._turn(spilled((tuples for tuples, _ in falling), np.int64)), np.int64)
 
@@ -211,53 +263,28 @@ class _Level:
         Yields the tuples and their buckets. Unless ``exact``, the first of each bucket is said to share nothing.
         """
         next_priorities, size = self._first_priorities(falling)
-        queue, minima = DiskQueue(size, self.block), _PrefixMinima()
-        ranks_seen = spilled_zeros(self.bucket_count, np.int64)
-
-        def claim(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            """The next free priorities of ascending buckets, and the first and last entry of each bucket."""
-            edges = np.flatnonzero(buckets[1:] != buckets[:-1])
-            heads, tails = np.append(0, edges + 1), np.append(edges, len(buckets) - 1)
-            distinct, counts = buckets[heads], tails - heads + 1
-            firsts = next_priorities[distinct]
-            next_priorities[distinct] = firsts + counts
-            return np.repeat(firsts - heads, counts) + np.arange(len(buckets)), heads, tails
-
-        def in_turn(buckets: np.ndarray) -> np.ndarray:
-            """The stable order in which the sweep comes to these buckets."""
-            turns = (self.bucket_count - buckets if falling else buckets).astype(np.int64)
-            bits = len(buckets).bit_length()
-            return np.sort(turns << bits | np.arange(len(buckets))) & ((1 << bits) - 1)
-
+        queue = DiskQueue(size, self.block)
+        neighbours = (_CommonPrefixes if exact else _Ties)(self.bucket_count, self.depth)
         # The last suffix has no shorter one to push it.
-        for source in (seeds, [] if falling else [_pack(np.array([len(self.text) - 1]), 0)]):
-            for tuples in source:
-                buckets = self.buckets[tuples >> _PREFIX_BITS]
-                order = in_turn(buckets)
-                queue.push(claim(buckets[order])[0], tuples[order])
+        for tuples in chain(seeds, [] if falling else [_pack(np.array([len(self.text) - 1]), 0)]):
+            entrants = _Entrants(self.buckets.take(tuples >> _PREFIX_BITS), falling)
+            queue.push(entrants.claim(next_priorities), tuples.take(entrants.order))
 
         last_position, last_bucket = len(self.text), self.bucket_count
         for positions, prefixes in map(_unpack, queue.drain()):
-            buckets = self.buckets[positions]
+            buckets = self.buckets.take(positions)
             difference = buckets ^ _after(last_bucket, buckets)
-            prefixes[difference != 0] = 0
-            if exact and len(seams := np.flatnonzero(difference == 1)):
+            prefixes *= difference == 0
+            # Where a symbol's large suffixes meet its small ones, they share a run of it, and that has to be measured.
+            if exact and len(seams := (difference == 1).nonzero()[0]):
                 prefixes[seams] = self._compare(_after(last_position, positions)[seams], positions[seams], 1)
             last_position, last_bucket = positions[-1], buckets[-1]
             yield _pack(positions, prefixes), buckets
 
-            longer = self.buckets[positions - 1]
-            parents = np.flatnonzero((longer & 1 == falling) & (positions > 0))
-            if not len(parents):
-                minima.advance(prefixes, parents, parents)
-                continue
-            parents = parents[in_turn(longer[parents])]
-            longer = longer[parents]
-            priorities, heads, tails = claim(longer)
-            # Neighbours in a bucket share one symbol, and then what all suffixes between their parents share.
-            ranks = parents + minima.popped
-            since = _after(0, ranks) + 1
-            since[heads] = ranks_seen[longer[heads]]
-            ranks_seen[longer[heads]] = ranks[tails] + 1
-            shared = np.minimum(minima.advance(prefixes, since, ranks) + 1, self.depth)
-            queue.push(priorities, _pack(positions[parents] - 1, shared))
+            positions -= 1
+            longer = self.buckets.take(positions)
+            (parents,) = ((longer & 1 == falling) & (positions >= 0)).nonzero()
+            entrants = _Entrants(longer.take(parents), falling)
+            parents = parents.take(entrants.order)
+            shared = neighbours.induce(prefixes, parents, entrants)
+            queue.push(entrants.claim(next_priorities), _pack(positions.take(parents), shared))

@@ -44,19 +44,24 @@ class Crf:
         cls,
         batches: Sequence[tuple[np.ndarray, np.ndarray, Chains]],
         feature_count: int,
-        label_count: int,
+        allowed: np.ndarray,
         *,
         epochs: int = 12,
         rate: float = 0.4,
         decay: float = 0.01,
     ) -> Self:
-        """Maximise the likelihood of batches of features, labels and chains by AdaGrad, with an L2 ``decay``."""
-        model = cls(np.zeros((feature_count, label_count), np.float32), np.zeros((label_count,) * 2, np.float32))
+        """Maximise the likelihood of batches of features, labels and chains by AdaGrad, with a ``decay`` of weights.
+
+        ``allowed`` says for each label which labels may follow it.
+        """
+        transitions = np.where(allowed, 0, -np.inf).astype(np.float32)
+        model = cls(np.zeros((feature_count, len(allowed)), np.float32), transitions)
         parameters = model.weights, model.transitions
         squares = [np.ones(values.shape) for values in parameters]
         for batch in list(batches) * epochs:
-            for values, square, gradient in zip(parameters, squares, model.gradients(*batch), strict=True):
-                gradient += decay * values
+            by_weight, by_transition = model.gradients(*batch)
+            gradients = by_weight + decay * model.weights, by_transition
+            for values, square, gradient in zip(parameters, squares, gradients, strict=True):
                 square += gradient**2
                 values -= rate * gradient / np.sqrt(square)
         return model

@@ -23,6 +23,7 @@ from keyloom.llm.words import DIGIT, SYMBOL, HashIndex, Words, scramble
 
 _REACH = 2
 _FEWEST_USES = 3
+_FEWEST_CUE_USES = 8
 _ROWS_PER_STEP = 64
 
 
@@ -89,8 +90,10 @@ class PersonalDataModel:
         labels, words = self.crf.decode(tokens.features(self.known), tokens.chains), tokens.words
         inside = np.flatnonzero(labels)
         kinds, goes_on = np.divmod(labels[inside] - 1, 2)
-        opens = (goes_on == 0) | (np.diff(tokens.places[inside], prepend=0) > 1) | (np.diff(kinds, prepend=-1) != 0)
-        for first, last, kind in zip(inside[opens], inside[np.roll(opens, -1)], kinds[opens], strict=True):
+        opens = (goes_on == 0) | (np.diff(tokens.places[inside], prepend=0) > 1)
+        # A line may not begin in the middle of a span.
+        spans = np.array([inside[opens], inside[np.roll(opens, -1)], kinds[opens]]).T[goes_on[opens] == 0]
+        for first, last, kind in spans:
             origin = words.text_starts[text := words.text_of[first]]
             found[text].append((self.kinds[kind], int(words.starts[first] - origin), int(words.ends[last] - origin)))
         return found
@@ -108,15 +111,22 @@ class PersonalDataModel:
 
 
 def _known_values(batches: Sequence[tuple[_Tokens, np.ndarray]]) -> list[HashIndex]:
-    """The shapes that occur often enough to learn from, and the spellings that do so within reach of a span."""
-    uses = Counter(), Counter(), Counter()
+    """The shapes that occur often enough to learn from, and the cues: spellings that mostly occur near a span."""
+    shapes, contexts, spellings, near_spans = Counter(), Counter(), Counter(), Counter()
     for tokens, labels in batches:
-        near = np.unique(tokens.places[labels > 0][:, None] + np.arange(-_REACH, _REACH + 1))
-        shapes, contexts, spellings = tokens.attributes
-        for counter, values in zip(uses, (shapes, contexts, spellings[near]), strict=True):
+        for counter, values in zip((shapes, contexts, spellings), tokens.attributes, strict=True):
             counter.update(values.tolist())
-    frequent = ([value for value, count in counter.items() if count >= _FEWEST_USES] for counter in uses)
-    return [HashIndex(np.array(values, np.uint64)) for values in frequent]
+        near = np.unique(tokens.places[labels > 0][:, None] + np.arange(-_REACH, _REACH + 1))
+        near_spans.update(tokens.attributes[-1][near].tolist())
+    frequent = [[value for value, uses in counter.items() if uses >= _FEWEST_USES] for counter in (shapes, contexts)]
+    cues = [value for value, uses in near_spans.items() if uses >= max(_FEWEST_CUE_USES, spellings[value] / 2)]
+    return [HashIndex(np.array(values, np.uint64)) for values in (*frequent, cues)]
+
+
+def _allowed_transitions(kind_count: int) -> np.ndarray:
+    """A span can only go on after a label of its own kind."""
+    before, after = np.indices((2 * kind_count + 1,) * 2)
+    return (after == 0) | (after % 2 == 1) | (before == after) | (before == after - 1)
 
 
 def train_personal_data_model(labelled: DataFrame, *, max_rows: int = 5000, max_chars: int = 2000) -> PersonalDataModel:
@@ -136,7 +146,7 @@ def train_personal_data_model(labelled: DataFrame, *, max_rows: int = 5000, max_
     known = _known_values(batches)
     feature_count = (2 * _REACH + 1) * sum(len(index) + 1 for index in known)
     examples = [(tokens.features(known), labels, tokens.chains) for tokens, labels in batches]
-    return PersonalDataModel(Crf.train(examples, feature_count, 2 * len(kinds) + 1), kinds, known)
+    return PersonalDataModel(Crf.train(examples, feature_count, _allowed_transitions(len(kinds))), kinds, known)
 
 
 def _spans(spark: SparkSession, model: PersonalDataModel, text_column: str) -> Column:

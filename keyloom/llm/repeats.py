@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from keyloom.llm.anchors import cut_pieces
 from keyloom.llm.batches import joined_bytes, per_task, small_batches
 from keyloom.llm.columns import bytes_of, cut_out, identity_of, let, merge_spans, unused_name
+from keyloom.llm.disk_space import shuffles_released
 from keyloom.llm.spill import Spool, spilled_zeros
 from keyloom.llm.suffix_sort import MAX_DEPTH, number_ties, sort_suffixes
 from keyloom.llm.words import count_up
@@ -53,7 +54,8 @@ class RepeatSearch:
     def spans(self, texts: DataFrame) -> DataFrame:
         """The ``owner``, ``start`` and ``end`` of repeats in a table of ``owner`` and ``content``. They may overlap."""
         anchors = sorted({max(self.window // 3, 1), self.window - self.window // 12, self.window})
-        return self._spans(texts, anchors, ScratchFolder(texts.sparkSession, "repeats"))
+        with shuffles_released(texts.sparkSession):
+            return self._spans(texts, anchors, ScratchFolder(texts.sparkSession, "repeats"))
 
     def _spans(self, texts: DataFrame, anchors: list[int], scratch: ScratchFolder) -> DataFrame:
         places, _ = scratch.keep(self._shared_pieces(texts, anchors[0]))

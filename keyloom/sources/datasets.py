@@ -1,6 +1,8 @@
 """Datasets that are not partitioned: tables, documents, values kept in memory, and signals."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from typing import Any, Protocol
 
@@ -11,6 +13,7 @@ from pyspark.sql.types import StructType
 from keyloom.errors import MissingDatasetError, SchemaError
 from keyloom.sources import storage
 from keyloom.sources.formats import PARQUET, FileFormat
+from keyloom.sources.scratch import ScratchFolder
 
 
 class Dataset(Protocol):
@@ -58,6 +61,20 @@ class StoredTable:
             raise SchemaError(f"rows for {self.path} lack the declared columns {sorted(map(':'.join, lacking))}")
         return rows.select(self._declared_schema.names)
 
+    @contextmanager
+    def _computed_first(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The rows to overwrite the whole table with.
+
+        Spark clears a table before it computes the new rows. So if it holds anything, they are first written
+        elsewhere: rows that fail then leave it as it was, and they may also be read from it.
+        """
+        if not storage.has_data(self.spark, self.path):
+            yield rows
+            return
+        with ScratchFolder(self.spark, "save") as scratch:
+            self.file_format.writer(rows).save(f"{scratch.path}/rows")
+            yield self.file_format.reader(self.spark, rows.schema).load(f"{scratch.path}/rows")
+
 
 class FileDataset(StoredTable):
     """A table that is saved and loaded as a whole."""
@@ -82,10 +99,11 @@ class FileDataset(StoredTable):
         return self.file_format.reader(self.spark, None).load(self.path).schema
 
     def save(self, rows: DataFrame) -> int:
-        """Replace the table, and return the number of rows written."""
-        rows = self._conform(rows)
-        written = Observation()
-        self.file_format.writer(rows.observe(written, F.count("*").alias("rows"))).mode("overwrite").save(self.path)
+        """Replace the table once all rows are computed, and return their number."""
+        rows, written = self._conform(rows), Observation()
+        with self._computed_first(rows) as ready:
+            counted = ready.observe(written, F.count("*").alias("rows"))
+            self.file_format.writer(counted).mode("overwrite").save(self.path)
         self._record_schema(rows.schema)
         return written.get["rows"]
 

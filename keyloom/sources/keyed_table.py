@@ -100,9 +100,15 @@ class KeyedTable(StoredTable):
                 self._writer(no_rows, [FOLDER], whole=True).save(folder)
         return written
 
-    def overwrite(self, rows: DataFrame) -> set[str | None]:
-        """Make ``rows`` the whole table. Spark clears it first, so they must not be read from it."""
-        return self._write(self._conform(rows), whole=True)
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, once all are computed. They may have any number of keys."""
+        rows = self._conform(rows)
+        with self._computed_first(rows) as ready:
+            placed = gathered(ready.withColumn(FOLDER, self.home()), FOLDER, self.key_count)
+            self._writer(
+                placed.withColumn(FOLDER, self._folder_of(F.col(FOLDER))), [FOLDER], whole=True
+            ).save(self.path)
+        self._record_schema(rows.schema)
 
     def append(self, rows: DataFrame, batch_id: int | str, *, rebalance: bool = True) -> set[str | None]:
         """Add a batch of rows to their partitions. Adding the same batch again replaces its first copy."""
@@ -126,9 +132,7 @@ class KeyedTable(StoredTable):
             raise SchemaError(f"the other partitions of {self.path} have the columns {column_types(recorded)}")
         return rows
 
-    def _write(
-        self, rows: DataFrame, *, rebalance: bool = True, whole: bool = False, batch_id: int | str | None = None
-    ) -> set[str | None]:
+    def _write(self, rows: DataFrame, *, rebalance: bool, batch_id: int | str | None = None) -> set[str | None]:
         placed = rows.withColumn(FOLDER, self.home())
         if rebalance:
             placed = gathered(placed, FOLDER, self.key_count)
@@ -137,7 +141,7 @@ class KeyedTable(StoredTable):
             seen, F.collect_set(FOLDER).alias("keys"), F.count_if(F.col(FOLDER).isNull()).alias("set_aside")
         )
         levels = {FOLDER: self._folder_of(F.col(FOLDER))} | ({} if batch_id is None else {BATCH: F.lit(batch_id)})
-        self._writer(placed.withColumns(levels), list(levels), whole=whole).save(self.path)
+        self._writer(placed.withColumns(levels), list(levels), whole=False).save(self.path)
 
         self._record_schema(rows.schema)
         observed = seen.get

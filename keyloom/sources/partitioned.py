@@ -145,9 +145,13 @@ class PartitionedDataset(KeyedTable, DeclaredKeys):
         if self.on_undeclared == "drop":
             rows = rows.where(has_key(self.keys))
 
-        if self.overwrite_all or self.on_undeclared == "set_aside":
+        if self.overwrite_all:
             self._check_before_writing(rows)
-            written = self.overwrite(rows) if self.overwrite_all else self.replace(rows, [None])
+            self.overwrite(rows)
+            written = set(self.available_keys())
+        elif self.on_undeclared == "set_aside":
+            self._check_before_writing(rows)
+            written = self.replace(rows, [None])
         else:
             written = self._replace_guarded(rows, self.keys, UndeclaredKeyError)
         if not written:

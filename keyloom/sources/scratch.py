@@ -22,13 +22,14 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 class ScratchFolder:
-    """A new folder that every executor can reach.
+    """A new folder that every executor can reach: in the shared one, or hidden ``within`` a dataset's own.
 
     It goes at the end of a ``with`` block that raised nothing, or else when the application ends.
     """
 
-    def __init__(self, spark: SparkSession, label: str):
-        self.path = f"{_shared_root(spark)}/keyloom-{label}-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, label: str, within: str | None = None):
+        name = f"keyloom-{label}-{uuid.uuid4().hex}"
+        self.path = f"{_shared_root(spark)}/{name}" if within is None else f"{within}/_{name}"
         self._file_system, self._location = storage.locate(spark, self.path)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)

@@ -1,6 +1,7 @@
 """Folder listings and small documents, on whatever file system Spark itself would use for a path."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from typing import Any
@@ -14,6 +15,17 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and the folder that Spark would take it to have, and nothing escaped."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def literal(path: str) -> str:
+    """``path`` for one of Spark's readers, which would take it as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def uri_path(spark: SparkSession, path: str) -> str:
     """``path`` made absolute and escaped as in a URI, without scheme and host."""
     file_system, location = locate(spark, path)
@@ -32,11 +44,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+def all_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, hidden ones too; none if it is absent."""
     file_system, location = locate(spark, folder)
     statuses = file_system.listStatus(location) if file_system.exists(location) else ()
-    names = (status.getPath().getName() for status in statuses)
-    return (name for name in names if not name.startswith(("_", ".")))
+    return (status.getPath().getName() for status in statuses)
+
+
+def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    return (name for name in all_names(spark, folder) if not name.startswith(("_", ".")))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

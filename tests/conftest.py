@@ -46,15 +46,20 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.set(name, value)
 
 
+class _Folders(dict):
+    """The samples are looked for only when a test asks for them."""
+
+    def __missing__(self, name: str) -> str:
+        return str(Path(os.environ["TEST_DATA_DIR"]) / {"sample": "sf0.01", "small": "sf0.001"}[name])
+
+
 @pytest.fixture(scope="session")
 def folders(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """The folder of each set of input tables."""
-    return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
-        "small": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward")),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), empty=True),
-    }
+    return _Folders(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward")),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), empty=True),
+    )
 
 
 @pytest.fixture

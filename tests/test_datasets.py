@@ -77,6 +77,15 @@ def test_a_save_replaces_the_table_even_by_an_empty_one(spark, tmp_path, file_fo
     assert dataset.load().count() == 0
 
 
+def test_a_save_that_fails_leaves_the_old_rows_and_one_may_read_them(spark, tmp_path):
+    dataset = FileDataset(spark, str(tmp_path / "t"))
+    dataset.save(spark.range(3))
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        dataset.save(spark.range(3).selectExpr("bigint(1 / id) AS id"))
+    assert dataset.save(dataset.load().where("id > 0")) == 2
+    assert rows_of(dataset.load()) == [(1,), (2,)]
+
+
 def test_an_absent_table_or_column_is_an_error(spark, tmp_path):
     path = str(tmp_path / "t")
     with pytest.raises(MissingDatasetError):

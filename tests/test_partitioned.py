@@ -5,11 +5,11 @@ from pathlib import Path
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
-from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from keyloom import CSV, KEY, SPLITTABLE_CSV, FileDataset, FlatFileDataset, KeyedView, PartitionedDataset
+from keyloom import CSV, KEY, FileDataset, KeyedView, PartitionedDataset
 from keyloom.errors import (
     DeclarationError,
     EmptySaveError,
@@ -18,7 +18,6 @@ from keyloom.errors import (
     UndeclaredKeyError,
     WrongKeyError,
 )
-from keyloom.sources import storage
 from keyloom.sources.keyed_table import KeyedTable
 from tests.helpers import data_files, keyed_rows, rows_of
 
@@ -95,6 +94,15 @@ def test_overwrite_all_clears_the_other_keys(spark, dataset):
     assert rows_of(dataset.load()) == [("p3", 6)]
 
 
+@pytest.mark.parametrize("overwrite_all", [False, True])
+def test_a_save_that_fails_leaves_the_old_rows(spark, dataset, overwrite_all):
+    before = data_files(dataset.path)
+    failing = spark.range(3).selectExpr(f"'p3' AS {KEY}", "int(1 / id) AS value")
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        PartitionedDataset(spark, dataset.path, KEYS, overwrite_all=overwrite_all).save(failing)
+    assert data_files(dataset.path) == before
+
+
 @pytest.mark.parametrize("overwrite_all", [False, True])
 @pytest.mark.parametrize(
     ("on_undeclared", "rows", "error"),
@@ -182,41 +190,3 @@ def test_plain_spark_reads_the_stored_table(spark, dataset):
 def test_a_view_shows_declared_keys_only(spark):
     view = KeyedView(lambda: keyed_rows(spark, ("p1", 1), ("p2", 2), ("stray", 3), (None, 4)), KEYS)
     assert (view.available_keys(), rows_of(view.load(["p1", "p3"]))) == (["p2", "p1"], [("p1", 1)])
-
-
-@pytest.fixture
-def flat(spark, tmp_path):
-    names = ["p1.csv", "p1", "p2", "stray.csv", "a b/[50%]+é*.csv", "a b/5+éx.csv"]
-    for number, name in enumerate(names, 1):
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_text(f"value\n{number}\n")
-    (tmp_path / "void.csv").touch()
-    keys = ["p2", "absent", "p1", "p1.csv", "a b/[50%]+é*", "a b", "void"]
-    return FlatFileDataset(spark, str(tmp_path), keys, "value int", suffix=".csv")
-
-
-def test_flat_files_prefer_the_suffixed_name(flat):
-    assert flat.missing_keys() == ["absent", "a b"]
-    assert rows_of(flat.load(), KEY, "value") == [("a b/[50%]+é*", 5), ("p1", 1), ("p1.csv", 1), ("p2", 3)]
-    assert rows_of(flat.load(["p2"]), KEY, "value") == [("p2", 3)]
-    assert flat.load(["absent"]).count() == 0
-
-
-def test_a_large_flat_file_can_be_read_by_several_tasks(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "1k"})
-    (tmp_path / "p1").write_text("\n".join(["value", *map(str, range(1000))]))
-    rows = FlatFileDataset(spark, str(tmp_path), KEYS, "value int", SPLITTABLE_CSV).load()
-    assert rows_of(rows, KEY, "value") == [("p1", value) for value in range(1000)]
-    assert rows.select(F.spark_partition_id()).distinct().count() > 2
-
-
-def test_a_flat_file_that_cannot_be_looked_up_is_skipped(spark, flat, monkeypatch):
-    is_file = storage.is_file
-
-    def failing(session, path):
-        if path.endswith("p1.csv"):
-            raise Py4JJavaError("made up for the test", spark._jvm.java.io.IOException("unreachable"))
-        return is_file(session, path)
-
-    monkeypatch.setattr(storage, "is_file", failing)
-    assert rows_of(flat.load(["p1"]), "value") == [(2,)]

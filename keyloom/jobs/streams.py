@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keyloom.deliveries.bodies import is_record
 from keyloom.deliveries.paths import SITE_PARTITION
-from keyloom.functions.keys import KEY, month_key
+from keyloom.functions.keys import KEY, day_key
 from keyloom.functions.measures import total
 from keyloom.jobs import reviews
 from keyloom.jobs.flight_files import FLIGHT_COLUMNS, flight_lines
@@ -106,7 +106,7 @@ def update_zone_totals(workspace: Workspace, landing_dir: str) -> RunningTotals:
     revisions = route(dated, to_zones, on_unmapped="drop").select(
         *ids, F.col(KEY).alias("downstream_key"), F.to_date("reviewed_at").alias("review_day"), "fare_cents"
     )
-    landing.catch_up(keyed(revisions, month_key("review_day")), totals.add)
+    landing.catch_up(keyed(revisions, day_key("review_day")), totals.add)
     return totals
 
 

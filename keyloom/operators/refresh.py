@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.keys import KEY, has_key
+from keyloom.operators.per_key import count_per_key
 from keyloom.sources.datasets import DocumentDataset
 from keyloom.sources.lookups import collect_declared
 
@@ -26,21 +27,23 @@ class RefreshedSummaries:
     def refresh(
         self, rows: DataFrame, arrival: str, tick: datetime, summarise: Callable[[DataFrame, list[str]], DataFrame]
     ) -> list[str]:
-        """Summarise the keys with ``rows`` whose ``arrival`` is since the last tick and before this; return them.
+        """Summarise the keys whose number of ``rows`` with an ``arrival`` before this tick has changed; return them.
 
+        Rows are counted because a repeat carries the time of its first arrival, and so is new without being recent.
         ``summarise`` is given all the rows that those keys have by now, and the keys. A tick that is not later than
         the last one does nothing.
         """
-        last = self._progress.load() if self._progress.exists() else {"tick_no": 0, "time": None}
+        last = self._progress.load() if self._progress.exists() else {"tick_no": 0, "time": None, "sizes": {}}
         if last["time"] and tick <= datetime.fromisoformat(last["time"]):
             return []
-        seen = rows.where(F.col(arrival) < _time(str(tick)))
-        new = seen.where(F.col(arrival) >= _time(last["time"])) if last["time"] else seen
-        keys = [row[KEY] for row in collect_declared(new.select(KEY).distinct())]
+        seen = rows.where(F.col(arrival) < F.lit(str(tick)).cast("timestamp_ntz"))
+        sizes = dict(collect_declared(count_per_key(seen)))
+        keys = [key for key, size in sizes.items() if size != last["sizes"].get(key)]
 
         summaries, tick_no = summarise(seen.where(has_key(keys)), keys), last["tick_no"] + 1
         summaries.write.mode("overwrite").parquet(f"{self._folder}/tick_no={tick_no}")
-        self._progress.save({"tick_no": tick_no, "time": str(tick), "columns": summaries.schema.toDDL()})
+        columns = summaries.schema.toDDL()
+        self._progress.save({"tick_no": tick_no, "time": str(tick), "columns": columns, "sizes": sizes})
         return keys
 
     def load(self) -> DataFrame:
@@ -53,7 +56,3 @@ class RefreshedSummaries:
             .groupBy(KEY)
             .agg(*newest, F.max("tick_no").alias("last_tick"), F.count("*").cast("int").alias("times_written"))
         )
-
-
-def _time(text: str) -> Column:
-    return F.lit(text).cast("timestamp_ntz")

@@ -3,14 +3,17 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keyloom.functions.keys import KEY
+from keyloom.operators.per_key import stack
 from keyloom.sources import storage
-from keyloom.sources.keyed_table import KeyedTable, gathered
+from keyloom.sources.keyed_table import FEW_KEYS, KeyedTable
 from keyloom.sources.scratch import ScratchFolder
 
+_NOTE = "_unfinished_merge.json"
+
 
 def upsert(table: KeyedTable, batch: DataFrame, ids: Sequence[str], version: Column | str) -> set[str | None]:
     """Replace the stored rows of each id by its rows in ``batch``, if those have a greater ``version``.
@@ -19,59 +22,78 @@ def upsert(table: KeyedTable, batch: DataFrame, ids: Sequence[str], version: Col
     old partition. One that is set aside still keeps older versions out, whenever they arrive. Only partitions that
     change are rewritten, and their keys are returned, so merging a batch again writes nothing.
 
-    Spark replaces partitions one after another, and a stop in between would lose rows that are stored nowhere
-    else. So the new partitions are first written whole to the shared scratch folder and noted in the table, and the
-    next merge publishes them again if this one does not finish. One writer at a time is assumed.
+    Of the other partitions only ids and versions are read, and they are not shuffled while the batch is small enough
+    to be broadcast. A partition that changes is written once.
+
+    Spark swaps partitions in one after another, so a stop in between could leave a moving row in both or in neither.
+    The winning rows are therefore first kept in a hidden folder of the table, and the next merge applies them again if
+    this one does not finish. One writer at a time is assumed.
     """
     _finish_interrupted_merge(table)
     if not table.stored_folders():
         return table.replace(batch)
 
-    with ScratchFolder(table.spark, "upsert") as scratch:
-        winners, keys = _winners(table, batch, ids, F.col(version) if isinstance(version, str) else version, scratch)
-        if keys:
-            survivors = table.read(keys).join(winners.select(*ids).distinct(), list(ids), "left_anti")
-            merged, staged = winners.unionByName(survivors), f"{scratch.path}/merged"
-            gathered(merged, KEY, len(keys)).write.parquet(staged)
-            scratch.outlast_a_failure()
-            storage.write_text(table.spark, _note_path(table), json.dumps({"staged": staged, "keys": list(keys)}))
-            _publish(table, table.spark.read.schema(merged.schema).parquet(staged), keys)
+    spark = table.spark
+    with ScratchFolder(spark, "batch") as scratch, ScratchFolder(spark, "merge", within=table.path) as journal:
+        batch, seen = scratch.keep(batch, homes=_homes(table.home()))
+        # If no id can change its key, only the batch's own partitions have to be searched.
+        stored = table.read([key for (key,) in seen["homes"]] if KEY in ids else None)
+        winners = f"{journal.path}/winners"
+        if keys := _keep_winners(table, contest(table, stored, batch, ids, version), winners):
+            note = {"winners": winners.removeprefix(table.path), "ids": list(ids), "keys": list(keys)}
+            journal.outlast_a_failure()
+            storage.write_text(spark, f"{table.path}/{_NOTE}", json.dumps(note | {"stale": _staging_folders(table)}))
+            _apply_winners(table, table.read(keys), **note)
     return keys
 
 
-def _winners(
-    table: KeyedTable, batch: DataFrame, ids: Sequence[str], version: Column, scratch: ScratchFolder
-) -> tuple[DataFrame, set[str | None]]:
-    """The rows of the batch that beat the stored ones, and the keys that they enter or leave."""
+def contest(
+    table: KeyedTable, stored: DataFrame, batch: DataFrame, ids: Sequence[str], version: Column | str
+) -> DataFrame:
+    """The rows of ``batch`` that beat the ``stored`` ones, each with the key that it ``_leaves``, in an array."""
+    version = F.col(version) if isinstance(version, str) else version
+    rivals = stored.join(batch.select(*ids), list(ids), "left_semi").groupBy(*ids)
+    newest = rivals.agg(F.max(version).alias("_version"), F.max_by(F.array(table.home()), version).alias("_leaves"))
+    matched = batch.join(newest, list(ids), "left")
+    return matched.where(F.col("_version").isNull() | (version > F.col("_version"))).select(*batch.columns, "_leaves")
+
+
+def _homes(key: Column) -> Column:
     # Keys are wrapped in arrays because ``collect_set`` would drop the null key of the set-aside rows.
-    homes = F.collect_set(F.array(table.home()))
-    rival_keys = None
-    if KEY in ids:
-        # No id can change its key, so only the batch's own partitions have to be searched.
-        batch, seen = scratch.keep(batch, homes=homes)
-        rival_keys = [key for (key,) in seen["homes"]]
+    return F.collect_set(F.array(key))
+
 
-    stored = (F.max(version).alias("_version"), F.max_by(table.home(), version).alias("_home"))
-    matched = batch.join(table.read(rival_keys).groupBy(*ids).agg(*stored), list(ids), "left")
-    is_new = F.col("_version").isNull()
-    winners, seen = scratch.keep(
-        matched.where(is_new | (version > F.col("_version"))),
-        entered=homes,
-        left=F.collect_set(F.when(~is_new, F.array("_home"))),
-    )
-    return winners.select(batch.columns), {key for (key,) in seen["entered"] + seen["left"]}
+def _keep_winners(table: KeyedTable, winners: DataFrame, path: str) -> set[str | None]:
+    """Store the winners, and return the keys that they enter or leave."""
+    seen = Observation()
+    observed = winners.observe(seen, _homes(table.home()).alias("entered"), F.collect_set("_leaves").alias("left"))
+    observed.drop("_leaves").write.parquet(path)
+    return {key for (key,) in seen.get["entered"] + seen.get["left"]}
 
 
-def _note_path(table: KeyedTable) -> str:
-    return f"{table.path}/_unfinished_merge.json"
+def _apply_winners(table: KeyedTable, stored: DataFrame, winners: str, ids: list[str], keys: list[str | None]) -> None:
+    """Rewrite the partitions of ``keys``. The result is the same whether ``stored`` has them from before or after."""
+    entering = table.spark.read.parquet(table.path + winners)
+    merged = entering.unionByName(stored.join(entering.select(ids), ids, "left_anti"))
+    table.replace(merged, keys, rebalance=len(keys) > FEW_KEYS)
+    storage.write_text(table.spark, f"{table.path}/{_NOTE}", "")
 
 
-def _publish(table: KeyedTable, merged: DataFrame, keys: set[str | None]) -> None:
-    table.replace(merged, keys, rebalance=False)
-    storage.write_text(table.spark, _note_path(table), "")
+def _staging_folders(table: KeyedTable) -> list[str]:
+    """Where Spark has left whole new partitions that it was about to swap in when its process was killed."""
+    names = (name for name in storage.all_names(table.spark, table.path) if name.startswith(".spark-staging-"))
+    return [name for name in names if storage.exists(table.spark, f"{table.path}/{name}/_SUCCESS")]
 
 
 def _finish_interrupted_merge(table: KeyedTable) -> None:
-    if text := storage.read_text(table.spark, _note_path(table)):
-        note = json.loads(text)
-        _publish(table, table.spark.read.parquet(note["staged"]), set(note["keys"]))
+    if not (text := storage.read_text(table.spark, f"{table.path}/{_NOTE}")):
+        return
+    note = json.loads(text)
+    # The partition that was being swapped may be gone from the table, so a staged copy takes precedence.
+    keys, parts, schema = set(note["keys"]), [], table.read([]).schema
+    for name in set(_staging_folders(table)).difference(note.pop("stale")):
+        staged = KeyedTable(table.spark, f"{table.path}/{name}", schema, table.file_format)
+        parts.append(staged.read(keys))
+        folders = staged.stored_folders()
+        keys = {key for key in keys if staged.folder(key) not in folders}
+    _apply_winners(table, stack([table.read(keys), *parts]), **note)

@@ -1,15 +1,17 @@
 """Merging versions into a stored table, and refreshing stored summaries."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from keyloom import KEY, DocumentDataset, PartitionedDataset
 from keyloom.operators.per_key import count_per_key
 from keyloom.operators.refresh import RefreshedSummaries
-from keyloom.operators.upsert import upsert
+from keyloom.operators.upsert import contest, upsert
+from keyloom.sources.keyed_table import KeyedTable
 from keyloom.sources.lookups import small_table
-from tests.helpers import data_files, rows_of
+from tests.helpers import data_files, final_plan, rows_of
 
 
 def merge(table, *rows):
@@ -49,23 +51,63 @@ def test_a_key_that_is_declared_later_causes_no_doubles(table):
     assert rows_of(widened.load().where("id = 1")) == [(1, 8, "b")]
 
 
-def test_a_merge_that_stops_while_publishing_loses_nothing(table, monkeypatch):
+@pytest.mark.parametrize("swapped", ["a", "c"])
+def test_a_merge_that_stops_while_publishing_loses_nothing(table, monkeypatch, swapped):
     replace = table.replace
 
     def stop_halfway(rows, keys, **options):
-        replace(rows.limit(0), ["c"])
+        replace(rows.where(rows[KEY] == swapped), [swapped])
         raise OSError("a stop that is made up for the test")
 
     monkeypatch.setattr(table, "replace", stop_halfway)
     with pytest.raises(OSError):
         merge(table, (3, 6, "a"))
-    assert table.missing_keys() == ["c"]
+    assert table.load().where("id = 3").count() == {"a": 2, "c": 0}[swapped]
 
     restarted = PartitionedDataset(table.spark, table.path, table.keys)
     merge(restarted, (3, 6, "a"))
     assert rows_of(restarted.load()) == [(1, 5, "a"), (2, 5, "b"), (3, 6, "a"), (4, 5, "c")]
 
 
+def test_a_merge_that_is_killed_in_the_middle_of_a_swap_is_finished_from_the_table_alone(table, monkeypatch):
+    replace = table.replace
+
+    def kill_halfway(rows, keys, **options):
+        # A kill that is made up for the test: all is staged, and the old "c" is gone but the new one not in its place.
+        staging = Path(table.path, ".spark-staging-killed")
+        KeyedTable(table.spark, str(staging)).replace(rows)
+        (staging / "_SUCCESS").touch()
+        replace(rows.limit(0), ["c"])
+        raise OSError
+
+    monkeypatch.setattr(table, "replace", kill_halfway)
+    with pytest.raises(OSError):
+        merge(table, (3, 6, "a"))
+    assert table.missing_keys() == ["c"]
+
+    restarted = PartitionedDataset(table.spark, table.path, table.keys)
+    merge(restarted, (2, 6, "b"))
+    assert rows_of(restarted.load()) == [(1, 5, "a"), (2, 6, "b"), (3, 6, "a"), (4, 5, "c")]
+
+
+def test_a_small_batch_shuffles_only_the_stored_rows_of_its_own_ids(table):
+    batch = small_table(table.spark, [(1, 6, "b")], f"id int, version int, {KEY} string")
+    plan = final_plan(contest(table, table.read(), batch, ["id"], "version"))
+    above_the_scan = plan[: plan.index("FileScan")]
+    assert above_the_scan.rindex("LeftSemi") > above_the_scan.rindex("Exchange")
+
+
+def test_repeats_that_arrive_between_ticks_are_counted(spark, tmp_path):
+    def tick(day, keys):
+        rows = small_table(spark, [(key, datetime(2024, 1, 1)) for key in keys], f"{KEY} string, at timestamp_ntz")
+        return summaries.refresh(rows, "at", datetime(2024, 1, day), lambda seen, _: count_per_key(seen))
+
+    summaries = RefreshedSummaries(spark, str(tmp_path))
+    tick(2, "ab")
+    assert tick(3, "aba") == ["a"]
+    assert rows_of(summaries.load()) == [("a", 2, 2, 2), ("b", 1, 1, 1)]
+
+
 def test_ticks_rewrite_changed_keys_only_and_can_be_repeated(spark, tmp_path, monkeypatch):
     arrivals = [("a", datetime(2024, 1, 1)), ("b", datetime(2024, 1, 1)), ("a", datetime(2024, 1, 2))]
     rows = small_table(spark, arrivals, f"{KEY} string, landed_at timestamp_ntz")

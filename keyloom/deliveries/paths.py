@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.keys import KEY, is_under, key_of_path
+from keyloom.operators.joins import every_pair
 from keyloom.operators.key_ranges import gaps
 from keyloom.operators.versions import keep_latest
 from keyloom.plans.declarations import Declarations
-from keyloom.sources.lookups import collect_declared, lookup_table
+from keyloom.sources.lookups import lookup_table
 
 SITE_PARTITION = ["site_id", "dataset_name", KEY]
 
@@ -57,22 +58,26 @@ def resolve_files(files: DataFrame, declarations: Declarations) -> DataFrame:
     return keep_latest(candidates, SITE_PARTITION, precedence())
 
 
+def resolve_bodies(files: DataFrame, declarations: Declarations) -> DataFrame:
+    """``resolve_files`` for files with distinct ids. Only the files that are chosen then fetch their ``body``."""
+    chosen = resolve_files(files.select("site_id", "dataset_name", "file_path", "file_id"), declarations)
+    return files.select("file_id", "body").join(chosen, "file_id")
+
+
 def _positions_present(files: DataFrame, declarations: Declarations) -> DataFrame:
     """For every site and every dataset delivered anywhere: its ``keys``, and the sorted ``positions`` with a file."""
-    names = [row.dataset_name for row in collect_declared(files.select("dataset_name").distinct())]
-    keys = ((name, declarations.keys(name)) for name in names)
+    in_order = F.sort_array(F.collect_list(F.struct("key_no", KEY)))[KEY]
+    keys = declarations.table("declared_keys").groupBy("dataset_name").agg(in_order.alias("keys"))
+    datasets = files.select("dataset_name").distinct().join(keys, "dataset_name", "left")
     present = (
         resolve_files(files.select("site_id", "dataset_name", "file_path", "file_id"), declarations)
         .groupBy("site_id", "dataset_name")
         .agg(F.sort_array(F.collect_list("key_position")).alias("positions"))
     )
     return (
-        files.select("site_id")
-        .distinct()
-        .withColumn("dataset_name", F.explode(F.lit(names).cast("array<string>")))
+        every_pair(files.select("site_id").distinct(), datasets)
         .join(present, ["site_id", "dataset_name"], "left")
-        .withColumn("positions", F.coalesce("positions", F.array()))
-        .join(lookup_table(files.sparkSession, keys, "dataset_name string, keys array<string>"), "dataset_name")
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("keys", "positions")})
     )
 
 

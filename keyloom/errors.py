@@ -35,10 +35,6 @@ class UnmappedKeyError(KeyloomError, ValueError):
     """Rows are routed whose key has no downstream key."""
 
 
-class PartitionTooLargeError(KeyloomError, ValueError):
-    """A partition is too large to be handed to a single task."""
-
-
 class ParameterError(KeyloomError, ValueError):
     """A launch sets a parameter to a value of the wrong type or range."""
 

@@ -32,6 +32,10 @@ def _clean_each_partition(raw: DataFrame) -> DataFrame:
     return typed_companies(raw, within=[KEY]).select(KEY, *COMPANY_COLUMNS)
 
 
+def _cleaning(name: str, source: str, outputs: list[str]) -> Step:
+    return Step(name, _clean_each_partition, [source], outputs, on_unmapped="drop")
+
+
 def region_key() -> Column:
     """The name of the regional file that a company belongs in."""
     return F.concat(F.lit("region_"), "region_code", F.lit(".csv"))
@@ -59,7 +63,7 @@ def preprocess_company_files(workspace: Workspace, namespace: str = "price_predi
     ready = f"{namespace}.companies_ready"
     flow = Flow(
         [
-            Step(f"{namespace}.preprocess_companies", _clean_each_partition, ["companies"], [cleaned, ready]),
+            _cleaning(f"{namespace}.preprocess_companies", "companies", [cleaned, ready]),
             Step(f"{namespace}.collect_companies", pass_on, [cleaned, ready], [collected]),
         ]
     )
@@ -76,7 +80,7 @@ def preprocess_company_files(workspace: Workspace, namespace: str = "price_predi
 @entry_point
 def process_regions(workspace: Workspace, keys: Sequence[str] | None = None) -> DataFrame:
     """Clean the given regional files, or all of them, each into the output file of the same name."""
-    flow = Flow([Step("process_region", _clean_each_partition, ["companies_by_region"], ["processed_companies"])])
+    flow = Flow([_cleaning("process_region", "companies_by_region", ["processed_companies"])])
     datasets = {
         "companies_by_region": _raw_files(workspace, "companies_by_region"),
         "processed_companies": workspace.partitioned("processed_companies", file_format=CSV),

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from typing import Any
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,7 +128,7 @@ def _own_datasets(workspace: Workspace) -> dict[str, Dataset]:
 
     def flights(name: str) -> DataFrame:
         files = workspace.table("landed_files").where(F.col("dataset_name") == name)
-        lines = flight_lines(paths.resolve_files(files, workspace.declarations))
+        lines = flight_lines(paths.resolve_bodies(files, workspace.declarations))
         return lines.where(bodies.is_record()).select("site_id", KEY, *FLIGHT_COLUMNS)
 
     return {
@@ -148,13 +148,15 @@ def run_configured(
     retries: int = 1,
     run_id: int | None = None,
     all_targets: bool = True,
+    on_unmapped: Literal["error", "drop"] = "error",
     **selection: Sequence[str],
 ) -> DataFrame:
     """Run configured steps, chosen by ``flows``, ``tags``, ``names``, ``namespaces`` or their start and end points.
 
-    Returns what the run has materialized, with a row for each step, dataset and key.
+    Returns what the run has materialized, with a row for each step, dataset and key. Rows whose key has no target fail
+    their step, unless ``on_unmapped`` lets it drop them and log how many they are.
     """
-    flow = configured_flow(workspace.declarations, step_functions(workspace), **selection)
+    flow = configured_flow(workspace.declarations, step_functions(workspace), on_unmapped=on_unmapped, **selection)
     catalog = configured_catalog(
         workspace.spark, workspace.declarations, flow, workspace.root, _own_datasets(workspace), all_targets=all_targets
     )
@@ -167,4 +169,5 @@ def run_configured(
 def configured_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all that the zone report needs: a scatter, a merge of keys, a gate, a gather and a sink."""
     workspace = Workspace.scratch(spark, data_dir)
-    return run_configured(workspace, flows=["market_routing", "zone_reporting"], to_outputs=["report_sent"])
+    flows = ["market_routing", "zone_reporting"]
+    return run_configured(workspace, on_unmapped="drop", flows=flows, to_outputs=["report_sent"])

@@ -61,19 +61,23 @@ def file_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return bodies.check_headers(Inputs(spark, data_dir).table("landed_files"), FLIGHT_COLUMNS)
 
 
-def _records_or_set_aside(workspace: Workspace, files: DataFrame) -> DataFrame:
-    """The lines of each key's file. A malformed one keeps its text and loses its key, so that it is set aside."""
-    chosen = paths.resolve_files(files, workspace.declarations).select(*SITE_PARTITION, "file_id", "body")
-    lines = flight_lines(chosen).where(F.col("line_no") > 1)
+def records_or_set_aside(files: DataFrame) -> DataFrame:
+    """The lines of keyed files. A malformed one keeps its text and loses its key, so that it is set aside."""
+    lines = flight_lines(files).where(F.col("line_no") > 1)
     sorted_out = {KEY: F.when(is_record(), F.col(KEY)), "line": F.when(~is_record(), F.col("line"))}
     return lines.withColumns(sorted_out).drop("line_kind")
 
 
+def _chosen_lines(workspace: Workspace, files: DataFrame) -> DataFrame:
+    chosen = paths.resolve_bodies(files, workspace.declarations)
+    return records_or_set_aside(chosen.select(*SITE_PARTITION, "file_id", "body"))
+
+
 @entry_point
 def load_flights(workspace: Workspace) -> KeyedTable:
     """Store the typed records of every available key's file, and set the lines of the wrong width aside."""
     flights = workspace.open_keyed("flight_records")
-    flights.overwrite(_records_or_set_aside(workspace, workspace.table("landed_files")))
+    flights.overwrite(_chosen_lines(workspace, workspace.table("landed_files")))
     return flights
 
 
@@ -167,9 +171,9 @@ def weekly_totals(flights: DataFrame, to_weeks: KeyMapping) -> DataFrame:
 def roll_up_flights(workspace: Workspace) -> DataFrame:
     """Store the daily files' records by day, with malformed lines set aside, and their totals by week."""
     days = workspace.partitioned("clean_flights", keys_of="daily_flights")
-    days.replace(_records_or_set_aside(workspace, _daily_files(workspace)), [*days.keys, None])
+    days.replace(_chosen_lines(workspace, _daily_files(workspace)), [*days.keys, None])
     weeks = workspace.partitioned("weekly_flights")
-    entries = workspace.declarations.mapping_entries.get(("clean_flights", "weekly_flights"))
+    entries = workspace.declarations.entries_between("clean_flights", "weekly_flights")
     weeks.rebuild(weekly_totals(days.load(), KeyMapping.between(days.keys, weeks.keys, entries).first_only()))
     return weeks.load()
 

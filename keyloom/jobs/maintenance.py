@@ -81,7 +81,7 @@ def backfill_days(workspace: Workspace, first: str, last: str) -> tuple[str, ...
     """Rebuild the stored days from ``first`` to ``last`` from the source, and return their keys."""
     days = workspace.partitioned("reviews_by_day")
     keys = days.key_range(first, last)
-    days.rebuild(reviews.by_day(workspace).where(has_key(keys) & within_days("reviewed_at", keys)), keys)
+    days.rebuild(reviews.under_keys(workspace, "reviews_by_day", keys), keys)
     return keys
 
 

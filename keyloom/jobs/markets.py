@@ -1,22 +1,28 @@
 """Analyses of the reviews, market by market and across markets."""
 
+import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyloom.functions.keys import KEY
+from keyloom.functions.keys import KEY, UPSTREAM_KEY
 from keyloom.functions.measures import total
 from keyloom.jobs import reviews
+from keyloom.jobs.maintenance import store_markets
 from keyloom.jobs.preparation import newest_exports
 from keyloom.operators.joins import align
 from keyloom.operators.medians import with_median_and_spread
-from keyloom.operators.per_key import top_per_key
+from keyloom.operators.per_key import top_per_key, transform_each_key
 from keyloom.operators.versions import keep_latest
+from keyloom.plans.catalog import Catalog
+from keyloom.plans.flow import Flow, Step
 from keyloom.sources.lookups import lookup_table
 from keyloom.sources.scratch import materialize
 from keyloom.workspace import Inputs, Workspace, entry_point
 
+LOGGER = logging.getLogger(__name__)
+
 
 def _fares(inputs: Inputs) -> DataFrame:
     return reviews.by_market(inputs).select(KEY, "review_id", "revision", "shuttle_id", "fare_cents")
@@ -47,14 +53,57 @@ def score_fares(partitions: DataFrame) -> DataFrame:
 
 
 def per_partition_function(
-    spark: SparkSession, data_dir: str, function: Callable[[DataFrame], DataFrame] = score_fares
+    spark: SparkSession,
+    data_dir: str,
+    function: Callable[[DataFrame], DataFrame] | None = None,
+    *,
+    all_keys_at_once: Callable[[DataFrame], DataFrame] = score_fares,
 ) -> DataFrame:
-    """Apply a function that needs whole partitions to the reviews by market; by default, score their fares.
+    """Apply a function that needs a whole partition to each market's reviews; by default, score their fares.
+
+    ``function`` is called for each market with a plain, distributed table of its rows, and its result is labelled with
+    the market. A function that keeps the markets apart itself, by ``partition_key``, can be given as
+    ``all_keys_at_once`` instead, which saves storing the reviews by market.
+    """
+    if function is None:
+        return all_keys_at_once(reviews.by_market(Inputs(spark, data_dir)))
+    return transform_each_key(store_markets(Workspace.scratch(spark, data_dir)), function)
+
+
+def review_calendar(rows: DataFrame) -> DataFrame:
+    """For one plain table of reviews: the current ones per day, their running count, and each day's share of all."""
+    dated = reviews.current(rows.select("review_id", "revision", "reviewed_at")).dropna(subset=["reviewed_at"])
+    days = dated.groupBy(F.to_date("reviewed_at").alias("review_day")).agg(F.count("*").alias("review_count"))
+    # There is a row for each day at most, so these windows are small however many reviews there are.
+    so_far = Window.orderBy("review_day")
+    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    share = F.col("review_count") / F.sum("review_count").over(overall)
+    return days.withColumns({"running_count": F.sum("review_count").over(so_far), "share": share})
+
+
+@entry_point
+def run_on_each_market(workspace: Workspace, step: Callable[[DataFrame], DataFrame] = review_calendar) -> DataFrame:
+    """Run a step that knows nothing of keys on each stored market, and store its results under the markets' zones.
 
-    The function gets all partitions as one DataFrame and keeps them apart by ``partition_key``, so that none has to
-    fit in a task. ``keyloom.operators.per_key`` adapts functions that are written for a single partition.
+    The results of a zone's markets lie side by side, each with its ``upstream_key``. Markets without a zone are
+    reported, and not run.
     """
-    return function(reviews.by_market(Inputs(spark, data_dir)))
+    source, target = "reviews_by_market", "market_results_by_zone"
+    mapping = workspace.declarations.mapping(source, "reviews_by_zone").first_only()
+    if mapping.unmapped:
+        LOGGER.warning("the markets %s have no zone, and are left out", mapping.unmapped)
+    datasets = {source: workspace.partitioned(source), target: workspace.partitioned(target, "reviews_by_zone")}
+    flow = Flow([Step("each_market", lambda rows: step(rows.drop("market")), [source], [target], per_key=True)])
+    catalog = Catalog(datasets, {(source, target): mapping})
+    return workspace.launch("each_market", flow, catalog, keys={source: mapping.mapped}).load(target)
+
+
+def keyless_step_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's calendar of reviews, made by a step that never sees a key, as stored under the market's zone."""
+    workspace = Workspace.scratch(spark, data_dir)
+    store_markets(workspace)
+    calendars = run_on_each_market(workspace)
+    return calendars.select(UPSTREAM_KEY, "review_day", KEY, "review_count", "running_count", "share")
 
 
 @entry_point

@@ -1,7 +1,7 @@
 """What ``markets`` returns, as DuckDB SQL."""
 
 from keyloom.jobs.preparation_sql import newest
-from keyloom.jobs.reviews_sql import FARE_TOTAL, IS_NEWEST_REVISION, REVIEWS_BY_MARKET, keys_of
+from keyloom.jobs.reviews_sql import FARE_TOTAL, IS_NEWEST_REVISION, REVIEWS_BY_MARKET, first_target, keys_of
 
 BEST_EARNING_SHUTTLES = f"""
 SELECT partition_key,
@@ -51,3 +51,16 @@ FULL JOIN (
     WHERE shuttle_id IS NOT NULL GROUP BY 1, 2
 ) USING (partition_key, shuttle_id)
 """
+
+REVIEW_CALENDARS = f"""
+WITH kept AS (
+    SELECT market, reviewed_at FROM {REVIEWS_BY_MARKET}
+    QUALIFY row_number() OVER (PARTITION BY market, review_id ORDER BY revision DESC) = 1),
+days AS (
+    SELECT market AS upstream_key, reviewed_at::DATE AS review_day, count(*) AS review_count
+    FROM kept WHERE reviewed_at IS NOT NULL GROUP BY 1, 2)
+SELECT upstream_key, review_day, target AS partition_key, review_count,
+       sum(review_count) OVER (PARTITION BY upstream_key ORDER BY review_day)::BIGINT AS running_count,
+       review_count / sum(review_count) OVER (PARTITION BY upstream_key) AS share
+FROM days JOIN {first_target("reviews_by_market", "reviews_by_zone")} USING (upstream_key)
+"""

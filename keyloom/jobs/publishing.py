@@ -43,7 +43,7 @@ def publish_fleet(workspace: Workspace) -> DataFrame:
     datasets[source] = _scatter_by_market(workspace, "shuttles", unmapped)
     flow = Flow(
         [
-            Step("copy_market", pass_on, [source], [copy], row_by_row=True),
+            Step("copy_market", pass_on, [source], [copy], on_unmapped="drop", row_by_row=True),
             Step("gather_markets", pass_on, [source], [gathered]),
         ]
     )
@@ -61,7 +61,7 @@ def recode_markets(workspace: Workspace) -> DataFrame:
     source, coded = "reviews_by_market", "reviews_by_code"
     mapping = workspace.declarations.mapping(source, coded).first_only()
     datasets = {source: _scatter_by_market(workspace, "reviews", mapping.unmapped), coded: workspace.partitioned(coded)}
-    flow = Flow([Step("recode_market", pass_on, [source], [coded], row_by_row=True)])
+    flow = Flow([Step("recode_market", pass_on, [source], [coded], on_unmapped="drop", row_by_row=True)])
     return workspace.launch("static_mapped", flow, Catalog(datasets, {(source, coded): mapping})).load(coded)
 
 
@@ -130,7 +130,7 @@ def declared_key_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store reviews under every market that occurs, then read the declared markets only, with their positions."""
     workspace = Workspace.scratch(spark, data_dir)
     with_market = workspace.table("reviews").where(F.col("market") != "")
-    workspace.open_keyed("reviews_by_market").replace(keyed(with_market, "market"))
+    workspace.open_keyed("reviews_by_market").overwrite(keyed(with_market, "market"))
 
     markets = workspace.partitioned("reviews_by_market", schema=reviews.KEYED_SCHEMA)
     positions = lookup_table(spark, enumerate(markets.keys, 1), f"key_position int, {KEY} string")
@@ -141,7 +141,8 @@ def declared_key_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_guest_reviews(workspace: Workspace, run_id: int | None = None, until: str | None = None) -> None:
     """Copy each market's reviews that landed before ``until`` to two outputs, logging every partition written.
 
-    A launch with the id of a run that has finished does nothing, so a retry never logs a partition twice.
+    A market without such reviews does not run, and keeps what it has. A launch with the id of a run that has finished
+    does nothing, so a retry never logs a partition twice.
     """
     source, declarations = "reviews_by_market", workspace.declarations
     rows = reviews.by_market(workspace)
@@ -154,8 +155,9 @@ def publish_guest_reviews(workspace: Workspace, run_id: int | None = None, until
         {source: KeyedView(lambda: seen, declarations.keys(source)), **outputs},
         {(source, "guest.reviews_by_code"): declarations.mapping(source, "reviews_by_code").first_only()},
     )
-    flow = Flow([Step("guest.publish_market", lambda rows: (rows, rows), [source], list(outputs))])
-    workspace.launch("guest_reviews", flow, catalog, {"until": until}, run_id)
+    flow = Flow([Step("guest.publish_market", lambda rows: (rows, rows), [source], list(outputs), on_unmapped="drop")])
+    with_rows = {source: catalog[source].available_keys()}
+    workspace.launch("guest_reviews", flow, catalog, {"until": until}, run_id, keys=with_rows)
 
 
 def materialization_log(spark: SparkSession, data_dir: str) -> DataFrame:

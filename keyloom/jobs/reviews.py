@@ -1,11 +1,13 @@
 """The views of the reviews table, and the rules for it, that several jobs share."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.keys import KEY
+from keyloom.errors import DeclarationError
+from keyloom.functions.keys import KEY, has_key, within_days
 from keyloom.functions.measures import total
 from keyloom.operators.checks import Rule
 from keyloom.operators.per_key import keyed_by_period
@@ -44,6 +46,15 @@ def by_month(inputs: Inputs) -> DataFrame:
     return keyed_by_period(inputs.table("reviews"), "reviewed_at", "month", months)
 
 
+def under_keys(inputs: Inputs, dataset: str, keys: Sequence[str]) -> DataFrame:
+    """The reviews under some keys of the dataset by day, by month or by market."""
+    views = {"reviews_by_day": by_day, "reviews_by_month": by_month, "reviews_by_market": by_market}
+    if dataset not in views:
+        raise DeclarationError(f"only {list(views)} can be filled from the reviews, not {dataset!r}")
+    rows = views[dataset](inputs).where(has_key(keys))
+    return rows.where(within_days("reviewed_at", keys)) if dataset == "reviews_by_day" else rows
+
+
 def moment(text: str) -> Column:
     """A time such as ``2024-03-01 02:30``, without a zone like the tables' own."""
     return F.lit(text).cast("timestamp_ntz")

@@ -97,9 +97,8 @@ def summarise_levels(workspace: Workspace) -> dict[str, DataFrame]:
         if below:
             mapping = workspace.declarations.mapping(below, name).first_only()
             summaries = route(levels[below], mapping, on_unmapped="drop").groupBy(KEY).agg(*sums)
-        # With one row per key, a level is one small table; a folder for each key would only multiply files.
-        stored = workspace.file(f"summaries.{name}")
-        stored.save(summaries)
+        stored = workspace.partitioned(f"summaries.{name}", keys_of=name)
+        stored.rebuild(summaries, rebalance=False)
         levels[name] = stored.load()
     return levels
 
@@ -120,7 +119,8 @@ def roll_days(workspace: Workspace) -> dict[str, DataFrame]:
         {source: KeyedView(lambda: reviews.by_day(workspace), declarations.keys(source)), **outputs},
         {(source, name): declarations.mapping(source, name).first_only() for name in PERIODS},
     )
-    workspace.launch("roll_days", Flow([Step("roll_days", lambda rows: (rows, rows), [source], PERIODS)]), catalog)
+    flow = Flow([Step("roll_days", lambda rows: (rows, rows), [source], PERIODS, on_unmapped="drop")])
+    workspace.launch("roll_days", flow, catalog)
     return {name: output.load() for name, output in outputs.items()}
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.keys import KEY
 from keyloom.models.regression import accuracy
-from keyloom.sources.lookups import collect_declared, lookup_table
 
 
 def fit_lines(train_rows: DataFrame, target: str, feature: str) -> DataFrame:
@@ -20,9 +19,7 @@ def fit_lines(train_rows: DataFrame, target: str, feature: str) -> DataFrame:
 
 
 def evaluate_lines(test_rows: DataFrame, lines: DataFrame, target: str, feature: str) -> DataFrame:
-    """``test_rows``, ``rmse`` and ``r2`` for each key, by that key's own line."""
+    """``test_rows``, ``rmse`` and ``r2`` for each key, by its own line among the stored ``lines``."""
     prediction = F.col("intercept") + F.col("slope") * F.col(feature)
-    fitted = collect_declared(lines.select(KEY, "slope", "intercept"))
-    columns = f"{KEY} string, slope double, intercept double"
-    scored = test_rows.join(lookup_table(test_rows.sparkSession, fitted, columns), KEY, "left")
+    scored = test_rows.join(lines.select(KEY, "slope", "intercept"), KEY, "left")
     return scored.groupBy(KEY).agg(F.count("*").alias("test_rows"), *accuracy(target, prediction))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from keyloom.functions.keys import KEY
 from keyloom.monitoring.events import materializations, step_events
 from keyloom.operators.graphs import shortest_hops
+from keyloom.operators.joins import attach
 from keyloom.plans.declarations import Declarations
 from keyloom.plans.reach import hops_from, neighbours
+from keyloom.shipping import ship_library
 from keyloom.sources.lookups import lookup_table
 from keyloom.sources.scratch import materialize
 
@@ -16,12 +18,14 @@ from keyloom.sources.scratch import materialize
 def dataset_lineage(events: DataFrame, declarations: Declarations) -> DataFrame:
     """At each site, every dataset that another feeds through steps that succeeded there, and in how many ``hops``.
 
-    The log is reduced to the set of configured steps that succeeded at each site. That set is bounded by the
-    configuration, so each site's graph is then searched in the task that holds it, with no further shuffle.
+    The log is reduced to the set of configured steps that succeeded at each site. Such a set is bounded by the
+    configuration and shared by many sites, so each distinct one is searched once, and joined back to its sites.
     """
+    ship_library(events.sparkSession)
     links = neighbours((step, (source, target)) for step, source, target in declarations.links())
     succeeded = step_events(events, "step_success").where(F.col("step_name").isin(list(links)))
     sites = succeeded.select("site_id", "step_name").distinct().groupBy("site_id")
+    sites = materialize(sites.agg(F.sort_array(F.collect_list("step_name")).alias("steps")))
     chain = pa.struct({"upstream_dataset": pa.string(), "downstream_dataset": pa.string(), "hops": pa.int32()})
 
     def chains_of(step_names):
@@ -32,33 +36,26 @@ def dataset_lineage(events: DataFrame, declarations: Declarations) -> DataFrame:
     def chains(step_sets: pa.Array) -> pa.Array:
         return pa.array(map(chains_of, step_sets.to_pylist()), pa.list_(chain), size=len(step_sets))
 
-    return sites.agg(F.collect_list("step_name").alias("steps")).select("site_id", F.inline(chains("steps")))
-
-
-def _dataset_pairs(declarations: Declarations) -> list[tuple[str, str]]:
-    return list(dict.fromkeys((source, target) for _, source, target in declarations.links()))
+    searched = sites.select("steps").distinct().select("steps", F.inline_outer(chains("steps")))
+    return attach(sites, searched.where("hops IS NOT NULL"), ["steps"]).drop("steps")
 
 
 def impact(changes: DataFrame, dataset: str, declarations: Declarations) -> DataFrame:
     """Every declared partition to rebuild after ``changes``, which has a ``row_count`` per changed key of ``dataset``.
 
-    Where a key leads depends on the configuration alone, so it is worked out once and joined to the changes.
+    The search starts from the changed keys alone, and follows the configured links by joins.
     """
-    feeds = neighbours(
+    partition = f"struct<dataset_name: string, {KEY}: string>"
+    feeds = (
         ((source, key), (target, target_key))
-        for source, target in _dataset_pairs(declarations)
+        for source, target in declarations.dataset_pairs()
         for key, target_key in declarations.mapping(source, target).pairs
     )
-    reached = (
-        (origin, *partition, hops)
-        for origin in declarations.keys(dataset)
-        for partition, hops in hops_from([(dataset, origin)], feeds).items()
-    )
-    paths = lookup_table(changes.sparkSession, reached, f"origin string, dataset_name string, {KEY} string, hops int")
+    links = lookup_table(changes.sparkSession, feeds, f"node {partition}, next_node {partition}")
+    origins = changes.select(F.struct(F.lit(dataset).alias("dataset_name"), KEY).alias("node"), KEY, "row_count")
     return (
-        changes.withColumnRenamed(KEY, "origin")
-        .join(paths, "origin")
-        .groupBy("dataset_name", KEY)
+        shortest_hops(origins, links)
+        .groupBy("node.dataset_name", f"node.{KEY}")
         .agg(F.min("hops").alias("hops"), F.count("*").alias("origin_count"), F.sum("row_count").alias("row_count"))
     )
 
@@ -88,8 +85,8 @@ def stale(events: DataFrame, declarations: Declarations) -> DataFrame:
 def _with_targets(nodes: DataFrame, declarations: Declarations) -> DataFrame:
     """Each ``node`` with the site, dataset and key of every partition that it would feed."""
     kept, mapped = [], []
-    for source, target in _dataset_pairs(declarations):
-        entries = declarations.mapping_entries.get((source, target))
+    for source, target in declarations.dataset_pairs():
+        entries = declarations.entries_between(source, target)
         if entries is None:
             kept.append((source, target))
         else:

@@ -13,20 +13,21 @@ from keyloom.sources.scratch import ScratchFolder
 def shortest_hops(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Every ``node`` that can be reached from ``starts``, with the least number of ``hops``; 0 for the starts.
 
-    ``links`` has ``node`` and ``next_node``; it is read in every pass and should be a stored table. The search goes
-    breadth first and visits nothing twice, so it also ends on cycles.
+    ``links`` has ``node`` and ``next_node``; it is read in every pass and should be a stored table. Further columns of
+    ``starts`` name separate searches, and are kept. A search goes breadth first and visits nothing twice, so it also
+    ends on cycles.
     """
     scratch = ScratchFolder(starts.sparkSession, "hops")
     levels, reached = [], starts
     while True:
         hops = len(levels)
         visits = stack([*levels, reached.withColumn("hops", F.lit(hops))])
-        first_visits = visits.groupBy("node").agg(F.min("hops").alias("hops")).where(F.col("hops") == hops)
+        first_visits = visits.groupBy(starts.columns).agg(F.min("hops").alias("hops")).where(F.col("hops") == hops)
         level, measured = scratch.keep(first_visits, size=F.count("*"))
         levels.append(level)
         if not measured["size"]:
             return stack(levels)
-        reached = level.join(links, "node").select(F.col("next_node").alias("node"))
+        reached = level.join(links, "node").withColumn("node", F.col("next_node")).select(starts.columns)
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def salted_join(
 
 
 def attach(rows: DataFrame, side: DataFrame, on: Sequence[str], how: Literal["inner", "left"] = "inner") -> DataFrame:
-    """Give each row the columns of its one match in ``side``, however many rows share that match.
+    """Give each row the columns of its matches in ``side``, however many rows share them.
 
     A null in ``on`` matches a null. ``side`` may be of any size: Spark broadcasts it only if it measures it to be
     small, and otherwise splits the hot values of ``rows`` over many tasks. It can only split them if both inputs
@@ -65,6 +65,18 @@ def attach(rows: DataFrame, side: DataFrame, on: Sequence[str], how: Literal["in
     return rows.select("*", packed).join(side.select("*", packed).drop(*on), "_match", how).drop("_match")
 
 
+def every_pair(rows: DataFrame, side: DataFrame) -> DataFrame:
+    """Each row with each row of ``side``, where that whole grid is the result wanted.
+
+    The rows are dealt into as many blocks as there are shuffle partitions, and ``side`` is repeated for each block. So
+    the grid is spread evenly, and neither input has to fit anywhere.
+    """
+    blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("_block", F.pmod(F.hash(*rows.columns), F.lit(blocks)))
+    repeated = side.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return dealt.join(repeated, "_block").drop("_block")
+
+
 def align(left: DataFrame, right: DataFrame, on: Sequence[str], labels: tuple[str, str]) -> DataFrame:
     """Match two keyed inputs within each key, keeping the rows that only one of them has.
 

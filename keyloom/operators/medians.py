@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.keys import KEY
-from keyloom.sources.lookups import collect_declared, lookup_table
-from keyloom.sources.scratch import ScratchFolder
+from keyloom.sources.scratch import ScratchFolder, materialize
 
 # Halves of 32-bit integers fall into at most 2**17 bands of this width, each with at most 2**17 distinct values.
 _BAND_WIDTH = 2**16
@@ -17,7 +16,7 @@ def _ranked(weights: DataFrame, within: list[str], order: str, start: Column) ->
 
 
 def _medians(histogram: DataFrame, name: str) -> DataFrame:
-    """Find the band that holds each key's middle, then the middle within it; return a row per key, to join with."""
+    """Find the band that holds each key's middle, then the middle within it; store a row per key, to join with."""
     holds_middle = F.col("size").between(2 * F.col("below"), 2 * (F.col("below") + F.col("weight")))
     banded = histogram.withColumn("band", F.floor(F.col("value") / _BAND_WIDTH))
     bands = (
@@ -27,8 +26,8 @@ def _medians(histogram: DataFrame, name: str) -> DataFrame:
     )
     middle_bands = _ranked(bands, [KEY], "band", F.lit(0)).where(holds_middle).drop("weight")
     middles = _ranked(banded.join(middle_bands, [KEY, "band"]), [KEY, "band"], "value", F.col("below"))
-    medians = middles.where(holds_middle).groupBy(KEY).agg((F.min("value") + F.max("value")) / 2)
-    return lookup_table(histogram.sparkSession, collect_declared(medians), f"{KEY} string, {name} double")
+    median = (F.min("value") + F.max("value")) / 2
+    return materialize(middles.where(holds_middle).groupBy(KEY).agg(median.alias(name)))
 
 
 def with_median_and_spread(rows: DataFrame, column: str) -> DataFrame:

@@ -1,17 +1,18 @@
 """Treat every partition on its own, in one Spark job for all keys."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Literal
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from keyloom.errors import PartitionTooLargeError
-from keyloom.functions.keys import KEY, day_key, has_key, month_key
+from keyloom.functions.keys import KEY, UPSTREAM_KEY, day_key, has_key, month_key
 from keyloom.sources.lookups import key_table, lookup_table
+from keyloom.sources.partitioned import DeclaredKeys
+from keyloom.sources.scratch import materialize
+
+KEYS_PER_PLAN = 64
 
 
 def keyed(rows: DataFrame, key: Column | str, keys: Iterable[str] | None = None) -> DataFrame:
@@ -54,32 +55,25 @@ def top_per_key(rows: DataFrame, order: Sequence[Column], size: int) -> DataFram
     return rows.withColumn("place", place).where(F.col("place") <= size)
 
 
-def transform_each_key(rows: DataFrame, keys: Sequence[str], function: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Call a DataFrame function that knows nothing of keys once for each of ``keys``.
+def without_keys(partition: DataFrame) -> DataFrame:
+    """One partition as a plain table, for a function that knows nothing of keys."""
+    return partition.drop(KEY, UPSTREAM_KEY)
 
-    Every partition stays distributed, so it may be of any size. The plan has one branch per key; beyond a few
-    hundred keys, write the function to group by ``partition_key`` instead.
-    """
 
-    def transformed(key: str | None) -> DataFrame:
-        label = F.lit(key).cast("string")
-        return function(rows.where(F.col(KEY) == label).drop(KEY)).withColumn(KEY, label)
+def stack_by_key(results: Mapping[str | None, DataFrame]) -> DataFrame:
+    """The results of single partitions as one keyed table. That of the key ``None`` only lends its columns.
 
-    return stack(map(transformed, keys)) if keys else transformed(None).limit(0)
+    The plan has a branch for each key. So that it stays short however many there are, they are computed in groups.
+    """
+    labelled = [rows.withColumn(KEY, F.lit(key).cast("string")) for key, rows in results.items()]
+    groups = [stack(labelled[start : start + KEYS_PER_PLAN]) for start in range(0, len(labelled), KEYS_PER_PLAN)]
+    return stack(groups if len(groups) == 1 else map(materialize, groups)).where(F.col(KEY).isNotNull())
 
 
-def apply_pandas_per_key(
-    rows: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], columns: str, *, max_rows: int = 2_000_000
-) -> DataFrame:
-    """Call a pandas function on each partition; ``columns`` is the DDL of what it returns.
+def transform_each_key(dataset: DeclaredKeys, function: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Call a function from one plain table to another for each available key, and label its results.
 
-    A partition must fit in one task for this, so sizes are checked first and any above ``max_rows`` is refused.
-    ``transform_each_key`` has no such bound.
+    Every partition stays distributed, so it may be of any size. If the dataset is stored by key, each is read once.
     """
-    if large := count_per_key(rows).where(F.col("row_count") > max_rows).first():
-        raise PartitionTooLargeError(f"{large[KEY]!r} has {large.row_count} rows, and one task may take {max_rows}")
-
-    def with_key(key, partition):
-        return function(partition.drop(columns=KEY)).assign(**{KEY: key[0]})
-
-    return rows.groupBy(KEY).applyInPandas(with_key, StructType.fromDDL(columns).add(KEY, "string"))
+    partitions = {key: dataset.load([key]) for key in dataset.available_keys()} or {None: dataset.load([])}
+    return stack_by_key({key: function(without_keys(rows)) for key, rows in partitions.items()})

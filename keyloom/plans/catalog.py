@@ -36,6 +36,10 @@ class Catalog:
         given = self._mappings.get((upstream, downstream))
         return given or KeyMapping.between(self[upstream].keys, self[downstream].keys)
 
+    def has_mapping(self, upstream: str, downstream: str) -> bool:
+        """Whether a mapping is given for a pair of datasets."""
+        return (upstream, downstream) in self._mappings
+
     def is_partitioned(self, name: str) -> bool:
         """Whether a dataset has declared keys."""
         return isinstance(self._datasets.get(name), DeclaredKeys)

@@ -1,7 +1,7 @@
 """Build a flow and its catalog from the configuration tables, given a function for each step."""
 
 from collections.abc import Callable, Collection, Mapping
-from typing import Any
+from typing import Any, Literal
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +10,7 @@ from keyloom.plans.catalog import Catalog
 from keyloom.plans.declarations import Declarations
 from keyloom.plans.flow import Flow, Step
 from keyloom.sources.datasets import Dataset, FileDataset, MemoryDataset, Signal
+from keyloom.sources.flat_files import FlatFileDataset
 from keyloom.sources.partitioned import PartitionedDataset
 
 
@@ -17,6 +18,7 @@ def configured_flow(
     declarations: Declarations,
     functions: Mapping[str, Callable[..., Any]],
     flows: Collection[str] | None = None,
+    on_unmapped: Literal["error", "drop"] = "error",
     **selection: Collection[str] | None,
 ) -> Flow:
     """The configured steps of the given ``flows``, narrowed as by ``Flow.select``, with their ``functions`` by name."""
@@ -26,6 +28,7 @@ def configured_flow(
             functions.get(row.step_name),
             *([name for name in names if name is not None] for names in (row.inputs, row.outputs, row.tags)),
             flow_name=row.flow_name,
+            on_unmapped=on_unmapped,
         )
         for row in declarations.steps
         if flows is None or row.flow_name in flows
@@ -47,11 +50,15 @@ def configured_catalog(
 ) -> Catalog:
     """The datasets of a flow, stored below ``root``; those ``given`` take the place of their catalog entries.
 
-    Partitioned datasets set rows with undeclared keys aside. A key that is mapped to several reaches them all, or
+    A partitioned dataset that has a file name suffix, or that no step writes, is a folder of CSV entries named by
+    their keys. The others set rows with undeclared keys aside. A key that is mapped to several reaches them all, or
     without ``all_targets`` only the first.
     """
 
-    def dataset(name: str, kind: str, base_path: str | None) -> Dataset:
+    def is_written(name: str) -> bool:
+        return any(name in step.outputs for step in declarations.steps)
+
+    def dataset(name: str, kind: str, base_path: str | None, suffix: str | None) -> Dataset:
         folders = (base_path or name).strip("/").split("/")
         if {"", ".", ".."}.intersection(folders):
             raise DeclarationError(f"{name} needs a folder of its own below the root, not {base_path!r}")
@@ -59,6 +66,8 @@ def configured_catalog(
         match kind:
             case "file":
                 return FileDataset(spark, path)
+            case "partitioned" if suffix or not is_written(name):
+                return FlatFileDataset(spark, path, declarations.keys(name), suffix=suffix or "")
             case "partitioned":
                 return PartitionedDataset(spark, path, declarations.keys(name), on_undeclared="set_aside")
             case "memory":
@@ -68,8 +77,9 @@ def configured_catalog(
         raise DeclarationError(f"{name} is of the unknown kind {kind!r}")
 
     entries = (declarations.entries[name] for name in flow.datasets if name in declarations.entries)
-    datasets = {row.dataset_name: dataset(row.dataset_name, row.dataset_kind, row.base_path) for row in entries}
-    mappings = {pair: declarations.mapping(*pair) for pair in declarations.mapping_entries}
+    datasets = {name: dataset(name, kind, base_path, suffix) for name, kind, base_path, suffix, _ in entries}
+    pairs = ((source, target) for step in flow for source in step.dataset_inputs for target in step.outputs)
+    mappings = {pair: declarations.mapping(*pair) for pair in pairs if declarations.entries_between(*pair)}
     if not all_targets:
         mappings = {pair: mapping.first_only() for pair, mapping in mappings.items()}
     return Catalog({**datasets, **(given or {})}, mappings)

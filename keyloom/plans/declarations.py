@@ -1,10 +1,12 @@
 """The configuration that all sites share: datasets, their keys, the mappings between them, and steps."""
 
 from collections import defaultdict
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from keyloom.errors import DeclarationError
 from keyloom.operators.routing import KeyMapping
@@ -13,6 +15,7 @@ from keyloom.sources.lookups import collect_declared
 from keyloom.sources.tables import CONFIGURATION_TABLES
 
 OPTIONAL_COLUMNS = {"base_path", "filename_suffix", "group_name"}
+FETCHED_WHOLE = 20_000
 
 
 class Gate(NamedTuple):
@@ -32,14 +35,28 @@ class Declarations:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-
-    def _fetch(self, table: str) -> list[Row]:
-        reader = self._spark.read.schema(CONFIGURATION_TABLES[table])
-        rows = collect_declared(reader.parquet(f"{self._folder}/{table}.parquet"))
-        unset = {name for row in rows for name, value in row.asDict().items() if value is None}
-        if lacking := sorted(unset - OPTIONAL_COLUMNS):
-            raise DeclarationError(f"every row of {table} needs a value for {lacking}")
-        return rows
+        self._samples: dict[str, list[Row]] = {}
+        self._fetched: dict[tuple, list[Row]] = {}
+
+    def table(self, name: str) -> DataFrame:
+        """A configuration table as it is stored."""
+        return self._spark.read.schema(CONFIGURATION_TABLES[name]).parquet(f"{self._folder}/{name}.parquet")
+
+    def _fetch(self, table: str, **wanted: str) -> list[Row]:
+        """The rows with the ``wanted`` values. A large table is filtered by Spark, so that only they are fetched."""
+        if table not in self._samples:
+            self._samples[table] = self.table(table).limit(FETCHED_WHOLE + 1).collect()
+        if (choice := (table, *wanted.items())) not in self._fetched:
+            if len(self._samples[table]) <= FETCHED_WHOLE:
+                rows = [row for row in self._samples[table] if all(row[name] == wanted[name] for name in wanted)]
+            else:
+                matching = (F.col(name) == value for name, value in wanted.items())
+                rows = collect_declared(self.table(table).where(reduce(and_, matching, F.lit(True))))
+            unset = {name for row in rows for name, value in row.asDict().items() if value is None}
+            if lacking := sorted(unset - OPTIONAL_COLUMNS):
+                raise DeclarationError(f"every row of {table} needs a value for {lacking}")
+            self._fetched[choice] = rows
+        return self._fetched[choice]
 
     @cached_property
     def entries(self) -> dict[str, Row]:
@@ -59,22 +76,20 @@ class Declarations:
             keys[row.dataset_name].append(row.partition_key)
         return dict(keys)
 
-    @cached_property
-    def mapping_entries(self) -> dict[tuple[str, str], dict[str, list[str | None]]]:
-        """For each pair of datasets with a mapping: the list of each upstream key, as it was written."""
-        entries = defaultdict(dict)
-        for row in self._fetch("key_mappings"):
-            entries[row.upstream_dataset, row.downstream_dataset][row.upstream_key] = row.downstream_keys
-        return dict(entries)
-
     def keys(self, dataset: str) -> list[str]:
         """The keys of a dataset, in declared order."""
-        return self.keys_by_dataset.get(dataset, [])
+        return [row.partition_key for row in sorted(self._fetch("declared_keys", dataset_name=dataset))]
+
+    def entries_between(self, upstream: str, downstream: str) -> dict[str, list[str | None]] | None:
+        """The list of each upstream key as it was written, if the pair of datasets has a mapping."""
+        rows = self._fetch("key_mappings", upstream_dataset=upstream, downstream_dataset=downstream)
+        return {row.upstream_key: row.downstream_keys for row in rows} or None
 
     def mapping(self, upstream: str, downstream: str) -> KeyMapping:
         """Where the keys of one dataset go in another. A pair without a mapping keeps its keys."""
-        entries = self.mapping_entries.get((upstream, downstream))
-        return KeyMapping.between(self.keys(upstream), self.keys(downstream), entries)
+        return KeyMapping.between(
+            self.keys(upstream), self.keys(downstream), self.entries_between(upstream, downstream)
+        )
 
     def links(self) -> list[tuple[str, str, str]]:
         """Each step's name with every dataset that it reads and every dataset that it writes."""
@@ -89,6 +104,10 @@ class Declarations:
             for target in datasets(step.outputs)
         ]
 
+    def dataset_pairs(self) -> list[tuple[str, str]]:
+        """Each dataset with each that some step writes from it."""
+        return list(dict.fromkeys((source, target) for _, source, target in self.links()))
+
     def gates(self) -> list[Gate]:
         """The signals that wait for keys: those declared for any output of a step that gives the signal."""
         gates = []

@@ -12,10 +12,14 @@ from keyloom.plans.flow import Step
 
 @dataclass(frozen=True)
 class Fanout:
-    """The input whose keys a step runs for, and the mapping from it to each partitioned output."""
+    """The input whose keys a step runs for, and the mapping from it to each partitioned output.
+
+    ``companions`` are the other inputs that are read by key, each with the mappings to outputs that it has of its own.
+    """
 
     lead: str
     mappings: Mapping[str, KeyMapping]
+    companions: Mapping[str, Mapping[str, KeyMapping]]
 
     @classmethod
     def of(cls, step: Step, catalog: Catalog) -> Self | None:
@@ -27,10 +31,29 @@ class Fanout:
         partitioned = [name for name in outputs if catalog.is_partitioned(name)]
         if partitioned and partitioned != outputs:
             raise FlowError(f"{step.name} mixes the partitioned outputs {partitioned} with plain ones")
-        lead = next(filter(catalog.is_partitioned, step.inputs), None)
-        if lead is None or not partitioned:
+        by_key = [name for name in step.inputs if catalog.is_partitioned(name) and name not in step.whole_inputs]
+        if not by_key or not partitioned:
+            if step.per_key:
+                raise FlowError(f"{step.name} can only run per key between partitioned datasets")
+            return None
+        lead, *others = dict.fromkeys(by_key)
+        companions = {
+            other: {name: catalog.mapping(other, name) for name in partitioned if catalog.has_mapping(other, name)}
+            for other in others
+        }
+        return cls(lead, {name: catalog.mapping(lead, name) for name in partitioned}, companions)
+
+    def keys_in(self, name: str, keys: Collection[str]) -> set[str] | None:
+        """The keys of an input that go with these of the lead; ``None`` if it is read whole.
+
+        They are the same keys, unless the input has its own mappings: then they are those with the same targets.
+        """
+        if name != self.lead and name not in self.companions:
             return None
-        return cls(lead, {name: catalog.mapping(lead, name) for name in partitioned})
+        if not (own := self.companions.get(name)):
+            return set(keys)
+        targets = self.targets(keys)
+        return {key for output, mapping in own.items() for key in mapping.into(targets[output]).mapped}
 
     def targets(self, keys: Collection[str]) -> dict[str, list[str]]:
         """The keys of each output that running for ``keys`` replaces."""

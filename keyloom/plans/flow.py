@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from graphlib import CycleError, TopologicalSorter
-from typing import Any, Self
+from typing import Any, Literal, Self
 
 from keyloom.errors import FlowError
 from keyloom.plans.parameters import is_parameter
@@ -25,8 +25,12 @@ class Step:
     It is given its inputs in order, less any signals. With one output that carries data it returns that; with
     several, a tuple in their order or a dict by name.
 
-    ``row_by_row`` promises that a step between partitioned datasets shuffles nothing, so that its result still lies
-    together by key and can be written as it is.
+    The other options are for steps between partitioned datasets:
+
+    - ``per_key`` calls the function for each key that has rows, with plain tables, so that it need not know of keys.
+    - ``whole_inputs`` names partitioned inputs that are wanted whole. Others hold only the keys that the step runs for.
+    - ``on_unmapped`` makes rows whose key has no target an ``error``, or lets the step ``drop`` them and log how many.
+    - ``row_by_row`` promises that the function shuffles nothing, so that its result can be written as it lies.
     """
 
     name: str
@@ -35,11 +39,16 @@ class Step:
     outputs: Sequence[str] = ()
     tags: Sequence[str] = ()
     flow_name: str = "default"
+    per_key: bool = False
+    whole_inputs: Sequence[str] = ()
+    on_unmapped: Literal["error", "drop"] = "error"
     row_by_row: bool = False
 
     def __post_init__(self):
-        if any(isinstance(names, str) for names in (self.inputs, self.outputs, self.tags)):
+        if any(isinstance(names, str) for names in (self.inputs, self.outputs, self.tags, self.whole_inputs)):
             raise FlowError(f"the inputs, outputs and tags of {self.name} must be lists of names")
+        if self.on_unmapped not in ("error", "drop"):
+            raise FlowError(f"on_unmapped of {self.name} must be 'error' or 'drop', not {self.on_unmapped!r}")
 
     @property
     def dataset_inputs(self) -> list[str]:
@@ -93,6 +102,7 @@ class Flow:
                 name=f"{namespace}.{step.name}",
                 inputs=moved(step.inputs),
                 outputs=moved(step.outputs),
+                whole_inputs=moved(step.whole_inputs),
                 tags=[*step.tags, *tags],
             )
             for step in self

@@ -1,11 +1,8 @@
 """Distances in a graph that comes from the configuration, and so is small."""
 
-import sys
 from collections import defaultdict, deque
 from collections.abc import Hashable, Iterable, Mapping
 
-from pyspark import cloudpickle
-
 
 def neighbours(links: Iterable[tuple[Hashable, Hashable]]) -> dict[Hashable, list[Hashable]]:
     """The nodes that each node links to."""
@@ -26,7 +23,3 @@ def hops_from(starts: Iterable[Hashable], linked: Mapping[Hashable, Iterable[Has
                 hops[target] = hops[node] + 1
                 waiting.append(target)
     return hops
-
-
-# Tasks call these functions too, and should not need the package installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

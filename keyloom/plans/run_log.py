@@ -7,7 +7,7 @@ import json
 import secrets
 import threading
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
@@ -94,12 +94,13 @@ class RunLog:
 
 
 class Run:
-    """One run, which may take several launches. It knows from the log what the earlier ones finished."""
+    """One run, which may take several launches. It knows from the log their ``gates`` and what they finished."""
 
     def __init__(self, log: RunLog, run_id: int, parameters: Mapping[str, Any]):
         self.log = log
         self.run_id = run_id
         self.parameters = parameters
+        self.gates: dict[str, tuple[str, Sequence[str | None]]] = {}
         self._folder = f"{log.folder}/events/{run_id}"
         self._lock = threading.Lock()
         self._clock = datetime.min
@@ -123,6 +124,7 @@ class Run:
 
     def _note(self, event: Mapping[str, Any]) -> None:
         task = event.get("step_name"), event.get("upstream_key")
+        self.gates.update(event.get("gates", {}))
         if event["event_type"] == "step_start":
             self._attempts[task] += 1
         elif event["event_type"] == "step_success":

@@ -42,7 +42,8 @@ def run_flow(
     catalog = catalog.covering(flow.datasets)
     if unmade := sorted(name for name in flow.free_inputs if catalog.is_in_memory(name) and not catalog[name].exists()):
         raise FlowError(f"{unmade} are not stored, and no selected step makes them")
-    steps = {step.name: BoundStep(run.log.spark, step, catalog, run.parameters, hooks) for step in flow}
+    unread = flow.producers.keys() - {name for step in flow for name in step.inputs}
+    steps = {step.name: BoundStep(run.log.spark, step, catalog, run.parameters, hooks, unread) for step in flow}
     launch = _Launch(flow, catalog, run, steps, hooks, retries, isolate_keys)
     launch.execute(launch.chosen_keys(dict(keys or {})), max_concurrent)
     return catalog
@@ -72,7 +73,7 @@ class _Launch:
 
     def execute(self, chosen: Mapping[str, Keys], max_concurrent: int) -> None:
         """Do what is left of the ``chosen`` work, between the events that begin and end a launch."""
-        self.run.record([{"event_type": "run_start"}, *self._resets(chosen)])
+        self.run.record([{"event_type": "run_start", "gates": self._gates()}, *self._resets(chosen)])
         try:
             notify(self.hooks, "before_run", self.run.run_id)
             self._run_layers(self._work_left(chosen), max_concurrent)
@@ -133,13 +134,20 @@ class _Launch:
                 LOGGER.warning("%s failed and is tried again: %s", step.name, error)
                 keys = [key for key in keys if key is None or not self.run.has_finished(step.name, key)]
 
+    def _gates(self) -> dict[str, tuple[str, Keys]]:
+        """Each signal that a step of this launch gives, with that step and all the keys that it must finish."""
+        return {
+            name: (step.name, self.catalog[fanout.lead].keys if (fanout := self.steps[step.name].fanout) else [None])
+            for name, step in self.flow.producers.items()
+            if self.catalog.is_signal(name)
+        }
+
     def _pass_gates(self, step: Step) -> None:
-        for name in filter(self.catalog.is_signal, step.inputs):
-            producer = self.flow.producers.get(name)
-            if producer and (fanout := self.steps[producer.name].fanout):
-                expected = self.catalog[fanout.lead].keys
-                if silent := [key for key in expected if not self.run.has_finished(producer.name, key)]:
-                    raise GateClosedError(f"{step.name} waits for {name}, which {silent} have not given in this run")
+        """A gate holds for the rest of a run once any launch has taken its step on, whatever later ones select."""
+        for name in filter(self.run.gates.__contains__, step.inputs):
+            producer, expected = self.run.gates[name]
+            if silent := [key for key in expected if not self.run.has_finished(producer, key)]:
+                raise GateClosedError(f"{step.name} waits for {name}, which {silent} have not given in this run")
 
     def _attempt(self, step: Step, keys: Keys) -> None:
         self.run.record(_event("step_start", step, key) for key in keys)

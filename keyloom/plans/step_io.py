@@ -1,17 +1,20 @@
 """One call of a step: load its inputs, call its function and save its outputs, with the hooks in between.
 
 A step between partitioned datasets is called once for all its keys, with a ``partition_key`` column that it must
-keep. Spark does the fanning out, and each output is then routed by its own mapping.
+keep, or else once ``per_key`` with plain tables. Either way Spark does the fanning out in one job, and each output is
+then routed by its own mapping.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keyloom.errors import FlowError
-from keyloom.functions.keys import KEY, UPSTREAM_KEY, lacks_key
+from keyloom.errors import FlowError, UnmappedKeyError
+from keyloom.functions.keys import KEY, UPSTREAM_KEY, has_key, lacks_key
+from keyloom.operators.per_key import count_per_key, stack_by_key, without_keys
 from keyloom.operators.routing import route
 from keyloom.plans.catalog import Catalog
 from keyloom.plans.fanout import Fanout
@@ -20,31 +23,40 @@ from keyloom.plans.hooks import Hooks, notify
 from keyloom.plans.parameters import is_parameter, look_up
 from keyloom.plans.threads import side_by_side
 from keyloom.sources.lookups import collect_declared
+from keyloom.sources.scratch import ScratchFolder
 
 # The keys that a step runs for. A step that runs once for all has the single key ``None``.
 Keys = Sequence[str | None]
 
 
 class BoundStep:
-    """A step with its datasets and parameters. Making one checks the wiring, and reads no data."""
+    """A step with its datasets and parameters. Making one checks the wiring, and reads no data.
+
+    ``unread`` are the outputs that no later step will compute. Those that are only held in memory are computed here,
+    so that a run does not succeed before its work is done.
+    """
 
     def __init__(
-        self, spark: SparkSession, step: Step, catalog: Catalog, parameters: Mapping[str, Any], hooks: Sequence[Hooks]
+        self,
+        spark: SparkSession,
+        step: Step,
+        catalog: Catalog,
+        parameters: Mapping[str, Any],
+        hooks: Sequence[Hooks],
+        unread: Collection[str],
     ):
-        self.spark, self.step, self.catalog, self.hooks = spark, step, catalog, hooks
+        self.spark, self.step, self.catalog, self.hooks, self.unread = spark, step, catalog, hooks, unread
         self.fanout = Fanout.of(step, catalog)
         self.parameters = {name: look_up(parameters, name) for name in step.inputs if is_parameter(name)}
 
     def call(self, keys: Keys) -> list[dict]:
-        """Do the step's work for ``keys``, and return a ``materialized`` event for each output and key."""
+        """Do the step's work for ``keys``, and return an event for all that it has ``materialized`` or ``stranded``."""
         step = self.step
-        names = self._with_data(step.inputs)
-        inputs = {name: self._load(name, keys) for name in names}
-        notify(self.hooks, "before_step", step, inputs)
-        outputs = self._by_name(step.function(*(inputs[name] for name in names)))
-        notify(self.hooks, "after_step", step, outputs)
+        loaded = self.fanout.with_siblings(keys) if self.fanout else ()
+        outputs = self._compute_each(loaded) if step.per_key else self._compute(loaded)
 
         # Every output is checked before any is saved, so that a refusal leaves none of them half new.
+        stranded = [self._stranded(name, rows, keys) for name, rows in outputs.items() if self.fanout]
         for name, value in outputs.items():
             notify(self.hooks, "before_save", step, name, value)
         saves = side_by_side(self.spark, (partial(self._save, name, value, keys) for name, value in outputs.items()))
@@ -52,19 +64,32 @@ class BoundStep:
 
         metadata = {name: text for hook in self.hooks for name, text in hook.annotate(step).items()}
         common = {"event_type": "materialized", "step_name": step.name, "metadata": metadata}
-        return [common | event for events in saves + signals for event in events]
+        return [common | event for events in stranded + saves + signals for event in events]
 
     def _with_data(self, names: Sequence[str]) -> list[str]:
         return [name for name in names if not self.catalog.is_signal(name)]
 
-    def _load(self, name: str, keys: Keys) -> Any:
+    def _compute(self, keys: Collection[str]) -> dict[str, Any]:
+        names = self._with_data(self.step.inputs)
+        inputs = {name: self._load(name, keys) for name in names}
+        notify(self.hooks, "before_step", self.step, inputs)
+        outputs = self._by_name(self.step.function(*(inputs[name] for name in names)))
+        notify(self.hooks, "after_step", self.step, outputs)
+        return outputs
+
+    def _compute_each(self, keys: Collection[str]) -> dict[str, DataFrame]:
+        filled = (key for key in self.catalog[self.fanout.lead].available_keys() if key in keys)
+        results = {key: self._compute([key]) for key in filled} or {None: self._compute([])}
+        return {name: stack_by_key({key: own[name] for key, own in results.items()}) for name in self.fanout.mappings}
+
+    def _load(self, name: str, keys: Collection[str]) -> Any:
         if name in self.parameters:
             return self.parameters[name]
         notify(self.hooks, "before_load", self.step, name)
-        is_lead = self.fanout and name == self.fanout.lead
-        value = self.catalog[name].load(self.fanout.with_siblings(keys)) if is_lead else self.catalog.load(name)
+        dataset, wanted = self.catalog[name], self.fanout.keys_in(name, keys) if self.fanout else None
+        value = dataset.load() if wanted is None else dataset.load(wanted.intersection(dataset.keys))
         notify(self.hooks, "after_load", self.step, name, value)
-        return value
+        return without_keys(value) if self.step.per_key and wanted is not None else value
 
     def _by_name(self, result: Any) -> dict[str, Any]:
         """Match what the function returned with the outputs. A dict may leave out the namespaces of their names."""
@@ -79,27 +104,51 @@ class BoundStep:
             raise FlowError(f"{self.step.name} must return a value for each of {names}")
         return dict(zip(names, values, strict=True))
 
+    def _stranded(self, name: str, rows: DataFrame, keys: Keys) -> list[dict]:
+        """An event for each of ``keys`` that has rows for an output and no target there, if the step may drop them."""
+        unmapped = set(keys).difference(self.fanout.mappings[name].mapped)
+        sizes = dict(collect_declared(count_per_key(rows.where(has_key(unmapped))))) if unmapped else {}
+        if sizes and self.step.on_unmapped == "error":
+            raise UnmappedKeyError(f"{self.step.name} has rows for {sorted(sizes)}, which have no target in {name}")
+        event = {"event_type": "stranded", "dataset_name": name}
+        return [event | {"upstream_key": key, "row_count": size} for key, size in sizes.items()]
+
     def _save(self, name: str, value: Any, keys: Keys) -> list[dict]:
+        dataset = self.catalog[name]
         if self.fanout:
-            sizes = self._sizes(name, self._save_routed(name, value, keys), UPSTREAM_KEY)
+            sizes = self._save_routed(name, value, keys)
         elif self.catalog.is_partitioned(name):
-            sizes = self._sizes(name, self.catalog[name].save(value))
+            before = dataset.available_keys()
+            sizes = self._sizes(name, dataset.save(value))
+            cleared = set(before).difference(dataset.available_keys()) if before else ()
+            sizes += [{"downstream_key": key, "row_count": 0} for key in cleared]
+        elif name in self.unread and self.catalog.is_in_memory(name) and isinstance(value, DataFrame):
+            rows, size = ScratchFolder(self.spark, "output").keep(value, row_count=F.count("*"))
+            dataset.save(rows)
+            sizes = [size]
         else:
-            saved = self.catalog[name].save(value)
+            saved = dataset.save(value)
             sizes = [{"row_count": saved if isinstance(saved, int) else None}]
         notify(self.hooks, "after_save", self.step, name, value)
         return [{"dataset_name": name, **size} for size in sizes]
 
-    def _save_routed(self, name: str, rows: DataFrame, keys: Keys) -> list[str]:
-        targets = self.fanout.targets(keys)[name]
+    def _save_routed(self, name: str, rows: DataFrame, keys: Keys) -> list[dict]:
+        """Rebuild the targets of ``keys``, and return their sizes: 0 for one that had rows and now has none."""
+        dataset, targets = self.catalog[name], self.fanout.targets(keys)[name]
         mapping = self.fanout.mappings[name].into(targets)
         # A key that was loaded but does not feed these targets is left out. Any other key is one that the function
         # made up: it is kept without a target, which refuses the write.
         elsewhere = self.fanout.with_siblings(keys).difference(mapping.mapped)
         routed = route(rows.where(lacks_key(elsewhere)), mapping, on_unmapped="keep")
-        return self.catalog[name].rebuild(routed, targets, rebalance=not self.step.row_by_row)
+        before = set(dataset.available_keys())
+        written = dataset.rebuild(routed, targets, rebalance=not self.step.row_by_row)
+        emptied = mapping.into(before.difference(written)).pairs
+        zeros = [{"upstream_key": key, "downstream_key": target, "row_count": 0} for key, target in emptied]
+        return self._sizes(name, written, UPSTREAM_KEY) + zeros
 
     def _sizes(self, name: str, written: Sequence[str], *also_by: str) -> list[dict]:
+        if not written:
+            return []
         counts = self.catalog[name].load(written).groupBy(KEY, *also_by).count()
         return [row.asDict() for row in collect_declared(counts.toDF("downstream_key", *also_by, "row_count"))]
 

@@ -1,72 +1,215 @@
-"""A folder that other systems fill with one file per key."""
+"""A folder with one entry per key, named by the key itself, as other systems write it and expect it."""
 
+import csv
+import io
 import logging
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property, partial
+from itertools import zip_longest
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.csv
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from keyloom.functions.keys import KEY
-from keyloom.sources import storage
+from keyloom.functions.keys import KEY, has_key
+from keyloom.plans.threads import side_by_side
+from keyloom.sources import named_files, storage
 from keyloom.sources.formats import CSV, FileFormat
-from keyloom.sources.lookups import lookup_table
-from keyloom.sources.partitioned import DeclaredKeys
+from keyloom.sources.lookups import collect_declared, key_table, lookup_table, small_table
+from keyloom.sources.partitioned import DeclaredKeys, PartitionedDataset
+from keyloom.sources.scratch import ScratchFolder
 
 LOGGER = logging.getLogger(__name__)
 
+ENTRY = "entry_path"
+_CSV_BLOCK_BYTES = 16 << 20
+
+
+class _Staged(PartitionedDataset):
+    """New entries on their way into a flat folder. Their files have no key column."""
+
+    def _writer(self, rows: DataFrame, levels: list[str], *, whole: bool) -> DataFrameWriter:
+        return super()._writer(rows.drop(KEY), levels, whole=whole)
+
 
 class FlatFileDataset(DeclaredKeys):
-    """Read-only partitions in files named ``<path>/<key><suffix>``, or failing that ``<path>/<key>``."""
+    """Partitions at ``<path>/<key><suffix>``, each a file or a folder of ``part-`` files.
+
+    With ``bare_names``, a key without such an entry is read from ``<path>/<key>``. Keys are spelt literally, and a
+    slash makes a subfolder. Each CSV file is read by its own header: a column that it lacks is null, and one that the
+    ``schema`` lacks is ignored. Without a schema, all columns of all headers are read, as text.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         keys: Sequence[str],
-        schema: StructType | str,
+        schema: StructType | str | None = None,
         file_format: FileFormat = CSV,
         *,
         suffix: str = "",
+        bare_names: bool = True,
     ):
         super().__init__(keys)
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = storage.qualified(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
         self.suffix = suffix
+        self.bare_names = bare_names
 
     def __repr__(self) -> str:
         return f"FlatFileDataset({self.path!r}, {len(self.keys)} keys, {self.file_format.name})"
 
-    def files(self, keys: Iterable[str] | None = None) -> dict[str, str]:
-        """The file of each chosen key that has one, in declared order. Files under other names are never seen."""
-        found = {}
-        for key in self.choose(keys):
-            candidates = (f"{self.path}/{key}{ending}" for ending in dict.fromkeys([self.suffix, ""]))
-            if path := next(filter(self._can_find, candidates), None):
-                found[key] = path
-        return found
+    @cached_property
+    def writable_keys(self) -> tuple[str, ...]:
+        """The keys that can name an entry of their own inside the folder, which is not the folder of another's."""
+        entries = key_table(self.spark, self.keys).withColumn(ENTRY, F.concat(KEY, F.lit(self.suffix)))
+        named = entries.where(named_files.is_nameable(F.col(ENTRY)))
+        named = collect_declared(named.withColumn("folders", named_files.folders_of(F.col(ENTRY))))
+        folders = {folder for row in named for folder in row.folders}
+        return self.choose(row[KEY] for row in named if row[ENTRY] not in folders)
+
+    def files(self, keys: Iterable[str] | None = None) -> DataFrame:
+        """The key, ``entry``, ``path`` and ``size`` of the chosen keys' files. Other names are never looked at."""
+        endings = dict.fromkeys([self.suffix, ""] if self.bare_names else [self.suffix])
+        names = ((key, self.path, [key + ending for ending in endings]) for key in self.choose(keys))
+        wanted = small_table(self.spark, names, f"{KEY} string, folder string, names array<string>")
+        return named_files.find_files(wanted, in_parts=True)
 
     def available_keys(self) -> list[str]:
         """The declared keys that have a file, even an empty one."""
-        return list(self.files())
+        return list(self.choose(row[KEY] for row in collect_declared(self.files().select(KEY).distinct())))
 
     def load(self, keys: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the chosen keys' files in one scan, each labelled with its key."""
-        files = self.files(keys)
-        labels = [(storage.uri_path(self.spark, path), key) for key, path in files.items()]
-        # Spark takes a path as a glob pattern, and reports it back as a URI.
-        literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in dict.fromkeys(files.values())]
-        uri_path = F.parse_url(F.col("_metadata.file_path"), F.lit("PATH"))
-        rows = self.file_format.reader(self.spark, self.schema).load(literal_paths).withColumn("_file", uri_path)
-        return rows.join(lookup_table(self.spark, labels, f"_file string, {KEY} string"), "_file").drop("_file")
-
-    def _can_find(self, path: str) -> bool:
-        try:
-            return storage.is_file(self.spark, path)
-        except Py4JJavaError as error:
-            LOGGER.warning("skipping %s, which cannot be looked up: %s", path, error.java_exception)
-            return False
+        """The rows of the chosen keys' entries in one scan, each labelled with its key."""
+        return self.load_with_entries(keys).drop(ENTRY)
+
+    def load_with_entries(self, keys: Iterable[str] | None = None) -> DataFrame:
+        """As ``load``, with the ``entry_path`` below the folder that each row comes from."""
+        files = self.files(keys).withColumnRenamed("entry", ENTRY)
+        return self._load_csv(files) if self.file_format.name == "csv" else self._load_by_spark(files)
+
+    def save(self, rows: DataFrame) -> list[str]:
+        """Replace the entries of the keys that the rows hold, and return those keys.
+
+        Rows whose key is not declared or not writable are left out, and counted in a warning. A save that leaves out
+        all rows is refused.
+        """
+        with ScratchFolder(self.spark, "entries", within=self.path) as scratch:
+            staged = self._staged(scratch, on_undeclared="drop")
+            written = staged.save(rows)
+            if left_out := rows.where(F.col(KEY).isNull() | ~has_key(staged.keys)).count():
+                LOGGER.warning("%d rows have no key with an entry in %s, and are left out", left_out, self.path)
+            self._publish(staged, written)
+        return written
+
+    def rebuild(self, rows: DataFrame, keys: Iterable[str] | None = None, *, rebalance: bool = True) -> list[str]:
+        """Make ``rows`` the whole content of the given keys, and return those that got rows. Other keys are refused."""
+        bound = [key for key in self.choose(keys) if key in self.writable_keys]
+        with ScratchFolder(self.spark, "entries", within=self.path) as scratch:
+            staged = self._staged(scratch)
+            written = staged.rebuild(rows, bound, rebalance=rebalance)
+            self._publish(staged, [key for key in bound if key in written or storage.exists(self.spark, self._at(key))])
+        return written
+
+    def _at(self, key: str) -> str:
+        return f"{self.path}/{key}{self.suffix}"
+
+    def _staged(self, scratch: ScratchFolder, **options: str) -> _Staged:
+        schema = self.schema and StructType([*self.schema, StructField(KEY, StringType())])
+        return _Staged(self.spark, f"{scratch.path}/new", self.writable_keys, schema, self.file_format, **options)
+
+    def _publish(self, staged: _Staged, keys: Sequence[str]) -> None:
+        """All entries are complete by now. A new one is moved into place, and an existing one overwritten from it."""
+        schema = staged.read([]).drop(KEY).schema
+
+        def write(folders: list[str], target: str) -> None:
+            rows = self.file_format.reader(self.spark, schema).load(folders)
+            self.file_format.writer(rows).mode("overwrite").save(target)
+
+        def publish(key: str) -> None:
+            source, entry = staged.folder(key), self._at(key)
+            if not storage.exists(self.spark, entry):
+                storage.move(self.spark, source, entry)
+            elif ":" not in entry.rpartition("/")[2]:
+                write([source] if storage.exists(self.spark, source) else [], entry)
+            else:
+                # Spark cannot overwrite such a folder. Its parts are overwritten one by one, spare ones with no rows.
+                write([], blank := f"{source}.blank")
+                new, old, no_rows = map(self._parts, (source, entry, blank))
+                targets = old + [entry + part.removeprefix(source) for part in new[len(old) :]]
+                copies = zip_longest(new, targets, fillvalue=no_rows[0])
+                named_files.copy_files(small_table(self.spark, copies, "source string, path string"))
+
+        side_by_side(self.spark, (partial(publish, key) for key in keys))
+
+    def _parts(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in storage.list_names(self.spark, folder) if name.startswith("part-")]
+
+    def _load_csv(self, files: DataFrame) -> DataFrame:
+        schema = self.schema
+        if schema is None:
+            headers = files.mapInArrow(_read_headers, "name string, place int").groupBy("name").min("place")
+            names = sorted(collect_declared(headers), key=lambda row: row[::-1])
+            schema = StructType([StructField(name, StringType()) for name, _ in names if name not in (KEY, ENTRY)])
+        by_lines = not self.file_format.read_options.get("multiLine")
+        stretches = named_files.split_files(files if by_lines else files.withColumn("size", F.least("size", F.lit(1))))
+        texts = StructType([StructField(f"cell{place}", StringType()) for place in range(len(schema))])
+        read = partial(_read_csv, names=schema.names, by_lines=by_lines)
+        rows = stretches.mapInArrow(read, texts.add(KEY, "string").add(ENTRY, "string"))
+        typed = (rows[place].cast(column.dataType).alias(column.name) for place, column in enumerate(schema))
+        return rows.select(*typed, KEY, ENTRY)
+
+    def _load_by_spark(self, files: DataFrame) -> DataFrame:
+        found = collect_declared(files)
+        labels = [(storage.uri_path(self.spark, file.path), file[KEY], file[ENTRY]) for file in found]
+        rows = self.file_format.reader(self.spark, self.schema).load(
+            list({storage.literal(file.path) for file in found})
+        )
+        rows = rows.withColumn("_file", F.parse_url(F.col("_metadata.file_path"), F.lit("PATH")))
+        columns = f"_file string, {KEY} string, {ENTRY} string"
+        return rows.join(lookup_table(self.spark, labels, columns), "_file").drop("_file")
+
+
+def _header(path: str) -> tuple[list[str], bool]:
+    """The names of a CSV file's columns, and whether anything follows them."""
+    with io.TextIOWrapper(named_files.open_file(path), "utf-8-sig", newline="") as file:
+        return next(csv.reader(file), []), bool(file.read(1))
+
+
+def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    columns = pa.struct({"name": pa.string(), "place": pa.int32()})
+    for batch in batches:
+        found = {(name, place) for path in batch["path"].to_pylist() for place, name in enumerate(_header(path)[0])}
+        yield pa.RecordBatch.from_struct_array(pa.array(list(found), columns))
+
+
+def _read_csv(batches: Iterator[pa.RecordBatch], names: list[str], by_lines: bool) -> Iterator[pa.RecordBatch]:
+    """The cells of stretches of CSV files as text. An empty cell is null, and a quoted one is empty text."""
+    options = {
+        "read_options": pyarrow.csv.ReadOptions(use_threads=False, block_size=_CSV_BLOCK_BYTES),
+        "parse_options": pyarrow.csv.ParseOptions(newlines_in_values=True),
+        "convert_options": pyarrow.csv.ConvertOptions(
+            column_types=dict.fromkeys(names, pa.string()),
+            include_columns=names,
+            include_missing_columns=True,
+            null_values=[""],
+            strings_can_be_null=True,
+            quoted_strings_can_be_null=False,
+        ),
+    }
+    columns = [*(f"cell{place}" for place in range(len(names))), KEY, ENTRY]
+    for stretch in (stretch for batch in batches for stretch in batch.to_pylist()):
+        if by_lines:
+            sources = map(io.BytesIO, named_files.chunks_of(stretch["path"], stretch["start"], stretch["end"]))
+        else:
+            sources = [named_files.open_file(stretch["path"])] if _header(stretch["path"])[1] else []
+        for source in sources:
+            with source:
+                for cells in pyarrow.csv.open_csv(source, **options):
+                    labels = (pa.repeat(stretch[name], len(cells)) for name in (KEY, ENTRY))
+                    yield pa.record_batch([*cells.columns, *labels], columns)

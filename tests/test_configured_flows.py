@@ -2,8 +2,8 @@
 
 import pytest
 
-from keyloom import Flow, Step, Workspace
-from keyloom.errors import DeclarationError, FlowError
+from keyloom import Flow, RunLog, Step, Workspace, run_flow
+from keyloom.errors import DeclarationError, FlowError, UnmappedKeyError
 from keyloom.jobs import preparation_sql, routing_sql
 from keyloom.jobs.configured_flows import configured_flow_job, run_configured
 from keyloom.jobs.configured_flows_sql import ZONE_REPORT_LOG
@@ -22,7 +22,10 @@ def test_the_zone_report_runs_what_it_needs_and_no_more(result_of, folders, repo
 
 
 def test_keys_can_go_to_their_first_target_only(workspace):
-    written = run_configured(workspace, flows=["market_routing"], all_targets=False).where("step_name = 'merge_zones'")
+    with pytest.raises(UnmappedKeyError):
+        run_configured(workspace, flows=["market_routing"], all_targets=False, retries=0)
+    written = run_configured(workspace, flows=["market_routing"], all_targets=False, on_unmapped="drop")
+    written = written.where("step_name = 'merge_zones'")
     expected = f"SELECT downstream_key, row_count FROM ({routing_sql.MERGED_ZONES}) ORDER BY 1"
     sizes = written.groupBy("downstream_key").sum("row_count")
     assert rows_of(sizes) == connect(workspace.data_dir).sql(expected).fetchall()
@@ -31,7 +34,8 @@ def test_keys_can_go_to_their_first_target_only(workspace):
 def test_the_whole_project_runs_and_its_log_can_be_monitored(spark, folders, tmp_path):
     workspace = Workspace(spark, folders["small"], str(tmp_path))
     steps = [step for step in workspace.declarations.steps if step.flow_name != "drafts"]
-    written = run_configured(workspace, flows={step.flow_name for step in steps}, retries=0).toPandas()
+    flows = {step.flow_name for step in steps}
+    written = run_configured(workspace, flows=flows, retries=0, on_unmapped="drop").toPandas()
     assert set(written.dataset_name) == {name for step in steps for name in step.outputs}
 
     sizes, connection = written.groupby("dataset_name").row_count.sum(), connect(folders["small"])
@@ -43,6 +47,23 @@ def test_the_whole_project_runs_and_its_log_can_be_monitored(spark, folders, tmp
     assert rows_of(gates.status(events, workspace.declarations.gates()), "is_open") == [(True,)] * 3
     assert lineage.stale(events, workspace.declarations).isEmpty()
 
+    aligned = run_configured(workspace, names=["align_fleet"], keys={"shuttles_by_market": ["low_orbit"]})
+    assert rows_of(aligned, "upstream_key", "downstream_key") == [("low_orbit", "low_orbit")]
+
+
+def test_a_dataset_with_a_suffix_is_a_folder_of_files_named_by_their_keys(spark, tmp_path):
+    write_table(tmp_path, "catalog_entries", [(name, "partitioned", name, ".csv", None) for name in ("raw", "out")])
+    write_table(tmp_path, "declared_keys", [(1, "raw", "1"), (2, "raw", "2"), (3, "out", "1"), (4, "out", "2")])
+    write_table(tmp_path, "key_mappings", [])
+    write_table(tmp_path, "flow_steps", [("copy", "flow", [], ["raw"], ["out"])])
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "1.csv").write_text("a,b\nx,y\n")
+    declarations = Declarations(spark, str(tmp_path))
+    flow = configured_flow(declarations, {"copy": pass_on})
+    catalog = configured_catalog(spark, declarations, flow, str(tmp_path))
+    run_flow(flow, catalog, RunLog(spark, str(tmp_path / "log")).open("job"))
+    assert [path.read_text() for path in tmp_path.glob("out/1.csv/part-*")] == ["a,b,upstream_key\nx,y,1\n"]
+
 
 def test_a_step_needs_a_function_and_must_not_mix_its_outputs(spark, folders, tmp_path):
     workspace = Workspace(spark, folders["small"], str(tmp_path))

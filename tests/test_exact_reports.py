@@ -7,6 +7,8 @@ from keyloom.jobs import (
     audits_sql,
     company_files,
     company_files_sql,
+    flat_folders,
+    flat_folders_sql,
     flight_files,
     flight_files_sql,
     maintenance,
@@ -61,6 +63,8 @@ STATEMENTS = {
     maintenance.scheduled_refresh_job: maintenance_sql.REFRESHED_DAY_SUMMARIES,
     maintenance.partition_upsert: maintenance_sql.CURRENT_REVIEWS_BY_MONTH,
     maintenance.rebuild_downstream_partition: maintenance_sql.FEBRUARY_SHUTTLE_TOTALS,
+    flat_folders.flat_folder_publish_job: flat_folders_sql.PUBLISHED_REVIEWS,
+    flat_folders.flat_folder_scan: flat_folders_sql.FLIGHTS_IN_FOLDERS,
     flight_files.partition_file_resolution: flight_files_sql.RESOLVED_FILES,
     flight_files.flat_file_scan: flight_files_sql.FLIGHT_RECORDS,
     flight_files.path_to_key: flight_files_sql.KEYS_OF_PATHS,
@@ -82,6 +86,7 @@ STATEMENTS = {
     audits.mixed_output_check: audits_sql.STEP_SHAPES,
     markets.per_partition_ranking: markets_sql.BEST_EARNING_SHUTTLES,
     markets.per_partition_function: markets_sql.SCORED_FARES,
+    markets.keyless_step_job: markets_sql.REVIEW_CALENDARS,
     markets.gather_shuttle_totals: markets_sql.SHUTTLE_TOTALS,
     markets.whole_side_input: markets_sql.SEATS_BY_MARKET_AND_TYPE,
     markets.key_aligned_inputs: markets_sql.FLEET_MATCHED_WITH_REVIEWS,
@@ -111,12 +116,12 @@ STATEMENTS = {
     streams.stream_failure_alerts: streams_sql.FAILURE_ALERTS,
     streams.stream_gate_release: streams_sql.GATE_RELEASES,
 }
-# Scattering no rows at all is refused, which a test of that job checks.
+# Saving no rows at all is refused, which the tests of those jobs check.
 CASES = [
     pytest.param(report, tables, id=f"{report.__name__}-{tables}")
     for report in STATEMENTS
     for tables in ("sample", "awkward", "empty")
-    if (report, tables) != (publishing.scatter_by_month, "empty")
+    if tables != "empty" or report not in (publishing.scatter_by_month, flat_folders.flat_folder_publish_job)
 ]
 
 

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from keyloom import KEY, FileDataset, Workspace
 from keyloom.errors import (
@@ -29,8 +30,11 @@ from keyloom.jobs import (
     step_shapes,
     training,
 )
+from keyloom.jobs.markets import per_partition_function
 from keyloom.models.store import RegressorDataset
 from keyloom.monitoring import runs
+from keyloom.plans import declarations
+from keyloom.sources import lookups
 from tests.awkward_tables import write_table, write_tables
 from tests.helpers import connect, data_files, rows_of
 
@@ -176,6 +180,41 @@ def test_a_month_is_rebuilt_without_opening_other_days(workspace):
     assert sum(count for (count,) in rebuilt) == days.load(sources.mapped).count()
 
 
+def test_a_market_without_seen_rows_does_not_run_and_keeps_its_files(workspace):
+    publishing.publish_guest_reviews(workspace, run_id=1)
+    published = data_files(workspace.root)
+    publishing.publish_guest_reviews(workspace, run_id=2, until="1900-01-01")
+    assert data_files(workspace.root) == published != {}
+    assert rows_of(workspace.log.events().where("run_id = 2"), "event_type") == [("run_start",), ("run_success",)]
+
+
+def test_one_key_of_a_level_of_summaries_can_be_replaced_alone(workspace):
+    routing.summarise_levels(workspace)
+    days = workspace.partitioned("summaries.reviews_by_day", keys_of="reviews_by_day")
+    first, *others = days.available_keys()
+    before = [data_files(days.folder(key)) for key in others]
+    days.rebuild(days.load([first]).withColumn("row_count", F.lit(-1).cast("bigint")), [first])
+    assert rows_of(days.load().where("row_count < 0"), KEY) == [(first,)]
+    assert [data_files(days.folder(key)) for key in others] == before
+
+
+def test_a_function_that_never_mentions_keys_is_run_for_each_market(spark, tmp_path):
+    def counts(markets):
+        write_table(tmp_path, "reviews", [{"review_id": 1, "market": market} for market in markets])
+        result = per_partition_function(spark, str(tmp_path), lambda rows: rows.groupBy("review_id").count())
+        return rows_of(result, KEY, "count")
+
+    write_table(tmp_path, "declared_keys", [(number, "reviews_by_market", key) for number, key in enumerate("abc")])
+    assert (counts("abbz"), counts("aaabb")) == ([("a", 1), ("b", 2)], [("a", 3), ("b", 2)])
+
+
+def test_one_large_dataset_does_not_stop_the_jobs_of_others(workspace, monkeypatch):
+    monkeypatch.setattr(declarations, "FETCHED_WHOLE", 5)
+    monkeypatch.setattr(lookups, "MAX_DECLARED_ROWS", 5)
+    assert workspace.declarations.keys("reviews_by_zone") == ["inner", "outer", ""]
+    assert workspace.declarations.mapping("reviews_by_zone", "zone_summary").unmapped == []
+
+
 def test_a_refused_market_keeps_its_files(workspace):
     published = workspace.partitioned("checked_reviews")
     published.rebuild(workspace.keyed_table("reviews", "market", "checked_reviews"))

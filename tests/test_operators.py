@@ -10,12 +10,11 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from keyloom import KEY, UPSTREAM_KEY, FileDataset, KeyMapping, Rule, route
+from keyloom import KEY, KeyedView, UPSTREAM_KEY, FileDataset, KeyMapping, Rule, route
 from keyloom.errors import (
     CheckFailedError,
     DeclarationError,
     KeysFailedError,
-    PartitionTooLargeError,
     UnmappedKeyError,
 )
 from keyloom.operators import checks, per_key
@@ -74,15 +73,17 @@ def test_three_ways_to_treat_each_key_alone_agree(spark):
     rows = keyed_rows(spark, ("a", 1), ("a", 3), ("a", 2), ("01", 7), ("1", 9), ("1", 8))
     expected = [("01", 7), ("1", 9), ("a", 3)]
     native = per_key.top_per_key(rows, [F.desc("value")], 1)
-    branched = per_key.transform_each_key(rows, ["a", "01", "1", "none"], lambda one: one.sort(-one.value).limit(1))
-    in_pandas = per_key.apply_pandas_per_key(rows, lambda one: one.nlargest(1, "value"), "value int")
-    assert [rows_of(result, KEY, "value") for result in (native, branched, in_pandas)] == [expected] * 3
-    assert per_key.transform_each_key(rows, [], lambda one: one.agg(F.count("*"))).count() == 0
+    view = KeyedView(lambda: rows, ["a", "01", "1", "none"])
+    branched = per_key.transform_each_key(view, lambda one: one.sort(-one.value).limit(1))
+    assert [rows_of(result, KEY, "value") for result in (native, branched)] == [expected] * 2
+    assert per_key.transform_each_key(KeyedView(lambda: rows, []), lambda one: one.agg(F.count("*"))).count() == 0
 
 
-def test_a_partition_that_is_too_large_for_pandas_is_refused(spark):
-    with pytest.raises(PartitionTooLargeError, match="'a' has 2"):
-        per_key.apply_pandas_per_key(keyed_rows(spark, ("a", 1), ("a", 2)), lambda one: one, "value int", max_rows=1)
+def test_many_keys_are_transformed_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(per_key, "KEYS_PER_PLAN", 2)
+    rows = keyed_rows(spark, *zip("aabcde", range(6), strict=True))
+    sums = per_key.transform_each_key(KeyedView(lambda: rows, list("abcdef")), lambda one: one.agg(F.sum("value")))
+    assert rows_of(sums) == [(1, "a"), (2, "b"), (3, "c"), (4, "d"), (5, "e")]
 
 
 VALUES = st.none() | st.integers(-(2**31), 2**31 - 1) | st.integers(65_534, 65_538) | st.integers(-2, 2)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keyloom import KEY, KeyMapping, PartitionedDataset, route
 from keyloom.functions.keys import within_days
 from keyloom.jobs import flight_files, markets, preparation, quality, routing, run_reports
+from keyloom.operators.graphs import find_roots
 from keyloom.operators.joins import attach, hot_values, salted_join
 from keyloom.operators.versions import keep_latest
 from keyloom.streaming.landing import Landing
@@ -52,6 +53,48 @@ def test_a_hot_shuttle_is_spread_even_without_adaptive_execution(skewed, configu
     assert rows.count() == 60_000 and largest_task_share(rows) < 0.08
 
 
+def executed_plans(spark, since: int) -> list[str]:
+    """The final plans of the statements that have run after the one numbered ``since``."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    store = spark._jsparkSession.sharedState().statusStore()
+    found = (store.execution(number) for number in range(since + 1, last_statement(spark) + 1))
+    return [execution.get().physicalPlanDescription() for execution in found if execution.isDefined()]
+
+
+def last_statement(spark) -> int:
+    spark.range(1).collect()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return spark._jsparkSession.sharedState().statusStore().executionsList().last().executionId()
+
+
+def test_a_company_that_owns_a_third_of_the_fleet_is_split(spark, skewed):
+    features = [f"id AS {name}" for name in (*preparation.FEATURES, "market", "price")]
+    shuttles = skewed.selectExpr("id AS shuttle_id", f"bigint({KEY}) AS company_id", *features)
+    reviews = spark.range(60_000).selectExpr("id AS review_id", "1 AS revision", "id AS shuttle_id", "50 AS rating")
+    plan = final_plan(preparation.model_input(spark.range(997).toDF("company_id"), shuttles, reviews))
+    assert re.search(r"Join\(skew=true\) \[company_id", plan)
+
+
+def test_an_ancestor_of_a_third_of_all_nodes_is_split(spark, skewed):
+    nodes = skewed.selectExpr("id AS node", "CASE WHEN id = 2 THEN 1 WHEN id % 3 = 0 THEN bigint(2) END AS parent")
+    since = last_statement(spark)
+    assert find_roots(nodes).where("root = 1").count() == 20_002
+    assert {"skew=true" in plan for plan in executed_plans(spark, since) if "Join" in plan} == {True}
+
+
+@pytest.mark.parametrize("report", [flight_files.flat_file_scan, flight_files.landed_files_rollup])
+def test_file_bodies_pass_through_no_aggregate(spark, folders, report):
+    since = last_statement(spark)
+    report(spark, folders["small"])
+    aggregates = re.findall(r"Functions \[.*", "".join(executed_plans(spark, since)))
+    assert aggregates and not any("body" in functions for functions in aggregates)
+
+
+def test_lineage_is_searched_once_for_each_distinct_set_of_steps(spark, folders):
+    plan = final_plan(run_reports.asset_lineage(spark, folders["small"]))
+    assert re.match(r".*\n.*HashAggregate\(keys=\[steps", plan[plan.index("ArrowEvalPython") :])
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_changes_no_result(skewed, how):
     rows = skewed.withColumn(KEY, F.when(F.col("id") % 5 > 0, F.col(KEY)))

@@ -4,6 +4,7 @@ import threading
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from keyloom import (
@@ -31,6 +32,7 @@ from keyloom.errors import (
     GateClosedError,
     KeysFailedError,
     UndeclaredKeyError,
+    UnmappedKeyError,
     WrongKeyError,
 )
 from keyloom.monitoring import assets, gates, runs, steps
@@ -260,12 +262,57 @@ def test_a_step_without_keys_leaves_an_empty_output(catalog, log):
     assert run_flow(flow, catalog, log.open("job"), keys={"source": []}).load("table").count() == 0
 
 
-def test_other_inputs_of_a_bound_step_are_whole(catalog, log):
+@pytest.mark.parametrize(("whole_inputs", "side_keys"), [([], ["p3"]), (["same"], ["p1", "p2", "p3"])])
+def test_a_second_partitioned_input_has_the_bound_keys_unless_it_is_wanted_whole(catalog, log, whole_inputs, side_keys):
+    def note_side(own, side):
+        opened = [key for key in KEYS if any(catalog["same"].folder(key) in path for path in side.inputFiles())]
+        return own.withColumn("side", F.lit(opened))
+
     catalog["same"].save(catalog.load("rows"))
-    inputs = ["source", "same"]
-    step = Step("step", lambda own, side: own.withColumn("side", F.lit(side.count())), inputs, ["ns.merged"])
+    step = Step("step", note_side, ["source", "same"], ["ns.merged"], whole_inputs=whole_inputs)
     run_flow(Flow([step]), catalog, log.open("job"), keys={"source": ["p3"]})
-    assert rows_of(catalog.load("ns.merged"), KEY, "side") == [("b", 4)]
+    assert rows_of(catalog.load("ns.merged"), KEY, "side") == [("b", side_keys)]
+
+
+def test_a_step_that_knows_nothing_of_keys_runs_for_each_on_its_own(catalog, log):
+    def total(rows, factor):
+        assert rows.columns == ["value"]
+        return rows.agg((F.sum("value") * factor).alias("total"))
+
+    flow = Flow([Step("total", total, ["source", "number"], ["ns.merged"], per_key=True)])
+    merged = run_flow(flow, catalog, log.open("job")).load("ns.merged")
+    assert rows_of(merged, KEY, "upstream_key", "total") == [("a", "p1", 3), ("a", "p2", 12), ("b", "p3", 9)]
+    assert run_flow(flow, catalog, log.open("job"), keys={"source": ["p4"]}).load("ns.merged").count() == 3
+    with pytest.raises(FlowError, match="per key"):
+        run_flow(Flow([Step("total", total, ["rows", "number"], ["table"], per_key=True)]), catalog, log.open("job"))
+
+
+def test_rows_without_a_target_fail_their_step_or_are_logged_as_stranded(spark, catalog, log):
+    catalog["same"].save(keyed_rows(spark, ("p1", 1), ("p4", 4), ("p4", 5)))
+    with pytest.raises(UnmappedKeyError, match="p4"):
+        run_flow(Flow([Step("merge", pass_on, ["same"], ["ns.merged"])]), catalog, log.open("job"))
+    assert not catalog["ns.merged"].exists() and log.events().where("event_type LIKE '%success'").isEmpty()
+
+    run_flow(Flow([Step("merge", pass_on, ["same"], ["ns.merged"], on_unmapped="drop")]), catalog, log.open("job"))
+    stranded = log.events().where("event_type = 'stranded'")
+    assert rows_of(stranded, "dataset_name", "upstream_key", "row_count") == [("ns.merged", "p4", 2)]
+
+
+def test_a_partition_that_is_emptied_is_logged_with_no_rows(catalog, log):
+    for least in (0, 3):
+        step = Step("keep", lambda rows, least: rows.where(rows.value >= least), ["source", "params:least"], ["same"])
+        run_flow(Flow([step]), catalog, log.open("job", {"least": least}))
+    assert rows_of(
+        assets.latest_versions(log.events()), "downstream_key", "row_count"
+    ) == [("p1", 0), ("p2", 0), ("p3", 1)]
+
+
+def test_a_final_output_that_cannot_be_computed_fails_its_run(catalog, log):
+    step = Step("divide", lambda rows: rows.repartition(2).select(1 / (rows.value - 2)), ["rows"], ["unstored"])
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        run_flow(Flow([step]), catalog, log.open("job"))
+    assert rows_of(runs.outcomes(log.runs(), log.events()), "status") == [("failure",)]
+    assert log.materializations().isEmpty()
 
 
 @pytest.mark.parametrize("output", ["same", "ns.merged"])
@@ -285,6 +332,8 @@ def test_a_gate_opens_only_when_every_key_has_signalled(catalog, log):
 
     with pytest.raises(GateClosedError, match="p3"):
         run_flow(flow, catalog, log.open("job", run_id=1), keys={"source": ["p1", "p2"]})
+    with pytest.raises(GateClosedError, match="p3"):
+        run_flow(flow.select(names=["collect"]), catalog, log.open("job", run_id=1))
     assert (catalog["table"].exists(), state()) == (False, [(False, ["p3", "p4"])])
     run_flow(flow, catalog, log.open("job", run_id=1), keys={"source": ["p3", "p4"]})
     assert (catalog.load("table").count(), state()) == (4, [(True, [])])

@@ -11,7 +11,7 @@ import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.llm.batches import per_task, small_batches
-from keyloom.llm.columns import bytes_of
-from keyloom.llm.token_ids import ID_BYTES, Vocabulary
+from keyloom.llm.columns import text_of
+from keyloom.llm.token_ids import Vocabulary
 
 _SEQUENCES_PER_TASK = 1 << 32
+_TOKENIZED_AT_ONCE = 12 << 20
 
 
 class Placement(NamedTuple):
@@ -95,16 +96,17 @@ class Packer:
                 start += part
 
 
-def _pools(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, tokens: int) -> Iterator[list[tuple[Any, bytes]]]:
+def _pools(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, tokens: int) -> Iterator[list[tuple]]:
+    """Lists of each document's id and token ids, which close once they hold so many ``tokens``."""
     pool, size = [], 0
     for batch in batches:
-        for part in small_batches(batch["text"]):
-            for doc_id, text in zip(batch["id"][part].to_pylist(), batch["text"][part].to_pylist(), strict=True):
+        for part in small_batches(batch["text"], _TOKENIZED_AT_ONCE):
+            for doc_id, ids in zip(batch["id"][part].to_pylist(), vocabulary.ids(batch["text"][part]), strict=True):
                 if size >= tokens:
                     yield pool
                     pool, size = [], 0
-                pool.append((doc_id, ids := vocabulary.ids(text)))
-                size += len(ids) // ID_BYTES
+                pool.append((doc_id, ids))
+                size += len(ids)
     if pool:
         yield pool
 
@@ -112,11 +114,11 @@ def _pools(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, tokens: in
 def _pack_task(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, packer: Packer) -> Iterator[list]:
     first_sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
     for pool in _pools(batches, vocabulary.value, packer.pool_tokens):
-        lengths, rows = [len(ids) // ID_BYTES for _, ids in pool], []
+        lengths, rows = [len(ids) for _, ids in pool], []
         placements = sorted(packer.place(lengths), key=lambda piece: (piece.sequence, piece.offset))
         for document, start, length, sequence, offset in placements:
             doc_id, ids = pool[document]
-            tokens = ids[start * ID_BYTES : (start + length) * ID_BYTES]
+            tokens = ids[start : start + length].tobytes()
             rows.append((doc_id, start, length, lengths[document], first_sequence + sequence, offset, tokens))
         yield list(zip(*rows, strict=True))
         first_sequence += placements[-1].sequence + 1
@@ -131,7 +133,7 @@ def pack_documents(
     end id alone. Repeated rows and rows with a null id are packed like any others. Sequence ids are distinct, but not
     consecutive. A task sorts its rows first, so that it packs them alike if it has to be run again.
     """
-    texts = docs.select(F.col(id_column).alias("id"), bytes_of(text_column).alias("text")).sortWithinPartitions("id", "text")
+    texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text")).sortWithinPartitions("id", "text")
     returns = f"""
         id {texts.schema["id"].dataType.simpleString()}, start bigint, length bigint, doc_tokens bigint,
         sequence_id bigint, offset bigint, ids binary"""

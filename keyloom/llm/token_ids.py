@@ -1,39 +1,66 @@
 """Turn texts into the ids of a ready-made tokenizer, as little-endian unsigned 32-bit numbers."""
 
 import os
-import struct
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-ID_BYTES = 4
-_CACHE_BYTES = 160 << 20
-_BYTES_PER_ENTRY = 130
-_PROBE = "It's  42 o'clock,\nsay the\tBells ."
+from keyloom.llm.batches import small_batches
 
+ID_TYPE = np.dtype("<u4")
+_BYTES_PER_CALL = 1 << 12
+_REMEMBERED_BYTES = 80 << 20
+_PROBE = "It's  42 o'clock,\nsay the\tBells . 42 say"
 
-class _Encoder(dict):
-    """The ids of any text by ``encode``, and those of a word by lookup, which remembers a bounded number of them."""
+
+class _Encoder:
+    """A tokenizer, and the ids of a bounded number of the words that it has seen."""
 
     def __init__(self, definition: str):
-        self._tokenizer, self._size = Tokenizer.from_str(definition), 0
+        self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-
-    def encode(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def __missing__(self, word: bytes) -> bytes:
-        if self._size > _CACHE_BYTES:
-            self.clear()
-            self._size = 0
-        ids = self[word] = self.encode(word)
-        self._size += len(word) + len(ids) + _BYTES_PER_ENTRY
-        return ids
+        self._seen = self._encode_new(pa.array([], pa.large_string()))
+
+    def whole(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        return (np.array(self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids, ID_TYPE) for text in texts)
+
+    def by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        words = pc.ascii_split_whitespace(texts)
+        bounds, words = words.offsets.to_pylist(), words.values.dictionary_encode()
+        ids = self._look_up(words.dictionary.cast(pa.large_string()))
+        return (ids.take(words.indices[start:end]).values.to_numpy() for start, end in pairwise(bounds))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Those that came first are the ones remembered, as they include the frequent."""
+        seen, rows = self._seen, np.full(len(words) + 1, -1)
+        rows[pc.index_in(seen["word"], words).fill_null(len(words)).to_numpy()] = np.arange(len(seen))
+        new = np.flatnonzero(rows[:-1] < 0)
+        rows[new] = len(seen) + np.arange(len(new))
+        seen = pa.concat_batches([seen, self._encode_new(words.take(new))])
+        if seen.nbytes <= _REMEMBERED_BYTES:
+            self._seen = seen
+        return seen["ids"].take(rows[:-1])
+
+    def _encode_new(self, words: pa.Array) -> pa.RecordBatch:
+        """Many words are encoded in one call, and each id goes back to the word that it starts in."""
+        ids, counts = [np.empty(0, ID_TYPE)], [[0]]
+        for some in (words[part].to_pylist() for part in small_batches(words, _BYTES_PER_CALL)):
+            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
+            ends = np.cumsum([len(word) + 1 for word in some]) - 1
+            owners = ends.searchsorted([start for start, _ in encoding.offsets], "right")
+            counts.append(np.bincount(owners, minlength=len(some)))
+            ids.append(np.array(encoding.ids, ID_TYPE))
+        lists = pa.LargeListArray.from_arrays(np.cumsum(np.concatenate(counts)), np.concatenate(ids))
+        return pa.record_batch({"word": words, "ids": lists})
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)
@@ -43,8 +70,8 @@ _encoder = lru_cache(maxsize=1)(_Encoder)
 class Vocabulary:
     """The JSON ``definition`` of a tokenizer, and the id that ends every document.
 
-    ``by_word`` is for tokenizers that drop white space and never join across it. Each distinct word is then encoded
-    only once per worker, which gives the same ids several times faster.
+    ``by_word`` is for tokenizers that drop white space and never join across it. A worker then encodes most words
+    only once, which gives the same ids several times faster.
     """
 
     definition: str
@@ -52,7 +79,8 @@ class Vocabulary:
     by_word: bool = False
 
     def __post_init__(self) -> None:
-        if self.by_word and self.ids(_PROBE.encode())[:-ID_BYTES] != _encoder(self.definition).encode(_PROBE.encode()):
+        encoder, probe = _encoder(self.definition), pa.array([_PROBE])
+        if self.by_word and not np.array_equal(next(encoder.by_word(probe)), next(encoder.whole(probe))):
             raise ValueError("this tokenizer depends on white space, so it cannot be applied word by word")
 
     @classmethod
@@ -60,8 +88,7 @@ class Vocabulary:
         """Read a ``tokenizers`` file from ``folder``, by default TOKENIZER_DIR. Executors need not have the file."""
         return cls(Path(folder or os.environ["TOKENIZER_DIR"], file_name).read_text("utf-8"), end_id, by_word)
 
-    def ids(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, with no special token added but the end id."""
-        encoder = _encoder(self.definition)
-        ids = b"".join(map(encoder.__getitem__, text.split())) if self.by_word else encoder.encode(text)
-        return ids + struct.pack("<I", self.end_id)
+    def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, with no special token added but the end id."""
+        encoder, end = _encoder(self.definition), np.array([self.end_id], ID_TYPE)
+        return (np.concatenate([ids, end]) for ids in (encoder.by_word if self.by_word else encoder.whole)(texts))

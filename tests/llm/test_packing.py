@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -69,10 +70,11 @@ def test_costs_are_more_even_than_when_documents_are_laid_end_to_end():
 
 def test_encoding_word_by_word_changes_no_id(plain_ids):
     chance, vocabulary = random.Random(3), training_vocabulary()
-    parts = [*"aZİΣß'1٣.,-<|> \t\n\x0b\x1c\x85\xa0 ́̌가好\N{ROCKET}\0", "'s", "'LL", "<|endoftext|>", "the"]
-    for _ in range(3000):
-        text = "".join(chance.choices(parts, k=chance.randint(0, 30)))
-        assert vocabulary.ids(text.encode()) == plain_ids(text), repr(text)
+    parts = [*"aZİΣß'1٣.,-<|> \t\n\x0b\x1c\x85\xa0\u2003\u0301\u030c\u0344\u0958\u1100\u1161好\N{ROCKET}\0"]
+    parts += ["'s", "'LL", "<|endoftext|>", "the"]
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 30))) for _ in range(10_000)]
+    assert [ids.tobytes() for ids in vocabulary.ids(pa.array(texts))] == [plain_ids(text) for text in texts]
+    assert [ids.tolist() for ids in vocabulary.ids(pa.array(["x", "", " "])[1:])] == [[2], [2]]
     with pytest.raises(ValueError, match="white space"):
         Vocabulary.load("byte_bpe_50k.json", 50256, by_word=True)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from keyloom.jobs import reviews
 from keyloom.jobs.training import MODEL_OPTIONS
 from keyloom.monitoring import assets, gates, lineage, run_configs, runs, steps
+from keyloom.monitoring.events import with_success
 from keyloom.operators.per_key import count_per_key
 from keyloom.workspace import Inputs
 
@@ -80,6 +81,22 @@ def parameter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_configs.changes(Inputs(spark, data_dir).table("job_runs"), "model_options", MODEL_OPTIONS)
 
 
+def model_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site's regressors: how many versions were trained, and the run and options behind the current one."""
+    inputs = Inputs(spark, data_dir)
+    events = inputs.table("run_events")
+    resolved = run_configs.effective_parameters(inputs.table("job_runs"), "model_options", MODEL_OPTIONS)
+    models = events.where(F.substring_index("dataset_name", ".", -1) == "regressor")
+    current = assets.producing_runs(with_success(resolved, events), models, [*MODEL_OPTIONS, "succeeded"])
+    return current.withColumnsRenamed({"dataset_name": "model_name", "written_at": "trained_at"})
+
+
+def premature_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps that broke the order of their flow: they began before their own run had made one of their inputs."""
+    inputs = Inputs(spark, data_dir)
+    return steps.premature_starts(inputs.table("run_events"), inputs.table("flow_steps"))
+
+
 def gate_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's gates have had a signal from every key, and which keys are missing."""
     inputs = Inputs(spark, data_dir)

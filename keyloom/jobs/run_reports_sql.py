@@ -244,3 +244,24 @@ stale(node, hops) USING KEY (node) AS (
     ANTI JOIN recurring.stale met ON met.node = fed)
 SELECT site_id, dataset_name, partition_key, built_at, hops FROM built JOIN stale USING (node)
 """
+
+PREMATURE_STARTS = f"""
+WITH starts AS (
+    SELECT run_id, step_name, inputs, outputs, min(event_at) AS started_at
+    FROM run_events JOIN flow_steps USING (step_name) WHERE event_type = 'step_start' GROUP BY ALL),
+needs AS (SELECT DISTINCT run_id, step_name, unnest(inputs) AS dataset_name, started_at FROM starts)
+SELECT *, (SELECT min(event_at) FROM {_MATERIALIZED} m WHERE m.run_id = n.run_id AND m.dataset_name = n.dataset_name)
+          AS ready_at
+FROM needs n
+WHERE coalesce(ready_at > started_at, true) AND EXISTS (
+    FROM starts s WHERE s.run_id = n.run_id AND s.step_name <> n.step_name AND list_contains(outputs, dataset_name))
+"""
+
+CURRENT_MODELS = f"""
+SELECT r.site_id, env, dataset_name AS model_name, count(DISTINCT run_id) OVER model AS versions,
+       event_at AS trained_at, run_id, test_size, random_state, run_id IN {_SUCCESSFUL_RUNS} AS succeeded
+FROM {_MATERIALIZED} JOIN job_runs r USING (run_id) JOIN ({EFFECTIVE_PARAMETERS}) USING (run_id)
+WHERE string_split(dataset_name, '.')[-1] = 'regressor'
+WINDOW model AS (PARTITION BY r.site_id, env, dataset_name)
+QUALIFY row_number() OVER (model ORDER BY event_at DESC, run_id DESC) = 1
+"""

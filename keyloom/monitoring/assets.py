@@ -1,5 +1,7 @@
 """What has been materialized: current versions, partitions never built or written over, and daily activity."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,3 +97,15 @@ def group_activity(runs: DataFrame, events: DataFrame, declarations: Declaration
             F.sum("row_count").alias("rows_written"),
         )
     )
+
+
+def producing_runs(runs: DataFrame, events: DataFrame, facts: Sequence[str]) -> DataFrame:
+    """For each site, environment and dataset: how many ``runs`` have written it, and ``facts`` of the last."""
+    writes = materializations(events).groupBy("run_id", "dataset_name").agg(F.max("event_at").alias("written_at"))
+    last = F.max(F.struct("written_at", "run_id", *facts))
+    return (
+        writes.join(runs, "run_id")
+        .groupBy("site_id", "env", "dataset_name")
+        .agg(F.count("*").alias("versions"), last.alias("last"))
+        .select("site_id", "env", "dataset_name", "versions", "last.*")
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.measures import approx_quantiles, micros_between, total
-from keyloom.monitoring.events import first_time, step_events
+from keyloom.monitoring.events import first_time, materializations, step_events
 from keyloom.operators.joins import attach
 
 
@@ -79,3 +79,26 @@ def duration_quantiles(events: DataFrame) -> DataFrame:
         quantiles[1].alias("p95_us"),
         F.max("duration").alias("max_us"),
     )
+
+
+def premature_starts(events: DataFrame, flow_steps: DataFrame) -> DataFrame:
+    """The steps that began before an input was ``ready_at``, although another step of the run was to make it.
+
+    Such a step has worked on an older run's data. ``ready_at`` is null if the run never wrote or signalled the input.
+    """
+    starts = step_events(events, "step_start").groupBy("run_id", "step_name").agg(F.min("event_at").alias("started_at"))
+    ready = materializations(events).groupBy("run_id", "dataset_name").agg(F.min("event_at").alias("ready_at"))
+
+    def with_datasets(side: str) -> DataFrame:
+        wiring = flow_steps.select("step_name", F.explode(F.array_distinct(side)).alias("dataset_name"))
+        return starts.join(wiring, "step_name")
+
+    makers = with_datasets("outputs").groupBy("run_id", "dataset_name").agg(F.collect_set("step_name").alias("makers"))
+    return (
+        with_datasets("inputs")
+        .join(makers, ["run_id", "dataset_name"])
+        .where(F.col("makers") != F.array("step_name"))
+        .join(ready, ["run_id", "dataset_name"], "left")
+        .where(F.col("ready_at").isNull() | (F.col("ready_at") > F.col("started_at")))
+        .select("run_id", "step_name", "dataset_name", "started_at", "ready_at")
+    )

@@ -105,6 +105,7 @@ STATEMENTS = {
     run_reports.rerun_chains: run_reports_sql.RERUN_FAMILIES,
     run_reports.run_parameter_resolution: run_reports_sql.EFFECTIVE_PARAMETERS,
     run_reports.parameter_changes: run_reports_sql.PARAMETER_CHANGES,
+    run_reports.premature_steps: run_reports_sql.PREMATURE_STARTS,
     run_reports.gate_status: run_reports_sql.GATE_STATES,
     run_reports.asset_lineage: run_reports_sql.DATASET_LINEAGE,
     run_reports.stale_partitions: run_reports_sql.STALE_PARTITIONS,
@@ -139,3 +140,10 @@ def test_materialization_log_equals_its_statement_but_for_the_times(result_of, f
     expected = connect(folders[tables]).sql(publishing_sql.LOGGED_PARTITIONS).to_arrow_table()
     assert_same_rows(log.drop_columns("logged_at"), expected)
     assert log["logged_at"].null_count == 0
+
+
+@pytest.mark.parametrize("tables", ["sample", "empty"])
+@pytest.mark.parametrize("report", [run_reports.model_provenance])
+def test_model_provenance_equals_its_statement(result_of, folders, report, tables):
+    expected = connect(folders[tables]).sql(run_reports_sql.CURRENT_MODELS).to_arrow_table()
+    assert_same_rows(result_of(report, tables), expected)

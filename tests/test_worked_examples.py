@@ -303,3 +303,24 @@ def test_the_last_writer_of_a_shared_partition_puts_the_others_rows_at_risk(resu
     ]
     events += [events[1], written(6, run_id=2, upstream_key="a", **place)]
     assert result(run_reports.shared_partition_writes, run_events=events) == [(1, "zones", "inner", 4, "b", 27)]
+
+
+def test_a_step_is_premature_if_its_run_had_yet_to_make_its_input(result):
+    starts = [(1, "make"), (1, "use"), (2, "make"), (2, "use"), (3, "make"), (3, "use"), (4, "use")]
+    events = [written(0, run_id=run_id, step_name=name, event_type="step_start") for run_id, name in starts]
+    events += [written(1, dataset_name="a"), written(2, run_id=2, dataset_name="a", event_at=NOON + timedelta(1))]
+    wiring = steps(make=([], ["a"]), use=(["a", "raw", "own"], ["own"]))
+    assert result(run_reports.premature_steps, flow_steps=wiring, run_events=events) == [
+        (2, "use", "a", NOON, NOON + timedelta(1)),
+        (3, "use", "a", NOON, None),
+    ]
+
+
+def test_the_current_model_is_that_of_the_last_run_to_write_it(result):
+    configs = {1: None, 2: '{"model_options": {"random_state": 7}}'}
+    runs = [{"run_id": run_id, "site_id": 5, "env": "prod", "run_config": config} for run_id, config in configs.items()]
+    events = [written(run_id, run_id=run_id, dataset_name="price.regressor") for run_id in (1, 2, 2, 99)]
+    events += [written(3, dataset_name="regressor.notes"), written(4, event_type="run_success")]
+    assert result(run_reports.model_provenance, job_runs=runs, run_events=events) == [
+        (5, "prod", "price.regressor", 2, NOON, 2, 0.2, 7, False)
+    ]

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from keyloom.llm.columns import unused_name
 from keyloom.sources.scratch import ScratchFolder
 
+# A position is crowded if it has more than one lane's share of all rows. So there are fewer crowds than lanes.
+_LANES = 1024
+_SMALLEST_CROWD = 5000
+
 
 @dataclass(frozen=True)
 class Ring:
@@ -107,19 +111,35 @@ def _directory(layout: DataFrame, ring: Ring, total: int) -> DataFrame:
     )
 
 
-def assign_shards(rows: DataFrame, ring: Ring, *, key: Sequence[str] = ("doc_id",), ties: Sequence[str] = ()) -> DataFrame:
+def _by_lane(directory: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The directory for each ``position`` and ``lane``, counted from the lane's first key. ``crowds`` have many."""
+    ahead = F.sum("count").over(Window.partitionBy("position").orderBy("lane")) - F.col("count")
+    lanes = crowds.groupBy("position", "lane").count().withColumn("ahead", ahead)
+    entries = directory.join(lanes, "position", "left").fillna(0, ["lane", "ahead"])
+    bounds = ((F.col(name) - F.col("ahead")).alias(name) for name in ("first", "last"))
+    return entries.select("position", "lane", F.struct(*bounds, "shard", "first_slot"))
+
+
+def assign_shards(
+    rows: DataFrame, ring: Ring, *, key: Sequence[str] = ("doc_id",), ties: Sequence[str] = ()
+) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` there, which counts from 0 without gaps.
 
-    The result depends on the keys alone, not on how the rows are stored. The ``key`` columns should tell rows apart, but
-    need not: nulls are a key like any other, and rows of one key get a slot each, in the order of the ``ties`` columns,
-    and overflow like any others.
+    The result depends on the ``key`` and ``ties`` columns alone, not on how the rows are stored. Null is a key like any
+    other. Rows that share a key get a slot each and overflow like any others; name columns that tell them apart as
+    ``ties``, so that their order is fixed, and a key with very many rows is spread over many tasks.
     """
     layout, measured = ScratchFolder(rows.sparkSession, "ring").keep(_lay_out(rows, ring, key), total=F.sum("keys"))
-    place, turn, entry = map(unused_name, ("position", "turn", "entry"))
-    directory = _directory(layout, ring, measured["total"]).select(F.col("position").alias(place), F.struct("*").alias(entry))
+    crowded = layout.where(F.col("keys") > max(measured["total"] // _LANES, _SMALLEST_CROWD))
+    place, lane, turn, entry = map(unused_name, ("position", "lane", "turn", "entry"))
+    in_crowd = F.col(place).isin(crowded.agg(F.collect_list("position")).first()[0])
     queued = rows.withColumn(place, ring.position(*key))
-    queued = queued.withColumn(turn, F.row_number().over(Window.partitionBy(place).orderBy(*key, *ties)) - 1)
+    queued = queued.withColumn(lane, F.when(in_crowd, F.pmod(F.hash(*key, *ties), F.lit(_LANES))).otherwise(0))
+    crowds = queued.where(in_crowd).select(place, lane).toDF("position", "lane")
+    directory = _by_lane(_directory(layout, ring, measured["total"]), crowds).toDF(place, lane, entry)
+
     found = F.col(entry)
-    placed = queued.join(directory, place).where(F.col(turn).between(found["first"], found["last"]))
+    queued = queued.withColumn(turn, F.row_number().over(Window.partitionBy(place, lane).orderBy(*key, *ties)) - 1)
+    placed = queued.join(directory, [place, lane]).where(F.col(turn).between(found["first"], found["last"]))
     results = {"shard": found["shard"], "slot": found["first_slot"] + F.col(turn) - found["first"]}
-    return placed.withColumns(results).drop(place, turn, entry)
+    return placed.withColumns(results).drop(place, lane, turn, entry)

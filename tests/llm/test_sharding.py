@@ -59,6 +59,15 @@ def test_odd_rows_and_a_key_with_most_rows_stay_balanced(spark):
         Ring(0)
 
 
+def test_a_key_with_a_third_of_all_rows_is_spread_over_the_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(30_000).withColumn("source", F.expr("if(id % 3 = 0, NULL, id)"))
+    result = assign_shards(rows, Ring(7), key=["source"], ties=["id"])
+    found = result.select("shard", "slot", F.spark_partition_id()).collect()
+    assert_balanced_and_gapless([row[:2] for row in found], 7)
+    assert len(found) == 30_000 and max(Counter(row[2] for row in found).values()) < 6000
+
+
 def test_the_report_covers_the_sample_without_python(spark):
     report = shard_slots(spark, sample_dir())
     assert_no_python(report)

@@ -29,8 +29,8 @@ from keyloom.sources.scratch import materialize
 class LeakRules:
     """What makes a seed, and what makes a leak. Case and punctuation play no part.
 
-    A seed has ``seed_words`` words and a chance of ``max_seed_chance`` at most of starting at any one word of the
-    corpus. The rarer half of an item's n-grams are seeds in any case.
+    A seed has ``seed_words`` words. Its chance of starting at any one word of the corpus, times its number of uses in
+    the items, is ``max_seed_chance`` at most. The rarer half of an item's n-grams are seeds in any case.
 
     An alignment gains 2 for each equal word, and loses 1 for each that is changed, added or left out. It is a leak if it
     scores as much as an exact copy of ``min_share`` of the item would, or of ``ample_words`` words. But it must score as
@@ -56,7 +56,8 @@ class _SeedIndex:
         self.words, self.bounds = items.hashes, items.first_words
         firsts, hashes = items.grams(range(rules.seed_words))
         owners = items.text_of[firsts]
-        chances = sum(log_chances[firsts + offset] for offset in range(rules.seed_words))
+        _, kinds, uses = np.unique(hashes, return_inverse=True, return_counts=True)
+        chances = sum(log_chances[firsts + offset] for offset in range(rules.seed_words)) + np.log(uses[kinds])
         counts = np.bincount(owners)
         ranks = np.empty(len(owners), np.int64)
         ranks[np.lexsort((chances, owners))] = count_up(counts)

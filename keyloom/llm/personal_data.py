@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from keyloom.llm.batches import per_text
 from keyloom.llm.columns import redact, text_of, unused_name
 from keyloom.llm.crf import Chains, Crf
-from keyloom.llm.personal_patterns import pattern_spans
+from keyloom.llm.personal_patterns import PATTERN_KINDS, pattern_spans
 from keyloom.llm.sampling import sample_rows
 from keyloom.llm.words import DIGIT, SYMBOL, HashIndex, Words, scramble
 
@@ -100,13 +100,13 @@ class PersonalDataModel:
 
     def spans(self, texts: Sequence[str]) -> list[list[tuple[str, int, int, bool]]]:
         """For each text by start: all matches of the patterns, and the learnt spans that cover anything besides."""
-        found = []
+        found, order = [], [*PATTERN_KINDS, *self.kinds]
         for text, learnt in zip(texts, self.learnt_spans(texts), strict=True):
             spans, covered = [(*span, False) for span in pattern_spans(text)], np.zeros(len(text), bool)
             for _, start, end, _ in spans:
                 covered[start:end] = True
             spans += [(kind, start, end, True) for kind, start, end in learnt if not covered[start:end].all()]
-            found.append(sorted(spans, key=lambda span: span[1]))
+            found.append(sorted(spans, key=lambda span: (span[1], order.index(span[0]))))
         return found
 
 
@@ -157,7 +157,7 @@ def _spans(spark: SparkSession, model: PersonalDataModel, text_column: str) -> C
 def find_personal_data(docs: DataFrame, model: PersonalDataModel, *, text_column: str = "text") -> DataFrame:
     """Add ``personal_data``: the ``kind``, ``start`` and ``end`` of each span, and whether it is ``learnt`` or matched.
 
-    Spans are ordered by start, then matches in the order of their kinds. A null or empty text has none. No row is
+    Spans are ordered by start and then by kind, those of the patterns first. A null or empty text has none. No row is
     shuffled.
     """
     return docs.withColumn("personal_data", _spans(docs.sparkSession, model, text_column))

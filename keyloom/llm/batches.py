@@ -47,7 +47,9 @@ def per_text(spark: SparkSession, texts: Column, compute: Callable[[list], Seque
     return in_batches.asNondeterministic()(texts)
 
 
-def per_task(rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], returns: str) -> DataFrame:
+def per_task(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], returns: str
+) -> DataFrame:
     """The table that ``compute`` makes of each task's batches. It yields lists of the DDL columns ``returns``."""
     ship_library(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(returns))

@@ -10,9 +10,10 @@ from keyloom.sources.scratch import ScratchFolder
 def least_connected(links: DataFrame) -> DataFrame:
     """For a table of two columns of nodes, each ``node`` that is connected to a lower one, and the lowest as ``root``.
 
-    Every pass is stored, never has more links than the one before, and shortens all paths by a constant factor.
+    Every pass is stored, and has no more links than the one before. Their number grows with the logarithm of a chain.
     """
-    scratch, node, root = ScratchFolder(links.sparkSession, "components"), F.col("node"), F.col("root")
+    scratch = ScratchFolder(links.sparkSession, "components")
+    node, root, least = map(F.col, ("node", "root", "least"))
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     while True:
         edges, _ = scratch.keep(edges.where(node != root).distinct())
@@ -21,7 +22,7 @@ def least_connected(links: DataFrame) -> DataFrame:
         if around.where("least < node AND degree > 1").isEmpty():
             return edges
         # Large stars: every node hands its higher neighbours to its lowest.
-        edges = attach(edges, around.select(node.alias("root"), "least"), ["root"]).select("node", F.col("least").alias("root"))
+        edges = attach(edges, around.select(node.alias("root"), least), ["root"]).select(node, least.alias("root"))
         # Small stars: every node hands its lower neighbours, and itself, to its lowest.
         edges = attach(edges, edges.groupBy("node").agg(F.min("root").alias("least")), ["node"])
-        edges = edges.select(F.when(root == F.col("least"), node).otherwise(root).alias("node"), F.col("least").alias("root"))
+        edges = edges.select(F.when(root == least, node).otherwise(root).alias("node"), least.alias("root"))

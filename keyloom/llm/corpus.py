@@ -22,7 +22,7 @@ def training_vocabulary() -> Vocabulary:
 
 @dataclass(frozen=True)
 class Corpus:
-    """``documents`` has doc_id and text, ``labels`` doc_id and toxic, ``benchmark`` item_id and text, ``pages`` html."""
+    """``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text) and web ``pages``."""
 
     spark: SparkSession
     data_dir: str

@@ -91,11 +91,14 @@ class Crf:
             ahead = local[step] * backward[step]
             reach = ahead @ moves.T
             backward[earlier] = _normalised(reach)
-            by_transition += moves * (forward[earlier].T @ (ahead / (forward[earlier] * reach).sum(axis=1, keepdims=True)))
+            evidence = (forward[earlier] * reach).sum(axis=1, keepdims=True)
+            by_transition += moves * (forward[earlier].T @ (ahead / evidence))
             np.subtract.at(by_transition, (labels[earlier], labels[step]), 1)
         errors = _normalised(forward * backward)
         errors[np.arange(len(labels)), labels] -= 1
-        by_label = [np.bincount(features.ravel(), np.tile(error, len(features)), len(self.weights)) for error in errors.T]
+        by_label = [
+            np.bincount(features.ravel(), np.tile(error, len(features)), len(self.weights)) for error in errors.T
+        ]
         return np.array(by_label, np.float64).T, by_transition
 
     def _emissions(self, features: np.ndarray) -> np.ndarray:

@@ -32,9 +32,9 @@ class LeakRules:
     A seed has ``seed_words`` words. Its chance of starting at any one word of the corpus, times its number of uses in
     the items, is ``max_seed_chance`` at most. The rarer half of an item's n-grams are seeds in any case.
 
-    An alignment gains 2 for each equal word, and loses 1 for each that is changed, added or left out. It is a leak if it
-    scores as much as an exact copy of ``min_share`` of the item would, or of ``ample_words`` words. But it must score as
-    much as ``min_words``, or as the whole item if that is shorter.
+    An alignment gains 2 for each equal word, and loses 1 for each that is changed, added or left out. It is a leak if
+    it scores as much as an exact copy of ``min_share`` of the item would, or of ``ample_words`` words. But it must
+    score as much as ``min_words``, or as the whole item if that is shorter.
     """
 
     seed_words: int = 3
@@ -164,8 +164,8 @@ def _with_leaks(docs: DataFrame, benchmark: Benchmark, text_column: str, name: s
 def find_leaks(docs: DataFrame, benchmark: Benchmark, *, text_column: str = "text") -> DataFrame:
     """Add ``leaks``: in order, the ``start``, ``end``, ``item_id``, ``score`` and ``similarity`` of each leaked item.
 
-    ``similarity`` is the score as a share of an exact copy's. Copies of one item that lie close together are given once,
-    by the best of them. The array is empty for a clean, empty or null text.
+    ``similarity`` is the score as a share of an exact copy's. Copies of one item that lie close together are given
+    once, by the best of them. The array is empty for a clean, empty or null text.
     """
     return _with_leaks(docs, benchmark, text_column, "leaks").withColumn("leaks", F.sort_array("leaks"))
 

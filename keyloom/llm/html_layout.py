@@ -105,7 +105,7 @@ def _first_columns(rows: Sequence[Sequence[Cell]]) -> list[list[int]]:
 
 
 def table_lines(rows: Sequence[Sequence[Cell]]) -> list[str]:
-    """A table with its columns lined up. A line too wide for its column pushes on the rest of its row, and is not cut."""
+    """A table with its columns lined up. A line that is too wide is not cut, but pushes on the rest of its row."""
     placed = [list(zip(firsts, row, strict=True)) for firsts, row in zip(_first_columns(rows), rows, strict=True)]
     cells = sorted((entry for row in placed for entry in row), key=lambda entry: entry[1].columns)
     widths = [0] * max((first + cell.columns for first, cell in cells), default=0)

@@ -13,7 +13,7 @@ from keyloom.llm.columns import text_of, unused_name
 from keyloom.llm.html_layout import Canvas, Cell, table_lines
 from keyloom.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, MAX_DEPTH, ROW_GROUPS, Element, Page
 
-# What a browser's own style sheet says: elements that show no content, blocks with a margin, indents, and verbatim text.
+# What a browser's own style sheet says: elements that show nothing, blocks, margins, indents and verbatim text.
 _UNSEEN = frozenset(
     """audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title
     video""".split()
@@ -23,7 +23,7 @@ _SPACED = HEADINGS | LISTS | frozenset("blockquote dl figure hr listing p pre ta
 _INDENTS = {"blockquote": "  ", "dd": "  "}
 _VERBATIM = frozenset("listing pre textarea xmp".split())
 _BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-row".split())
-_ROMAN = dict(zip("m cm d cd c xc l xl x ix v iv i".split(), (1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1), strict=True))
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
 
 _DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([\w-]+)", re.IGNORECASE)
 _CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
@@ -45,7 +45,7 @@ def _declarations(text: str) -> dict[str, str]:
 
 
 def _style_rules(sheets: list[str]) -> dict[str, dict[str, str]]:
-    """The declarations for each selector. Rules within ``@media`` and the like depend on the device, and are ignored."""
+    """The declarations for each selector. Rules within ``@media`` depend on the device, and are ignored."""
     rules: dict[str, dict[str, str]] = {}
     for sheet in filter(_DECLARATION.search, sheets):
         parts, depth, selectors = _CSS_BRACE.split(_CSS_COMMENT.sub("", sheet)), 0, ""
@@ -154,7 +154,8 @@ class _Renderer:
     def _draw_list(self, element: Element, canvas: Canvas, inherited: _Inherited) -> None:
         around = self._list, self._next_number
         items = sum(not isinstance(child, str) and child.tag == "li" for child in element.children)
-        self._list, self._next_number = element, _number(element, "start", items if "reversed" in element.attributes else 1)
+        first = items if "reversed" in element.attributes else 1
+        self._list, self._next_number = element, _number(element, "start", first)
         self.draw_all(element.children, canvas, inherited)
         self._list, self._next_number = around
 
@@ -166,7 +167,7 @@ class _Renderer:
         return f"{_numeral(number, self._list.attributes.get('type', '1'))}. "
 
     def _rows(self, part: Element, canvas: Canvas, inherited: _Inherited) -> list[list[Cell]]:
-        """The rows of a table or of a part of it. Captions, and whatever strays between cells, are drawn before them."""
+        """The rows of a table or of a part of it. Captions and stray content are drawn before them."""
         rows, cells = [], []
         for node in sorted(part.children, key=lambda node: not isinstance(node, str) and node.tag == "tfoot"):
             if isinstance(node, str) or node.tag not in CELLS | ROW_GROUPS | {"tr"}:

@@ -134,7 +134,7 @@ class Page:
             self._end_inline(tag)
 
     def _end_inline(self, tag: str) -> None:
-        """End an inline element. Blocks that began in it stay open: they move out of it, and it goes round their past."""
+        """End an inline element. Blocks that began in it move out and stay open, with a copy of it inside them."""
         if not (depth := self._depth_of((tag,), _SCOPE)):
             return
         inline, inner = self._open[depth], self._open[depth:]

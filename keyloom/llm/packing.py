@@ -58,8 +58,8 @@ class Packer:
     def place(self, lengths: Sequence[int]) -> list[Placement]:
         """Place documents of these lengths in as few sequences as can hold their tokens. Ties go to the earlier.
 
-        A document is cut after every ``capacity`` tokens, and again only if no sequence has room for a piece whole. Such
-        pieces, always among the shortest, are cut last to fill the widest gaps.
+        A document is cut after every ``capacity`` tokens, and again only if no sequence has room for a piece whole.
+        Such pieces, always among the shortest, are cut last to fill the widest gaps.
         """
         pieces = [
             (document, start, min(self.capacity, length - start))
@@ -125,24 +125,29 @@ def _pack_task(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, packer:
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: Vocabulary, packer: Packer = Packer(), *, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    packer: Packer = Packer(),
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
-    """One row per piece: id, ``start``, ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` and the ``ids`` as bytes.
+    """A row per piece: id, ``start``, ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` and ``ids`` as bytes.
 
     Every id of every row lies in exactly one piece, and a sequence's offsets have no gaps. A null or empty text is its
     end id alone. Repeated rows and rows with a null id are packed like any others. Sequence ids are distinct, but not
     consecutive. A task sorts its rows first, so that it packs them alike if it has to be run again.
     """
-    texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text")).sortWithinPartitions("id", "text")
+    texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
     returns = f"""
         id {texts.schema["id"].dataType.simpleString()}, start bigint, length bigint, doc_tokens bigint,
         sequence_id bigint, offset bigint, ids binary"""
     pack = partial(_pack_task, vocabulary=docs.sparkSession.sparkContext.broadcast(vocabulary), packer=packer)
-    return per_task(texts, pack, returns).withColumnRenamed("id", id_column)
+    return per_task(texts.sortWithinPartitions("id", "text"), pack, returns).withColumnRenamed("id", id_column)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids`` as bytes, unpadded, and the ``offsets`` at which attention starts anew."""
+    """A row per ``sequence_id``: its ``ids`` as bytes, unpadded, and the ``offsets`` where attention starts anew."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     joined = F.array_join(in_order["ids"].cast("array<string>"), "").cast("binary")
     return pieces.groupBy("sequence_id").agg(joined.alias("ids"), in_order["offset"].alias("offsets"))

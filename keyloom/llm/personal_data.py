@@ -1,8 +1,8 @@
 """Find personal data by fixed patterns, and by a conditional random field over the shapes of words.
 
-Each line is a chain of tokens: runs of letters and digits, and single symbols. A token is described by its shape, by the
-shapes of it and its neighbours together, and by its spelling if that is a cue which the labelled table often has in or
-near personal data, such as a title. Its label depends on these for two tokens on either side, and on the labels next
+Each line is a chain of tokens: runs of letters and digits, and single symbols. A token is described by its shape, by
+the shapes of it and its neighbours together, and by its spelling if that is a cue which the labelled table often has in
+or near personal data, such as a title. Its label depends on these for two tokens on either side, and on the labels next
 to it. The kinds that the field can find are those of the labelled table.
 """
 
@@ -132,8 +132,8 @@ def _allowed_transitions(kind_count: int) -> np.ndarray:
 def train_personal_data_model(labelled: DataFrame, *, max_rows: int = 5000, max_chars: int = 2000) -> PersonalDataModel:
     """Fit a field to a table of ``text`` and ``spans``, an array of ``kind``, ``start`` and ``end``.
 
-    It learns from a sample of ``max_rows`` at most of the passages with ``max_chars`` at most. Null spans mean none, and
-    a span with a null is ignored. Without any span, the model adds nothing to the patterns.
+    It learns from a sample of ``max_rows`` at most of the passages with ``max_chars`` at most. Null spans mean none,
+    and a span with a null is ignored. Without any span, the model adds nothing to the patterns.
     """
     spans = F.transform("spans", lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
     whole = F.filter(spans, lambda span: span.kind.isNotNull() & (span.start < span.end))
@@ -150,7 +150,8 @@ def train_personal_data_model(labelled: DataFrame, *, max_rows: int = 5000, max_
 
 
 def _spans(spark: SparkSession, model: PersonalDataModel, text_column: str) -> Column:
-    shared, returns = spark.sparkContext.broadcast(model), "array<struct<kind: string, start: int, end: int, learnt: boolean>>"
+    shared = spark.sparkContext.broadcast(model)
+    returns = "array<struct<kind: string, start: int, end: int, learnt: boolean>>"
     return per_text(spark, text_of(text_column), lambda texts: shared.value.spans(texts), returns)
 
 
@@ -166,7 +167,7 @@ def find_personal_data(docs: DataFrame, model: PersonalDataModel, *, text_column
 def redact_personal_data(
     docs: DataFrame, model: PersonalDataModel, *, marker: str = "[REDACTED]", text_column: str = "text"
 ) -> DataFrame:
-    """All rows, with ``marker`` in place of personal data. Texts without any, null and empty ones too, are unchanged."""
+    """All rows, with ``marker`` in place of personal data. Other texts, null and empty ones too, are unchanged."""
     spans = unused_name("personal_data")
     marked = docs.withColumn(spans, _spans(docs.sparkSession, model, text_column))
     return marked.withColumn(text_column, redact(text_column, F.col(spans), marker)).drop(spans)

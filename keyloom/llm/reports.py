@@ -79,7 +79,9 @@ def shard_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     alone, and ``grown_shard``, where that law would put the id with one more shard, is null.
     """
     measured = Corpus(spark, data_dir).table("documents").select(
-        "doc_id", (F.length(bytes_of("text")).cast("bigint") + 8).alias("size"), F.crc32(bytes_of("text")).alias("text_crc32")
+        "doc_id",
+        (F.length(bytes_of("text")).cast("bigint") + 8).alias("size"),
+        F.crc32(bytes_of("text")).alias("text_crc32"),
     )
     return assign_shards(measured, Ring(SHARDS), ties=["size", "text_crc32"]).select(
         *measured.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
@@ -87,7 +89,7 @@ def shard_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_summary(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Per document, the counts and a digest of the matched personal data, and all spans with those ``labelled`` teaches."""
+    """Per document, the counts and a digest of the matched personal data, and all spans, learnt ones too."""
     spans = F.col("personal_data")
     summary = _span_summary(spans, F.filter(spans, lambda span: ~span.learnt), personal_patterns.PATTERN_KINDS)
     return find_personal_data(docs, train_personal_data_model(labelled)).select("doc_id", *summary)
@@ -111,4 +113,5 @@ def secret_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, spans = Corpus(spark, data_dir).table("documents"), F.col("secrets")
     model = secret_scan.train_secret_model(secret_scan.samples_from_corpus(docs))
     matched = F.filter(spans, lambda span: span.kind.isin(*secret_scan.PATTERN_KINDS))
-    return secret_scan.find_secrets(docs, model).select("doc_id", *_span_summary(spans, matched, secret_scan.PATTERN_KINDS))
+    summary = _span_summary(spans, matched, secret_scan.PATTERN_KINDS)
+    return secret_scan.find_secrets(docs, model).select("doc_id", *summary)

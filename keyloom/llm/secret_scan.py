@@ -1,7 +1,8 @@
 """Find and redact credentials, by patterns and by character Markov models, all in Spark expressions.
 
 Patterns find the secrets that announce themselves. For the rest, every long token is weighed by two chains of
-characters, one learnt from random strings and one from ordinary identifiers, and the ratio of their likelihoods decides.
+characters, one learnt from random strings and one from ordinary identifiers, and the ratio of their likelihoods
+decides.
 """
 
 import string
@@ -65,8 +66,11 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
     sample has proves nothing. Without samples the chains are equal, and no token is taken for a secret.
     """
     size = len(_ALPHABET)
-    seen = samples.select(F.col("is_random").cast("boolean"), F.explode_outer(_transitions(F.col("token"))).alias("step"))
-    once_each = samples.sparkSession.range((size + 1) * size, numPartitions=1).select(F.explode(F.lit([False, True])), "id")
+    seen = samples.select(
+        F.col("is_random").cast("boolean"), F.explode_outer(_transitions(F.col("token"))).alias("step")
+    )
+    all_steps = samples.sparkSession.range((size + 1) * size, numPartitions=1)
+    once_each = all_steps.select(F.explode(F.lit([False, True])), "id")
     class_of = F.lit([-1, *(number for number, members in enumerate(_CLASSES) for _ in members)])
     before, after = F.expr(f"int(step DIV {size})"), F.expr(f"int(step % {size} + 1)")
     counts = seen.dropna().union(once_each).groupBy("is_random", "step").count()
@@ -85,8 +89,8 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
 def samples_from_corpus(docs: DataFrame, *, max_documents: int = 300, text_column: str = "text") -> DataFrame:
     """Labelled samples for a corpus that has none, from the words of at most ``max_documents`` of its texts.
 
-    Ordinary identifiers are made of its own words in the usual styles, so the model learns its languages. Random strings
-    are digests of those words in the usual encodings of keys.
+    Ordinary identifiers are made of its own words in the usual styles, so the model learns its languages. Random
+    strings are digests of those words in the usual encodings of keys.
     """
     texts = sample_rows(docs.select(text_of(text_column).alias("text")), max_documents).repartition("text")
     word = "(?<![A-Za-z0-9])[A-Za-z][a-z]{1,29}(?![A-Za-z0-9])"
@@ -116,11 +120,9 @@ def samples_from_corpus(docs: DataFrame, *, max_documents: int = 300, text_colum
         F.regexp_replace(encoded, "[^A-Z0-9]", ""),
         F.regexp_replace(encoded, "[^a-z0-9]", ""),
     ]
-    labelled = [
-        F.struct(F.get(F.array(*styles), F.pmod(F.hash(pair), F.lit(len(styles)))).alias("token"), F.lit(label).alias("is_random"))
-        for label, styles in ((False, ordinary), (True, random))
-    ]
-    return pairs.select(F.inline(F.array(*labelled)))
+    tokens = (F.get(F.array(*styles), F.pmod(F.hash(pair), F.lit(len(styles)))) for styles in (ordinary, random))
+    labelled = pairs.select(F.posexplode(F.array(*tokens)).alias("is_random", "token"))
+    return labelled.select("token", F.col("is_random").cast("boolean"))
 
 
 def secret_spans(text: Column | str, model: SecretModel) -> Column:
@@ -141,9 +143,10 @@ def secret_spans(text: Column | str, model: SecretModel) -> Column:
         return F.transform(accepted, lambda match: F.array(match.start, F.lit(kind), match.end))
 
     found = let(text_of(text), lambda whole: F.concat(*(of_kind(whole, kind) for kind in range(len(KINDS)))))
+    names = F.lit(list(KINDS))
     return F.transform(
         F.sort_array(found),
-        lambda span: F.struct(F.get(F.lit(list(KINDS)), span[1]).alias("kind"), span[0].alias("start"), span[2].alias("end")),
+        lambda span: F.struct(F.get(names, span[1]).alias("kind"), span[0].alias("start"), span[2].alias("end")),
     )
 
 
@@ -152,7 +155,9 @@ def find_secrets(docs: DataFrame, model: SecretModel, *, text_column: str = "tex
     return docs.withColumn("secrets", secret_spans(text_column, model))
 
 
-def redact_secrets(docs: DataFrame, model: SecretModel, *, marker: str = "[REDACTED]", text_column: str = "text") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, model: SecretModel, *, marker: str = "[REDACTED]", text_column: str = "text"
+) -> DataFrame:
     """All rows, with ``marker`` in place of every secret. Texts without one, null and empty ones too, are unchanged."""
     spans = unused_name("secrets")
     marked = docs.withColumn(spans, secret_spans(text_column, model))

@@ -52,7 +52,8 @@ class SimHash:
         text without any has the fingerprint 0.
         """
         words = text.lower().split()
-        shingles = zip(*(islice(words, skip, None) for skip in range(min(self.shingle_words, len(words)))), strict=False)
+        width = min(self.shingle_words, len(words))
+        shingles = zip(*(islice(words, skip, None) for skip in range(width)), strict=False)
         hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), "<u8")
         votes = np.zeros(64, np.int64)
         for block in blocks_of(hashes, _VOTES_AT_ONCE):
@@ -111,18 +112,19 @@ def _spanning_links(pairs: np.ndarray) -> np.ndarray:
 
 def _with_roots(docs: DataFrame, label: Column, settings: SimHash, text_column: str) -> DataFrame:
     """Each row's ``label``, ``fingerprint``, and the least fingerprint of its group as ``root``."""
-    fingerprints = per_text(docs.sparkSession, bytes_of(text_column), lambda texts: [*map(settings.fingerprint, texts)], "bigint")
-    marked, measured = ScratchFolder(docs.sparkSession, "simhash").keep(
-        docs.select(label.alias("label"), fingerprints.alias("fingerprint")), count=F.approx_count_distinct("fingerprint")
-    )
+    spark = docs.sparkSession
+    fingerprints = per_text(spark, bytes_of(text_column), lambda texts: [*map(settings.fingerprint, texts)], "bigint")
+    marked = docs.select(label.alias("label"), fingerprints.alias("fingerprint"))
+    marked, measured = ScratchFolder(spark, "simhash").keep(marked, count=F.approx_count_distinct("fingerprint"))
     roots = least_connected(settings.links(marked, measured["count"])).withColumnRenamed("node", "fingerprint")
-    return materialize(attach(marked, roots, ["fingerprint"], "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    rooted = attach(marked, roots, ["fingerprint"], "left")
+    return materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 
 
 def group_near_duplicates(
     docs: DataFrame, settings: SimHash = SimHash(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One row per input row: its id, its ``fingerprint``, and the least id that chains of links reach, ``component_id``.
+    """For each row: its id, its ``fingerprint``, and as ``component_id`` the least id that chains of links reach.
 
     Equal texts are one group, and so are all null, empty and blank ones. A null id is never the least, unless a group
     has no other.
@@ -143,5 +145,6 @@ def drop_near_duplicates(
     rooted = _with_roots(docs, identity, settings, text_column)
     leaders = rooted.groupBy("root").agg(F.min(F.struct(F.isnull("label.id"), "label"))["label"].alias(label))
     others = F.struct(*(f"`{name.replace('`', '``')}`" for name in docs.columns if name != text_column)).cast("string")
-    numbered = docs.withColumn(label, identity).withColumn(turn, F.row_number().over(Window.partitionBy(label).orderBy(others)))
+    among_equals = Window.partitionBy(label).orderBy(others)
+    numbered = docs.withColumn(label, identity).withColumn(turn, F.row_number().over(among_equals))
     return numbered.where(F.col(turn) == 1).join(leaders, label, "left_semi").drop(label, turn)

@@ -143,6 +143,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_column: str =
     return docs.withColumn("toxicity", _scores(docs.sparkSession, model, text_column))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, *, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, *, threshold: float = 0.5, text_column: str = "text"
+) -> DataFrame:
     """The rows whose text scores below ``threshold``, with all their columns unchanged."""
     return docs.where(_scores(docs.sparkSession, model, text_column) < threshold)

@@ -18,7 +18,9 @@ _COMMON = "the of and to in".split()
 def prose(chance: random.Random, words: int) -> str:
     """Invented words, a third of them from a handful of common ones."""
     return " ".join(
-        chance.choice(_COMMON) if chance.random() < 0.33 else "".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4)))
+        chance.choice(_COMMON) if chance.random() < 0.33 else "".join(
+            chance.choices(_SYLLABLES, k=chance.randint(1, 4))
+        )
         for _ in range(words)
     )
 

@@ -18,8 +18,12 @@ def corpus_dir(spark, tmp_path_factory):
     item = prose(chance, 30)
     # "zorg" is a made-up insult, and the token a made-up credential.
     rows = [(number, prose(chance, 60) + " zorg" * (number % 4 == 0)) for number in range(200)]
-    rows += [(200, rows[1][1]), (201, f"{prose(chance, 40)} {item}"), (202, "see token=abcdef123 there"), *odd_rows(5000)]
-    documents(spark, rows).withColumn("n_chars", F.length("text").cast("bigint")).write.parquet(f"{folder}/documents.parquet")
+    rows += [
+        (200, rows[1][1]), (201, f"{prose(chance, 40)} {item}"), (202, "see token=abcdef123 there"), *odd_rows(5000)
+    ]
+    documents(spark, rows).withColumn(
+        "n_chars", F.length("text").cast("bigint")
+    ).write.parquet(f"{folder}/documents.parquet")
     labels = [(number, int(number % 4 == 0)) for number in range(150)]
     small_table(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
     small_table(spark, [(0, item)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
@@ -27,13 +31,17 @@ def corpus_dir(spark, tmp_path_factory):
 
 
 def test_each_stage_removes_its_own_cases_and_keeps_all_columns(spark, corpus_dir):
-    docs = with_extras(spark.read.parquet(f"{corpus_dir}/documents.parquet"), "toxicity", "fingerprint", "leaks", "secrets")
+    docs = with_extras(
+        spark.read.parquet(f"{corpus_dir}/documents.parquet"), "toxicity", "fingerprint", "leaks", "secrets"
+    )
     gone, types = {}, docs.dtypes
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = set(rows_of(docs, "doc_id")), materialize(stage(spark, docs, corpus_dir))
         gone[name] = sorted(doc_id for (doc_id,) in before - set(rows_of(docs, "doc_id")))
         assert docs.dtypes == types
-    assert gone == {"toxicity": [*range(0, 200, 4)], "near_duplicates": [200, 901, 902], "decontamination": [201], "secrets": []}
+    assert gone == {
+        "toxicity": [*range(0, 200, 4)], "near_duplicates": [200, 901, 902], "decontamination": [201], "secrets": []
+    }
     changed = rows_of(docs.where("doc_id IN (202, 900)"), "text", "n_chars", "secrets")
     assert changed == [("see [REDACTED] there", 20, "secrets"), (None, None, "secrets")]
     packed = corpus_pipeline.run(spark, corpus_dir)

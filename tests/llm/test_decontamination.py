@@ -50,7 +50,9 @@ def test_exact_and_edited_copies_are_found_and_nothing_else(spark, block_bytes):
     texts = [f"{prose(chance, 100)} {copy} {prose(chance, 100)}" for _, copy in leaky]
     texts += [f"{prose(chance, 300)} {' '.join(text.split()[:5])}" for text in ITEMS]
     texts += [" ".join(chance.sample(text.split(), 20)) for text in ITEMS]
-    found = rows_of(find_leaks(documents(spark, enumerate(texts)), benchmark(spark, block_bytes=block_bytes)), "doc_id", "leaks")
+    found = rows_of(
+        find_leaks(documents(spark, enumerate(texts)), benchmark(spark, block_bytes=block_bytes)), "doc_id", "leaks"
+    )
     assert [[leak.item_id for leak in leaks] for _, leaks in found] == [[item] for item, _ in leaky] + [[]] * 16
     exact = found[0][1][0]
     assert (texts[0][exact.start : exact.end], exact.score, exact.similarity) == (ITEMS[0], 40, 1.0)
@@ -65,12 +67,18 @@ def test_an_item_that_is_everywhere_or_has_only_common_words_keeps_its_seeds(spa
 
 def test_odd_documents_and_items(spark):
     sentence = "春眠不觉晓处处闻啼鸟夜来风雨声"
-    items = benchmark(spark, [(None, ITEMS[0]), (1, ITEMS[1]), (1, ITEMS[1]), (2, None), (3, ""), (4, "x"), (5, sentence)])
-    planted = [(1, f"{prose(random.Random(4), 200_000)} {ITEMS[0]}"), (None, f"\N{ROCKET} {ITEMS[1]}"), (2, f"诗{sentence}完")]
+    items = benchmark(
+        spark, [(None, ITEMS[0]), (1, ITEMS[1]), (1, ITEMS[1]), (2, None), (3, ""), (4, "x"), (5, sentence)]
+    )
+    planted = [
+        (1, f"{prose(random.Random(4), 200_000)} {ITEMS[0]}"), (None, f"\N{ROCKET} {ITEMS[1]}"), (2, f"诗{sentence}完")
+    ]
     docs = with_extras(documents(spark, odd_rows() + planted), "leaks")
     marked = find_leaks(docs, items)
     found = {doc_id: leaks for doc_id, leaks in marked.select("doc_id", "leaks").collect() if leaks}
-    assert {doc_id: [leak.item_id for leak in leaks] for doc_id, leaks in found.items()} == {1: [None], None: [1], 2: [5]}
+    assert {
+        doc_id: [leak.item_id for leak in leaks] for doc_id, leaks in found.items()
+    } == {1: [None], None: [1], 2: [5]}
     assert found[None][0].start == 2 and marked.columns == docs.columns and "Exchange" not in plan_of(marked)
     assert rows_of(drop_contaminated(docs, items)) == rows_of(with_extras(documents(spark, odd_rows()), "leaks"))
 

@@ -27,7 +27,9 @@ def test_an_edit_is_followed_without_the_rest_of_the_text(spark):
 
 
 def test_many_copies_of_a_paragraph_do_not_cancel(spark):
-    found = rows_of(fingerprint_documents(documents(spark, [(1, "a\n" * 65536), (2, "")]), lanes=4), "doc_id", "fingerprint")
+    found = rows_of(
+        fingerprint_documents(documents(spark, [(1, "a\n" * 65536), (2, "")]), lanes=4), "doc_id", "fingerprint"
+    )
     assert found[0][1] != found[1][1] == "0" * 32
 
 
@@ -37,7 +39,9 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     rows = [(shared / 20, "\n".join(lines[:20]), "\n".join(lines[20 - shared : 40 - shared])) for shared in range(21)]
     rows += [(1.0, None, ""), (0.0, "", "a"), (0.0, "a", None)]
     table = small_table(spark, rows, "share double, text string, draft string")
-    for share, near in rows_of(fingerprint_documents(table, versions={"old": "draft"}, lanes=1024), "share", "near_old"):
+    for share, near in rows_of(
+        fingerprint_documents(table, versions={"old": "draft"}, lanes=1024), "share", "near_old"
+    ):
         assert 0 <= near <= 1 and near == pytest.approx(share, abs=0.1) and (near == 1) == (share == 1)
 
 

@@ -47,14 +47,18 @@ def test_rendering(html):
 
 
 def test_no_markup_loses_or_repeats_a_visible_word():
-    chance, tags = random.Random(1), "a b p div li ul ol table tr td th tbody caption pre h1 dd br select option".split()
+    chance, tags = random.Random(
+        1
+    ), "a b p div li ul ol table tr td th tbody caption pre h1 dd br select option".split()
     for _ in range(500):
         count = chance.randint(1, 60)
         html = "".join(f"<{chance.choice(('', '', '/'))}{chance.choice(tags)}> w{number} " for number in range(count))
         assert sorted(map(int, re.findall(r"w(\d+)", render_page(html)[1]))) == list(range(count)), html
 
 
-@pytest.mark.parametrize("unit", ["<div>", "<b>", "<table><tr><td>", "<ul><li>", "<b id=1><div></b>", "<td colspan=999>"])
+@pytest.mark.parametrize(
+    "unit", ["<div>", "<b>", "<table><tr><td>", "<ul><li>", "<b id=1><div></b>", "<td colspan=999>"]
+)
 def test_absurd_nesting_keeps_all_text(unit):
     assert render_page("<table>" + f"{unit}w " * 1500)[1].count("w") == 1500
 
@@ -70,7 +74,9 @@ def test_one_long_cell_does_not_pad_every_row():
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(1, None), (2, ""), (3, "<title> A &amp;\n B </title>x"), (4, "<p>word " * 50_000), (None, "y"), (None, "y")]
+    rows = [
+        (1, None), (2, ""), (3, "<title> A &amp;\n B </title>x"), (4, "<p>word " * 50_000), (None, "y"), (None, "y")
+    ]
     pages = with_extras(small_table(spark, rows, "page_id bigint, html string"), "text", "title")
     result = extract_text(pages)
     long = "\n\n".join(["word"] * 50_000)
@@ -83,4 +89,7 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_sample_pages_keep_their_menus_and_footers_but_no_code(spark):
     pages = page_texts(spark, sample_dir()).collect()
     assert len(pages) == 250
-    assert all(page.text.startswith("* ") and "©" in page.text and not re.search(r"track\(|<p|&amp;", page.text) for page in pages)
+    assert all(
+        page.text.startswith("* ") and "©" in page.text and not re.search(r"track\(|<p|&amp;", page.text)
+        for page in pages
+    )

@@ -43,10 +43,14 @@ def assert_gapless(ranges_by_owner) -> dict:
 def test_each_piece_goes_to_the_cheapest_sequence_with_room():
     chance, packer = random.Random(1), Packer(capacity=64, attention_weight=0.25)
     for _ in range(100):
-        lengths = [chance.choice((chance.randint(1, 20), chance.randint(1, 150), 32)) for _ in range(chance.randint(1, 60))]
+        lengths = [
+            chance.choice((chance.randint(1, 20), chance.randint(1, 150), 32)) for _ in range(chance.randint(1, 60))
+        ]
         placements, count = packer.place(lengths), -(-sum(lengths) // 64)
         costs, filled, expected = [0.0] * count, [0] * count, []
-        pieces = [(doc, start, min(64, size - start)) for doc, size in enumerate(lengths) for start in range(0, size, 64)]
+        pieces = [
+            (doc, start, min(64, size - start)) for doc, size in enumerate(lengths) for start in range(0, size, 64)
+        ]
         for doc, start, size in sorted(pieces, key=lambda piece: -piece[2]):
             if with_room := [sequence for sequence in range(count) if filled[sequence] + size <= 64]:
                 sequence = min(with_room, key=costs.__getitem__)
@@ -54,15 +58,21 @@ def test_each_piece_goes_to_the_cheapest_sequence_with_room():
                 costs[sequence] += size + size * size / 4
                 filled[sequence] += size
         assert placements[: len(expected)] == expected
-        assert assert_gapless((piece.document, piece.start, piece.length) for piece in placements) == dict(enumerate(lengths))
+        assert assert_gapless(
+            (piece.document, piece.start, piece.length) for piece in placements
+        ) == dict(enumerate(lengths))
         sizes = assert_gapless((piece.sequence, piece.offset, piece.length) for piece in placements)
         assert len(sizes) == count and max(sizes.values()) <= 64
 
 
 def test_costs_are_more_even_than_when_documents_are_laid_end_to_end():
-    packer, lengths = Packer(attention_weight=1 / 1024), np.random.default_rng(2).lognormal(6, 0.6, 3000).astype(int) + 1
+    packer, lengths = Packer(
+        attention_weight=1 / 1024
+    ), np.random.default_rng(2).lognormal(6, 0.6, 3000).astype(int) + 1
     placements = packer.place(lengths.tolist())
-    balanced = np.bincount([piece.sequence for piece in placements], [packer.cost(piece.length) for piece in placements])
+    balanced = np.bincount(
+        [piece.sequence for piece in placements], [packer.cost(piece.length) for piece in placements]
+    )
     cuts = np.union1d(np.cumsum(lengths), np.arange(0, lengths.sum(), 4096))
     in_order = np.bincount(cuts[:-1] // 4096, packer.cost(np.diff(cuts)))[:-1]
     assert balanced.std() < in_order.std()
@@ -97,7 +107,9 @@ def test_odd_rows_come_back_from_the_sequences(spark, plain_ids):
 def test_a_task_packs_alike_in_whatever_order_its_rows_come(spark):
     forwards, backwards = (documents(spark, odd_rows(10)[::step]).coalesce(1) for step in (1, -1))
     vocabulary, packer = training_vocabulary(), Packer(capacity=64, pool_tokens=200)
-    assert rows_of(pack_documents(forwards, vocabulary, packer)) == rows_of(pack_documents(backwards, vocabulary, packer))
+    assert rows_of(pack_documents(forwards, vocabulary, packer)) == rows_of(
+        pack_documents(backwards, vocabulary, packer)
+    )
 
 
 def test_the_report_holds_every_id_of_the_sample_with_little_padding(spark, plain_ids):
@@ -106,6 +118,8 @@ def test_the_report_holds_every_id_of_the_sample_with_little_padding(spark, plai
     for piece in pieces:
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][4 * piece.start : 4 * (piece.start + piece.length)])
         lengths[piece.doc_id] = piece.doc_tokens
-    assert assert_gapless(piece[:3] for piece in pieces) == lengths == {doc_id: len(own) // 4 for doc_id, own in ids.items()}
+    assert assert_gapless(piece[:3] for piece in pieces) == lengths == {
+        doc_id: len(own) // 4 for doc_id, own in ids.items()
+    }
     sizes = assert_gapless((piece.sequence_id, piece.offset, piece.length) for piece in pieces)
     assert max(sizes.values()) == 4096 and sum(sizes.values()) > 0.99 * 4096 * len(sizes)

@@ -55,9 +55,13 @@ def awkward_texts():
     chance, fibonacci = random.Random(2), [b"a", b"ab"]
     while len(fibonacci[-1]) < 200:
         fibonacci.append(fibonacci[-1] + fibonacci[-2])
-    yield from (b"\0", b"a" * 70, b"ab" * 40, bytes(range(256)), bytes(range(255, -1, -1)), b"mississippi", fibonacci[-1])
+    yield from (
+        b"\0", b"a" * 70, b"ab" * 40, bytes(range(256)), bytes(range(255, -1, -1)), b"mississippi", fibonacci[-1]
+    )
     for _ in range(25):
-        text = b"".join(chance.choice((b"\0", b"b", b"\xff")) * chance.randint(1, 3) for _ in range(chance.randint(1, 40)))
+        text = b"".join(
+            chance.choice((b"\0", b"b", b"\xff")) * chance.randint(1, 3) for _ in range(chance.randint(1, 40))
+        )
         yield text + text[: chance.randrange(60)] + text
 
 
@@ -65,7 +69,9 @@ def awkward_texts():
 def test_suffixes_and_common_prefixes_equal_a_plain_sort(depth, block):
     assert not list(sort_suffixes(np.empty(0, np.uint8), depth, block))
     for text in awkward_texts():
-        positions, prefixes = map(np.concatenate, zip(*sort_suffixes(np.frombuffer(text, np.uint8), depth, block), strict=True))
+        positions, prefixes = map(
+            np.concatenate, zip(*sort_suffixes(np.frombuffer(text, np.uint8), depth, block), strict=True)
+        )
         keys = [text[position : position + depth] for position in positions]
         assert sorted(positions) == list(range(len(text))) and keys == sorted(keys)
         assert prefixes.tolist() == [0, *(len(os.path.commonprefix(pair)) for pair in pairwise(keys))]
@@ -83,7 +89,9 @@ def test_a_shard_is_sorted_in_a_fraction_of_the_memory_of_its_suffix_array():
 @pytest.mark.parametrize("anchor", [1, 5, 20])
 def test_every_window_lies_in_one_piece_whose_anchor_follows_from_its_content(anchor):
     chance = random.Random(4)
-    texts = [b"", b"short", prose(chance, 9000).encode(), b"a" * 1500, b"x" * 20, b"abc" * 400, prose(chance, 40).encode()]
+    texts = [
+        b"", b"short", prose(chance, 9000).encode(), b"a" * 1500, b"x" * 20, b"abc" * 400, prose(chance, 40).encode()
+    ]
     bounds = np.cumsum([0, *map(len, texts)])
     pieces = cut_pieces(np.frombuffer(b"".join(texts), np.uint8), bounds, 20, anchor)
     windows, anchors = [], {}
@@ -98,7 +106,19 @@ def test_every_window_lies_in_one_piece_whose_anchor_follows_from_its_content(an
 def test_the_edges_of_the_rule(spark):
     chance = random.Random(5)
     a, b, c, d = ("".join(chance.choices("abcdefgh", k=200)) for _ in range(4))
-    texts = [f"1{a}2", f"3{a}", b[:199] + "4", b[:199] + "5", c[:100], c[100:], c, f"{d}6{d}", "z" * 200, "y" * 201, "é" * 150]
+    texts = [
+        f"1{a}2",
+        f"3{a}",
+        b[:199] + "4",
+        b[:199] + "5",
+        c[:100],
+        c[100:],
+        c,
+        f"{d}6{d}",
+        "z" * 200,
+        "y" * 201,
+        "é" * 150,
+    ]
     found = rows_of(remove_repeats(documents(spark, enumerate(texts))), "doc_id", "repeats")
     runs = [[tuple(run) for run in repeats] for _, repeats in found]
     assert runs == [[(1, 201)], [(1, 201)], [], [], [], [], [], [(0, 200), (201, 401)], [], [(0, 201)], [(0, 300)]]

@@ -17,7 +17,8 @@ from tests.llm.helpers import assert_no_python, documents, odd_rows, plan_of, sa
 IDENTIFIERS = """
     AbstractSingletonProxyFactoryBean getElementsByTagNameNS max_retry_backoff_seconds DEFAULT_CONNECTION_TIMEOUT
     /usr/local/share/applications content-security-policy-report internationalization Donaudampfschifffahrtsgesellschaft
-    report_2024_final_version 4111111111111111 2024-01-15/2024-02-15 -------------------------------- parseHttpResponseHeader
+    report_2024_final_version 4111111111111111 2024-01-15/2024-02-15 --------------------------------
+    parseHttpResponseHeader
 """.split()
 
 
@@ -27,7 +28,12 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
         ("access", "AKIA[A-Z0-9]+", 0, 20),
         ("hex", "[0-9a-f]+", 0, 24),
     ]
-    spans = [(kind, *found.span()) for kind, pattern, group, least in searches for found in re.finditer(pattern, text) if len(found[group]) >= least]
+    spans = [
+        (kind, *found.span())
+        for kind, pattern, group, least in searches
+        for found in re.finditer(pattern, text)
+        if len(found[group]) >= least
+    ]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -43,7 +49,17 @@ def flagged(spark, model, tokens) -> list[str]:
 
 def test_the_patterns_equal_their_plain_forms(spark, model):
     chance = random.Random(1)
-    parts = [*"\"' :==\n.\N{ROCKET}é", "ToKen", "to\N{KELVIN SIGN}en", "api_key", "secret=", "AKIA", "ABCD1234", "0123456789ab", "abc"]
+    parts = [
+        *"\"' :==\n.\N{ROCKET}é",
+        "ToKen",
+        "to\N{KELVIN SIGN}en",
+        "api_key",
+        "secret=",
+        "AKIA",
+        "ABCD1234",
+        "0123456789ab",
+        "abc",
+    ]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 40))) for _ in range(3000)]
     found = rows_of(find_secrets(documents(spark, enumerate(texts)), model), "doc_id", "secrets")
     matched = [[tuple(span) for span in spans if span.kind != "random"] for _, spans in found]
@@ -53,7 +69,9 @@ def test_the_patterns_equal_their_plain_forms(spark, model):
 
 def test_unseen_random_strings_are_told_from_identifiers(spark, model):
     chance = random.Random(2)
-    alphabets = [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits, "0123456789abcdef"]
+    alphabets = [
+        string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits, "0123456789abcdef"
+    ]
     keys = ["".join(chance.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(200)]
     assert len(flagged(spark, model, keys)) >= 0.95 * len(keys)
     assert flagged(spark, model, IDENTIFIERS) == []
@@ -67,11 +85,17 @@ def test_the_model_follows_its_labelled_samples(spark):
 
 def test_odd_rows_and_clashing_columns(spark, model):
     many = "é token=abcdef\n" * 20_000
-    planted = [(1, "\N{BOM}\N{ROCKET} Password: 'hunter22' and q7Zp0Xk3Vw9LbT2mRy8HcJ5n."), (2, many), (None, f"secret={'1f' * 20}")]
+    planted = [
+        (1, "\N{BOM}\N{ROCKET} Password: 'hunter22' and q7Zp0Xk3Vw9LbT2mRy8HcJ5n."),
+        (2, many),
+        (None, f"secret={'1f' * 20}"),
+    ]
     cleaned = [(1, "\N{BOM}\N{ROCKET} #' and #."), (2, "é #\n" * 20_000), (None, "#")]
     harmless = [row for row in odd_rows() if row[0] != 2**63 - 1]
     docs = with_extras(documents(spark, harmless + planted), "secrets")
-    assert rows_of(redact_secrets(docs, model, marker="#")) == rows_of(with_extras(documents(spark, harmless + cleaned), "secrets"))
+    assert rows_of(redact_secrets(docs, model, marker="#")) == rows_of(
+        with_extras(documents(spark, harmless + cleaned), "secrets")
+    )
     marked = find_secrets(docs, model)
     assert marked.columns == docs.columns
     assert marked.where("doc_id = 1").first().secrets == [("assign", 3, 22), ("random", 28, 52)]
@@ -91,5 +115,7 @@ def test_the_report_equals_the_plain_patterns_and_adds_nothing_to_clean_document
     for doc_id, text in sorted(sample_rows_of("documents", "doc_id", "text")):
         spans = plain_spans(text)
         digest = hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
-        expected.append((doc_id, *(sum(span[0] == kind for span in spans) for kind in PATTERN_KINDS), digest, bool(spans)))
+        expected.append(
+            (doc_id, *(sum(span[0] == kind for span in spans) for kind in PATTERN_KINDS), digest, bool(spans))
+        )
     assert [(*row[:-1], bool(row[-1])) for row in rows_of(report)] == expected

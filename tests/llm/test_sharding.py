@@ -14,7 +14,9 @@ from tests.llm.helpers import assert_no_python, documents, odd_rows, sample_dir,
 
 
 def placed_one_by_one(spark, ring: Ring, count: int) -> list[tuple[int, int, int]]:
-    copies = spark.range(ring.shards).select("id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(ring.virtual_nodes - 1))))
+    copies = spark.range(ring.shards).select(
+        "id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(ring.virtual_nodes - 1)))
+    )
     nodes = rows_of(copies.select(ring.position("id", "col"), "id"))
     exact = [count // ring.shards + (shard < count % ring.shards) for shard in range(ring.shards)]
     capacities = [math.ceil((1 + ring.slack) * count / ring.shards)] * ring.shards if ring.slack else exact
@@ -36,7 +38,13 @@ def assert_balanced_and_gapless(places, shards):
 
 @pytest.mark.parametrize(
     ("ring", "count"),
-    [(Ring(24), 5000), (Ring(7, virtual_nodes=2, bits=4), 1000), (Ring(5, slack=0.1, virtual_nodes=3), 999), (Ring(24), 5), (Ring(1), 9)],
+    [
+        (Ring(24), 5000),
+        (Ring(7, virtual_nodes=2, bits=4), 1000),
+        (Ring(5, slack=0.1, virtual_nodes=3), 999),
+        (Ring(24), 5),
+        (Ring(1), 9),
+    ],
 )
 def test_keys_overflow_clockwise(spark, ring, count):
     found = rows_of(assign_shards(spark.range(count).repartition(5), ring, key=["id"]))
@@ -45,7 +53,9 @@ def test_keys_overflow_clockwise(spark, ring, count):
 
 @pytest.mark.parametrize(("slack", "most_moved"), [(0.0, 0.12), (0.25, 0.05)])
 def test_one_more_shard_moves_few_rows(spark, slack, most_moved):
-    before, after = (rows_of(assign_shards(spark.range(20_000), Ring(shards, slack), key=["id"])) for shards in (24, 25))
+    before, after = (
+        rows_of(assign_shards(spark.range(20_000), Ring(shards, slack), key=["id"])) for shards in (24, 25)
+    )
     assert sum(old[1] != new[1] for old, new in zip(before, after, strict=True)) < most_moved * 20_000
 
 
@@ -72,5 +82,7 @@ def test_the_report_covers_the_sample_without_python(spark):
     report = shard_slots(spark, sample_dir())
     assert_no_python(report)
     found = rows_of(report)
-    assert [row[:2] for row in found] == sorted((doc_id, len(text.encode()) + 8) for doc_id, text in sample_rows_of("documents", "doc_id", "text"))
+    assert [row[:2] for row in found] == sorted(
+        (doc_id, len(text.encode()) + 8) for doc_id, text in sample_rows_of("documents", "doc_id", "text")
+    )
     assert_balanced_and_gapless([row[4:6] for row in found], 24)

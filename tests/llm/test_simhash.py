@@ -16,7 +16,9 @@ from tests.llm.helpers import documents, odd_rows, prose, sample_dir, sample_row
 
 
 def plain_fingerprint(text: str | None) -> int:
-    words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
+    words = re.findall(
+        r"[^\x20\x09-\x0D]+", (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+    )
     shingles = [" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, 1))] if words else []
     columns = zip(*(f"{xxhash.xxh64(shingle.encode(), seed=42).intdigest():064b}" for shingle in shingles), strict=True)
     return int("0" + "".join("01"[2 * column.count("1") > len(column)] for column in columns), 2)
@@ -37,7 +39,12 @@ def least_reachable(nodes, links) -> dict:
 
 
 def near_pairs(fingerprints: dict, radius: int):
-    return [(a, b) for a, x in fingerprints.items() for b, y in fingerprints.items() if ((x ^ y) % 2**64).bit_count() <= radius]
+    return [
+        (a, b)
+        for a, x in fingerprints.items()
+        for b, y in fingerprints.items()
+        if ((x ^ y) % 2**64).bit_count() <= radius
+    ]
 
 
 def test_fingerprints_follow_the_definition():
@@ -51,16 +58,26 @@ def test_tiles_connect_what_all_pairs_would(spark, settings):
     for size in [300, *[6] * 80]:
         family = [chance.getrandbits(64)]
         for _ in range(size):
-            family.append(chance.choice(family) ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 4))))
+            family.append(
+                chance.choice(family) ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 4)))
+            )
         values |= {value - 2**63 for value in family}
-    links = settings.links(small_table(spark, [(value,) for value in [*values, 0, 0]], "fingerprint bigint"), len(values))
+    links = settings.links(
+        small_table(spark, [(value,) for value in [*values, 0, 0]], "fingerprint bigint"), len(values)
+    )
     expected = least_reachable(values, near_pairs({value: value for value in values}, settings.radius))
     assert least_reachable(values, links.collect()) == expected
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(2).sample(range(300), 300)
-    links = [*zip(chain, chain[1:], strict=False), *((1500, leaf) for leaf in range(1000, 2000)), (5000, 5000), (-1, -2), (-2, -1)]
+    links = [
+        *zip(chain, chain[1:], strict=False),
+        *((1500, leaf) for leaf in range(1000, 2000)),
+        (5000, 5000),
+        (-1, -2),
+        (-2, -1),
+    ]
     expected = least_reachable({node for link in links for node in link}, links)
     found = rows_of(least_connected(small_table(spark, links, "a bigint, b bigint")))
     assert found == sorted((node, root) for node, root in expected.items() if node != root)
@@ -80,7 +97,9 @@ def test_odd_rows_and_clashing_columns(spark):
 
 
 def test_no_documents_give_no_groups(spark):
-    assert group_near_duplicates(documents(spark, [])).count() == drop_near_duplicates(documents(spark, [])).count() == 0
+    assert group_near_duplicates(
+        documents(spark, [])
+    ).count() == drop_near_duplicates(documents(spark, [])).count() == 0
 
 
 def test_the_report_equals_all_pairs_on_the_sample(spark):

@@ -98,7 +98,11 @@ def test_held_out_labels_are_predicted_and_never_learnt_from(spark, tmp_path):
     labels = dict(sample_rows_of("labels", "doc_id", "toxic"))
     scores = rows_of(toxicity_scores(spark, sample_dir()))
     assert all(held_out == (zlib.crc32(b"%d" % doc_id) % 5 == 0) for doc_id, held_out, *_ in scores)
-    tested = [(labels[doc_id], score, predicted) for doc_id, held_out, score, predicted in scores if held_out and doc_id in labels]
+    tested = [
+        (labels[doc_id], score, predicted)
+        for doc_id, held_out, score, predicted in scores
+        if held_out and doc_id in labels
+    ]
     toxic, clean = (np.array([score for label, score, _ in tested if label == wanted]) for wanted in (1, 0))
     assert (toxic[:, None] > clean).mean() > 0.9
     assert np.mean([label == predicted for label, _, predicted in tested]) > 0.93

@@ -24,7 +24,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group. Repeated rows are one group, and so are texts without words."""
+    """Keep the least id of each group. Repeated rows are one group, and so are all texts without words."""
     return drop_near_duplicates(docs, SimHash(shingle_words=3, radius=2))
 
 

@@ -12,7 +12,6 @@ from keyloom.llm.words import count_up, scramble
 
 _BYTE_HASHES = scramble(np.arange(1, 257, dtype=np.uint64))
 _WINDOWS_AT_ONCE = 1 << 15
-_MOST_WINDOWS_IN_PIECE = 512
 
 
 class Pieces(NamedTuple):
@@ -62,9 +61,9 @@ def cut_pieces(content: np.ndarray, bounds: np.ndarray, window: int, anchor: int
     texts = np.searchsorted(bounds, firsts, "right") - 1
     periodic = np.searchsorted(echoes, ends) > np.searchsorted(echoes, firsts)
 
-    # Windows that straddle two texts give no piece, and long runs of one anchor give several.
-    counts = np.where(firsts <= last_windows[texts], -((firsts - ends) // _MOST_WINDOWS_IN_PIECE), 0)
+    # Windows that straddle two texts give no piece, and a run longer than a window gives several.
+    counts = np.where(firsts <= last_windows[texts], -((firsts - ends) // window), 0)
     runs = np.repeat(np.arange(len(firsts)), counts)
-    firsts = firsts[runs] + count_up(counts) * _MOST_WINDOWS_IN_PIECE
-    lengths = np.minimum(ends[runs] - firsts, _MOST_WINDOWS_IN_PIECE) + window - 1
+    firsts = firsts[runs] + count_up(counts) * window
+    lengths = np.minimum(ends[runs] - firsts, window) + window - 1
     return Pieces(texts[runs], firsts - bounds[texts[runs]], lengths, anchors[runs], periodic[runs])

@@ -1,20 +1,11 @@
 """Keep the disk that a job of many stored passes needs down to that of its largest pass."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import gc
 
 from pyspark.sql import SparkSession
 
-_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Meanwhile, Spark frees a statement's shuffle files when it ends, and not at some later garbage collection."""
-    was_on = spark.conf.get(_CLEAN_UP) == "true"
-    spark.conf.set(_CLEAN_UP, "true")
-    try:
-        yield
-    finally:
-        if not was_on:
-            spark.conf.set(_CLEAN_UP, "false")
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark free the shuffle files of finished statements now, and not at its next periodic garbage collection."""
+    gc.collect()
+    spark._jvm.System.gc()

@@ -2,15 +2,15 @@
 
 No shard could hold the corpus, so its windows are dealt out by content, in a way that brings all equal ones together:
 
-1. Texts are cut into pieces whose windows share an anchor. Only anchors and positions are shuffled at first, and a
-   piece whose anchor occurs once in the corpus is let go.
+1. Texts are cut into pieces whose windows share an anchor. Only their places and digests are shuffled at first,
+   and a piece whose anchor occurs once in the corpus is let go.
 2. Equal pieces are counted and go on as one, so a passage in a third of all texts weighs no more than any other.
 3. Pieces are dealt into shards by anchor. Each shard's suffixes are sorted on disk, and windows repeat where the common
-   prefixes say so. A piece that has its anchor to itself has nothing to be sorted against but its own copies.
+   prefixes say so. An anchor whose pieces all have copies leaves nothing to find out, and is not sorted.
 4. An anchor with very many different pieces would overfill its shard. Those pieces go through all this again with a
    longer anchor, which at last is the whole window.
 
-Hashes only decide where a window goes, so a collision of anchors costs time and changes no result.
+Anchors only decide where a window goes, so a collision costs time and changes no result. Digests have 128 bits.
 """
 
 from collections.abc import Iterator
@@ -19,13 +19,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from keyloom.llm.anchors import cut_pieces
 from keyloom.llm.batches import joined_bytes, per_task, small_batches
 from keyloom.llm.columns import bytes_of, cut_out, identity_of, let, merge_spans, unused_name
-from keyloom.llm.disk_space import shuffles_released
+from keyloom.llm.disk_space import release_shuffles
 from keyloom.llm.spill import Spool, spilled_zeros
 from keyloom.llm.suffix_sort import MAX_DEPTH, number_ties, sort_suffixes
 from keyloom.llm.words import count_up
@@ -34,13 +35,15 @@ from keyloom.sources.scratch import ScratchFolder
 
 _DIGEST_BYTES = 16
 _CUT_BYTES = 1 << 23
+_MOST_SETTLED = 1 << 17
 
 
 @dataclass(frozen=True)
 class RepeatSearch:
     """A repeat has ``window`` bytes or more. The other settings change how the work is spread, but not the result.
 
-    An anchor with over ``hot_pieces`` different pieces is split. A sorter holds a few times ``block`` suffixes in memory.
+    An anchor with over ``hot_pieces`` different pieces is split. A sorter holds a few times ``block`` suffixes in
+    memory.
     """
 
     window: int = 200
@@ -54,62 +57,59 @@ class RepeatSearch:
     def spans(self, texts: DataFrame) -> DataFrame:
         """The ``owner``, ``start`` and ``end`` of repeats in a table of ``owner`` and ``content``. They may overlap."""
         anchors = sorted({max(self.window // 3, 1), self.window - self.window // 12, self.window})
-        with shuffles_released(texts.sparkSession):
-            return self._spans(texts, anchors, ScratchFolder(texts.sparkSession, "repeats"))
+        return self._spans(texts, anchors, ScratchFolder(texts.sparkSession, "repeats"))
 
     def _spans(self, texts: DataFrame, anchors: list[int], scratch: ScratchFolder) -> DataFrame:
         places, _ = scratch.keep(self._shared_pieces(texts, anchors[0]))
-        pieces = places.groupBy("anchor", "digest", "content").agg(
-            F.count("*").alias("copies"), F.max("periodic").alias("periodic")
-        )
-        variants = places.groupBy("anchor").agg(F.count_distinct("digest").alias("variants"))
-        pieces, counts = scratch.keep(
-            attach(pieces, variants, ["anchor"]).select(
-                "anchor",
-                F.col("digest").alias("owner"),
-                F.when(F.col("copies") > 1, F.length("content")).alias("copied_length"),
-                F.when((F.col("variants") > 1) | F.col("periodic"), F.col("content")).alias("content"),
-                ((F.col("variants") > self.hot_pieces) & F.lit(len(anchors) > 1)).alias("hot"),
-            ),
-            hot=F.count_if("hot"),
-        )
-        shards = pieces.where("content IS NOT NULL AND NOT hot").repartition("anchor").select("owner", "content")
-        found = per_task(shards, self._search_shard, "owner binary, start int, end int").union(
-            pieces.where("copied_length IS NOT NULL").select("owner", F.lit(0), "copied_length")
+        pieces, _ = scratch.keep(
+            places.groupBy("anchor", "digest", "length").agg(
+                F.count("*").alias("copies"),
+                F.max("periodic").alias("periodic"),
+                F.min(F.struct("owner", "start")).alias("first"),
+            )
         )
+        groups = pieces.groupBy("anchor").agg(F.count("*").alias("count"), F.min("copies").alias("fewest_copies"))
+        rivals = attach(pieces, groups.where("fewest_copies = 1"), ["anchor"]).where("count > 1 OR periodic")
+        is_hot = (F.col("count") > self.hot_pieces) & F.lit(len(anchors) > 1)
+        release_shuffles(texts.sparkSession)
+        rivals, counts = scratch.keep(_with_content(rivals.withColumn("hot", is_hot), texts), hot=F.count_if("hot"))
+        release_shuffles(texts.sparkSession)
+
+        shards = rivals.where("NOT hot").repartition("anchor").select("owner", "content")
+        found = per_task(shards, self._search_shard, "owner binary, start int, end int")
+        found = found.union(pieces.where("copies > 1").select("digest", F.lit(0), "length"))
         if counts["hot"]:
-            found = found.union(self._spans(pieces.where("hot").select("owner", "content"), anchors[1:], scratch))
+            found = found.union(self._spans(rivals.where("hot").select("owner", "content"), anchors[1:], scratch))
         return places.join(found.toDF("digest", "first", "last"), "digest").select(
             "owner", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last")).alias("end")
         )
 
     def _shared_pieces(self, texts: DataFrame, anchor: int) -> DataFrame:
-        """Every piece whose anchor occurs more than once, with its place and its bytes."""
-        owner_type = texts.schema["owner"].dataType.simpleString()
-        returns = f"owner {owner_type}, anchor bigint, start int, length int, periodic boolean, turn int"
+        """The place and the digest of every piece whose anchor occurs more than once."""
+        returns = f"""
+            owner {texts.schema["owner"].dataType.simpleString()}, anchor bigint, start int, length int, digest binary,
+            periodic boolean, spare boolean"""
         cuts = per_task(texts, partial(self._cut, anchor=anchor), returns)
-        # Two witnesses from each batch settle that an anchor repeats. The others need not join them in one task.
-        spare = F.col("turn") >= 2
-        together = Window.partitionBy("anchor", F.when(spare, F.xxhash64("owner", "start")))
-        shared = cuts.withColumn("seen", F.count("*").over(together)).where(spare | F.expr("seen > 1 OR periodic"))
-        wanted = shared.groupBy("owner").agg(F.collect_set(F.struct("start", "length", "anchor", "periodic")).alias("cuts"))
-        with_bytes = let(
-            F.col("content"),
-            lambda content: F.transform(
-                F.sort_array("cuts"), lambda cut: cut.withField("content", F.substring(content, cut.start + 1, cut.length))
-            ),
-        )
-        pieces = texts.join(wanted, "owner").select("owner", F.inline_outer(with_bytes)).drop("length")
-        return pieces.withColumn("digest", F.substring(F.unhex(F.sha2("content", 256)), 1, _DIGEST_BYTES))
+        together = Window.partitionBy("anchor", F.when(F.col("spare"), F.xxhash64("owner", "start")))
+        counted = cuts.withColumn("seen", F.count("*").over(together))
+        return counted.where("seen > 1 OR periodic OR spare").drop("seen", "spare")
 
     def _cut(self, batches: Iterator[pa.RecordBatch], anchor: int) -> Iterator[list]:
+        """Two witnesses settle that an anchor repeats. A task's further ones are ``spare``, and need not meet."""
+        settled = np.empty(0, np.uint64)
         for batch in batches:
             for part in small_batches(batch["content"], _CUT_BYTES * (self.window - anchor + 1) // self.window):
-                pieces = cut_pieces(*joined_bytes(batch["content"][part]), self.window, anchor)
-                turns = np.empty(len(pieces.anchors), np.int32)
-                turns[np.argsort(pieces.anchors)] = count_up(np.unique(pieces.anchors, return_counts=True)[1])
-                owners = batch["owner"][part].take(pieces.texts)
-                yield [owners, pieces.anchors.view(np.int64), pieces.starts, pieces.lengths, pieces.periodic, turns]
+                content, bounds = joined_bytes(batch["content"][part])
+                texts, starts, lengths, anchors, periodic = cut_pieces(content, bounds, self.window, anchor)
+                distinct, counts = np.unique(anchors, return_counts=True)
+                is_settled, spare = np.isin(distinct, settled, assume_unique=True), np.empty(len(anchors), bool)
+                spare[np.argsort(anchors)] = (count_up(counts) >= 2) | is_settled.repeat(counts)
+                settled = np.append(settled, distinct[(counts > 2) & ~is_settled])[:_MOST_SETTLED]
+                view, firsts = memoryview(content), bounds[texts] + starts
+                extents = zip(firsts.tolist(), (firsts + lengths).tolist(), strict=True)
+                digests = [xxh3_128_digest(view[first:end]) for first, end in extents]
+                owners = batch["owner"][part].take(texts)
+                yield [owners, anchors.view(np.int64), starts, lengths, digests, periodic, spare]
 
     def _search_shard(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         """The runs of repeated windows in each piece of a shard, which may be far larger than memory."""
@@ -128,7 +128,8 @@ class RepeatSearch:
         for first in range(0, len(lengths), at_once):
             bounds = np.append(0, np.cumsum(lengths[first : first + at_once]))
             # The last bytes of a piece start no window, so no run goes on into the next piece.
-            opens, closes = np.flatnonzero(np.diff(repeated[origin : origin + bounds[-1]], prepend=False)).reshape(-1, 2).T
+            edges = np.flatnonzero(np.diff(repeated[origin : origin + bounds[-1]], prepend=False))
+            opens, closes = edges.reshape(-1, 2).T
             pieces = np.searchsorted(bounds, opens, "right") - 1
             owners = digests.view(f"V{_DIGEST_BYTES}")[first + pieces].tolist()
             yield [owners, opens - bounds[pieces], closes - bounds[pieces] + self.window - 1]
@@ -146,6 +147,21 @@ class RepeatSearch:
         return repeated
 
 
+def _with_content(pieces: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fetch the bytes of each distinct piece from its ``first`` place. From here on, its digest is its ``owner``."""
+    cut = F.struct("first.start", "length", "anchor", "hot", F.col("digest").alias("owner"))
+    wanted = pieces.groupBy("first.owner").agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
+
+    def filled(content: Column) -> Column:
+        return F.transform(
+            "cuts", lambda cut: cut.withField("content", F.substring(content, cut.start + 1, cut.length))
+        )
+
+    # A text that is given twice would otherwise deliver its pieces twice.
+    once = texts.join(wanted, "owner").dropDuplicates(["owner"])
+    return once.select(F.inline_outer(let(F.col("content"), filled))).drop("start", "length")
+
+
 def remove_repeats(
     docs: DataFrame, search: RepeatSearch = RepeatSearch(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:

@@ -92,15 +92,22 @@ class DiskQueue:
         """Pop all values in order. Each batch ends before the first priority that is still to be pushed."""
         with self._file:
             while len(self._page):
-                start = 0
-                while start < len(self._page):
-                    end = self._first_gap(start)
-                    if end == start:
+                while self.room:
+                    start, self._cursor = self._cursor, self._first_gap(self._cursor)
+                    if self._cursor == start:
                         raise LookupError(f"nothing was pushed for priority {self._page_start + start}")
-                    yield self._page[start:end]
-                    start = end
+                    yield self._page[start : self._cursor]
                 self._open_page(self._page_start // self._page_size + 1)
 
+    @property
+    def room(self) -> int:
+        """How many priorities of the page in memory have not had their turn."""
+        return len(self._page) - self._cursor
+
+    def shift(self, count: int) -> None:
+        """Pass over so many priorities, ``room`` at most. A negative count puts the end of the last batch back."""
+        self._cursor += count
+
     def _first_gap(self, start: int) -> int:
         reach = 2048
         while start < len(self._page):
@@ -125,7 +132,7 @@ class DiskQueue:
     def _open_page(self, page: int) -> None:
         if self._waiting:
             self._write_runs()
-        self._page_start = page * self._page_size
+        self._page_start, self._cursor = page * self._page_size, 0
         self._page = np.full(np.clip(self._size - self._page_start, 0, self._page_size), _EMPTY, np.int64)
         for offset, length in self._runs.pop(page, ()):
             self._file.seek(offset)

@@ -17,6 +17,8 @@ import numpy as np
 from keyloom.llm.spill import DiskQueue, blocks_of, spilled, spilled_zeros
 
 _PREFIX_BITS = 16
+# Runs of one symbol are followed at once up to so many times their mean length.
+_COPIES_TRIED = 8
 MAX_DEPTH = (1 << _PREFIX_BITS) - 2
 
 
@@ -31,7 +33,9 @@ def sort_suffixes(text: np.ndarray, depth: int, block: int = 1 << 19) -> Iterato
     return map(_unpack, blocks_of(_Level(text, 256, depth, block).sort(), block) if len(text) else ())
 
 
-def number_ties(suffixes: Iterable[tuple[np.ndarray, np.ndarray]], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def number_ties(
+    suffixes: Iterable[tuple[np.ndarray, np.ndarray]], depth: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Replace the common prefixes of sorted suffixes by numbers from 1, equal where the first ``depth`` symbols are."""
     count = 0
     for positions, prefixes in suffixes:
@@ -245,7 +249,7 @@ class _Level:
             previous = prefixes[-1]
 
     def _first_priorities(self, falling: bool) -> tuple[np.ndarray, int]:
-        """Where each bucket begins in a sweep, and the sweep's length. A rising sweep has no small suffix but valleys."""
+        """Where each bucket begins in a sweep, and its length. On the way up, valleys are the only small suffixes."""
         firsts, total = spilled_zeros(self.bucket_count, np.int64), 0
         step = -1 if falling else 1
         for start in range(0, self.bucket_count, 2 * self.block)[::step]:
@@ -257,7 +261,9 @@ class _Level:
             total += int(sizes.sum())
         return firsts, total
 
-    def _sweep(self, seeds: Iterable[np.ndarray], falling: bool, exact: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _sweep(
+        self, seeds: Iterable[np.ndarray], falling: bool, exact: bool
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pop suffixes in order, each pushing the suffix one symbol longer if that is still to come.
 
         Yields the tuples and their buckets. Unless ``exact``, the first of each bucket is said to share nothing.
@@ -272,19 +278,47 @@ class _Level:
 
         last_position, last_bucket = len(self.text), self.bucket_count
         for positions, prefixes in map(_unpack, queue.drain()):
-            buckets = self.buckets.take(positions)
+            buckets, longer, popped = self.buckets.take(positions), self.buckets.take(positions - 1), len(positions)
             difference = buckets ^ _after(last_bucket, buckets)
             prefixes *= difference == 0
             # Where a symbol's large suffixes meet its small ones, they share a run of it, and that has to be measured.
             if exact and len(seams := (difference == 1).nonzero()[0]):
                 prefixes[seams] = self._compare(_after(last_position, positions)[seams], positions[seams], 1)
+
+            (feeding,) = ((longer == buckets[-1]) & (positions > 0)).nonzero()
+            if len(feeding) and buckets[-1] & 1 == falling and len(changes := difference.nonzero()[0]):
+                positions, prefixes = self._round_off(positions, prefixes, feeding, changes[-1], queue.room)
+            if gained := len(positions) - popped:
+                queue.shift(gained)
+                buckets, longer = self.buckets.take(positions), self.buckets.take(positions - 1)
             last_position, last_bucket = positions[-1], buckets[-1]
             yield _pack(positions, prefixes), buckets
 
-            positions -= 1
-            longer = self.buckets.take(positions)
-            (parents,) = ((longer & 1 == falling) & (positions >= 0)).nonzero()
+            (parents,) = ((longer & 1 == falling) & (positions > 0)).nonzero()
             entrants = _Entrants(longer.take(parents), falling)
             parents = parents.take(entrants.order)
-            shared = neighbours.induce(prefixes, parents, entrants)
-            queue.push(entrants.claim(next_priorities), _pack(positions.take(parents), shared))
+            tuples = _pack(positions.take(parents) - 1, neighbours.induce(prefixes, parents, entrants))
+            # What the batch has gained are its own first entrants.
+            queue.push(entrants.claim(next_priorities)[max(gained, 0) :], tuples[max(gained, 0) :])
+
+    def _round_off(
+        self, positions: np.ndarray, prefixes: np.ndarray, feeding: np.ndarray, first: int, room: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A batch whose last bucket, from ``first`` on, is completed or left for the next if it is ``feeding`` itself.
+
+        Suffixes that only put more copies of a symbol before others of its bucket are ordered by the number of copies,
+        and then as those others. They are all added at once here, as through the queue each number would be a batch.
+        """
+        missing = int(self.bucket_sizes[self.buckets[positions[-1]]]) - (len(positions) - first)
+        if feeding[-1] < first or missing > room:
+            return positions, prefixes
+        if feeding[0] < first:
+            return positions[:first], prefixes[:first]
+        copies = np.arange(1, min(missing - len(feeding), _COPIES_TRIED * missing // len(feeding)) + 2)
+        longer, symbol = positions[feeding] - copies[:, None], self.text[positions[-1]]
+        in_run = np.logical_and.accumulate((longer >= 0) & (self.text.take(longer, mode="clip") == symbol))
+        rows, columns = in_run.nonzero()
+        origins, shared, follows = feeding[columns], copies[rows], rows == _after(-1, rows)
+        shared[follows] += _range_minima(prefixes, _after(0, origins)[follows] + 1, origins[follows] + 1)
+        shared = np.minimum(shared, self.depth).astype(np.uint16)
+        return np.append(positions, longer[in_run]), np.append(prefixes, shared)

@@ -16,6 +16,8 @@ Anchors only decide where a window goes, so a collision costs time and changes n
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +44,13 @@ _MOST_SETTLED = 1 << 17
 class RepeatSearch:
     """A repeat has ``window`` bytes or more. The other settings change how the work is spread, but not the result.
 
-    An anchor with over ``hot_pieces`` different pieces is split. A sorter holds a few times ``block`` suffixes in
-    memory.
+    An anchor with over ``hot_pieces`` different pieces is split. A task sorts its pieces in shards of about
+    ``shard_bytes``, and needs 25 times that on disk. However large they are, it holds a few ``block``s in memory.
     """
 
     window: int = 200
     hot_pieces: int = 500
+    shard_bytes: int = 2 << 20
     block: int = 1 << 18
 
     def __post_init__(self) -> None:
@@ -75,8 +78,8 @@ class RepeatSearch:
         rivals, counts = scratch.keep(_with_content(rivals.withColumn("hot", is_hot), texts), hot=F.count_if("hot"))
         release_shuffles(texts.sparkSession)
 
-        shards = rivals.where("NOT hot").repartition("anchor").select("owner", "content")
-        found = per_task(shards, self._search_shard, "owner binary, start int, end int")
+        dealt = rivals.where("NOT hot").drop("hot").repartition("anchor").sortWithinPartitions("anchor")
+        found, _ = scratch.keep(per_task(dealt, self._search_shards, "owner binary, start int, end int"))
         found = found.union(pieces.where("copies > 1").select("digest", F.lit(0), "length"))
         if counts["hot"]:
             found = found.union(self._spans(rivals.where("hot").select("owner", "content"), anchors[1:], scratch))
@@ -111,17 +114,31 @@ class RepeatSearch:
                 owners = batch["owner"][part].take(texts)
                 yield [owners, anchors.view(np.int64), starts, lengths, digests, periodic, spare]
 
+    def _search_shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for _, shard in groupby(self._number_shards(batches), key=itemgetter(0)):
+            yield from self._search_shard(pieces for _, pieces in shard)
+
+    def _number_shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        """Small batches of pieces that come by anchor, each with its shard. A full shard ends where its anchor does."""
+        shard, size, last_anchor = 0, 0, None
+        for pieces in (batch[part] for batch in batches for part in small_batches(batch["content"], self.block)):
+            anchors = pieces["anchor"].to_numpy()
+            if size >= self.shard_bytes and anchors[-1] != last_anchor:
+                rest = np.count_nonzero(anchors == last_anchor)
+                yield shard, pieces[:rest]
+                shard, size, pieces = shard + 1, 0, pieces[rest:]
+            yield shard, pieces
+            size, last_anchor = size + pieces["content"].nbytes, anchors[-1]
+
     def _search_shard(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         """The runs of repeated windows in each piece of a shard, which may be far larger than memory."""
         spools = Spool(np.uint8), Spool(bool), Spool(np.int32), Spool(np.uint8)
         for batch in batches:
-            for part in small_batches(batch["content"]):
-                content, bounds = joined_bytes(batch["content"][part])
-                lengths = np.diff(bounds)
-                fits = count_up(lengths) <= np.repeat(lengths - self.window, lengths)
-                blocks = content, fits, lengths, joined_bytes(batch["owner"][part])[0]
-                for spool, block in zip(spools, blocks, strict=True):
-                    spool.append(block)
+            content, bounds = joined_bytes(batch["content"])
+            lengths = np.diff(bounds)
+            fits = count_up(lengths) <= np.repeat(lengths - self.window, lengths)
+            for spool, block in zip(spools, (content, fits, lengths, joined_bytes(batch["owner"])[0]), strict=True):
+                spool.append(block)
         text, starts_window, lengths, digests = (spool.finish() for spool in spools)
         repeated, origin = self._repeated_windows(text, starts_window), 0
         at_once = max(self.block // self.window, 1)

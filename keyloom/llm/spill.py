@@ -12,7 +12,12 @@ from typing import BinaryIO
 import numpy as np
 from numpy.typing import DTypeLike
 
+# The offset and the length of a stretch of a file.
+Extent = tuple[int, int]
+
 _EMPTY = -1
+_SMALLEST_EXTENT = 4096
+_ENTRY = np.dtype([("slot", np.uint32), ("value", np.int64)])
 
 
 def _spill_file() -> BinaryIO:
@@ -61,6 +66,30 @@ def blocks_of(array: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (array[start : start + size] for start in range(0, len(array), size))
 
 
+class _RunFile:
+    """Runs of bytes that are each read once, after which their space in the file is used again."""
+
+    def __init__(self) -> None:
+        self.file = _spill_file()
+        self._free: list[Extent] = []
+
+    def put(self, run: bytes) -> list[Extent]:
+        rest, extents = memoryview(run), []
+        while rest:
+            offset, length = self._free.pop() if self._free else (self.file.seek(0, os.SEEK_END), len(rest))
+            if length >= len(rest) + _SMALLEST_EXTENT:
+                self._free.append((offset + len(rest), length - len(rest)))
+            self.file.seek(offset)
+            extents.append((offset, self.file.write(rest[:length])))
+            rest = rest[length:]
+        return extents
+
+    def take(self, extents: list[Extent]) -> bytes:
+        self.file.flush()
+        self._free += (extent for extent in extents if extent[1] >= _SMALLEST_EXTENT)
+        return b"".join(os.pread(self.file.fileno(), length, offset) for offset, length in extents)
+
+
 class DiskQueue:
     """A priority queue of non-negative 64-bit values, in which each priority below ``size`` is used exactly once.
 
@@ -72,8 +101,8 @@ class DiskQueue:
     def __init__(self, size: int, page_size: int):
         self.spilled_values = 0
         self._size, self._page_size = size, page_size
-        self._file = _spill_file()
-        self._runs: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        self._disk = _RunFile()
+        self._runs: dict[int, list[Extent]] = defaultdict(list)
         self._waiting: list[np.ndarray] = []
         self._waiting_values = 0
         self._open_page(0)
@@ -90,7 +119,7 @@ class DiskQueue:
 
     def drain(self) -> Iterator[np.ndarray]:
         """Pop all values in order. Each batch ends before the first priority that is still to be pushed."""
-        with self._file:
+        with self._disk.file:
             while len(self._page):
                 while self.room:
                     start, self._cursor = self._cursor, self._first_gap(self._cursor)
@@ -118,23 +147,20 @@ class DiskQueue:
         return len(self._page)
 
     def _write_runs(self) -> None:
-        waiting = np.concatenate(self._waiting, axis=1)
+        priorities, values = np.concatenate(self._waiting, axis=1)
         self.spilled_values += self._waiting_values
         self._waiting, self._waiting_values = [], 0
-        pages = (waiting[0] // self._page_size).astype(np.min_scalar_type(self._size // self._page_size))
+        pages = (priorities // self._page_size).astype(np.min_scalar_type(self._size // self._page_size))
         order = pages.argsort(kind="stable")
-        self._file.seek(0, os.SEEK_END)
         for members in np.split(order, np.flatnonzero(np.diff(pages.take(order))) + 1):
-            run = waiting.take(members, axis=1)
-            self._runs[int(pages[members[0]])].append((self._file.tell(), run.nbytes))
-            self._file.write(run)
+            page, run = int(pages[members[0]]), np.empty(len(members), _ENTRY)
+            run["slot"], run["value"] = priorities.take(members) - page * self._page_size, values.take(members)
+            self._runs[page] += self._disk.put(run.tobytes())
 
     def _open_page(self, page: int) -> None:
         if self._waiting:
             self._write_runs()
         self._page_start, self._cursor = page * self._page_size, 0
         self._page = np.full(np.clip(self._size - self._page_start, 0, self._page_size), _EMPTY, np.int64)
-        for offset, length in self._runs.pop(page, ()):
-            self._file.seek(offset)
-            priorities, values = np.frombuffer(self._file.read(length), np.int64).reshape(2, -1)
-            self._page[priorities - self._page_start] = values
+        entries = np.frombuffer(self._disk.take(self._runs.pop(page, [])), _ENTRY)
+        self._page.put(entries["slot"], entries["value"])

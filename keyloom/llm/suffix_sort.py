@@ -30,7 +30,7 @@ def sort_suffixes(text: np.ndarray, depth: int, block: int = 1 << 19) -> Iterato
     """
     if not 0 < depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from 1 to {MAX_DEPTH}")
-    return map(_unpack, blocks_of(_Level(text, 256, depth, block).sort(), block) if len(text) else ())
+    return map(_unpack, _Level(text, 256, depth, block).sort() if len(text) else ())
 
 
 def number_ties(
@@ -157,8 +157,8 @@ class _Level:
         self.bucket_sizes = self._count(blocks_of(self.buckets, block))
         self.valley_counts = self._count(self.buckets[valleys] for valleys in blocks_of(self.valleys, block))
 
-    def sort(self) -> np.ndarray:
-        """The tuples of all suffixes in ascending order."""
+    def sort(self) -> Iterator[np.ndarray]:
+        """Blocks of the tuples of all suffixes in ascending order."""
         return self._induce(self._sorted_valleys(), exact=True)
 
     def _classify(self) -> np.ndarray:
@@ -193,7 +193,7 @@ class _Level:
         # No two valleys are neighbours, so half of a position tells them apart.
         names = spilled_zeros(len(self.text) // 2 + 1, np.min_scalar_type(len(self.valleys)))
         count = last_run = 0
-        ordered = map(_unpack, blocks_of(self._induce(tied, exact=False), self.block))
+        ordered = map(_unpack, self._induce(tied, exact=False))
         for positions, runs in number_ties(ordered, self.depth):
             is_valley = (self.buckets.take(positions) & 1 > self.buckets.take(positions - 1) & 1) & (positions > 0)
             if len(runs := runs.compress(is_valley)):
@@ -206,18 +206,17 @@ class _Level:
         names, count = self._name_valleys()
         if count < len(names):
             # Every name stands for two symbols or more.
-            order = _Level(names, count, (self.depth + 1) // 2, self.block).sort()
-        else:
-            order = spilled_zeros(count, np.int64)
-            for start in range(0, count, self.block):
-                ranks = names[start : start + self.block]
-                order[ranks] = _pack(np.arange(start, start + len(ranks)), 0)
-        return self._expand(order)
-
-    def _expand(self, order: np.ndarray) -> Iterator[np.ndarray]:
+            return self._expand(_Level(names, count, (self.depth + 1) // 2, self.block).sort())
+        order = spilled_zeros(count, np.int64)
+        for start in range(0, count, self.block):
+            ranks = names[start : start + self.block]
+            order[ranks] = _pack(np.arange(start, start + len(ranks)), 0)
+        return self._expand(blocks_of(order, self.block))
+
+    def _expand(self, order: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         """Turn the sorted suffixes of the text of names into valleys, and their common names into common symbols."""
         previous = len(self.text)
-        for numbers, common_names in map(_unpack, blocks_of(order, self.block)):
+        for numbers, common_names in map(_unpack, order):
             positions = self.valleys[numbers]
             known = self.valleys.take(numbers + common_names, mode="clip") - positions
             yield _pack(positions, self._compare(_after(previous, positions), positions, known))
@@ -235,11 +234,11 @@ class _Level:
             growing = growing[lengths[growing] < limits[growing]]
         return lengths
 
-    def _induce(self, valleys: Iterable[np.ndarray], exact: bool) -> np.ndarray:
+    def _induce(self, valleys: Iterable[np.ndarray], exact: bool) -> Iterator[np.ndarray]:
         rising = self._sweep(valleys, falling=False, exact=exact)
-        large = spilled((tuples.compress(buckets & 1 == 0) for tuples, buckets in rising), np.int64)
-        falling = self._sweep(self._turn(large), falling=True, exact=exact)
-        return spilled(self._turn(spilled((tuples for tuples, _ in falling), np.int64)), np.int64)
+        large = self._turn(spilled((tuples.compress(buckets & 1 == 0) for tuples, buckets in rising), np.int64))
+        falling = self._sweep(large, falling=True, exact=exact)
+        return self._turn(spilled((tuples for tuples, _ in falling), np.int64))
 
     def _turn(self, tuples: np.ndarray) -> Iterator[np.ndarray]:
         """The tuples from last to first, each again with the prefix that it shares with the one before."""

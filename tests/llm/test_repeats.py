@@ -126,9 +126,10 @@ def test_the_edges_of_the_rule(spark):
 
 def test_a_passage_in_most_texts_is_split_by_longer_anchors_without_loss(spark):
     chance = random.Random(6)
+    search = RepeatSearch(window=24, hot_pieces=3, shard_bytes=2000, block=512)
     passage, nearly = prose(chance, 15), "".join(chance.choices("abcdefgh", k=23))
     texts = [f"{prose(chance, 6)}{chance.choice((passage, nearly, 'ab' * 15))}{prose(chance, 6)}" for _ in range(300)]
-    assert_equals_brute_force(documents(spark, enumerate(texts)), RepeatSearch(window=24, hot_pieces=3, block=512))
+    assert_equals_brute_force(documents(spark, enumerate(texts)), search)
 
 
 def test_odd_rows_and_clashing_columns(spark):

@@ -24,7 +24,6 @@ from keyloom.sources.scratch import ScratchFolder
 LOGGER = logging.getLogger(__name__)
 
 ENTRY = "entry_path"
-_CSV_BLOCK_BYTES = 16 << 20
 
 
 class _Staged(PartitionedDataset):
@@ -156,10 +155,9 @@ class FlatFileDataset(DeclaredKeys):
             headers = files.mapInArrow(_read_headers, "name string, place int").groupBy("name").min("place")
             names = sorted(collect_declared(headers), key=lambda row: row[::-1])
             schema = StructType([StructField(name, StringType()) for name, _ in names if name not in (KEY, ENTRY)])
-        by_lines = not self.file_format.read_options.get("multiLine")
-        stretches = named_files.split_files(files if by_lines else files.withColumn("size", F.least("size", F.lit(1))))
+        stretches = named_files.split_files(files, quoting=bool(self.file_format.read_options.get("multiLine")))
         texts = StructType([StructField(f"cell{place}", StringType()) for place in range(len(schema))])
-        read = partial(_read_csv, names=schema.names, by_lines=by_lines)
+        read = partial(_read_csv, names=schema.names)
         rows = stretches.mapInArrow(read, texts.add(KEY, "string").add(ENTRY, "string"))
         typed = (rows[place].cast(column.dataType).alias(column.name) for place, column in enumerate(schema))
         return rows.select(*typed, KEY, ENTRY)
@@ -175,23 +173,21 @@ class FlatFileDataset(DeclaredKeys):
         return rows.join(lookup_table(self.spark, labels, columns), "_file").drop("_file")
 
 
-def _header(path: str) -> tuple[list[str], bool]:
-    """The names of a CSV file's columns, and whether anything follows them."""
+def _header(path: str) -> list[str]:
     with io.TextIOWrapper(named_files.open_file(path), "utf-8-sig", newline="") as file:
-        return next(csv.reader(file), []), bool(file.read(1))
+        return next(csv.reader(file), [])
 
 
 def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     columns = pa.struct({"name": pa.string(), "place": pa.int32()})
     for batch in batches:
-        found = {(name, place) for path in batch["path"].to_pylist() for place, name in enumerate(_header(path)[0])}
+        found = {(name, place) for path in batch["path"].to_pylist() for place, name in enumerate(_header(path))}
         yield pa.RecordBatch.from_struct_array(pa.array(list(found), columns))
 
 
-def _read_csv(batches: Iterator[pa.RecordBatch], names: list[str], by_lines: bool) -> Iterator[pa.RecordBatch]:
+def _read_csv(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
     """The cells of stretches of CSV files as text. An empty cell is null, and a quoted one is empty text."""
     options = {
-        "read_options": pyarrow.csv.ReadOptions(use_threads=False, block_size=_CSV_BLOCK_BYTES),
         "parse_options": pyarrow.csv.ParseOptions(newlines_in_values=True),
         "convert_options": pyarrow.csv.ConvertOptions(
             column_types=dict.fromkeys(names, pa.string()),
@@ -204,12 +200,8 @@ def _read_csv(batches: Iterator[pa.RecordBatch], names: list[str], by_lines: boo
     }
     columns = [*(f"cell{place}" for place in range(len(names))), KEY, ENTRY]
     for stretch in (stretch for batch in batches for stretch in batch.to_pylist()):
-        if by_lines:
-            sources = map(io.BytesIO, named_files.chunks_of(stretch["path"], stretch["start"], stretch["end"]))
-        else:
-            sources = [named_files.open_file(stretch["path"])] if _header(stretch["path"])[1] else []
-        for source in sources:
-            with source:
-                for cells in pyarrow.csv.open_csv(source, **options):
-                    labels = (pa.repeat(stretch[name], len(cells)) for name in (KEY, ENTRY))
-                    yield pa.record_batch([*cells.columns, *labels], columns)
+        for chunk in named_files.chunks_of(*(stretch[name] for name in named_files.STRETCH)):
+            whole = pyarrow.csv.ReadOptions(use_threads=False, block_size=len(chunk) + 1)
+            cells = pyarrow.csv.read_csv(pa.BufferReader(chunk), whole, **options)
+            labels = (pa.repeat(stretch[name], len(cells)) for name in (KEY, ENTRY))
+            yield from pa.table([*cells.columns, *labels], columns).to_batches()

@@ -12,7 +12,7 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,8 @@ from keyloom.shipping import ship_library
 
 LOGGER = logging.getLogger(__name__)
 
+STRETCH = ["path", "start", "end", "quoted"]
+
 _LONGEST_NAME = 255
 _LONGEST_PATH = 3000
 _CHUNK_BYTES = 4 << 20
@@ -147,48 +149,80 @@ def find_files(wanted: DataFrame, *, in_parts: bool = False) -> DataFrame:
     return usable.mapInArrow(partial(_find, in_parts=in_parts), columns)
 
 
-def split_files(files: DataFrame) -> DataFrame:
-    """The ``start`` and ``end`` of each stretch of a file that one task is to read, cut as Spark would cut it."""
-    spark = files.sparkSession
-    stretch = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(stretch))
-    end = F.least("size", F.col("start") + stretch)
-    stretches = files.withColumn("start", F.explode(starts)).withColumn("end", end)
-    return _spread(stretches.drop("size"), "path", "start")
-
-
 def open_file(path: str) -> BinaryIO:
     """A file for reading."""
     file_system, location = _locate(path)
     return file_system.open_input_file(location)
 
 
-def _rest_of_line(file: BinaryIO) -> bytes:
+def _quotes_in(path: str, start: int, end: int, size: int) -> int:
+    """The quotes from the byte before a stretch to that before the next. A file's last stretch need not be read."""
+    if end == size:
+        return 0
+    with open_file(path) as file:
+        offsets = range(max(start - 1, 0), end - 1, _CHUNK_BYTES)
+        return sum(file.read_at(min(_CHUNK_BYTES, end - 1 - offset), offset).count(b'"') for offset in offsets)
+
+
+def _count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = [_quotes_in(**stretch) for stretch in batch.select(["path", "start", "end", "size"]).to_pylist()]
+        yield batch.append_column("quotes", pa.array(counts, pa.int64()))
+
+
+def split_files(files: DataFrame, *, quoting: bool = False) -> DataFrame:
+    """The ``start`` and ``end`` of each stretch of a file that one task is to read, cut as Spark would cut it.
+
+    With ``quoting``, a line break between quotes ends no line, and ``quoted`` says whether a stretch begins between
+    them.
+    """
+    stretch = files.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(stretch))
+    end, quoted = F.least("size", F.col("start") + stretch), F.lit(None).cast("boolean")
+    stretches = files.withColumn("start", F.explode(starts)).withColumn("end", end)
+    if quoting:
+        columns = StructType(list(stretches.schema)).add("quotes", "long")
+        stretches = _spread(stretches, "path", "start").mapInArrow(_count_quotes, columns)
+        quoted = (F.sum("quotes").over(Window.partitionBy(files.columns).orderBy("start")) - F.col("quotes")) % 2 == 1
+    return _spread(stretches.withColumn("quoted", quoted).drop("size", "quotes"), "path", "start")
+
+
+def _rest_of_line(file: BinaryIO, quoted: bool | None = None) -> bytes:
+    """Read past the next line break. Unless ``quoted`` is ``None``, that is the next one outside of quotes."""
     parts = []
     while block := file.read(_LINE_BYTES):
         line, ending, rest = block.partition(b"\n")
+        file.seek(file.tell() - len(rest))
         parts.append(line + ending)
-        if ending:
-            file.seek(file.tell() - len(rest))
+        quoted = _after(line, quoted)
+        if ending and not quoted:
             break
     return b"".join(parts)
 
 
-def chunks_of(path: str, start: int, end: int) -> Iterator[bytes]:
+def _after(text: bytes, quoted: bool | None) -> bool | None:
+    return None if quoted is None else (text.count(b'"') + quoted) % 2 == 1
+
+
+def chunks_of(path: str, start: int, end: int, quoted: bool | None = None) -> Iterator[bytes]:
     """The lines that begin in a stretch of a file, a few megabytes at a time, each time below the file's first line."""
+    unquoted = None if quoted is None else False
     with open_file(path) as file:
         header = _rest_of_line(file)
+        if _after(header, unquoted):
+            raise ValueError(f"the first line of {path} leaves a quote open")
         if start > len(header):
             file.seek(start - 1)
-            _rest_of_line(file)
+            _rest_of_line(file, quoted)
         while (left := end - file.tell()) > 0 and (lines := file.read(min(left, _CHUNK_BYTES))):
-            yield header + lines + (b"" if lines.endswith(b"\n") else _rest_of_line(file))
+            file.seek(file.tell() - 1)
+            yield header + lines[:-1] + _rest_of_line(file, _after(lines[:-1], unquoted))
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kept, rows, bodies, size = batch.drop_columns(["path", "start", "end"]), [], [], 0
-        for row, stretch in enumerate(batch.select(["path", "start", "end"]).to_pylist()):
+        kept, rows, bodies, size = batch.drop_columns(STRETCH), [], [], 0
+        for row, stretch in enumerate(batch.select(STRETCH).to_pylist()):
             for chunk in chunks_of(**stretch):
                 rows.append(row)
                 bodies.append(chunk.decode(errors="replace"))

@@ -40,10 +40,11 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert FlatFileDataset(spark, str(tmp_path), list(bodies)).load().columns == ["a", "b", "extra", KEY]
 
 
-def test_a_large_flat_file_is_read_by_several_tasks(spark, tmp_path, configure):
+@pytest.mark.parametrize(("file_format", "note"), [(SPLITTABLE_CSV, '5"'), (CSV, '"say\n""1,2""\n"')])
+def test_a_large_flat_file_is_read_by_several_tasks(spark, tmp_path, configure, file_format, note):
     configure({"spark.sql.files.maxPartitionBytes": "300"})
-    (tmp_path / "p1").write_text("\n".join(["value", *map(str, range(1000))]))
-    rows = FlatFileDataset(spark, str(tmp_path), ["p1"], "value int", SPLITTABLE_CSV).load()
+    (tmp_path / "p1").write_text("\n".join(["value,note", *(f"{value},{note}" for value in range(1000))]))
+    rows = FlatFileDataset(spark, str(tmp_path), ["p1"], "value int", file_format).load()
     assert rows_of(rows, KEY, "value") == [("p1", value) for value in range(1000)]
     assert rows.selectExpr("spark_partition_id()").distinct().count() > 2
 

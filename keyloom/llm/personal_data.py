@@ -25,6 +25,9 @@ _REACH = 2
 _FEWEST_USES = 3
 _FEWEST_CUE_USES = 8
 _ROWS_PER_STEP = 64
+_PASSAGE_CHARS = 8192
+_PASSAGES_AT_ONCE = 200
+_OVERLAP = 256
 
 
 class _Tokens:
@@ -85,7 +88,23 @@ class PersonalDataModel:
     known: Sequence[HashIndex]
 
     def learnt_spans(self, texts: Sequence[str]) -> list[list[tuple[str, int, int]]]:
-        """For each text, the kind, start and end of what the field alone finds."""
+        """For each text, the kind, start and end of what the field alone finds.
+
+        A long text is decoded in passages that overlap, so that neither a chain nor the memory grows with it.
+        """
+        found = [[] for _ in texts]
+        cores = [(number, core) for number, text in enumerate(texts) for core in range(0, len(text), _PASSAGE_CHARS)]
+        for first in range(0, len(cores), _PASSAGES_AT_ONCE):
+            some = [
+                (number, max(core - _OVERLAP, 0), core) for number, core in cores[first : first + _PASSAGES_AT_ONCE]
+            ]
+            passages = [texts[number][origin : core + _PASSAGE_CHARS + _OVERLAP] for number, origin, core in some]
+            for (number, origin, core), spans in zip(some, self._decode(passages), strict=True):
+                moved = ((kind, origin + start, origin + end) for kind, start, end in spans)
+                found[number] += (span for span in moved if core <= span[1] < core + _PASSAGE_CHARS)
+        return found
+
+    def _decode(self, texts: Sequence[str]) -> list[list[tuple[str, int, int]]]:
         tokens, found = _Tokens(texts), [[] for _ in texts]
         labels, words = self.crf.decode(tokens.features(self.known), tokens.chains), tokens.words
         inside = np.flatnonzero(labels)

@@ -54,9 +54,15 @@ class SecretModel:
     min_bits: float = 20.0
 
     def bits(self, token: Column) -> Column:
-        """The log-likelihood ratio of a token."""
-        table = constant_array(self.log_ratios)
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda total, step: total + F.get(table, step))
+        """The log-likelihood ratio of a token. One of megabytes is weighed a stretch at a time, to save memory."""
+
+        def summed(table: Column) -> Column:
+            def add_stretch(so_far: Column, stretch: Column) -> Column:
+                return F.aggregate(_transitions(stretch), so_far, lambda total, step: total + F.get(table, step))
+
+            return F.aggregate(F.regexp_extract_all(token, F.lit(".{1,4096}"), 0), F.lit(0.0), add_stretch)
+
+        return let(constant_array(self.log_ratios), summed)
 
 
 def train_secret_model(samples: DataFrame) -> SecretModel:

@@ -4,7 +4,7 @@ import codecs
 import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,9 +18,11 @@ def bytes_of(column: Column | str) -> Column:
     return F.coalesce(column, F.lit("")).cast("binary")
 
 
-def identity_of(id_column: str, text_column: str) -> Column:
+def identity_of(docs: DataFrame, id_column: str, text_column: str) -> Column:
     """What tells rows apart in a join. It matches null ids, and separates different texts that share an id."""
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(bytes_of(text_column)).alias("text_hash"))
+    # This is the type that it has once stored. With a stricter one, a join would cast it and shuffle once more.
+    as_stored = f"struct<id: {docs.schema[id_column].dataType.simpleString()}, text_hash: bigint>"
+    return F.struct(id_column, F.xxhash64(bytes_of(text_column))).cast(as_stored)
 
 
 def unused_name(purpose: str) -> str:

@@ -188,7 +188,7 @@ def remove_repeats(
     so a repeated row loses its whole text, if that is as long as a window. Null and empty texts keep no bytes and have
     no repeats. Runs may end inside a character: ``make_valid_utf8`` turns ``kept`` into a text.
     """
-    identity, owner, repeats = identity_of(id_column, text_column), unused_name("owner"), unused_name("repeats")
+    identity, owner, repeats = identity_of(docs, id_column, text_column), unused_name("owner"), unused_name("repeats")
     spans = search.spans(docs.select(identity.alias("owner"), bytes_of(text_column).alias("content")))
     runs = spans.groupBy("owner").agg(merge_spans(F.collect_list(F.struct("start", "end")))).toDF(owner, repeats)
     marked = docs.join(runs, identity == F.col(owner), "left").withColumn(repeats, F.coalesce(repeats, F.array()))

@@ -141,7 +141,7 @@ def drop_near_duplicates(
 
     Among rows of one id, a hash of the text decides, and then the other columns.
     """
-    identity, label, turn = identity_of(id_column, text_column), unused_name("label"), unused_name("turn")
+    identity, label, turn = identity_of(docs, id_column, text_column), unused_name("label"), unused_name("turn")
     rooted = _with_roots(docs, identity, settings, text_column)
     leaders = rooted.groupBy("root").agg(F.min(F.struct(F.isnull("label.id"), "label"))["label"].alias(label))
     others = F.struct(*(f"`{name.replace('`', '``')}`" for name in docs.columns if name != text_column)).cast("string")

@@ -23,7 +23,7 @@ from keyloom.llm.columns import text_of
 from keyloom.llm.token_ids import Vocabulary
 
 _SEQUENCES_PER_TASK = 1 << 32
-_TOKENIZED_AT_ONCE = 12 << 20
+_TOKENIZED_AT_ONCE = 8 << 20
 
 
 class Placement(NamedTuple):

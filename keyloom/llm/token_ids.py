@@ -17,7 +17,7 @@ from keyloom.llm.batches import small_batches
 
 ID_TYPE = np.dtype("<u4")
 _BYTES_PER_CALL = 1 << 12
-_REMEMBERED_BYTES = 80 << 20
+_REMEMBERED_BYTES = 48 << 20
 _PROBE = "It's  42 o'clock,\nsay the\tBells . 42 say"
 
 
@@ -37,6 +37,7 @@ class _Encoder:
         words = pc.ascii_split_whitespace(texts)
         bounds, words = words.offsets.to_pylist(), words.values.dictionary_encode()
         ids = self._look_up(words.dictionary.cast(pa.large_string()))
+        pa.default_memory_pool().release_unused()
         return (ids.take(words.indices[start:end]).values.to_numpy() for start, end in pairwise(bounds))
 
     def _look_up(self, words: pa.Array) -> pa.Array:

@@ -87,11 +87,13 @@ def _fit(batches: Iterator[pa.RecordBatch], features: Features, learner: Ftrl, m
                 spool.append(hashes)
                 ends.append(ends[-1] + len(hashes))
     hashes = spool.finish()
-    vocabulary, numbered, bounds = _recurring(hashes, learner.fewest_rows), Spool(np.int32), [0]
+    # Features are numbered in the file of their hashes, as numbers are shorter and so never overtake them.
+    vocabulary, numbered, bounds = _recurring(hashes, learner.fewest_rows), hashes.view(np.int32), [0]
     for start, end in pairwise(ends):
-        numbered.append(numbers := vocabulary.find(hashes[start:end])[1])
+        numbers = vocabulary.find(hashes[start:end])[1]
         bounds.append(bounds[-1] + len(numbers))
-    weights, intercept = learner.fit(numbered.finish(), np.array(bounds), np.array(labels), len(vocabulary))
+        numbered[bounds[-2] : bounds[-1]] = numbers
+    weights, intercept = learner.fit(numbered, np.array(bounds), np.array(labels), len(vocabulary))
     used = np.flatnonzero(weights)
     used = np.sort(used[np.argsort(-np.abs(weights[used]), kind="stable")[:max_weights]])
     yield [[vocabulary.hashes[used].tobytes()], [weights[used].tobytes()], [intercept], [len(labels)]]

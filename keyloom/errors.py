@@ -31,6 +31,14 @@ class EmptySaveError(KeyloomError, ValueError):
     """A save holds no row under any declared key."""
 
 
+class ConflictError(KeyloomError):
+    """Another writer has changed a dataset since this one read it."""
+
+
+class TooLargeError(KeyloomError):
+    """Rows that a step needs in memory all at once exceed the size that it allows."""
+
+
 class UnmappedKeyError(KeyloomError, ValueError):
     """Rows are routed whose key has no downstream key."""
 

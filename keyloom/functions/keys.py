@@ -13,11 +13,11 @@ UPSTREAM_KEY = "upstream_key"
 UNSAFE_CHARACTERS = "[^A-Za-z0-9_]"
 
 
-def has_key(keys: Iterable[str]) -> Column:
+def has_key(keys: Iterable[str], column: str = KEY) -> Column:
     """Whether a row's key is one of ``keys``; null for a null key. As a filter it reaches the scan."""
     # ``isin`` makes several calls into the JVM for each key. Written as bytes, no key needs quoting in SQL.
     texts = ", ".join(f"string(X'{key.encode().hex()}')" for key in keys)
-    return F.expr(f"{KEY} IN ({texts})") if texts else F.lit(False)
+    return F.expr(f"{column} IN ({texts})") if texts else F.lit(False)
 
 
 def lacks_key(keys: Iterable[str]) -> Column:

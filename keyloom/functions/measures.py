@@ -14,6 +14,11 @@ def micros_between(start: Column, end: Column) -> Column:
     return ((end - start).cast("decimal(19,6)") * 1_000_000).cast("bigint")
 
 
+def epoch_micros(time: Column) -> Column:
+    """A timestamp without a zone as microseconds since 1970."""
+    return micros_between(F.expr("timestamp_ntz '1970-01-01 00:00:00'"), time)
+
+
 def earliness(time: str) -> Column:
     """A value that is greater for an earlier timestamp, for where the earliest version is the one to keep."""
     return F.expr("timestamp_ntz '1970-01-01 00:00:00'") - F.col(time)

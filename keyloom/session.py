@@ -24,6 +24,7 @@ SETTINGS = {
 # On one machine and small tables, time goes to fixed costs rather than to the data. These settings lower them.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "2m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",

@@ -1,16 +1,18 @@
 """Datasets that are not partitioned: tables, documents, values kept in memory, and signals."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
+from itertools import count
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keyloom.errors import MissingDatasetError, SchemaError
+from keyloom.errors import ConflictError, MissingDatasetError, SchemaError
 from keyloom.sources import storage
 from keyloom.sources.formats import PARQUET, FileFormat
 from keyloom.sources.scratch import ScratchFolder
@@ -116,8 +118,13 @@ class DocumentDataset:
         self.path = path
 
     def versions(self) -> int:
-        """How often the document was saved."""
-        return len(storage.list_names(self.spark, self.path))
+        """How often the document was saved. The newest version is found by halving, so no folder is listed."""
+
+        def is_absent(version: int) -> bool:
+            return not storage.exists(self.spark, f"{self.path}/{version:06d}.json")
+
+        absent = next(1 << power for power in count() if is_absent(1 << power))
+        return bisect_left(range(absent), True, absent // 2 + 1, key=is_absent) - 1
 
     def exists(self) -> bool:
         """Whether the document was ever saved."""
@@ -130,9 +137,13 @@ class DocumentDataset:
             raise MissingDatasetError(f"no such document is stored at {self.path}")
         return json.loads(text)
 
-    def save(self, value: Any) -> None:
-        """Add a version."""
-        storage.add_records(self.spark, self.path, f"{self.versions() + 1:06d}", [value])
+    def save(self, value: Any, *, after: int | None = None) -> None:
+        """Add a version, in one step. It is refused if version ``after`` is given and no longer the newest."""
+        version = 1 + (self.versions() if after is None else after)
+        try:
+            storage.add_records(self.spark, self.path, f"{version:06d}", [value])
+        except FileExistsError:
+            raise ConflictError(f"another writer has saved version {version} of {self.path}") from None
 
 
 class MemoryDataset:

@@ -3,21 +3,28 @@
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    """The Hadoop file system that holds ``path``, and the path as it wants to be given it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def locate(spark: SparkSession, path: str, settings: Mapping[str, str] | None = None) -> tuple[Any, Any]:
+    """The Hadoop file system that holds ``path``, and the path as it wants to be given it.
 
+    Hadoop keeps one connection for each store, so ``settings`` count only where they come with its first use.
+    """
+    location, configured = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path), spark._jsc.hadoopConfiguration()
+    if settings:
+        configured = getattr(spark._jvm, "org.apache.hadoop.conf.Configuration")(configured)
+        for name, value in settings.items():
+            configured.set(name, value)
+    return location.getFileSystem(configured), location
 
-def qualified(spark: SparkSession, path: str) -> str:
+
+def qualified(spark: SparkSession, path: str, settings: Mapping[str, str] | None = None) -> str:
     """``path`` with the scheme and the folder that Spark would take it to have, and nothing escaped."""
-    file_system, location = locate(spark, path)
+    file_system, location = locate(spark, path, settings)
     return file_system.makeQualified(location).toString()
 
 
@@ -65,6 +72,13 @@ def has_data(spark: SparkSession, folder: str) -> bool:
     return any(_visible_names(spark, folder))
 
 
+def measure(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files below a folder, and their bytes."""
+    file_system, location = locate(spark, folder)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is still free."""
     file_system, destination = locate(spark, target)

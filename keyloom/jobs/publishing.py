@@ -96,18 +96,15 @@ def overwrite_control(spark: SparkSession, data_dir: str) -> DataFrame:
     saves = [reviews.landed_before("2024-03-15"), F.col("reviewed_at") >= reviews.moment("2024-03-01")]
 
     def save_both(overwrite_all: bool) -> DataFrame:
-        dataset = workspace.partitioned(
-            "cleared_months" if overwrite_all else "kept_months",
-            keys_of="reviews_by_month",
-            schema=f"{reviews.KEYED_SCHEMA}, from_save int",
-            overwrite_all=overwrite_all,
-        )
+        name = "cleared_months" if overwrite_all else "kept_months"
+        dataset = workspace.versioned(name, keys_of="reviews_by_month", overwrite_all=overwrite_all)
         for number, held in enumerate(saves, 1):
             try:
                 dataset.save(rows.where(held).withColumn("from_save", F.lit(number)))
             except EmptySaveError as error:
                 LOGGER.warning("save %d is refused: %s", number, error)
-        return dataset.load().withColumn("overwrite_all", F.lit(overwrite_all))
+        stored = dataset.load() if dataset.exists() else rows.limit(0).withColumn("from_save", F.lit(0))
+        return stored.withColumn("overwrite_all", F.lit(overwrite_all))
 
     copies = side_by_side(spark, [lambda: save_both(False), lambda: save_both(True)])
     return stack(copies).groupBy("overwrite_all", KEY, "from_save").agg(*reviews.count_and_fares())

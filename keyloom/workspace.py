@@ -1,10 +1,12 @@
 """Where a job finds its input tables and puts its outputs."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, Self, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from keyloom.layouts.changes import ChangeDataset
+from keyloom.layouts.versions import VersionedDataset
 from keyloom.operators.per_key import keyed
 from keyloom.plans.catalog import Catalog
 from keyloom.plans.declarations import Declarations
@@ -81,6 +83,14 @@ class Workspace(Inputs):
         """An output partitioned by the keys that are declared for it, or for the dataset ``keys_of``."""
         return PartitionedDataset(self.spark, self.path(name), self.declarations.keys(keys_of or name), **options)
 
+    def versioned(self, name: str, keys_of: str | None = None, **options: Any) -> VersionedDataset:
+        """As ``partitioned``, for an output whose every save is published in one step, as a version."""
+        return VersionedDataset(self.spark, self.path(name), self.declarations.keys(keys_of or name), **options)
+
+    def changing(self, name: str, ids: Sequence[str], version: str, keys_of: str | None = None) -> ChangeDataset:
+        """As ``partitioned``, for an output that small batches keep at the greatest ``version`` of each id."""
+        return ChangeDataset(self.spark, self.path(name), self.declarations.keys(keys_of or name), ids, version)
+
     def open_keyed(self, name: str, **options: Any) -> KeyedTable:
         """An output partitioned by whatever keys its rows have."""
         return KeyedTable(self.spark, self.path(name), **options)

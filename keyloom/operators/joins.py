@@ -18,7 +18,7 @@ _SKETCH_GROUPS = 256
 _SALTS_PER_TASK = 4
 
 
-def hot_values(rows: DataFrame, column: str) -> dict[Any, float]:
+def hot_values(rows: DataFrame, column: str, fewest_rows: float = _FEWEST_HOT_ROWS) -> dict[Any, float]:
     """The values that hold a large share of a column, with their shares; by its nature there are 500 at most.
 
     This reads the one column and shuffles nothing but a sketch from each task. The sketches are merged in a fixed
@@ -32,7 +32,7 @@ def hot_values(rows: DataFrame, column: str) -> dict[Any, float]:
     for group_size, group_counts in groups.select("size", leaders).collect():
         size += group_size
         counts.update(dict(group_counts))
-    return {value: count / size for value, count in counts.items() if count > max(size / _MOST_HOT, _FEWEST_HOT_ROWS)}
+    return {value: count / size for value, count in counts.items() if count > max(size / _MOST_HOT, fewest_rows)}
 
 
 def salted_join(

@@ -1,7 +1,14 @@
 """Flows of steps over datasets that are partitioned by declared keys, on PySpark."""
 
 from keyloom.functions.keys import KEY, UPSTREAM_KEY
+from keyloom.layouts.buckets import BucketedTable
+from keyloom.layouts.changes import ChangeDataset, ChangeTable, Upkeep
+from keyloom.layouts.contents import TrackedDataset
+from keyloom.layouts.indexed import IndexedDataset
+from keyloom.layouts.versions import VersionedDataset, VersionedTable
 from keyloom.operators.checks import Rule
+from keyloom.operators.drift import save_unless_drifted
+from keyloom.operators.in_memory import CombiningStep, PiecewiseStep
 from keyloom.operators.per_key import keyed
 from keyloom.operators.routing import KeyMapping, route
 from keyloom.plans.catalog import Catalog
@@ -22,7 +29,11 @@ __all__ = [
     "PARQUET",
     "SPLITTABLE_CSV",
     "UPSTREAM_KEY",
+    "BucketedTable",
     "Catalog",
+    "ChangeDataset",
+    "ChangeTable",
+    "CombiningStep",
     "DataChecks",
     "DocumentDataset",
     "FileDataset",
@@ -30,17 +41,24 @@ __all__ = [
     "FlatFileDataset",
     "Flow",
     "Hooks",
+    "IndexedDataset",
     "KeyMapping",
     "KeyedView",
     "MemoryDataset",
     "PartitionedDataset",
+    "PiecewiseStep",
     "Rule",
     "RunLog",
     "Signal",
     "Step",
+    "TrackedDataset",
+    "Upkeep",
+    "VersionedDataset",
+    "VersionedTable",
     "Workspace",
     "build_session",
     "keyed",
     "route",
     "run_flow",
+    "save_unless_drifted",
 ]

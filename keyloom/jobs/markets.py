@@ -11,6 +11,7 @@ from keyloom.functions.measures import total
 from keyloom.jobs import reviews
 from keyloom.jobs.maintenance import store_markets
 from keyloom.jobs.preparation import newest_exports
+from keyloom.operators.in_memory import InMemoryStep
 from keyloom.operators.joins import align
 from keyloom.operators.medians import with_median_and_spread
 from keyloom.operators.per_key import top_per_key, transform_each_key
@@ -63,10 +64,10 @@ def per_partition_function(
 
     ``function`` is called for each market with a plain, distributed table of its rows, and its result is labelled with
     the market. A function that keeps the markets apart itself, by ``partition_key``, can be given as
-    ``all_keys_at_once`` instead, which saves storing the reviews by market.
+    ``all_keys_at_once`` instead, which saves storing the reviews by market. So does an ``InMemoryStep``.
     """
-    if function is None:
-        return all_keys_at_once(reviews.by_market(Inputs(spark, data_dir)))
+    if function is None or isinstance(function, InMemoryStep):
+        return (function or all_keys_at_once)(reviews.by_market(Inputs(spark, data_dir)))
     return transform_each_key(store_markets(Workspace.scratch(spark, data_dir)), function)
 
 
@@ -86,14 +87,15 @@ def run_on_each_market(workspace: Workspace, step: Callable[[DataFrame], DataFra
     """Run a step that knows nothing of keys on each stored market, and store its results under the markets' zones.
 
     The results of a zone's markets lie side by side, each with its ``upstream_key``. Markets without a zone are
-    reported, and not run.
+    reported, and not run. An ``InMemoryStep`` runs for all markets in one scan; any other is planned for each.
     """
     source, target = "reviews_by_market", "market_results_by_zone"
     mapping = workspace.declarations.mapping(source, "reviews_by_zone").first_only()
     if mapping.unmapped:
         LOGGER.warning("the markets %s have no zone, and are left out", mapping.unmapped)
     datasets = {source: workspace.partitioned(source), target: workspace.partitioned(target, "reviews_by_zone")}
-    flow = Flow([Step("each_market", lambda rows: step(rows.drop("market")), [source], [target], per_key=True)])
+    per_key = not isinstance(step, InMemoryStep)
+    flow = Flow([Step("each_market", lambda rows: step(rows.drop("market")), [source], [target], per_key=per_key)])
     catalog = Catalog(datasets, {(source, target): mapping})
     return workspace.launch("each_market", flow, catalog, keys={source: mapping.mapped}).load(target)
 

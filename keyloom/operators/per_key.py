@@ -1,18 +1,19 @@
 """Treat every partition on its own, in one Spark job for all keys."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.keys import KEY, UPSTREAM_KEY, day_key, has_key, month_key
+from keyloom.plans.threads import side_by_side
 from keyloom.sources.lookups import key_table, lookup_table
 from keyloom.sources.partitioned import DeclaredKeys
 from keyloom.sources.scratch import materialize
 
-KEYS_PER_PLAN = 64
+KEYS_PER_PLAN = 4
 
 
 def keyed(rows: DataFrame, key: Column | str, keys: Iterable[str] | None = None) -> DataFrame:
@@ -63,11 +64,14 @@ def without_keys(partition: DataFrame) -> DataFrame:
 def stack_by_key(results: Mapping[str | None, DataFrame]) -> DataFrame:
     """The results of single partitions as one keyed table. That of the key ``None`` only lends its columns.
 
-    The plan has a branch for each key. So that it stays short however many there are, they are computed in groups.
+    The plan has a branch for each key. So that it stays short however many there are, they are computed in small
+    groups, side by side. The steps of ``in_memory`` need no branches at all.
     """
     labelled = [rows.withColumn(KEY, F.lit(key).cast("string")) for key, rows in results.items()]
     groups = [stack(labelled[start : start + KEYS_PER_PLAN]) for start in range(0, len(labelled), KEYS_PER_PLAN)]
-    return stack(groups if len(groups) == 1 else map(materialize, groups)).where(F.col(KEY).isNotNull())
+    if len(groups) > 1:
+        groups = side_by_side(groups[0].sparkSession, (partial(materialize, group) for group in groups))
+    return stack(groups).where(F.col(KEY).isNotNull())
 
 
 def transform_each_key(dataset: DeclaredKeys, function: Callable[[DataFrame], DataFrame]) -> DataFrame:

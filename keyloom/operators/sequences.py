@@ -1,4 +1,4 @@
-"""Look at the row before, in groups too large for one task."""
+"""Look at the rows before, in groups too large for one task."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom.sources.scratch import materialize
+
 
 @dataclass(frozen=True)
 class Succession:
@@ -32,3 +34,25 @@ class Succession:
         apart_unless_first = F.when(F.col("previous").isNotNull(), F.struct(*self.order))
         band_before = F.lag("_last").over(Window.partitionBy(*self.group, apart_unless_first).orderBy("band"))
         return within.withColumn("previous", F.coalesce("previous", band_before)).drop("band", "_last")
+
+
+def with_running_totals(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    """Add ``<amount>_so_far``, its sum over a group's rows up to this one, and ``<amount>_total``, over all of them.
+
+    ``group`` must have no nulls, and ``order`` no ties. Each band of a group is summed by a task of its own, starting
+    from the sums of the bands before it. The bands are stored first, so that both steps see the same ones.
+    """
+    banded, band = materialize(Succession(group, order).banded(rows)), [*group, "band"]
+    whole = Window.partitionBy(*group)
+    up_to_here = (Window.unboundedPreceding, Window.currentRow)
+    over_bands = whole.orderBy("band").rowsBetween(*up_to_here)
+    within_band = Window.partitionBy(band).orderBy(*order).rowsBetween(*up_to_here)
+    starts = banded.groupBy(band).agg(*(F.sum(name).alias(name) for name in amounts)).select(
+        *band,
+        *((F.sum(name).over(over_bands) - F.col(name)).alias(f"{name}_so_far") for name in amounts),
+        *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
+    )
+    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within_band) for name in amounts}
+    return banded.join(starts, band).withColumns(so_far).drop("band")

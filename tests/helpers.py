@@ -1,13 +1,18 @@
 """Comparisons and small builders that the tests share."""
 
+import contextlib
+import itertools
 import math
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from keyloom import KEY
+from keyloom.sources import storage
 from keyloom.sources.lookups import small_table
 from keyloom.sources.tables import SCHEMAS
 
@@ -59,3 +64,33 @@ def final_plan(table: DataFrame) -> str:
 def keyed_rows(spark: SparkSession, *rows: tuple[str | None, int | None]) -> DataFrame:
     """A table of keys and values."""
     return small_table(spark, rows, f"{KEY} string, value int")
+
+
+class MadeUpStop(Exception):
+    """A stop that is made up for a test."""
+
+
+def stopping_everywhere(action: Callable[[], object]) -> Iterator[int]:
+    """Stop ``action`` before its first write, then in a new attempt before its second, and so on, until it ends.
+
+    A write is one by Spark, or the rename that commits something. The number of the write is yielded after each stop.
+    """
+    writes = [(DataFrameWriter, name) for name in ("save", "parquet", "saveAsTable")] + [(storage, "move")]
+
+    def guarded(write: Callable, allowed: Iterator[bool]) -> Callable:
+        def write_or_stop(*arguments, **options):
+            if not next(allowed, False):
+                raise MadeUpStop
+            return write(*arguments, **options)
+
+        return write_or_stop
+
+    for number in itertools.count():
+        with pytest.MonkeyPatch.context() as patch, contextlib.suppress(MadeUpStop):
+            allowed = itertools.repeat(True, number)
+            for owner, name in writes:
+                patch.setattr(owner, name, guarded(getattr(owner, name), allowed))
+            action()
+            assert number, "the action wrote nothing"
+            return
+        yield number

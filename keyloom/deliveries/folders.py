@@ -11,6 +11,7 @@ from keyloom.plans.declarations import Declarations
 from keyloom.sources import named_files, storage
 from keyloom.sources.keyed_table import folder_column
 from keyloom.sources.lookups import key_table
+from keyloom.sources.stores import Store
 
 _PLACE = ["site_id", "dataset_name", "file_path"]
 
@@ -33,23 +34,30 @@ def lay_out(files: DataFrame, root: str) -> DataFrame:
     named = newest.where(named_files.is_nameable(path))
     folders = named.withColumn("file_path", F.explode(named_files.folders_of(path))).select(_PLACE).distinct()
     written = named.join(folders, _PLACE, "left_anti")
-    target = F.concat_ws("/", _folder(storage.qualified(files.sparkSession, root)), path)
+    root = storage.qualified(files.sparkSession, root)
+    target = F.concat_ws("/", _folder(root), path)
     bodies = files.select("file_id", F.col("body").alias("content"))
-    named_files.write_files(bodies.join(written, "file_id").withColumn("path", target))
+    named_files.write_files(bodies.join(written, "file_id").withColumn("path", target), Store.at(files.sparkSession, root))
     return newest.join(written, _PLACE, "left_anti")
 
 
-def files_in_folder(spark: SparkSession, folder: str, keys: Sequence[str], suffix: str) -> DataFrame:
-    """The file of each of ``keys`` in one folder, with its suffix or else without, as ``find_files`` gives it."""
-    places = {"folder": F.lit(storage.qualified(spark, folder)), "names": _names(F.col(KEY), F.lit(suffix))}
-    return named_files.find_files(key_table(spark, keys).withColumns(places))
+def _read_found(wanted: DataFrame, store: Store) -> DataFrame:
+    return named_files.read_bodies(named_files.find_files(wanted, store).withColumnRenamed("entry", "file_path"), store)
 
 
-def files_at_sites(spark: SparkSession, root: str, declarations: Declarations) -> DataFrame:
-    """The file of each declared key at each site that has a folder below ``root``, as ``find_files`` gives it."""
+def bodies_in_folder(spark: SparkSession, folder: str, keys: Sequence[str], suffix: str) -> DataFrame:
+    """The ``file_path`` and ``body`` of the file of each of ``keys`` in one folder, with its suffix or else without."""
+    folder = storage.qualified(spark, folder)
+    places = {"folder": F.lit(folder), "names": _names(F.col(KEY), F.lit(suffix))}
+    return _read_found(key_table(spark, keys).withColumns(places), Store.at(spark, folder))
+
+
+def bodies_at_sites(spark: SparkSession, root: str, declarations: Declarations) -> DataFrame:
+    """As ``bodies_in_folder``, for each declared key at each site that has a folder below ``root``."""
     root = storage.qualified(spark, root)
-    sites = named_files.list_folder(spark, root).select(F.col("name").try_cast("bigint").alias("site_id")).dropna()
+    store = Store.at(spark, root)
+    sites = named_files.list_folder(spark, root, store).select(F.col("name").try_cast("bigint").alias("site_id"))
     stored = declarations.table("catalog_entries").where("base_path IS NOT NULL")
     names = _names(F.concat_ws("/", "base_path", KEY), F.col("filename_suffix")).alias("names")
     keys = declarations.table("declared_keys").join(stored, "dataset_name").select("dataset_name", KEY, names)
-    return named_files.find_files(every_pair(sites.distinct(), keys).withColumn("folder", _folder(root)))
+    return _read_found(every_pair(sites.dropna().distinct(), keys).withColumn("folder", _folder(root)), store)

@@ -1,6 +1,7 @@
 """Real folders with one CSV entry per key: publish one for outside tools, and read those that others deliver."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,11 @@ from keyloom.deliveries import folders
 from keyloom.deliveries.paths import SITE_PARTITION
 from keyloom.functions.keys import KEY
 from keyloom.jobs.flight_files import FLIGHT_COLUMNS, records_or_set_aside
+from keyloom.layouts.versions import VersionedDataset
 from keyloom.operators.per_key import keyed
 from keyloom.sources.flat_files import ENTRY, FlatFileDataset
 from keyloom.sources.formats import SPLITTABLE_CSV
 from keyloom.sources.keyed_table import KeyedTable
-from keyloom.sources.named_files import read_bodies
 from keyloom.workspace import Workspace, entry_point
 
 PUBLISHED_REVIEWS = """
@@ -38,29 +39,54 @@ def flat_folder_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.load_with_entries().select(KEY, ENTRY, *published.schema.names)
 
 
+@entry_point
+def import_csv_folder(
+    workspace: Workspace,
+    folder: str,
+    keys: Sequence[str],
+    columns: str,
+    suffix: str = "",
+    dataset: str = "imported",
+    load_options: Mapping[str, Any] | None = None,
+    fs_options: Mapping[str, str] | None = None,
+    credentials: Mapping[str, str] | None = None,
+) -> VersionedDataset:
+    """Import a folder with a CSV file per key, from whichever tool, as a dataset with the DDL ``columns``.
+
+    Line ends, byte-order marks and the order of the columns may differ from file to file. A file that cannot be read
+    fails the import, and the dataset keeps its last version.
+    """
+    options = {"load_options": load_options, "fs_options": fs_options, "credentials": credentials}
+    files = FlatFileDataset(workspace.spark, folder, keys, columns, suffix=suffix, **options)
+    imported = VersionedDataset(workspace.spark, workspace.path(dataset), keys)
+    # A large file is parsed by one task, so its rows are shared out before they are written.
+    imported.rebuild(files.load().hint("rebalance", KEY), rebalance=False)
+    return imported
+
+
 @entry_point
 def lay_out_deliveries(workspace: Workspace, root: str) -> None:
     """Write the deliveries as real files below ``root``, and list any that no file can hold in ``unusable_paths``."""
     workspace.file("unusable_paths").save(folders.lay_out(workspace.table("landed_files"), root))
 
 
-def _store_flights(table: KeyedTable, files: DataFrame) -> KeyedTable:
-    table.overwrite(records_or_set_aside(read_bodies(files.withColumnRenamed("entry", "file_path"))).drop("line_no"))
+def _store_flights(table: KeyedTable, bodies: DataFrame) -> KeyedTable:
+    table.overwrite(records_or_set_aside(bodies).drop("line_no"))
     return table
 
 
 @entry_point
 def load_flight_folder(workspace: Workspace, folder: str, keys: Sequence[str], suffix: str = "") -> KeyedTable:
     """Store the records of any folder with a flight file per key, setting lines of the wrong width aside."""
-    files = folders.files_in_folder(workspace.spark, folder, keys, suffix)
-    return _store_flights(workspace.open_keyed("folder_flights"), files)
+    bodies = folders.bodies_in_folder(workspace.spark, folder, keys, suffix)
+    return _store_flights(workspace.open_keyed("folder_flights"), bodies)
 
 
 @entry_point
 def load_site_folders(workspace: Workspace, root: str) -> KeyedTable:
     """Store the records of all sites' folders below ``root``, setting lines of the wrong width aside."""
-    files = folders.files_at_sites(workspace.spark, root, workspace.declarations)
-    return _store_flights(workspace.open_keyed("site_flights"), files)
+    bodies = folders.bodies_at_sites(workspace.spark, root, workspace.declarations)
+    return _store_flights(workspace.open_keyed("site_flights"), bodies)
 
 
 def flat_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,25 @@
 """A folder with one entry per key, named by the key itself, as other systems write it and expect it."""
 
-import csv
-import io
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from functools import cached_property, partial
 from itertools import zip_longest
+from typing import Any
 
-import pyarrow as pa
-import pyarrow.csv
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from keyloom.functions.keys import KEY, has_key
+from keyloom.functions.keys import KEY, lacks_key
 from keyloom.plans.threads import side_by_side
 from keyloom.sources import named_files, storage
+from keyloom.sources.csv_files import CsvReader, check_load_options
 from keyloom.sources.formats import CSV, FileFormat
-from keyloom.sources.lookups import collect_declared, key_table, lookup_table, small_table
+from keyloom.sources.lookups import collect_declared, key_table, small_table
 from keyloom.sources.partitioned import DeclaredKeys, PartitionedDataset
 from keyloom.sources.scratch import ScratchFolder
+from keyloom.sources.stores import Store
 
 LOGGER = logging.getLogger(__name__)
 
@@ -39,6 +39,9 @@ class FlatFileDataset(DeclaredKeys):
     With ``bare_names``, a key without such an entry is read from ``<path>/<key>``. Keys are spelt literally, and a
     slash makes a subfolder. Each CSV file is read by its own header: a column that it lacks is null, and one that the
     ``schema`` lacks is ignored. Without a schema, all columns of all headers are read, as text.
+
+    ``load_options`` go to the format's reader. ``fs_options`` and ``credentials`` are Hadoop settings for the folder's
+    file system, such as ``fs.s3a.endpoint`` and ``fs.s3a.access.key``. They take precedence over the session's.
     """
 
     def __init__(
@@ -51,12 +54,23 @@ class FlatFileDataset(DeclaredKeys):
         *,
         suffix: str = "",
         bare_names: bool = True,
+        load_options: Mapping[str, Any] | None = None,
+        fs_options: Mapping[str, str] | None = None,
+        credentials: Mapping[str, str] | None = None,
     ):
         super().__init__(keys)
+        if file_format.name == "csv":
+            check_load_options(load_options or {})
+        settings = {**(fs_options or {}), **(credentials or {})}
         self.spark = spark
-        self.path = storage.qualified(spark, path)
+        self.path = storage.qualified(spark, path, settings)
+        self.store = Store.at(spark, self.path, settings)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.file_format = file_format
+        self.file_format = replace(
+            file_format,
+            read_options={**file_format.read_options, **(load_options or {}), **settings},
+            write_options={**file_format.write_options, **settings},
+        )
         self.suffix = suffix
         self.bare_names = bare_names
 
@@ -77,7 +91,7 @@ class FlatFileDataset(DeclaredKeys):
         endings = dict.fromkeys([self.suffix, ""] if self.bare_names else [self.suffix])
         names = ((key, self.path, [key + ending for ending in endings]) for key in self.choose(keys))
         wanted = small_table(self.spark, names, f"{KEY} string, folder string, names array<string>")
-        return named_files.find_files(wanted, in_parts=True)
+        return named_files.find_files(wanted, self.store, in_parts=True)
 
     def available_keys(self) -> list[str]:
         """The declared keys that have a file, even an empty one."""
@@ -90,7 +104,9 @@ class FlatFileDataset(DeclaredKeys):
     def load_with_entries(self, keys: Iterable[str] | None = None) -> DataFrame:
         """As ``load``, with the ``entry_path`` below the folder that each row comes from."""
         files = self.files(keys).withColumnRenamed("entry", ENTRY)
-        return self._load_csv(files) if self.file_format.name == "csv" else self._load_by_spark(files)
+        if self.file_format.name == "csv":
+            return CsvReader.of(self.file_format, self.store).read(files, self.schema)
+        return named_files.scan_labelled(self.file_format.reader(self.spark, self.schema), files.drop("size"))
 
     def save(self, rows: DataFrame) -> list[str]:
         """Replace the entries of the keys that the rows hold, and return those keys.
@@ -100,8 +116,9 @@ class FlatFileDataset(DeclaredKeys):
         """
         with ScratchFolder(self.spark, "entries", within=self.path) as scratch:
             staged = self._staged(scratch, on_undeclared="drop")
-            written = staged.save(rows)
-            if left_out := rows.where(F.col(KEY).isNull() | ~has_key(staged.keys)).count():
+            seen = Observation()
+            written = staged.save(rows.observe(seen, F.count_if(lacks_key(staged.keys)).alias("left_out")))
+            if left_out := seen.get["left_out"]:
                 LOGGER.warning("%d rows have no key with an entry in %s, and are left out", left_out, self.path)
             self._publish(staged, written)
         return written
@@ -112,7 +129,9 @@ class FlatFileDataset(DeclaredKeys):
         with ScratchFolder(self.spark, "entries", within=self.path) as scratch:
             staged = self._staged(scratch)
             written = staged.rebuild(rows, bound, rebalance=rebalance)
-            self._publish(staged, [key for key in bound if key in written or storage.exists(self.spark, self._at(key))])
+            # A key that is read from its bare name is emptied too, by an entry without rows that displaces it.
+            emptied = collect_declared(self.files(set(bound) - set(written)).select(KEY).distinct())
+            self._publish(staged, [*written, *(key for (key,) in emptied)])
         return written
 
     def _at(self, key: str) -> str:
@@ -132,76 +151,21 @@ class FlatFileDataset(DeclaredKeys):
 
         def publish(key: str) -> None:
             source, entry = staged.folder(key), self._at(key)
+            if not storage.exists(self.spark, source):
+                write([], source)
             if not storage.exists(self.spark, entry):
                 storage.move(self.spark, source, entry)
             elif ":" not in entry.rpartition("/")[2]:
-                write([source] if storage.exists(self.spark, source) else [], entry)
+                write([source], entry)
             else:
                 # Spark cannot overwrite such a folder. Its parts are overwritten one by one, spare ones with no rows.
                 write([], blank := f"{source}.blank")
                 new, old, no_rows = map(self._parts, (source, entry, blank))
                 targets = old + [entry + part.removeprefix(source) for part in new[len(old) :]]
                 copies = zip_longest(new, targets, fillvalue=no_rows[0])
-                named_files.copy_files(small_table(self.spark, copies, "source string, path string"))
+                named_files.copy_files(small_table(self.spark, copies, "source string, path string"), self.store)
 
         side_by_side(self.spark, (partial(publish, key) for key in keys))
 
     def _parts(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in storage.list_names(self.spark, folder) if name.startswith("part-")]
-
-    def _load_csv(self, files: DataFrame) -> DataFrame:
-        schema = self.schema
-        if schema is None:
-            headers = files.mapInArrow(_read_headers, "name string, place int").groupBy("name").min("place")
-            names = sorted(collect_declared(headers), key=lambda row: row[::-1])
-            schema = StructType([StructField(name, StringType()) for name, _ in names if name not in (KEY, ENTRY)])
-        stretches = named_files.split_files(files, quoting=bool(self.file_format.read_options.get("multiLine")))
-        texts = StructType([StructField(f"cell{place}", StringType()) for place in range(len(schema))])
-        read = partial(_read_csv, names=schema.names)
-        rows = stretches.mapInArrow(read, texts.add(KEY, "string").add(ENTRY, "string"))
-        typed = (rows[place].cast(column.dataType).alias(column.name) for place, column in enumerate(schema))
-        return rows.select(*typed, KEY, ENTRY)
-
-    def _load_by_spark(self, files: DataFrame) -> DataFrame:
-        found = collect_declared(files)
-        labels = [(storage.uri_path(self.spark, file.path), file[KEY], file[ENTRY]) for file in found]
-        rows = self.file_format.reader(self.spark, self.schema).load(
-            list({storage.literal(file.path) for file in found})
-        )
-        rows = rows.withColumn("_file", F.parse_url(F.col("_metadata.file_path"), F.lit("PATH")))
-        columns = f"_file string, {KEY} string, {ENTRY} string"
-        return rows.join(lookup_table(self.spark, labels, columns), "_file").drop("_file")
-
-
-def _header(path: str) -> list[str]:
-    with io.TextIOWrapper(named_files.open_file(path), "utf-8-sig", newline="") as file:
-        return next(csv.reader(file), [])
-
-
-def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    columns = pa.struct({"name": pa.string(), "place": pa.int32()})
-    for batch in batches:
-        found = {(name, place) for path in batch["path"].to_pylist() for place, name in enumerate(_header(path))}
-        yield pa.RecordBatch.from_struct_array(pa.array(list(found), columns))
-
-
-def _read_csv(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """The cells of stretches of CSV files as text. An empty cell is null, and a quoted one is empty text."""
-    options = {
-        "parse_options": pyarrow.csv.ParseOptions(newlines_in_values=True),
-        "convert_options": pyarrow.csv.ConvertOptions(
-            column_types=dict.fromkeys(names, pa.string()),
-            include_columns=names,
-            include_missing_columns=True,
-            null_values=[""],
-            strings_can_be_null=True,
-            quoted_strings_can_be_null=False,
-        ),
-    }
-    columns = [*(f"cell{place}" for place in range(len(names))), KEY, ENTRY]
-    for stretch in (stretch for batch in batches for stretch in batch.to_pylist()):
-        for chunk in named_files.chunks_of(*(stretch[name] for name in named_files.STRETCH)):
-            whole = pyarrow.csv.ReadOptions(use_threads=False, block_size=len(chunk) + 1)
-            cells = pyarrow.csv.read_csv(pa.BufferReader(chunk), whole, **options)
-            labels = (pa.repeat(stretch[name], len(cells)) for name in (KEY, ENTRY))
-            yield from pa.table([*cells.columns, *labels], columns).to_batches()

@@ -11,11 +11,11 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class FileFormat:
-    """A Spark data source and its options for reading and writing."""
+    """A Spark data source and its options for reading and writing, which may hold credentials."""
 
     name: str
-    read_options: Mapping[str, object] = field(default_factory=dict)
-    write_options: Mapping[str, object] = field(default_factory=dict)
+    read_options: Mapping[str, object] = field(default_factory=dict, repr=False)
+    write_options: Mapping[str, object] = field(default_factory=dict, repr=False)
 
     def reader(self, spark: SparkSession, schema: StructType | None) -> DataFrameReader:
         """A reader of this format; without ``schema`` it takes the one that the files have."""

@@ -1,31 +1,35 @@
 """Find, read and write files by their exact names, on the executors.
 
-Spark's own readers list files from one process, take a path as a pattern, pass over names that begin with ``_`` or
-``.`` without a word, and read every file by one header. Its writers cannot name a file. So files that are named by
-their keys are handled by tasks, through Arrow's file systems. Paths are to be qualified, as by ``storage.qualified``.
+Spark's own readers list files from one process, take a path as a pattern, and pass over names that begin with ``_`` or
+``.`` without a word. Its writers cannot name a file. So files that are named by their keys are found and written by
+tasks, through Arrow's file systems. Paths are to be qualified, as by ``storage.qualified``.
 """
 
+import io
 import logging
 from collections.abc import Iterator
-from functools import cache, partial
-from typing import BinaryIO
+from functools import partial
+from itertools import groupby
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyloom.shipping import ship_library
+from keyloom.sources import storage
+from keyloom.sources.lookups import collect_declared, lookup_table
+from keyloom.sources.scratch import ScratchFolder
+from keyloom.sources.stores import Store
 
 LOGGER = logging.getLogger(__name__)
 
-STRETCH = ["path", "start", "end", "quoted"]
+Batches = Iterator[pa.RecordBatch]
 
 _LONGEST_NAME = 255
 _LONGEST_PATH = 3000
 _CHUNK_BYTES = 4 << 20
-_LINE_BYTES = 1 << 16
 
 
 def is_nameable(path: Column) -> Column:
@@ -43,45 +47,37 @@ def folders_of(path: Column) -> Column:
     return F.array_remove(steps, "")
 
 
-@cache
-def _file_system(store: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(store.replace("s3a://", "s3://"))
+def spark_can_open(path: str) -> bool:
+    """Whether Spark's readers take a file of this name, rather than pass over it or fail on its checksum's name."""
+    name = path.rpartition("/")[2]
+    return not (name.startswith(("_", ".")) or name.endswith("._COPYING_") or ":" in name)
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = path.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    host, _, inner = rest.removeprefix("//").partition("/")
-    file_system, root = _file_system(f"{scheme}://{host}")
-    return file_system, f"{root.rstrip('/')}/{inner}"
-
-
-def _spread(rows: DataFrame, *by: str) -> DataFrame:
+def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal rows to all tasks. Each stands for work on a file, so their small size must not make the tasks few."""
+    ship_library(rows.sparkSession)
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
 
-def _write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write(store: Store, batches: Batches) -> Batches:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            file_system, location = _locate(path)
+            file_system, location = store.locate(path)
             file_system.create_dir(location.rpartition("/")[0])
             with file_system.open_output_stream(location, compression=None) as file:
                 file.write(content.as_buffer())
         yield batch.select(["path"])
 
 
-def write_files(files: DataFrame) -> int:
+def write_files(files: DataFrame, store: Store) -> int:
     """Write each ``content`` to its ``path``, and return how many there were. A repeated task writes the same again."""
-    ship_library(files.sparkSession)
-    return _spread(files.select("path", "content"), "path").mapInArrow(_write, "path string").count()
+    return spread(files.select("path", "content"), "path").mapInArrow(partial(_write, store), "path string").count()
 
 
-def _copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _copy(store: Store, batches: Batches) -> Batches:
     for batch in batches:
         for copy in batch.to_pylist():
-            (file_system, source), (_, target) = _locate(copy["source"]), _locate(copy["path"])
+            (file_system, source), (_, target) = store.locate(copy["source"]), store.locate(copy["path"])
             file_system.copy_file(source, target)
             # On a local disk, Spark keeps a file's checksum in a hidden file beside it.
             checksums = ["{0}/.{2}.crc".format(*location.rpartition("/")) for location in (source, target)]
@@ -90,30 +86,31 @@ def _copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch
 
 
-def copy_files(copies: DataFrame) -> int:
+def copy_files(copies: DataFrame, store: Store) -> int:
     """Copy each ``source`` to its ``path`` on the same file system, and return how many there were."""
-    ship_library(copies.sparkSession)
-    return _spread(copies, "path").mapInArrow(_copy, copies.schema).count()
+    return spread(copies, "path").mapInArrow(partial(_copy, store), copies.schema).count()
 
 
-def _list(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    file_system, location = _locate(folder)
+def _list(store: Store, folder: str, batches: Batches) -> Batches:
+    file_system, location = store.locate(folder)
     for _ in batches:
         found = file_system.get_file_info(fs.FileSelector(location, allow_not_found=True))
         yield pa.record_batch({"name": pa.array([entry.base_name for entry in found], pa.string())})
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+def list_folder(spark: SparkSession, folder: str, store: Store) -> DataFrame:
     """The ``name`` of everything directly in a folder; nothing if it is absent."""
     ship_library(spark)
-    return spark.range(1, numPartitions=1).mapInArrow(partial(_list, folder=folder), "name string")
+    return spark.range(1, numPartitions=1).mapInArrow(partial(_list, store, folder), "name string")
 
 
-def _files_at(path: str, in_parts: bool) -> list[tuple[str, int]]:
-    file_system, location = _locate(path)
+def _files_at(store: Store, path: str, in_parts: bool) -> list[tuple[str, int]]:
+    file_system, location = store.locate(path)
     try:
         found = file_system.get_file_info(location)
     except OSError as error:
+        # If its folder cannot be looked up either, the store is out of reach, and that error is not passed over.
+        file_system.get_file_info(location.rpartition("/")[0])
         LOGGER.warning("skipping %s, which cannot be looked up: %s", path, error)
         return []
     if found.type == fs.FileType.Directory and in_parts:
@@ -122,13 +119,13 @@ def _files_at(path: str, in_parts: bool) -> list[tuple[str, int]]:
     return [(path, found.size)] if found.is_file else []
 
 
-def _find(batches: Iterator[pa.RecordBatch], in_parts: bool) -> Iterator[pa.RecordBatch]:
+def _find(store: Store, in_parts: bool, batches: Batches) -> Batches:
     columns = pa.struct({"row": pa.int64(), "entry": pa.string(), "path": pa.string(), "size": pa.int64()})
     for batch in batches:
         found = []
         for row, wanted in enumerate(batch.select(["folder", "names"]).to_pylist()):
             for name in wanted["names"]:
-                if files := _files_at(f"{wanted['folder']}/{name}", in_parts):
+                if files := _files_at(store, f"{wanted['folder']}/{name}", in_parts):
                     found += [(row, name, *file) for file in files]
                     break
         rows, *added = pa.array(found, columns).flatten()
@@ -136,104 +133,89 @@ def _find(batches: Iterator[pa.RecordBatch], in_parts: bool) -> Iterator[pa.Reco
         yield pa.record_batch([*kept.columns, *added], [*kept.column_names, "entry", "path", "size"])
 
 
-def find_files(wanted: DataFrame, *, in_parts: bool = False) -> DataFrame:
+def find_files(wanted: DataFrame, store: Store, *, in_parts: bool = False) -> DataFrame:
     """For each ``folder``, the first of its ``names`` that is a file there, as ``entry``, ``path`` and ``size``.
 
     Other columns are kept, and a row without a file is left out. No file is opened. With ``in_parts``, a folder of
     ``part-`` files counts too, and gives a row for each.
     """
-    ship_library(wanted.sparkSession)
-    usable = _spread(wanted.withColumn("names", F.filter("names", is_nameable)), "folder", "names")
+    usable = spread(wanted.withColumn("names", F.filter("names", is_nameable)), "folder", "names")
     added = StructType.fromDDL("entry string, path string, size bigint")
     columns = StructType(wanted.drop("folder", "names").schema.fields + added.fields)
-    return usable.mapInArrow(partial(_find, in_parts=in_parts), columns)
+    return usable.mapInArrow(partial(_find, store, in_parts), columns)
 
 
-def open_file(path: str) -> BinaryIO:
-    """A file for reading."""
-    file_system, location = _locate(path)
-    return file_system.open_input_file(location)
+def scan_labelled(reader: DataFrameReader, files: DataFrame, *metadata: str) -> DataFrame:
+    """Spark's own scan of each ``path``, with the other columns of ``files`` and any fields of ``_metadata``."""
+    spark, found, labels = files.sparkSession, collect_declared(files), files.drop("path").schema
+    labelled = ((storage.uri_path(spark, file.path), *(file[name] for name in labels.names)) for file in found)
+    rows = reader.load(sorted({storage.literal(file.path) for file in found}))
+    own_file = F.parse_url(F.col("_metadata.file_path"), F.lit("PATH")).alias("_file")
+    rows = rows.select("*", own_file, *(f"_metadata.{name}" for name in metadata))
+    return rows.join(lookup_table(spark, labelled, f"_file string, {labels.toDDL()}"), "_file").drop("_file")
 
 
-def _quotes_in(path: str, start: int, end: int, size: int) -> int:
-    """The quotes from the byte before a stretch to that before the next. A file's last stretch need not be read."""
-    if end == size:
-        return 0
-    with open_file(path) as file:
-        offsets = range(max(start - 1, 0), end - 1, _CHUNK_BYTES)
-        return sum(file.read_at(min(_CHUNK_BYTES, end - 1 - offset), offset).count(b'"') for offset in offsets)
+def _open_lines(store: Store, path: str) -> io.BufferedReader:
+    file_system, location = store.locate(path)
+    return io.BufferedReader(file_system.open_input_file(location))
 
 
-def _count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_whole(store: Store, batches: Batches) -> Batches:
     for batch in batches:
-        counts = [_quotes_in(**stretch) for stretch in batch.select(["path", "start", "end", "size"]).to_pylist()]
-        yield batch.append_column("quotes", pa.array(counts, pa.int64()))
+        rows, bodies, size = [], [], 0
+        for row, path in enumerate(batch["path"].to_pylist()):
+            with _open_lines(store, path) as file:
+                first = file.readline()
+                while lines := file.read(_CHUNK_BYTES) + file.readline():
+                    rows.append(row)
+                    bodies.append((first + lines).decode(errors="replace"))
+                    if (size := size + len(lines)) >= _CHUNK_BYTES:
+                        yield batch.take(rows).append_column("body", bodies)
+                        rows, bodies, size = [], [], 0
+        if rows:
+            yield batch.take(rows).append_column("body", bodies)
 
 
-def split_files(files: DataFrame, *, quoting: bool = False) -> DataFrame:
-    """The ``start`` and ``end`` of each stretch of a file that one task is to read, cut as Spark would cut it.
+def _add_first_lines(store: Store, batches: Batches) -> Batches:
+    def first_line(path: str) -> str:
+        with _open_lines(store, path) as file:
+            return file.readline().decode(errors="replace")
 
-    With ``quoting``, a line break between quotes ends no line, and ``quoted`` says whether a stretch begins between
-    them.
-    """
-    stretch = files.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(stretch))
-    end, quoted = F.least("size", F.col("start") + stretch), F.lit(None).cast("boolean")
-    stretches = files.withColumn("start", F.explode(starts)).withColumn("end", end)
-    if quoting:
-        columns = StructType(list(stretches.schema)).add("quotes", "long")
-        stretches = _spread(stretches, "path", "start").mapInArrow(_count_quotes, columns)
-        quoted = (F.sum("quotes").over(Window.partitionBy(files.columns).orderBy("start")) - F.col("quotes")) % 2 == 1
-    return _spread(stretches.withColumn("quoted", quoted).drop("size", "quotes"), "path", "start")
-
-
-def _rest_of_line(file: BinaryIO, quoted: bool | None = None) -> bytes:
-    """Read past the next line break. Unless ``quoted`` is ``None``, that is the next one outside of quotes."""
-    parts = []
-    while block := file.read(_LINE_BYTES):
-        line, ending, rest = block.partition(b"\n")
-        file.seek(file.tell() - len(rest))
-        parts.append(line + ending)
-        quoted = _after(line, quoted)
-        if ending and not quoted:
-            break
-    return b"".join(parts)
-
-
-def _after(text: bytes, quoted: bool | None) -> bool | None:
-    return None if quoted is None else (text.count(b'"') + quoted) % 2 == 1
-
-
-def chunks_of(path: str, start: int, end: int, quoted: bool | None = None) -> Iterator[bytes]:
-    """The lines that begin in a stretch of a file, a few megabytes at a time, each time below the file's first line."""
-    unquoted = None if quoted is None else False
-    with open_file(path) as file:
-        header = _rest_of_line(file)
-        if _after(header, unquoted):
-            raise ValueError(f"the first line of {path} leaves a quote open")
-        if start > len(header):
-            file.seek(start - 1)
-            _rest_of_line(file, quoted)
-        while (left := end - file.tell()) > 0 and (lines := file.read(min(left, _CHUNK_BYTES))):
-            file.seek(file.tell() - 1)
-            yield header + lines[:-1] + _rest_of_line(file, _after(lines[:-1], unquoted))
-
-
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kept, rows, bodies, size = batch.drop_columns(STRETCH), [], [], 0
-        for row, stretch in enumerate(batch.select(STRETCH).to_pylist()):
-            for chunk in chunks_of(**stretch):
-                rows.append(row)
-                bodies.append(chunk.decode(errors="replace"))
-                if (size := size + len(chunk)) >= _CHUNK_BYTES:
-                    yield kept.take(rows).append_column("body", bodies)
-                    rows, bodies, size = [], [], 0
-        if rows:
-            yield kept.take(rows).append_column("body", bodies)
+        yield batch.append_column("first_line", pa.array(map(first_line, batch["path"].to_pylist()), pa.string()))
 
 
-def read_bodies(files: DataFrame) -> DataFrame:
-    """The text of found files as ``body``. A large file gives many rows, which each begin with its first line."""
-    columns = StructType(files.drop("path", "size").schema.fields).add("body", "string")
-    return split_files(files).mapInArrow(_read, columns)
+def _join_lines(batches: Batches) -> Batches:
+    """Turn the lines of Spark's splits into bodies again. The first line of a file's first split is its own first."""
+    begun = set()
+    for batch in batches:
+        lines, start = batch["value"].to_pylist(), 0
+        splits = zip(batch["source"].to_pylist(), batch["file_block_start"].to_pylist(), strict=True)
+        for split, run in groupby(splits):
+            end = start + sum(1 for _ in run)
+            skipped = split[1] == 0 and split not in begun
+            body = batch["first_line"][start].as_py() + "".join(line + "\n" for line in lines[start + skipped : end])
+            yield batch[start : start + 1].select(["source"]).append_column("body", [body])
+            begun.add(split)
+            start = end
+
+
+def read_bodies(files: DataFrame, store: Store) -> DataFrame:
+    """The text of found files as ``body``. A large file gives many rows, which each begin with its first line.
+
+    A file that is too large for one task is read by Spark's text reader, which shares it among many.
+    """
+    spark, labels = files.sparkSession, files.drop("path", "size").columns
+    is_large = F.col("size") > spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    files, seen = ScratchFolder(spark, "files").keep(files, large=F.collect_set(F.when(is_large, F.col("path"))))
+    shared = list(filter(spark_can_open, seen["large"]))
+    whole = spread(files.where(~F.col("path").isin(shared)), "path")
+    bodies = whole.mapInArrow(partial(_read_whole, store), StructType(list(files.schema)).add("body", "string"))
+    if shared:
+        paths = files.select("path").where(F.col("path").isin(shared)).distinct()
+        headed = paths.mapInArrow(partial(_add_first_lines, store), "path string, first_line string")
+        reader = spark.read.format("text").options(lineSep="\n", **store.settings)
+        lines = scan_labelled(reader, headed.withColumn("source", F.col("path")), "file_block_start")
+        joined = lines.withColumn("value", F.make_valid_utf8("value")).mapInArrow(_join_lines, "path string, body string")
+        bodies = bodies.unionByName(joined.join(files, "path"))
+    return bodies.select(*labels, "body")

@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 
 from keyloom import CSV, KEY, PARQUET, SPLITTABLE_CSV, FlatFileDataset, Workspace
+from keyloom.deliveries.folders import bodies_in_folder
 from keyloom.errors import EmptySaveError, WrongKeyError
 from keyloom.jobs import flat_folders
-from keyloom.sources import named_files
 from tests.awkward_tables import write_table, write_tables
 from tests.helpers import data_files, keyed_rows, rows_of
 
@@ -41,21 +41,24 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("file_format", "note"), [(SPLITTABLE_CSV, '5"'), (CSV, '"say\n""1,2""\n"')])
-def test_a_large_flat_file_is_read_by_several_tasks(spark, tmp_path, configure, file_format, note):
+def test_a_large_flat_file_is_shared_among_tasks_unless_cells_span_lines(spark, tmp_path, configure, file_format, note):
     configure({"spark.sql.files.maxPartitionBytes": "300"})
     (tmp_path / "p1").write_text("\n".join(["value,note", *(f"{value},{note}" for value in range(1000))]))
     rows = FlatFileDataset(spark, str(tmp_path), ["p1"], "value int", file_format).load()
     assert rows_of(rows, KEY, "value") == [("p1", value) for value in range(1000)]
-    assert rows.selectExpr("spark_partition_id()").distinct().count() > 2
-
-
-@pytest.mark.parametrize("stretch", range(1, 12))
-def test_wherever_a_file_is_cut_each_line_is_read_once(tmp_path, stretch):
-    lines = "é,1\r\n\n\nlonger line\nlast".encode()
-    size = (tmp_path / "file").write_bytes(b"head\n" + lines)
-    stretches = ((start, min(start + stretch, size)) for start in range(0, size, stretch))
-    chunks = [chunk for bounds in stretches for chunk in named_files.chunks_of(f"file:{tmp_path}/file", *bounds)]
-    assert all(chunk.startswith(b"head\n") for chunk in chunks) and b"".join(chunk[5:] for chunk in chunks) == lines
+    assert (rows.selectExpr("spark_partition_id()").distinct().count() > 2) == (file_format is SPLITTABLE_CSV)
+
+
+@pytest.mark.parametrize("split_bytes", [2, 5, 11, 1000])
+def test_wherever_a_file_is_cut_each_line_is_read_once(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    lines = ["é,1\r", "head", "longer line", "last"]
+    for name in ("file", "_hidden"):
+        (tmp_path / name).write_bytes("\n".join(["head", "", *lines]).encode())
+    bodies = rows_of(bodies_in_folder(spark, str(tmp_path), ["file", "_hidden"], ""), KEY, "body")
+    assert all(body.startswith("head\n") for _, body in bodies) and (len(bodies) > 2) == (split_bytes < 1000)
+    found = sorted((key, line) for key, body in bodies for line in body.split("\n")[1:] if line)
+    assert found == sorted((key, line) for key in ("file", "_hidden") for line in lines)
 
 
 def test_a_flat_file_that_cannot_be_looked_up_is_skipped(spark, tmp_path):

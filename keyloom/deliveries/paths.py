@@ -58,10 +58,14 @@ def resolve_files(files: DataFrame, declarations: Declarations) -> DataFrame:
     return keep_latest(candidates, SITE_PARTITION, precedence())
 
 
-def resolve_bodies(files: DataFrame, declarations: Declarations) -> DataFrame:
-    """``resolve_files`` for files with distinct ids. Only the files that are chosen then fetch their ``body``."""
-    chosen = resolve_files(files.select("site_id", "dataset_name", "file_path", "file_id"), declarations)
-    return files.select("file_id", "body").join(chosen, "file_id")
+def resolve_bodies(files: DataFrame, declarations: Declarations, *copy_ids: str) -> DataFrame:
+    """``resolve_files``, after which only the chosen files fetch their ``body``.
+
+    Where a file may occur twice, name further columns that tell its copies apart.
+    """
+    ids = ["file_id", *copy_ids]
+    chosen = resolve_files(files.select("site_id", "dataset_name", "file_path", *ids), declarations)
+    return files.select(*ids, "body").join(chosen, ids)
 
 
 def _positions_present(files: DataFrame, declarations: Declarations) -> DataFrame:

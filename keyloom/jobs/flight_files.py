@@ -9,8 +9,8 @@ from keyloom.deliveries.paths import SITE_PARTITION
 from keyloom.functions.cells import parse_count
 from keyloom.functions.keys import KEY, UPSTREAM_KEY
 from keyloom.functions.measures import total
+from keyloom.layouts.changes import ChangeDataset
 from keyloom.operators.routing import KeyMapping, route
-from keyloom.operators.upsert import upsert
 from keyloom.sources.keyed_table import KeyedTable
 from keyloom.sources.lookups import lookup_table
 from keyloom.workspace import Inputs, Workspace, entry_point
@@ -107,12 +107,13 @@ def judge_writes(files: DataFrame) -> DataFrame:
 
 
 @entry_point
-def write_daily_flights(workspace: Workspace) -> KeyedTable:
+def write_daily_flights(workspace: Workspace) -> ChangeDataset:
     """Apply each daily file as a write to its site and day, refusing any that holds other days.
 
     All writes are judged, and the verdicts stored in ``daily_flight_writes``, before a row is written. An accepted
     write replaces the one before, so only the last for each site and day is carried out. Days are folders and
-    sites a column, since a folder for each of a growing number of sites would make the files tiny.
+    sites a column, since a folder for each of a growing number of sites would make the files tiny. A write adds
+    only its own rows, and opens only the files that may hold its site and day.
     """
     files = paths.with_keys(_daily_files(workspace), workspace.declarations)
     writes = files.where("under_base AND is_declared").select("site_id", KEY, "file_id", "body")
@@ -122,8 +123,8 @@ def write_daily_flights(workspace: Workspace) -> KeyedTable:
     accepted = verdicts.load().where(F.col("refusal").isNull())
     last = accepted.groupBy("site_id", KEY).agg(F.max("file_id").alias("file_id"))
     records = flight_lines(writes.join(last, "file_id", "left_semi")).where(is_record()).drop("line", "line_kind")
-    flights = workspace.partitioned("daily_flights")
-    upsert(flights, records, ["site_id", KEY], "file_id")
+    flights = workspace.changing("daily_flights", ["site_id", KEY], "file_id")
+    flights.merge(records)
     return flights
 
 

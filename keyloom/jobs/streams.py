@@ -4,22 +4,24 @@ Each entry point reads Parquet files from ``landing_dir``. Each report replays a
 """
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.deliveries.bodies import is_record
 from keyloom.deliveries.paths import SITE_PARTITION
-from keyloom.functions.keys import KEY, day_key
+from keyloom.functions.keys import KEY
 from keyloom.functions.measures import total
 from keyloom.jobs import reviews
 from keyloom.jobs.flight_files import FLIGHT_COLUMNS, flight_lines
+from keyloom.layouts.changes import ChangeDataset, ChangeTable
 from keyloom.operators.per_key import keyed
 from keyloom.operators.routing import route
-from keyloom.sources.keyed_table import KeyedTable
 from keyloom.sources.partitioned import PartitionedDataset
 from keyloom.sources.tables import SCHEMAS
 from keyloom.streaming import sensors, tables
+from keyloom.streaming.deadlines import OverdueGates
 from keyloom.streaming.landing import Landing, Result, replay
 from keyloom.streaming.totals import RunningTotals
 from keyloom.workspace import Workspace, entry_point
@@ -30,10 +32,12 @@ def _landing(workspace: Workspace, landing_dir: str, table: str, output_path: st
     return Landing(workspace.spark, landing_dir, SCHEMAS[table], progress_dir=f"{output_path}/_progress")
 
 
-def _replayed(spark: SparkSession, data_dir: str, table: str, job: Callable[[Workspace, str], Result]) -> Result:
+def _replayed(
+    spark: SparkSession, data_dir: str, table: str, job: Callable[[Workspace, str], Result], **options: str
+) -> Result:
     workspace = Workspace.scratch(spark, data_dir)
     landing_dir = workspace.path(f"landing.{table}")
-    return replay(workspace.table(table), landing_dir, lambda: job(workspace, landing_dir))
+    return replay(workspace.table(table), landing_dir, lambda: job(workspace, landing_dir), **options)
 
 
 @entry_point
@@ -54,12 +58,12 @@ def incremental_partitioned_ingest(spark: SparkSession, data_dir: str) -> DataFr
 
 
 @entry_point
-def update_fleet(workspace: Workspace, landing_dir: str) -> PartitionedDataset:
+def update_fleet(workspace: Workspace, landing_dir: str) -> ChangeDataset:
     """Merge newly landed shuttle exports into the fleet table by market."""
-    fleet = workspace.partitioned("current_fleet", keys_of="shuttles_by_market")
+    fleet = workspace.changing("current_fleet", ["shuttle_id"], "export_seq", keys_of="shuttles_by_market")
     landing = _landing(workspace, landing_dir, "shuttles", fleet.path)
     exports = keyed(landing.stream().where(F.col("shuttle_id").isNotNull()), "market")
-    tables.keep_current(landing, exports, fleet, ["shuttle_id"], "export_seq")
+    tables.keep_current(landing, exports, fleet)
     return fleet
 
 
@@ -70,17 +74,16 @@ def stream_shuttle_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @entry_point
-def load_arrivals(workspace: Workspace, landing_dir: str) -> KeyedTable:
+def load_arrivals(workspace: Workspace, landing_dir: str) -> ChangeTable:
     """Load newly delivered flight files, each in place of the file that it displaces."""
 
     def read(files: DataFrame) -> DataFrame:
         columns = [*SITE_PARTITION, "file_id", "used_fallback", "line_no", "line_kind", *FLIGHT_COLUMNS]
         return flight_lines(files).select(columns)
 
-    lines = workspace.open_keyed("delivered_flights")
-    landing = _landing(workspace, landing_dir, "landed_files", lines.path)
-    tables.keep_delivered_files(landing, lines, workspace.declarations, read)
-    return lines
+    path = workspace.path("delivered_flights")
+    landing = _landing(workspace, landing_dir, "landed_files", path)
+    return tables.keep_delivered_files(landing, path, workspace.declarations, read)
 
 
 def stream_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +109,7 @@ def update_zone_totals(workspace: Workspace, landing_dir: str) -> RunningTotals:
     revisions = route(dated, to_zones, on_unmapped="drop").select(
         *ids, F.col(KEY).alias("downstream_key"), F.to_date("reviewed_at").alias("review_day"), "fare_cents"
     )
-    landing.catch_up(keyed(revisions, day_key("review_day")), totals.add)
+    landing.catch_up(revisions, totals.add)
     return totals
 
 
@@ -116,12 +119,11 @@ def stream_routed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @entry_point
-def watch_failures(workspace: Workspace, landing_dir: str) -> KeyedTable:
+def watch_failures(workspace: Workspace, landing_dir: str) -> ChangeTable:
     """Raise an alert for each run that the newly landed part of the log shows to have failed."""
-    alerts = workspace.open_keyed("failure_alerts")
-    log = _landing(workspace, landing_dir, "run_events", alerts.path)
-    sensors.raise_failure_alerts(log, workspace.table("job_runs"), alerts)
-    return alerts
+    path = workspace.path("failure_alerts")
+    log = _landing(workspace, landing_dir, "run_events", path)
+    return sensors.raise_failure_alerts(log, workspace.table("job_runs"), path)
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,14 +133,27 @@ def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @entry_point
-def watch_gates(workspace: Workspace, landing_dir: str) -> KeyedTable:
+def watch_gates(workspace: Workspace, landing_dir: str) -> ChangeTable:
     """Release each gate that the newly landed part of the log brings its last signal."""
-    releases = workspace.open_keyed("gate_releases")
-    log = _landing(workspace, landing_dir, "run_events", releases.path)
-    sensors.release_gates(log, workspace.declarations.gates(), workspace.open_keyed("gate_signals"), releases)
-    return releases
+    path = workspace.path("gate_releases")
+    log = _landing(workspace, landing_dir, "run_events", path)
+    return sensors.release_gates(log, workspace.declarations.gates(), path)
 
 
 def stream_gate_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The releases once the whole log has streamed in."""
     return _replayed(spark, data_dir, "run_events", watch_gates).read().drop(KEY)
+
+
+@entry_point
+def watch_deadlines(workspace: Workspace, landing_dir: str, wait_minutes: float = 60) -> OverdueGates:
+    """Report each gate that the newly landed part of the log shows to be still shut after ``wait_minutes``."""
+    gates, wait = workspace.declarations.gates(), timedelta(minutes=wait_minutes)
+    overdue = OverdueGates(workspace.spark, workspace.path("overdue_gates"), gates, wait)
+    overdue.watch(_landing(workspace, landing_dir, "run_events", overdue.path))
+    return overdue
+
+
+def stream_overdue_gates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gates that were still shut after an hour, with their silent keys, once the log has streamed in in order."""
+    return _replayed(spark, data_dir, "run_events", watch_deadlines, in_order_of="logged_at").load()

@@ -42,3 +42,18 @@ FROM {FIRST_SIGNALS}
 JOIN (SELECT *, count(*) OVER (PARTITION BY gate_name) AS due FROM {GATE_KEYS}) USING (gate_name, partition_key)
 GROUP BY 1, 2 HAVING count(*) = max(due)
 """
+
+OVERDUE_GATES = f"""
+WITH waits AS (
+    SELECT run_id, gate_name, min(logged_at) AS waiting_since, waiting_since + INTERVAL 1 HOUR AS deadline
+    FROM run_events JOIN (SELECT step_name, unnest(outputs) AS gate_name FROM flow_steps) USING (step_name)
+    GROUP BY 1, 2),
+signals AS (
+    SELECT run_id, dataset_name AS gate_name, downstream_key AS partition_key, min(logged_at) AS signal_at
+    FROM run_events WHERE event_type = 'materialized' GROUP BY ALL)
+SELECT run_id, gate_name, waiting_since, count(*) FILTER (signal_at <= deadline) AS received,
+       list(partition_key ORDER BY partition_key) FILTER (signal_at IS NULL OR signal_at > deadline) AS silent_keys
+FROM waits JOIN {GATE_KEYS} USING (gate_name) LEFT JOIN signals USING (run_id, gate_name, partition_key)
+WHERE deadline < (SELECT max(logged_at) FROM run_events)
+GROUP BY 1, 2, 3 HAVING received < count(*)
+"""

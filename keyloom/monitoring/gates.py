@@ -23,6 +23,13 @@ def signals(events: DataFrame, gates: Sequence[Gate]) -> DataFrame:
     )
 
 
+def beginnings(events: DataFrame, gates: Sequence[Gate]) -> DataFrame:
+    """The events of the steps that are to signal a gate."""
+    producers = ((step, gate.name) for gate in gates for step in gate.producers)
+    producing = lookup_table(events.sparkSession, producers, "step_name string, gate_name string")
+    return events.join(producing, "step_name").select(*RUN_GATE, "event_at")
+
+
 def earliest(given: DataFrame) -> DataFrame:
     """The first signal of each key to each gate in each run."""
     return given.groupBy(*RUN_GATE, "downstream_key").agg(F.min("event_at").alias("event_at"))
@@ -53,7 +60,5 @@ def tally(first_signals: DataFrame, gates: Sequence[Gate]) -> DataFrame:
 
 def status(events: DataFrame, gates: Sequence[Gate]) -> DataFrame:
     """The state of each gate in every run that has begun one of its producing steps."""
-    producers = ((step, gate.name) for gate in gates for step in gate.producers)
-    producing = lookup_table(events.sparkSession, producers, "step_name string, gate_name string")
-    begun = events.join(producing, "step_name").select(RUN_GATE).distinct()
+    begun = beginnings(events, gates).select(RUN_GATE).distinct()
     return tally(begun.join(earliest(signals(events, gates)), RUN_GATE, "left"), gates).drop("first_signal_at")

@@ -5,10 +5,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keyloom.functions.measures import approx_quantiles, epoch_micros
 from keyloom.sources import storage
 from keyloom.sources.formats import PARQUET, FileFormat
 
@@ -49,16 +50,26 @@ class Landing:
             query.stop()
 
 
-def replay(rows: DataFrame, folder: str, launch: Callable[[], Result], deliveries: int = 3) -> Result:
+def _by_time(rows: DataFrame, time: str, deliveries: int) -> Column:
+    micros, shares = epoch_micros(F.col(time)), [number / deliveries for number in range(1, deliveries + 1)]
+    ends = rows.agg(approx_quantiles(micros, shares)).first()[0] or []
+    return sum(((micros > end).cast("int") for end in ends[:-1]), F.lit(0))
+
+
+def replay(
+    rows: DataFrame, folder: str, launch: Callable[[], Result], deliveries: int = 3, in_order_of: str | None = None
+) -> Result:
     """Feed a stored table to the consumer of a landing folder, as when a new one has to take in the history.
 
-    Every row lands unchanged, in one of several deliveries that ignore the order of time. The consumer is launched
-    after each, and its last result is returned. A delivery appears by a rename, so it is never seen half written.
+    Every row lands unchanged, in one of several deliveries, which ignore the order of time unless a timestamp column
+    is named for it. The consumer is launched after each, and its last result is returned. A delivery appears by a
+    rename, so it is never seen half written.
     """
     spark = rows.sparkSession
     name = uuid.uuid4().hex
     waiting = f"{folder}-waiting-{name}"
-    rows.withColumn("delivery", F.floor(F.rand(0) * deliveries)).write.partitionBy("delivery").parquet(waiting)
+    turn = _by_time(rows, in_order_of, deliveries) if in_order_of else F.floor(F.rand(0) * deliveries)
+    rows.withColumn("delivery", turn).write.partitionBy("delivery").parquet(waiting)
     for number in range(deliveries):
         delivery = f"{waiting}/delivery={number}"
         if not storage.exists(spark, delivery):

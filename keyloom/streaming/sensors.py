@@ -7,51 +7,58 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.keys import KEY, month_key
 from keyloom.functions.measures import earliness
+from keyloom.layouts.changes import ChangeTable
 from keyloom.monitoring import gates as gating
 from keyloom.monitoring.events import is_type
 from keyloom.operators.per_key import keyed
-from keyloom.operators.upsert import upsert
 from keyloom.operators.versions import keep_latest
 from keyloom.plans.declarations import Gate
-from keyloom.sources.keyed_table import KeyedTable
+from keyloom.plans.threads import side_by_side
 from keyloom.sources.scratch import ScratchFolder
 from keyloom.streaming.landing import Landing
 
 
-def raise_failure_alerts(log: Landing, runs: DataFrame, alerts: KeyedTable) -> None:
+def raise_failure_alerts(log: Landing, runs: DataFrame, path: str) -> ChangeTable:
     """Keep one alert for each failed run among ``runs``, partitioned by the month in which it was launched.
 
     If an earlier failure of the run arrives later, the alert is corrected rather than raised again.
     """
     earlier = F.struct(earliness("failed_at").alias("time"), F.bitwise_not("event_id").alias("event"))
     text = F.concat_ws(": ", *(F.coalesce(f"failure.{part}", F.lit("None")) for part in ("error_class", "message")))
+    alerts = ChangeTable(log.spark, path, ["run_id", KEY], earlier)
 
     def merge(failures: DataFrame, _: int) -> None:
         launches = runs.select("run_id", "site_id", "env", "job_name", month_key("created_at").alias(KEY))
-        upsert(alerts, keep_latest(failures, ["run_id"], earlier).join(launches, "run_id"), [KEY, "run_id"], earlier)
+        alerts.merge(keep_latest(failures, ["run_id"], earlier).join(launches, "run_id"))
 
     failed = log.stream().where(is_type("run_failure"))
     columns = ["run_id", "event_id", F.col("event_at").alias("failed_at"), text.alias("alert_text")]
     log.catch_up(failed.select(columns), merge)
+    return alerts
 
 
-def release_gates(log: Landing, gates: Sequence[Gate], received: KeyedTable, releases: KeyedTable) -> None:
+def release_gates(log: Landing, gates: Sequence[Gate], path: str) -> ChangeTable:
     """Keep one release for each run and gate that all keys have signalled, partitioned by the month it opened.
 
-    Signals are kept in ``received``, so a gate that is partly signalled outlasts any restart. Each batch counts
-    again for the runs and gates that it mentions; a late signal can only make a release's times earlier.
+    The first signal of each key is stored too, so a gate that is partly signalled outlasts any restart. Each batch
+    counts again for the runs and gates that it mentions; a late signal can only make a release's times earlier.
     """
     earlier = F.struct(earliness("opened_at").alias("opened"), earliness("first_signal_at").alias("first"))
+    releases = ChangeTable(log.spark, path, gating.RUN_GATE, earlier)
+    received = ChangeTable(log.spark, f"{path}/signals", gating.RUN_GATE, "batch_id")
 
     def merge(signals: DataFrame, batch_id: int) -> None:
         with ScratchFolder(log.spark, "signals") as scratch:
-            new, seen = scratch.keep(gating.earliest(signals), oldest_run=F.min("run_id"))
-            signalled = received.append(keyed(new, "gate_name"), batch_id)
-            # Where run ids grow with time, this lets Parquet skip all but the recent signals.
-            recent = received.read(signalled).where(F.col("run_id") >= seen["oldest_run"])
-            known = recent.join(new, gating.RUN_GATE, "left_semi")
-            opened = gating.tally(gating.earliest(known), gates).where("is_open")
+            known, _ = scratch.keep(gating.earliest(signals))
+            if received.is_stored():
+                known, _ = scratch.keep(gating.earliest(known.union(received.versions_of(known).select(known.columns))))
+            opened = gating.tally(known, gates).where("is_open")
             columns = [*gating.RUN_GATE, F.col("received").alias("key_count"), "first_signal_at", "opened_at"]
-            upsert(releases, keyed(opened.select(columns), month_key("opened_at")), gating.RUN_GATE, earlier)
+            merges = [
+                lambda: received.merge(keyed(known, "gate_name").withColumn("batch_id", F.lit(batch_id).cast("long"))),
+                lambda: releases.merge(keyed(opened.select(columns), month_key("opened_at"))),
+            ]
+            side_by_side(log.spark, merges)
 
     log.catch_up(gating.signals(log.stream(), gates), merge)
+    return releases

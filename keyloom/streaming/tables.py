@@ -3,14 +3,14 @@
 None of these sets a watermark: a row counts however late it comes, and one with a wrong clock harms no other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.deliveries import paths
 from keyloom.functions.keys import KEY
-from keyloom.operators.upsert import upsert
+from keyloom.layouts.changes import ChangeTable
 from keyloom.operators.versions import keep_latest
 from keyloom.plans.declarations import Declarations
 from keyloom.sources.keyed_table import KeyedTable
@@ -22,25 +22,25 @@ def ingest(landing: Landing, rows: DataFrame, table: KeyedTable) -> None:
     landing.catch_up(rows, table.append)
 
 
-def keep_current(
-    landing: Landing, rows: DataFrame, table: KeyedTable, ids: Sequence[str], version: Column | str
-) -> None:
-    """Keep the greatest ``version`` of each id in ``table``, in whatever order the keyed ``rows`` arrive."""
-    landing.catch_up(rows, lambda batch, _: upsert(table, keep_latest(batch, ids, version), ids, version))
+def keep_current(landing: Landing, rows: DataFrame, table: ChangeTable) -> None:
+    """Keep the greatest version of each id in ``table``, in whatever order the keyed ``rows`` arrive."""
+    landing.catch_up(rows, lambda batch, _: table.merge(keep_latest(batch, table.ids, table.version)))
 
 
 def keep_delivered_files(
-    landing: Landing, table: KeyedTable, declarations: Declarations, read: Callable[[DataFrame], DataFrame]
-) -> None:
+    landing: Landing, path: str, declarations: Declarations, read: Callable[[DataFrame], DataFrame]
+) -> ChangeTable:
     """Keep the lines of the best file so far for every site, dataset and key; ``read`` turns files into lines.
 
     The declared key moves to ``file_key``, and the table is partitioned by dataset and key together. Header lines
     are stored too, so that an empty file still displaces the one before it.
     """
+    table = ChangeTable(landing.spark, path, paths.SITE_PARTITION, paths.precedence())
 
     def merge(files: DataFrame, _: int) -> None:
-        lines = read(paths.resolve_files(files, declarations)).withColumnRenamed(KEY, "file_key")
-        keyed = lines.withColumn(KEY, F.concat_ws(".", "dataset_name", "file_key"))
-        upsert(table, keyed, ["site_id", "dataset_name", KEY], paths.precedence())
+        lines = read(paths.resolve_bodies(files, declarations, "copy")).withColumnRenamed(KEY, "file_key")
+        table.merge(lines.withColumn(KEY, F.concat_ws(".", "dataset_name", "file_key")))
 
-    landing.catch_up(landing.stream(), merge)
+    landed_as = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    landing.catch_up(landing.stream().withColumn("copy", landed_as), merge)
+    return table

@@ -5,55 +5,34 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.functions.keys import KEY
-from keyloom.sources.datasets import DocumentDataset
-from keyloom.sources.keyed_table import FEW_KEYS, KeyedTable
+from keyloom.operators.per_key import keyed
 from keyloom.sources.scratch import ScratchFolder
+from keyloom.streaming.memory import StreamMemory
 
 
 class RunningTotals:
     """Additive ``measures`` grouped ``by`` some columns, over rows that may have copies with the same ``ids``.
 
-    No watermark can bound how long an id has to be remembered, so the ids are not kept as streaming state on the
-    executors but in a stored ledger, once each. It is partitioned by the rows' ``partition_key``, such as their day,
-    and a batch searches only the partitions of its own rows.
-
-    A batch adds its gain to the totals before it. They are kept in two tables that take turns, and a note says which
-    is current, so neither a reader nor a repeated batch ever meets totals that are half written.
+    A batch adds its gain to the totals before it, and its new ids to a ledger.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, ids: Sequence[str], by: Sequence[str], measures: Mapping[str, Column]
     ):
         self.spark, self.path, self._ids, self._by, self._measures = spark, path, list(ids), list(by), measures
-        self._ledger = KeyedTable(spark, f"{path}/ledger")
-        self._counted = DocumentDataset(spark, f"{path}/counted")
+        self._memory = StreamMemory(spark, path, ids)
 
     def load(self) -> DataFrame:
         """The totals so far."""
-        last = self._counted.load()
-        return self.spark.read.schema(last["columns"]).parquet(f"{self.path}/totals/{last['turn']}")
+        return self._memory.state()
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Count the rows of a batch that no earlier batch had. Adding the last batch again changes nothing."""
-        last = self._counted.load() if self._counted.exists() else None
-        if last and batch_id <= last["batch_id"]:
+        if self._memory.has_had(batch_id):
             return
-        turn = 1 - last["turn"] if last else 0
         with ScratchFolder(self.spark, "totals") as scratch:
-            rows, seen = scratch.keep(batch.distinct(), keys=F.collect_set(KEY))
-            if last:
-                rows = rows.join(scratch.keep(self._repeats(rows, seen["keys"], batch_id))[0], self._ids, "left_anti")
-            totals = rows.groupBy(self._by).agg(*(measure.alias(name) for name, measure in self._measures.items()))
-            if last:
-                sums = (F.sum(name).alias(name) for name in self._measures)
-                totals = totals.unionByName(self.load()).groupBy(self._by).agg(*sums)
-            totals.write.mode("overwrite").parquet(f"{self.path}/totals/{turn}")
-            entries = rows.select(KEY, *self._ids, F.lit(batch_id).cast("bigint").alias("batch_id"))
-            self._ledger.append(entries, batch_id, rebalance=len(seen["keys"]) > FEW_KEYS)
-        self._counted.save({"batch_id": batch_id, "turn": turn, "columns": totals.schema.toDDL()})
-
-    def _repeats(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-        """The ids of a batch that are in the ledger, which is not shuffled while the batch can be broadcast."""
-        earlier = self._ledger.read(keys).where(F.col("batch_id") < batch_id)
-        return earlier.select(self._ids).join(rows, self._ids, "left_semi")
+            rows = self._memory.unsettled(scratch.keep(batch.distinct())[0], scratch)
+            gains = rows.groupBy(self._by).agg(*(measure.alias(name) for name, measure in self._measures.items()))
+            sums = (F.sum(name).alias(name) for name in self._measures)
+            totals = self._memory.with_state(gains).groupBy(self._by).agg(*sums)
+            self._memory.advance(batch_id, keyed(rows.select(self._ids), F.lit("counted")), totals)

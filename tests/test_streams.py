@@ -1,12 +1,14 @@
 """Streaming jobs across stops, replays and launches that find nothing new."""
 
 import os
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from keyloom.jobs import streams, streams_sql
 from keyloom.streaming.landing import Landing
+from tests.awkward_tables import write_table
 from tests.helpers import assert_same_rows, connect, data_files, rows_of
 
 STATEMENTS = {
@@ -16,6 +18,7 @@ STATEMENTS = {
     streams.stream_routed_totals: streams_sql.DAILY_ZONE_TOTALS,
     streams.stream_failure_alerts: streams_sql.FAILURE_ALERTS,
     streams.stream_gate_release: streams_sql.GATE_RELEASES,
+    streams.stream_overdue_gates: streams_sql.OVERDUE_GATES,
 }
 
 
@@ -69,3 +72,33 @@ def test_a_gate_is_not_released_before_its_last_key(workspace, tmp_path):
     assert streams.watch_gates(workspace, landing).read().count() == 0
     signals.where("downstream_key = 'outer'").write.parquet(f"{landing}/second")
     assert rows_of(streams.watch_gates(workspace, landing).read(), "run_id", "key_count") == [(1, 3)]
+
+
+def test_a_file_that_lands_twice_in_one_batch_gives_its_lines_once(workspace, tmp_path):
+    file = (1, 7, "daily_flights", "raw/daily/d1.csv", None, "flight_code\nF1")
+    write_table(tmp_path / "landing", "landed_files", [file, file])
+    assert rows_of(streams.load_arrivals(workspace, str(tmp_path / "landing")).read(), "line_no") == [(1,), (2,)]
+
+
+def test_an_overdue_gate_is_reported_once_as_soon_as_the_log_passes_its_deadline(workspace, tmp_path):
+    start, tick = datetime(1969, 12, 31, 23, 50), timedelta(microseconds=1)
+    deadline = start + timedelta(minutes=30)
+
+    def begins(run_id, time):
+        return {"run_id": run_id, "event_type": "step_start", "step_name": "summarise_zone", "logged_at": time}
+
+    def signals(run_id, time, *keys):
+        signal = {"run_id": run_id, "event_type": "materialized", "dataset_name": "zones_ready", "logged_at": time}
+        return [signal | {"downstream_key": key} for key in keys]
+
+    def launch(name, *events):
+        write_table(tmp_path / "landing" / name, "run_events", list(events))
+        return rows_of(streams.watch_deadlines(workspace, str(tmp_path / "landing"), wait_minutes=30).load())
+
+    assert launch("early", *signals(1, start - tick, "inner"), *signals(3, start, "inner")) == []
+    assert launch("begun", begins(1, start), begins(2, start), *signals(2, deadline, "inner", "outer")) == []
+    assert launch("just in time", *signals(2, deadline, ""), *signals(1, deadline, "inner", "stray")) == []
+    reports = [(1, "zones_ready", start, 1, ["", "outer"])]
+    assert launch("another run", {"run_id": 9, "event_type": "run_start", "logged_at": deadline + tick}) == reports
+    late = [begins(1, deadline + tick), begins(2, deadline + tick), *signals(1, start + timedelta(days=1), "", "outer")]
+    assert launch("late", *late) == reports

@@ -65,6 +65,11 @@ def landed_before(text: str) -> Column:
     return F.col("landed_at") < moment(text)
 
 
+def landed_in(since: str | None, until: str | None) -> Column:
+    """Whether a row arrived at ``since`` or later, and before ``until``. An end that is not given is open."""
+    return (~landed_before(since) if since else F.lit(True)) & (landed_before(until) if until else F.lit(True))
+
+
 def count_and_fares() -> list[Column]:
     """The aggregates ``row_count`` and ``fare_total``."""
     return [F.count("*").alias("row_count"), total("fare_cents").alias("fare_total")]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keyloom.jobs import reviews
 from keyloom.jobs.training import MODEL_OPTIONS
-from keyloom.monitoring import assets, gates, lineage, run_configs, runs, steps
+from keyloom.monitoring import assets, gates, lineage, parallelism, run_configs, runs, steps
 from keyloom.monitoring.events import with_success
 from keyloom.operators.per_key import count_per_key
 from keyloom.workspace import Inputs
@@ -51,6 +51,12 @@ def step_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.duration_quantiles(Inputs(spark, data_dir).table("run_events"))
 
 
+def run_parallelism(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many steps each run had going at once and how long its critical path is: where more workers would help."""
+    inputs = Inputs(spark, data_dir)
+    return parallelism.parallelism(inputs.table("run_events"), inputs.declarations.steps)
+
+
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status, duration and task outcomes of every run, also of those that stopped or never started."""
     inputs = Inputs(spark, data_dir)

@@ -265,3 +265,34 @@ WHERE string_split(dataset_name, '.')[-1] = 'regressor'
 WINDOW model AS (PARTITION BY r.site_id, env, dataset_name)
 QUALIFY row_number() OVER (model ORDER BY event_at DESC, run_id DESC) = 1
 """
+
+RUN_PARALLELISM = """
+WITH RECURSIVE attempts AS (
+    SELECT run_id, step_name, upstream_key,
+           min(epoch_us(event_at)) FILTER (event_type = 'step_start') AS began,
+           min(epoch_us(event_at)) FILTER (event_type IN ('step_success', 'step_failure')) AS ended
+    FROM run_events WHERE step_name IS NOT NULL
+    GROUP BY run_id, step_name, upstream_key, attempt HAVING ended >= began),
+instants AS (
+    SELECT run_id, instant, lead(instant) OVER (PARTITION BY run_id ORDER BY instant) - instant AS lasts,
+           (SELECT count(*) FROM attempts a WHERE a.run_id = i.run_id AND began <= instant AND instant < ended) AS running
+    FROM (SELECT DISTINCT run_id, unnest([began, ended]) AS instant FROM attempts) i),
+weights AS (
+    SELECT run_id, step_name, sum(length) AS work, max(length) AS weight, count(*) OVER (PARTITION BY run_id) AS steps
+    FROM (SELECT run_id, step_name, sum(ended - began) AS length FROM attempts GROUP BY 1, 2, upstream_key)
+    GROUP BY 1, 2),
+precedes AS (
+    SELECT a.step_name AS earlier, b.step_name FROM flow_steps a
+    JOIN flow_steps b ON a.step_name <> b.step_name AND list_has_any(a.outputs, b.inputs)),
+chains AS (
+    SELECT run_id, step_name AS earlier, weight AS length, 1 AS links, false AS repeats FROM weights
+    UNION
+    SELECT run_id, step_name, length + weight, links + 1, links = steps
+    FROM chains JOIN precedes USING (earlier) JOIN weights USING (run_id, step_name) WHERE NOT repeats)
+SELECT run_id, work_us, busy_us, peak_attempts, critical_us
+FROM (SELECT run_id, sum(work)::BIGINT AS work_us FROM weights GROUP BY 1)
+JOIN (SELECT run_id, coalesce(sum(lasts) FILTER (running > 0), 0)::BIGINT AS busy_us, max(running) AS peak_attempts
+      FROM instants GROUP BY 1) USING (run_id)
+JOIN (SELECT run_id, if(bool_or(repeats), NULL, max(length))::BIGINT AS critical_us FROM chains GROUP BY 1)
+USING (run_id)
+"""

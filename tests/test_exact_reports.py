@@ -7,6 +7,8 @@ from keyloom.jobs import (
     audits_sql,
     company_files,
     company_files_sql,
+    correlations,
+    correlations_sql,
     flat_folders,
     flat_folders_sql,
     flight_files,
@@ -23,6 +25,8 @@ from keyloom.jobs import (
     publishing_sql,
     quality,
     quality_sql,
+    releases,
+    releases_sql,
     routing,
     routing_sql,
     run_reports,
@@ -31,6 +35,8 @@ from keyloom.jobs import (
     step_shapes_sql,
     streams,
     streams_sql,
+    upkeep,
+    upkeep_sql,
 )
 from tests.helpers import assert_same_rows, connect
 
@@ -116,6 +122,13 @@ STATEMENTS = {
     streams.stream_routed_totals: streams_sql.DAILY_ZONE_TOTALS,
     streams.stream_failure_alerts: streams_sql.FAILURE_ALERTS,
     streams.stream_gate_release: streams_sql.GATE_RELEASES,
+    streams.stream_overdue_gates: streams_sql.OVERDUE_GATES,
+    run_reports.run_parallelism: run_reports_sql.RUN_PARALLELISM,
+    correlations.in_memory_step_job: correlations_sql.MARKET_CORRELATIONS,
+    releases.versioned_publish_job: releases_sql.LOADED_VERSIONS,
+    releases.evolving_schema_job: releases_sql.GATHERED_MONTHS,
+    releases.drift_check_job: releases_sql.DRIFT_VERDICTS,
+    upkeep.stored_join_job: upkeep_sql.EARNINGS_PER_LAUNCH,
 }
 # Saving no rows at all is refused, which the tests of those jobs check.
 CASES = [
@@ -147,3 +160,32 @@ def test_materialization_log_equals_its_statement_but_for_the_times(result_of, f
 def test_model_provenance_equals_its_statement(result_of, folders, report, tables):
     expected = connect(folders[tables]).sql(run_reports_sql.CURRENT_MODELS).to_arrow_table()
     assert_same_rows(result_of(report, tables), expected)
+
+
+def checked_rows(result, statement, data_dir):
+    """The rows of a result whose other columns equal a statement's."""
+    expected = connect(data_dir).sql(statement).to_arrow_table()
+    assert_same_rows(result.select(expected.column_names), expected)
+    return result.to_pylist()
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("report", [upkeep.change_compaction_job])
+def test_compacting_keeps_the_rows_and_leaves_a_file_per_market(result_of, folders, report, tables):
+    for row in checked_rows(result_of(report, tables), upkeep_sql.MARKETS_AROUND_COMPACTION, folders[tables]):
+        assert min(row["rows_after"], 1) == row["files_after"] <= row["files_before"] <= row["rows_added"]
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("report", [upkeep.targeted_erasure_job])
+def test_an_erasure_leaves_the_other_rows_and_touches_few_files(result_of, folders, report, tables):
+    for row in checked_rows(result_of(report, tables), upkeep_sql.MARKETS_AFTER_ERASURE, folders[tables]):
+        assert min(row["rows_erased"], 1) == row["files_rewritten"] <= row["files_opened"] <= row["files_before"]
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("report", [releases.content_refresh_job])
+def test_a_reload_changes_the_versions_of_exactly_the_partitions_that_it_changes(result_of, folders, report, tables):
+    for row in checked_rows(result_of(report, tables), releases_sql.RELOAD_EFFECTS, folders[tables]):
+        assert row["old_version"] and row["new_version"]
+        assert (row["old_version"] == row["new_version"]) == (row["rows_added"] + row["rows_removed"] == 0)

@@ -9,6 +9,8 @@ from keyloom.llm.decontamination import Benchmark
 from keyloom.llm.token_ids import Vocabulary
 from keyloom.llm.toxicity import ToxicityModel, train_toxicity_model
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+
 
 def is_held_out() -> Column:
     """True for the fifth of the documents whose labels no model may learn from."""
@@ -17,7 +19,7 @@ def is_held_out() -> Column:
 
 def training_vocabulary() -> Vocabulary:
     """The tokenizer that training sequences are made with, from the folder that TOKENIZER_DIR names."""
-    return Vocabulary.load("word_bpe_49k.json", end_id=2, by_word=True)
+    return Vocabulary.load(TOKENIZER_FILE, end_id=2, by_word=True)
 
 
 @dataclass(frozen=True)

@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from keyloom.llm import personal_patterns, secret_scan
 from keyloom.llm.columns import bytes_of
-from keyloom.llm.corpus import Corpus, is_held_out, training_vocabulary
+from keyloom.llm.corpus import TOKENIZER_FILE, Corpus, is_held_out, training_vocabulary
 from keyloom.llm.decontamination import find_leaks
 from keyloom.llm.html_text import extract_text
 from keyloom.llm.packing import pack_documents
 from keyloom.llm.personal_data import find_personal_data, train_personal_data_model
 from keyloom.llm.repeats import remove_repeats
+from keyloom.llm.search import search
 from keyloom.llm.sharding import Ring, assign_shards
 from keyloom.llm.simhash import group_near_duplicates
+from keyloom.llm.token_counts import TokenCounter, count_tokens
 from keyloom.llm.toxicity import score_toxicity
 
 SHARDS = 24
+TOKEN_LIMIT = 2048
 
 
 def _span_summary(spans: Column, matched: Column, kinds: Sequence[str]) -> list[Column]:
@@ -115,3 +118,19 @@ def secret_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     matched = F.filter(spans, lambda span: span.kind.isin(*secret_scan.PATTERN_KINDS))
     summary = _span_summary(spans, matched, secret_scan.PATTERN_KINDS)
     return secret_scan.find_secrets(docs, model).select("doc_id", *summary)
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 50 documents that match its words best, with their ``rank`` and BM25 ``score``."""
+    corpus = Corpus(spark, data_dir)
+    return search(corpus.table("documents"), corpus.table("benchmark"))
+
+
+def document_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it is ``over_limit`` for a context of 2048 tokens."""
+    return count_tokens(Corpus(spark, data_dir).table("documents"), TokenCounter.load(TOKENIZER_FILE)).select(
+        "doc_id",
+        F.length(bytes_of("text")).cast("bigint").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+    )

@@ -5,14 +5,26 @@ import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from math import inf
 
-# No cell widens its column beyond this, so that one long cell does not pad every row of its table.
-WIDEST_COLUMN = 80
-WIDEST_PADDING = 1000
 _COLUMN_GAP = 2
 _WHITE_SPACE = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 
 
+@dataclass(frozen=True)
+class Padding:
+    """Bounds on the blanks that a layout adds, so that one long cell or absurd nesting cannot blow a page up.
+
+    No cell widens its ``column`` further, and no ``run`` of blanks is longer. Neither ever drops or joins any text.
+    """
+
+    column: float = 80
+    run: float = 1000
+
+
+UNBOUNDED = Padding(inf, inf)
+
+
 def width_of(text: str) -> int:
     """The columns that a text takes in a fixed-width font."""
     if text.isascii():
@@ -23,10 +35,12 @@ def width_of(text: str) -> int:
 class Canvas:
     """Takes running text and the edges of blocks, and makes lines of them. Margins that meet collapse to the widest."""
 
-    def __init__(self) -> None:
+    def __init__(self, padding: Padding) -> None:
+        self._padding = padding
         self._lines: list[str] = []
         self._parts: list[str] = []
-        self._indents: list[str] = []
+        self._indents = [0]
+        self._unshown_markers: list[str] = []
         self._blank_lines = 0
 
     def write(self, text: str) -> None:
@@ -57,12 +71,13 @@ class Canvas:
 
     def indent(self, marker: str) -> None:
         """Put ``marker`` before the next line, and as many blanks before later ones, until ``dedent``."""
-        self._indents.append(marker)
+        self._indents.append(self._indents[-1] + len(marker))
+        self._unshown_markers.append(marker)
 
     def dedent(self) -> None:
         """End the line and the latest indent."""
         self._flush()
-        self._indents.pop()
+        del self._indents[-1], self._unshown_markers[-1:]
 
     def finish(self) -> list[str]:
         """All lines, with no empty ones at either end."""
@@ -73,8 +88,10 @@ class Canvas:
         line = "".join(self._parts).rstrip().replace("\N{NO-BREAK SPACE}", " ")
         self._parts.clear()
         if line:
-            self._lines += [""] * (self._blank_lines if self._lines else 0) + ["".join(self._indents) + line]
-            self._indents, self._blank_lines = [" " * len(marker) for marker in self._indents], 0
+            blanks = " " * min(self._indents[-len(self._unshown_markers) - 1], self._padding.run)
+            self._lines += [""] * (self._blank_lines if self._lines else 0)
+            self._lines.append("".join([blanks, *self._unshown_markers, line]))
+            self._unshown_markers, self._blank_lines = [], 0
         return bool(line)
 
 
@@ -88,30 +105,31 @@ class Cell:
     align: str = "left"
 
 
-def _first_columns(rows: Sequence[Sequence[Cell]]) -> list[list[int]]:
+def _first_columns(rows: Sequence[Sequence[Cell]], most: float) -> list[list[int]]:
     """Where each cell begins, after the cells to its left and those that reach down from above."""
     reaching_down: dict[int, tuple[int, int]] = {}
     placed = []
     for number, row in enumerate(rows):
         column, firsts = 0, []
         for cell in row:
-            while column < WIDEST_PADDING and reaching_down.get(column, (0, 0))[0] > number:
+            while column < most and reaching_down.get(column, (0, 0))[0] > number:
                 column += reaching_down[column][1]
             firsts.append(column)
             reaching_down[column] = number + cell.rows, cell.columns
-            column += cell.columns if column < WIDEST_PADDING else 1
+            column += cell.columns if column < most else 1
         placed.append(firsts)
     return placed
 
 
-def table_lines(rows: Sequence[Sequence[Cell]]) -> list[str]:
+def table_lines(rows: Sequence[Sequence[Cell]], widest: Padding) -> list[str]:
     """A table with its columns lined up. A line that is too wide is not cut, but pushes on the rest of its row."""
-    placed = [list(zip(firsts, row, strict=True)) for firsts, row in zip(_first_columns(rows), rows, strict=True)]
+    starts = _first_columns(rows, widest.run)
+    placed = [list(zip(firsts, row, strict=True)) for firsts, row in zip(starts, rows, strict=True)]
     cells = sorted((entry for row in placed for entry in row), key=lambda entry: entry[1].columns)
     widths = [0] * max((first + cell.columns for first, cell in cells), default=0)
     for first, cell in cells:
         if cell.lines:
-            needed = min(max(map(width_of, cell.lines)), WIDEST_COLUMN) + _COLUMN_GAP
+            needed = min(max(map(width_of, cell.lines)), widest.column) + _COLUMN_GAP
             widths[first + cell.columns - 1] += max(needed - sum(widths[first : first + cell.columns]), 0)
     edges, lines = [0, *accumulate(widths)], []
     for row in placed:
@@ -121,7 +139,7 @@ def table_lines(rows: Sequence[Sequence[Cell]]) -> list[str]:
             for number, line in enumerate(cell.lines):
                 spare = max(edges[first + cell.columns] - edges[first] - _COLUMN_GAP - width_of(line), 0)
                 start = edges[first] + {"right": spare, "center": spare // 2}.get(cell.align, 0)
-                padding = min(max(start - reached[number], _COLUMN_GAP if parts[number] else 0), WIDEST_PADDING)
+                padding = min(max(start - reached[number], _COLUMN_GAP if parts[number] else 0), widest.run)
                 parts[number].append(" " * padding + line)
                 reached[number] += padding + width_of(line)
         lines += ["".join(line).rstrip() for line in parts]

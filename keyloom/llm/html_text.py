@@ -3,6 +3,7 @@
 import re
 import string
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from keyloom.llm.batches import per_text
 from keyloom.llm.columns import text_of, unused_name
-from keyloom.llm.html_layout import Canvas, Cell, table_lines
-from keyloom.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, MAX_DEPTH, ROW_GROUPS, Element, Page
+from keyloom.llm.html_layout import Canvas, Cell, Padding, table_lines
+from keyloom.llm.html_style import Cascade
+from keyloom.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, Page
 
 # What a browser's own style sheet says: elements that show nothing, blocks, margins, indents and verbatim text.
 _UNSEEN = frozenset(
@@ -25,9 +27,6 @@ _VERBATIM = frozenset("listing pre textarea xmp".split())
 _BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-row".split())
 _ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
 
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([\w-]+)", re.IGNORECASE)
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_CSS_BRACE = re.compile(r"([{}])")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
@@ -37,26 +36,10 @@ class _Inherited(NamedTuple):
     visible: bool = True
     verbatim: bool = False
     in_item: bool = False
-    depth: int = 0
 
 
-def _declarations(text: str) -> dict[str, str]:
-    return {name.lower(): value.lower() for name, value in _DECLARATION.findall(text)}
-
-
-def _style_rules(sheets: list[str]) -> dict[str, dict[str, str]]:
-    """The declarations for each selector. Rules within ``@media`` depend on the device, and are ignored."""
-    rules: dict[str, dict[str, str]] = {}
-    for sheet in filter(_DECLARATION.search, sheets):
-        parts, depth, selectors = _CSS_BRACE.split(_CSS_COMMENT.sub("", sheet)), 0, ""
-        for text, brace in zip(parts[::2], parts[1::2], strict=False):
-            if brace == "{" and depth == 0:
-                selectors = text.rpartition(";")[2]
-            elif brace == "}" and depth == 1 and (declared := _declarations(text)):
-                for selector in selectors.split(","):
-                    rules.setdefault(selector.strip(), {}).update(declared)
-            depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-    return rules
+# Drawing an element yields the drawings of its parts, each of which is finished before it goes on.
+Drawing = Iterator["Drawing"]
 
 
 def _number(element: Element, name: str, default: int) -> int:
@@ -78,85 +61,69 @@ def _numeral(number: int, kind: str) -> str:
     return numeral.upper() if kind.isupper() else numeral
 
 
-def _plain_texts(element: Element) -> Iterator[str]:
-    """The texts below an element, without recursion, for trees that misnested tags have made too deep to lay out."""
-    waiting: list[Element | str] = [element]
-    while waiting:
-        if isinstance(node := waiting.pop(), str):
-            yield node
-        elif node.tag not in _UNSEEN:
-            waiting += [" ", *reversed(node.children), " "] if node.tag in _BLOCKS else reversed(node.children)
+def _shown_children(element: Element) -> list[Element | str]:
+    """All of them, except that closed details show only their summary."""
+    if element.tag != "details" or "open" in element.attributes:
+        return element.children
+    return [child for child in element.children if not isinstance(child, str) and child.tag == "summary"][:1]
 
 
 class _Renderer:
-    def __init__(self, page: Page):
-        self._rules = _style_rules(page.style_sheets)
+    def __init__(self, page: Page, padding: Padding):
+        self._cascade, self._padding = Cascade(page.style_sheets), padding
         self._list, self._next_number = page.body, 1
 
-    def _style(self, element: Element) -> dict[str, str]:
-        """The declarations that apply by tag, class, id and ``style`` attribute, each overriding those before."""
-        tag, attributes = element.tag, element.attributes
-        if tag in _UNSEEN or "hidden" in attributes or tag == "dialog" and "open" not in attributes:
-            return {"display": "none"}
-        style = {}
-        if self._rules:
-            names = [*(f".{name}" for name in attributes.get("class", "").split()), f"#{attributes.get('id', '')}"]
-            for selector in (tag, *(prefix + name for name in names for prefix in ("", tag))):
-                style |= self._rules.get(selector, {})
-        return style | _declarations(attributes["style"]) if "style" in attributes else style
-
     def _enter(self, element: Element, outer: _Inherited) -> tuple[dict[str, str], _Inherited | None]:
         """An element's style, and what its children inherit; nothing if it is not displayed."""
-        style = self._style(element)
-        if style.get("display") == "none":
+        tag, attributes, style = element.tag, element.attributes, self._cascade.style_of(element)
+        is_closed = "hidden" in attributes or tag == "dialog" and "open" not in attributes
+        if tag in _UNSEEN or style.get("display", "none" if is_closed else "") == "none":
             return style, None
         visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), outer.visible)
-        verbatim = outer.verbatim or element.tag in _VERBATIM
+        verbatim = outer.verbatim or tag in _VERBATIM
         if "white-space" in style:
             verbatim = style["white-space"].startswith(("pre", "break"))
-        return style, _Inherited(visible, verbatim, outer.in_item or element.tag == "li", outer.depth + 1)
+        return style, _Inherited(visible, verbatim, outer.in_item or tag == "li")
 
-    def draw_all(self, nodes: list[Element | str], canvas: Canvas, inherited: _Inherited) -> None:
+    def draw_all(self, nodes: list[Element | str], canvas: Canvas, inherited: _Inherited) -> Drawing:
         for node in nodes:
             if not isinstance(node, str):
-                self._draw(node, canvas, inherited)
+                yield self._draw(node, canvas, inherited)
             elif inherited.visible:
                 (canvas.write_verbatim if inherited.verbatim else canvas.write)(node)
 
-    def _draw(self, element: Element, canvas: Canvas, outer: _Inherited) -> None:
+    def _draw(self, element: Element, canvas: Canvas, outer: _Inherited) -> Drawing:
         style, inner = self._enter(element, outer)
-        tag = element.tag
+        tag, children = element.tag, _shown_children(element)
         if inner is None:
             return
         if tag == "br":
             canvas.break_line()
-        elif inner.depth > MAX_DEPTH + 1:
-            self.draw_all(list(_plain_texts(element)), canvas, inner)
         elif tag != "table" and style.get("display", "block" if tag in _BLOCKS else "") not in _BLOCK_DISPLAYS:
             # Boxes that share a line would otherwise run together.
             apart = [" "] if tag in _BLOCKS or tag == "button" or style.get("display", "inline") != "inline" else []
-            self.draw_all(apart + element.children + apart, canvas, inner)
+            yield from self.draw_all(apart + children + apart, canvas, inner)
         else:
             margin = int(tag in _SPACED and not (tag in LISTS and outer.in_item))
             canvas.margin(margin)
             canvas.indent(self._marker(element) if tag == "li" else _INDENTS.get(tag, ""))
             if tag == "table":
-                rows = self._rows(element, canvas, inner)
+                yield self._draw_rows(element, canvas, inner, rows := [])
                 canvas.margin(0)
-                canvas.write_verbatim("\n".join(table_lines(rows)))
+                canvas.write_verbatim("\n".join(table_lines(rows, self._padding)))
             elif tag in LISTS:
-                self._draw_list(element, canvas, inner)
+                yield self._draw_list(element, canvas, inner)
             else:
-                self.draw_all(element.children, canvas, inner)
+                yield from self.draw_all(children, canvas, inner)
             canvas.dedent()
             canvas.margin(margin)
 
-    def _draw_list(self, element: Element, canvas: Canvas, inherited: _Inherited) -> None:
+    def _draw_list(self, element: Element, canvas: Canvas, inherited: _Inherited) -> Drawing:
         around = self._list, self._next_number
         items = sum(not isinstance(child, str) and child.tag == "li" for child in element.children)
         first = items if "reversed" in element.attributes else 1
         self._list, self._next_number = element, _number(element, "start", first)
-        self.draw_all(element.children, canvas, inherited)
+        yield from self.draw_all(element.children, canvas, inherited)
         self._list, self._next_number = around
 
     def _marker(self, item: Element) -> str:
@@ -166,39 +133,47 @@ class _Renderer:
         self._next_number = number + (-1 if "reversed" in self._list.attributes else 1)
         return f"{_numeral(number, self._list.attributes.get('type', '1'))}. "
 
-    def _rows(self, part: Element, canvas: Canvas, inherited: _Inherited) -> list[list[Cell]]:
-        """The rows of a table or of a part of it. Captions and stray content are drawn before them."""
-        rows, cells = [], []
+    def _draw_rows(self, part: Element, canvas: Canvas, inherited: _Inherited, rows: list[list[Cell]]) -> Drawing:
+        """Add to the ``rows`` those of a table or of a part of it. Captions and stray content are drawn before them."""
+        cells = []
         for node in sorted(part.children, key=lambda node: not isinstance(node, str) and node.tag == "tfoot"):
             if isinstance(node, str) or node.tag not in CELLS | ROW_GROUPS | {"tr"}:
-                self.draw_all([node], canvas, inherited)
+                yield from self.draw_all([node], canvas, inherited)
                 continue
             style, inner = self._enter(node, inherited)
             if inner and node.tag in CELLS:
-                self.draw_all(node.children, content := Canvas(), inner)
+                yield from self.draw_all(node.children, content := Canvas(self._padding), inner)
                 columns, height = min(max(_number(node, "colspan", 1), 1), 1000), max(_number(node, "rowspan", 1), 1)
                 align = style.get("text-align", node.attributes.get("align", "left").lower())
                 cells.append(Cell(content.finish(), columns, height, align))
             elif inner:
-                rows += self._rows(node, canvas, inner)
-        return [*rows, cells] if cells or part.tag == "tr" else rows
-
-
-def render_page(html: str) -> tuple[str | None, str]:
-    """The title of a page, if it has one, and all the text that a reader would see."""
-    page, canvas = Page(html), Canvas()
-    _Renderer(page).draw_all(page.body.children, canvas, _Inherited())
+                yield self._draw_rows(node, canvas, inner, rows)
+        if cells or part.tag == "tr":
+            rows.append(cells)
+
+
+def render_page(html: str, padding: Padding = Padding()) -> tuple[str | None, str]:
+    """The title of a page, if it has one, and all the text that a reader would see, at whatever depth."""
+    page, canvas = Page(html), Canvas(padding)
+    unfinished = [_Renderer(page, padding).draw_all(page.body.children, canvas, _Inherited())]
+    while unfinished:
+        if (part := next(unfinished[-1], None)) is None:
+            unfinished.pop()
+        else:
+            unfinished.append(part)
     return page.title, "\n".join(canvas.finish())
 
 
-def extract_text(pages: DataFrame, *, html_column: str = "html") -> DataFrame:
-    """Add each page's ``title`` and visible ``text``. No row is shuffled, and no markup is too broken.
+def extract_text(pages: DataFrame, padding: Padding = Padding(), *, html_column: str = "html") -> DataFrame:
+    """Add each page's ``title`` and visible ``text``. No row is shuffled, and no markup is too broken or too long.
 
     Nothing is judged to be boilerplate: menus and footers stay. What goes is what a browser would not show: scripts,
-    templates, comments, and elements hidden by an attribute, by their own style, or by a rule of the page's style
-    sheets for their tag, class or id. A null or empty page has an empty text, and a page without a title a null one.
+    templates, comments, closed details, and elements hidden by an attribute, by their own style, or by a rule of the
+    page's style sheets for their tag, classes or id. A null or empty page has an empty text, and a page without a title
+    a null one. With ``html_layout.UNBOUNDED`` as the ``padding``, cells of any width line up.
     """
     rendered, returns = unused_name("rendered"), "struct<title: string, text: string>"
-    column = per_text(pages.sparkSession, text_of(html_column), lambda batch: [*map(render_page, batch)], returns)
+    render = partial(render_page, padding=padding)
+    column = per_text(pages.sparkSession, text_of(html_column), lambda batch: [*map(render, batch)], returns)
     parts = {name: F.col(rendered)[name] for name in ("title", "text")}
     return pages.withColumn(rendered, column).withColumns(parts).drop(rendered)

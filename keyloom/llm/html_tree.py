@@ -1,12 +1,10 @@
 """Build the tree of an HTML page as a browser would, supplying the tags that authors may leave out."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
-MAX_DEPTH = 150
-
 # Groups of elements, as the HTML standard defines them.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -60,8 +58,16 @@ def _decoded(text: str) -> str:
     return unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
-def _tokens(html: str) -> Iterator[str | tuple[bool, str, str]]:
-    """Texts, and for each tag whether it is an end tag, its name and the rest of it. Comments are left out."""
+def _closes_itself(rest: str) -> bool:
+    """Whether a tag ends in a slash that is no part of an unquoted value."""
+    return rest.endswith("/") and all(attribute.end() < len(rest) for attribute in _ATTRIBUTE.finditer(rest))
+
+
+def _tokens(html: str, is_open: Callable[[str], bool]) -> Iterator[str | tuple[bool, str, str]]:
+    """Texts, and for each tag whether it is an end tag, its name and the rest of it. Comments are left out.
+
+    ``is_open`` tells whether the last start tag has left its element open.
+    """
     position = 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
@@ -70,7 +76,7 @@ def _tokens(html: str) -> Iterator[str | tuple[bool, str, str]]:
         if markup[2]:
             tag = markup[2].lower()
             yield bool(markup[1]), tag, markup[3]
-            if tag in _RAW_TEXT and not markup[1] and not markup[3].endswith("/"):
+            if tag in _RAW_TEXT and not markup[1] and is_open(tag):
                 start, position = position, _RAW_TEXT_ENDS[tag].search(html, position).start()
                 yield _decoded(html[start:position]) if tag in ("textarea", "title") else html[start:position]
     yield _decoded(html[position:])
@@ -79,13 +85,14 @@ def _tokens(html: str) -> Iterator[str | tuple[bool, str, str]]:
 class Page:
     """A parsed page: its ``body``, its ``title`` and the text of its ``style_sheets``. Any text can be parsed.
 
-    Elements that would lie deeper than ``MAX_DEPTH`` become siblings instead, as in browsers, and keep all their text.
+    Elements may lie at any depth. The depths of the open ones are kept by tag, so that none is ever searched for.
     """
 
     def __init__(self, html: str):
         self.body, self.title, self.style_sheets = Element("body"), None, []
-        self._open = [self.body]
-        for token in _tokens(html.removeprefix("\N{BOM}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")):
+        self._open, self._depths = [self.body], {}
+        html = html.removeprefix("\N{BOM}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+        for token in _tokens(html, lambda tag: self._open[-1].tag == tag):
             if isinstance(token, str):
                 self._add_text(token)
             elif token[1] not in ("html", "head", "body"):
@@ -93,9 +100,10 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         parent = self._open[-1]
-        if parent.tag == "style" and parent.attributes.get("media") != "print":
+        is_inert = "template" in self._depths
+        if parent.tag == "style" and not is_inert and parent.attributes.get("media") != "print":
             self.style_sheets.append(text)
-        elif parent.tag == "title" and self.title is None and not self._in_drawing():
+        elif parent.tag == "title" and self.title is None and not is_inert and not self._in_drawing():
             self.title = " ".join(text.split())
         elif parent.tag in ("pre", "listing", "textarea") and not parent.children:
             text = text.removeprefix("\n")
@@ -108,18 +116,18 @@ class Page:
         if tag in BLOCKS:
             self._close(("p",), _SCOPE)
         if tag in HEADINGS and self._open[-1].tag in HEADINGS:
-            self._open.pop()
+            self._pop()
         if tag in _TABLE_PARTS:
-            if not any(element.tag == "table" for element in self._open):
+            if "table" not in self._depths:
                 return
             while self._open[-1].tag not in _TABLE_PARTS | _TABLE_SCOPE:
-                self._open.pop()
+                self._pop()
             if tag in CELLS and self._open[-1].tag != "tr":
                 self._push(Element("tr"))
         attributes = {name.lower(): _decoded(a or b or c) for name, a, b, c in reversed(_ATTRIBUTE.findall(rest))}
         self._push(Element(tag, attributes))
-        if tag in _VOID or rest.endswith("/") and (tag in _RAW_TEXT or self._in_drawing()):
-            self._open.pop()
+        if tag in _VOID or _closes_itself(rest) and self._in_drawing():
+            self._pop()
 
     def _end(self, tag: str, rest: str) -> None:
         if tag == "br":
@@ -138,31 +146,41 @@ class Page:
         if not (depth := self._depth_of((tag,), _SCOPE)):
             return
         inline, inner = self._open[depth], self._open[depth:]
-        del self._open[depth:]
+        self._pop_to(depth)
         blocks = [parent.children.pop() for parent, child in zip(inner, inner[1:], strict=False) if child.tag in BLOCKS]
         for block in blocks:
-            if inline.attributes:
+            if inline.attributes and block.children:
                 block.children = [Element(inline.tag, inline.attributes, block.children)]
             self._push(block)
 
     def _push(self, element: Element) -> None:
-        del self._open[MAX_DEPTH:]
         self._open[-1].children.append(element)
+        self._depths.setdefault(element.tag, []).append(len(self._open))
         self._open.append(element)
 
-    def _depth_of(self, tags: frozenset | set | tuple, limits: frozenset | tuple) -> int:
+    def _pop(self) -> None:
+        depths = self._depths[tag := self._open.pop().tag]
+        depths.pop()
+        if not depths:
+            del self._depths[tag]
+
+    def _pop_to(self, depth: int) -> None:
+        while len(self._open) > depth:
+            self._pop()
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        return max((self._depths[tag][-1] for tag in self._depths.keys() & tags), default=0)
+
+    def _depth_of(self, tags: Collection[str], limits: Collection[str]) -> int:
         """How deep the innermost open element with one of ``tags`` lies; 0 if one of ``limits`` comes first."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                return depth
-            if self._open[depth].tag in limits:
-                break
-        return 0
-
-    def _close(self, tags: frozenset | set | tuple, limits: frozenset | tuple) -> bool:
+        if self._open[-1].tag in tags:
+            return len(self._open) - 1
+        return depth if (depth := self._innermost(tags)) and depth >= self._innermost(limits) else 0
+
+    def _close(self, tags: Collection[str], limits: Collection[str]) -> bool:
         if depth := self._depth_of(tags, limits):
-            del self._open[depth:]
+            self._pop_to(depth)
         return depth > 0
 
     def _in_drawing(self) -> bool:
-        return self._depth_of(("svg", "math"), ()) > 0
+        return "svg" in self._depths or "math" in self._depths

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from keyloom.llm.html_layout import UNBOUNDED
 from keyloom.llm.html_text import extract_text, render_page
 from keyloom.llm.reports import page_texts
 from keyloom.sources.lookups import small_table
@@ -38,6 +39,12 @@ RENDERINGS = {
     "<b hidden><p>x</b>a</p>b": "a\n\nb",
     "<a title='>' href=\"a>b\">a</a><svg><title>x</title><path/><text>b</text></svg><p class=": "ab",
     "<head><meta charset=utf-8><title>x</title>a</body></html>b": "ab",
+    "<template><style>p{display:none}</style></template><p>a": "a",
+    "<style>.hide{display:none}.show{display:block}</style><p class='show hide'>a": "a",
+    "<style>p{display:none!important}#y{display:block}</style><p id=y style='display:block'>x</p>a": "a",
+    "<style>.x.y{display:none} .x .y{display:none}</style><p class=y>a<p class='y x'>x": "a",
+    "<script src=/js/>var x=1;</script><script src='b'/>x</script>a<svg><style/><text>b</text></svg>": "ab",
+    "<details><summary>a</summary>x<p>y</details><details open><summary>b</summary>c</details>": "a\nb\nc",
 }
 
 
@@ -63,6 +70,54 @@ def test_absurd_nesting_keeps_all_text(unit):
     assert render_page("<table>" + f"{unit}w " * 1500)[1].count("w") == 1500
 
 
+@pytest.mark.parametrize("depth", [3, 148, 149, 160, 50_000])
+@pytest.mark.parametrize("unit", ["<font>", "<div>"])
+def test_depth_changes_nothing(unit, depth):
+    content = "<span hidden>x</span><script>y</script><table><tr><td>a<td>b</table><ul><li>c</ul>"
+    assert render_page(unit * depth + content)[1] == "a  b\n\n* c"
+
+
+def random_page(chance):
+    """A page with hidden parts, and the words that a plain walk over its tree finds to be visible."""
+    ranks = {"*": 0, "div": 1, "span": 1, ".a": 2, ".b": 2, "div.a": 3, ".a.b": 4, "#c": 5, "attribute": 6}
+    choices = ["display:none", *["display:block", "visibility:hidden", "visibility:visible"] * 2]
+    rules = [(chance.choice(list(ranks)[:-1]), chance.choice(choices), chance.random() < 0.3) for _ in range(5)]
+    numbers, shown = iter(range(10**6)), []
+
+    def node(depth, displayed, visible):
+        if not depth or chance.random() < 0.3:
+            word = f"w{next(numbers)}"
+            shown.extend([word] * (displayed and visible))
+            return f" {word} "
+        tag = chance.choice(["div", "span"] * 3 + ["details", "template"])
+        classes, extra = chance.sample("ab", chance.randrange(3)), chance.choice(["", "", "open", "hidden", "id=c"])
+        inline = [("attribute", chance.choice(choices), chance.random() < 0.3)] * (chance.random() < 0.3)
+        own = {"*", "attribute", tag, "#c" * (extra == "id=c"), *(f".{name}" for name in classes)}
+        applying = [rule for rule in rules + inline if own.issuperset(re.findall(r"[.#]?[\w*]+", rule[0]))]
+        style = dict(rule[1].split(":") for rule in sorted(applying, key=lambda rule: (rule[2], ranks[rule[0]])))
+        displayed &= style.get("display", "none" * (extra == "hidden")) != "none"
+        displayed &= tag != "template" and (tag != "details" or extra == "open")
+        visible = style["visibility"] == "visible" if "visibility" in style else visible
+        attribute = "".join(declared + " !important" * important for _, declared, important in inline)
+        inner = "".join(node(depth - 1, displayed, visible) for _ in range(3))
+        return f"<{tag} class='{' '.join(classes)}' style='{attribute}' {extra}>{inner}</{tag}>"
+
+    sheet = "".join(f"{selector}{{{declared}{'!important' * important}}}" for selector, declared, important in rules)
+    return f"<style>{sheet}</style>{node(4, True, True)}{node(4, True, True)}", shown
+
+
+def test_random_pages_show_exactly_their_visible_words():
+    chance = random.Random(2)
+    for html, shown in (random_page(chance) for _ in range(400)):
+        assert render_page(html)[1].split() == shown, html
+
+
+@pytest.mark.parametrize("width", [79, 81, 1500])
+def test_cells_of_any_width_line_up_without_bounds(width):
+    lines = render_page(f"<table><tr><td>{'x' * width}<td>y<tr><td>a<td>b", UNBOUNDED)[1].split("\n")
+    assert lines == ["x" * width + "  y", "a".ljust(width) + "  b"]
+
+
 @pytest.mark.parametrize("unit", ["<", "<!--", '<a b="', "<a ", "&", "&#9", "<style>/*"])
 def test_unfinished_markup_takes_no_quadratic_time(unit):
     assert render_page("a " + unit * 100_000 + "9" * 5000)[1].startswith("a")

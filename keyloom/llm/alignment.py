@@ -1,5 +1,7 @@
 """Smith-Waterman local alignment of two sequences of word hashes."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -10,17 +12,30 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The best score of any part of ``item`` against any part of ``passage``, and that part's start and end.
 
     One row of the score matrix is held at a time. A cell's low bits say where its alignment starts, so that taking a
-    maximum carries the start along, and no traceback is needed.
+    maximum carries the start along, and no traceback is needed. Of equally good parts, the middle one is taken.
     """
     fresh = np.arange(len(passage) + 1)
     gap_costs = fresh * (-GAP << _START_BITS)
-    row, best, best_end = fresh, 0, 0
+    row, best_row, score = fresh, fresh, 0
     for word in item:
         diagonal = row[:-1] + np.where(passage == word, MATCH << _START_BITS, MISMATCH << _START_BITS)
         row = np.maximum(row + (GAP << _START_BITS), fresh)
         np.maximum(row[1:], diagonal, out=row[1:])
         row = np.maximum.accumulate(row + gap_costs) - gap_costs
-        end = int(row.argmax())
-        if row[end] >> _START_BITS > best >> _START_BITS:
-            best, best_end = int(row[end]), end
-    return best >> _START_BITS, best & ((1 << _START_BITS) - 1), best_end
+        if row.max() >> _START_BITS > score:
+            score, best_row = int(row.max() >> _START_BITS), row
+    ends = np.flatnonzero(best_row >> _START_BITS == score)
+    end = int(ends[len(ends) // 2])
+    return score, int(best_row[end]) & ((1 << _START_BITS) - 1), end
+
+
+def alignments(item: np.ndarray, passage: np.ndarray, needed: float) -> Iterator[tuple[int, int, int]]:
+    """The best alignment, and in turn the best on either side of each, as long as they score what is ``needed``."""
+    waiting = [(0, len(passage))]
+    while waiting:
+        first, last = waiting.pop()
+        if MATCH * np.isin(passage[first:last], item).sum() >= needed:
+            score, start, end = align(item, passage[first:last])
+            if score >= max(needed, MATCH):
+                yield score, first + start, first + end
+                waiting += [(first, first + start), (first + end, last)]

@@ -1,6 +1,7 @@
 """Find copies of benchmark items in training texts, also where words were changed, added or left out.
 
-Rare word n-grams of the items are the seeds. They are joined to the texts where these lie, so the corpus is read twice
+Rare word n-grams of the items are the seeds. They may have gaps, and not the same in the item as in the text, so some
+outlast even an edit of every second word. They are joined to the texts where these lie, so the corpus is read twice
 and never shuffled. The passage around each hit is then aligned with the item by Smith-Waterman.
 
 An n-gram is rare if the corpus frequencies of its words make it unlikely to turn up by chance. Its own count would be
@@ -10,7 +11,7 @@ the wrong measure, as the item that has leaked most often would be left without
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,27 +19,33 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.alignment import MATCH, align
+from keyloom.llm.alignment import MATCH, alignments
 from keyloom.llm.batches import per_task, per_text, small_batches
 from keyloom.llm.columns import text_of, unused_name
 from keyloom.llm.words import HashIndex, Words, count_up
 from keyloom.sources.scratch import materialize
 
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class LeakRules:
     """What makes a seed, and what makes a leak. Case and punctuation play no part.
 
-    A seed has ``seed_words`` words. Its chance of starting at any one word of the corpus, times its number of uses in
-    the items, is ``max_seed_chance`` at most. The rarer half of an item's n-grams are seeds in any case.
+    A seed has the words at the offsets of one of the ``seed_shapes``, and matches the same words in any of them. Its
+    chance of starting at any one word of the corpus, times its number of uses in the items, is ``max_seed_chance`` at
+    most. The rarer half of an item's n-grams are seeds in any case. An item that is too short for every shape is its
+    own seed, if it has ``min_item_words`` and a chance of ``max_phrase_chance`` at most: a stock phrase is no leak.
 
     An alignment gains 2 for each equal word, and loses 1 for each that is changed, added or left out. It is a leak if
     it scores as much as an exact copy of ``min_share`` of the item would, or of ``ample_words`` words. But it must
     score as much as ``min_words``, or as the whole item if that is shorter.
     """
 
-    seed_words: int = 3
+    seed_shapes: Sequence[Sequence[int]] = ((0, 1, 2), (0, 1, 3), (0, 2, 4))
     max_seed_chance: float = 1e-8
+    min_item_words: int = 2
+    max_phrase_chance: float = 1e-4
     min_share: float = 0.5
     min_words: int = 8
     ample_words: int = 13
@@ -48,17 +55,36 @@ class LeakRules:
         return MATCH * min(max(self.min_share * item_words, min(self.min_words, item_words)), self.ample_words)
 
 
+def _grams(words: Words, shape: Sequence[int]) -> np.ndarray:
+    """For each word, a hash of those at the offsets of ``shape`` from it, which does not depend on the gaps."""
+    count = max(len(words.hashes) - shape[-1], 0)
+    return reduce(lambda so_far, hashes: so_far * _MIXER + hashes, (words.hashes[gap : gap + count] for gap in shape))
+
+
+def _within_one_text(words: Words, firsts: np.ndarray, shape: Sequence[int]) -> np.ndarray:
+    return words.text_of[firsts] == words.text_of[firsts + shape[-1]]
+
+
 class _SeedIndex:
     """Some benchmark items, and for each of their seeds the items that hold it."""
 
     def __init__(self, item_ids: list, items: Words, log_chances: np.ndarray, rules: LeakRules):
         self.item_ids, self.rules = item_ids, rules
         self.words, self.bounds = items.hashes, items.first_words
-        firsts, hashes = items.grams(range(rules.seed_words))
-        owners = items.text_of[firsts]
+        lengths, shortest = np.diff(self.bounds), min(shape[-1] for shape in rules.seed_shapes) + 1
+        phrases = [range(length) for length in range(max(rules.min_item_words, 1), shortest) if length in lengths]
+        self.shapes, candidates = [*rules.seed_shapes, *phrases], []
+        for shape in self.shapes:
+            hashes = _grams(items, shape)
+            firsts = np.flatnonzero(_within_one_text(items, np.arange(len(hashes)), shape))
+            chances = sum(log_chances[firsts + offset] for offset in shape)
+            is_phrase = (lengths[items.text_of[firsts]] == len(shape)) & (chances <= math.log(rules.max_phrase_chance))
+            usable = is_phrase | (shape not in phrases)
+            candidates.append((hashes[firsts[usable]], items.text_of[firsts[usable]], chances[usable]))
+        hashes, owners, chances = map(np.concatenate, zip(*candidates, strict=True))
+
         _, kinds, uses = np.unique(hashes, return_inverse=True, return_counts=True)
-        chances = sum(log_chances[firsts + offset] for offset in range(rules.seed_words)) + np.log(uses[kinds])
-        counts = np.bincount(owners)
+        chances, counts = chances + np.log(uses[kinds]), np.bincount(owners)
         ranks = np.empty(len(owners), np.int64)
         ranks[np.lexsort((chances, owners))] = count_up(counts)
         rare = (chances <= math.log(rules.max_seed_chance)) | (2 * ranks < counts[owners])
@@ -71,21 +97,24 @@ class _SeedIndex:
         words, found = Words(texts), [[] for _ in texts]
         for text, item, first, last in self._passages(words):
             wanted = self.words[self.bounds[item] : self.bounds[item + 1]]
-            score, start, end = align(wanted, words.hashes[first:last])
-            if score >= self.rules.needed_score(len(wanted)):
+            for score, start, end in alignments(wanted, words.hashes[first:last], self.rules.needed_score(len(wanted))):
                 span = np.array([words.starts[first + start], words.ends[first + end - 1]]) - words.text_starts[text]
                 found[text].append((*span.tolist(), self.item_ids[item], score, score / (MATCH * len(wanted))))
         return found
 
+    def _hits(self, words: Words, shape: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        firsts, seeds = self.seeds.find(_grams(words, shape))
+        whole = _within_one_text(words, firsts, shape)
+        return firsts[whole], seeds[whole]
+
     def _passages(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
         """The text, the item and the range of words around hits, with overlapping ranges for one item joined."""
-        firsts, hashes = words.grams(range(self.rules.seed_words))
-        hits, seeds = self.seeds.find(hashes)
+        hits, seeds = map(np.concatenate, zip(*(self._hits(words, shape) for shape in self.shapes), strict=True))
         if not len(hits):
             return iter(())
         counts = self.first_holders[seeds + 1] - self.first_holders[seeds]
         items = self.holders[np.repeat(self.first_holders[seeds], counts) + count_up(counts)]
-        places = np.repeat(firsts[hits], counts)
+        places = np.repeat(hits, counts)
         order = np.lexsort((places, items))
         items, places = items[order], places[order]
         texts = words.text_of[places]
@@ -126,7 +155,7 @@ class Benchmark:
 
     Items are sent to the executors in blocks of about ``block_bytes`` of text. Up to that size there is one block, and
     each further one is another pass over the corpus. Repeated items count once. An item with a null id is looked for
-    like any other; one with a null text, or with fewer words than a seed, never matches.
+    like any other; one with a null or empty text never matches.
     """
 
     items: DataFrame
@@ -164,8 +193,8 @@ def _with_leaks(docs: DataFrame, benchmark: Benchmark, text_column: str, name: s
 def find_leaks(docs: DataFrame, benchmark: Benchmark, *, text_column: str = "text") -> DataFrame:
     """Add ``leaks``: in order, the ``start``, ``end``, ``item_id``, ``score`` and ``similarity`` of each leaked item.
 
-    ``similarity`` is the score as a share of an exact copy's. Copies of one item that lie close together are given
-    once, by the best of them. The array is empty for a clean, empty or null text.
+    ``similarity`` is the score as a share of an exact copy's. Every copy of an item is given, however close together
+    they lie and however long the text is. The array is empty for a clean, empty or null text.
     """
     return _with_leaks(docs, benchmark, text_column, "leaks").withColumn("leaks", F.sort_array("leaks"))
 

@@ -44,7 +44,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document is ``contaminated``, and the item, place and ``similarity`` of its closest leak."""
+    """Whether each document is ``contaminated``, and the item, place and ``similarity`` of its closest leak.
+
+    Of equally close leaks that is the one that starts first, then the longest, then that of the greatest item id.
+    """
     corpus = Corpus(spark, data_dir)
     by_closeness = F.transform("leaks", lambda leak: F.struct(leak.similarity, -leak.start, leak.alias("leak")))
     closest = F.array_max(by_closeness)["leak"]

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from keyloom.llm.alignment import align
-from keyloom.llm.decontamination import Benchmark, drop_contaminated, find_leaks
+from keyloom.llm.decontamination import Benchmark, LeakRules, drop_contaminated, find_leaks
 from keyloom.llm.reports import benchmark_leaks
+from keyloom.llm.words import Words
 from keyloom.sources.lookups import small_table
 from tests.helpers import rows_of
 from tests.llm.helpers import documents, odd_rows, plan_of, prose, sample_dir, sample_rows_of, with_extras
@@ -58,6 +59,50 @@ def test_exact_and_edited_copies_are_found_and_nothing_else(spark, block_bytes):
     assert (texts[0][exact.start : exact.end], exact.score, exact.similarity) == (ITEMS[0], 40, 1.0)
 
 
+@pytest.mark.parametrize("pattern", ["random", "regular"])
+def test_nearly_all_leaks_are_found_that_aligning_every_text_with_every_item_finds(spark, pattern):
+    chance = random.Random(5)
+    items = [prose(chance, chance.randint(15, 70)) for _ in range(12)]
+
+    def edited(item, kinds, period):
+        for place, word in enumerate(item.split()):
+            is_hit = place % period == 1 if pattern == "regular" else chance.random() < 1 / period
+            yield from chance.choice(kinds).format(old=word, new=prose(chance, 1)).split() if is_hit else [word]
+
+    edits = [(kinds, period) for kinds in (["{new}"], [""], ["{old} {new}"], ["{new}", ""]) for period in (2, 3, 4)]
+    texts = [" ".join([prose(chance, 40), *edited(item, *edit), prose(chance, 40)]) for item in items for edit in edits]
+    hashed_texts, hashed_items = ([Words([text]).hashes for text in some] for some in (texts, items))
+    expected = {
+        (doc_id, item_id)
+        for doc_id, text in enumerate(hashed_texts)
+        for item_id, item in enumerate(hashed_items)
+        if align(item, text)[0] >= LeakRules().needed_score(len(item))
+    }
+    marked = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    found = {(doc_id, leak.item_id) for doc_id, leaks in rows_of(marked, "doc_id", "leaks") for leak in leaks}
+    assert found <= expected and len(found) >= 0.98 * len(expected) > 70, f"{len(found)} of {len(expected)}"
+
+
+def test_close_copies_and_short_items_are_found_but_no_stock_phrase(spark):
+    filler = prose(random.Random(6), 30)
+    texts = [f"{ITEMS[0]} {filler} " * 2, f"{ITEMS[0]} " * 700, f"{filler} Quux zorble, of the {filler}"]
+    items = benchmark(spark, enumerate([ITEMS[0], "quux zorble", "of the"]))
+    found = rows_of(find_leaks(documents(spark, enumerate(texts + ["of the " * 1000])), items), "doc_id", "leaks")
+    assert [[(leak.item_id, leak.similarity) for leak in leaks] for _, leaks in found] == [
+        [(0, 1.0)] * 2,
+        [(0, 1.0)] * 700,
+        [(1, 1.0)],
+        [],
+    ]
+
+
+def test_the_report_names_the_first_of_equally_close_leaks(spark, tmp_path):
+    documents(spark, [(1, f"{ITEMS[0]} {ITEMS[1]}")]).write.parquet(str(tmp_path / "documents.parquet"))
+    items = benchmark(spark, [(3, ITEMS[0]), (5, ITEMS[0]), (9, ITEMS[1])]).items
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert rows_of(benchmark_leaks(spark, str(tmp_path))) == [(1, True, 3, 1.0, 5, 0, len(ITEMS[0]))]
+
+
 def test_an_item_that_is_everywhere_or_has_only_common_words_keeps_its_seeds(spark):
     chance, plain = random.Random(3), "to the of and in to in the and of the to"
     texts = [f"{prose(chance, 30)} {ITEMS[0]}" for _ in range(300)] + [f"{prose(chance, 30)} {plain}"]

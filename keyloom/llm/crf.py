@@ -1,6 +1,6 @@
 """A linear-chain conditional random field, trained and decoded on many chains at once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
@@ -78,6 +78,24 @@ class Crf:
         labels[chains.order] = path
         return labels
 
+    def decode_long(self, stretches: Iterable[np.ndarray]) -> np.ndarray:
+        """The same for one chain whose features come in stretches. Only a byte per token and label is kept of them."""
+        best, arriving, came_from = None, self.transitions.T.astype(np.float64), []
+        for features in stretches:
+            emissions = self._emissions(features)
+            came_from.append(np.zeros(emissions.shape, np.min_scalar_type(len(arriving))))
+            for token, scores in enumerate(emissions):
+                if best is None:
+                    best = scores
+                else:
+                    ways = arriving + best
+                    came_from[-1][token], best = ways.argmax(axis=1), ways.max(axis=1) + scores
+        labels = np.zeros(sum(map(len, came_from)), np.int32)
+        label = 0 if best is None else best.argmax()
+        for token, before in enumerate(row for stretch in reversed(came_from) for row in stretch[::-1]):
+            labels[~token], label = label, before[label]
+        return labels
+
     def gradients(self, features: np.ndarray, labels: np.ndarray, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
         """Those of the negative log-likelihood of ``labels``, for weights and transitions, by forward-backward."""
         features, labels = features[:, chains.order], labels[chains.order]

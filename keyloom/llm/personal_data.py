@@ -7,7 +7,7 @@ to it. The kinds that the field can find are those of the labelled table.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,19 +27,20 @@ _FEWEST_CUE_USES = 8
 _ROWS_PER_STEP = 64
 _PASSAGE_CHARS = 8192
 _PASSAGES_AT_ONCE = 200
-_OVERLAP = 256
+# A token's features reach one further through a neighbour's context, and the token beyond may be cut off.
+_GAP, _MARGIN = _REACH + 1, _REACH + 2
 
 
 class _Tokens:
-    """The tokens of some texts, as chains and as attributes. Between lines lie ``_REACH`` blank places."""
+    """The tokens of some texts, as chains and as attributes. Blank places keep the lines out of each other's reach."""
 
     def __init__(self, texts: Sequence[str]):
         self.words = words = Words(texts, symbols=True)
         per_line = np.diff(np.searchsorted(words.starts, np.flatnonzero(words.points == ord("\n"))), prepend=0)
         lengths = per_line[per_line > 0]
         self.chains = Chains(lengths)
-        self.places = np.arange(len(words.starts)) + _REACH * np.repeat(np.arange(1, len(lengths) + 1), lengths)
-        shapes, spellings = np.zeros((2, len(self.places) + _REACH * (len(lengths) + 1)), np.uint64)
+        self.places = np.arange(len(words.starts)) + _GAP * np.repeat(np.arange(1, len(lengths) + 1), lengths)
+        shapes, spellings = np.zeros((2, len(self.places) + _GAP * (len(lengths) + 1)), np.uint64)
         shapes[self.places], spellings[self.places] = self._shapes(), words.hashes
         self.attributes = shapes, shapes + 3 * np.roll(shapes, 1) + 5 * np.roll(shapes, -1), spellings
 
@@ -79,6 +80,24 @@ class _Tokens:
         return labels
 
 
+def _passages(text: str) -> Iterator[tuple[int, int]]:
+    """The start and end of passages of whole lines. One with over ``_PASSAGE_CHARS`` is a single line."""
+    start = 0
+    while start < len(text):
+        if (end := min(start + _PASSAGE_CHARS, len(text))) < len(text):
+            end = text.rfind("\n", start, end) + 1 or text.find("\n", end) + 1 or len(text)
+        yield start, end
+        start = end
+
+
+def _labelled_runs(labels: np.ndarray, begins_line: np.ndarray) -> np.ndarray:
+    """The first token, the last token and the kind of each span. A line may not begin in the middle of one."""
+    inside = np.flatnonzero(labels)
+    kinds, goes_on = np.divmod(labels[inside] - 1, 2)
+    opens = (goes_on == 0) | begins_line[inside]
+    return np.array([inside[opens], inside[np.roll(opens, -1)], kinds[opens]]).T[goes_on[opens] == 0]
+
+
 @dataclass(frozen=True)
 class PersonalDataModel:
     """A trained field, the ``kinds`` that its labels stand for, and the values of each attribute that it knows."""
@@ -90,29 +109,52 @@ class PersonalDataModel:
     def learnt_spans(self, texts: Sequence[str]) -> list[list[tuple[str, int, int]]]:
         """For each text, the kind, start and end of what the field alone finds.
 
-        A long text is decoded in passages that overlap, so that neither a chain nor the memory grows with it.
+        Every line is decoded whole, as one chain. Short ones go side by side, and a long one a stretch at a time.
         """
-        found = [[] for _ in texts]
-        cores = [(number, core) for number, text in enumerate(texts) for core in range(0, len(text), _PASSAGE_CHARS)]
-        for first in range(0, len(cores), _PASSAGES_AT_ONCE):
-            some = [
-                (number, max(core - _OVERLAP, 0), core) for number, core in cores[first : first + _PASSAGES_AT_ONCE]
-            ]
-            passages = [texts[number][origin : core + _PASSAGE_CHARS + _OVERLAP] for number, origin, core in some]
-            for (number, origin, core), spans in zip(some, self._decode(passages), strict=True):
-                moved = ((kind, origin + start, origin + end) for kind, start, end in spans)
-                found[number] += (span for span in moved if core <= span[1] < core + _PASSAGE_CHARS)
-        return found
+        found, short = [[] for _ in texts], []
+
+        def add(number: int, origin: int, spans: list[tuple[str, int, int]]) -> None:
+            found[number] += [(kind, origin + start, origin + end) for kind, start, end in spans]
+
+        for number, text in enumerate(texts):
+            for start, end in _passages(text):
+                if end - start > _PASSAGE_CHARS:
+                    add(number, start, self._decode_line(text[start:end]))
+                else:
+                    short.append((number, start, text[start:end]))
+        for first in range(0, len(short), _PASSAGES_AT_ONCE):
+            numbers, origins, passages = zip(*short[first : first + _PASSAGES_AT_ONCE], strict=True)
+            for decoded in zip(numbers, origins, self._decode(passages), strict=True):
+                add(*decoded)
+        return [sorted(spans, key=lambda span: span[1]) for spans in found]
+
+    def _decode_line(self, line: str) -> list[tuple[str, int, int]]:
+        extents = []
+
+        def stretches() -> Iterator[np.ndarray]:
+            """The features of every token once, each computed with a margin of tokens on either side."""
+            origin, done, size = 0, 0, _PASSAGE_CHARS
+            while True:
+                tokens, is_last = _Tokens([line[origin : origin + size]]), origin + size >= len(line)
+                if not is_last and len(tokens.places) <= 2 * _MARGIN:
+                    size *= 2
+                    continue
+                words, own = tokens.words, slice(done, None if is_last else -_MARGIN)
+                extents.append(origin + np.array([words.starts[own], words.ends[own]], np.int32))
+                yield tokens.features(self.known)[:, own]
+                if is_last:
+                    return
+                origin, done, size = origin + int(words.starts[-2 * _MARGIN]), _MARGIN, _PASSAGE_CHARS
+
+        labels = self.crf.decode_long(stretches())
+        starts, ends = np.concatenate(extents, axis=1)
+        runs = _labelled_runs(labels, starts == starts[:1])
+        return [(self.kinds[kind], int(starts[first]), int(ends[last])) for first, last, kind in runs]
 
     def _decode(self, texts: Sequence[str]) -> list[list[tuple[str, int, int]]]:
         tokens, found = _Tokens(texts), [[] for _ in texts]
         labels, words = self.crf.decode(tokens.features(self.known), tokens.chains), tokens.words
-        inside = np.flatnonzero(labels)
-        kinds, goes_on = np.divmod(labels[inside] - 1, 2)
-        opens = (goes_on == 0) | (np.diff(tokens.places[inside], prepend=0) > 1)
-        # A line may not begin in the middle of a span.
-        spans = np.array([inside[opens], inside[np.roll(opens, -1)], kinds[opens]]).T[goes_on[opens] == 0]
-        for first, last, kind in spans:
+        for first, last, kind in _labelled_runs(labels, np.diff(tokens.places, prepend=0) > 1):
             origin = words.text_starts[text := words.text_of[first]]
             found[text].append((self.kinds[kind], int(words.starts[first] - origin), int(words.ends[last] - origin)))
         return found

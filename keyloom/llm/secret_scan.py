@@ -30,13 +30,13 @@ _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 _CLASS_WEIGHT = 0.3
 
 
-def _transitions(token: Column) -> Column:
-    """The number of each step from one character of a token to the next. Other characters are passed over."""
+def _transitions(token: Column, before: Column) -> Column:
+    """The number of each step to a character of a token, from that numbered ``before``. Others are passed over."""
     characters = F.regexp_extract_all(token, F.lit(_TOKEN_CHARACTER), 0)
     return let(
         F.transform(characters, lambda character: F.instr(F.lit(_ALPHABET), character)),
         lambda codes: F.transform(
-            codes, lambda code, index: F.coalesce(F.get(codes, index - 1), F.lit(0)) * len(_ALPHABET) + code - 1
+            codes, lambda code, index: F.coalesce(F.get(codes, index - 1), before) * len(_ALPHABET) + code - 1
         ),
     )
 
@@ -56,11 +56,17 @@ class SecretModel:
     def bits(self, token: Column) -> Column:
         """The log-likelihood ratio of a token. One of megabytes is weighed a stretch at a time, to save memory."""
 
+        def chain(bits: Column, last: Column) -> Column:
+            return F.struct(bits.alias("bits"), last.alias("last"))
+
         def summed(table: Column) -> Column:
             def add_stretch(so_far: Column, stretch: Column) -> Column:
-                return F.aggregate(_transitions(stretch), so_far, lambda total, step: total + F.get(table, step))
+                steps = _transitions(stretch, so_far["last"])
+                bits = F.aggregate(steps, so_far["bits"], lambda total, step: total + F.get(table, step))
+                return chain(bits, F.instr(F.lit(_ALPHABET), F.substring(stretch, -1, 1)))
 
-            return F.aggregate(F.regexp_extract_all(token, F.lit(".{1,4096}"), 0), F.lit(0.0), add_stretch)
+            stretches = F.regexp_extract_all(token, F.lit(_TOKEN_CHARACTER + "{1,4096}"), 0)
+            return F.aggregate(stretches, chain(F.lit(0.0), F.lit(0)), add_stretch)["bits"]
 
         return let(constant_array(self.log_ratios), summed)
 
@@ -73,7 +79,7 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
     """
     size = len(_ALPHABET)
     seen = samples.select(
-        F.col("is_random").cast("boolean"), F.explode_outer(_transitions(F.col("token"))).alias("step")
+        F.col("is_random").cast("boolean"), F.explode_outer(_transitions(F.col("token"), F.lit(0))).alias("step")
     )
     all_steps = samples.sparkSession.range((size + 1) * size, numPartitions=1)
     once_each = all_steps.select(F.explode(F.lit([False, True])), "id")

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import string
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,16 @@ def flagged(spark, model, tokens) -> list[str]:
     return [token for (token,) in table.where(model.bits(F.col("token")) >= model.min_bits).collect()]
 
 
+def test_the_likelihood_ratio_is_that_of_one_chain_at_any_length(spark, model):
+    alphabet, chance = string.ascii_letters + string.digits + "+/_-", random.Random(3)
+    tokens = ["", "a.é b", *("".join(chance.choices(alphabet, k=size)) for size in (20, 4096, 4097, 13_000))]
+    table = small_table(spark, [(token,) for token in tokens], "token string")
+    for token, bits in table.select("token", model.bits(F.col("token"))).collect():
+        steps = pairwise([-1, *(alphabet.index(character) for character in token if character in alphabet)])
+        expected = sum(model.log_ratios[(before + 1) * len(alphabet) + after] for before, after in steps)
+        assert bits == pytest.approx(expected, abs=1e-6)
+
+
 def test_the_patterns_equal_their_plain_forms(spark, model):
     chance = random.Random(1)
     parts = [

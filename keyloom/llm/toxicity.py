@@ -94,8 +94,8 @@ def _fit(batches: Iterator[pa.RecordBatch], features: Features, learner: Ftrl, m
         bounds.append(bounds[-1] + len(numbers))
         numbered[bounds[-2] : bounds[-1]] = numbers
     weights, intercept = learner.fit(numbered, np.array(bounds), np.array(labels), len(vocabulary))
-    used = np.flatnonzero(weights)
-    used = np.sort(used[np.argsort(-np.abs(weights[used]), kind="stable")[:max_weights]])
+    if len(used := np.flatnonzero(weights)) > max_weights:
+        raise ValueError(f"{len(used)} weights are too many to broadcast: raise the L1 penalty, or max_weights")
     yield [[vocabulary.hashes[used].tobytes()], [weights[used].tobytes()], [intercept], [len(labels)]]
 
 
@@ -113,8 +113,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_rows`` labelled ids, chosen by hash, whether the label is above 0.
 
-    FTRL takes one row after another, so one task learns from the sample, and keeps its features on disk. The model has
-    ``max_weights`` at most, of 16 bytes each; the L1 penalty usually leaves a few hundred.
+    FTRL takes one row after another, so one task learns from the sample, and keeps its features on disk. The L1 penalty
+    usually leaves a few hundred weights, of 16 bytes each. None is dropped: over ``max_weights`` are an error.
 
     Labels with a null id or value, or without a document, are ignored. An id with several labels has the highest, and
     one with several texts the greatest. Without any labelled text, the model calls nothing toxic.

@@ -6,11 +6,12 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from keyloom.llm.ftrl import Ftrl
 from keyloom.llm.reports import toxicity_scores
 from keyloom.llm.sampling import sample_rows
-from keyloom.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from keyloom.llm.toxicity import Features, drop_toxic, score_toxicity, train_toxicity_model
 from keyloom.sources.lookups import small_table
 from tests.helpers import rows_of
 from tests.llm.helpers import documents, odd_rows, plan_of, prose, sample_dir, sample_rows_of, with_extras
@@ -35,6 +36,27 @@ def model(spark):
     return train_toxicity_model(docs, labels_table(spark, [*labels, *labels[:9], (None, 1), (1, None), (9999, 1)]))
 
 
+def test_features_and_scores_equal_their_plain_forms(model):
+    chance, hash_of = random.Random(8), {}
+    texts = ["", "One", *(remark(chance, number % 2).replace("k", "K") for number in range(60))]
+    weights = dict(zip(model.hashes.hashes.tolist(), model.weights, strict=True))
+    for text, score in zip(texts, model.score(texts), strict=True):
+        words = text.lower().split()
+        plain = [(gap, *pair) for gap in range(4) for pair in zip(words, words[gap:], strict=False)]
+        plain += [word[:4] for word in words]
+        hashes = np.concatenate([hashes for _, hashes in Features().of([text])]).tolist()
+        assert [hash_of.setdefault(*pair) for pair in zip(plain, hashes, strict=True)] == hashes
+        total = model.intercept + sum(weights.get(hash_of[feature], 0) for feature in set(plain))
+        assert score == pytest.approx(1 / (1 + math.exp(-total)))
+    assert len(set(hash_of.values())) == len(hash_of)
+
+
+def test_too_many_weights_are_refused_and_not_cut(spark):
+    docs = documents(spark, [(number, "zorg" if number % 2 else "fine") for number in range(200)])
+    with pytest.raises(PythonException, match="too many to broadcast"):
+        train_toxicity_model(docs, labels_table(spark, [(number, number % 2) for number in range(200)]), max_weights=1)
+
+
 def test_the_learner_takes_the_published_steps():
     chance, learner = random.Random(2), Ftrl(alpha=0.5, beta=1, l1=1, l2=0.1, epochs=3)
     rows = [chance.sample(range(12), 4) for _ in range(40)]

@@ -10,7 +10,6 @@ which state the whole conversation enters and leaves each stretch, and then the
 """
 
 import hashlib
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -36,7 +35,7 @@ _LEGAL_PAIRS = {("s", "u"), ("u", "a"), ("a", "u")}
 _GREATEST = 2**63 - 1
 _BYTES_PER_ROW = 256
 _STRETCHES_PER_TASK = 16
-_ROWS_PER_BATCH = 1024
+_ROWS_AT_ONCE = 1024
 _COUNTS = ", ".join(f"{name} bigint" for name in COUNTS)
 _STRETCH = f"stretch bigint, {_COUNTS}, audit string, turns array<struct<turn: bigint, role: string, text: string>>"
 
@@ -60,20 +59,21 @@ def _per_row(rows: DataFrame, compute: Callable[[Iterator[tuple]], Iterator[tupl
     """The rows, each an ``id`` and the DDL columns ``returns``, that ``compute`` makes of each task's rows in order."""
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
-        read, results = Counter(), []
+        has_read_on, results = False, []
 
         def tuples() -> Iterator[tuple]:
+            nonlocal has_read_on
             for batch in batches:
-                read["batches"] += 1
-                for start in range(0, len(batch), _ROWS_PER_BATCH):
-                    yield from zip(*batch[start : start + _ROWS_PER_BATCH].to_pydict().values(), strict=True)
+                for start in range(0, len(batch), _ROWS_AT_ONCE):
+                    yield from zip(*batch[start : start + _ROWS_AT_ONCE].to_pydict().values(), strict=True)
+                    has_read_on = True
 
         for result in compute(tuples()):
             results.append(result)
-            # Results are passed on with every batch that is read, so they never take more memory than those do.
-            if read.pop("batches", 0) or len(results) == _ROWS_PER_BATCH:
+            # Results are passed on whenever more rows are read, so they take no more memory than those do.
+            if has_read_on:
                 yield zip(*results, strict=True)
-                results = []
+                has_read_on, results = False, []
         if results:
             yield zip(*results, strict=True)
 
@@ -115,8 +115,9 @@ class ConversationRepair:
         is_long = F.col("id").eqNullSafe(F.col("long_id"))
 
         short = rows.join(long_ones, is_long, "left_anti") if seen["weight"] else rows
-        ordered = short.repartition("id").sortWithinPartitions(rows.columns).withColumn("stretch", F.lit(0))
-        repaired = _per_row(ordered.select(*_Row._fields[:5]), self._repair, _STRETCH).withColumn("is_whole", F.lit(True))
+        ordered = short.repartition("id").sortWithinPartitions(rows.columns)
+        uncut = ordered.select("id", F.lit(0).alias("stretch"), "turn", "role", "text")
+        repaired = _per_row(uncut, self._repair, _STRETCH).withColumn("is_whole", F.lit(True))
         if not seen["weight"]:
             return repaired
         placed = self._placed(rows.join(long_ones, is_long, "left_semi"), seen["weight"], scratch)
@@ -156,9 +157,10 @@ class ConversationRepair:
         placed = _per_row(ordered, cut, "turn bigint, role string, text string, place bigint, stretch bigint")
         placed, _ = scratch.keep(placed.withColumn("digest", F.unhex(F.sha2("text", 256))))
         said = ["id", "role", "digest"]
-        firsts = placed.groupBy(said).agg(F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+        firsts = placed.groupBy(said).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+        firsts, _ = scratch.keep(firsts.where("copies > 1"))
         is_repeated = F.coalesce(F.col("place") > F.col("first"), F.lit(False))
-        return attach(placed, scratch.keep(firsts)[0], said, "left").withColumn("is_repeated", is_repeated)
+        return attach(placed, firsts, said, "left").withColumn("is_repeated", is_repeated)
 
     def _routes(self, placed: DataFrame) -> DataFrame:
         """For each stretch, the row before it, and the states in which the cheapest audit enters and leaves it."""
@@ -194,7 +196,7 @@ def repair_conversations(
     role_column: str = "role",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row for each conversation, or for each ``stretch`` in ascending order of one that ``is_whole`` in none.
+    """One row for each conversation, which then ``is_whole``. A very long one has several, ordered by ``stretch``.
 
     ``turns`` are the repaired ``turn``, ``role`` and ``text``; ``audit`` has the initial of each edit that led to them
     (keep, rerole, delete, insert), and ``cost`` their sum. Of the rows as they came, ``blank``, ``duplicate`` and

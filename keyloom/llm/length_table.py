@@ -11,7 +11,7 @@ ABSENT = 255
 
 
 def as_keys(texts: pa.Array) -> np.ndarray:
-    """Texts of up to 24 bytes as three words each. They are padded with a byte that UTF-8 never has, so none collide."""
+    """Texts of up to 24 bytes as three words each, padded with a byte that UTF-8 never has, so that none collide."""
     content, bounds = joined_bytes(texts)
     padded = np.full((len(texts), KEY_BYTES), 0xFF, np.uint8)
     padded[np.arange(KEY_BYTES) < np.diff(bounds)[:, None]] = content

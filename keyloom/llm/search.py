@@ -98,8 +98,9 @@ class LexicalSearch:
             ids, list_of = segment["ids"].values, self._score_lists(segment, block)
             found, short = [], int(self.short_share * len(ids))
             for query, terms in enumerate(block.queries):
+                lists = list(filter(None, map(list_of, terms)))
                 # A document that only equals the floor may still win by its id.
-                best = best_documents(list(filter(None, map(list_of, terms))), self.top, short, floors.get(query, 1) - 1)
+                best = best_documents(lists, self.top, short, above=floors.get(query, 1) - 1)
                 found += [(query, *hit) for hit in best]
                 if len(best) == self.top:
                     floors[query] = best[-1][0]
@@ -107,14 +108,16 @@ class LexicalSearch:
             yield [queries, ids.take(documents), scores]
 
     def _score_lists(self, segment: pa.StructScalar, block: _Block) -> Callable[[int], ScoreList | None]:
-        """A function from a term to its list in a segment, scored once for all queries. It gives none if all score 0."""
+        """A function from a term to its list in a segment, scored once for all queries; none if all would score 0."""
         terms, sizes, lengths = (segment[name].values.to_numpy() for name in ("terms", "sizes", "lengths"))
-        documents, occurrences = (np.frombuffer(segment[name].as_buffer(), PACKED) for name in ("documents", "occurrences"))
+        documents = np.frombuffer(segment["documents"].as_buffer(), PACKED)
+        occurrences = np.frombuffer(segment["occurrences"].as_buffer(), PACKED)
         ends = np.cumsum(sizes)
         extents = dict(zip(terms.tolist(), map(slice, (ends - sizes).tolist(), ends.tolist()), strict=True))
         distinct, places = np.unique(lengths, return_inverse=True)
         b = self.b_hundredths
-        norms = np.array([100 - b + b * length * block.documents // block.terms for length in distinct.tolist()])[places]
+        # On a large corpus, the product does not fit in 64 bits.
+        norms = np.array([100 - b + b * n * block.documents // block.terms for n in distinct.tolist()])[places]
 
         @cache
         def list_of(term: int) -> ScoreList | None:
@@ -131,7 +134,8 @@ def _statistics(segments: DataFrame, vocabulary_size: int) -> tuple[np.ndarray,
     """The weight of each of a block's terms, and the documents and terms of the corpus."""
     documents, terms = segments.select(F.explode("lengths")).agg(F.count("*"), total("col")).first()
     weights = np.zeros(vocabulary_size, np.int64)
-    for term, holders in segments.select(F.inline(F.arrays_zip("terms", "sizes"))).groupBy("terms").sum("sizes").collect():
+    lists = segments.select(F.inline(F.arrays_zip("terms", "sizes")))
+    for term, holders in lists.groupBy("terms").sum("sizes").collect():
         weights[term] = math.floor(1000 * math.log((2 * documents + 2) / (2 * holders + 1)))
     return weights, documents, terms
 
@@ -159,7 +163,7 @@ def search(
     query_id_column: str = "item_id",
     query_column: str = "text",
 ) -> DataFrame:
-    """For each query, its id with the ``rank`` from 1, the id and the ``score`` of its best documents that score over 0.
+    """For each query, its id with the ``rank`` from 1, the id and the ``score`` of its best documents above 0.
 
     Equal scores go by ascending document id, nulls last. A term counts once however often a query repeats it. A null or
     empty text has no terms: such a query finds nothing, and such a document is neither found nor counted. Every row is

@@ -49,8 +49,8 @@ def plain_audits(rows):
     for conv_id, own in conversations.items():
         said, turns, faults = [row[2:] for row in sorted(own)], {row[1] for row in own if row[0]}, []
         for place, (_, text) in enumerate(said):
-            visible = re.sub(r"[\x20\x09-\x0D]", "", text)
-            tests = {"blank": not visible, "duplicate": said[place] in said[:place], "truncated": visible[-1:] not in ".!?"}
+            last = re.sub(r"[\x20\x09-\x0D]", "", text)[-1:]
+            tests = {"blank": not last, "duplicate": said[place] in said[:place], "truncated": last not in ".!?"}
             faults.append(next((fault for fault, holds in tests.items() if holds), None))
         cost, audit, roles = brute_force([(role, fault) for (role, _), fault in zip(said, faults, strict=True)])
         given = (text for _, text in said)
@@ -66,7 +66,8 @@ def conversations(spark, rows):
 
 
 def random_rows(chance, conv_id, count):
-    texts = [None, "", " \t\n", "Hi.", "Hi. \n", "\N{NO-BREAK SPACE}", *(f"é {n}{end}" for n in range(count) for end in "?!,")]
+    texts = [None, "", " \t\n", "Hi.", "Hi. \n", "\N{NO-BREAK SPACE}"]
+    texts += [f"é {number}{end}" for number in range(count) for end in "?!,"]
     roles, turns = [*ROLES[:2] * 4, *ROLES, None, "User", "agent"], [None, *range(2 * count)]
     return [(conv_id, chance.choice(turns), chance.choice(roles), chance.choice(texts)) for _ in range(count)]
 
@@ -108,8 +109,9 @@ def test_stretches_put_together_give_the_audit_of_the_whole():
 
 
 def test_a_conversation_worked_out_by_hand(spark):
-    said = [(0, "system", "Be brief."), (1, "user", "Hi!"), (1, "user", "Hi!"), (2, "user", "Hello"), (5, "user", "So?")]
-    repaired = repair_conversations(conversations(spark, [(7, *row) for row in [*said, (6, "assistant", " ")]]))
+    said = [(0, "system", "Be brief."), (1, "user", "Hi!"), (1, "user", "Hi!"), (2, "user", "Hello")]
+    said += [(5, "user", "So?"), (6, "assistant", " ")]
+    repaired = repair_conversations(conversations(spark, [(7, *row) for row in said]))
     # "KKDRKDI" costs as much, but comes later in the alphabet.
     turns = [said[0], said[1], (5, "assistant", "So?")]
     assert rows_of(repaired) == [(7, 0, 2, 1, 1, 1, 3, 11, "KKDDRD", turns, True)]

@@ -46,6 +46,9 @@ def test_each_stage_removes_its_own_cases_and_keeps_all_columns(spark, corpus_di
     assert changed == [("see [REDACTED] there", 20, "secrets"), (None, None, "secrets")]
     packed = corpus_pipeline.run(spark, corpus_dir)
     assert rows_of(packed.where("start = 0"), "doc_id") == rows_of(docs, "doc_id")
+    clashing = corpus_pipeline.pack(spark, with_extras(docs, *packed.columns[1:]), corpus_dir)
+    first_pieces = (rows_of(pieces.where("start = 0"), "doc_id", "doc_tokens") for pieces in (packed, clashing))
+    assert next(first_pieces) == next(first_pieces) and clashing.columns == packed.columns
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())

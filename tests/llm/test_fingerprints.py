@@ -1,9 +1,11 @@
 """Multiset fingerprints: their algebra and their likeness."""
 
+import hashlib
 import random
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from keyloom.llm.fingerprints import LANES, add, fingerprint_documents, fingerprint_of, subtract
 from keyloom.sources.lookups import small_table
@@ -19,6 +21,21 @@ def test_fingerprints_are_equal_exactly_where_the_multisets_of_paragraphs_are(sp
     assert len(pairs) == len(dict(pairs)) == len({fingerprint for _, fingerprint in pairs}) < len(set(texts))
 
 
+def test_every_lane_equals_a_plain_sum_over_the_paragraphs(spark):
+    def summand(lane, paragraph):
+        seed = xxh64_intdigest(lane.to_bytes(4, "little"), 42)
+        leading = xxh64_intdigest(hashlib.sha256(paragraph.encode()).digest(), seed) >> 52
+        return (leading - 4096 * (leading >= 2048)) | 1
+
+    def plain(text):
+        sums = (sum(summand(lane, line) for line in (text or "").split("\n") if line) for lane in range(LANES))
+        return "".join(f"{total % 2**32:08x}" for total in sums)
+
+    rows = [*odd_rows(100), (1, prose(random.Random(2), 300).replace(" the ", "\n"))]
+    found = rows_of(fingerprint_documents(documents(spark, rows)), "text", "fingerprint")
+    assert len(found) == len(rows) and all(fingerprint == plain(text) for text, fingerprint in found)
+
+
 def test_an_edit_is_followed_without_the_rest_of_the_text(spark):
     before, removed, inserted, after = (fingerprint_of(F.lit(text)) for text in ("a\nb\nb\nc", "b\nc", "d", "d\nb\na"))
     owing = subtract(fingerprint_of(F.lit("")), removed)

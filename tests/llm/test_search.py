@@ -25,12 +25,12 @@ def plain_terms(text):
 def brute_force(docs, queries, method):
     counted = [(doc_id, terms) for doc_id, text in docs if (terms := plain_terms(text))]
     holders = Counter(term for _, terms in counted for term in terms)
-    size, length, k1, b = len(counted), sum(terms.total() for _, terms in counted), method.k1_tenths, method.b_hundredths
+    size, length = len(counted), sum(terms.total() for _, terms in counted)
+    weights = {term: math.floor(1000 * math.log((2 * size + 2) / (2 * count + 1))) for term, count in holders.items()}
 
     def score(terms, wanted):
-        norm = 100 - b + b * terms.total() * size // length
-        weights = {term: math.floor(1000 * math.log((2 * size + 2) / (2 * holders[term] + 1))) for term in wanted & terms}
-        return sum(weight * (10**9 * terms[term] // (1000 * terms[term] + k1 * norm)) for term, weight in weights.items())
+        norm = method.k1_tenths * (100 - method.b_hundredths + method.b_hundredths * terms.total() * size // length)
+        return sum(weights[term] * (10**9 * terms[term] // (1000 * terms[term] + norm)) for term in wanted & terms)
 
     for item_id, text in queries:
         hits = [(doc_id, found) for doc_id, terms in counted if (found := score(terms, plain_terms(text)))]

@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before kept, and the folder of the corpus for the tables that it learns
 from. All but the last return the columns that they were given, extra ones included. Null texts count as empty, null
-ids and repeated rows are treated like any others, and no documents give no rows.
+ids and repeated rows are treated like any others, and no documents give no rows. A text of any length is judged and
+redacted whole, and packing cuts it into as many pieces as it needs.
 """
 
 from pyspark.sql import DataFrame, SparkSession

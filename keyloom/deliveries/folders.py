@@ -37,7 +37,8 @@ def lay_out(files: DataFrame, root: str) -> DataFrame:
     root = storage.qualified(files.sparkSession, root)
     target = F.concat_ws("/", _folder(root), path)
     bodies = files.select("file_id", F.col("body").alias("content"))
-    named_files.write_files(bodies.join(written, "file_id").withColumn("path", target), Store.at(files.sparkSession, root))
+    placed = bodies.join(written, "file_id").withColumn("path", target)
+    named_files.write_files(placed, Store.at(files.sparkSession, root))
     return newest.join(written, _PLACE, "left_anti")
 
 

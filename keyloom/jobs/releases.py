@@ -51,7 +51,7 @@ def load_markets(workspace: Workspace, version: str | None = None) -> DataFrame:
 
 
 def versioned_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What readers get after a third save has stopped short of publishing, after its retry, and if they ask for the first."""
+    """What readers get after a third save has stopped unpublished, after its retry, and if they ask for the first."""
     workspace = Workspace.scratch(spark, data_dir)
     dataset, rows = _market_versions(workspace), reviews.by_market(workspace)
 
@@ -89,7 +89,7 @@ def gather_months(workspace: Workspace) -> DataFrame:
 
 
 def evolving_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All reviews, gathered from months that were saved with three schemas. A fourth, with fares as text, is refused."""
+    """All reviews, gathered from months saved with three schemas. A fourth, with fares as text, is refused."""
     workspace = Workspace.scratch(spark, data_dir)
     dataset, rows = _evolving_months(workspace), reviews.by_month(workspace)
 
@@ -129,7 +129,7 @@ def _outcome_rows(name: str, dataset: TrackedDataset, outcomes: Mapping[str, Out
 
 @entry_point
 def refresh_top_fares(workspace: Workspace, until: str | None = None) -> DataFrame:
-    """Reload the current reviews by day, and each market's top fare by month and quarter only where a feeder changed."""
+    """Reload the current reviews by day, and the top fares by month and quarter only where a feeder has changed."""
     levels, days = _tracked_levels(workspace), LEVELS[0]
     current = reviews.current(workspace.table("reviews").where(reviews.landed_in(None, until)))
     outcomes = {days: levels[days].refresh(keyed_by_period(current, "reviewed_at", "day", levels[days].keys))}

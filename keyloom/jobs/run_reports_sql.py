@@ -275,7 +275,8 @@ WITH RECURSIVE attempts AS (
     GROUP BY run_id, step_name, upstream_key, attempt HAVING ended >= began),
 instants AS (
     SELECT run_id, instant, lead(instant) OVER (PARTITION BY run_id ORDER BY instant) - instant AS lasts,
-           (SELECT count(*) FROM attempts a WHERE a.run_id = i.run_id AND began <= instant AND instant < ended) AS running
+           (SELECT count(*) FROM attempts a
+            WHERE a.run_id = i.run_id AND began <= instant AND instant < ended) AS running
     FROM (SELECT DISTINCT run_id, unnest([began, ended]) AS instant FROM attempts) i),
 weights AS (
     SELECT run_id, step_name, sum(length) AS work, max(length) AS weight, count(*) OVER (PARTITION BY run_id) AS steps

@@ -1,6 +1,7 @@
 """Keep large tables of reviews right, at a cost that follows the size of each change and not that of the table."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import pairwise
 from typing import Any
 
@@ -81,13 +82,13 @@ def erase_rows(
     dataset: str = "review_archive",
     keys_of: str = "reviews_by_market",
 ) -> DataFrame:
-    """Erase all rows of some ids from an indexed dataset, and show the rows and files that this touched under each key."""
+    """Erase all rows of some ids from an indexed dataset, and show the rows and files touched under each key."""
     stored = IndexedDataset(workspace.spark, workspace.path(dataset), workspace.declarations.keys(keys_of))
     return stored.erase(id_column, ids)
 
 
 def targeted_erasure_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all reviews, erase those of the five reviewers who were active last, and show what each market has left."""
+    """Archive all reviews, erase those of the five reviewers last active, and show what each market has left."""
     workspace = Workspace.scratch(spark, data_dir)
     archive = archive_reviews(workspace)
     reviewers = archive.load().dropna(subset="reviewer_id").groupBy("reviewer_id").agg(F.max("landed_at").alias("last"))
@@ -135,15 +136,15 @@ def _earnings(matched: DataFrame) -> DataFrame:
 
 @entry_point
 def match_arranged_fleet(workspace: Workspace) -> DataFrame:
-    """Each stored shuttle's reviews and fares, and the fares at which one full trip covers its price, with no shuffle."""
+    """Each stored shuttle's reviews and fares, and the fares at which one full trip covers its price."""
     return _stored_for_joining(workspace, "fleet").match(_stored_for_joining(workspace, "reviews"), _earnings)
 
 
 def stored_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the arranged fleet with the reviews up to March, and again once the later ones are appended."""
     workspace, is_early = Workspace.scratch(spark, data_dir), "landed_at < timestamp_ntz '2024-04-01 00:00:00'"
-    stores = [lambda: arrange_fleet(workspace), lambda: arrange_table(workspace, "reviews", "shuttle_id", where=is_early)]
-    side_by_side(spark, stores)
+    arrange_reviews = partial(arrange_table, workspace, "reviews", "shuttle_id", where=is_early)
+    side_by_side(spark, [partial(arrange_fleet, workspace), arrange_reviews])
     first = match_arranged_fleet(workspace)
     append_arranged(workspace, "reviews", f"NOT {is_early}")
     launches = enumerate([first, match_arranged_fleet(workspace)], 1)

@@ -29,7 +29,7 @@ def predecessors(steps: Iterable[Row]) -> dict[str, set[str]]:
 
 
 def attempts(events: DataFrame) -> DataFrame:
-    """Every attempt at a step, from its first ``start`` to its first ``end`` in microseconds, if it has both in order."""
+    """Every attempt at a step that has a first ``start`` and then a first ``end``, both in microseconds."""
     end = F.least(first_time("step_success"), first_time("step_failure"))
     return (
         step_events(events, "step_start", "step_success", "step_failure")

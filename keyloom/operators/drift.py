@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,9 +73,9 @@ def save_unless_drifted(
         draft = dataset.stage(rows, dataset.keys)
         candidate = dataset.load_draft(draft)
         measured = distances(dataset.load() if dataset.names() else candidate.limit(0), candidate, columns)
-        grid = ((key, column) for key in dataset.keys for column in columns)
-        judged = small_table(dataset.spark, grid, f"{KEY} string, column_name string").join(measured, _COMPARISON, "left")
-        judged = collect_declared(judged.fillna(0, ["old_values", "new_values"]).select("*", has_drifted(factor)))
+        grid = small_table(dataset.spark, product(dataset.keys, columns), f"{KEY} string, column_name string")
+        measured = grid.join(measured, _COMPARISON, "left").fillna(0, ["old_values", "new_values"])
+        judged = collect_declared(measured.select("*", has_drifted(factor)))
 
         if refused := {key for key, *_, drifted in judged if drifted}:
             LOGGER.warning("the keys %s of %r have drifted, and keep their rows", sorted(refused), dataset)

@@ -106,7 +106,7 @@ class InMemoryStep(ABC):
                 held, size, batch = [], 0, batch[belonging:]
             held.append(batch)
             if (size := size + batch.nbytes) > self.most_bytes and self.together is not None:
-                raise TooLargeError(f"over {self.most_bytes} bytes of the key {batch[KEY][0]} would have to be one piece")
+                raise TooLargeError(f"over {self.most_bytes} bytes of the key {batch[KEY][0]} belong in one piece")
         if held:
             yield held
 

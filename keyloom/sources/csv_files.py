@@ -142,7 +142,9 @@ class CsvReader:
         encoding = codecs.lookup(self.encoding).name
         return pa.transcoding_input_stream(file_system.open_input_stream(location), encoding, "utf-8")
 
-    def _records(self, path: str, header: list[str], names: Sequence[str], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    def _records(
+        self, path: str, header: list[str], names: Sequence[str], block_bytes: int
+    ) -> Iterator[pa.RecordBatch]:
         places = _numbered(header)
         wanted = [places[header.index(name)] if name in header else f"absent {name}" for name in names]
         options = (

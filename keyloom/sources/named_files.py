@@ -216,6 +216,6 @@ def read_bodies(files: DataFrame, store: Store) -> DataFrame:
         headed = paths.mapInArrow(partial(_add_first_lines, store), "path string, first_line string")
         reader = spark.read.format("text").options(lineSep="\n", **store.settings)
         lines = scan_labelled(reader, headed.withColumn("source", F.col("path")), "file_block_start")
-        joined = lines.withColumn("value", F.make_valid_utf8("value")).mapInArrow(_join_lines, "path string, body string")
-        bodies = bodies.unionByName(joined.join(files, "path"))
+        lines = lines.withColumn("value", F.make_valid_utf8("value"))
+        bodies = bodies.unionByName(lines.mapInArrow(_join_lines, "path string, body string").join(files, "path"))
     return bodies.select(*labels, "body")

@@ -52,7 +52,7 @@ def _connect(scheme: str, host: str, settings: frozenset[tuple[str, str]]) -> tu
 
 @dataclass(frozen=True)
 class Store:
-    """Hadoop settings for a file system, such as ``fs.s3a.endpoint`` and ``fs.s3a.access.key``. They are never shown."""
+    """Hadoop settings for a store, such as ``fs.s3a.endpoint`` and ``fs.s3a.access.key``. They are never shown."""
 
     settings: Mapping[str, str] = field(default_factory=dict, repr=False)
 

@@ -55,7 +55,8 @@ class OverdueGates:
             times = self._memory.last().get("clock"), events.agg(epoch_micros(F.max("event_at"))).first()[0]
             clock = max((time for time in times if time is not None), default=None)
             new = self._memory.unsettled(scratch.keep(self._marks(events))[0], scratch)
-            since = F.min(F.when(F.col("downstream_key").isNull(), F.col("event_at"))).over(Window.partitionBy(RUN_GATE))
+            began = F.when(F.col("downstream_key").isNull(), F.col("event_at"))
+            since = F.min(began).over(Window.partitionBy(RUN_GATE))
             marks, _ = scratch.keep(gating.earliest(self._memory.with_state(new)).withColumn("waiting_since", since))
 
             deadline = epoch_micros(F.col("waiting_since")) + self._wait

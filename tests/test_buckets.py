@@ -39,7 +39,8 @@ def test_appends_keep_the_arrangement_and_a_later_session_joins_without_a_shuffl
 def test_hot_values_are_joined_where_they_lie(spark, tmp_path, ships):
     trips = BucketedTable(spark, str(tmp_path / "trips"), hot_rows=500)
     calm = spark.range(100).selectExpr("id % 50 AS ship", "id AS fare")
-    skewed = spark.range(0, 6000, 1, 6).selectExpr("decode(id % 4, 0, 7, 1, NULL, 2, 99, id % 30) AS ship", "id AS fare")
+    crowded = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL WHEN 2 THEN 99 ELSE id % 30 END AS ship"
+    skewed = spark.range(0, 6000, 1, 6).selectExpr(crowded, "id AS fare")
     trips.save(calm, "ship", 4)
     trips.append(skewed, "skewed")
     assert trips.load().count() == 6100

@@ -140,7 +140,8 @@ def test_pieces_are_ranges_of_equal_size_and_part_even_equal_rows(spark):
     cuts = {"small": Cut(10, 1), "large": Cut(6000, 5), "alike": Cut(3000, 2)}
     pieces = cut_into_pieces(rows, "name", ["value"], cuts).withColumn("task", F.spark_partition_id())
     found = rows_of(pieces.groupBy(PIECE, "task", "name").agg(F.count("*"), F.min("value"), F.max("value")))
-    assert [row[:3] for row in found] == [(n, n, name) for n, name in enumerate(["small", *["large"] * 5, *["alike"] * 2])]
+    names = ["small", *["large"] * 5, *["alike"] * 2]
+    assert [row[:3] for row in found] == [(number, number, name) for number, name in enumerate(names)]
     assert all(700 < row[3] < 2000 for row in found[1:])
     ends = [end for row in found[1:6] for end in row[4:]]
     assert ends == sorted(ends)

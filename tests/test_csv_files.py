@@ -67,7 +67,9 @@ def test_load_options_and_compression_are_followed(spark, tmp_path, spans_lines)
     (tmp_path / "b").write_bytes("value;más;note\n3;;ü\n".encode("latin-1"))
     options = {"sep": ";", "quote": "'", "escape": "'", "encoding": "iso-8859-1", "nullValue": "?"}
     options["multiLine"] = spans_lines
-    flat = FlatFileDataset(spark, str(tmp_path), ["a", "b"], "value int, note string", suffix=".gz", load_options=options)
+    flat = FlatFileDataset(
+        spark, str(tmp_path), ["a", "b"], "value int, note string", suffix=".gz", load_options=options
+    )
     assert rows_of(flat.load()) == [(1, "é;'", "a"), (2, None, "a"), (3, "ü", "b")]
     with pytest.raises(DeclarationError, match="comment"):
         FlatFileDataset(spark, str(tmp_path), ["a"], load_options={"comment": "#"})
@@ -87,9 +89,10 @@ def test_settings_reach_both_spark_and_the_tasks_and_are_not_shown(spark, tmp_pa
     wanted = {"access_key": "made-up-name", "endpoint_override": "session.invalid", "region": "moon-1"}
     assert wanted.items() <= file_system.__reduce__()[1][0].items() and location == "ours/a b/c.csv"
 
-    flat = FlatFileDataset(spark, str(tmp_path), ["a"], fs_options={"io.file.buffer.size": "8192"}, credentials=credentials)
+    buffering = {"io.file.buffer.size": "8192"}
+    flat = FlatFileDataset(spark, str(tmp_path), ["a"], fs_options=buffering, credentials=credentials)
     for settings in (flat.store.settings, flat.file_format.read_options, flat.file_format.write_options):
-        assert credentials.items() <= settings.items() and settings["io.file.buffer.size"] == "8192"
+        assert (credentials | buffering).items() <= settings.items()
     assert "made-up" not in repr(vars(flat))
 
 

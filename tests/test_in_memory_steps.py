@@ -40,8 +40,8 @@ def test_the_code_sees_exact_values_and_no_key(spark):
         return frame.assign(x=frame.nested.struct.field("x"), seen=" ".join(frame.columns))
 
     result = PiecewiseStep(describe, "id bigint, flag boolean, x int, seen string")(table)
-    seen = "id flag nested"
-    assert rows_of(result) == [(5, False, None, seen, None), (2**63 - 1, None, 1, seen, "a"), (None, True, None, seen, "a")]
+    values = [(5, False, None, None), (2**63 - 1, None, 1, "a"), (None, True, None, "a")]
+    assert rows_of(result.drop("seen")) == values and set(rows_of(result, "seen")) == {("id flag nested",)}
     assert PIECE_SIZES(table.limit(0)).count() == 0
     with pytest.raises(PythonException, match="absent"):
         PiecewiseStep(describe, "absent int")(table).collect()

@@ -196,7 +196,8 @@ def test_a_cascade_stops_at_a_partition_that_comes_out_unchanged(spark, tmp_path
 
     def launch(*values):
         days.refresh(keyed_rows(spark, *zip(days.keys, values, strict=True)))
-        return [list(months.refresh_from(days, to_months, greatest)), list(years.refresh_from(months, to_years, greatest))]
+        hops = [(months, days, to_months), (years, months, to_years)]
+        return [list(level.refresh_from(below, mapping, greatest)) for level, below, mapping in hops]
 
     assert launch(1, 5, 3) == [["x", "y"], ["all"]]
     assert launch(2, 5, 3) == [["x"], []]

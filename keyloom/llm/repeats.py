@@ -83,9 +83,11 @@ class RepeatSearch:
         found = found.union(pieces.where("copies > 1").select("digest", F.lit(0), "length"))
         if counts["hot"]:
             found = found.union(self._spans(rivals.where("hot").select("owner", "content"), anchors[1:], scratch))
-        return places.join(found.toDF("digest", "first", "last"), "digest").select(
-            "owner", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last")).alias("end")
-        )
+        # A piece's spans become one row of runs before they meet its places, of which it may have any number.
+        runs = found.groupBy("owner").agg(merge_spans(F.collect_list(F.struct("start", "end")))).toDF("digest", "runs")
+        placed = attach(places.select("digest", "owner", "start"), runs, ["digest"])
+        placed = placed.withColumn("run", F.explode("runs"))
+        return placed.select("owner", *((F.col("start") + F.col("run")[end]).alias(end) for end in ("start", "end")))
 
     def _shared_pieces(self, texts: DataFrame, anchor: int) -> DataFrame:
         """The place and the digest of every piece whose anchor occurs more than once."""

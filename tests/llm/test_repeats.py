@@ -132,6 +132,19 @@ def test_a_passage_in_most_texts_is_split_by_longer_anchors_without_loss(spark):
     assert_equals_brute_force(documents(spark, enumerate(texts)), search)
 
 
+def test_the_spans_of_near_copies_grow_only_in_proportion_to_their_number(spark):
+    chance, search = random.Random(7), RepeatSearch(window=60, hot_pieces=10)
+    words = prose(chance, 80).split()
+
+    def spans_per_text(count):
+        edits = (chance.randrange(len(words)) for _ in range(count))
+        texts = (" ".join([*words[:place], prose(chance, 1), *words[place + 1 :]]) for place in edits)
+        owned = documents(spark, enumerate(texts)).selectExpr("doc_id AS owner", "binary(text) AS content")
+        return search.spans(owned).count() / count
+
+    assert spans_per_text(2400) < 1.2 * spans_per_text(300) < 50
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = with_extras(documents(spark, odd_rows(20_000)), "repeats", "kept", "anchor")
     assert_equals_brute_force(docs, RepeatSearch())

@@ -16,10 +16,11 @@ from keyloom.llm.batches import joined_bytes, small_batches
 # ``ids`` and ``lengths`` are those of the documents, by ascending id. ``terms`` are numbers in the vocabulary, and the
 # list of each has ``sizes`` entries of ``documents`` and ``occurrences``, which are packed 32-bit integers.
 SEGMENT = """
-    ids array<{id_type}>, lengths array<int>, terms array<int>, sizes array<int>, documents binary, occurrences binary"""
+    ids array<{id_type}>, lengths array<int>, terms array<int>, sizes array<int>,
+    documents binary, occurrences binary"""
 PACKED = np.dtype("<i4")
 
-_TEXT_BYTES = 4 << 20
+_TEXT_BYTES = 1 << 19
 # Every ASCII byte but letters and digits becomes a space, and A to Z are lowered.
 _TERM_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 
@@ -75,3 +76,4 @@ def build_segments(batches: Iterator[pa.RecordBatch], vocabulary: pa.Array, size
             held, documents, postings = [], 0, 0
     if documents:
         yield _segment(held)
+    pa.default_memory_pool().release_unused()

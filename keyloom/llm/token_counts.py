@@ -28,14 +28,14 @@ from keyloom.sources.scratch import ScratchFolder
 
 MOST_FREQUENT = 1 << 21
 
-_TEXT_BYTES = 4 << 20
+_TEXT_BYTES = 1 << 20
 _BYTES_PER_CALL = 1 << 13
 _SUMMARY = "pre_token string, weight bigint"
 _SUMMARIES_PER_MERGE = 256
 
 
 def _summarise(counted: Iterable[pa.Table], capacity: int) -> Iterator[list]:
-    """A Misra-Gries summary: at most ``capacity`` pre-tokens, among them all that have a greater share than one in that.
+    """A Misra-Gries summary: at most ``capacity`` pre-tokens, among them all with a share of over one in as many.
 
     Summaries of summaries keep that promise, so they can be merged in any grouping.
     """
@@ -49,10 +49,12 @@ def _summarise(counted: Iterable[pa.Table], capacity: int) -> Iterator[list]:
     held = []
     for table in counted:
         held.append(table)
-        if sum(map(len, held)) > 4 * capacity:
+        if sum(map(len, held)) > 2 * capacity:
             held = [reduced(held)]
+            pa.default_memory_pool().release_unused()
     if held:
         yield from (batch.columns for batch in reduced(held).to_batches())
+    pa.default_memory_pool().release_unused()
 
 
 def _summarise_texts(cut: Cutter, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -165,6 +167,7 @@ def count_tokens(
         for part in small_batches(texts, _TEXT_BYTES):
             pieces = cut(texts[part])
             totals[part] = pieces.totals(lookup.value.lengths(pieces.pre_tokens))
+        pa.default_memory_pool().release_unused()
         return pa.array(totals)
 
     # The mark only keeps the optimizer from counting again for a filter on the count.

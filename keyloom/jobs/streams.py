@@ -18,7 +18,6 @@ from keyloom.jobs.flight_files import FLIGHT_COLUMNS, flight_lines
 from keyloom.layouts.changes import ChangeDataset, ChangeTable
 from keyloom.operators.per_key import keyed
 from keyloom.operators.routing import route
-from keyloom.sources.partitioned import PartitionedDataset
 from keyloom.sources.tables import SCHEMAS
 from keyloom.streaming import sensors, tables
 from keyloom.streaming.deadlines import OverdueGates
@@ -41,9 +40,9 @@ def _replayed(
 
 
 @entry_point
-def ingest_reviews(workspace: Workspace, landing_dir: str) -> PartitionedDataset:
+def ingest_reviews(workspace: Workspace, landing_dir: str) -> ChangeDataset:
     """Append newly landed reviews to their declared markets, setting the others aside."""
-    markets = workspace.partitioned("ingested_reviews", keys_of="reviews_by_market")
+    markets = workspace.changing("ingested_reviews", ["review_id"], keys_of="reviews_by_market")
     landing = _landing(workspace, landing_dir, "reviews", markets.path)
     tables.ingest(landing, keyed(landing.stream(), "market"), markets)
     return markets

@@ -135,7 +135,7 @@ class ChangeTable:
             return self._add_changes(state, self._in_files(winners, size))
 
     def insert(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> int:
-        """Store rows whose ids are known to be new, and return their number. ``notes`` are committed with them."""
+        """Store rows that replace none, without a search, and return their number. ``notes`` are committed too."""
         new = rows.withColumn(LEAVES, F.lit(None).cast("string")).hint("rebalance", *self.ids)
         return self._add_changes(self._state(rows), new, notes)
 

@@ -204,7 +204,7 @@ class VersionedDataset(_History, DeclaredKeys):
         """Make a draft the newest version, with any ``notes`` that JSON can hold, and return the keys that it fills."""
         newest = self._newest()
         self._publish(newest, name, Version(saves=self._saves_with(newest, draft), notes=notes or {}))
-        return list(draft.save.keys)
+        return [] if name in newest.names else list(draft.save.keys)
 
     def _saves_with(self, version: Version, draft: Draft) -> list[Save]:
         """The saves of the version that a draft would make, provided that their columns go together."""

@@ -13,13 +13,17 @@ from keyloom.functions.keys import KEY
 from keyloom.layouts.changes import ChangeTable
 from keyloom.operators.versions import keep_latest
 from keyloom.plans.declarations import Declarations
-from keyloom.sources.keyed_table import KeyedTable
 from keyloom.streaming.landing import Landing
 
 
-def ingest(landing: Landing, rows: DataFrame, table: KeyedTable) -> None:
-    """Append the new keyed ``rows`` of a landing folder to their partitions, exactly once."""
-    landing.catch_up(rows, table.append)
+def ingest(landing: Landing, rows: DataFrame, table: ChangeTable) -> None:
+    """Append the new keyed ``rows`` of a landing folder, exactly once: each batch is committed with its number."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > table.notes().get("batch_id", -1):
+            table.insert(batch, {"batch_id": batch_id})
+
+    landing.catch_up(rows, append)
 
 
 def keep_current(landing: Landing, rows: DataFrame, table: ChangeTable) -> None:

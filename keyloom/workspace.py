@@ -87,7 +87,9 @@ class Workspace(Inputs):
         """As ``partitioned``, for an output whose every save is published in one step, as a version."""
         return VersionedDataset(self.spark, self.path(name), self.declarations.keys(keys_of or name), **options)
 
-    def changing(self, name: str, ids: Sequence[str], version: str, keys_of: str | None = None) -> ChangeDataset:
+    def changing(
+        self, name: str, ids: Sequence[str], version: str | None = None, keys_of: str | None = None
+    ) -> ChangeDataset:
         """As ``partitioned``, for an output that small batches keep at the greatest ``version`` of each id."""
         return ChangeDataset(self.spark, self.path(name), self.declarations.keys(keys_of or name), ids, version)
 

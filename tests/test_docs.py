@@ -3,16 +3,20 @@
 import re
 from pathlib import Path
 
+import pytest
+
 import keyloom
 from keyloom import cli
 
 ROOT = Path(__file__).parents[1]
 
 
-def test_the_example_in_the_readme_runs(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("document", ["README.md", "docs/tables.md"])
+def test_the_examples_run(spark, tmp_path, monkeypatch, document):
     monkeypatch.setattr(keyloom, "build_session", lambda master: spark)
-    [example] = re.findall(r"```python\n(.*?)```", (ROOT / "README.md").read_text(), re.DOTALL)
-    exec(example.replace("/data/example", str(tmp_path)), {})
+    examples = re.findall(r"```python\n(.*?)```", (ROOT / document).read_text(), re.DOTALL)
+    assert examples
+    exec("".join(examples).replace("/data/example", str(tmp_path)), {})
 
 
 def test_every_job_and_report_is_documented():

@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from keyloom.jobs import audits, flight_files, markets, quality, run_reports
+from keyloom.jobs import audits, correlations, flight_files, markets, quality, releases, run_reports, upkeep
 from keyloom.sources import lookups
 from keyloom.sources.tables import SCHEMAS
 from tests.awkward_tables import write_table
@@ -324,3 +324,115 @@ def test_the_current_model_is_that_of_the_last_run_to_write_it(result):
     assert result(run_reports.model_provenance, job_runs=runs, run_events=events) == [
         (5, "prod", "price.regressor", 2, NOON, 2, 0.2, 7, False)
     ]
+
+
+def reviews_of(columns, *rows):
+    """Reviews with the named columns. A time is given as a month and a day of 2024."""
+    dated = ([datetime(2024, *cell) if isinstance(cell, tuple) else cell for cell in row] for row in rows)
+    named = (dict(zip(columns.split(), row, strict=True)) for row in dated)
+    return [{"review_id": number, "revision": 1, "landed_at": NOON} | row for number, row in enumerate(named)]
+
+
+def test_only_winners_are_added_and_compacting_leaves_one_file(result):
+    rows = [(1, 1, "a", (4, 1), 10), (1, 1, "a", (4, 1), 10), (1, 3, "b", (4, 24), 30), (1, 2, "a", (4, 25), 20)]
+    rows += [(2, 1, "b", (4, 26), 1), (2, 2, "b", (4, 26), 2), (3, 1, "a", (4, 30), 5), (3, 2, None, (5, 9), 5)]
+    table = reviews_of("review_id revision market landed_at fare_cents", *rows)
+    assert result(upkeep.change_compaction_job, {"reviews_by_market": ["a", "b", "c"]}, reviews=table) == [
+        ("a", 2, 0, 0, 0, 2, 0),
+        ("b", 2, 2, 2, 32, 2, 1),
+        ("c", 0, 0, 0, 0, 0, 0),
+    ]
+
+
+def test_the_five_latest_reviewers_are_erased_with_ties_to_the_smaller_id(result):
+    rows = [(reviewer, "a", (4, 1), 10) for reviewer in range(1, 7)]
+    rows += [(9, "a", (4, 2), 10), (9, "b", (1, 1), 10), (None, "c", (5, 1), 7), (6, "stray", (6, 1), 10)]
+    table = reviews_of("reviewer_id market landed_at fare_cents", *rows)
+    assert result(upkeep.targeted_erasure_job, {"reviews_by_market": ["a", "b", "c"]}, reviews=table) == [
+        ("a", 5, 2, 20, 1, 1, 1),
+        ("b", 1, 0, 0, 1, 1, 1),
+        ("c", 0, 1, 7, 1, 0, 0),
+    ]
+
+
+def test_a_refused_save_makes_no_version_and_a_stopped_one_shows_nothing(result):
+    table = reviews_of("market landed_at fare_cents", ("halo", (2, 1), 5), ("halo", (3, 5), 6), ("a", (4, 1), None))
+    assert result(releases.versioned_publish_job, {"reviews_by_market": ["a", "halo"]}, reviews=table) == [
+        ("after_retry", "a", "run3", 1, 0),
+        ("after_retry", "halo", "run3", 2, 11),
+        ("after_stop", "halo", "run1", 1, 5),
+        ("pinned", "halo", "run1", 1, 5),
+    ]
+
+
+@pytest.mark.parametrize("months", [[1, 2, 3], [1], [3]])
+def test_each_month_lacks_what_its_save_lacked(result, months):
+    scores = {"comfort": 1, "service": 2, "punctuality": 3}
+    rows = ((7, (month, 9), 80, 5, "a", scores) for month in months)
+    table = reviews_of("review_id reviewed_at rating fare_cents market scores", *rows)
+    gathered = {1: (80, 5, None, 1, None), 2: (80, 5, "a", 1, 2), 3: (None, 5, "a", 1, 2)}
+    found = result(releases.evolving_schema_job, {"reviews_by_month": ["2024-01", "2024-02", "2024-03"]}, reviews=table)
+    assert found == [(f"2024-0{month}", month, 7, 1, *gathered[month]) for month in months]
+
+
+def test_a_fare_covers_the_price_from_exactly_a_full_trip_on(result):
+    fleet = [{"shuttle_id": ship, "export_seq": ship, "passenger_capacity": 3, "price": "$3.03"} for ship in (1, 2)]
+    rows = [(1, (3, 1), 101), (1, (3, 1), 100), (1, (4, 1), None), (1, (4, 2), 2**31 - 1), (None, (3, 1), 5)]
+    table = reviews_of("shuttle_id landed_at fare_cents", *rows)
+    assert result(upkeep.stored_join_job, shuttles=fleet, reviews=table) == [
+        (1, 1, 2, 201, 1),
+        (1, 2, 0, 0, 0),
+        (2, 1, 4, 200 + 2**31, 2),
+        (2, 2, 0, 0, 0),
+    ]
+
+
+def test_a_revised_fare_that_is_no_record_stops_at_its_month(result):
+    rows = [(1, 1, (1, 5), (1, 6), "a", 90), (2, 1, (1, 5), (1, 6), "a", 10), (2, 2, (1, 5), (4, 20), "a", 20)]
+    keys = {"reviews_by_day": ["2024-01-05", "2024-02-05"], "reviews_by_month": ["m"], "reviews_by_quarter": ["q"]}
+    hops = [(*list(keys)[:2], "2024-01-05", ["m"]), (*list(keys)[1:], "m", ["q"])]
+    table = reviews_of("review_id revision reviewed_at landed_at market fare_cents", *rows)
+    found = result(releases.content_refresh_job, keys, key_mappings=hops, reviews=table)
+    assert [(*row[1:6], row[6] == row[7]) for row in found] == [
+        ("2024-01-05", True, 1, 1, 2, False),
+        ("2024-02-05", True, 0, 0, 0, True),
+        ("m", True, 0, 0, 1, True),
+        ("q", False, 0, 0, 1, True),
+    ]
+
+
+def test_one_drifted_column_refuses_its_market(result):
+    rows = [("a", (2, 1), 50, fare) for fare in range(4)] + [("a", (3, 1), None, fare) for fare in range(4, 9)]
+    rows += [("b", (2, 1), 1, 1), ("b", (3, 1), 1, 1), ("b", (3, 1), 2, 1)]
+    table = reviews_of("market landed_at rating fare_cents", *rows)
+    assert result(releases.drift_check_job, {"checked_reviews": ["a", "b"]}, reviews=table) == [
+        ("a", "fare_cents", 4, 5, 1.0, True, False, 4),
+        ("a", "rating", 4, 0, None, False, False, 4),
+        ("b", "fare_cents", 1, 2, 0.0, False, True, 2),
+        ("b", "rating", 1, 2, 0.5, False, True, 2),
+    ]
+
+
+def test_correlations_use_the_rows_that_have_both_values(result):
+    rows = [("a", 1, 1, {"comfort": 3}), ("a", 2, 3, {"comfort": 3}), ("a", 3, 2, None), ("a", None, 9, None)]
+    table = reviews_of("market rating fare_cents scores", *rows)
+    found = result(correlations.in_memory_step_job, {"reviews_by_market": ["a", "b"]}, reviews=table)
+    assert len(found) == 10 and [row[1:] for row in found if row[3]] == [
+        ("fare_cents", "comfort", 2, None),
+        ("rating", "comfort", 2, None),
+        ("rating", "fare_cents", 3, 0.5),
+    ]
+
+
+def test_the_critical_path_takes_each_steps_slowest_key_and_no_cycle(result):
+    spans = [(1, "make", "x", 0, 4), (1, "make", "x", 4, 7), (1, "make", "y", 2, 8), (1, "use", None, 10, 12)]
+    spans += [(1, "unknown", None, 3, 3), (1, "use", None, 9, 5), (2, "use", None, 0, 1), (2, "back", None, 1, 2)]
+    events = [
+        written(0, run_id=run_id, step_name=step, upstream_key=key, attempt=attempt, event_type=kind)
+        | {"event_at": NOON + timedelta(microseconds=time)}
+        for attempt, (run_id, step, key, *times) in enumerate(spans)
+        for kind, time in zip(("step_start", "step_success" if attempt else "step_failure"), times, strict=True)
+    ]
+    wiring = steps(make=([], ["a"]), use=(["a", "c"], ["b"]), back=(["b"], ["c"]))
+    found = result(run_reports.run_parallelism, flow_steps=wiring, run_events=events * 2)
+    assert found == [(1, 15, 10, 2, 9), (2, 2, 2, 1, None)]

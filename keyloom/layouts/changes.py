@@ -139,6 +139,10 @@ class ChangeTable:
         new = rows.withColumn(LEAVES, F.lit(None).cast("string")).hint("rebalance", *self.ids)
         return self._add_changes(self._state(rows), new, notes)
 
+    def append(self, rows: DataFrame, batch_id: int) -> int:
+        """Insert a batch of a stream, unless it is one that comes again after a stop."""
+        return self.insert(rows, {"batch_id": batch_id}) if batch_id > self.notes().get("batch_id", -1) else 0
+
     def compact(self, file_bytes: int | None = None) -> None:
         """Pack the changes into their partitions as files of about ``file_bytes``, and drop the superseded rows.
 

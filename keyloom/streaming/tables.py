@@ -13,17 +13,13 @@ from keyloom.functions.keys import KEY
 from keyloom.layouts.changes import ChangeTable
 from keyloom.operators.versions import keep_latest
 from keyloom.plans.declarations import Declarations
+from keyloom.sources.keyed_table import KeyedTable
 from keyloom.streaming.landing import Landing
 
 
-def ingest(landing: Landing, rows: DataFrame, table: ChangeTable) -> None:
-    """Append the new keyed ``rows`` of a landing folder, exactly once: each batch is committed with its number."""
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > table.notes().get("batch_id", -1):
-            table.insert(batch, {"batch_id": batch_id})
-
-    landing.catch_up(rows, append)
+def ingest(landing: Landing, rows: DataFrame, table: ChangeTable | KeyedTable) -> None:
+    """Append the new keyed ``rows`` of a landing folder, exactly once. Only a ``ChangeTable`` packs its small files."""
+    landing.catch_up(rows, table.append)
 
 
 def keep_current(landing: Landing, rows: DataFrame, table: ChangeTable) -> None:
@@ -42,9 +38,10 @@ def keep_delivered_files(
     table = ChangeTable(landing.spark, path, paths.SITE_PARTITION, paths.precedence())
 
     def merge(files: DataFrame, _: int) -> None:
-        lines = read(paths.resolve_bodies(files, declarations, "copy")).withColumnRenamed(KEY, "file_key")
+        # A file may land twice in one batch. Its rows are read in a fixed order, so their numbers tell copies apart.
+        numbered = files.withColumn("copy", F.monotonically_increasing_id())
+        lines = read(paths.resolve_bodies(numbered, declarations, "copy")).withColumnRenamed(KEY, "file_key")
         table.merge(lines.withColumn(KEY, F.concat_ws(".", "dataset_name", "file_key")))
 
-    landed_as = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    landing.catch_up(landing.stream().withColumn("copy", landed_as), merge)
+    landing.catch_up(landing.stream(), merge)
     return table

@@ -39,7 +39,6 @@ from keyloom.monitoring import assets, gates, runs, steps
 from keyloom.plans.declarations import Gate
 from keyloom.plans.flow import pass_on
 from keyloom.plans.run_log import EVENT_COLUMNS
-from keyloom.sources.keyed_table import KeyedTable
 from keyloom.streaming.landing import Landing
 from keyloom.streaming.sensors import raise_failure_alerts
 from tests.helpers import data_files, keyed_rows, rows_of
@@ -149,9 +148,9 @@ def test_a_failure_is_announced_logged_and_raised(catalog, log):
 def test_the_log_can_be_watched_for_failures_one_file_at_a_time(spark, catalog, log, tmp_path):
     with pytest.raises(OSError):
         run_flow(Flow([Step("sink", Flaky(1), ["number"])]), catalog, log.open("job", run_id=4))
-    alerts, progress = KeyedTable(spark, str(tmp_path / "alerts")), tmp_path / "progress"
+    progress = tmp_path / "progress"
     events = Landing(spark, f"{log.folder}/events", EVENT_COLUMNS, str(progress), FileFormat("json"), batch_size=1)
-    raise_failure_alerts(events, log.runs(), alerts)
+    alerts = raise_failure_alerts(events, log.runs(), str(tmp_path / "alerts"))
     assert rows_of(alerts.read(), "run_id", "env", "alert_text") == [(4, "dev", "OSError: made up for the test")]
     assert (progress / "commits" / "3").exists()
 

@@ -75,7 +75,7 @@ def test_a_gate_is_not_released_before_its_last_key(workspace, tmp_path):
 
 
 def test_a_file_that_lands_twice_in_one_batch_gives_its_lines_once(workspace, tmp_path):
-    file = (1, 7, "daily_flights", "raw/daily/d1.csv", None, "flight_code\nF1")
+    file = (1, 7, "daily_flights", "raw/daily/d2.csv", None, "flight_code\nF1")
     write_table(tmp_path / "landing", "landed_files", [file, file])
     assert rows_of(streams.load_arrivals(workspace, str(tmp_path / "landing")).read(), "line_no") == [(1,), (2,)]
 

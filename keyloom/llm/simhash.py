@@ -5,7 +5,8 @@ radius hold no near pair and never meet; the others are compared in full, by exc
 
 That alone would leave a third of all pairs to compare. So the fingerprints are first dealt into bins, once for each of
 ``radius + 1`` parts of their bits, and tiles meet only within a bin. Near fingerprints agree in at least one part, so
-no link is lost, and as the number of bins grows with the corpus, the work per fingerprint does not.
+no link is lost. The number of bins grows with the corpus until a part's bits are used up, which for a radius of 2 is at
+about nine billion distinct fingerprints. Only beyond that does the work per fingerprint grow.
 """
 
 from collections.abc import Iterator

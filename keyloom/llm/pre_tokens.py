@@ -7,11 +7,13 @@ So the tokens of a text are always those of its pieces.
 
 import json
 from collections.abc import Callable
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 
 from keyloom.llm.batches import joined_bytes
 
@@ -25,6 +27,8 @@ _WORD_SPLIT = {
 }
 _MARKS = '.,!?;:)"'
 _PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]*$"
+# What a SentencePiece model writes for a space, and puts before every text.
+_WORD_START = "▁"
 
 
 class Pieces(NamedTuple):
@@ -65,11 +69,11 @@ def cut_words(texts: pa.Array) -> Pieces:
     return Pieces(*numbers, parts.indices.to_numpy().reshape(2, -1), parts.dictionary)
 
 
-def cut_before_spaces(texts: pa.Array) -> Pieces:
-    """Cut before every space or line break that follows a visible ASCII character, and drop nothing."""
-    content, bounds = joined_bytes(texts)
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[1:-1] = np.isin(content[1:], list(b" \n")) & (content[:-1] > ord(" ")) & (content[:-1] < 127)
+def _is_visible(content: np.ndarray) -> np.ndarray:
+    return (content > ord(" ")) & (content < 127)
+
+
+def _cut_at(content: np.ndarray, bounds: np.ndarray, is_cut: np.ndarray) -> Pieces:
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(content)])
@@ -78,14 +82,49 @@ def cut_before_spaces(texts: pa.Array) -> Pieces:
     return Pieces(np.searchsorted(cuts, bounds), words.indices.to_numpy(), parts, words.dictionary)
 
 
+def cut_before_spaces(texts: pa.Array) -> Pieces:
+    """Cut before every space or line break that follows a visible ASCII character, and drop nothing."""
+    content, bounds = joined_bytes(texts)
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[1:-1] = np.isin(content[1:], list(b" \n")) & _is_visible(content[:-1])
+    return _cut_at(content, bounds, is_cut)
+
+
+def cut_at_lone_spaces(texts: pa.Array) -> Pieces:
+    """Cut at every space between two visible ASCII characters and drop it, for a tokenizer that puts it back."""
+    content, bounds = joined_bytes(texts)
+    is_dropped, is_visible = np.zeros(len(content) + 1, bool), _is_visible(content)
+    is_dropped[1:-2] = (content[1:-1] == ord(" ")) & is_visible[:-2] & is_visible[2:]
+    # A space at either end of a text has one of its neighbours in another text.
+    is_dropped[bounds] = is_dropped[bounds - 1] = False
+    moved = bounds - np.searchsorted(np.flatnonzero(is_dropped), bounds)
+    return _cut_at(content[~is_dropped[:-1]], moved, np.roll(is_dropped, 1)[~is_dropped])
+
+
 def keep_whole(texts: pa.Array) -> Pieces:
     """Cut nowhere."""
     numbers = np.arange(len(texts) + 1)
     return Pieces(numbers, numbers[:-1], numbers[None, :-1], texts.cast(pa.large_string()))
 
 
-def cutter_for(definition: str) -> Cutter:
-    """The finest way of cutting that is known to be safe for the tokenizer with this JSON ``definition``."""
+def _takes_words_singly(model: SentencePieceProcessor) -> bool:
+    """Whether a model merges pairs within words only, has bytes for unknown characters, and marks a text's start."""
+    numbers, visible = range(model.vocab_size()), list(map(chr, range(ord(" ") + 1, 127)))
+    spans_words = any(_WORD_START in model.id_to_piece(number).lstrip(_WORD_START) for number in numbers)
+    every_pair = " ".join(map(" ".join, product(visible, visible)))
+    marks_starts = model.normalize(every_pair) == f" {every_pair}".replace(" ", _WORD_START)
+    try:
+        # Only a unigram model has alternatives. It sums rounded scores along the whole text, so it cannot be cut.
+        model.nbest_encode("a", nbest_size=2)
+    except RuntimeError:
+        return marks_starts and not spans_words and any(map(model.is_byte, numbers))
+    return False
+
+
+def cutter_for(definition: str | bytes) -> Cutter:
+    """The finest way of cutting that is known to be safe for a tokenizer's JSON, or for a SentencePiece model."""
+    if isinstance(definition, bytes):
+        return cut_at_lone_spaces if _takes_words_singly(SentencePieceProcessor(model_proto=definition)) else keep_whole
     settings = json.loads(definition)
     normalizer, splitter = (settings[name] or {} for name in ("normalizer", "pre_tokenizer"))
     for added in settings["added_tokens"]:

@@ -6,7 +6,7 @@ both lack is encoded. Both tiers hold the pre-tokens themselves and not their ha
 """
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from pathlib import Path
@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from keyloom.llm.batches import per_task, small_batches
@@ -67,10 +68,26 @@ def _summarise_texts(cut: Cutter, capacity: int, batches: Iterator[pa.RecordBatc
     return _summarise(map(counted, texts), capacity)
 
 
+def _encoder(definition: str | bytes) -> Callable[[list[str]], Sequence[int]]:
+    """A function that has the tokenizer's own library count the tokens in each of some texts."""
+    if isinstance(definition, bytes):
+        model = SentencePieceProcessor(model_proto=definition)
+        return lambda texts: list(map(len, model.encode(texts, num_threads=1)))
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def lengths(texts: list[str]) -> np.ndarray:
+        owners = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False).word_ids
+        return np.bincount(np.array(owners, np.int64), minlength=len(texts))
+
+    return lengths
+
+
 class _Lookup:
     """The two tiers. Spark keeps a broadcast value for as long as its Python worker lives, and the cache with it."""
 
-    def __init__(self, definition: str, frequent: LengthTable, cached: int):
+    def __init__(self, definition: str | bytes, frequent: LengthTable, cached: int):
         self._definition, self._frequent, self._cached = definition, frequent, cached
 
     @cached_property
@@ -78,11 +95,8 @@ class _Lookup:
         return LengthTable(self._cached)
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def _encode(self) -> Callable[[list[str]], Sequence[int]]:
+        return _encoder(self._definition)
 
     def lengths(self, pre_tokens: pa.Array) -> np.ndarray:
         """The number of tokens in each of some distinct pre-tokens."""
@@ -100,17 +114,15 @@ class _Lookup:
         """The same from the tokenizer, which is given many at a time and keeps them apart."""
         lengths = np.zeros(len(pre_tokens), np.int64)
         for part in small_batches(pre_tokens, _BYTES_PER_CALL):
-            some = pre_tokens[part].to_pylist()
-            owners = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).word_ids
-            lengths[part] = np.bincount(np.array(owners, np.int64), minlength=len(some))
+            lengths[part] = self._encode(pre_tokens[part].to_pylist())
         return lengths
 
 
 @dataclass(frozen=True)
 class TokenCounter:
-    """The JSON ``definition`` of a tokenizer, and how many pre-tokens each tier holds, at 50 bytes each."""
+    """A tokenizer's JSON or a SentencePiece model's bytes, and the pre-tokens that each tier holds, at 50 bytes."""
 
-    definition: str
+    definition: str | bytes
     frequent: int = 1 << 18
     cached: int = 1 << 20
 
@@ -120,8 +132,9 @@ class TokenCounter:
 
     @classmethod
     def load(cls, file_name: str, folder: str | None = None, **sizes: int) -> Self:
-        """Read a ``tokenizers`` file from ``folder``, by default TOKENIZER_DIR. Executors need not have the file."""
-        return cls(Path(folder or os.environ["TOKENIZER_DIR"], file_name).read_text("utf-8"), **sizes)
+        """Read a ``.json`` or ``.model`` file from ``folder``, by default TOKENIZER_DIR. Executors need not have it."""
+        path = Path(folder or os.environ["TOKENIZER_DIR"], file_name)
+        return cls(path.read_bytes() if path.suffix == ".model" else path.read_text("utf-8"), **sizes)
 
     def frequent_lengths(self, docs: DataFrame, text_column: str = "text") -> LengthTable:
         """The first tier, from one pass over all texts. It serves any corpus with similar words just as well.

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from keyloom.llm import pre_tokens, token_counts
@@ -21,6 +22,8 @@ FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "Internationa
 
 
 def plain_counts(definition, texts):
+    if isinstance(definition, bytes):
+        return list(map(len, SentencePieceProcessor(model_proto=definition).encode([text or "" for text in texts])))
     tokenizer = Tokenizer.from_str(definition)
     return [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
 
@@ -40,10 +43,13 @@ def counter():
         (TOKENIZER_FILE, {}, pre_tokens.cut_words),
         ("byte_bpe_50k.json", {}, pre_tokens.cut_before_spaces),
         ("byte_bpe_50k.json", {"normalizer": {"type": "Prepend", "prepend": "a"}}, pre_tokens.keep_whole),
+        ("piece_bpe_32k.model", {}, pre_tokens.cut_at_lone_spaces),
     ],
 )
 def test_the_pieces_of_a_text_have_as_many_tokens_as_the_whole(file_name, changes, cutter):
-    definition, chance = json.dumps(json.loads(TokenCounter.load(file_name).definition) | changes), random.Random(5)
+    definition, chance = TokenCounter.load(file_name).definition, random.Random(5)
+    if changes:
+        definition = json.dumps(json.loads(definition) | changes)
     assert pre_tokens.cutter_for(definition) is cutter
     lookup = token_counts._Lookup(definition, LengthTable(0), cached=300)
     batches = [["".join(chance.choices(FRAGMENTS, k=chance.randrange(12))) for _ in range(200)] for _ in range(30)]
@@ -52,6 +58,12 @@ def test_the_pieces_of_a_text_have_as_many_tokens_as_the_whole(file_name, change
         assert pieces.totals(lookup.lengths(pieces.pre_tokens)).tolist() == plain_counts(definition, texts)
 
 
+def test_only_a_lone_space_within_one_text_is_dropped():
+    pieces = pre_tokens.cut_at_lone_spaces(pa.array(["skipped", "a b ", "c", " d  e f", "", " ", "é g"])[1:])
+    assert pieces.pre_tokens.take(pieces.words).to_pylist() == ["a", "b ", "c", " d  e", "f", " ", "é g"]
+    assert pieces.bounds.tolist() == [0, 2, 3, 5, 5, 6, 7]
+
+
 def test_the_table_holds_exactly_its_keys_until_it_is_full():
     words, table = ["", "a", "a\0", "x" * 24, "x" * 23, *map(str, range(995))], LengthTable(1024)
     lengths = np.arange(len(words)) % 200
@@ -84,7 +96,9 @@ def test_the_first_tier_has_the_frequent_pre_tokens_of_all_tasks(spark, counter,
     assert counts == list(enumerate(plain_counts(counter.definition, texts)))
 
 
-def test_odd_rows_and_clashing_columns(spark, counter):
+@pytest.mark.parametrize("file_name", [TOKENIZER_FILE, "piece_bpe_32k.model"])
+def test_odd_rows_and_clashing_columns(spark, file_name):
+    counter = TokenCounter.load(file_name)
     docs = with_extras(documents(spark, [*odd_rows(), (1, "ab" * 100_000)]), "n_tokens", "pre_token", "weight")
     counted = count_tokens(docs, counter)
     texts, counts = zip(*rows_of(counted, "text", "n_tokens"), strict=True)

@@ -4,6 +4,7 @@ from keyloom.functions.keys import KEY, UPSTREAM_KEY
 from keyloom.layouts.buckets import BucketedTable
 from keyloom.layouts.changes import ChangeDataset, ChangeTable, Upkeep
 from keyloom.layouts.contents import TrackedDataset
+from keyloom.layouts.followers import FollowingTotals
 from keyloom.layouts.indexed import IndexedDataset
 from keyloom.layouts.versions import VersionedDataset, VersionedTable
 from keyloom.operators.checks import Rule
@@ -40,6 +41,7 @@ __all__ = [
     "FileFormat",
     "FlatFileDataset",
     "Flow",
+    "FollowingTotals",
     "Hooks",
     "IndexedDataset",
     "KeyMapping",

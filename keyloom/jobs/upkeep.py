@@ -14,8 +14,10 @@ from keyloom.jobs import reviews
 from keyloom.jobs.preparation import clean_shuttles
 from keyloom.layouts.buckets import BucketedTable
 from keyloom.layouts.changes import FILE_BYTES, ChangeDataset
+from keyloom.layouts.followers import FollowingTotals
 from keyloom.layouts.indexed import ROWS_PER_FILE, IndexedDataset
 from keyloom.operators.per_key import count_per_key, for_every_key, keyed, stack
+from keyloom.operators.routing import route
 from keyloom.plans.threads import side_by_side
 from keyloom.sources.lookups import snapshot
 from keyloom.workspace import Workspace, entry_point
@@ -63,6 +65,39 @@ def change_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.select(KEY, "rows_added", "rows_before", "rows_after", "fare_total", "files_before", "files_after")
 
 
+@entry_point
+def follow_zone_totals(workspace: Workspace) -> DataFrame:
+    """Bring the current reviews, fares and ratings per zone and day up to date with the changes merged since.
+
+    A revision that moves a review to another market or day is taken out of the old totals and added to the new.
+    """
+    to_zones = workspace.declarations.mapping("reviews_by_market", "reviews_by_zone").first_only()
+
+    def by_zone_and_day(rows: DataFrame) -> DataFrame:
+        return route(rows, to_zones, on_unmapped="drop").withColumn("review_day", F.to_date("reviewed_at"))
+
+    is_rated = reviews.RATING_IN_RANGE.holds()
+    amounts = {
+        "fare_total": F.col("fare_cents"),
+        "rated_rows": is_rated.cast("int"),
+        "rating_total": F.when(is_rated, F.col("rating")),
+    }
+    path, by = workspace.path("current_zone_totals"), [KEY, "review_day"]
+    totals = FollowingTotals(_current_reviews(workspace), path, by, amounts, by_zone_and_day)
+    totals.refresh()
+    return totals.load()
+
+
+def revised_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals per zone and day that have followed the packed history, and then the revisions that landed later."""
+    workspace, packed_until = Workspace.scratch(spark, data_dir), _BATCH_ENDS[0]
+    merge_review_changes(workspace, until=packed_until).compact()
+    follow_zone_totals(workspace)
+    for since, until in pairwise([packed_until, _BATCH_ENDS[-1], None]):
+        merge_review_changes(workspace, since, until)
+    return follow_zone_totals(workspace)
+
+
 @entry_point
 def archive_reviews(
     workspace: Workspace, since: str | None = None, until: str | None = None, rows_per_file: int = ROWS_PER_FILE

@@ -1,7 +1,7 @@
 """What ``upkeep`` returns, less the numbers of files, as DuckDB SQL."""
 
 from keyloom.jobs.preparation_sql import CLEAN_SHUTTLES
-from keyloom.jobs.reviews_sql import CURRENT_REVIEWS, FARE_TOTAL, REVIEWS_BY_MARKET, keys_of
+from keyloom.jobs.reviews_sql import CURRENT_REVIEWS, FARE_TOTAL, REVIEWS_BY_MARKET, first_target, keys_of
 
 MARKETS_AROUND_COMPACTION = f"""
 WITH arrivals AS (
@@ -16,6 +16,14 @@ SELECT partition_key, (SELECT count(*) FROM winners w WHERE w.partition_key = k.
 FROM {keys_of("reviews_by_market")} k LEFT JOIN {CURRENT_REVIEWS} ON market = partition_key GROUP BY 1
 """
 
+CURRENT_ZONE_TOTALS = f"""
+SELECT target AS partition_key, reviewed_at::DATE AS review_day, count(*) AS row_count, {FARE_TOTAL},
+       count(*) FILTER (rating BETWEEN 0 AND 100) AS rated_rows,
+       coalesce(sum(rating) FILTER (rating BETWEEN 0 AND 100), 0)::BIGINT AS rating_total
+FROM {CURRENT_REVIEWS} JOIN {first_target("reviews_by_market", "reviews_by_zone")} ON market = upstream_key
+WHERE market IN {keys_of("reviews_by_market")} GROUP BY 1, 2
+"""
+
 MARKETS_AFTER_ERASURE = f"""
 WITH request AS (
     SELECT reviewer_id, true AS erased FROM {REVIEWS_BY_MARKET} WHERE reviewer_id IS NOT NULL

@@ -29,9 +29,10 @@ from keyloom.sources.datasets import DocumentDataset, column_types
 from keyloom.sources.keyed_table import folder_column, folder_name
 from keyloom.sources.lookups import MAX_BROADCAST_BYTES, collect_declared, lookup_table, small_table
 from keyloom.sources.partitioned import DeclaredKeys
-from keyloom.sources.scratch import ScratchFolder
+from keyloom.sources.scratch import ScratchFolder, materialize
 
 FILE_BYTES = 128 << 20
+SIGN = "_sign"
 
 _BYTES_PER_CELL = 16
 
@@ -78,6 +79,19 @@ class _Usage(NamedTuple):
     change_files: int = 0
 
 
+class ChangeFeed(NamedTuple):
+    """What takes a reader of a table from an earlier commit to ``commit``.
+
+    Each of the ``rows`` has the name of its partition in ``_home``, and a ``_sign``: 1 if it came, -1 if it went. The
+    ``restated`` partitions were compacted in between, which drops their history. A reader forgets what it had of those,
+    and all their current rows come again.
+    """
+
+    commit: int
+    rows: DataFrame
+    restated: frozenset[str]
+
+
 class ChangeTable:
     """The greatest ``version`` of each id, under any keys. An id may have several rows, which come and go together.
 
@@ -105,9 +119,13 @@ class ChangeTable:
         return self._commits.exists()
 
     def notes(self) -> Mapping[str, Any]:
-        """What the last ``insert`` stored beside its rows."""
+        """The last notes that a batch stored beside its rows."""
         return self._commits.load()["notes"] if self.is_stored() else {}
 
+    def last_commit(self) -> int:
+        """The number of the newest commit; 0 before the first."""
+        return self._commits.versions()
+
     def read(self, keys: Iterable[str | None] | None = None) -> DataFrame:
         """The current rows under ``keys``, or all of them. They are not shuffled while the replaced ids are few."""
         state = self._state()
@@ -117,22 +135,48 @@ class ChangeTable:
         """The stored rows of the ``wanted`` ids, superseded ones too, from the files that may hold them."""
         return self._rivals(self._state(), wanted).drop(HOME, LEAVES, COMMIT)
 
-    def merge(self, batch: DataFrame) -> int:
+    def changes_since(self, commit: int) -> ChangeFeed:
+        """The net changes after an earlier ``commit``, or after 0 the whole table.
+
+        A row that came and went in between is left out. Those that went are found by their ids, so of a partition that
+        is not restated, only the files that may hold them are opened.
+        """
+        state = self._state()
+        if not 0 <= commit <= state.commit:
+            raise ParameterError(f"{self.path} has no commit {commit}")
+        known = {Part(**part) for part in self._commits.load(commit)["parts"]} if commit else set()
+        # Rows that enter a partition raise what it has received, and rows that only leave it lower what it holds.
+        restated = frozenset(name for name, part in state.packed.items() if part not in known)
+        is_later, is_restated = F.col(COMMIT) > commit, has_key(restated, HOME)
+
+        fresh = replace(state, parts=state.holding(restated))
+        rows = self._current(fresh, None).where(is_later | is_restated).withColumn(SIGN, F.lit(1))
+        if commit and (replacing := [part for part in state.changes if part.replacing_size]):
+            replacers = state.files.read(replacing).where(F.col(LEAVES).isNotNull()).groupBy(self.ids)
+            spans = replacers.agg(F.max(F.when(is_later, 0).otherwise(F.col(COMMIT))), F.max(is_later))
+            replaced = materialize(spans.toDF(*self.ids, "_current_from", "_went").where("_went").drop("_went"))
+            earlier = self._rivals(state, replaced).where(~is_later & ~is_restated).join(replaced, self.ids)
+            went = earlier.where(F.col(COMMIT) >= F.col("_current_from")).drop("_current_from")
+            rows = rows.unionByName(went.withColumn(SIGN, F.lit(-1)))
+        return ChangeFeed(state.commit, rows.drop(LEAVES, COMMIT), restated)
+
+    def merge(self, batch: DataFrame, notes: Mapping[str, Any] | None = None) -> int:
         """Store the rows of ``batch`` whose id is new or whose version is greater, and return their number.
 
         ``batch`` is computed once; it must hold one version per id. An id whose key changes leaves its old partition,
-        and one that is set aside still keeps older versions out. Merging a batch again writes nothing.
+        and one that is set aside still keeps older versions out. Merging a batch again writes nothing. ``notes`` are
+        committed with the rows.
         """
         state = self._state(batch)
         if not state.parts:
-            return self.insert(batch)
+            return self.insert(batch, notes)
         with ScratchFolder(self.spark, "batch") as scratch:
             batch, _ = scratch.keep(batch)
             _, size = storage.measure(self.spark, scratch.path)
             newest = F.max(self.version).alias("_version"), F.max_by(HOME, COMMIT).alias(LEAVES)
             matched = batch.join(self._rivals(state, batch).groupBy(self.ids).agg(*newest), self.ids, "left")
             winners = matched.where(F.col(LEAVES).isNull() | (self.version > F.col("_version"))).drop("_version")
-            return self._add_changes(state, self._in_files(winners, size))
+            return self._add_changes(state, self._in_files(winners, size), notes)
 
     def insert(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> int:
         """Store rows that replace none, without a search, and return their number. ``notes`` are committed too."""

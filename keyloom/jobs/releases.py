@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.errors import EmptySaveError, MissingDatasetError, SchemaError
-from keyloom.functions.keys import KEY
+from keyloom.functions.keys import KEY, has_key
+from keyloom.functions.measures import total
 from keyloom.jobs import reviews
 from keyloom.jobs.routing import LEVELS
 from keyloom.layouts.contents import Outcome, TrackedDataset
 from keyloom.layouts.versions import VersionedDataset
 from keyloom.operators import drift
-from keyloom.operators.per_key import count_per_key, keyed_by_period, stack
+from keyloom.operators.per_key import count_per_key, for_every_key, keyed_by_period, stack
 from keyloom.sources.lookups import small_table
 from keyloom.workspace import Workspace, entry_point
 
@@ -71,6 +72,57 @@ def versioned_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.groupBy("load_name", KEY, "version_name").agg(*reviews.count_and_fares())
 
 
+def _reloaded_markets(workspace: Workspace) -> VersionedDataset:
+    return workspace.versioned("reloaded_markets", keys_of="reviews_by_market")
+
+
+@entry_point
+def reload_markets(
+    workspace: Workspace,
+    run_name: str,
+    since: str | None = None,
+    until: str | None = None,
+    markets: Sequence[str] | None = None,
+) -> list[str]:
+    """Replace some markets, or all, by their reviews that landed in a period. One that has none stays as it is."""
+    dataset = _reloaded_markets(workspace)
+    keys = dataset.choose(markets)
+    draft = dataset.stage(reviews.by_market(workspace).where(has_key(keys) & reviews.landed_in(since, until)), keys)
+    return dataset.publish(draft.only(draft.save.keys), run_name)
+
+
+@entry_point
+def compare_reloads(workspace: Workspace, old: str, new: str | None = None) -> DataFrame:
+    """The reviews gained and lost between one reload and another, or the newest, read from the changed markets only."""
+    return _reloaded_markets(workspace).differences(old, new)
+
+
+@entry_point
+def undo_reload(workspace: Workspace, run_name: str) -> DataFrame:
+    """Take a faulty reload back without copying a row, except in the markets that were reloaded again since."""
+    dataset = _reloaded_markets(workspace)
+    undone = dataset.undo(run_name, f"{run_name} undone")
+    outcomes = dict.fromkeys(dataset.keys, "untouched")
+    outcomes |= dict.fromkeys(undone.restored, "restored") | dict.fromkeys(undone.superseded, "superseded")
+    return small_table(workspace.spark, outcomes.items(), f"{KEY} string, outcome string")
+
+
+def version_rollback_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each market regains and loses when a reload that cut off its history is undone, after one was mended."""
+    workspace = Workspace.scratch(spark, data_dir)
+    dataset, copies = _reloaded_markets(workspace), F.col("copies")
+    reload_markets(workspace, "sound", until="2024-04-01")
+    reload_markets(workspace, "faulty", since="2024-03-15")
+    reload_markets(workspace, "mended", markets=[key for key in dataset.keys if key == "halo"])
+    outcomes = undo_reload(workspace, "faulty")
+    moved = compare_reloads(workspace, "mended").groupBy(KEY).agg(
+        total(F.when(copies > 0, copies)).alias("rows_regained"),
+        total(F.when(copies < 0, -copies)).alias("rows_withdrawn"),
+    )
+    contents = dataset.load().groupBy(KEY).agg(*reviews.count_and_fares())
+    return for_every_key(dataset.keys, outcomes, moved, contents).fillna(0)
+
+
 def _evolving_months(workspace: Workspace) -> VersionedDataset:
     return workspace.versioned("evolving_months", keys_of="reviews_by_month", evolving=True)
 

@@ -20,6 +20,21 @@ SELECT load_name, partition_key, version_name, count(*) AS row_count, {FARE_TOTA
 FROM loads JOIN versions USING (version_name) GROUP BY 1, 2, 3
 """
 
+MARKETS_AFTER_UNDOING = f"""
+WITH outcomes AS (
+    SELECT partition_key, CASE WHEN count(*) FILTER (landed_at >= '2024-03-15') = 0 THEN 'untouched'
+                               WHEN partition_key = 'halo' THEN 'superseded' ELSE 'restored' END AS outcome
+    FROM {keys_of("reviews_by_market")} LEFT JOIN {REVIEWS_BY_MARKET} USING (partition_key) GROUP BY 1),
+judged AS (
+    SELECT *, landed_at < '2024-04-01' OR market = 'halo' AS stays
+    FROM outcomes LEFT JOIN {REVIEWS_BY_MARKET} USING (partition_key))
+SELECT partition_key, outcome,
+       count(*) FILTER (outcome = 'restored' AND landed_at < '2024-03-15') AS rows_regained,
+       count(*) FILTER (NOT stays) AS rows_withdrawn, count(*) FILTER (stays) AS row_count,
+       coalesce(sum(fare_cents) FILTER (stays), 0)::BIGINT AS fare_total
+FROM judged GROUP BY 1, 2
+"""
+
 GATHERED_MONTHS = f"""
 SELECT partition_key, CASE WHEN partition_key < '2024-02' THEN 1 WHEN partition_key = '2024-02' THEN 2 ELSE 3 END
            AS from_save,

@@ -10,9 +10,10 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
-from typing import Any, Literal, Self
+from typing import Any, Literal, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyloom.errors import DeclarationError, MissingDatasetError, SchemaError
@@ -66,6 +67,18 @@ class Version:
         """The name that it was published under."""
         return self.names[-1]
 
+    @property
+    def folders(self) -> dict[str, str]:
+        """The folder of the save that holds each key with rows."""
+        return {key: save.folder for save in self.saves for key in save.keys}
+
+
+class Undone(NamedTuple):
+    """The keys that a faulty version changed: those taken back, and those that a later version had changed again."""
+
+    restored: list[str]
+    superseded: list[str]
+
 
 class _History:
     def __init__(self, spark: SparkSession, path: str):
@@ -206,6 +219,55 @@ class VersionedDataset(_History, DeclaredKeys):
         self._publish(newest, name, Version(saves=self._saves_with(newest, draft), notes=notes or {}))
         return [] if name in newest.names else list(draft.save.keys)
 
+    def changed_keys(self, old: str, new: str | None = None) -> list[str]:
+        """The keys whose files a version does not share with another, or with the newest. No data file is opened."""
+        return self._unshared(self.version(old), self.version(new))
+
+    def differences(self, old: str, new: str | None = None, count_name: str = "copies") -> DataFrame:
+        """Each row that two versions hold a different number of times, with the copies gained or, below 0, lost.
+
+        Partitions that the versions share are not read. Rows are compared with the columns of both, and every task adds
+        up equal rows before the shuffle.
+        """
+        versions = self.version(old), self.version(new)
+        lost, gained = (self._gather(version.saves, self._unshared(*versions)) for version in versions)
+        if count_name in (schema := widen(lost.schema, gained.schema)).names:
+            raise SchemaError(f"{self!r} has a column {count_name}; give the count another name")
+        signed = stack(conform(rows, schema).withColumn(count_name, F.lit(n)) for rows, n in ((lost, -1), (gained, 1)))
+        return signed.groupBy(schema.names).agg(F.sum(count_name).alias(count_name)).where(F.col(count_name) != 0)
+
+    def roll_back(self, earlier: str, keys: Iterable[str], name: str | None = None) -> None:
+        """Publish some keys as they were in an earlier version, and the others as they are. No row is copied."""
+        self._take_from(self.version(earlier), self.choose(keys), self._newest(), name)
+
+    def undo(self, faulty: str, name: str) -> Undone:
+        """Take back what one version changed, and keep all that later versions changed, as a version called ``name``.
+
+        No row is copied. If that name is published already, nothing happens, and the result says what happened then.
+        """
+        bad, newest = self.version(faulty), self._newest()
+        before = self._preceding(bad)
+        later = set(self._unshared(bad, self._preceding(self.version(name)) if name in newest.names else newest))
+        changed = self._unshared(before, bad)
+        undone = Undone([key for key in changed if key not in later], [key for key in changed if key in later])
+        if name not in newest.names:
+            self._take_from(before, undone.restored, newest, name)
+        return undone
+
+    def _preceding(self, version: Version) -> Version:
+        return self._read(len(version.names) - 1) if len(version.names) > 1 else Version()
+
+    def _unshared(self, one: Version, other: Version) -> list[str]:
+        ours, theirs = one.folders, other.folders
+        return [key for key in self.keys if ours.get(key) != theirs.get(key)]
+
+    def _take_from(self, earlier: Version, keys: Sequence[str], newest: Version, name: str | None) -> None:
+        saves = self._saves_with(newest, Draft(replace(newest.saves[-1], keys=()), keys))
+        for draft in (Draft(save, ()).only(keys) for save in earlier.saves):
+            if draft.save.keys:
+                saves = self._saves_with(Version(saves=saves), draft)
+        self._publish(newest, name, Version(saves=saves))
+
     def _saves_with(self, version: Version, draft: Draft) -> list[Save]:
         """The saves of the version that a draft would make, provided that their columns go together."""
         replaced = set(draft.replacing)

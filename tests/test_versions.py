@@ -206,3 +206,42 @@ def test_a_cascade_stops_at_a_partition_that_comes_out_unchanged(spark, tmp_path
     assert list(years.refresh_from(months, to_years, greatest, recipe="rewritten")) == ["all"]
     with pytest.raises(WrongKeyError):
         days.refresh(keyed_rows(spark, ("2", 9)), ["3"])
+
+
+def test_undoing_a_version_keeps_later_changes_and_copies_nothing(spark, tmp_path):
+    dataset = VersionedDataset(spark, str(tmp_path), [*KEYS, "d"])
+    dataset.save(keyed_rows(spark, ("a", 1), ("B/", 2), ("d", 3)), "sound")
+    dataset.publish(dataset.stage(keyed_rows(spark, ("B/", -2), ("c", -3)), KEYS), "faulty")
+    dataset.save(keyed_rows(spark, ("B/", 20)), "mended")
+    files = data_files(tmp_path)
+    for _ in stopping_everywhere(lambda: dataset.undo("faulty", "undone")):
+        assert rows_of(dataset.load()) == [("B/", 20), ("c", -3), ("d", 3)]
+    assert rows_of(dataset.load()) == [("B/", 20), ("a", 1), ("d", 3)]
+    assert dataset.undo("faulty", "undone") == (["a", "c"], ["B/"]) and len(dataset.names()) == 4
+
+    dataset.roll_back("sound", ["B/"])
+    assert dataset.changed_keys("sound") == [] and data_files(tmp_path) == files
+    assert dataset.undo("sound", "nothing left").restored == ["a", "B/", "d"] and rows_of(dataset.load()) == []
+
+
+def test_a_key_is_not_rolled_back_to_columns_that_the_others_lack(spark, tmp_path):
+    dataset = VersionedDataset(spark, str(tmp_path), KEYS, overwrite_all=True)
+    dataset.save(keyed_rows(spark, ("a", 1), ("c", 2)), "narrow")
+    dataset.save(keyed_rows(spark, ("a", 1), ("c", 2)).withColumn("tip", F.lit(5)), "wide")
+    with pytest.raises(SchemaError):
+        dataset.roll_back("narrow", ["a"])
+    dataset.roll_back("narrow", ["a", "c"])
+    assert rows_of(dataset.load()) == [("a", 1), ("c", 2)]
+
+
+def test_differences_count_copies_across_schemas_and_skip_shared_partitions(spark, tmp_path):
+    dataset = VersionedDataset(spark, str(tmp_path), KEYS, evolving=True)
+    dataset.save(keyed_rows(spark, *[("a", 1)] * 3, ("a", None), ("a", 2), ("c", 9)), "old")
+    wider = keyed_rows(spark, ("a", 1), ("a", None), ("a", 2)).withColumn("tip", F.when(F.col("value") == 2, 5))
+    dataset.save(wider, "new")
+    differences = dataset.differences("old", "new")
+    assert rows_of(differences) == [("a", 1, None, -2), ("a", 2, 5, 1), ("a", 2, None, -1)]
+    assert not set(differences.inputFiles()) & set(dataset.load(["c"]).inputFiles())
+    assert dataset.differences("new").count() == 0
+    with pytest.raises(SchemaError):
+        dataset.differences("old", count_name="tip")

@@ -126,9 +126,11 @@ STATEMENTS = {
     run_reports.run_parallelism: run_reports_sql.RUN_PARALLELISM,
     correlations.in_memory_step_job: correlations_sql.MARKET_CORRELATIONS,
     releases.versioned_publish_job: releases_sql.LOADED_VERSIONS,
+    releases.version_rollback_job: releases_sql.MARKETS_AFTER_UNDOING,
     releases.evolving_schema_job: releases_sql.GATHERED_MONTHS,
     releases.drift_check_job: releases_sql.DRIFT_VERDICTS,
     upkeep.stored_join_job: upkeep_sql.EARNINGS_PER_LAUNCH,
+    upkeep.revised_totals_job: upkeep_sql.CURRENT_ZONE_TOTALS,
 }
 # Saving no rows at all is refused, which the tests of those jobs check.
 CASES = [

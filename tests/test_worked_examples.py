@@ -436,3 +436,27 @@ def test_the_critical_path_takes_each_steps_slowest_key_and_no_cycle(result):
     wiring = steps(make=([], ["a"]), use=(["a", "c"], ["b"]), back=(["b"], ["c"]))
     found = result(run_reports.run_parallelism, flow_steps=wiring, run_events=events * 2)
     assert found == [(1, 15, 10, 2, 9), (2, 2, 2, 1, None)]
+
+
+def test_undoing_a_reload_restores_the_markets_that_were_not_mended(result):
+    rows = [("a", (2, 1), 1), ("a", (3, 20), 2), ("a", (4, 5), 4), ("b", (2, 1), 8), ("c", (4, 5), 16)]
+    table = reviews_of("market landed_at fare_cents", *rows, ("halo", (2, 1), 32), ("halo", (4, 5), 64))
+    assert result(releases.version_rollback_job, {"reviews_by_market": ["a", "b", "c", "halo"]}, reviews=table) == [
+        ("a", "restored", 1, 1, 2, 3),
+        ("b", "untouched", 0, 0, 1, 8),
+        ("c", "restored", 0, 1, 0, 0),
+        ("halo", "superseded", 0, 0, 2, 96),
+    ]
+
+
+def test_a_late_revision_moves_a_review_from_one_total_to_another(result):
+    rows = [(1, 1, "a", (3, 1), (3, 1), 80, 10), (1, 2, "b", (3, 2), (4, 25), 60, 20)]
+    rows += [(2, 1, "a", (3, 1), (3, 1), 101, 5), (3, 1, "b", (3, 9), (3, 9), 50, 7)]
+    rows += [(3, 3, None, (3, 9), (4, 26), 50, 7), (3, 2, "b", (3, 9), (5, 9), 50, 7)]
+    table = reviews_of("review_id revision market reviewed_at landed_at rating fare_cents", *rows)
+    keys = {"reviews_by_market": ["a", "b"], "reviews_by_zone": ["inner", "outer"]}
+    hops = [("reviews_by_market", "reviews_by_zone", *pair) for pair in [("a", ["inner"]), ("b", ["outer"])]]
+    assert result(upkeep.revised_totals_job, keys, key_mappings=hops, reviews=table) == [
+        ("inner", date(2024, 3, 1), 1, 5, 0, 0),
+        ("outer", date(2024, 3, 2), 1, 20, 1, 60),
+    ]

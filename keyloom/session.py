@@ -3,6 +3,7 @@
 Results never depend on these settings, so any other session works too.
 """
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -29,7 +30,14 @@ LOCAL_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    # Without Hadoop's native library, the default manager starts several processes for every rename.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
+if sys.platform == "linux":
+    # Hadoop also starts a process for each new local file. This way it does so without a helper program in between.
+    LOCAL_SETTINGS["spark.driver.defaultJavaOptions"] = "-Djdk.lang.Process.launchMechanism=vfork"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -4,6 +4,8 @@ A batch adds files with its winning rows, for all keys together, and touches no
 that a later change has replaced. Compacting packs the changes into their partitions, as files of a target size that
 are sorted by id and summarised, so that the next batches open only the files that may hold their ids.
 
+A deletion is a change like any other: it moves its id to a partition of tombstones, which no reader is shown.
+
 Whatever is written takes effect through one commit record, which is added last. So a stop at any point leaves the
 table as it was or as it was to be. One writer at a time is assumed.
 """
@@ -14,6 +16,7 @@ from itertools import accumulate, count
 from math import ceil
 from typing import Any, NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,7 +25,7 @@ from keyloom.errors import CheckFailedError, MissingDatasetError, ParameterError
 from keyloom.functions.keys import KEY, has_key
 from keyloom.functions.measures import total
 from keyloom.layouts.folders import PLACE
-from keyloom.layouts.parts import CHANGES, COMMIT, HOME, LEAVES, Part, PartFiles, part_folder
+from keyloom.layouts.parts import CHANGES, COMMIT, DELETED, HOME, LEAVES, Part, PartFiles, part_folder
 from keyloom.layouts.pieces import PIECE, Cut, cut_into_pieces
 from keyloom.sources import storage
 from keyloom.sources.datasets import DocumentDataset, column_types
@@ -132,7 +135,7 @@ class ChangeTable:
         return self._current(state, None if keys is None else set(map(folder_name, keys))).drop(HOME, LEAVES, COMMIT)
 
     def versions_of(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows of the ``wanted`` ids, superseded ones too, from the files that may hold them."""
+        """The stored rows of the ``wanted`` ids, superseded ones and tombstones too, found by the summaries."""
         return self._rivals(self._state(), wanted).drop(HOME, LEAVES, COMMIT)
 
     def changes_since(self, commit: int) -> ChangeFeed:
@@ -156,32 +159,45 @@ class ChangeTable:
             spans = replacers.agg(F.max(F.when(is_later, 0).otherwise(F.col(COMMIT))), F.max(is_later))
             replaced = materialize(spans.toDF(*self.ids, "_current_from", "_went").where("_went").drop("_went"))
             earlier = self._rivals(state, replaced).where(~is_later & ~is_restated).join(replaced, self.ids)
-            went = earlier.where(F.col(COMMIT) >= F.col("_current_from")).drop("_current_from")
-            rows = rows.unionByName(went.withColumn(SIGN, F.lit(-1)))
-        return ChangeFeed(state.commit, rows.drop(LEAVES, COMMIT), restated)
+            went = earlier.where((F.col(COMMIT) >= F.col("_current_from")) & (F.col(HOME) != DELETED))
+            rows = rows.unionByName(went.drop("_current_from").withColumn(SIGN, F.lit(-1)))
+        return ChangeFeed(state.commit, rows.drop(LEAVES, COMMIT), restated - {DELETED})
 
-    def merge(self, batch: DataFrame, notes: Mapping[str, Any] | None = None) -> int:
+    def merge(
+        self, batch: DataFrame, notes: Mapping[str, Any] | None = None, *, deletions: DataFrame | None = None
+    ) -> int:
         """Store the rows of ``batch`` whose id is new or whose version is greater, and return their number.
 
         ``batch`` is computed once; it must hold one version per id. An id whose key changes leaves its old partition,
         and one that is set aside still keeps older versions out. Merging a batch again writes nothing. ``notes`` are
-        committed with the rows.
+        committed with the rows, and so are the ``deletions`` of other ids, given and counted as for ``delete``.
         """
-        state = self._state(batch)
+        state, batch = self._state(batch), self._with_homes(batch)
+        if deletions is not None:
+            batch = batch.unionByName(self._tombstones(state, deletions))
         if not state.parts:
-            return self.insert(batch, notes)
+            return self._add_new(state, batch, notes)
         with ScratchFolder(self.spark, "batch") as scratch:
             batch, _ = scratch.keep(batch)
             _, size = storage.measure(self.spark, scratch.path)
             newest = F.max(self.version).alias("_version"), F.max_by(HOME, COMMIT).alias(LEAVES)
             matched = batch.join(self._rivals(state, batch).groupBy(self.ids).agg(*newest), self.ids, "left")
-            winners = matched.where(F.col(LEAVES).isNull() | (self.version > F.col("_version"))).drop("_version")
+            winners = matched.where(self._beats(F.col("_version"))).drop("_version")
             return self._add_changes(state, self._in_files(winners, size), notes)
 
+    def delete(self, deletions: DataFrame, notes: Mapping[str, Any] | None = None) -> int:
+        """Delete ids up to a version each, and return the number of tombstones that this has written.
+
+        ``deletions`` need only the columns of the id and the version, and a tombstone holds no others unless they are
+        given. That version and all lesser ones go, and stay out if they arrive later, so deletions and rows may come in
+        any order. A greater version stays, or brings the id back. The rows leave their partition's current files with
+        the next compaction; to erase them from the disk at once, use an ``IndexedDataset``.
+        """
+        return self.merge(self.read([]).limit(0), notes, deletions=deletions)
+
     def insert(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> int:
         """Store rows that replace none, without a search, and return their number. ``notes`` are committed too."""
-        new = rows.withColumn(LEAVES, F.lit(None).cast("string")).hint("rebalance", *self.ids)
-        return self._add_changes(self._state(rows), new, notes)
+        return self._add_new(self._state(rows), self._with_homes(rows), notes)
 
     def append(self, rows: DataFrame, batch_id: int) -> int:
         """Insert a batch of a stream, unless it is one that comes again after a stop."""
@@ -241,7 +257,7 @@ class ChangeTable:
 
     def _current(self, state: _State, names: Collection[str] | None) -> DataFrame:
         def is_wanted(column: str) -> Column:
-            return F.col(column).isNotNull() if names is None else has_key(names, column)
+            return F.col(column) != DELETED if names is None else has_key(names, column)
 
         rows = state.files.read(state.holding(names)).where(is_wanted(HOME))
         if not (replacing := [part for part in state.changes if part.replacing_size]):
@@ -256,10 +272,31 @@ class ChangeTable:
     def _rivals(self, state: _State, wanted: DataFrame) -> DataFrame:
         names = None
         if KEY in self.ids and state.packed:
-            names = {name for (name,) in collect_declared(wanted.select(folder_column(self.home())).distinct())}
+            homes = collect_declared(wanted.select(folder_column(self.home())).distinct())
+            names = {DELETED, *(name for (name,) in homes)}
         wanted = wanted.select([F.col(name).cast(state.files.schema[name].dataType) for name in self.ids])
         return state.files.search(state.holding(names), wanted).join(wanted, self.ids, "left_semi")
 
+    def _with_homes(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(HOME, folder_column(self.home()))
+
+    def _tombstones(self, state: _State, deletions: DataFrame) -> DataFrame:
+        try:
+            deletions.select(*self.ids, self.version)
+        except AnalysisException:
+            raise SchemaError(f"deletions from {self.path} need {self.ids} and the version") from None
+        cells = (
+            (F.col(column.name) if column.name in deletions.columns else F.lit(None)).cast(column.dataType)
+            for column in state.files.schema.toNullable()
+        )
+        return deletions.select(*cells, F.lit(DELETED)).toDF(*state.files.schema.names, HOME)
+
+    def _beats(self, stored_version: Column) -> Column:
+        """Whether an arriving row replaces what is stored. A null version is the least, and a tombstone wins a tie."""
+        is_newer = F.coalesce(self.version > stored_version, self.version.isNotNull())
+        buries = (F.col(HOME) == DELETED) & (F.col(LEAVES) != DELETED) & self.version.eqNullSafe(stored_version)
+        return F.col(LEAVES).isNull() | is_newer | buries
+
     def _in_files(self, rows: DataFrame, size: int) -> DataFrame:
         """Rows of about ``size`` bytes, with a task for each file that they are to become."""
         files = max(ceil(size / self.upkeep.file_bytes), 1)
@@ -283,9 +320,12 @@ class ChangeTable:
             raise CheckFailedError(f"{lacking} rows for {self.path} have a null in {self.ids}")
         return Part(CHANGES, turn, seen.get["rows"], replacing_size=seen.get["replacing_size"])
 
-    def _add_changes(self, state: _State, winners: DataFrame, notes: Mapping[str, Any] | None = None) -> int:
-        labels = {HOME: folder_column(self.home()), COMMIT: F.lit(state.commit + 1)}
-        part = self._write_changes(state, winners.withColumns(labels))
+    def _add_new(self, state: _State, rows: DataFrame, notes: Mapping[str, Any] | None) -> int:
+        new = rows.withColumn(LEAVES, F.lit(None).cast("string")).hint("rebalance", *self.ids)
+        return self._add_changes(state, new, notes)
+
+    def _add_changes(self, state: _State, winners: DataFrame, notes: Mapping[str, Any] | None) -> int:
+        part = self._write_changes(state, winners.withColumn(COMMIT, F.lit(state.commit + 1)))
         if part.rows or notes or not state.commit:
             self._tidy(self._commit(replace(state, notes=notes or state.notes), [part] if part.rows else []))
         return part.rows

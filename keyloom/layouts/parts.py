@@ -14,6 +14,8 @@ from keyloom.sources.keyed_table import FOLDER
 from keyloom.sources.lookups import collect_declared
 
 CHANGES = "~changes"
+# The partition of the tombstones, each of which keeps the older versions of a deleted id out.
+DELETED = "~deleted"
 # Stored with every row: the name of its partition, that of the partition with the version it replaces, if any, and
 # the number of the commit that wrote it.
 HOME, LEAVES, COMMIT = "_home", "_leaves", "_commit"

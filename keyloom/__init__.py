@@ -9,7 +9,7 @@ from keyloom.layouts.indexed import IndexedDataset
 from keyloom.layouts.versions import VersionedDataset, VersionedTable
 from keyloom.operators.checks import Rule
 from keyloom.operators.drift import save_unless_drifted
-from keyloom.operators.in_memory import CombiningStep, PiecewiseStep
+from keyloom.operators.in_memory import CombiningStep, FittedStep, PiecewiseStep
 from keyloom.operators.per_key import keyed
 from keyloom.operators.routing import KeyMapping, route
 from keyloom.plans.catalog import Catalog
@@ -39,6 +39,7 @@ __all__ = [
     "DocumentDataset",
     "FileDataset",
     "FileFormat",
+    "FittedStep",
     "FlatFileDataset",
     "Flow",
     "FollowingTotals",

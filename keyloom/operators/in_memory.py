@@ -8,31 +8,40 @@ turns no id into a float, and nested columns as Arrow types, with the accessors
 import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, field
 from functools import partial, reduce
 from itertools import groupby, pairwise
+from math import ceil
 from operator import itemgetter
 from typing import Any
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keyloom.errors import SchemaError, TooLargeError
 from keyloom.functions.keys import KEY, UPSTREAM_KEY
+from keyloom.functions.measures import total
+from keyloom.operators.joins import hot_values
 from keyloom.shipping import ship_library
+from keyloom.sources.lookups import MAX_BROADCAST_BYTES, lookup_table
+from keyloom.sources.scratch import ScratchFolder
 
 Batches = Iterator[pa.RecordBatch]
+# Pieces, each between its key and the pickled summary of its partition.
+_PairedPieces = Iterator[tuple[str | None, pd.DataFrame, bytes]]
 
-_GROUP = "_group"
+_GROUP, _STATE = "_group", "_state"
 _STATES = f"{KEY} string, state binary"
 _MERGERS_PER_KEY = 256
 _STATES_HELD = 1024
+_BYTES_PER_STATE = 128
+_LANES_PER_TASK = 4
 
 
 def _pandas_type(arrow_type: pa.DataType) -> Any:
@@ -86,13 +95,14 @@ class InMemoryStep(ABC):
     def __call__(self, rows: DataFrame) -> DataFrame:
         """The step's result for every key of ``rows``, labelled with that key."""
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _chosen(self, rows: DataFrame) -> DataFrame:
         ship_library(rows.sparkSession)
         rows = rows.drop(UPSTREAM_KEY) if self.reads is None else rows.select(KEY, *self.reads)
-        if self.together is None:
-            return rows
-        grouped = rows.withColumn(_GROUP, F.xxhash64(KEY, *self.together))
-        return grouped.repartition(_GROUP).sortWithinPartitions(KEY, _GROUP)
+        return rows if self.together is None else rows.withColumn(_GROUP, F.xxhash64(KEY, *self.together))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        rows = self._chosen(rows)
+        return rows if self.together is None else rows.repartition(_GROUP).sortWithinPartitions(KEY, _GROUP)
 
     def _frames(self, batches: Batches) -> Iterator[tuple[str | None, pd.DataFrame]]:
         for held in self._pieces(batch for batch in batches if len(batch)):
@@ -133,31 +143,19 @@ class PiecewiseStep(InMemoryStep):
 
 
 @dataclass(frozen=True)
-class CombiningStep(InMemoryStep):
-    """A step over whole partitions that never holds one, since its partial results can be combined.
-
-    ``summarise`` turns a piece into any value that can be pickled. ``merge`` makes one of two, in whatever order they
-    come, and ``finish`` turns the last into a frame with the DDL ``columns``. Each task merges its own summaries
-    first. The rest meet in two stages, so a key that is spread over a million tasks overloads none.
-    """
+class _SummarisingStep(InMemoryStep):
+    """Each task merges its own summaries. The rest meet in two stages, so a key in a million tasks overloads none."""
 
     summarise: Callable[[pd.DataFrame], Any]
     merge: Callable[[Any, Any], Any]
-    finish: Callable[[Any], pd.DataFrame]
-    columns: str
-
-    def __call__(self, rows: DataFrame) -> DataFrame:
-        """The finished result of each key that has rows."""
-        schema = StructType.fromDDL(self.columns)
-        arrow_schema = to_arrow_schema(schema)
-
-        def finished(batches: Batches) -> Batches:
-            return _labelled(((key, self.finish(state)) for key, state in self._merged(batches)), arrow_schema)
 
+    def _combined(self, rows: DataFrame, emit: Callable[[Iterator], Batches], schema: StructType | str) -> DataFrame:
+        """What ``emit`` makes of the keys, each with the summary of its whole partition."""
         states = self._arranged(rows).mapInArrow(lambda batches: _packed(self._summaries(batches)), _STATES)
         dealt = states.withColumn("merger", F.spark_partition_id() % _MERGERS_PER_KEY).repartition(KEY, "merger")
         merged = dealt.sortWithinPartitions(KEY).mapInArrow(lambda batches: _packed(self._merged(batches)), _STATES)
-        return merged.repartition(KEY).sortWithinPartitions(KEY).mapInArrow(finished, schema.add(KEY, "string"))
+        by_key = merged.repartition(KEY).sortWithinPartitions(KEY)
+        return by_key.mapInArrow(lambda batches: emit(self._merged(batches)), schema)
 
     def _summaries(self, batches: Batches) -> Iterator[tuple[str | None, Any]]:
         states = {}
@@ -172,3 +170,95 @@ class CombiningStep(InMemoryStep):
     def _merged(self, batches: Batches) -> Iterator[tuple[str | None, Any]]:
         for key, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(KEY)):
             yield key, reduce(self.merge, (pickle.loads(row["state"]) for row in rows))
+
+
+@dataclass(frozen=True)
+class CombiningStep(_SummarisingStep):
+    """A step over whole partitions that never holds one, since its partial results can be combined.
+
+    ``summarise`` turns a piece into any value that can be pickled. ``merge`` makes one of two, in whatever order they
+    come, and ``finish`` turns the last into a frame with the DDL ``columns``. Only summaries are shuffled.
+    """
+
+    finish: Callable[[Any], pd.DataFrame]
+    columns: str
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        """The finished result of each key that has rows."""
+        schema = StructType.fromDDL(self.columns)
+        arrow_schema = to_arrow_schema(schema)
+
+        def finished(states: Iterator[tuple[str | None, Any]]) -> Batches:
+            return _labelled(((key, self.finish(state)) for key, state in states), arrow_schema)
+
+        return self._combined(rows, finished, schema.add(KEY, "string"))
+
+
+@dataclass(frozen=True)
+class FittedStep(_SummarisingStep):
+    """A step whose result for each row depends on its whole partition, as in ranking, scaling or filling gaps.
+
+    A first pass fits a summary to every key, by ``summarise`` and ``merge`` as in a ``CombiningStep``. A second calls
+    ``apply`` with each piece and its own copy of its key's summary, for a frame with the DDL ``columns``. The rows must
+    be the same in both passes.
+
+    If the summaries measure at most ``broadcast_bytes`` together, they go to the rows. Otherwise both are shuffled, a
+    hot key to many tasks, and a task holds one summary at a time. The result is the same either way.
+    """
+
+    apply: Callable[[pd.DataFrame, Any], pd.DataFrame]
+    columns: str
+    broadcast_bytes: int = field(default=MAX_BROADCAST_BYTES, kw_only=True)
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        """The results of all pieces, each labelled with its key. The first pass runs at once."""
+        size = total(F.octet_length("state") + F.zeroifnull(F.octet_length(KEY)) + _BYTES_PER_STATE)
+        scratch = ScratchFolder(rows.sparkSession, "summaries")
+        states, seen = scratch.keep(self._combined(rows, _packed, _STATES), size=size)
+        if seen["size"] <= self.broadcast_bytes:
+            shared = rows.sparkSession.sparkContext.broadcast(dict(states.collect()))
+            arranged, pair = self._arranged(rows), partial(self._paired_by_lookup, shared)
+        else:
+            arranged, pair = self._behind_states(rows, states), self._paired_by_order
+        schema = StructType.fromDDL(self.columns)
+        arrow_schema = to_arrow_schema(schema)
+
+        def applied(batches: Batches) -> Batches:
+            results = ((key, self.apply(frame, pickle.loads(state))) for key, frame, state in pair(batches))
+            return _labelled(results, arrow_schema)
+
+        return arranged.mapInArrow(applied, schema.add(KEY, "string"))
+
+    def _behind_states(self, rows: DataFrame, states: DataFrame) -> DataFrame:
+        """Deal each key's rows into lanes, by its share of the tasks, and put its summary at the head of each."""
+        spark = rows.sparkSession
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) * _LANES_PER_TASK
+        shares = ((key, ceil(share * tasks)) for key, share in hot_values(rows, KEY).items())
+        hot, lanes = lookup_table(spark, shares, "_hot string, _lanes int"), F.coalesce("_lanes", F.lit(1))
+
+        def in_lanes(table: DataFrame, lane: Column) -> DataFrame:
+            counted = table.join(hot, F.col(KEY).eqNullSafe(F.col("_hot")), "left")
+            return counted.withColumn("_lane", lane).drop(*hot.columns)
+
+        order = [] if self.together is None else [_GROUP]
+        dealt = in_lanes(self._chosen(rows), F.pmod(F.col(_GROUP) if order else F.spark_partition_id(), lanes))
+        heads = in_lanes(states.toDF(KEY, _STATE), F.explode(F.sequence(F.lit(0), lanes - 1)))
+        both = dealt.unionByName(heads, allowMissingColumns=True).repartition(KEY, "_lane")
+        return both.sortWithinPartitions(KEY, F.isnull(_STATE), *order).drop("_lane")
+
+    def _paired_by_lookup(self, shared: Broadcast, batches: Batches) -> _PairedPieces:
+        return ((key, frame, shared.value[key]) for key, frame in self._frames(batches))
+
+    def _paired_by_order(self, batches: Batches) -> _PairedPieces:
+        for state, own in groupby(_cut_at_states(batches), itemgetter(0)):
+            yield from ((key, frame, state) for key, frame in self._frames(batch for _, batch in own))
+
+
+def _cut_at_states(batches: Batches) -> Iterator[tuple[bytes, pa.RecordBatch]]:
+    """The stretches of rows between those that carry a summary, each with the last summary before it."""
+    state = b""
+    for batch in batches:
+        for head, end in pairwise([-1, *np.flatnonzero(batch[_STATE].is_valid()).tolist(), len(batch)]):
+            if head >= 0:
+                state = batch[_STATE][head].as_py()
+            yield state, batch[head + 1 : end].drop_columns(_STATE)

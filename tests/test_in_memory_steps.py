@@ -7,9 +7,10 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
-from keyloom import KEY, CombiningStep, PiecewiseStep
+from keyloom import KEY, CombiningStep, FittedStep, PiecewiseStep
 from keyloom.jobs import markets, reviews
 from keyloom.jobs.correlations import CORRELATE_MEASURES
 from keyloom.jobs.maintenance import store_markets
@@ -73,6 +74,44 @@ def test_correlations_equal_those_of_pandas_in_any_pieces(spark, configure):
     assert whole == cut and [row[3] for row in whole] == [None, pytest.approx(frame.x.corr(frame.y)), None]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_every_row_meets_the_summary_of_its_partition_and_a_hot_key_many_tasks(spark, configure, broadcast_bytes):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    key = f"CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE string(id % 40) END AS {KEY}"
+    rows = spark.range(0, 36_000, 1, 6).selectExpr(key, "id")
+    step = FittedStep(
+        lambda frame: frame.id.sum(),
+        operator.add,
+        lambda frame, total: frame.assign(total=total, task=TaskContext.get().partitionId()),
+        "id bigint, total bigint, task int",
+        broadcast_bytes=broadcast_bytes,
+    )
+    result, totals = step(rows), dict(rows.groupBy(KEY).sum("id").collect())
+    assert ("Exchange hashpartitioning" in final_plan(result)) == (not broadcast_bytes)
+    found = rows_of(result, "id", KEY, "total", "task")
+    assert [row[:3] for row in found] == [(*row, totals[row[1]]) for row in rows_of(rows, "id", KEY)]
+    assert all(len({task for _, key, _, task in found if key == hot}) >= 3 for hot in ("hot", None))
+    assert step(rows.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_fitted_step_keeps_groups_together_and_gives_each_piece_its_own_summary(spark, configure, broadcast_bytes):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    sizes = {"a": 90, "b": 90, "": 1}
+    values = [(key, number % 23 * number % 5) for key, size in sizes.items() for number in range(size)]
+    shares = FittedStep(
+        lambda frame: Counter(rows=len(frame)),
+        operator.add,
+        lambda frame, counted: (frame.value_counts() / counted.pop("rows")).reset_index(name="share"),
+        "value int, share double",
+        together=["value"],
+        piece_bytes=1,
+        broadcast_bytes=broadcast_bytes,
+    )
+    expected = sorted((value, count / sizes[key], key) for (key, value), count in Counter(values).items())
+    assert rows_of(shares(keyed_rows(spark, *values))) == expected
+
+
 def test_a_step_in_a_flow_runs_for_all_markets_at_once(workspace):
     store_markets(workspace)
     stored = markets.run_on_each_market(workspace, PIECE_SIZES)

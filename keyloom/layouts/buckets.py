@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, StructType
 
-from keyloom.errors import DeclarationError, SchemaError
+from keyloom.errors import DeclarationError, ParameterError, SchemaError
 from keyloom.layouts.folders import scan
 from keyloom.operators.joins import hot_values
 from keyloom.sources import storage
@@ -25,7 +25,7 @@ from keyloom.sources.scratch import ScratchFolder, materialize
 
 HOT_ROWS = 5_000_000
 
-_APART, _NOTE = "_apart", "_batch.json"
+_APART, _NOTE, _FIRST = "_apart", "_batch.json", "~first"
 
 
 class _Stored(NamedTuple):
@@ -78,7 +78,7 @@ class BucketedTable:
         if on not in rows.columns or not isinstance(rows.schema[on].dataType, IntegralType | StringType | DateType):
             raise SchemaError(f"rows for {self.path} need a column {on} of integers, text or dates")
         layout = {"on": on, "buckets": buckets, "schema": rows.schema.jsonValue(), "folder": uuid.uuid4().hex}
-        self._add_batch(layout, rows, "~first")
+        self._add_batch(layout, rows, _FIRST)
         self._layout.save(layout)
 
     def append(self, rows: DataFrame, name: str) -> None:
@@ -88,6 +88,31 @@ class BucketedTable:
             raise SchemaError(f"the rows of {self.path} have the columns {columns}")
         self._add_batch(layout, rows, f"batch-{folder_name(name)}")
 
+    def rearrange(self, buckets: int | None = None) -> None:
+        """Pack all batches into one sorted file per bucket, in as many ``buckets`` as given or as before.
+
+        Hot values are judged afresh over the whole table, so all rows of one lie apart, and those of one that has
+        cooled return to their bucket. Readers switch in one step, and the packed batches still count as added. A table
+        that is already so arranged is left alone.
+        """
+        if buckets is not None and buckets < 1:
+            raise ParameterError(f"a table cannot have {buckets} buckets")
+        version = self._layout.versions()
+        old = self._layout.load(version)
+        appended = sorted(self._batches(old).keys() - {_FIRST})
+        if appended or buckets not in (None, old["buckets"]):
+            packed = [*old.get("packed", ()), *appended]
+            layout = old | {"buckets": buckets or old["buckets"], "folder": uuid.uuid4().hex, "packed": packed}
+            # Given the bucketed table, Spark would drop the shuffle as needless, and then scan it file by file.
+            plain = scan(self.spark, self._root(old), [_FIRST, *appended], StructType.fromJson(old["schema"]))
+            self._add_batch(layout, plain.union(self._stored().apart), _FIRST)
+            self._layout.save(layout, after=version)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier and of stopped arrangements. They may go once nothing reads or writes the table."""
+        folders = (f"{self.path}/rows/{name}" for name in storage.list_names(self.spark, f"{self.path}/rows"))
+        return sorted(set(folders) - {self._root(self._layout.load())})
+
     def _root(self, layout: dict) -> str:
         return f"{self.path}/rows/{layout['folder']}"
 
@@ -98,7 +123,7 @@ class BucketedTable:
 
     def _add_batch(self, layout: dict, rows: DataFrame, name: str) -> None:
         on, buckets, batches = layout["on"], layout["buckets"], self._batches(layout)
-        if name in batches:
+        if name in batches or name in layout.get("packed", ()):
             return
         size, hot = rows.count(), {value for batch in batches.values() for value in batch["hot"]}
         if (whole := size + sum(batch["rows"] for batch in batches.values())) > self.hot_rows:

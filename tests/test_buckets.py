@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom import BucketedTable
-from keyloom.errors import DeclarationError, SchemaError
+from keyloom.errors import DeclarationError, ParameterError, SchemaError
 from keyloom.jobs import upkeep
 from tests.helpers import data_files, final_plan, rows_of, stopping_everywhere
 
@@ -52,6 +52,48 @@ def test_hot_values_are_joined_where_they_lie(spark, tmp_path, ships):
     assert rows_of(trips.match(ships)) == rows_of(calm.union(skewed))
 
 
+def test_rearranging_packs_the_appends_in_one_step_and_remembers_them(spark, tmp_path, ships):
+    fares, trips = spark.range(300).selectExpr("id % 50 AS ship", "id AS fare"), BucketedTable(spark, f"{tmp_path}/t")
+    trips.save(fares.where("fare < 100"), "ship", 2)
+    trips.append(fares.where("fare BETWEEN 100 AND 199"), "second")
+    earlier = trips.load()
+    for _ in stopping_everywhere(lambda: trips.rearrange(4)):
+        assert sorted(trips.load().inputFiles()) == sorted(earlier.inputFiles())
+    trips.append(fares.where("fare >= 200"), "third")
+    assert len(trips.load().inputFiles()) == 8
+
+    trips.rearrange()
+    packed = data_files(tmp_path)
+    trips.rearrange(4)
+    for name in ("second", "third"):
+        trips.append(fares, name)
+    assert data_files(tmp_path) == packed and len(trips.load().inputFiles()) == 4 and earlier.count() == 200
+    unused = {folder.rpartition("/")[2] for folder in trips.unused_folders()}
+    assert [rows.inputFiles()[0].split("/")[-3] in unused for rows in (earlier, trips.load())] == [True, False]
+
+    matched = ships.match(trips, totals)
+    assert "Exchange" not in final_plan(matched)
+    assert rows_of(matched) == rows_of(totals(ships.load().join(fares, "ship", "left")))
+    with pytest.raises(ParameterError):
+        trips.rearrange(0)
+
+
+def test_rearranging_judges_hot_values_by_the_whole_table(spark, tmp_path):
+    trips = BucketedTable(spark, str(tmp_path), hot_rows=500)
+    batches = [spark.range(size).select(F.lit(ship).alias("ship")) for ship, size in [(1, 400), (1, 400), (2, 10)]]
+    trips.save(batches[0], "ship", 2)
+    for number, batch in enumerate(batches[1:]):
+        trips.append(batch, str(number))
+
+    def apart():
+        files = (file for file in trips.load().inputFiles() if "/_apart/" in file)
+        return rows_of(spark.read.parquet(*files).groupBy("ship").count())
+
+    assert apart() == [(1, 400), (2, 10)]
+    trips.rearrange()
+    assert apart() == [(1, 800)] and trips.load().count() == 810
+
+
 def test_other_arrangements_and_columns_are_refused(spark, tmp_path, ships):
     other = BucketedTable(spark, str(tmp_path / "other"))
     for column, buckets in (("id", 3), ("int(id)", 4)):

@@ -9,12 +9,14 @@ import hashlib
 import math
 import re
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from keyloom.errors import MissingDatasetError, SchemaError
 from keyloom.functions.keys import KEY, UNSAFE_CHARACTERS
+from keyloom.plans.threads import side_by_side
 from keyloom.sources import storage
 from keyloom.sources.datasets import StoredTable, column_types
 
@@ -96,8 +98,12 @@ class KeyedTable(StoredTable):
         written = self._write(self._fitting(rows, replacing=keys), rebalance=rebalance)
         if unwritten := {self.folder(key) for key in keys if key not in written}:
             no_rows = rows.limit(0).withColumn(FOLDER, F.lit(""))
-            for folder in unwritten & self.stored_folders():
-                self._writer(no_rows, [FOLDER], whole=True).save(folder)
+
+            def empty(folder: str) -> None:
+                if storage.has_data(self.spark, folder):
+                    self._writer(no_rows, [FOLDER], whole=True).save(folder)
+
+            side_by_side(self.spark, (partial(empty, folder) for folder in unwritten & self.stored_folders()))
         return written
 
     def overwrite(self, rows: DataFrame) -> None:

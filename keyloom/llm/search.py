@@ -32,6 +32,9 @@ from keyloom.sources.scratch import ScratchFolder
 _SEGMENTS_PER_SCOUT = 16
 _BYTES_PER_QUERY = 64
 
+# Gives the segments of a whole corpus, with the posting lists of a vocabulary's terms.
+SegmentSource = Callable[[pa.Array], DataFrame]
+
 
 class _Block(NamedTuple):
     """Some queries as numbers of terms, the weight of each term, and the documents and terms in the whole corpus."""
@@ -66,15 +69,26 @@ class LexicalSearch:
         if self.top < 1 or self.k1_tenths < 0 or not 0 <= self.b_hundredths <= 100:
             raise ValueError("top must be positive, k1 not negative, and b from 0 to 100 hundredths")
 
-    def rank(self, docs: DataFrame, queries: Sequence[str]) -> DataFrame:
-        """The ``query`` number, ``rank``, ``id`` and ``score`` of the best of a table of ``id`` and ``text``."""
+    def answer(self, segments_of: SegmentSource, queries: DataFrame, id_column: str) -> DataFrame:
+        """The rankings, as ``search`` gives them, for a table of two columns: each query's id and its text."""
+        names = [queries.columns[0], "rank", id_column, "score"]
+        if len(set(names)) < len(names):
+            raise ValueError("the two id columns need different names, other than rank and score")
+        columns, rankings = f"query int, query_id {queries.schema[0].dataType.simpleString()}", []
+        for block in _in_blocks(queries.toDF("id", "text"), self.block_bytes):
+            ids = lookup_table(queries.sparkSession, enumerate(query.id for query in block), columns)
+            rankings.append(self._rank(segments_of, [query.text for query in block]).join(ids, "query"))
+        return stack(rankings).select("query_id", "rank", "id", "score").toDF(*names)
+
+    def _rank(self, segments_of: SegmentSource, queries: Sequence[str]) -> DataFrame:
+        """The ``query`` number, ``rank``, ``id`` and ``score`` of the best documents."""
         words, owners = terms_of(pa.array(queries, pa.large_string()))
         words = words.dictionary_encode()
         numbers = np.split(words.indices.to_numpy(), np.searchsorted(owners, range(1, len(queries))))
 
-        scratch, id_type = ScratchFolder(docs.sparkSession, "search"), docs.schema["id"].dataType.simpleString()
-        build = partial(build_segments, vocabulary=words.dictionary, size=self.segment_size)
-        built = per_task(docs, build, SEGMENT.format(id_type=id_type))
+        built = segments_of(words.dictionary)
+        scratch = ScratchFolder(built.sparkSession, "search")
+        id_type = built.schema["ids"].dataType.elementType.simpleString()
         # Mixing in the task spreads the scouts even if many segments are copies of each other.
         is_scout = F.pmod(F.xxhash64("ids", F.spark_partition_id()), F.lit(_SEGMENTS_PER_SCOUT)) == 0
         segments, _ = scratch.keep(built.withColumn("is_scout", is_scout))
@@ -170,12 +184,10 @@ def search(
     a document or a query of its own, also if it is repeated or has a null id. Texts of any length are indexed whole. An
     empty table on either side gives no rows, and other columns are ignored.
     """
-    if len({query_id_column, "rank", id_column, "score"}) < 4:
-        raise ValueError("the two id columns need different names, other than rank and score")
     texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
-    asked = queries.select(F.col(query_id_column).alias("id"), text_of(query_column).alias("text"))
-    columns, rankings = f"query int, query_id {asked.schema['id'].dataType.simpleString()}", []
-    for block in _in_blocks(asked, method.block_bytes):
-        ids = lookup_table(docs.sparkSession, enumerate(query.id for query in block), columns)
-        rankings.append(method.rank(texts, [query.text for query in block]).join(ids, "query"))
-    return stack(rankings).select("query_id", "rank", "id", "score").toDF(query_id_column, "rank", id_column, "score")
+    returns = SEGMENT.format(id_type=texts.schema["id"].dataType.simpleString())
+
+    def segments_of(vocabulary: pa.Array) -> DataFrame:
+        return per_task(texts, partial(build_segments, vocabulary=vocabulary, size=method.segment_size), returns)
+
+    return method.answer(segments_of, queries.select(query_id_column, text_of(query_column)), id_column)

@@ -9,11 +9,13 @@ import duckdb
 import numpy as np
 import pytest
 
+from keyloom.errors import SchemaError
 from keyloom.llm import reports, reports_sql, top_scores
 from keyloom.llm.search import LexicalSearch, search
+from keyloom.llm.search_index import SearchIndex
 from keyloom.llm.top_scores import ScoreList, best_documents
 from keyloom.sources.lookups import small_table
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, data_files, rows_of, stopping_everywhere
 from tests.llm.helpers import documents, odd_rows, prose, sample_dir, with_extras
 
 
@@ -92,6 +94,36 @@ def test_odd_rows_and_clashing_columns(spark):
         assert nothing.count() == 0 and nothing.columns == ["item_id", "rank", "doc_id", "score"]
 
 
+def test_a_stored_index_ranks_its_batches_as_one_corpus(spark, tmp_path):
+    chance, method = random.Random(2), LexicalSearch(top=5)
+    copied = prose(chance, 30)
+    plain = [(number, prose(chance, chance.randint(1, 60)) if number % 3 else copied) for number in range(300)]
+    odd = odd_rows(5000)
+    queries = [(0, copied), (1, "The absent"), (2, prose(chance, 12)), *odd[:5]]
+    index = SearchIndex(spark, str(tmp_path), segment_size=400)
+    index.add(documents(spark, plain).repartition(3), "plain")
+    first_files = data_files(tmp_path)
+    for _ in stopping_everywhere(lambda: index.add(with_extras(documents(spark, odd), "term", "batch"), "odd")):
+        assert index.batches() == ["plain"]
+    index.add(documents(spark, plain), "odd")
+    assert first_files.items() < data_files(tmp_path).items()
+
+    found = SearchIndex(spark, str(tmp_path)).search(items(spark, queries), method)
+    assert Counter(rows_of(found)) == Counter(brute_force(plain + odd, queries, method))
+    index.drop("odd")
+    assert rows_of(index.search(items(spark, queries[:3]), method)) == list(brute_force(plain, queries[:3], method))
+
+
+def test_an_index_without_terms_finds_nothing_and_keeps_its_type_of_ids(spark, tmp_path):
+    index = SearchIndex(spark, str(tmp_path))
+    index.add(documents(spark, []), "empty")
+    index.add(documents(spark, [(1, None), (2, " ?")]), "blank")
+    nothing = index.search(items(spark, [(1, "the")]))
+    assert nothing.count() == 0 and nothing.columns == ["item_id", "rank", "doc_id", "score"]
+    with pytest.raises(SchemaError):
+        index.add(documents(spark, [(1, "the")]), "texts as ids", id_column="text")
+
+
 def test_the_report_equals_its_statement_on_the_sample(spark):
     connection = duckdb.connect()
     for name in ("documents", "benchmark"):

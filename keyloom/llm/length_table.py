@@ -31,6 +31,11 @@ class LengthTable:
         """The memory that it takes, full or not."""
         return self._keys.nbytes + self._lengths.nbytes
 
+    def entries(self) -> tuple[np.ndarray, np.ndarray]:
+        """All keys and their lengths, as ``put`` takes them."""
+        is_filled = self._lengths != ABSENT
+        return self._keys[is_filled], self._lengths[is_filled]
+
     def get(self, keys: np.ndarray) -> np.ndarray:
         """The length of each key, or ``ABSENT``."""
         lengths, open_rows, slots = np.full(len(keys), ABSENT, np.uint8), np.arange(len(keys)), self._homes(keys)

@@ -5,8 +5,10 @@ table of the corpus's frequent pre-tokens. The second is a cache that a Python w
 both lack is encoded. Both tiers hold the pre-tokens themselves and not their hashes, so they change no count.
 """
 
+import hashlib
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property, partial
 from pathlib import Path
@@ -20,11 +22,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from keyloom.layouts.folders import scan
 from keyloom.llm.batches import per_task, small_batches
 from keyloom.llm.columns import text_of
 from keyloom.llm.length_table import ABSENT, KEY_BYTES, LengthTable, as_keys
 from keyloom.llm.pre_tokens import Cutter, cutter_for
 from keyloom.shipping import ship_library
+from keyloom.sources import storage
 from keyloom.sources.scratch import ScratchFolder
 
 MOST_FREQUENT = 1 << 21
@@ -159,6 +163,31 @@ class TokenCounter:
         table.put(as_keys(pre_tokens), _Lookup(self.definition, table, 1).encoded_lengths(pre_tokens))
         return table
 
+    def stored_lengths(self, docs: DataFrame, folder: str, text_column: str = "text") -> LengthTable:
+        """The first tier that ``folder`` keeps for this tokenizer and size. Only if it has none are the texts read.
+
+        A job that counts each day's new documents thus passes over them once. Tables are filed under a digest of
+        their tokenizer, so several may share the folder, and one that has changed never gets the lengths of another.
+        """
+        spark = docs.sparkSession
+        definition = self.definition if isinstance(self.definition, bytes) else self.definition.encode()
+        name = f"{hashlib.sha256(definition).hexdigest()}-{self.frequent}"
+        if storage.exists(spark, f"{folder}/{name}"):
+            *words, lengths = (column.to_numpy() for column in scan(spark, folder, [name]).toArrow().columns)
+            table = LengthTable(len(lengths))
+            table.put(np.column_stack(words).view(np.uint64), lengths)
+            return table
+        table = self.frequent_lengths(docs, text_column)
+        if table.size:
+            keys, lengths = table.entries()
+            words = {f"word{number}": word for number, word in enumerate(keys.view(np.int64).T)}
+            entries = spark.createDataFrame(pa.table(words | {"length": lengths.astype(np.int32)}))
+            # The table of a job that came first serves just as well.
+            with ScratchFolder(spark, "lengths", within=folder) as scratch, suppress(FileExistsError):
+                entries.write.parquet(f"{scratch.path}/{name}")
+                storage.move(spark, f"{scratch.path}/{name}", f"{folder}/{name}")
+        return table
+
 
 def count_tokens(
     docs: DataFrame, counter: TokenCounter, frequent: LengthTable | None = None, *, text_column: str = "text"

@@ -112,3 +112,16 @@ def test_the_report_equals_the_tokenizer_on_the_sample_and_shuffles_nothing(spar
     report = document_sizes(spark, sample_dir())
     assert rows_of(report) == [(doc_id, len(text.encode()), count, count > 2048) for doc_id, text, count in sizes]
     assert "Exchange" not in plan_of(report)
+
+
+def test_stored_lengths_spare_later_jobs_a_pass_and_serve_only_their_own_tokenizer(spark, tmp_path, counter):
+    rows = list(enumerate(text for _, text in odd_rows(500)))
+    docs, unreadable = documents(spark, rows), spark.range(1).selectExpr("string(raise_error('read')) AS text")
+    assert counter.stored_lengths(docs.limit(0), str(tmp_path)).size == 0
+    for own in (counter, TokenCounter.load("byte_bpe_50k.json")):
+        keys, lengths = own.stored_lengths(docs, str(tmp_path)).entries()
+        stored = own.stored_lengths(unreadable, str(tmp_path))
+        assert stored.size == len(keys) > 0 and (stored.get(keys) == lengths).all()
+        expected = plain_counts(own.definition, [text for _, text in rows])
+        assert rows_of(count_tokens(docs, own, stored), "doc_id", "n_tokens") == list(enumerate(expected))
+    assert len(list(tmp_path.iterdir())) == 2

@@ -18,7 +18,7 @@ from operator import attrgetter, itemgetter
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.llm.batches import per_task
@@ -26,7 +26,7 @@ from keyloom.llm.columns import text_of
 from keyloom.llm.trails import Move
 from keyloom.llm.turn_edits import BLANK, DUPLICATE, FAULTS, START, TRUNCATED, EditCosts, Shape, apply_audit
 from keyloom.operators.joins import attach
-from keyloom.sources.scratch import ScratchFolder
+from keyloom.sources.scratch import ScratchFolder, materialize
 
 COUNTS = ["gaps", *FAULTS, "illegal", "cost"]
 
@@ -210,6 +210,30 @@ def repair_conversations(
     return method.stretches(turns.toDF("id", "turn", "role", "text")).withColumnRenamed("id", id_column)
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """From ``repair_conversations``, a row for each repaired turn, with its conversation's id, ``role`` and ``text``.
+
+    ``turn`` counts from 0 without gaps, and ``original_turn`` is the number that it came with. A turn that
+    ``is_inserted`` has none and an empty text, for a model or a person to fill in. A conversation of which nothing is
+    left has no rows. Only the sizes of a long conversation's stretches meet in one task, not their turns.
+    """
+    id_column = repaired.columns[0]
+    stretches = materialize(repaired.withColumnRenamed(id_column, "id").select("id", "stretch", "is_whole", "turns"))
+    earlier = Window.partitionBy("id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    cut = stretches.where("NOT is_whole")
+    sizes = cut.select("id", "stretch", F.size("turns").alias("size"))
+    firsts = sizes.select("id", "stretch", F.sum("size").over(earlier).alias("first"))
+    placed = stretches.where("is_whole").unionByName(attach(cut, firsts, ["id", "stretch"]), allowMissingColumns=True)
+    return placed.select("id", "first", F.posexplode("turns").alias("place", "said")).select(
+        F.col("id").alias(id_column),
+        (F.zeroifnull("first") + F.col("place")).alias("turn"),
+        "said.role",
+        "said.text",
+        F.col("said.turn").alias("original_turn"),
+        (F.col("said.text") == "").alias("is_inserted"),
+    )
+
+
 def _join_stretches(stretches: Iterator[tuple]) -> Iterator[tuple]:
     for conversation, own in groupby(stretches, itemgetter(0)):
         sums, audits, digest, separator = [0] * len(COUNTS), [], hashlib.sha256(), ""

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom.llm import trails
-from keyloom.llm.conversations import ConversationRepair, audit_conversations, repair_conversations
+from keyloom.llm.conversations import ConversationRepair, audit_conversations, repair_conversations, repaired_turns
 from keyloom.llm.trails import Trail
 from keyloom.llm.turn_edits import START, EditCosts
 from keyloom.sources.lookups import small_table
@@ -138,3 +138,20 @@ def test_odd_rows_and_clashing_columns(spark):
     assert sorted(rows_of(audits), key=str) == sorted(plain_audits(rows), key=str)
     nothing = audit_conversations(repair_conversations(table.limit(0)))
     assert nothing.count() == 0 and nothing.columns == audits.columns
+
+
+def test_repaired_turns_are_numbered_without_gaps_across_stretches(spark):
+    # The turns are made up for the test.
+    rows = [(1, 3, "assistant", "Hello."), (1, 7, "user", "Hi."), (1, 8, "user", "Bye."), (2, 0, "user", " ")]
+    table = conversations(spark, rows + random_rows(random.Random(8), None, 200))
+    found = rows_of(repaired_turns(repair_conversations(table, ConversationRepair(stretch_bytes=2000))))
+    assert found[:4] == [
+        (1, 0, "user", "", None, True),
+        (1, 1, "assistant", "Hello.", 3, False),
+        (1, 2, "user", "Hi.", 7, False),
+        (1, 3, "assistant", "Bye.", 8, False),
+    ]
+    [uncut] = repair_conversations(table).where("conv_id IS NULL").collect()
+    numbered = enumerate(uncut.turns)
+    assert found[4:] == [(None, place, role, text, turn, not text) for place, (turn, role, text) in numbered]
+    assert repaired_turns(repair_conversations(table.limit(0))).count() == 0

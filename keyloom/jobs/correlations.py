@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.functions.keys import KEY
 from keyloom.jobs import reviews
-from keyloom.operators.in_memory import CombiningStep, InMemoryStep
+from keyloom.operators.in_memory import CombiningStep, FittedStep, InMemoryStep
 from keyloom.workspace import Workspace, entry_point
 
+_RATINGS = pd.RangeIndex(101)
+
 
 def _exact_dot(first: np.ndarray, second: np.ndarray) -> int:
     """The sum of the products of 32-bit integers. They are cut in halves, whose products cannot overflow in a sum."""
@@ -49,6 +51,25 @@ CORRELATE_MEASURES = CombiningStep(
 )
 
 
+def rating_counts(frame: pd.DataFrame) -> pd.Series:
+    """How often each rating from 0 to 100 is given. Those of several frames simply add up."""
+    return frame.rating.value_counts().reindex(_RATINGS, fill_value=0).astype("int64")
+
+
+def with_percentiles(frame: pd.DataFrame, counts: pd.Series) -> pd.DataFrame:
+    """Add the share of the counted ratings that are no higher than each row's; none if that is null or out of range."""
+    return frame.assign(percentile=frame.rating.fillna(-1).map(counts.cumsum() / counts.sum()))
+
+
+RANK_RATINGS = FittedStep(
+    rating_counts,
+    operator.add,
+    with_percentiles,
+    "review_id bigint, revision int, rating int, percentile double",
+    reads=["review_id", "revision", "rating"],
+)
+
+
 @entry_point
 def analyse_markets(workspace: Workspace, step: InMemoryStep = CORRELATE_MEASURES) -> DataFrame:
     """Run a step written in pandas on each market's reviews, in one scan, and store each result under its market."""
@@ -61,3 +82,9 @@ def in_memory_step_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each two of rating, fare and the three scores, in every market."""
     stored = analyse_markets(Workspace.scratch(spark, data_dir))
     return stored.select(KEY, "first_column", "second_column", "pair_rows", "correlation")
+
+
+def rating_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered rating as a percentile of its own market, so that strict and generous markets can be compared."""
+    stored = analyse_markets(Workspace.scratch(spark, data_dir), RANK_RATINGS)
+    return stored.select(KEY, "review_id", "revision", "rating", "percentile")

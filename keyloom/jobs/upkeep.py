@@ -13,13 +13,14 @@ from keyloom.functions.measures import total
 from keyloom.jobs import reviews
 from keyloom.jobs.preparation import clean_shuttles
 from keyloom.layouts.buckets import BucketedTable
-from keyloom.layouts.changes import FILE_BYTES, ChangeDataset
+from keyloom.layouts.changes import FILE_BYTES, SIGN, ChangeDataset
 from keyloom.layouts.followers import FollowingTotals
 from keyloom.layouts.indexed import ROWS_PER_FILE, IndexedDataset
 from keyloom.operators.per_key import count_per_key, for_every_key, keyed, stack
 from keyloom.operators.routing import route
 from keyloom.plans.threads import side_by_side
 from keyloom.sources.lookups import snapshot
+from keyloom.sources.scratch import ScratchFolder
 from keyloom.workspace import Workspace, entry_point
 
 _BATCH_ENDS = [*(f"2024-04-{day}" for day in range(24, 31)), "2024-05-01"]
@@ -98,6 +99,34 @@ def revised_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_zone_totals(workspace)
 
 
+@entry_point
+def merge_paid_reviews(workspace: Workspace, since: str | None = None, until: str | None = None) -> ChangeDataset:
+    """Keep the current reviews of paid trips: a revision with a fare of 0 or less withdraws its review.
+
+    Earlier revisions stay out even if they land after it, and a later one that is not a refund brings the review back.
+    """
+    table = workspace.changing("paid_reviews", ["review_id"], "revision", keys_of="reviews_by_market")
+    landed = workspace.table("reviews").where(reviews.landed_in(since, until))
+    is_refund = F.coalesce(F.col("fare_cents") <= 0, F.lit(False))
+    with ScratchFolder(workspace.spark, "revisions") as scratch:
+        newest, _ = scratch.keep(keyed(reviews.current(landed), "market"))
+        table.merge(newest.where(~is_refund), deletions=newest.where(is_refund).select("review_id", "revision"))
+    return table
+
+
+def withdrawn_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paid reviews that each market has gained and lost since March, by revisions and refunds, and those it has."""
+    workspace, packed_until = Workspace.scratch(spark, data_dir), "2024-04-01"
+    table = merge_paid_reviews(workspace, until=packed_until)
+    table.compact()
+    packed = table.last_commit()
+    for since, until in pairwise([packed_until, _BATCH_ENDS[0], None]):
+        merge_paid_reviews(workspace, since, until)
+    ends = F.count_if(F.col(SIGN) > 0).alias("rows_gained"), F.count_if(F.col(SIGN) < 0).alias("rows_lost")
+    moves = table.changes_since(packed).rows.groupBy(KEY).agg(*ends)
+    return for_every_key(table.keys, moves, _contents(table.load(), "row_count")).fillna(0)
+
+
 @entry_point
 def archive_reviews(
     workspace: Workspace, since: str | None = None, until: str | None = None, rows_per_file: int = ROWS_PER_FILE
@@ -137,9 +166,12 @@ def _stored_for_joining(workspace: Workspace, name: str) -> BucketedTable:
     return BucketedTable(workspace.spark, workspace.path(f"arranged.{name}"))
 
 
+def _usual_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _store(workspace: Workspace, name: str, rows: DataFrame, on: str, buckets: int | None = None) -> None:
-    buckets = buckets or int(workspace.spark.conf.get("spark.sql.shuffle.partitions"))
-    _stored_for_joining(workspace, name).save(rows, on, buckets)
+    _stored_for_joining(workspace, name).save(rows, on, buckets or _usual_buckets(workspace.spark))
 
 
 @entry_point
@@ -160,6 +192,14 @@ def append_arranged(workspace: Workspace, table: str, where: str) -> None:
     _stored_for_joining(workspace, table).append(workspace.table(table).where(where), where)
 
 
+@entry_point
+def rearrange_tables(
+    workspace: Workspace, tables: Sequence[str] = ("fleet", "reviews"), buckets: int | None = None
+) -> None:
+    """Pack the appends of arranged tables into a file per bucket, and give them more buckets if they have grown."""
+    side_by_side(workspace.spark, (partial(_stored_for_joining(workspace, name).rearrange, buckets) for name in tables))
+
+
 def _earnings(matched: DataFrame) -> DataFrame:
     takings = F.col("fare_cents").cast("bigint") * F.col("passenger_capacity")
     return matched.groupBy("shuttle_id").agg(
@@ -184,3 +224,16 @@ def stored_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     append_arranged(workspace, "reviews", f"NOT {is_early}")
     launches = enumerate([first, match_arranged_fleet(workspace)], 1)
     return stack(matched.select(F.lit(number).alias("launch_no"), "*") for number, matched in launches)
+
+
+def rearranged_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match the fleet with reviews that outgrew their buckets, were rearranged, and then had an append repeated."""
+    workspace, is_early = Workspace.scratch(spark, data_dir), "landed_at < timestamp_ntz '2024-03-01 00:00:00'"
+    buckets = _usual_buckets(spark)
+    arrange_reviews = partial(arrange_table, workspace, "reviews", "shuttle_id", max(buckets // 2, 1), is_early)
+    side_by_side(spark, [partial(arrange_fleet, workspace, buckets), arrange_reviews])
+    append_later = partial(append_arranged, workspace, "reviews", f"NOT {is_early}")
+    append_later()
+    rearrange_tables(workspace, buckets=buckets)
+    append_later()
+    return match_arranged_fleet(workspace)

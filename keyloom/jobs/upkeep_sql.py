@@ -1,7 +1,14 @@
 """What ``upkeep`` returns, less the numbers of files, as DuckDB SQL."""
 
 from keyloom.jobs.preparation_sql import CLEAN_SHUTTLES
-from keyloom.jobs.reviews_sql import CURRENT_REVIEWS, FARE_TOTAL, REVIEWS_BY_MARKET, first_target, keys_of
+from keyloom.jobs.reviews_sql import (
+    CURRENT_REVIEWS,
+    FARE_TOTAL,
+    IS_NEWEST_REVISION,
+    REVIEWS_BY_MARKET,
+    first_target,
+    keys_of,
+)
 
 MARKETS_AROUND_COMPACTION = f"""
 WITH arrivals AS (
@@ -24,6 +31,18 @@ FROM {CURRENT_REVIEWS} JOIN {first_target("reviews_by_market", "reviews_by_zone"
 WHERE market IN {keys_of("reviews_by_market")} GROUP BY 1, 2
 """
 
+PAID_REVIEW_MOVES = f"""
+WITH newest AS (
+    SELECT *, 0 AS is_now FROM reviews WHERE landed_at < '2024-04-01' QUALIFY {IS_NEWEST_REVISION}
+    UNION ALL SELECT *, 1 FROM {CURRENT_REVIEWS}),
+paid AS (
+    SELECT market AS partition_key, review_id, revision, fare_cents, min(is_now) = 0 AS was, max(is_now) = 1 AS stays
+    FROM newest WHERE coalesce(fare_cents > 0, true) GROUP BY 1, 2, 3, 4)
+SELECT partition_key, count(*) FILTER (NOT was) AS rows_gained, count(*) FILTER (NOT stays) AS rows_lost,
+       count(*) FILTER (stays) AS row_count, coalesce(sum(fare_cents) FILTER (stays), 0)::BIGINT AS fare_total
+FROM {keys_of("reviews_by_market")} LEFT JOIN paid USING (partition_key) GROUP BY 1
+"""
+
 MARKETS_AFTER_ERASURE = f"""
 WITH request AS (
     SELECT reviewer_id, true AS erased FROM {REVIEWS_BY_MARKET} WHERE reviewer_id IS NOT NULL
@@ -42,3 +61,5 @@ SELECT launch_no, shuttle_id, count(review_id) AS row_count, {FARE_TOTAL},
 FROM (SELECT *, unnest([1, 2]) AS launch_no FROM ({CLEAN_SHUTTLES})) LEFT JOIN stored USING (launch_no, shuttle_id)
 GROUP BY 1, 2
 """
+
+SHUTTLE_EARNINGS = f"SELECT * EXCLUDE (launch_no) FROM ({EARNINGS_PER_LAUNCH}) WHERE launch_no = 2"

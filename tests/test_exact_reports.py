@@ -131,6 +131,9 @@ STATEMENTS = {
     releases.drift_check_job: releases_sql.DRIFT_VERDICTS,
     upkeep.stored_join_job: upkeep_sql.EARNINGS_PER_LAUNCH,
     upkeep.revised_totals_job: upkeep_sql.CURRENT_ZONE_TOTALS,
+    upkeep.withdrawn_reviews_job: upkeep_sql.PAID_REVIEW_MOVES,
+    upkeep.rearranged_join_job: upkeep_sql.SHUTTLE_EARNINGS,
+    correlations.rating_percentiles_job: correlations_sql.RATING_PERCENTILES,
 }
 # Saving no rows at all is refused, which the tests of those jobs check.
 CASES = [

@@ -460,3 +460,19 @@ def test_a_late_revision_moves_a_review_from_one_total_to_another(result):
         ("inner", date(2024, 3, 1), 1, 5, 0, 0),
         ("outer", date(2024, 3, 2), 1, 20, 1, 60),
     ]
+
+
+def test_a_refund_withdraws_its_review_whatever_lands_after_it(result):
+    refunded = [(1, 1, "a", (3, 1), 10), (1, 3, "a", (4, 2), 0), (1, 2, "a", (5, 9), 20)]
+    paid_again = [(2, 1, "a", (3, 1), -5), (2, 2, "b", (4, 2), 40)]
+    rows = [*refunded, *paid_again, (3, 1, "b", (3, 1), None), (4, 2, "b", (3, 1), 80), (4, 1, "b", (4, 2), 0)]
+    table = reviews_of("review_id revision market landed_at fare_cents", *rows)
+    found = result(upkeep.withdrawn_reviews_job, {"reviews_by_market": ["a", "b"]}, reviews=table)
+    assert found == [("a", 0, 1, 0, 0), ("b", 1, 0, 3, 120)]
+
+
+def test_a_percentile_counts_only_the_valid_ratings_of_its_own_market(result):
+    ratings = [("a", 0), ("a", 50), ("a", 50), ("a", 100), ("a", 101), ("a", -1), ("b", 0), ("c", None)]
+    table = reviews_of("review_id market rating", *((number, *row) for number, row in enumerate(ratings)))
+    found = result(correlations.rating_percentiles_job, {"reviews_by_market": ["a", "b", "c"]}, reviews=table)
+    assert [row[-1] for row in found] == [0.25, 0.75, 0.75, 1.0, None, None, 1.0, None]

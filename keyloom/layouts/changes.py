@@ -12,7 +12,7 @@ table as it was or as it was to be. One writer at a time is assumed.
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from itertools import accumulate, count
+from itertools import accumulate, count, takewhile
 from math import ceil
 from typing import Any, NamedTuple
 
@@ -47,6 +47,10 @@ class Upkeep:
     Beyond ``most_changes`` folders of changes, the smallest are joined. Once the changes exceed both one file and
     ``change_share`` of the packed bytes, the table is compacted. So the files that a reader opens are bounded by the
     table's size, and the bytes written per row grow only with its logarithm.
+
+    A batch that fills a file by itself, with no small change waiting before it, is a bulk load. Its new rows supersede
+    nothing and are summarised already, so they count as packed until there are over ``most_changes`` folders. A series
+    of large batches thus does not rewrite the table each time.
     """
 
     file_bytes: int = FILE_BYTES
@@ -152,7 +156,8 @@ class ChangeTable:
         restated = frozenset(name for name, part in state.packed.items() if part not in known)
         is_later, is_restated = F.col(COMMIT) > commit, has_key(restated, HOME)
 
-        fresh = replace(state, parts=state.holding(restated))
+        unseen = [part for part in state.holding(restated) if part.commit is None or part.commit > commit]
+        fresh = replace(state, parts=unseen)
         rows = self._current(fresh, None).where(is_later | is_restated).withColumn(SIGN, F.lit(1))
         if commit and (replacing := [part for part in state.changes if part.replacing_size]):
             replacers = state.files.read(replacing).where(F.col(LEAVES).isNotNull()).groupBy(self.ids)
@@ -311,14 +316,16 @@ class ChangeTable:
         measures = {
             "rows": F.count("*"),
             "identified": F.count(id_size),
+            "replacing_rows": F.count(LEAVES),
             "replacing_size": total(F.when(F.col(LEAVES).isNotNull(), id_size)),
         }
         seen = Observation()
         observed = rows.observe(seen, *(measure.alias(name) for name, measure in measures.items()))
         state.files.write(observed.withColumn(PLACE, F.lit(part_folder(CHANGES, turn))))
-        if lacking := seen.get["rows"] - seen.get["identified"]:
+        figures = dict(seen.get)
+        if lacking := figures["rows"] - figures.pop("identified"):
             raise CheckFailedError(f"{lacking} rows for {self.path} have a null in {self.ids}")
-        return Part(CHANGES, turn, seen.get["rows"], replacing_size=seen.get["replacing_size"])
+        return Part(CHANGES, turn, commit=state.commit + 1, **figures)
 
     def _add_new(self, state: _State, rows: DataFrame, notes: Mapping[str, Any] | None) -> int:
         new = rows.withColumn(LEAVES, F.lit(None).cast("string")).hint("rebalance", *self.ids)
@@ -334,9 +341,12 @@ class ChangeTable:
         changes = sorted(state.changes, key=lambda part: part.size)
         sizes = list(accumulate((part.size for part in changes), initial=0))
         packed_size = sum(part.size for part in state.packed.values())
-        if sizes[-1] > max(self.upkeep.file_bytes, self.upkeep.change_share * packed_size):
+        is_crowded = len(changes) > self.upkeep.most_changes
+        loads = [] if is_crowded else takewhile(lambda part: part.size >= self.upkeep.file_bytes, state.changes)
+        loaded = sum(part.size * (1 - part.replacing_rows / part.rows) for part in loads)
+        if sizes[-1] - loaded > max(self.upkeep.file_bytes, self.upkeep.change_share * (packed_size + loaded)):
             self.compact()
-        elif len(changes) > self.upkeep.most_changes:
+        elif is_crowded:
             # A part is only written again to become half as large again, or more.
             outsized = (number for number in range(2, len(changes)) if changes[number].size > 2 * sizes[number])
             smallest = changes[: next(outsized, None)]

@@ -32,8 +32,9 @@ def part_folder(name: str, turn: int) -> str:
 class Part:
     """Files that were written together: the changes of some batches, or the packed rows of one partition.
 
-    ``blocks`` is the size of its files' summaries, or 0 if it has none. Changes note the bytes that the ids of their
-    replacing rows take. A packed partition notes the rows that it has ever ``received``, and its target file size.
+    ``blocks`` is the size of its files' summaries, or 0 if it has none. Changes note the ``commit`` that wrote them,
+    their replacing rows, and the bytes that the ids of those take. A packed partition notes the rows that it has ever
+    ``received``, and its target file size.
     """
 
     name: str
@@ -45,6 +46,8 @@ class Part:
     replacing_size: int = 0
     received: int = 0
     packed_for: int = 0
+    replacing_rows: int = 0
+    commit: int | None = None
 
     @property
     def folder(self) -> str:

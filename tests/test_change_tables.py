@@ -112,6 +112,31 @@ def test_a_hundred_batches_leave_a_bounded_number_of_files(spark, tmp_path):
     assert len(table.read().inputFiles()) <= 8 and len(data_files(tmp_path)) <= 3 * 8
 
 
+def numbered(spark, first, end, version=1):
+    return spark.range(first, end).selectExpr("id", f"{version} AS version", f"string(id % 2) AS {KEY}")
+
+
+def test_large_appends_are_written_once_until_their_folders_are_too_many(spark, tmp_path):
+    table, earlier = ChangeTable(spark, str(tmp_path), ["id"], upkeep=Upkeep(file_bytes=20_000, most_changes=3)), {}
+    for number in range(3):
+        table.append(numbered(spark, number * 10_000, (number + 1) * 10_000), number)
+        files = data_files(tmp_path / "rows")
+        assert earlier.items() < files.items() and len(table.read().inputFiles()) == len(files)
+        earlier = files
+    assert table.last_commit() == 3 and table.read(["1"]).count() == 15_000
+
+    table.append(numbered(spark, 30_000, 40_000), 3)
+    assert set(table.read(["0"]).inputFiles()).isdisjoint(table.read(["1"]).inputFiles())
+    assert rows_of(table.read(), "id") == [(number,) for number in range(40_000)]
+
+
+def test_a_large_batch_that_replaces_rows_is_compacted_at_once(spark, tmp_path):
+    table = ChangeTable(spark, str(tmp_path), ["id"], "version", Upkeep(file_bytes=20_000))
+    for version in (1, 2):
+        table.merge(numbered(spark, 0, 10_000, version))
+    assert rows_of(table.inventory(["0", "1"]), "rows_received", "rows_stored") == [(10_000, 5000)] * 2
+
+
 def test_a_small_batch_opens_few_files_and_writes_few_bytes(spark, tmp_path, monkeypatch):
     table = ChangeTable(spark, str(tmp_path), ["id"], "version", Upkeep(file_bytes=30_000))
     merge(table, (-1, 1, "0"))

@@ -13,14 +13,13 @@ from keyloom.functions.measures import total
 from keyloom.jobs import reviews
 from keyloom.jobs.preparation import clean_shuttles
 from keyloom.layouts.buckets import BucketedTable
-from keyloom.layouts.changes import FILE_BYTES, SIGN, ChangeDataset
+from keyloom.layouts.changes import FILE_BYTES, SIGN, ChangeDataset, Upkeep
 from keyloom.layouts.followers import FollowingTotals
 from keyloom.layouts.indexed import ROWS_PER_FILE, IndexedDataset
 from keyloom.operators.per_key import count_per_key, for_every_key, keyed, stack
 from keyloom.operators.routing import route
 from keyloom.plans.threads import side_by_side
 from keyloom.sources.lookups import snapshot
-from keyloom.sources.scratch import ScratchFolder
 from keyloom.workspace import Workspace, entry_point
 
 _BATCH_ENDS = [*(f"2024-04-{day}" for day in range(24, 31)), "2024-05-01"]
@@ -100,17 +99,20 @@ def revised_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @entry_point
-def merge_paid_reviews(workspace: Workspace, since: str | None = None, until: str | None = None) -> ChangeDataset:
+def merge_paid_reviews(
+    workspace: Workspace, since: str | None = None, until: str | None = None, keep_history: bool = False
+) -> ChangeDataset:
     """Keep the current reviews of paid trips: a revision with a fare of 0 or less withdraws its review.
 
     Earlier revisions stay out even if they land after it, and a later one that is not a refund brings the review back.
+    With ``keep_history`` the table does not compact itself, which would drop the rows that it has lost.
     """
-    table = workspace.changing("paid_reviews", ["review_id"], "revision", keys_of="reviews_by_market")
-    landed = workspace.table("reviews").where(reviews.landed_in(since, until))
+    upkeep = Upkeep(keep_history=keep_history)
+    table = workspace.changing("paid_reviews", ["review_id"], "revision", keys_of="reviews_by_market", upkeep=upkeep)
+    newest = keyed(reviews.current(workspace.table("reviews").where(reviews.landed_in(since, until))), "market")
     is_refund = F.coalesce(F.col("fare_cents") <= 0, F.lit(False))
-    with ScratchFolder(workspace.spark, "revisions") as scratch:
-        newest, _ = scratch.keep(keyed(reviews.current(landed), "market"))
-        table.merge(newest.where(~is_refund), deletions=newest.where(is_refund).select("review_id", "revision"))
+    refunds = newest.where(is_refund).select("review_id", "revision")
+    table.merge(newest.where(~is_refund), deletions=refunds, rebalance=False)
     return table
 
 
@@ -121,7 +123,7 @@ def withdrawn_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table.compact()
     packed = table.last_commit()
     for since, until in pairwise([packed_until, _BATCH_ENDS[0], None]):
-        merge_paid_reviews(workspace, since, until)
+        merge_paid_reviews(workspace, since, until, keep_history=True)
     ends = F.count_if(F.col(SIGN) > 0).alias("rows_gained"), F.count_if(F.col(SIGN) < 0).alias("rows_lost")
     moves = table.changes_since(packed).rows.groupBy(KEY).agg(*ends)
     return for_every_key(table.keys, moves, _contents(table.load(), "row_count")).fillna(0)

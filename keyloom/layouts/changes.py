@@ -51,11 +51,14 @@ class Upkeep:
     A batch that fills a file by itself, with no small change waiting before it, is a bulk load. Its new rows supersede
     nothing and are summarised already, so they count as packed until there are over ``most_changes`` folders. A series
     of large batches thus does not rewrite the table each time.
+
+    With ``keep_history`` the table is compacted only on request, so that its feed restates no partition unasked.
     """
 
     file_bytes: int = FILE_BYTES
     most_changes: int = 16
     change_share: float = 0.25
+    keep_history: bool = False
 
 
 @dataclass(frozen=True)
@@ -169,19 +172,26 @@ class ChangeTable:
         return ChangeFeed(state.commit, rows.drop(LEAVES, COMMIT), restated - {DELETED})
 
     def merge(
-        self, batch: DataFrame, notes: Mapping[str, Any] | None = None, *, deletions: DataFrame | None = None
+        self,
+        batch: DataFrame,
+        notes: Mapping[str, Any] | None = None,
+        *,
+        deletions: DataFrame | None = None,
+        rebalance: bool = True,
     ) -> int:
         """Store the rows of ``batch`` whose id is new or whose version is greater, and return their number.
 
         ``batch`` is computed once; it must hold one version per id. An id whose key changes leaves its old partition,
         and one that is set aside still keeps older versions out. Merging a batch again writes nothing. ``notes`` are
         committed with the rows, and so are the ``deletions`` of other ids, given and counted as for ``delete``.
+
+        A table's first rows are spread by id. If they come from a shuffle by id anyway, turn ``rebalance`` off.
         """
         state, batch = self._state(batch), self._with_homes(batch)
         if deletions is not None:
             batch = batch.unionByName(self._tombstones(state, deletions))
         if not state.parts:
-            return self._add_new(state, batch, notes)
+            return self._add_new(state, batch, notes, rebalance)
         with ScratchFolder(self.spark, "batch") as scratch:
             batch, _ = scratch.keep(batch)
             _, size = storage.measure(self.spark, scratch.path)
@@ -327,9 +337,9 @@ class ChangeTable:
             raise CheckFailedError(f"{lacking} rows for {self.path} have a null in {self.ids}")
         return Part(CHANGES, turn, commit=state.commit + 1, **figures)
 
-    def _add_new(self, state: _State, rows: DataFrame, notes: Mapping[str, Any] | None) -> int:
-        new = rows.withColumn(LEAVES, F.lit(None).cast("string")).hint("rebalance", *self.ids)
-        return self._add_changes(state, new, notes)
+    def _add_new(self, state: _State, rows: DataFrame, notes: Mapping[str, Any] | None, rebalance: bool = True) -> int:
+        new = rows.withColumn(LEAVES, F.lit(None).cast("string"))
+        return self._add_changes(state, new.hint("rebalance", *self.ids) if rebalance else new, notes)
 
     def _add_changes(self, state: _State, winners: DataFrame, notes: Mapping[str, Any] | None) -> int:
         part = self._write_changes(state, winners.withColumn(COMMIT, F.lit(state.commit + 1)))
@@ -344,7 +354,8 @@ class ChangeTable:
         is_crowded = len(changes) > self.upkeep.most_changes
         loads = [] if is_crowded else takewhile(lambda part: part.size >= self.upkeep.file_bytes, state.changes)
         loaded = sum(part.size * (1 - part.replacing_rows / part.rows) for part in loads)
-        if sizes[-1] - loaded > max(self.upkeep.file_bytes, self.upkeep.change_share * (packed_size + loaded)):
+        allowed = max(self.upkeep.file_bytes, self.upkeep.change_share * (packed_size + loaded))
+        if sizes[-1] - loaded > allowed and not self.upkeep.keep_history:
             self.compact()
         elif is_crowded:
             # A part is only written again to become half as large again, or more.

@@ -5,7 +5,7 @@ from typing import Any, Self, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from keyloom.layouts.changes import ChangeDataset
+from keyloom.layouts.changes import ChangeDataset, Upkeep
 from keyloom.layouts.versions import VersionedDataset
 from keyloom.operators.per_key import keyed
 from keyloom.plans.catalog import Catalog
@@ -88,10 +88,15 @@ class Workspace(Inputs):
         return VersionedDataset(self.spark, self.path(name), self.declarations.keys(keys_of or name), **options)
 
     def changing(
-        self, name: str, ids: Sequence[str], version: str | None = None, keys_of: str | None = None
+        self,
+        name: str,
+        ids: Sequence[str],
+        version: str | None = None,
+        keys_of: str | None = None,
+        upkeep: Upkeep = Upkeep(),
     ) -> ChangeDataset:
         """As ``partitioned``, for an output that small batches keep at the greatest ``version`` of each id."""
-        return ChangeDataset(self.spark, self.path(name), self.declarations.keys(keys_of or name), ids, version)
+        return ChangeDataset(self.spark, self.path(name), self.declarations.keys(keys_of or name), ids, version, upkeep)
 
     def open_keyed(self, name: str, **options: Any) -> KeyedTable:
         """An output partitioned by whatever keys its rows have."""

@@ -61,6 +61,36 @@ def final_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles_of(table: DataFrame, column: str) -> list[int]:
+    """The number of rows in each shuffle that carries ``column`` when Spark runs the table."""
+
+    def below(node) -> Iterator[int]:
+        if node.nodeName() == "Exchange" and column in node.schema().catalogString():
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for number in range(node.children().size()):
+            yield from below(node.children().apply(number))
+
+    table.collect()
+    return list(below(table._jdf.queryExecution().executedPlan().executedPlan()))
+
+
+@contextlib.contextmanager
+def writes_of(column: str) -> Iterator[list[DataFrame]]:
+    """Gather the tables with ``column`` that are written within the block."""
+    written, start = [], DataFrameWriter.__init__
+
+    def noting(writer: DataFrameWriter, rows: DataFrame) -> None:
+        if column in rows.columns:
+            written.append(rows)
+        start(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", noting)
+        yield written
+
+
 def keyed_rows(spark: SparkSession, *rows: tuple[str | None, int | None]) -> DataFrame:
     """A table of keys and values."""
     return small_table(spark, rows, f"{KEY} string, value int")

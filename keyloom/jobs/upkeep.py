@@ -41,7 +41,8 @@ def merge_review_changes(workspace: Workspace, since: str | None = None, until:
     Only those that win are written. A period may overlap earlier ones, or be given again.
     """
     table = _current_reviews(workspace)
-    table.merge(keyed(reviews.current(workspace.table("reviews").where(reviews.landed_in(since, until))), "market"))
+    newest = reviews.current(workspace.table("reviews").where(reviews.landed_in(since, until)))
+    table.merge(keyed(newest, "market"), rebalance=False)
     return table
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,11 +93,16 @@ class PartFiles:
         parts = []
         for part in written:
             files, size = storage.measure(self.spark, f"{self.path}/rows/{part.folder}") if part.rows else (0, 0)
-            parts.append(replace(part, files=files, size=size))
-        if not (large := [part for part in parts if part.size >= indexed_from]):
+            blocks = file_index.blocks_for(part.rows / files) if size >= indexed_from else 0
+            parts.append(replace(part, files=files, size=size, blocks=blocks))
+        if not (sizes := sorted({part.blocks for part in parts if part.blocks})):
             return parts
-        blocks = file_index.blocks_for(max(part.rows / part.files for part in large))
-        summaries = file_index.summarise(self.read(large), own_file(len(_LEVELS)), self.ids, blocks)
+        summaries = reduce(DataFrame.union, (self._summarise(parts, blocks) for blocks in sizes))
         placed = summaries.withColumn(PLACE, F.substring_index("file", "/", len(_LEVELS))).hint("rebalance", PLACE)
         write_placed(placed, f"{self.path}/summaries", _LEVELS, [file_index.BLOCK])
-        return [replace(part, blocks=blocks if part.size >= indexed_from else 0) for part in parts]
+        return parts
+
+    def _summarise(self, parts: Sequence[Part], blocks: int) -> DataFrame:
+        """The summaries of those ``parts`` whose files call for so many ``blocks``."""
+        rows = self.read(part for part in parts if part.blocks == blocks)
+        return file_index.summarise(rows, own_file(len(_LEVELS)), self.ids, blocks)

@@ -24,7 +24,7 @@ def ingest(landing: Landing, rows: DataFrame, table: ChangeTable | KeyedTable) -
 
 def keep_current(landing: Landing, rows: DataFrame, table: ChangeTable) -> None:
     """Keep the greatest version of each id in ``table``, in whatever order the keyed ``rows`` arrive."""
-    landing.catch_up(rows, lambda batch, _: table.merge(keep_latest(batch, table.ids, table.version)))
+    landing.catch_up(rows, lambda batch, _: table.merge(keep_latest(batch, table.ids, table.version), rebalance=False))
 
 
 def keep_delivered_files(

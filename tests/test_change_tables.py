@@ -137,6 +137,16 @@ def test_a_large_batch_that_replaces_rows_is_compacted_at_once(spark, tmp_path):
     assert rows_of(table.inventory(["0", "1"]), "rows_received", "rows_stored") == [(10_000, 5000)] * 2
 
 
+def test_the_summary_of_a_partition_follows_its_own_size_and_not_the_largest(spark, tmp_path):
+    table = ChangeTable(spark, str(tmp_path), ["id"], "version", Upkeep(file_bytes=1 << 20, most_changes=1000))
+    table.merge(spark.range(31_000).selectExpr("id", "1 AS version", f"if(id < 1000, 'few', 'many') AS {KEY}"))
+    table.compact()
+    summaries = spark.read.parquet(str(tmp_path / "summaries"))
+    assert [summaries.where(F.col("key_folder") == key).count() for key in ("few", "many")] == [32, 1024]
+    found = table.versions_of(small_table(spark, [(7,), (7000,)], "id bigint"))
+    assert rows_of(found) == [(7, 1, "few"), (7000, 1, "many")]
+
+
 def test_a_small_batch_opens_few_files_and_writes_few_bytes(spark, tmp_path, monkeypatch):
     table = ChangeTable(spark, str(tmp_path), ["id"], "version", Upkeep(file_bytes=30_000))
     merge(table, (-1, 1, "0"))

@@ -41,3 +41,10 @@ def test_a_first_load_of_paid_reviews_shuffles_and_writes_them_once(revised):
         table = upkeep.merge_paid_reviews(revised)
     assert len(written) == 1 and shuffles_of(written[0], "remark") == [1000]
     assert table.load().count() == 900
+
+
+def test_a_first_load_of_current_reviews_shuffles_and_writes_them_once(revised):
+    with writes_of("remark") as written:
+        table = upkeep.merge_review_changes(revised)
+    assert len(written) == 1 and shuffles_of(written[0], "remark") == [1000]
+    assert table.load().count() == 1000

@@ -172,7 +172,7 @@ def merge_reviews(workspace: Workspace, since: str | None = None, until: str | N
     if until is not None:
         batch = batch.where(reviews.landed_before(until))
     months = workspace.partitioned("current_reviews_by_month", keys_of="reviews_by_month")
-    upsert(months, keyed(reviews.current(batch), month_key("reviewed_at")), ["review_id"], "revision")
+    upsert(months, keyed(reviews.current_in_place(batch), month_key("reviewed_at")), ["review_id"], "revision")
     return months
 
 

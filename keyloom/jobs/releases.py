@@ -183,7 +183,7 @@ def _outcome_rows(name: str, dataset: TrackedDataset, outcomes: Mapping[str, Out
 def refresh_top_fares(workspace: Workspace, until: str | None = None) -> DataFrame:
     """Reload the current reviews by day, and the top fares by month and quarter only where a feeder has changed."""
     levels, days = _tracked_levels(workspace), LEVELS[0]
-    current = reviews.current(workspace.table("reviews").where(reviews.landed_in(None, until)))
+    current = reviews.current_in_place(workspace.table("reviews").where(reviews.landed_in(None, until)))
     outcomes = {days: levels[days].refresh(keyed_by_period(current, "reviewed_at", "day", levels[days].keys))}
     for below, name in pairwise(LEVELS):
         mapping = workspace.declarations.mapping(below, name).first_only()

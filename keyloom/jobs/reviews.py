@@ -11,7 +11,7 @@ from keyloom.functions.keys import KEY, has_key, within_days
 from keyloom.functions.measures import total
 from keyloom.operators.checks import Rule
 from keyloom.operators.per_key import keyed_by_period
-from keyloom.operators.versions import keep_latest
+from keyloom.operators.versions import keep_latest, keep_latest_in_place
 from keyloom.sources.tables import SCHEMAS
 from keyloom.workspace import Inputs
 
@@ -25,6 +25,11 @@ def current(reviews: DataFrame) -> DataFrame:
     return keep_latest(reviews, ["review_id"], "revision")
 
 
+def current_in_place(stored: DataFrame) -> DataFrame:
+    """As ``current``, for whole reviews that are read from files and need not end up arranged by id."""
+    return keep_latest_in_place(stored, ["review_id"], "revision")
+
+
 def flattened(reviews: DataFrame) -> DataFrame:
     """The reviews with their scores as three plain columns, since CSV has no nested values."""
     return reviews.select(["scores.*" if name == "scores" else name for name in reviews.columns])

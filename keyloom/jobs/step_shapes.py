@@ -21,7 +21,7 @@ from keyloom.plans.flow import Flow, Step, pass_on
 from keyloom.plans.hooks import Hooks
 from keyloom.plans.parameters import resolve
 from keyloom.sources.datasets import Signal
-from keyloom.sources.formats import CSV, PARQUET
+from keyloom.sources.formats import CSV, ZSTD_PARQUET
 from keyloom.sources.partitioned import KeyedView
 from keyloom.sources.tables import SCHEMAS
 from keyloom.workspace import Workspace, entry_point
@@ -82,9 +82,9 @@ def file_backed_branch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 @entry_point
 def publish_current_reviews(workspace: Workspace, tags: Sequence[str] | None = None) -> dict[str, DataFrame]:
     """Work out the current reviews once, without storing them, and write the outputs whose steps have the tags."""
-    flow = _branching("reviews", lambda rows: reviews.current(reviews.flattened(rows))).select(tags=tags)
+    flow = _branching("reviews", lambda rows: reviews.current_in_place(reviews.flattened(rows))).select(tags=tags)
     outputs = {
-        name: workspace.file(f"current_reviews.{name}", file_format=CSV if name == "output2" else PARQUET)
+        name: workspace.file(f"current_reviews.{name}", file_format=CSV if name == "output2" else ZSTD_PARQUET)
         for name in BRANCH_TAGS
         if name in flow.producers
     }

@@ -1,10 +1,16 @@
 """Reduce repeated and superseded rows to the current ones."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The filter of repeated ids has at most this many rows of four words: 12 MB to broadcast, whatever the table's size.
+_FILTER_BLOCKS = 1 << 18
+_FILTER_WORDS = range(4)
+
 
 def keep_latest(rows: DataFrame, ids: Sequence[str], version: Column | str) -> DataFrame:
     """One row per id: the one with the greatest ``version``, nulls included.
@@ -15,3 +21,28 @@ def keep_latest(rows: DataFrame, ids: Sequence[str], version: Column | str) -> D
     whole_row = F.struct(*(name for name in rows.columns if name not in ids))
     latest = rows.groupBy(*ids).agg(F.max_by(whole_row, version).alias("_latest"))
     return latest.select(*(name if name in ids else F.col("_latest")[name].alias(name) for name in rows.columns))
+
+
+def keep_latest_in_place(stored: DataFrame, ids: Sequence[str], version: Column | str) -> DataFrame:
+    """The rows of ``keep_latest``, without shuffling those that are the only one of their id.
+
+    Only the ids are shuffled, to put those that repeat into a Bloom filter. The rows that it admits are reduced, and
+    the others stay in their tasks. With tens of millions of repeated ids it admits most rows, which costs their
+    shuffle and changes no result. ``stored`` is read three times and must give the same rows each time, so this suits
+    wide rows that come straight from files.
+    """
+    hashed = F.xxhash64(*ids)
+    block, bits = F.pmod(hashed, F.lit(_FILTER_BLOCKS)), {f"_word{word}": _bit(hashed, word) for word in _FILTER_WORDS}
+    # A row without a version never wins, so it has to be reduced even if it is alone.
+    counts = stored.groupBy(*ids).agg(F.sum(F.when(F.isnull(version), 2).otherwise(1)).alias("_rows"))
+    words = (F.bit_or(bit).alias(name) for name, bit in bits.items())
+    repeated = F.broadcast(counts.where("_rows > 1").groupBy(block.alias("_block")).agg(*words))
+    admits = reduce(and_, (F.col(name).bitwiseAND(bit) != 0 for name, bit in bits.items()), F.col("_block") == block)
+    alone, contested = (stored.join(repeated, admits, how) for how in ("left_anti", "left_semi"))
+    return alone.unionByName(keep_latest(contested, ids, version))
+
+
+def _bit(hashed: Column, word: int) -> Column:
+    """The bit that an id sets in a word. It comes from the upper half of the hash, as the lower picks the block."""
+    place = F.shiftright(hashed, 32 + 6 * word).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

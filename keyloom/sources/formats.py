@@ -46,6 +46,9 @@ _CSV_DIALECT = {
 
 PARQUET = FileFormat("parquet")
 
+# For tables that are kept in several copies. The files are smaller than with Spark's default, Snappy.
+ZSTD_PARQUET = replace(PARQUET, write_options={"compression": "zstd"})
+
 # Standard CSV with doubled quotes. Null is an empty cell, and empty text is "". The reader can only tell the two
 # apart if its own word for null is text that no cell holds. Cells may span lines, so a file is read by one task.
 CSV = _Csv(

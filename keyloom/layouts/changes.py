@@ -119,6 +119,7 @@ class ChangeTable:
         self.spark, self.path, self.ids, self.upkeep = spark, path.rstrip("/"), list(ids), upkeep
         self.version = F.col(version) if isinstance(version, str) else F.lit(0) if version is None else version
         self._commits = DocumentDataset(spark, f"{self.path}/commits")
+        self._last_usage: tuple[Sequence[Part], dict[str, _Usage]] = [], {}
 
     def home(self) -> Column:
         """The key of the partition that a row belongs in; null for a row that is set aside."""
@@ -193,10 +194,11 @@ class ChangeTable:
         if not state.parts:
             return self._add_new(state, batch, notes, rebalance)
         with ScratchFolder(self.spark, "batch") as scratch:
-            batch, _ = scratch.keep(batch)
+            batch, seen = scratch.keep(batch, count=F.count("*"))
             _, size = storage.measure(self.spark, scratch.path)
+            rivals = self._rivals(state, batch, seen["count"])
             newest = F.max(self.version).alias("_version"), F.max_by(HOME, COMMIT).alias(LEAVES)
-            matched = batch.join(self._rivals(state, batch).groupBy(self.ids).agg(*newest), self.ids, "left")
+            matched = batch.join(rivals.groupBy(self.ids).agg(*newest), self.ids, "left")
             winners = matched.where(self._beats(F.col("_version"))).drop("_version")
             return self._add_changes(state, self._in_files(winners, size), notes)
 
@@ -284,13 +286,13 @@ class ChangeTable:
         is_replaced = (F.struct(*self.ids) == F.col("_replaced")) & (F.col(COMMIT) < F.col("_replaced_at"))
         return rows.join(newer, is_replaced, "left_anti")
 
-    def _rivals(self, state: _State, wanted: DataFrame) -> DataFrame:
+    def _rivals(self, state: _State, wanted: DataFrame, wanted_rows: int | None = None) -> DataFrame:
         names = None
         if KEY in self.ids and state.packed:
             homes = collect_declared(wanted.select(folder_column(self.home())).distinct())
             names = {DELETED, *(name for (name,) in homes)}
         wanted = wanted.select([F.col(name).cast(state.files.schema[name].dataType) for name in self.ids])
-        return state.files.search(state.holding(names), wanted).join(wanted, self.ids, "left_semi")
+        return state.files.search(state.holding(names), wanted, wanted_rows).join(wanted, self.ids, "left_semi")
 
     def _with_homes(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(HOME, folder_column(self.home()))
@@ -365,12 +367,19 @@ class ChangeTable:
             self._commit(state, [self._write_changes(state, joined)], smallest)
 
     def _usage(self, state: _State) -> dict[str, _Usage]:
+        """Parts never change, so an inventory and a compaction of the same ones share one pass over the changes."""
+        parts, usage = self._last_usage
+        if parts == state.parts:
+            return usage
         usage = {name: _Usage(part) for name, part in state.packed.items()}
+        if not state.changes:
+            return usage
         ends = state.files.read(state.changes).select(F.posexplode(F.array(HOME, LEAVES)), "_metadata.file_path")
         enters = F.col("pos") == 0
         measures = F.count_if(enters), F.count_if(~enters), F.count_distinct(F.when(enters, F.col("file_path")))
         for name, *counts in collect_declared(ends.dropna().groupBy("col").agg(*measures)):
             usage[name] = _Usage(usage[name].packed if name in usage else Part(name), *counts)
+        self._last_usage = state.parts, usage
         return usage
 
 

@@ -12,6 +12,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 BLOCK = "block"
 # Filters would admit nearly every file for more ids than this, so only their range is compared.
@@ -48,12 +49,20 @@ def summarise(rows: DataFrame, file: Column, ids: Sequence[str], blocks: int) ->
     return hashed.groupBy("file", BLOCK).agg(F.min("id").alias("low"), F.max("id").alias("high"), *words)
 
 
-def candidate_files(summaries: DataFrame, wanted: DataFrame, ids: Sequence[str], blocks: Collection[int]) -> list[str]:
+def summary_schema(first_id: DataType) -> StructType:
+    """The columns that ``summarise`` gives, so that Spark need not run a job to find them in the files."""
+    words = ", ".join(f"word{word} bigint" for word in _WORDS)
+    return StructType.fromDDL(f"file string, {BLOCK} bigint, {words}").add("low", first_id).add("high", first_id)
+
+
+def candidate_files(
+    summaries: DataFrame, wanted: DataFrame, ids: Sequence[str], blocks: Collection[int], count: int | None = None
+) -> list[str]:
     """The files that may hold any of the ``wanted`` ids, which must have their stored types. No other file does.
 
-    ``blocks`` are all the sizes with which the summaries were made.
+    ``blocks`` are all the sizes with which the summaries were made. Give the ``count`` of wanted rows if it is known.
     """
-    count = wanted.count()
+    count = wanted.count() if count is None else count
     if count > MOST_PROBES:
         least, greatest = (wanted.agg(end(ids[0])).scalar() for end in (F.min, F.max))
         admitting = summaries.where((F.col("high") >= least) & (F.col("low") <= greatest))

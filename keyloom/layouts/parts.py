@@ -70,12 +70,13 @@ class PartFiles:
         stored = StructType(list(self.schema)).add(HOME, "string").add(LEAVES, "string").add(COMMIT, "integer")
         return scan(self.spark, f"{self.path}/rows", [*(part.folder for part in parts if part.rows), *paths], stored)
 
-    def search(self, parts: Sequence[Part], wanted: DataFrame) -> DataFrame:
+    def search(self, parts: Sequence[Part], wanted: DataFrame, count: int | None = None) -> DataFrame:
         """The rows of those files that may hold a ``wanted`` id. No other file is opened."""
         files = []
         if indexed := [part for part in parts if part.blocks]:
-            summaries = scan(self.spark, f"{self.path}/summaries", (part.folder for part in indexed))
-            files = file_index.candidate_files(summaries, wanted, self.ids, [part.blocks for part in indexed])
+            schema = file_index.summary_schema(self.schema[self.ids[0]].dataType)
+            summaries = scan(self.spark, f"{self.path}/summaries", (part.folder for part in indexed), schema)
+            files = file_index.candidate_files(summaries, wanted, self.ids, [part.blocks for part in indexed], count)
         return self.read((part for part in parts if not part.blocks), files)
 
     def write(self, placed: DataFrame) -> None:

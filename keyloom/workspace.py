@@ -61,6 +61,7 @@ class Workspace(Inputs):
         self.env = env
         self.root = f"{output_dir}/{env}"
         self.log = RunLog(spark, self.path("run_log"), env)
+        self._changing: dict[tuple, ChangeDataset] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str, env: str = "local") -> Self:
@@ -96,7 +97,10 @@ class Workspace(Inputs):
         upkeep: Upkeep = Upkeep(),
     ) -> ChangeDataset:
         """As ``partitioned``, for an output that small batches keep at the greatest ``version`` of each id."""
-        return ChangeDataset(self.spark, self.path(name), self.declarations.keys(keys_of or name), ids, version, upkeep)
+        if (choice := (name, tuple(ids), version, keys_of, upkeep)) not in self._changing:
+            keys = self.declarations.keys(keys_of or name)
+            self._changing[choice] = ChangeDataset(self.spark, self.path(name), keys, ids, version, upkeep)
+        return self._changing[choice]
 
     def open_keyed(self, name: str, **options: Any) -> KeyedTable:
         """An output partitioned by whatever keys its rows have."""

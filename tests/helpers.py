@@ -3,6 +3,7 @@
 import contextlib
 import itertools
 import math
+import uuid
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -91,6 +92,19 @@ def writes_of(column: str) -> Iterator[list[DataFrame]]:
         yield written
 
 
+@contextlib.contextmanager
+def jobs_of(spark: SparkSession) -> Iterator[list[int]]:
+    """Gather the ids of the Spark jobs that run within the block. They are there once it has ended."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def keyed_rows(spark: SparkSession, *rows: tuple[str | None, int | None]) -> DataFrame:
     """A table of keys and values."""
     return small_table(spark, rows, f"{KEY} string, value int")

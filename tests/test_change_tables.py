@@ -10,8 +10,10 @@ from keyloom import KEY, ChangeDataset, ChangeTable, Upkeep
 from keyloom.errors import CheckFailedError, SchemaError
 from keyloom.layouts import file_index
 from keyloom.layouts.pieces import PIECE, Cut, cut_into_pieces
+from keyloom.sources.datasets import column_types
+from keyloom.sources.formats import FileFormat
 from keyloom.sources.lookups import small_table
-from tests.helpers import data_files, final_plan, rows_of, stopping_everywhere
+from tests.helpers import data_files, final_plan, jobs_of, rows_of, stopping_everywhere
 
 COLUMNS = f"id bigint, version int, {KEY} string"
 
@@ -169,6 +171,45 @@ def test_a_small_batch_opens_few_files_and_writes_few_bytes(spark, tmp_path, mon
     assert Path(added[0]).stat().st_size < 3000 and table.read().count() == 150_002
 
 
+def test_a_merge_runs_no_job_to_count_its_batch_or_to_learn_the_columns_of_summaries(spark, tmp_path, monkeypatch):
+    table = ChangeTable(spark, str(tmp_path), ["id"], "version", Upkeep(file_bytes=1 << 20, most_changes=1000))
+    merge(table, *((number, 1, "a") for number in range(500)))
+    assert data_files(tmp_path / "summaries")
+    reader = FileFormat.reader
+
+    def typed_reader(file_format, session, schema):
+        assert schema is not None
+        return reader(file_format, session, schema)
+
+    monkeypatch.setattr(FileFormat, "reader", typed_reader)
+    monkeypatch.setattr(type(table.read()), "count", lambda rows: pytest.fail("rows are read only to be counted"))
+    assert merge(table, (1, 2, "b"), (1, 2, "b"), (2, None, "b"), (3, 2, None), (900, None, "b")) == 4
+    assert merge(table) == 0
+    assert rows_of(table.read(["b", None])) == [(1, 2, "b"), (1, 2, "b"), (3, 2, None), (900, None, "b")]
+
+
+@pytest.mark.parametrize("kind", ["int", "bigint", "string", "decimal(12,2)", "timestamp"])
+def test_summaries_have_the_columns_that_they_are_read_with(spark, kind):
+    rows = spark.range(1).select(F.col("id").cast(kind))
+    made = file_index.summarise(rows, F.lit("file"), ["id"], 4)
+    assert column_types(made.schema) == column_types(file_index.summary_schema(rows.schema["id"].dataType))
+
+
+def test_an_inventory_reads_the_changes_once_and_follows_other_writers(spark, table):
+    first = rows_of(table.inventory(table.keys))
+    with jobs_of(spark) as jobs:
+        again = table.inventory(table.keys)
+    assert not jobs and rows_of(again) == first
+
+    writer = ChangeDataset(spark, table.path, table.keys, ["id"], "version")
+    merge(writer, (1, 6, "c"), (1, 6, "c"), (2, 6, None))
+    assert rows_of(table.inventory(table.keys)) == [("B/", 1, 1, 1), ("a", 1, 1, 1), ("c", 4, 4, 2)]
+    writer.compact()
+    with jobs_of(spark) as jobs:
+        packed = table.inventory(table.keys)
+    assert not jobs and rows_of(packed) == [("B/", 1, 0, 0), ("a", 1, 0, 0), ("c", 4, 4, 1)]
+
+
 def test_pieces_are_ranges_of_equal_size_and_part_even_equal_rows(spark):
     groups = "CASE WHEN id < 10 THEN 'small' WHEN id % 3 = 0 THEN 'alike' ELSE 'large' END AS name"
     rows = spark.range(0, 9000, 1, 8).selectExpr(groups, "if(name = 'alike', 7, id) AS value")

@@ -8,7 +8,7 @@ import pytest
 from keyloom import Workspace
 from keyloom.jobs import upkeep
 from tests.awkward_tables import write_table
-from tests.helpers import rows_of, shuffles_of, writes_of
+from tests.helpers import jobs_of, rows_of, shuffles_of, writes_of
 
 
 @pytest.fixture
@@ -48,3 +48,15 @@ def test_a_first_load_of_current_reviews_shuffles_and_writes_them_once(revised):
         table = upkeep.merge_review_changes(revised)
     assert len(written) == 1 and shuffles_of(written[0], "remark") == [1000]
     assert table.load().count() == 1000
+
+
+def test_a_compaction_takes_its_plan_from_the_inventory_before_it(revised):
+    unlisted = Workspace(revised.spark, revised.data_dir, revised.output_dir, "unlisted")
+    upkeep.merge_review_changes(unlisted)
+    upkeep.merge_review_changes(revised).inventory(["a", "b"])
+    with jobs_of(revised.spark) as alone:
+        expected = rows_of(upkeep.compact_reviews(unlisted))
+    with jobs_of(revised.spark) as after_inventory:
+        found = rows_of(upkeep.compact_reviews(revised))
+    assert found == expected == [("a", 100, 100, 1), ("b", 900, 900, 1)]
+    assert len(after_inventory) < len(alone)

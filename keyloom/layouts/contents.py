@@ -23,6 +23,7 @@ from keyloom.layouts.folders import scan
 from keyloom.layouts.versions import Draft, Save, VersionedDataset
 from keyloom.operators.routing import KeyMapping, route
 from keyloom.plans.threads import side_by_side
+from keyloom.sources import storage
 from keyloom.sources.lookups import collect_declared
 from keyloom.sources.partitioned import DeclaredKeys
 from keyloom.sources.scratch import ScratchFolder
@@ -55,6 +56,22 @@ class Outcome(NamedTuple):
     rows_removed: int = 0
 
 
+class _Staged(NamedTuple):
+    """A refresh before it is published: its rows, the keys' new versions, and their added and removed rows."""
+
+    draft: Draft
+    versions: Mapping[str, str]
+    counts: Mapping[str, Sequence[int]]
+
+
+def _nothing_of(rows: DataFrame) -> Draft:
+    return Draft(Save("", rows.schema.jsonValue()), ())
+
+
+def _as_added(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("copies", F.lit(1).cast("bigint"))
+
+
 def _with_digests(rows: DataFrame) -> DataFrame:
     # Hashing the columns one after another would not tell (null, 1) from (1, null). Their JSON does.
     values = (F.struct("*")[name].alias(name) for name in sorted(rows.columns) if name != KEY)
@@ -68,9 +85,10 @@ def _leaves(digested: DataFrame) -> DataFrame:
     return digested.groupBy(_LEAF).agg(F.count("*").alias("rows"), *sums)
 
 
-def _versions(leaves: DataFrame) -> dict[str, str]:
-    roots = leaves.groupBy(KEY).sum(*_SUMS)
-    return {key: _hash_of(list(map(int, sums))) for key, *sums in collect_declared(roots)}
+def _versions(leaves: DataFrame) -> tuple[dict[str, str], dict[str, int]]:
+    """The version of each key that has rows, and their number."""
+    roots = collect_declared(leaves.groupBy(KEY).sum(*_SUMS))
+    return {key: _hash_of(list(map(int, sums))) for key, *sums in roots}, {key: rows for key, rows, *_ in roots}
 
 
 class TrackedDataset(DeclaredKeys):
@@ -116,19 +134,15 @@ class TrackedDataset(DeclaredKeys):
         ``rows`` is computed once. ``made_from`` is a mark for each key of what it was computed from.
         """
         bound, notes, old = self.choose(keys), self._notes(), self.content_versions()
-        with ScratchFolder(self.spark, "contents") as scratch:
-            fresh, _ = scratch.keep(_with_digests(rows))
-            leaves, _ = scratch.keep(_leaves(fresh))
-            new = dict.fromkeys(bound, EMPTY) | _versions(leaves)
-            if len(new) > len(bound):
-                raise WrongKeyError(f"{self!r} may not be given rows of {list(new)[len(bound) :]}")
-            draft, counts = Draft(Save("", rows.schema.jsonValue()), ()), {}
-            if changed := [key for key in bound if new[key] != old[key]]:
-                fresh, leaves = (table.where(has_key(changed)) for table in (fresh, leaves))
-                draft = self.stored.stage(fresh.select(rows.columns), changed)
-                changes = self._differences(fresh, leaves, changed, scratch)
-                counts = self._record(draft, leaves, changes.withColumn("refresh", F.lit(len(notes["saves"]) + 1)))
-
+        # The table of changes has columns of these names itself, so it would be no true copy of rows that have them.
+        fits_changes = {"copies", "refresh"}.isdisjoint(map(str.lower, rows.columns))
+        if fits_changes and all(old[key] == EMPTY for key in bound):
+            draft, versions, counts = self._stage_all(rows, bound)
+        else:
+            draft, versions, counts = self._stage_changed(rows, bound, old)
+
+        new = {key: versions.get(key, EMPTY) for key in bound}
+        changed = [key for key in bound if new[key] != old[key]]
         updated = {
             "versions": notes["versions"] | new,
             "made_from": notes["made_from"] | dict.fromkeys(changed) | dict(made_from or {}),
@@ -159,13 +173,39 @@ class TrackedDataset(DeclaredKeys):
     def _notes(self) -> Mapping:
         return self.stored.version().notes if self.stored.names() else {"versions": {}, "made_from": {}, "saves": []}
 
+    def _stage_all(self, rows: DataFrame, keys: Sequence[str]) -> _Staged:
+        """Fill keys that are empty. Every row is an added one, so the changes also serve as the working copy."""
+        with ScratchFolder(self.spark, "contents", within=self._records) as scratch:
+            fresh = self._write_changes(scratch.path, _as_added(rows)).select(rows.columns)
+            draft = self.stored.stage(fresh, keys)
+            if not draft.save.keys:
+                return _Staged(_nothing_of(rows), {}, {})
+            versions, sizes = _versions(self._write_leaves(draft, _leaves(_with_digests(fresh))))
+            storage.move(self.spark, f"{scratch.path}/changes", f"{self._records}/{draft.save.folder}/changes")
+        return _Staged(draft.only(versions), versions, {key: (size, 0) for key, size in sizes.items()})
+
+    def _stage_changed(self, rows: DataFrame, keys: Sequence[str], old: Mapping[str, str]) -> _Staged:
+        """Hold the rows back until their versions are known, and stage only the keys that lose their ``old`` one."""
+        with ScratchFolder(self.spark, "contents") as scratch:
+            fresh, _ = scratch.keep(_with_digests(rows))
+            leaves, _ = scratch.keep(_leaves(fresh))
+            versions, _ = _versions(leaves)
+            if stray := versions.keys() - set(keys):
+                raise WrongKeyError(f"{self!r} may not be given rows of {sorted(stray, key=str)}")
+            if not (changed := [key for key in keys if versions.get(key, EMPTY) != old[key]]):
+                return _Staged(_nothing_of(rows), versions, {})
+            fresh, leaves = (table.where(has_key(changed)) for table in (fresh, leaves))
+            draft = self.stored.stage(fresh.select(rows.columns), changed)
+            changes = self._differences(fresh, leaves, changed, scratch)
+            return _Staged(draft, versions, self._record(draft, leaves, changes))
+
     def _differences(self, fresh: DataFrame, leaves: DataFrame, keys: list[str], scratch: ScratchFolder) -> DataFrame:
         """The rows of ``keys`` with the ``copies`` gained or lost. Those of equal buckets are not shuffled."""
         digests, wanted = ["_first", "_second", "_bucket"], set(keys)
         saves = self.stored.version().saves if self.stored.names() else []
         saves = [replace(save, keys=held) for save in saves if (held := wanted.intersection(save.keys))]
         if not saves:
-            return fresh.drop(*digests).withColumn("copies", F.lit(1).cast("bigint"))
+            return _as_added(fresh.drop(*digests))
 
         old_leaves = scan(self.spark, self._records, (f"{save.folder}/leaves" for save in saves))
         owners = (f"{save.folder}/{key}" for save in saves for key in save.keys)
@@ -173,7 +213,8 @@ class TrackedDataset(DeclaredKeys):
         unmatched = leaves.unionByName(old_leaves).groupBy(*_LEAF, *_SUMS).count().where("count = 1")
         differing, _ = scratch.keep(unmatched.select(_LEAF))
 
-        old = _with_digests(self.load(keys)).withColumn("copies", F.lit(-1))
+        # Spark joins each side of the union on its own. With equal filters they share one scan of the buckets.
+        old = _with_digests(self.load(keys).where(has_key(keys))).withColumn("copies", F.lit(-1))
         suspects = fresh.withColumn("copies", F.lit(1)).unionByName(old).join(differing, _LEAF, "left_semi")
         columns = fresh.drop(*digests).columns
         return suspects.groupBy(columns).agg(F.sum("copies").alias("copies")).where("copies <> 0")
@@ -181,9 +222,16 @@ class TrackedDataset(DeclaredKeys):
     def _record(self, draft: Draft, leaves: DataFrame, changes: DataFrame) -> dict[str, list[int]]:
         """Store a draft's leaves and changes, and count each key's added and removed rows."""
         folder, copies = f"{self._records}/{draft.save.folder}", F.col("copies")
-        owned = leaves.withColumn("owner", F.concat(F.lit(f"{draft.save.folder}/"), KEY))
-        writes = [lambda: owned.write.parquet(f"{folder}/leaves"), lambda: changes.write.parquet(f"{folder}/changes")]
-        side_by_side(self.spark, writes)
-        stored = scan(self.spark, folder, ["changes"], changes.schema)
+        writes = [lambda: self._write_leaves(draft, leaves), lambda: self._write_changes(folder, changes)]
+        _, stored = side_by_side(self.spark, writes)
         counts = stored.groupBy(KEY).agg(total(F.when(copies > 0, copies)), total(F.when(copies < 0, -copies)))
         return {key: numbers for key, *numbers in collect_declared(counts)}
+
+    def _write_leaves(self, draft: Draft, leaves: DataFrame) -> DataFrame:
+        folder = f"{self._records}/{draft.save.folder}"
+        leaves.withColumn("owner", F.concat(F.lit(f"{draft.save.folder}/"), KEY)).write.parquet(f"{folder}/leaves")
+        return scan(self.spark, folder, ["leaves"], leaves.schema)
+
+    def _write_changes(self, folder: str, changes: DataFrame) -> DataFrame:
+        changes.withColumn("refresh", F.lit(len(self._notes()["saves"]) + 1)).write.parquet(f"{folder}/changes")
+        return scan(self.spark, folder, ["changes"], changes.schema)

@@ -27,7 +27,7 @@ from keyloom.layouts.contents import EMPTY
 from keyloom.layouts.schemas import widen
 from keyloom.plans.flow import pass_on
 from keyloom.sources.lookups import small_table
-from tests.helpers import data_files, final_plan, keyed_rows, rows_of, stopping_everywhere
+from tests.helpers import data_files, final_plan, keyed_rows, rows_of, stopping_everywhere, writes_of
 
 KEYS = ["a", "B/", "c"]
 
@@ -185,6 +185,41 @@ def test_a_refresh_records_its_changes_and_neither_reads_nor_writes_unchanged_pa
     assert refresh(("a", 1), *rows, ("B/", 3)) == {"a": (1, 0), "B/": (1, 0), "c": (0, 0)}
 
 
+def test_filling_empty_keys_writes_only_what_is_kept_and_equals_a_later_refresh(spark, tmp_path):
+    rows = [("a", 1), ("a", 1), ("a", None), ("B/", None)]
+    filled, refreshed = (TrackedDataset(spark, str(tmp_path / name), KEYS) for name in ("filled", "refreshed"))
+    with writes_of("value") as copies, writes_of("_bucket") as digests:
+        outcomes = filled.refresh(keyed_rows(spark, *rows))
+    assert (len(copies), len(digests)) == (2, 1)
+    assert {key: outcome[2:] for key, outcome in outcomes.items()} == {"a": (3, 0), "B/": (1, 0), "c": (0, 0)}
+    assert rows_of(filled.changes()) == [("B/", None, 1, 1), ("a", 1, 1, 1), ("a", 1, 1, 1), ("a", None, 1, 1)]
+
+    refreshed.refresh(keyed_rows(spark, ("c", 7)))
+    refreshed.refresh(keyed_rows(spark, *rows))
+    assert filled.content_versions() == refreshed.content_versions()
+    assert rows_of(filled.load()) == rows_of(refreshed.load()) == rows_of(keyed_rows(spark, *rows))
+    filled.refresh(keyed_rows(spark, ("c", 7)), ["c"])
+    assert rows_of(filled.changes(since=1)) == [("c", 7, 1, 2)] and filled.available_keys() == KEYS
+
+
+def test_filling_empty_keys_shows_nothing_if_it_is_refused_empty_or_stopped(spark, tmp_path):
+    dataset = TrackedDataset(spark, str(tmp_path), KEYS)
+    assert set(dataset.refresh(keyed_rows(spark)).values()) == {(EMPTY, EMPTY, 0, 0)} and not data_files(tmp_path)
+    for stray in (None, "undeclared", "c"):
+        with pytest.raises(WrongKeyError):
+            dataset.refresh(keyed_rows(spark, ("a", 1), (stray, 2)), ["a"])
+    for _ in stopping_everywhere(lambda: dataset.refresh(keyed_rows(spark, ("a", 1)))):
+        assert rows_of(dataset.load()) == rows_of(dataset.changes()) == []
+    assert rows_of(dataset.changes()) == [("a", 1, 1, 1)]
+
+
+@pytest.mark.parametrize("name", ["copies", "Refresh"])
+def test_rows_keep_a_column_that_the_table_of_changes_has_too(spark, tmp_path, name):
+    dataset = TrackedDataset(spark, str(tmp_path), KEYS)
+    dataset.refresh(keyed_rows(spark, ("a", 40)).withColumnRenamed("value", name))
+    assert rows_of(dataset.load()) == [("a", 40)]
+
+
 def test_a_cascade_stops_at_a_partition_that_comes_out_unchanged(spark, tmp_path):
     keys = {"days": ["1", "2", "3"], "months": ["x", "y"], "years": ["all"]}
     days, months, years = (TrackedDataset(spark, str(tmp_path / name), own) for name, own in keys.items())

Measure the published reviews while they are written

Symptom: transient_branch_job read each of its six outputs back in full, two of them as CSV, only to count the rows and add up the fares.
Evidence: At 2 million reviews those six scans made up 11,400,000 of the 30,534,955 rows read.
Fix: The outputs are saved through a MeasuredDataset, which observes the count and the fare total during the write and keeps them beside the files for the report.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1452 -> 1158 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 18.68 -> 10.14 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 4764 -> 4286 s, shuffle 4.31 -> 4.31 GB, spill 2.73 -> 2.72 GB, read 112.76 -> 60.86 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 747 -> 747 MB; with hot keys, at 1 GB of input CPU 1368 -> 1096 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 18.44 -> 10.07 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -20,7 +20,7 @@ from keyloom.plans.catalog import Catalog
 from keyloom.plans.flow import Flow, Step, pass_on
 from keyloom.plans.hooks import Hooks
 from keyloom.plans.parameters import resolve
-from keyloom.sources.datasets import Signal
+from keyloom.sources.datasets import MeasuredDataset, Signal
 from keyloom.sources.formats import CSV, ZSTD_PARQUET
 from keyloom.sources.partitioned import KeyedView
 from keyloom.sources.tables import SCHEMAS
@@ -79,26 +79,28 @@ def file_backed_branch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(_labelled(catalog.load(name).agg(*measures), dataset_name=name) for name in names)
 
 
+def _review_output(workspace: Workspace, name: str) -> MeasuredDataset:
+    table = workspace.file(f"current_reviews.{name}", file_format=CSV if name == "output2" else ZSTD_PARQUET)
+    return MeasuredDataset(table, reviews.count_and_fares())
+
+
 @entry_point
 def publish_current_reviews(workspace: Workspace, tags: Sequence[str] | None = None) -> dict[str, DataFrame]:
     """Work out the current reviews once, without storing them, and write the outputs whose steps have the tags."""
     flow = _branching("reviews", lambda rows: reviews.current_in_place(reviews.flattened(rows))).select(tags=tags)
-    outputs = {
-        name: workspace.file(f"current_reviews.{name}", file_format=CSV if name == "output2" else ZSTD_PARQUET)
-        for name in BRANCH_TAGS
-        if name in flow.producers
-    }
+    outputs = {name: _review_output(workspace, name) for name in BRANCH_TAGS if name in flow.producers}
     workspace.launch("transient_branch", flow, Catalog({"reviews": workspace.source("reviews"), **outputs}))
     return {name: output.load() for name, output in outputs.items()}
 
 
 def transient_branch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outputs of three launches, one of every step and two selected by tag, with their rows and fares."""
-    return stack(
-        _labelled(rows.agg(*reviews.count_and_fares()), launch_name=launch, output_name=output)
-        for launch, tags in {"all": None, "tag0": ["tag0"], "tag1": ["tag1"]}.items()
-        for output, rows in publish_current_reviews(Workspace.scratch(spark, data_dir), tags).items()
-    )
+    figures = []
+    for launch, tags in {"all": None, "tag0": ["tag0"], "tag1": ["tag1"]}.items():
+        workspace = Workspace.scratch(spark, data_dir)
+        for name in publish_current_reviews(workspace, tags):
+            figures.append(_labelled(_review_output(workspace, name).measured(), launch_name=launch, output_name=name))
+    return stack(figures)
 
 
 def _crews(shuttles: DataFrame) -> DataFrame:

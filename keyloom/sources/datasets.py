@@ -2,19 +2,20 @@
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 from itertools import count
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyloom.errors import ConflictError, MissingDatasetError, SchemaError
 from keyloom.sources import storage
 from keyloom.sources.formats import PARQUET, FileFormat
+from keyloom.sources.lookups import small_table
 from keyloom.sources.scratch import ScratchFolder
 
 
@@ -110,6 +111,40 @@ class FileDataset(StoredTable):
         return written.get["rows"]
 
 
+class MeasuredDataset:
+    """A ``table`` whose ``measures`` are taken while it is saved, so that a report need not read it again.
+
+    They are named aggregates whose values JSON can hold. They lie beside the rows, and go when those are replaced.
+    """
+
+    def __init__(self, table: FileDataset, measures: Sequence[Column]):
+        self.table, self.measures = table, measures
+        self._record = f"{table.path}/_measures.json"
+
+    def exists(self) -> bool:
+        """Whether the table has any file."""
+        return self.table.exists()
+
+    def load(self) -> DataFrame:
+        """The table."""
+        return self.table.load()
+
+    def save(self, rows: DataFrame) -> int:
+        """Replace the table and its measures, and return the number of rows."""
+        seen, schema = Observation(), rows.agg(*self.measures).schema
+        written = self.table.save(rows.observe(seen, *self.measures))
+        record = {"columns": schema.toDDL(), "values": [seen.get[name] for name in schema.names]}
+        storage.write_text(self.table.spark, self._record, json.dumps(record))
+        return written
+
+    def measured(self) -> DataFrame:
+        """The measures of the stored rows, as one row. No data file is opened."""
+        if not (text := storage.read_text(self.table.spark, self._record)):
+            raise MissingDatasetError(f"no measures are stored at {self.table.path}")
+        record = json.loads(text)
+        return small_table(self.table.spark, [record["values"]], record["columns"])
+
+
 class DocumentDataset:
     """A small JSON value, such as a model's coefficients. Every save adds a version, and the newest is loaded."""
 

@@ -10,7 +10,7 @@ from keyloom import Workspace
 from keyloom.jobs import step_shapes
 from keyloom.operators import versions
 from tests.awkward_tables import write_table
-from tests.helpers import rows_of, shuffles_of, writes_of
+from tests.helpers import final_plan, rows_of, shuffles_of, writes_of
 
 
 @pytest.mark.parametrize("blocks", [1 << 18, 1], ids=["sparse filter", "full filter"])
@@ -35,3 +35,20 @@ def test_publishing_shuffles_only_revised_reviews_and_leaves_the_csv_plain(spark
     text, packed = (next(Path(workspace.path(f"current_reviews.{name}")).glob("part-*")) for name in outputs)
     assert next(csv.reader(text.read_text().splitlines())) == outputs["output2"].columns
     assert pq.ParquetFile(packed).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.mark.parametrize(
+    ("rows", "expected"),
+    [
+        ([(1, 1, 5), (1, 2, 7), (1, 2, 7), (2, 1, None), (3, None, 100), (None, 1, 30)], (4, 37)),
+        ([(1, 1, None)], (1, 0)),
+        ([], (0, 0)),
+    ],
+    ids=["repeats and nulls", "no fares", "empty"],
+)
+def test_the_report_on_the_published_outputs_reads_none_of_them(spark, tmp_path, rows, expected):
+    columns = ["review_id", "revision", "fare_cents"]
+    write_table(tmp_path, "reviews", [dict(zip(columns, row, strict=True)) for row in rows])
+    report = step_shapes.transient_branch_job(spark, str(tmp_path))
+    assert rows_of(report, "row_count", "fare_total") == [expected] * 6
+    assert "FileScan" not in final_plan(report)

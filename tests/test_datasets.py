@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from keyloom import CSV, PARQUET, DocumentDataset, FileDataset, FileFormat, MemoryDataset, Signal
 from keyloom.errors import DeclarationError, MissingDatasetError, SchemaError
 from keyloom.sources import lookups
+from keyloom.sources.datasets import MeasuredDataset
 from keyloom.sources.lookups import collect_declared, lookup_table, small_table
 from keyloom.sources.scratch import ScratchFolder
 from tests.helpers import final_plan, rows_of
@@ -147,3 +148,15 @@ def test_data_cannot_be_fetched_as_if_it_were_configuration(spark, monkeypatch):
     assert len(collect_declared(spark.range(3))) == 3
     with pytest.raises(DeclarationError):
         collect_declared(spark.range(4))
+
+
+@pytest.mark.parametrize("file_format", [PARQUET, CSV], ids=["parquet", "csv"])
+def test_measures_are_those_of_the_stored_rows_and_do_not_outlast_them(spark, tmp_path, file_format):
+    measures = [F.count("*").alias("rows"), F.sum("fare").alias("fares")]
+    dataset = MeasuredDataset(FileDataset(spark, str(tmp_path / "sales"), file_format=file_format), measures)
+    for rows, expected in [([(1, 5), (1, 5), (None, None)], (3, 10)), ([], (0, None)), ([(2, 7)], (1, 7))]:
+        assert dataset.save(small_table(spark, rows, "id int, fare int")) == len(rows)
+        assert rows_of(dataset.measured()) == rows_of(dataset.load().agg(*measures)) == [expected]
+    dataset.table.save(dataset.load().limit(0))
+    with pytest.raises(MissingDatasetError):
+        dataset.measured()

Fill the cache of the current reviews once per launch

Symptom: In transient_branch_job four writes started together on an intermediate that was not cached yet, so different executors computed the same parts of it.
Evidence: At 2 million reviews the launch of all steps ran four stages to fill one cache and read up to 1,024,394 source rows more than needed, a number that changed from run to run.
Fix: The branches are written one after another, each still spread over all executors, so the first fills the cache and the others only read it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1452 -> 1158 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 18.68 -> 10.14 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 4764 -> 4286 s, shuffle 4.31 -> 4.31 GB, spill 2.73 -> 2.72 GB, read 112.76 -> 60.86 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 747 -> 747 MB; with hot keys, at 1 GB of input CPU 1368 -> 1096 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 18.44 -> 10.07 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -89,7 +89,9 @@ def publish_current_reviews(workspace: Workspace, tags: Sequence[str] | None = N
     """Work out the current reviews once, without storing them, and write the outputs whose steps have the tags."""
     flow = _branching("reviews", lambda rows: reviews.current_in_place(reviews.flattened(rows))).select(tags=tags)
     outputs = {name: _review_output(workspace, name) for name in BRANCH_TAGS if name in flow.producers}
-    workspace.launch("transient_branch", flow, Catalog({"reviews": workspace.source("reviews"), **outputs}))
+    catalog = Catalog({"reviews": workspace.source("reviews"), **outputs})
+    # The first write fills the cache of the intermediate. Writes beside it would compute its missing parts again.
+    workspace.launch("transient_branch", flow, catalog, max_concurrent=1)
     return {name: output.load() for name, output in outputs.items()}
 
 

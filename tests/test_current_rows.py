@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from keyloom import Workspace
+from keyloom import FileDataset, Workspace
 from keyloom.jobs import step_shapes
 from keyloom.operators import versions
 from tests.awkward_tables import write_table
@@ -52,3 +52,18 @@ def test_the_report_on_the_published_outputs_reads_none_of_them(spark, tmp_path,
     report = step_shapes.transient_branch_job(spark, str(tmp_path))
     assert rows_of(report, "row_count", "fare_total") == [expected] * 6
     assert "FileScan" not in final_plan(report)
+
+
+def test_only_one_branch_starts_before_the_intermediate_is_cached(spark, tmp_path, monkeypatch):
+    save, finished, started_cold = FileDataset.save, [], []
+
+    def noting(table, rows):
+        started_cold.append(not finished)
+        finished.append(save(table, rows))
+        assert "InMemoryTableScan" in final_plan(rows.select("review_id"))
+        return finished[-1]
+
+    monkeypatch.setattr(FileDataset, "save", noting)
+    write_table(tmp_path, "reviews", [{"review_id": id_, "revision": 1} for id_ in (1, 1, 2, None)])
+    step_shapes.publish_current_reviews(Workspace(spark, str(tmp_path), str(tmp_path / "output")))
+    assert started_cold == [True, False, False, False] and finished == [3] * 4
